@@ -1,0 +1,156 @@
+"""The arithmetic that one task does for a sequence network: forward and backward passes.
+
+Inputs are (stay, bin, feature) arrays. Each layer returns its output and a function that takes the
+output's gradient, adds the layer's weight gradients to `grads`, and returns the input's gradient.
+"""
+
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from math import prod
+
+import numpy as np
+
+ARCHITECTURES = ("tcn", "lstm", "attention")
+
+
+def sigmoid(x):
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+@dataclass(frozen=True)
+class SequenceNet:
+    """Features are projected to `width` channels, pass `depth` residual layers of the chosen
+    architecture, and are read out from the last bin and the mean over bins."""
+
+    architecture: str = "tcn"
+    n_features: int = 200
+    n_bins: int = 48
+    width: int = 16
+    depth: int = 2
+    kernel: int = 3
+
+    def __post_init__(self):
+        if self.architecture not in ARCHITECTURES:
+            raise ValueError(f"The architecture must be one of {', '.join(ARCHITECTURES)}")
+
+    def _shapes(self) -> list[tuple[int, int]]:
+        """One matrix per layer, whose last row is the bias."""
+        fan_in, fan_out = {"tcn": (self.kernel, 1), "lstm": (2, 4), "attention": (1, 3)}[self.architecture]
+        layer = (fan_in * self.width + 1, fan_out * self.width)
+        return [(self.n_features + 1, self.width), *[layer] * self.depth, (2 * self.width + 1, 1)]
+
+    def _matrices(self, flat):
+        shapes = self._shapes()
+        ends = pairwise(accumulate(map(prod, shapes), initial=0))
+        return [flat[start:end].reshape(shape) for (start, end), shape in zip(ends, shapes)]
+
+    def initial_weights(self, seed: int):
+        chance = np.random.default_rng(seed)
+        return np.concatenate([chance.normal(0, 0.3 / s[0] ** 0.5, prod(s)) for s in self._shapes()])
+
+    def run(self, weights, inputs):
+        """The stays' log odds, and a function from their gradient to that of the weights."""
+        gradient = np.zeros_like(weights)
+        first, *middle, last = zip(self._matrices(weights), self._matrices(gradient))
+        state, _ = _dense(inputs, *first)
+        backward_steps = []
+        for level, matrices in enumerate(middle):
+            if self.architecture == "tcn":
+                change, backward = _convolution(state, *matrices, dilation=self.kernel**level)
+            else:
+                change, backward = {"lstm": _lstm, "attention": _attention}[self.architecture](state, *matrices)
+            state = state + change
+            backward_steps.append(backward)
+        log_odds, read_out = _dense(np.hstack([state[:, -1], state.mean(axis=1)]), *last)
+
+        def differentiate(slope):
+            at_end, on_average = np.hsplit(read_out(slope[:, None]), 2)
+            flow = np.repeat(on_average[:, None] / self.n_bins, self.n_bins, axis=1)
+            flow[:, -1] += at_end
+            for backward in reversed(backward_steps):
+                flow = flow + backward(flow)
+            _add_gradient(inputs, flow, first[1])
+            return gradient
+
+        return log_odds[:, 0], differentiate
+
+
+def _add_gradient(x, flow, grads) -> None:
+    flat = flow.reshape(-1, flow.shape[-1])
+    grads[:-1] += x.reshape(-1, x.shape[-1]).T @ flat
+    grads[-1] += flat.sum(axis=0)
+
+
+def _dense(x, weights, grads):
+    def backward(flow):
+        _add_gradient(x, flow, grads)
+        return flow @ weights[:-1].T
+
+    return x @ weights[:-1] + weights[-1], backward
+
+
+def _delayed(x, lag: int):
+    """The series `lag` bins later, with zeros before it."""
+    return np.concatenate([np.zeros_like(x[:, :lag]), x], axis=1)[:, : x.shape[1]]
+
+
+def _convolution(x, weights, grads, dilation: int):
+    """A causal, dilated convolution with a rectifier."""
+    lags = [tap * dilation for tap in range((len(weights) - 1) // x.shape[-1])]
+    summed, back = _dense(np.dstack([_delayed(x, lag) for lag in lags]), weights, grads)
+
+    def backward(flow):
+        taps = np.dsplit(back(flow * (summed > 0))[:, ::-1], len(lags))
+        return sum(_delayed(tap, lag) for tap, lag in zip(taps, lags))[:, ::-1]
+
+    return np.maximum(summed, 0), backward
+
+
+def _lstm(x, weights, grads):
+    hidden = memory = np.zeros_like(x[:, 0])
+    outputs, history = np.empty_like(x), []
+    for at in range(x.shape[1]):
+        summed, back = _dense(np.hstack([x[:, at], hidden]), weights, grads)
+        *gates, news = np.hsplit(summed, 4)
+        (admit, keep, show), news, before = map(sigmoid, gates), np.tanh(news), memory
+        memory = keep * before + admit * news
+        outputs[:, at] = hidden = show * np.tanh(memory)
+        history.append((back, admit, keep, show, news, before, np.tanh(memory)))
+
+    def backward(flow):
+        to_inputs, to_hidden, to_memory = np.empty_like(x), 0, 0
+        for at in reversed(range(x.shape[1])):
+            back, admit, keep, show, news, before, shown = history[at]
+            to_hidden = to_hidden + flow[:, at]
+            to_memory = to_memory + to_hidden * show * (1 - shown**2)
+            to_sums = [
+                to_memory * news * admit * (1 - admit),
+                to_memory * before * keep * (1 - keep),
+                to_hidden * shown * show * (1 - show),
+                to_memory * admit * (1 - news**2),
+            ]
+            to_inputs[:, at], to_hidden = np.hsplit(back(np.hstack(to_sums)), 2)
+            to_memory = to_memory * keep
+        return to_inputs
+
+    return outputs, backward
+
+
+def _attention(x, weights, grads):
+    """Causal self-attention, in which a bin's claim to attention fades with its distance."""
+    projected, back = _dense(x, weights, grads)
+    query, key, value = np.dsplit(projected, 3)
+    scale, bins = x.shape[-1] ** -0.5, np.arange(x.shape[1], dtype=x.dtype)
+    distance = bins[:, None] - bins
+    claims = np.where(distance >= 0, query @ key.mT * scale - distance / len(bins), -np.inf)
+    shares = np.exp(claims - claims.max(axis=-1, keepdims=True))
+    shares /= shares.sum(axis=-1, keepdims=True)
+    output = np.tanh(shares @ value)
+
+    def backward(flow):
+        to_mix = flow * (1 - output**2)
+        to_shares = to_mix @ value.mT
+        to_claims = shares * (to_shares - (to_shares * shares).sum(axis=-1, keepdims=True)) * scale
+        return back(np.dstack([to_claims @ key, to_claims.mT @ query, shares.mT @ to_mix]))
+
+    return output, backward

@@ -1,0 +1,132 @@
+"""Data-parallel training of convolutional, recurrent and attention networks over stay matrices.
+
+An epoch is one Spark job for all folds together. Each task runs mini-batch Adam over its own
+partition, and Spark averages the resulting weights, so only one weight vector per fold comes back.
+A task keeps nothing between epochs, so a lost one is simply run again.
+"""
+
+import math
+from dataclasses import asdict, dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staygrid.config import TaskSpec
+from staygrid.datasets.compiled import TaskData
+from staygrid.evaluation.bootstrap import bootstrap_ci, draw_resamples
+from staygrid.evaluation.curves import ranking_metrics
+from staygrid.functions.constants import constant_table
+from staygrid.models import networks, sequence_tasks
+from staygrid.models.networks import SequenceNet
+from staygrid.models.sequence_tasks import Schedule, score_partition, train_partition
+from staygrid.models.training import TrainingSet, training_stays
+from staygrid.models.transfer import INTERVAL_COLUMNS, unseen_populations
+from staygrid.session import checkpoint
+from staygrid.storage.tables import write_report, write_table
+
+CELLS_PER_PARTITION = 2_000_000
+
+# The task code travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(networks)
+cloudpickle.register_pickle_by_value(sequence_tasks)
+
+
+@dataclass(frozen=True)
+class FoldFit:
+    """A fold's best weights, the epochs it took to reach them, and their held-out loss."""
+
+    weights: np.ndarray
+    epochs: int = 0
+    loss: float = math.inf
+
+
+def train_folds(training: TrainingSet, net: SequenceNet, schedule: Schedule) -> dict[int, FoldFit]:
+    """Train one network per fold, all from the same start, with balanced classes."""
+    start = net.initial_weights(schedule.seed).astype(np.float32)
+    current = dict.fromkeys(training.folds, start)
+    best = dict.fromkeys(training.folds or [0], FoldFit(start))
+    class_weights = {}
+    for fold in current:
+        sizes = training.class_sizes(fold)
+        class_weights[fold] = np.array([sizes.total() / (2 * max(sizes[label], 1)) for label in (0, 1)])
+
+    for epoch in range(schedule.max_epochs + 1):
+        if not current:
+            break
+        one_epoch = partial(
+            train_partition,
+            net=net,
+            schedule=schedule,
+            epoch=epoch,
+            weights=dict(current),
+            class_weights=class_weights,
+        )
+        average = Summarizer.mean(array_to_vector("weights"), F.expr("greatest(trained, 1e-9)"))
+        outcomes = (
+            training.rows.mapInArrow(one_epoch, "fold long, weights array<float>, trained double, loss double")
+            .groupBy("fold")
+            .agg(average, F.sum("loss"))
+            .collect()
+        )
+        for fold, weights, loss in outcomes:
+            if loss < best[fold].loss:
+                best[fold] = FoldFit(current[fold], epoch, loss)
+            current[fold] = weights.toArray().astype(np.float32)
+            if epoch - best[fold].epochs >= schedule.patience:
+                del current[fold]
+    return best
+
+
+def score_sequences(vectors: DataFrame, net: SequenceNet, fits: dict[int, FoldFit]) -> DataFrame:
+    """Replace `features` by `score`, from the network of each row's `fold`."""
+    weights = {fold: fit.weights for fold, fit in fits.items()}
+    schema = vectors.drop("features").withColumn("score", F.lit(0.0)).schema
+    return vectors.mapInArrow(partial(score_partition, net=net, weights=weights), schema)
+
+
+def sequence_study(
+    centre: TaskData, network: TaskData, task: TaskSpec, net: SequenceNet, schedule: Schedule
+) -> DataFrame:
+    """Train over folds at the centre, and test the best fold's network on both sources.
+
+    There is one 'held_out' row per fold, and a 'centre_test' and a 'network' row with bootstrap
+    intervals. The best fold is the one of highest held-out AUC, so test stays have no say in it.
+    Its weights are saved, and the results are written as JSON.
+    """
+    spark = centre.workspace.spark
+    vectors = training_stays(centre.vectors(task))
+    keys = ["population", "fold"]
+    with TrainingSet(vectors, schedule.n_folds, CELLS_PER_PARTITION) as training:
+        fits = train_folds(training, net, schedule)
+        held_out = training.rows.withColumn("population", F.lit("held_out"))
+        validated = checkpoint(ranking_metrics(checkpoint(score_sequences(held_out, net, fits)), keys))
+    leader = validated.orderBy(F.desc_nulls_last("auc"), "fold").first()
+    best = leader["fold"] if leader else 0
+
+    unseen = unseen_populations(centre, network, task).withColumn("fold", F.lit(best))
+    cases = checkpoint(score_sequences(unseen, net, fits))
+    intervals = bootstrap_ci(draw_resamples(cases, keys)).drop("n_cases")
+    folds = constant_table(
+        spark,
+        ((net.architecture, f, fit.epochs, f == best, fit.weights.tolist()) for f, fit in fits.items()),
+        architecture="string",
+        fold="int",
+        epochs="int",
+        is_best="boolean",
+        weights="array<float>",
+    )
+    results = checkpoint(
+        ranking_metrics(cases, keys)
+        .join(intervals, keys)
+        .unionByName(validated, allowMissingColumns=True)
+        .join(folds, "fold")
+        .select("architecture", *keys, "epochs", "is_best", "n_cases", "n_positive", *INTERVAL_COLUMNS)
+    )
+    write_table(folds.where("is_best"), centre.model_folder(task, net.architecture), **asdict(net))
+    write_report(results, centre.workspace.reports / f"{net.architecture}_{task.name}", "json")
+    return results
