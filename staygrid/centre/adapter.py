@@ -1,13 +1,15 @@
 """Wires the centre's tables to its cohort, reading and treatment logic."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.centre import cohort, readings, treatments
 from staygrid.functions.categories import recode
 from staygrid.operators.aggregates import bin_mean_count, unpivot_readings
-from staygrid.operators.sets import union_events
 from staygrid.sources.adapter import Adapter, stage
+from staygrid.sources.rules import RuleBook
 from staygrid.sources.schemas import CLINICAL_TABLES
 
 GENDERS = {"M": "M", "F": "F"}
@@ -15,7 +17,14 @@ GENDERS = {"M": "M", "F": "F"}
 
 class Centre(Adapter):
     name = "centre"
-    source_stages = ("vital_signs", "lab_panels", "extra_readings", "intervals", "static")
+    source_stages = (
+        "vital_signs",
+        "chart_readings",
+        "lab_panels",
+        "lab_readings",
+        "intervals",
+        "static",
+    )
     other_ids = ("subject_id", "hadm_id")
 
     @property
@@ -46,21 +55,24 @@ class Centre(Adapter):
     def lab_panels(self) -> DataFrame:
         return readings.lab_panels(*self._inputs("labevents"))
 
+    @stage
     def lab_readings(self) -> DataFrame:
         return readings.lab_readings(*self._inputs("labevents"))
 
     @stage
-    def extra_readings(self) -> DataFrame:
-        return readings.chart_readings(*self._inputs("chartevents")).unionByName(self.lab_readings())
+    def chart_readings(self) -> DataFrame:
+        return readings.chart_readings(*self._inputs("chartevents"))
 
     @stage
     def bins(self) -> DataFrame:
-        vitals, panels, extras = (
-            rows.withColumn("bin", readings.chart_bin(self.config.bin_hours))
-            for rows in (self.vital_signs(), self.lab_panels(), self.extra_readings())
+        moment = ("stay_id", "icu_intime", "charttime")
+        measured = self._routes(
+            (["vital"], lambda: unpivot_readings(self.vital_signs(), moment, readings.VITAL_SIGNS)),
+            (["chart_single", "chart_extra"], self.chart_readings),
+            (["panel"], self.lab_panels),
+            (["lab_extra"], self.lab_readings),
         )
-        cells = unpivot_readings(vitals, ["stay_id", "bin"], readings.VITAL_SIGNS)
-        return bin_mean_count(union_events([cells, panels, extras]))
+        return bin_mean_count(measured.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
 
     @stage
     def culture_bins(self) -> DataFrame:
@@ -76,3 +88,10 @@ class Centre(Adapter):
     def intervals(self) -> DataFrame:
         inputs = self._inputs("treatment_events")
         return treatments.treatment_intervals(*inputs, self.config.bin_hours)
+
+    def _rules_behind(self, variables: Collection[str]) -> RuleBook:
+        # All of a specimen's valid results have a say in its time, so panels go together.
+        in_panels = bool(self.rules.of_kind("panel").for_targets(variables))
+        return RuleBook(
+            r for r in self.rules if r.target in variables or (in_panels and r.kind == "panel")
+        )

@@ -44,7 +44,8 @@ def centre_lab_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_extra_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coma scores, urine, weight, ventilator settings and other charted or measured numbers."""
-    return Centre(Sources(spark, data_dir)).extra_readings().drop("icu_intime")
+    centre = Centre(Sources(spark, data_dir))
+    return centre.chart_readings().unionByName(centre.lab_readings()).drop("icu_intime")
 
 
 def centre_hourly_bins(spark: SparkSession, data_dir: str) -> DataFrame:

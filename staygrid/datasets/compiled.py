@@ -51,14 +51,14 @@ class TaskData:
 
     def statistics(self) -> DataFrame:
         """The statistics that scale the features. The stages they are built from are saved first."""
-        self._save_stages()
+        self.save_stages()
         return statistics_for(self.workspace, self.source).table()
 
     def compile(self) -> "TaskData":
         """Build and save the vectors, unless that has been done."""
 
         def build() -> DataFrame:
-            self._save_stages()
+            self.save_stages()
             stats, labels = run_together(self.workspace.spark, call, [self.statistics, self.labels])
             return design_matrix(self.source, stats, deal_order(labels, ["task"]), self.tasks)
 
@@ -74,6 +74,7 @@ class TaskData:
             )
         return compiled if task is None else compiled.where(compiled["task"] == task.name)
 
-    def _save_stages(self) -> None:
+    def save_stages(self) -> None:
+        """Do all the work on raw rows that the vectors need."""
         self.source.save("stays")
         self.source.save("bins", "intervals", "split")

@@ -1,118 +1,45 @@
-"""The class-balanced logistic and forest baselines, on Spark ML."""
+"""What the two kinds of baseline have in common.
 
-from dataclasses import dataclass
+A recipe has `fit(training)`, and its class has `held_out_scores(training, candidates)`. A fitted
+model has `score(vectors)`, which replaces `features` by `score`, the probability of label 1, as
+well as `importances(n_inputs)` and `save(folder)`.
+"""
+
+from collections.abc import Sequence
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygrid.evaluation.curves import ranking_metrics
+from staygrid.models.forest import Forest, ForestModel
+from staygrid.models.logistic import Logistic, LogisticModel
+from staygrid.models.training import TrainingSet
+from staygrid.session import checkpoint
 from staygrid.storage.location import Location
-from staygrid.storage.tables import latest_version, publish
-
-_MODEL_CLASSES = {
-    kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel)
-}
-
-
-@dataclass(frozen=True)
-class Logistic:
-    """Minimises c * weighted log loss + l1_ratio * |b| + (1 - l1_ratio) / 2 * b ** 2.
-
-    Features are not rescaled and the intercept is not penalised.
-    """
-
-    c: float = 1.0
-    l1_ratio: float = 0.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-6
-
-    def estimator(self, n_stays: int) -> LogisticRegression:
-        # Spark averages the losses where this objective adds them, hence the n_stays.
-        return LogisticRegression(
-            family="binomial",
-            regParam=1 / (self.c * n_stays),
-            elasticNetParam=self.l1_ratio,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A random forest. Without a `feature_share`, each branching tries the root of the features."""
-
-    n_trees: int = 100
-    max_depth: int = 30
-    min_split: int = 2
-    min_leaf: int = 1
-    feature_share: float | None = None
-    sample_share: float = 1.0
-    seed: int = 0
-
-    def __post_init__(self):
-        if self.min_split > 2 * self.min_leaf:
-            raise ValueError("Spark bounds leaves only, so min_split may be 2 * min_leaf at most")
-
-    def estimator(self, n_stays: int) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(float(self.feature_share)) if self.feature_share else "sqrt",
-            subsamplingRate=self.sample_share,
-            seed=self.seed,
-            cacheNodeIds=True,
-        )
-
+from staygrid.storage.tables import latest_version
 
 Recipe = Logistic | Forest
-DEFAULT_RECIPES = {"lr": Logistic(), "rf": Forest()}
+Classifier = LogisticModel | ForestModel
 
+DEFAULT_RECIPES = {"lr": Logistic(), "rf": Forest()}
 
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model or, if training had no two classes to tell apart, a `constant` probability."""
-
-    model: LogisticRegressionModel | RandomForestClassificationModel | None = None
-    constant: float | None = None
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Replace `features` by `score`, the probability of label 1."""
-        kept = [name for name in vectors.columns if name != "features"]
-        if self.model is None:
-            return vectors.select(*kept, F.lit(self.constant).alias("score"))
-        scored = self.model.transform(vectors.withColumn("features", array_to_vector("features")))
-        return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+def load_model(folder: Location) -> Classifier:
+    saved = latest_version(folder)
+    if saved is None:
+        raise FileNotFoundError(f"No model in {folder.path}; fit the baselines first")
+    return {"logistic": LogisticModel, "forest": ForestModel}[saved.record["model"]].load(saved)
 
-    def importances(self, n_inputs: int) -> list[float]:
-        """Per input: the size of its coefficient, or its share of the forest's impurity decrease."""
-        if self.model is None:
-            return [0.0] * n_inputs
-        if isinstance(self.model, LogisticRegressionModel):
-            return abs(self.model.coefficients.toArray()).tolist()
-        return self.model.featureImportances.toArray().tolist()
 
-    def save(self, folder: Location) -> None:
-        def write(files: Location) -> dict:
-            if self.model is None:
-                return {"constant": self.constant}
-            self.model.save(files.path)
-            return {"model": type(self.model).__name__}
+def cross_validate(training: TrainingSet, candidates: Sequence[Recipe]) -> DataFrame:
+    """(candidate, fold, stay_id, label, score), each score from a fit that left the fold out."""
+    return checkpoint(candidates[0].held_out_scores(training, candidates))
 
-        publish(folder, write)
 
-    @classmethod
-    def load(cls, folder: Location) -> "Classifier":
-        saved = latest_version(folder)
-        if saved is None:
-            raise FileNotFoundError(f"No model in {folder.path}; fit the baselines first")
-        if "model" not in saved.record:
-            return cls(constant=saved.record["constant"])
-        return cls(_MODEL_CLASSES[saved.record["model"]].load(saved.files.path))
+def fold_summary(held_out: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The mean and population deviation of the folds' AUC, skipping folds that lack a class."""
+    return (
+        ranking_metrics(held_out, [*groups, "fold"])
+        .groupBy(*groups)
+        .agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
+    )

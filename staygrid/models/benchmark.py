@@ -1,12 +1,12 @@
 """Both baselines on every task: fitting, saving, testing, exporting and transferring them."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from functools import partial
 from itertools import product
-from statistics import fmean, pstdev
+from operator import call
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.config import BASELINES, TaskSpec
@@ -16,11 +16,19 @@ from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import TASK_AND_MODEL, prediction_table
 from staygrid.evaluation.thresholds import classification_metrics
 from staygrid.functions.constants import constant_table
-from staygrid.models.baselines import DEFAULT_RECIPES, Classifier, Recipe
+from staygrid.models.baselines import (
+    DEFAULT_RECIPES,
+    Classifier,
+    Recipe,
+    cross_validate,
+    fold_summary,
+    load_model,
+)
 from staygrid.models.training import TrainingSet, held_back_stays, training_stays
 from staygrid.operators.sets import union_events
 from staygrid.plans.extract import require_same_stays
 from staygrid.session import checkpoint, run_together
+from staygrid.storage.location import Location
 from staygrid.storage.tables import latest_version, write_report
 
 Models = Mapping[tuple[TaskSpec, str], Classifier]
@@ -33,58 +41,65 @@ def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPE
 
     The results are also written as CSV and JSON, and the test predictions are exported.
     """
-    spark = data.workspace.spark
-    vectors = [training_stays(data.vectors(task)) for task in data.tasks]
-    pairs = list(product(data.tasks, recipes))
-    with ExitStack() as cached:
-        opened = map(cached.enter_context, run_together(spark, TrainingSet, vectors))
-        training = dict(zip(data.tasks, opened))
-
-        def run(job: tuple[TaskSpec, str, int | None]) -> float | Classifier:
-            task, name, fold = job
-            if fold is not None:
-                return training[task].fold_auc(recipes[name], fold)
-            model = training[task].fit(recipes[name])
-            model.save(data.model_folder(task, name))
-            return model
-
-        jobs = [(t, name, fold) for t, name in pairs for fold in (None, *training[t].scorable_folds)]
-        done = dict(zip(jobs, run_together(spark, run, jobs)))
-
-    validation = []
-    for task, name in pairs:
-        aucs = [done[task, name, fold] for fold in training[task].scorable_folds]
-        validation.append((task.name, name, *((fmean(aucs), pstdev(aucs)) if aucs else (None, None))))
-    cases = score_all({pair: done[*pair, None] for pair in pairs}, held_back_stays(data.vectors()))
-    tested = export_predictions(data, cases, list(recipes)).metrics.selectExpr(
-        *TASK_AND_MODEL, "auc AS test_auc", "ap AS test_ap"
-    )
-    sizes = class_balance(data.vectors(), ["task"]).selectExpr("task", "n_total AS n_stays", "n_positive")
-    columns = {"task": "string", "model": "string", "cv_auc_mean": "double", "cv_auc_std": "double"}
+    spark, keys = data.workspace.spark, list(TASK_AND_MODEL)
+
+    def study(task: TaskSpec) -> tuple[list[DataFrame], list[Classifier]]:
+        with TrainingSet(training_stays(data.vectors(task))) as training:
+            jobs = [partial(cross_validate, training, [recipe]) for recipe in recipes.values()]
+            jobs += [
+                partial(_fit_and_save, recipe, training, data.model_folder(task, name))
+                for name, recipe in recipes.items()
+            ]
+            done = run_together(spark, call, jobs)
+        return done[: len(recipes)], done[len(recipes) :]
+
+    held_out, models = {}, {}
+    for task, (scores, fitted) in zip(data.tasks, run_together(spark, study, data.tasks)):
+        held_out[task.name] = union_tagged("model", dict(zip(recipes, scores)))
+        models.update(zip(product([task], recipes), fitted))
+
+    def test() -> DataFrame:
+        cases = score_all(models, held_back_stays(data.vectors()))
+        metrics = export_predictions(data, cases, list(recipes)).metrics
+        return metrics.selectExpr(*keys, "auc AS test_auc", "ap AS test_ap")
+
+    def validate() -> DataFrame:
+        return checkpoint(fold_summary(union_tagged("task", held_out), keys))
+
+    tested, validated = run_together(spark, call, [test, validate])
+    sizes = class_balance(data.labels(), ["task"]).selectExpr("task", "n_total AS n_stays", "n_positive")
     results = checkpoint(
-        constant_table(spark, validation, **columns)
+        _names(spark, models)
         .join(sizes, "task", "left")
-        .join(tested, list(TASK_AND_MODEL), "left")
-        .fillna(0, ["n_stays", "n_positive"])
-        .select(*TASK_AND_MODEL, "n_stays", "n_positive", "cv_auc_mean", "cv_auc_std", "test_auc", "test_ap")
+        .fillna(0)
+        .join(validated, keys, "left")
+        .join(tested, keys, "left")
     )
     for file_format in ("csv", "json"):
         write_report(results, data.workspace.reports / f"benchmark_{file_format}", file_format)
     return results
 
 
+def _fit_and_save(recipe: Recipe, training: TrainingSet, folder: Location) -> Classifier:
+    model = recipe.fit(training)
+    model.save(folder)
+    return model
+
+
+def _names(spark: SparkSession, models: Models) -> DataFrame:
+    pairs = ((task.name, name) for task, name in models)
+    return constant_table(spark, pairs, task="string", model="string")
+
+
 def fit_missing(data: TaskData, names: Sequence[str] = BASELINES) -> None:
     """Fit and save those of the default baselines that have not been saved yet."""
 
     def fit(task: TaskSpec) -> None:
-        missing = [name for name in names if not latest_version(data.model_folder(task, name))]
+        folders = {DEFAULT_RECIPES[name]: data.model_folder(task, name) for name in names}
+        missing = [recipe for recipe, folder in folders.items() if not latest_version(folder)]
         if missing:
             with TrainingSet(training_stays(data.vectors(task))) as training:
-                run_together(
-                    training.spark,
-                    lambda name: training.fit(DEFAULT_RECIPES[name]).save(data.model_folder(task, name)),
-                    missing,
-                )
+                run_together(training.spark, lambda r: _fit_and_save(r, training, folders[r]), missing)
 
     run_together(data.workspace.spark, fit, data.tasks)
 
@@ -92,7 +107,7 @@ def fit_missing(data: TaskData, names: Sequence[str] = BASELINES) -> None:
 def load_models(data: TaskData, names: Sequence[str] = BASELINES) -> Models:
     pairs = list(product(data.tasks, names))
     folders = [data.model_folder(*pair) for pair in pairs]
-    return dict(zip(pairs, run_together(data.workspace.spark, Classifier.load, folders)))
+    return dict(zip(pairs, run_together(data.workspace.spark, load_model, folders)))
 
 
 def score_all(models: Models, vectors: DataFrame) -> DataFrame:
@@ -152,9 +167,8 @@ def cross_source_eval(models: Models, centre: TaskData, network: TaskData) -> Da
         populations,
     )
     keys = list(TASK_AND_MODEL)
-    pairs = ((task.name, name) for task, name in models)
     return (
-        constant_table(centre.workspace.spark, pairs, task="string", model="string")
+        _names(centre.workspace.spark, models)
         .join(at_home.selectExpr(*keys, "auc AS centre_auc"), keys, "left")
         .join(away, keys, "left")
         .selectExpr(
@@ -175,14 +189,10 @@ def held_out_scores(vectors: DataFrame, recipe: Recipe) -> DataFrame:
     Test stays have no fold; they are scored by the model refitted on all folds.
     """
     with TrainingSet(training_stays(vectors)) as training:
-
-        def score(fold: int | None) -> DataFrame:
-            unseen = held_back_stays(vectors) if fold is None else training.held_out(fold)
-            scores = training.fit(recipe, fold).score(unseen)
-            group = F.lit(-1 if fold is None else fold).alias("group")
-            return checkpoint(scores.select("stay_id", "label", group, "score"))
-
-        cases = union_events(run_together(training.spark, score, [None, *training.folds]))
-    return cases.join(F.broadcast(ranking_metrics(cases, ["group"])), "group").selectExpr(
-        "stay_id", "label", "nullif(`group`, -1) AS fold", "score AS prob", "auc AS group_auc"
+        jobs = [partial(cross_validate, training, [recipe]), partial(recipe.fit, training)]
+        validated, model = run_together(training.spark, call, jobs)
+    tested = checkpoint(model.score(held_back_stays(vectors))).withColumn("fold", F.lit(-1))
+    cases = union_events([validated, tested])
+    return cases.join(F.broadcast(ranking_metrics(cases, ["fold"])), "fold").selectExpr(
+        "stay_id", "int(label)", "int(nullif(fold, -1)) AS fold", "score AS prob", "auc AS group_auc"
     )

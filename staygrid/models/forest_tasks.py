@@ -1,0 +1,131 @@
+"""What the forest jobs run on each partition, and the Arrow tables they exchange."""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+
+from staygrid.models.training import Block, feature_values
+from staygrid.models.trees import N_CODES, PLACE_BITS, Grower, Nodes, cells, descend, locate
+
+# `part` is the node at which a task took over, or 0 for the nodes that were split by a job.
+NODE_SCHEMA = pa.schema(
+    dict.fromkeys(("forest", "part", "node", "feature", "code", "n_left", "n_right"), pa.int64())
+    | dict.fromkeys(("threshold", "prob", "gain"), pa.float64())
+)
+
+# Quantiles are summed as whole numbers of this step, so the order of summing cannot matter.
+CUT_STEP = 2.0**-12
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def splits_and_leaves(nodes: pa.Table, forest: int) -> tuple[Nodes, Nodes]:
+    """One forest's branching nodes and its leaves, each in the order of their ids."""
+    own = nodes.filter(nodes["forest"].to_numpy() == forest).sort_by("node")
+    branching = own["feature"].to_numpy() >= 0
+    splits, leaves = own.filter(branching), own.filter(~branching)
+    return (
+        {name: splits[name].to_numpy() for name in ("node", "feature", "code", "threshold")},
+        {name: leaves[name].to_numpy() for name in ("node", "prob")},
+    )
+
+
+def node_table(forest: int, part: int, levels: Iterable[Nodes], cuts: np.ndarray) -> pa.Table:
+    levels = list(levels)
+    if not levels:
+        return NODE_SCHEMA.empty_table()
+    nodes = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+    nodes["threshold"] = cuts[nodes["code"], nodes["feature"]].astype(np.float64)
+    nodes["forest"], nodes["part"] = (np.full_like(nodes["node"], same) for same in (forest, part))
+    return pa.table(nodes, NODE_SCHEMA)
+
+
+def summed_quantiles(blocks: Iterator[Block]) -> np.ndarray:
+    """Each feature's quantiles in each block, in CUT_STEPs, times the block's size."""
+    total = 0
+    for block in blocks:
+        size = len(block.ids)
+        quantiles = np.sort(block.values, axis=0)[np.arange(N_CODES) * (size - 1) // (N_CODES - 1)]
+        total = total + size * np.ceil(quantiles.clip(-1e4, 1e4) / CUT_STEP).astype(np.int64)
+    return total
+
+
+def encode(cuts: np.ndarray, batches: Batches) -> Batches:
+    """Replace each feature value by one byte: the number of its feature's cuts that it exceeds."""
+    for batch in batches:
+        block = Block.of(batch, feature_values(batch))
+        codes = np.zeros(block.values.shape, np.uint8)
+        for cut in cuts[:-1]:
+            codes += block.values > cut
+        stays = {"stay_id": block.ids, "label": block.labels, "fold": block.folds}
+        yield pa.record_batch({**stays, "codes": [row.tobytes() for row in codes]})
+
+
+def _coded_block(rows: pa.RecordBatch | pa.Table) -> Block:
+    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint8)
+    return Block.of(rows, codes.reshape(rows.num_rows, -1))
+
+
+def count_cells(growers: Sequence[Grower], state: Broadcast, batches: Batches) -> Batches:
+    """The class counts that this partition adds to the nodes that are waiting to be split."""
+    for block in map(_coded_block, batches):
+        for forest, ((splits, _), waiting) in state.value.items():
+            grower = growers[forest]
+            for rows, roots in grower.bootstrap(block, grower.roots):
+                nodes = descend(splits, "code", block.values, rows, roots)
+                wanted = np.isin(nodes, waiting)
+                distinct, index = np.unique(nodes[wanted], return_inverse=True)
+                features = grower.tried_features(distinct)
+                seen, n = np.unique(cells(block, rows[wanted], index, features), return_counts=True)
+                kind, node, slot = np.unravel_index(seen, (2 * N_CODES, *features.shape))
+                keys = {"forest": np.full_like(seen, forest), "node": distinct[node]}
+                yield pa.record_batch({**keys, "cell": kind * grower.n_tried + slot, "n": n})
+
+
+def hand_over(growers: Sequence[Grower], tops: Broadcast, batches: Batches) -> Batches:
+    """Each stay once for every unfinished node whose sample it is in."""
+    for batch in batches:
+        block = _coded_block(batch)
+        for forest, (grower, (splits, leaves)) in enumerate(zip(growers, tops.value)):
+            for rows, roots in grower.bootstrap(block, grower.roots):
+                nodes = descend(splits, "code", block.values, rows, roots)
+                unfinished = ~np.isin(nodes, leaves["node"])
+                nodes, rows = np.unique([nodes[unfinished], rows[unfinished]], axis=1)
+                stays = batch.take(rows).append_column("forest", pa.array(np.full_like(rows, forest)))
+                yield stays.append_column("node", pa.array(nodes))
+
+
+def grow_parts(
+    growers: Sequence[Grower], cuts: np.ndarray, stays: pa.Table, starts: Mapping[int, np.ndarray]
+) -> pa.Table:
+    """The subtrees under each forest's starting nodes."""
+    block = _coded_block(stays)
+    return pa.concat_tables(
+        node_table(forest, nodes[0], growers[forest].grow(block, nodes), cuts)
+        for forest, nodes in starts.items()
+        if len(nodes)
+    )
+
+
+def vote(forests: Broadcast, folds: Mapping[int, int | None], batches: Batches) -> Batches:
+    """Per row and forest, the sum and the number of the probabilities of the leaves it reaches."""
+    for batch in batches:
+        values = feature_values(batch)
+        for forest, fold in folds.items():
+            splits, leaves = forests.value[forest]
+            roots = (np.unique(leaves["node"] >> PLACE_BITS) << PLACE_BITS) + 1
+            chosen = np.arange(len(values))
+            if fold is not None:
+                chosen = chosen[batch["fold"].to_numpy() == fold]
+            rows = np.tile(chosen, len(roots))
+            ends = descend(splits, "threshold", values, rows, np.repeat(roots, len(chosen)))
+            found, at = locate(leaves["node"], ends)
+            tallies = {
+                "forest": np.full(len(values), forest),
+                "votes": np.bincount(rows[found], leaves["prob"][at], len(values)).astype(float),
+                "voters": np.bincount(rows[found], minlength=len(values)),
+            }
+            kept = batch.drop_columns("features")
+            yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | tallies).take(chosen)

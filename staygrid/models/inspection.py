@@ -10,6 +10,7 @@ from staygrid.config import TaskSpec
 from staygrid.functions.constants import constant_table
 from staygrid.layout import FEATURES
 from staygrid.models.baselines import Classifier
+from staygrid.models.logistic import LogisticModel
 
 
 def rank_features(spark: SparkSession, models: Mapping[str, Classifier], task: TaskSpec) -> DataFrame:
@@ -28,10 +29,10 @@ def rank_features(spark: SparkSession, models: Mapping[str, Classifier], task: T
     return table.withColumn("place", F.row_number().over(order))
 
 
-def coefficient_table(spark: SparkSession, logistic: Classifier, task: TaskSpec) -> DataFrame:
+def coefficient_table(spark: SparkSession, logistic: LogisticModel, task: TaskSpec) -> DataFrame:
     """The coefficient of each feature and bin, and the intercept in bin -1; null if none was fitted."""
     inputs = [*product(FEATURES, range(task.observed)), ("intercept", -1)]
-    model = logistic.model
+    model = logistic.fitted
     values = [None] * len(inputs) if model is None else [*model.coefficients.toArray(), model.intercept]
     rows = ((*where, value) for where, value in zip(inputs, values, strict=True))
     return constant_table(spark, rows, feature="string", bin="int", coefficient="double")

@@ -10,11 +10,9 @@ from math import prod
 
 import numpy as np
 
-ARCHITECTURES = ("tcn", "lstm", "attention")
-
+from staygrid.models.training import sigmoid
 
-def sigmoid(x):
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+ARCHITECTURES = ("tcn", "lstm", "attention")
 
 
 @dataclass(frozen=True)

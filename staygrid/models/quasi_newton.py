@@ -1,0 +1,62 @@
+"""Minimising many objectives at once, when one pass over the data can evaluate them all."""
+
+from collections import deque
+from collections.abc import Callable, Generator
+
+import numpy as np
+
+MEMORY = 30
+
+# A search yields points, is sent each one's (value, gradient), and returns the best point.
+Search = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
+
+
+def minimise_together(searches: dict, evaluate: Callable[[dict], dict]) -> dict:
+    """Run searches in step. `evaluate` maps the open searches' points to (value, gradient)."""
+    points, found = {key: next(search) for key, search in searches.items()}, {}
+    while points:
+        for key, answer in evaluate(points).items():
+            try:
+                points[key] = searches[key].send(answer)
+            except StopIteration as finished:
+                found[key] = finished.value
+                del points[key]
+    return found
+
+
+def elastic_net_search(l1: np.ndarray, l2: np.ndarray, max_steps: int, tolerance: float) -> Search:
+    """Orthant-wise L-BFGS (Andrew and Gao, 2007) on a smooth loss + l1 * |x| + l2 / 2 * x ** 2."""
+    point, history, sparse = np.zeros_like(l1), deque(maxlen=MEMORY), l1 > 0
+    value, gradient = yield point
+    length = 1.0
+    for _ in range(max_steps):
+        off_zero = np.sign(gradient) * np.maximum(abs(gradient) - l1, 0)
+        slope = np.where(point == 0, off_zero, gradient + l1 * np.sign(point))
+        if abs(slope).max() <= tolerance or length < 1e-6:
+            break
+        trial = point - length * _newton_step(slope, history)
+        trial[sparse & (trial * np.where(point == 0, -slope, point) <= 0)] = 0
+        loss, loss_gradient = yield trial
+        trial_value = loss + l1 @ abs(trial) + l2 @ trial**2 / 2
+        if trial_value >= value + min(1e-4 * slope @ (trial - point), 0):
+            length /= 4
+            continue
+        move, change = trial - point, loss_gradient + l2 * trial - gradient
+        point, value, gradient, length = trial, trial_value, gradient + change, 1.0
+        if move @ change > 0:
+            history.append((move, change * (move != 0)))
+    return point
+
+
+def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:
+    """The slope times the inverse curvature that the recent (move, gradient change) pairs imply."""
+    step, shares = slope.copy(), []
+    for move, change in reversed(history):
+        shares.append(move @ step / (move @ change))
+        step -= shares[-1] * change
+    if history:
+        move, change = history[-1]
+        step *= move @ change / (change @ change)
+    for move, change in history:
+        step += (shares.pop() - change @ step / (move @ change)) * move
+    return step

@@ -13,8 +13,9 @@ from staygrid.config import (
 )
 from staygrid.datasets.compiled import TaskData
 from staygrid.models import benchmark
-from staygrid.models.baselines import DEFAULT_RECIPES, Classifier, Logistic
+from staygrid.models.baselines import DEFAULT_RECIPES, load_model
 from staygrid.models.inspection import coefficient_table, rank_features
+from staygrid.models.logistic import Logistic
 from staygrid.models.networks import SequenceNet
 from staygrid.models.sequence import sequence_study
 from staygrid.models.sequence_tasks import Schedule
@@ -32,8 +33,8 @@ def _compiled(spark: SparkSession, data_dir: str, *tasks: TaskSpec) -> TaskData:
 def _fit_and_score(data: TaskData, task: TaskSpec, name: str) -> DataFrame:
     vectors, folder = data.vectors(task), data.model_folder(task, name)
     with TrainingSet(training_stays(vectors)) as training:
-        training.fit(DEFAULT_RECIPES[name]).save(folder)
-    scores = Classifier.load(folder).score(vectors)
+        DEFAULT_RECIPES[name].fit(training).save(folder)
+    scores = load_model(folder).score(vectors)
     return scores.selectExpr("stay_id", "label", "split", "score AS prob")
 
 
@@ -54,7 +55,7 @@ def elastic_net_coefficients(
 ) -> DataFrame:
     """The weights of a sparse logistic model, fitted to convergence on all of a task's stays."""
     with TrainingSet(_compiled(spark, data_dir, task).vectors(task)) as training:
-        return coefficient_table(spark, training.fit(Logistic(c=0.1, l1_ratio=0.5)), task)
+        return coefficient_table(spark, Logistic(c=0.1, l1_ratio=0.5).fit(training), task)
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, task: TaskSpec = ARF_6H) -> DataFrame:

@@ -10,9 +10,6 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ from staygrid.datasets.compiled import TaskData
 from staygrid.evaluation.bootstrap import bootstrap_ci, draw_resamples
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.functions.constants import constant_table
-from staygrid.models import networks, sequence_tasks
 from staygrid.models.networks import SequenceNet
 from staygrid.models.sequence_tasks import Schedule, score_partition, train_partition
 from staygrid.models.training import TrainingSet, training_stays
@@ -31,10 +27,6 @@ from staygrid.storage.tables import write_report, write_table
 
 CELLS_PER_PARTITION = 2_000_000
 
-# The task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(networks)
-cloudpickle.register_pickle_by_value(sequence_tasks)
-
 
 @dataclass(frozen=True)
 class FoldFit:
@@ -50,34 +42,18 @@ def train_folds(training: TrainingSet, net: SequenceNet, schedule: Schedule) ->
     start = net.initial_weights(schedule.seed).astype(np.float32)
     current = dict.fromkeys(training.folds, start)
     best = dict.fromkeys(training.folds or [0], FoldFit(start))
-    class_weights = {}
-    for fold in current:
-        sizes = training.class_sizes(fold)
-        class_weights[fold] = np.array([sizes.total() / (2 * max(sizes[label], 1)) for label in (0, 1)])
-
+    class_weights = {fold: training.class_weights(fold) for fold in current}
     for epoch in range(schedule.max_epochs + 1):
         if not current:
             break
-        one_epoch = partial(
-            train_partition,
-            net=net,
-            schedule=schedule,
-            epoch=epoch,
-            weights=dict(current),
-            class_weights=class_weights,
-        )
-        average = Summarizer.mean(array_to_vector("weights"), F.expr("greatest(trained, 1e-9)"))
-        outcomes = (
-            training.rows.mapInArrow(one_epoch, "fold long, weights array<float>, trained double, loss double")
-            .groupBy("fold")
-            .agg(average, F.sum("loss"))
-            .collect()
-        )
-        for fold, weights, loss in outcomes:
+        sums = training.total(partial(train_partition, net, schedule, epoch, current, class_weights))
+        for fold, row in zip(list(current), sums):
+            loss, n_trained, weight_sums = row[0], row[1], row[2:]
             if loss < best[fold].loss:
                 best[fold] = FoldFit(current[fold], epoch, loss)
-            current[fold] = weights.toArray().astype(np.float32)
-            if epoch - best[fold].epochs >= schedule.patience:
+            if n_trained and epoch - best[fold].epochs < schedule.patience:
+                current[fold] = (weight_sums / n_trained).astype(np.float32)
+            else:
                 del current[fold]
     return best
 
@@ -86,7 +62,7 @@ def score_sequences(vectors: DataFrame, net: SequenceNet, fits: dict[int, FoldFi
     """Replace `features` by `score`, from the network of each row's `fold`."""
     weights = {fold: fit.weights for fold, fit in fits.items()}
     schema = vectors.drop("features").withColumn("score", F.lit(0.0)).schema
-    return vectors.mapInArrow(partial(score_partition, net=net, weights=weights), schema)
+    return vectors.mapInArrow(partial(score_partition, net, weights), schema)
 
 
 def sequence_study(

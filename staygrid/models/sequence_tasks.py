@@ -1,4 +1,4 @@
-"""What runs inside a task when sequence networks are trained or applied, one Arrow batch at a time."""
+"""What runs on each partition when sequence networks are trained or applied."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from staygrid.models.networks import SequenceNet, sigmoid
+from staygrid.models.networks import SequenceNet
+from staygrid.models.training import Block, feature_values, log_losses, sigmoid
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,11 @@ class Schedule:
 
 
 class _Adam:
-    def __init__(self, weights, learning_rate: float):
+    def __init__(self, weights: np.ndarray, learning_rate: float):
         self.weights, self._rate = weights.copy(), learning_rate
         self._mean, self._square, self._steps = 0, 0, 0
 
-    def step(self, gradient) -> None:
+    def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
         self._mean = 0.9 * self._mean + 0.1 * gradient
         self._square = 0.999 * self._square + 0.001 * gradient**2
@@ -34,33 +35,32 @@ class _Adam:
         self.weights -= self._rate * self._mean / (1 - 0.9**self._steps) / spread
 
 
-def _inputs(batch: pa.RecordBatch, net: SequenceNet):
-    values = batch["features"].flatten().to_numpy().reshape(-1, net.n_features, net.n_bins)
-    return np.ascontiguousarray(values.mT, dtype=np.float32)
+def _sequences(values: np.ndarray, net: SequenceNet) -> np.ndarray:
+    return np.ascontiguousarray(values.reshape(-1, net.n_features, net.n_bins).mT)
 
 
 def train_partition(
-    batches: Iterator[pa.RecordBatch],
     net: SequenceNet,
     schedule: Schedule,
     epoch: int,
     weights: Mapping[int, np.ndarray],
     class_weights: Mapping[int, np.ndarray],
-) -> Iterator[pa.RecordBatch]:
+    blocks: Iterator[Block],
+) -> np.ndarray:
     """One epoch of every fold's network on one partition.
 
-    Emits per fold the trained weights, the number of stays behind them, and the loss that the
-    weights it was given had on the fold's held-out stays.
+    Each fold's row holds sums: the loss of the given weights on its held-out stays, the number of
+    stays trained on, and the trained weights times that number.
     """
     chance = np.random.default_rng([schedule.seed, epoch])
     learners = {fold: _Adam(start, schedule.learning_rate) for fold, start in weights.items()}
-    trained, loss = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    for batch in batches:
-        inputs, labels, folds = _inputs(batch, net), batch["label"].to_numpy(), batch["fold"].to_numpy()
+    trained, loss = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0.0)
+    for block in blocks:
+        inputs, labels = _sequences(block.values, net), block.labels
         for fold, learner in learners.items():
-            emphasis, held_out = class_weights[fold][labels], folds == fold
+            emphasis, held_out = class_weights[fold][labels], block.folds == fold
             log_odds, _ = net.run(weights[fold], inputs[held_out])
-            loss[fold] += emphasis[held_out] @ (np.logaddexp(0, log_odds) - labels[held_out] * log_odds)
+            loss[fold] += emphasis[held_out] @ log_losses(log_odds, labels[held_out])
             order = chance.permutation(np.flatnonzero(~held_out))
             trained[fold] += len(order)
             for start in range(0, len(order), schedule.batch_size):
@@ -68,23 +68,16 @@ def train_partition(
                 log_odds, differentiate = net.run(learner.weights, inputs[rows])
                 slope = emphasis[rows] * (sigmoid(log_odds) - labels[rows]) / len(rows)
                 learner.step(differentiate(slope.astype(np.float32)))
-    yield pa.record_batch(
-        {
-            "fold": list(learners),
-            "weights": [learner.weights for learner in learners.values()],
-            "trained": list(trained.values()),
-            "loss": [float(value) for value in loss.values()],
-        }
-    )
+    return np.array([np.r_[loss[f], trained[f], trained[f] * learners[f].weights] for f in weights])
 
 
 def score_partition(
-    batches: Iterator[pa.RecordBatch], net: SequenceNet, weights: Mapping[int, np.ndarray]
+    net: SequenceNet, weights: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace `features` by the `score` that the network of the row's `fold` gives it."""
     for batch in batches:
-        inputs, folds = _inputs(batch, net), batch["fold"].to_numpy()
-        scores = np.empty(len(folds))
+        inputs, folds = _sequences(feature_values(batch), net), batch["fold"].to_numpy()
+        log_odds = np.empty(len(folds))
         for fold in np.unique(folds):
-            scores[folds == fold] = sigmoid(net.run(weights[fold], inputs[folds == fold])[0])
-        yield batch.drop_columns("features").append_column("score", pa.array(scores))
+            log_odds[folds == fold], _ = net.run(weights[fold], inputs[folds == fold])
+        yield batch.drop_columns("features").append_column("score", pa.array(sigmoid(log_odds)))

@@ -1,23 +1,23 @@
-"""Fitting and cross-validating baselines on one task's training stays."""
+"""One task's training stays, cached so that many models can share each pass over them."""
 
 import math
-from collections import Counter
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.models.baselines import Classifier, Recipe
 from staygrid.operators.sampling import assign_folds
-from staygrid.session import run_together, shared_dir
 
 N_FOLDS = 5
-CELLS_PER_PARTITION = 8_000_000
+CELLS_PER_PARTITION = 4_000_000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Held-out scores: `candidate` is the position of the settings that the model was fitted with.
+HELD_OUT_SCHEMA = "candidate long, fold long, stay_id long, label long, score double"
 
 
 def training_stays(vectors: DataFrame) -> DataFrame:
@@ -30,23 +30,66 @@ def held_back_stays(vectors: DataFrame) -> DataFrame:
     return vectors.where("split = 'test'")
 
 
-class TrainingSet:
-    """Vectors with their folds, cached for the many passes of many fits. Use it in a `with` block.
+def feature_values(batch: pa.RecordBatch) -> np.ndarray:
+    """The `features` of a batch as a (stay, feature) array."""
+    return batch["features"].flatten().to_numpy().astype(np.float32).reshape(batch.num_rows, -1)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def log_losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, log_odds) - labels * log_odds
+
+
+class Block(NamedTuple):
+    """Some stays as arrays, the form in which a task works on them."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch | pa.Table, values: np.ndarray) -> "Block":
+        keys = (rows[name].to_numpy().astype(np.int64) for name in ("stay_id", "label", "fold"))
+        return cls(*keys, values)
+
 
-    Spark's CrossValidator does not serve here, as each fit needs class weights of its own.
-    """
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        block = Block.of(batch, feature_values(batch))
+        yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
+
+
+def _unpack(packed) -> Block:
+    ids, labels, folds = (np.frombuffer(part, np.int64) for part in packed[:3])
+    return Block(ids, labels, folds, np.frombuffer(packed[3], np.float32).reshape(len(ids), -1))
+
+
+class TrainingSet:
+    """(stay_id, label, fold, features) rows and their sizes. Use it in a `with` block."""
 
     def __init__(
-        self, vectors: DataFrame, n_folds: int = N_FOLDS, cells_per_partition: int = CELLS_PER_PARTITION
+        self,
+        vectors: DataFrame,
+        n_folds: int = N_FOLDS,
+        cells_per_partition: int = CELLS_PER_PARTITION,
     ):
         self.spark = vectors.sparkSession
-        shared_dir(self.spark)
-        folded = assign_folds(vectors, n_folds).select("stay_id", "label", "fold", "features")
+        folded = assign_folds(vectors, n_folds).selectExpr(
+            "stay_id", "label", "nvl(fold, 0) AS fold", "features"
+        )
         sizes = folded.groupBy("fold", "label").count().collect()
-        self._sizes = {(fold, label): count for fold, label, count in sizes}
-        width = folded.select(F.size("features")).first()[0] if sizes else 0
-        # The layout depends on the data alone, so a seeded forest repeats on any cluster.
-        partitions = max(1, math.ceil(sum(self._sizes.values()) * width / cells_per_partition))
+        self._sizes = np.zeros((n_folds, 2), np.int64)
+        for fold, label, count in sizes:
+            self._sizes[fold, label] = count
+        self.n_stays = int(self._sizes.sum())
+        self.n_inputs = folded.select(F.size("features")).first()[0] if sizes else 0
+        self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
+        # The layout depends on the data alone, so a fit repeats on a cluster of any size.
+        partitions = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
         self.rows = folded.repartition(partitions, "stay_id").sortWithinPartitions("stay_id")
 
     def __enter__(self) -> "TrainingSet":
@@ -55,47 +98,26 @@ class TrainingSet:
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
+        if "_blocks" in vars(self):
+            self._blocks.unpersist()
 
-    @property
-    def folds(self) -> list[int]:
-        return sorted({fold for fold, _ in self._sizes} - {None})
-
-    @property
-    def scorable_folds(self) -> list[int]:
-        """The folds that have both classes, and so an AUC."""
-        return [fold for fold in self.folds if {(fold, 0), (fold, 1)} <= self._sizes.keys()]
-
-    def held_out(self, fold: int) -> DataFrame:
-        return self.rows.where(f"fold = {fold}")
+    def class_sizes(self, without_fold: int | None = None) -> np.ndarray:
+        """The negatives and positives among all stays, or among those outside one fold."""
+        return self._sizes.sum(axis=0) - (0 if without_fold is None else self._sizes[without_fold])
 
-    def class_sizes(self, without_fold: int | None = None) -> Counter:
-        sizes = Counter()
-        for (fold, label), count in self._sizes.items():
-            if without_fold is None or fold != without_fold:
-                sizes[label] += count
-        return sizes
-
-    def fit(self, recipe: Recipe, without_fold: int | None = None) -> Classifier:
-        """Fit on all stays, or on those outside one fold, with both classes weighing the same."""
+    def class_weights(self, without_fold: int | None = None) -> np.ndarray:
+        """The weights of a negative and a positive stay that give both classes the same total."""
         sizes = self.class_sizes(without_fold)
-        if len(sizes) < 2:
-            return Classifier(constant=float(next(iter(sizes), 0.5)))
-        rows = self.rows if without_fold is None else self.rows.where(f"fold <> {without_fold}")
-        weights = F.lit([sizes.total() / (2 * sizes[label]) for label in (0, 1)])
-        weighted = rows.select(
-            F.expr("double(label)").alias("label", metadata=_TWO_CLASSES),
-            F.get(weights, "label").alias("weight"),
-            array_to_vector("features").alias("features"),
-        )
-        return Classifier(recipe.estimator(sizes.total()).setWeightCol("weight").fit(weighted))
-
-    def fold_auc(self, recipe: Recipe, fold: int) -> float:
-        """The exact AUC on one fold of the model fitted on the others."""
-        scores = self.fit(recipe, fold).score(self.held_out(fold))
-        return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scores)
-
-    def cross_validate(self, recipes: Sequence[Recipe]) -> list[list[float]]:
-        """Each recipe's held-out AUC in each scorable fold. The fits run side by side."""
-        folds = self.scorable_folds
-        aucs = run_together(self.spark, lambda pair: self.fold_auc(*pair), product(recipes, folds))
-        return [aucs[at * len(folds) : (at + 1) * len(folds)] for at in range(len(recipes))]
+        return sizes.sum() / (2 * np.maximum(sizes, 1))
+
+    def total(self, measure: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        """One pass over the stays: the sum of a fixed-size `measure` of each partition."""
+        parts = self._blocks.mapPartitions(lambda packed: [measure(map(_unpack, packed))])
+        return parts.treeReduce(np.add)
+
+    @cached_property
+    def _blocks(self) -> RDD:
+        # An RDD of packed arrays, as hundreds of passes would otherwise each be planned and
+        # converted from rows again, and as it can be summed in a tree.
+        schema = ", ".join(f"`{name}` binary" for name in Block._fields)
+        return self.rows.mapInArrow(_pack, schema).rdd.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,0 +1,188 @@
+"""The steps of growing and applying trees that run inside a task, on many trees at a time.
+
+Feature values are reduced to N_CODES ordered codes. A node's id is its tree's number times 2 ** 32
+plus its place in the tree, where the root is 1 and the children of k are 2k and 2k + 1. All chance
+is a hash of these ids and of stay ids, so no result depends on which task does the work.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from staygrid.models.training import Block
+
+N_CODES = 32
+CELLS_AT_A_TIME = 500_000
+PLACE_BITS = 32
+
+# A smaller gain is rounding error.
+MIN_GAIN = 1e-6
+
+_PLACE = (1 << PLACE_BITS) - 1
+
+# Columns of nodes, by name: node, feature (-1 at a leaf), code, prob, gain, n_left and n_right.
+Nodes = dict[str, np.ndarray]
+
+
+def _mix(numbers: np.ndarray, salt: int) -> np.ndarray:
+    """The SplitMix64 hash."""
+    bits = numbers.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+def children(nodes: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+    return nodes + (nodes & _PLACE) + right
+
+
+def locate(known: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the nodes are among the sorted `known` ones, and where those are."""
+    at = np.searchsorted(known, nodes)
+    found = np.append(known, 0)[at] == nodes
+    return found, at[found]
+
+
+def descend(splits: Nodes, limit: str, values: np.ndarray, rows: np.ndarray, nodes: np.ndarray):
+    """Move each row from its node down the sorted `splits`, right wherever it exceeds the limit."""
+    nodes, moving = nodes.copy(), np.arange(len(nodes))
+    while len(moving):
+        found, at = locate(splits["node"], nodes[moving])
+        moving = moving[found]
+        right = values[rows[moving], splits["feature"][at]] > splits[limit][at]
+        nodes[moving] = children(nodes[moving], right)
+    return nodes
+
+
+def cells(block: Block, rows: np.ndarray, index: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where each row counts in a flat array of shape (code, label, node, tried feature).
+
+    `features` has the tried features of some nodes, and `index` says which node a row is in.
+    """
+    places = features[index]
+    places += rows[:, None] * block.values.shape[1]
+    np.multiply(block.values.take(places), 2 * features.size, out=places, dtype=np.int64)
+    places += (block.labels[rows] * features.size + index * features.shape[1])[:, None]
+    places += np.arange(features.shape[1])
+    return places
+
+
+@dataclass(frozen=True)
+class Grower:
+    """The settings of one forest, and what follows from them for any of its nodes."""
+
+    n_trees: int
+    max_depth: int
+    min_split: int
+    min_leaf: int
+    feature_share: float | None
+    sample_share: float
+    seed: int
+    n_inputs: int
+    class_weights: tuple[float, float]
+    without_fold: int | None
+
+    @property
+    def roots(self) -> np.ndarray:
+        return (np.arange(self.n_trees) << PLACE_BITS) + 1
+
+    @property
+    def n_tried(self) -> int:
+        wanted = self.feature_share * self.n_inputs if self.feature_share else self.n_inputs**0.5
+        return max(1, round(wanted))
+
+    @cached_property
+    def _feature_orders(self) -> tuple[np.ndarray, np.ndarray]:
+        features = np.arange(self.n_inputs)
+        return np.argsort(_mix(features, self.seed)), features[np.gcd(features, self.n_inputs) == 1]
+
+    def tried_features(self, nodes: np.ndarray) -> np.ndarray:
+        """Distinct features for each node: a random start and stride through a shuffled list."""
+        shuffled, strides = self._feature_orders
+        luck = (_mix(_mix(nodes, self.seed), 0) >> 1).astype(np.int64)[:, None]
+        steps = (luck >> 32) + strides[luck % len(strides)] * np.arange(self.n_tried)
+        return shuffled[steps % self.n_inputs]
+
+    def bootstrap(self, block: Block, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The (rows, nodes) of the starting nodes' trees' samples, for a few trees at a time.
+
+        A stay is drawn a Poisson number of times, which needs no knowledge of the other stays.
+        """
+        rate = self.sample_share
+        chances = np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(12)])
+        usable = np.flatnonzero(block.folds != self.without_fold)
+        stays = _mix(block.ids[usable], self.seed)
+        step = max(1, CELLS_AT_A_TIME // max(1, len(usable) * self.n_tried))
+        for some in np.split(starts, range(step, len(starts), step)):
+            luck = _mix(stays + (some[:, None] >> PLACE_BITS).astype(np.uint64), 0) / 2.0**64
+            draws = np.repeat(np.arange(luck.size), np.searchsorted(chances, luck.ravel()))
+            if len(draws):
+                yield usable[draws % len(usable)], some[draws // len(usable)]
+
+    def decide(self, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> Nodes:
+        """Give each node its split of greatest Gini gain, if any, from the counts of its `cells`."""
+        left = counts.reshape(N_CODES, 2, *features.shape)
+        for code in range(1, N_CODES):
+            left[code] += left[code - 1]
+        sizes = left[-1, :, :, 0].T.astype(np.int64)
+        level = self._leaves(nodes, sizes)
+
+        # With weights a and b on the left and A and B in all, the gain is
+        # (a B - b A) ** 2 / (left weight * right weight * whole weight).
+        weights = (sizes * self.class_weights).astype(counts.dtype)
+        a, b = left[:, 0] * self.class_weights[0], left[:, 1] * self.class_weights[1]
+        whole = weights.sum(axis=1, keepdims=True)
+        gains = np.square(a * weights[:, 1:] - b * weights[:, :1])
+        a += b
+        gains /= np.maximum(a * (whole - a), 1e-9) * whole
+        n_left, n_all = left[:, 0] + left[:, 1], sizes.sum(axis=1)
+        gains *= (n_left >= self.min_leaf) & (n_left <= (n_all[:, None] - self.min_leaf).astype(a.dtype))
+
+        each, slot = np.arange(len(nodes)), gains.max(axis=0).argmax(axis=1)
+        code = gains[:, each, slot].argmax(axis=0)
+        gain, n_left = gains[code, each, slot], n_left[code, each, slot].astype(np.int64)
+        branches = (gain > MIN_GAIN) & self._may_branch(nodes, sizes)
+        return level | {
+            "feature": np.where(branches, features[each, slot], -1),
+            "code": code,
+            "gain": np.where(branches, gain, 0).astype(np.float64),
+            "n_left": n_left,
+            "n_right": n_all - n_left,
+        }
+
+    def grow(self, block: Block, starts: np.ndarray) -> Iterator[Nodes]:
+        """The whole subtrees under the starting nodes, all of whose stays are in the block."""
+        for rows, nodes in self.bootstrap(block, starts):
+            while len(rows):
+                distinct, index = np.unique(nodes, return_inverse=True)
+                sizes = np.bincount(2 * index + block.labels[rows], minlength=2 * len(distinct))
+                open_ = self._may_branch(distinct, sizes.reshape(-1, 2))
+                yield self._leaves(distinct[~open_], sizes.reshape(-1, 2)[~open_])
+                if not open_.any():
+                    break
+                rows, index = rows[open_[index]], (np.cumsum(open_) - 1)[index[open_[index]]]
+                features = self.tried_features(distinct[open_])
+                seen = cells(block, rows, index, features).ravel()
+                counts = np.bincount(seen, minlength=2 * N_CODES * features.size)
+                level = self.decide(distinct[open_], features, counts.astype(np.float32))
+                yield level
+                going_on = level["feature"][index] >= 0
+                rows, index = rows[going_on], index[going_on]
+                right = block.values[rows, level["feature"][index]] > level["code"][index]
+                nodes = children(level["node"][index], right)
+
+    def _may_branch(self, nodes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        enough = sizes.sum(axis=1) >= max(self.min_split, 2 * self.min_leaf)
+        return sizes.all(axis=1) & enough & (nodes & _PLACE < 2**self.max_depth)
+
+    def _leaves(self, nodes: np.ndarray, sizes: np.ndarray) -> Nodes:
+        weights, nothing = sizes * self.class_weights, np.zeros_like(nodes)
+        return {
+            "node": nodes,
+            "feature": nothing - 1,
+            "prob": weights[:, 1] / weights.sum(axis=1),
+            "gain": np.zeros(len(nodes)),
+        } | dict.fromkeys(("code", "n_left", "n_right"), nothing)

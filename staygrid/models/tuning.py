@@ -1,17 +1,18 @@
-"""Seeded random search over model settings. Unlike a sequential search, all fits can overlap."""
+"""Seeded random search over model settings. Unlike a sequential search, all fits share passes."""
 
 import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.functions.constants import constant_rows
-from staygrid.models.baselines import Classifier, Forest, Logistic, Recipe
+from staygrid.models.baselines import Classifier, Recipe, cross_validate, fold_summary
+from staygrid.models.forest import Forest
+from staygrid.models.logistic import Logistic
 from staygrid.models.training import TrainingSet, held_back_stays, training_stays
 from staygrid.operators.sets import side_by_side
 from staygrid.session import checkpoint
@@ -46,7 +47,6 @@ def logistic_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
             c=math.exp(chance.uniform(math.log(0.01), math.log(5))),
             l1_ratio=chance.random(),
             max_iterations=100,
-            tolerance=1e-4,
         )
         for _ in range(n_candidates)
     ]
@@ -58,12 +58,11 @@ def forest_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
     chance = random.Random(seed)
 
     def candidate() -> Forest:
-        min_leaf = chance.randint(1, 11)
         return Forest(
             n_trees=chance.randint(50, 200),
             max_depth=chance.randint(3, 30),
-            min_split=chance.randint(2, min(11, 2 * min_leaf)),
-            min_leaf=min_leaf,
+            min_split=chance.randint(2, 11),
+            min_leaf=chance.randint(1, 11),
             feature_share=math.exp(chance.uniform(math.log(0.2), 0)),
             sample_share=chance.uniform(0.2, 1),
         )
@@ -76,9 +75,12 @@ def forest_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
 def tune(vectors: DataFrame, search: Search) -> Tuned:
     """Pick the candidate with the highest cross-validated AUC; of a tie, the first."""
     with TrainingSet(training_stays(vectors), search.n_folds) as training:
-        cv_aucs = [fmean(a) if a else None for a in training.cross_validate(search.candidates)]
+        summary = fold_summary(cross_validate(training, search.candidates), ["candidate"])
+        # Rounding keeps the order in which sums were taken from breaking a tie.
+        found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
+        cv_aucs = [found.get(at) for at in range(len(search.candidates))]
         best = max(range(len(cv_aucs)), key=lambda at: -1 if cv_aucs[at] is None else cv_aucs[at])
-        return Tuned(search, cv_aucs, best, training.fit(search.candidates[best]))
+        return Tuned(search, cv_aucs, best, search.candidates[best].fit(training))
 
 
 def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:

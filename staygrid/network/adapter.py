@@ -1,5 +1,7 @@
 """Wires the network's tables to its cohort, reading and treatment logic."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from staygrid.network import cohort, readings, treatments
 from staygrid.operators.aggregates import bin_mean_count, pool_variables, unpivot_readings
 from staygrid.operators.sets import union_events
 from staygrid.sources.adapter import Adapter, stage
+from staygrid.sources.rules import RuleBook
 
 
 class Network(Adapter):
@@ -61,8 +64,12 @@ class Network(Adapter):
 
     @stage
     def bins(self) -> DataFrame:
-        vitals = unpivot_readings(self.vital_signs(), readings.SAMPLE, readings.VITAL_SIGNS)
-        measured = union_events([vitals, self.lab_results(), self.bedside_readings()])
+        sample, signs = readings.SAMPLE, readings.VITAL_SIGNS
+        measured = self._routes(
+            (["nurse_vital"], lambda: unpivot_readings(self.vital_signs(), sample, signs)),
+            (["nurse_single"], self.bedside_readings),
+            (["lab"], self.lab_results),
+        )
         pooled = pool_variables(measured, readings.CUFF_PRESSURES).withColumn(
             "bin", offset_bin(F.col("chartoffset"), self.config.bin_hours)
         )
@@ -91,3 +98,8 @@ class Network(Adapter):
         ventilation = self.vent_intervals().withColumn("treatment", F.lit("vent"))
         stacked = union_events([self.drug_intervals(), self.fluid_spans(), ventilation])
         return stacked.select("stay_id", "treatment", "start_bin", "end_bin")
+
+    def _rules_behind(self, variables: Collection[str]) -> RuleBook:
+        # A revision that is valid under any of a test's rules replaces the older ones.
+        tests = self.rules.of_kind("lab").for_targets(variables).values("code")
+        return RuleBook(r for r in self.rules if r.target in variables or r.code in tests)

@@ -11,6 +11,7 @@ CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

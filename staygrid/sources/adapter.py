@@ -8,8 +8,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from staygrid.config import ExtractConfig
+from staygrid.functions.constants import one_of
 from staygrid.operators.cleaning import Bounds
 from staygrid.operators.sampling import split_stays
+from staygrid.operators.sets import union_events
 from staygrid.session import run_together
 from staygrid.sources.csv_files import read_id_list
 from staygrid.sources.rules import RuleBook
@@ -50,18 +52,17 @@ class Adapter(ABC):
         sources: Sources,
         config: ExtractConfig | None = None,
         store: StageStore | None = None,
-        targets: Collection[str] | None = None,
+        rules: RuleBook | None = None,
     ):
         self.sources = sources
         self.config = config or ExtractConfig(source=self.name)
         self.store = store
         self.planned: dict[str, DataFrame] = {}
-        self._targets = targets
+        self._rules = rules
 
     @property
     def rules(self) -> RuleBook:
-        rules = self.sources.rules
-        return rules if self._targets is None else rules.for_targets(self._targets)
+        return self.sources.rules if self._rules is None else self._rules
 
     @property
     def bounds(self) -> Bounds:
@@ -82,8 +83,18 @@ class Adapter(ABC):
 
     def bins_of(self, variables: Collection[str]) -> DataFrame:
         """`bins` for a few variables. Unless bins are saved, only these variables' items are read."""
-        narrowed = type(self)(self.sources, self.config, self.store, variables).bins()
-        return narrowed.where(narrowed["variable"].isin(*variables))
+        narrowed = type(self)(self.sources, self.config, self.store, self._rules_behind(variables))
+        narrowed.planned["stays"] = self.stays()
+        return narrowed.bins().where(one_of("variable", variables))
+
+    def _routes(self, *routes: tuple[list[str], Callable[[], DataFrame]]) -> DataFrame:
+        """Stack the readings of (kinds of rule, reader) routes, leaving out those without rules."""
+        used = [(kinds, read) for kinds, read in routes if self.rules.of_kind(*kinds)]
+        return union_events(read() for _, read in used or routes)
+
+    @abstractmethod
+    def _rules_behind(self, variables: Collection[str]) -> RuleBook:
+        """All rules that have a bearing on the readings of these variables."""
 
     def _inputs(self, table: str) -> tuple[DataFrame, DataFrame, RuleBook]:
         """What most extractors take: a source table, the cohort's stays and the rules."""

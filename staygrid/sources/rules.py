@@ -66,6 +66,9 @@ class RuleBook:
     def __iter__(self):
         return iter(self._rules)
 
+    def __len__(self) -> int:
+        return len(self._rules)
+
     def of_kind(self, *kinds: str) -> "RuleBook":
         return RuleBook(rule for rule in self if rule.kind in kinds)
 

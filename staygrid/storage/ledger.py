@@ -16,6 +16,7 @@ class Ledger:
 
     `combine` reduces the rows of several parts to what they amount to together. Whenever the last
     eight parts are of one generation they are combined into one, which keeps the parts few.
+    A ledger has any number of readers, but one writer at a time.
     """
 
     def __init__(self, folder: Location, combine: Callable[[DataFrame], DataFrame]):

@@ -6,6 +6,8 @@ beside that folder, written last, marks it as finished. Readers take the latest
 
 import hashlib
 import json
+import re
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +19,9 @@ from staygrid.storage.location import Location
 # Readers load a row group's rows thousands at a time, which is too much when each is a matrix.
 MATRICES_PER_ROW_GROUP = 256
 
-_DIGITS = 8
-_NUMBERED = "v" + "?" * _DIGITS
+# A version's name: its number, then a random tag that keeps simultaneous writers apart.
+_VERSION = "v????????-????????"
+
 _REPORT_OPTIONS = {"csv": {"header": True, "escape": '"'}, "json": {"ignoreNullFields": False}}
 
 
@@ -41,7 +44,7 @@ class Version:
 
 def latest_version(folder: Location, label: str | None = None) -> Version | None:
     """The folder's newest finished version, or the newest with the given label."""
-    marker = folder.last(f"{_NUMBERED}-{label}.json" if label else f"{_NUMBERED}*.json")
+    marker = folder.last(f"{_VERSION}-{label}.json" if label else f"{_VERSION}*.json")
     return marker and Version(folder / marker.name.removesuffix(".json"), marker.read_json())
 
 
@@ -49,9 +52,11 @@ def publish(
     folder: Location, write: Callable[[Location], dict], label: str | None = None
 ) -> Version:
     """Let `write` fill the folder's next version and return its record; then mark it finished."""
-    previous = folder.last(f"{_NUMBERED}*")
-    number = int(previous.name[1 : _DIGITS + 1]) + 1 if previous else 1
-    name = f"v{number:0{_DIGITS}d}" + (f"-{label}" if label else "")
+    if label is not None and not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"{label!r} may hold only letters, digits, underscores and hyphens")
+    previous = folder.last(f"{_VERSION}*")
+    number = int(previous.name[1:9]) + 1 if previous else 1
+    name = f"v{number:08d}-{secrets.token_hex(4)}" + (f"-{label}" if label else "")
     record = write(folder / name)
     (folder / f"{name}.json").write_json(record)
     return Version(folder / name, record)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staygrid.centre.adapter import Centre
 from staygrid.config import MORTALITY_24H
 from staygrid.datasets.compiled import TaskData
-from staygrid.models.baselines import Classifier
+from staygrid.models.baselines import load_model
 from staygrid.models.benchmark import fit_missing
 from staygrid.network.adapter import Network
 from staygrid.sources.schemas import CLINICAL_TABLES
@@ -62,7 +62,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = RiskScores(_folder(workspace, "risk_scores", *CLINICAL_TABLES["centre"]), data, task)
     scores.start()
     streamed = scores.catch_up(_stream(workspace, "chartevents"))
-    at_once = Classifier.load(data.model_folder(task, "lr")).score(data.vectors(task))
+    at_once = load_model(data.model_folder(task, "lr")).score(data.vectors(task))
     return streamed.join(at_once.selectExpr("stay_id", "score AS batch_prob"), "stay_id")
 
 
