@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.config import ExtractConfig
-from staygrid.functions.numbers import as_flag, nan_to_null
-from staygrid.functions.times import days_between, hours, in_period_flag, time_bin
+from staygrid.functions.numbers import as_flag
+from staygrid.functions.times import days_between, in_period_flag, time_bin
 from staygrid.layout import CHRONIC_GROUPS, COMORBIDITIES, PEEP, PEEP_VARIABLES, VASOPRESSORS
 from staygrid.operators.joins import least_after
 from staygrid.operators.rules import has_item
@@ -28,12 +28,11 @@ def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractCon
 
     The stays keep their admission's charlson flags and anchor_year_group.
     """
-    entered, left, died = F.col("icu_intime"), F.col("icu_outtime"), F.col("deathtime")
     first_stays = icustays.where(
-        (F.col("hospstay_seq") == 1)
-        & (F.col("icustay_seq") == 1)
-        & (nan_to_null("admission_age") >= config.age_min)
-        & (left - entered).between(hours(config.los_min), hours(config.los_max))
+        f"""hospstay_seq = 1 AND icustay_seq = 1
+        AND admission_age >= {config.age_min} AND NOT isnan(admission_age)
+        AND icu_outtime - icu_intime >= {config.los_min} * INTERVAL 1 HOUR
+        AND icu_outtime - icu_intime <= {config.los_max} * INTERVAL 1 HOUR"""
     )
     admission_facts = admissions.select(
         "hadm_id",
@@ -44,12 +43,13 @@ def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractCon
         "charlson",
         "anchor_year_group",
     )
-    return first_stays.join(admission_facts, "hadm_id").withColumns(
+    stays = first_stays.join(admission_facts, "hadm_id")
+    return stays.withColumns(
         {
-            "age": F.col("admission_age"),
-            "mort_icu": in_period_flag(died, entered, left),
-            "mort_hosp": in_period_flag(died, F.col("admittime"), F.col("dischtime")),
-            "max_bin": time_bin(left, entered, config.bin_hours),
+            "age": stays["admission_age"],
+            "mort_icu": in_period_flag("deathtime", "icu_intime", "icu_outtime"),
+            "mort_hosp": in_period_flag("deathtime", "admittime", "dischtime"),
+            "max_bin": time_bin("icu_outtime", "icu_intime", config.bin_hours),
         }
     )
 
@@ -60,20 +60,18 @@ def flag_readmission(icustays: DataFrame) -> DataFrame:
     `returned_30` says whether that was within 30 days. `readmission_30`, the flag of the static
     table, also requires the next stay to have the greater id.
     """
-    later_stays = icustays.where(F.col("icu_outtime").isNotNull()).select(
-        "subject_id",
-        F.col("icu_intime").alias("moment"),
-        F.struct("icu_outtime", "stay_id", "icu_intime").alias("next"),
+    later_stays = icustays.where("icu_outtime IS NOT NULL").selectExpr(
+        "subject_id", "icu_intime AS moment", "struct(icu_outtime, stay_id, icu_intime) AS next"
     )
-    discharges = icustays.select("stay_id", "subject_id", F.col("icu_outtime").alias("moment"))
-    returned = F.col("next.icu_intime") - F.col("moment") <= hours(24 * READMISSION_DAYS)
+    discharges = icustays.selectExpr("stay_id", "subject_id", "icu_outtime AS moment")
+    returned = F.expr(f"next.icu_intime - moment <= INTERVAL {READMISSION_DAYS} DAYS")
     return least_after(discharges, later_stays, "subject_id", "moment", "next").select(
         "stay_id",
         "subject_id",
         F.col("next.stay_id").alias("next_stay_id"),
-        days_between(F.col("moment"), F.col("next.icu_intime")).alias("gap_days"),
+        days_between("moment", "next.icu_intime").alias("gap_days"),
         as_flag(returned).alias("returned_30"),
-        as_flag(returned & (F.col("next.stay_id") > F.col("stay_id"))).alias("readmission_30"),
+        as_flag(returned & F.expr("next.stay_id > stay_id")).alias("readmission_30"),
     )
 
 

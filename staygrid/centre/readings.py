@@ -25,7 +25,7 @@ _READING = ("stay_id", "icu_intime", "charttime", "kind", "variable", "value")
 
 
 def chart_bin(bin_hours: int) -> Column:
-    return time_bin(F.col("charttime"), F.col("icu_intime"), bin_hours)
+    return time_bin("charttime", "icu_intime", bin_hours)
 
 
 def vital_entries(chartevents: DataFrame, rules: RuleBook) -> DataFrame:

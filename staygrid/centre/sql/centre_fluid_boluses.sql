@@ -1,7 +1,7 @@
 -- uses: centre_stays
 WITH infusions AS (
-    SELECT * REPLACE (nullif(rate, 'NaN'::DOUBLE) AS rate, nullif(amount, 'NaN'::DOUBLE) AS amount,
-                      nullif(patientweight, 'NaN'::DOUBLE) AS patientweight)
+    SELECT * REPLACE (if(isnan(rate), NULL, rate) AS rate, if(isnan(amount), NULL, amount) AS amount,
+                      if(isnan(patientweight), NULL, patientweight) AS patientweight)
     FROM treatment_events
 )
 SELECT stay_id, target AS treatment, starttime, endtime,

@@ -20,22 +20,21 @@ MILLILITRES_PER_UNIT = {"ml": 1, "L": 1000}
 
 def is_bolus() -> Column:
     """Whether an infusion that a 'bolus' rule matched was given, and fast or large enough."""
-    rate, rate_unit = nan_to_null("rate"), F.col("rateuom")
-    amount, amount_unit = nan_to_null("amount"), F.col("amountuom")
-
-    def faster_than(ml: int) -> Column:
-        return ((rate_unit == "mL/hour") & (rate > ml)) | ((rate_unit == "mL/min") & (rate > ml / 60))
-
-    def larger_than(ml: int) -> Column:
-        return ((amount_unit == "ml") & (amount > ml)) | ((amount_unit == "L") & (amount > ml / 1000))
-
-    weighted_rate = F.when(rate_unit == "mL/kg/hour", nan_to_null(rate * F.col("patientweight")))
-    colloid = faster_than(COLLOID_BOLUS_ML) | (weighted_rate > COLLOID_BOLUS_ML)
-    pushed = rate.isNull() & larger_than(CRYSTALLOID_BOLUS_ML)
-    crystalloid = faster_than(CRYSTALLOID_BOLUS_ML) | pushed
-    return (F.col("statusdescription") != "Rewritten") & (
-        ((F.col("treatment") == "colloid_bolus") & colloid)
-        | ((F.col("treatment") == "crystalloid_bolus") & crystalloid)
+    rate, amount = "nanvl(rate, NULL)", "nanvl(amount, NULL)"
+
+    def faster_than(ml: int) -> str:
+        return f"{rate} > CASE rateuom WHEN 'mL/hour' THEN {ml} WHEN 'mL/min' THEN {ml} / 60 END"
+
+    def larger_than(ml: int) -> str:
+        return f"{amount} > CASE amountuom WHEN 'ml' THEN {ml} WHEN 'L' THEN {ml} / 1000 END"
+
+    return F.expr(
+        f"""statusdescription <> 'Rewritten' AND CASE treatment
+        WHEN 'colloid_bolus' THEN {faster_than(COLLOID_BOLUS_ML)}
+            OR (rateuom = 'mL/kg/hour' AND nanvl(rate * patientweight, NULL) > {COLLOID_BOLUS_ML})
+        WHEN 'crystalloid_bolus' THEN {faster_than(CRYSTALLOID_BOLUS_ML)}
+            OR ({rate} IS NULL AND {larger_than(CRYSTALLOID_BOLUS_ML)})
+        END"""
     )
 
 
@@ -54,14 +53,10 @@ def treatment_intervals(
     treatments: DataFrame, stays: DataFrame, rules: RuleBook, bin_hours: int
 ) -> DataFrame:
     """The distinct intervals of all 16 treatments, clipped to the stay, with their bins."""
-    kind = F.col("kind")
+    counts = F.expr("kind = 'episode' OR (kind = 'dose' AND amount > 0 AND NOT isnan(amount))")
     given = (
         _classify(treatments, rules.of_kind("episode", "dose", "bolus"))
-        .where(
-            (kind == "episode")
-            | ((kind == "dose") & (nan_to_null("amount") > 0))
-            | ((kind == "bolus") & is_bolus())
-        )
+        .where(counts | (F.expr("kind = 'bolus'") & is_bolus()))
         .select("stay_id", "treatment", "starttime", "endtime")
     )
     keys = ["stay_id", "treatment", "icu_intime"]
@@ -94,10 +89,9 @@ def _classify(treatments: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def _with_bins(intervals: DataFrame, start: str, end: str, bin_hours: int) -> DataFrame:
-    entered = F.col("icu_intime")
     return intervals.withColumns(
         {
-            "start_bin": time_bin(F.col(start), entered, bin_hours),
-            "end_bin": time_bin(F.col(end), entered, bin_hours),
+            "start_bin": time_bin(start, "icu_intime", bin_hours),
+            "end_bin": time_bin(end, "icu_intime", bin_hours),
         }
     )

@@ -70,6 +70,11 @@ class ExtractConfig:
         if not 0 <= self.los_min <= self.los_max:
             raise ValueError("The stay limits must satisfy 0 <= los_min <= los_max")
 
+    @property
+    def fits_statistics(self) -> bool:
+        """Whether the run fits its own normalisation statistics rather than loading others."""
+        return self.statistics_dir is None and self.normalise_by in (self.source, "own")
+
     def reaches(self, step: str) -> bool:
         """Whether the run gets as far as the given exit point."""
         return EXIT_POINTS.index(self.exit_point) >= EXIT_POINTS.index(step)

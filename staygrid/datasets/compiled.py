@@ -11,11 +11,11 @@ from staygrid.datasets.design import design_matrix
 from staygrid.datasets.labels import source_labels
 from staygrid.operators.sampling import deal_order
 from staygrid.plans.stages import open_source
-from staygrid.plans.statistics import statistics_for
+from staygrid.plans.statistics import statistics_folder, statistics_for
 from staygrid.session import run_together
 from staygrid.sources.adapter import Adapter
 from staygrid.storage.location import Location
-from staygrid.storage.tables import StageStore, settings_key
+from staygrid.storage.tables import StageStore, latest_version, settings_key
 from staygrid.workspace import Workspace
 
 
@@ -62,12 +62,12 @@ class TaskData:
             stats, labels = run_together(self.workspace.spark, call, [self.statistics, self.labels])
             return design_matrix(self.source, stats, deal_order(labels, ["task"]), self.tasks)
 
-        self._store.materialize(f"vectors-{self._key}", build, ["task"])
+        self._store.materialize(self._vectors_name(), build, ["task"])
         return self
 
     def vectors(self, task: TaskSpec | None = None) -> DataFrame:
         """The compiled (stay_id, label, split, deal, features, task) of one task, or of all."""
-        compiled = self._store.find(f"vectors-{self._key}")
+        compiled = self._store.find(self._vectors_name())
         if compiled is None:
             raise FileNotFoundError(
                 f"No compiled data for these tasks in {self._store.folder.path}; compile it first"
@@ -78,3 +78,8 @@ class TaskData:
         """Do all the work on raw rows that the vectors need."""
         self.source.save("stays")
         self.source.save("bins", "intervals", "split")
+
+    def _vectors_name(self) -> str:
+        """Names the tasks and the scale, so that vectors on outdated statistics are not reused."""
+        stats = latest_version(statistics_folder(self.workspace, self.source.config))
+        return f"vectors-{self._key}-{settings_key(stats.record['settings'] if stats else {})}"

@@ -12,30 +12,10 @@ from pyspark.sql import functions as F
 from staygrid.config import TaskSpec
 from staygrid.functions.constants import constant
 from staygrid.functions.series import flatten_window
-from staygrid.layout import TREATMENTS
-from staygrid.operators.cleaning import mask_outliers
-from staygrid.operators.grid import stack_bins
-from staygrid.operators.intervals import rasterize_intervals
-from staygrid.plans.vitals import imputed_matrix
+from staygrid.plans.features import feature_matrices, first_bins
 from staygrid.sources.adapter import Adapter
 
 
-def feature_matrices(
-    source: Adapter, binned: DataFrame, stats: DataFrame, stays: DataFrame, length: int
-) -> DataFrame:
-    """Replace the stays' max_bin by `matrix`, the 200 features in up to `length` bins, and `n_bins`."""
-    first = stays.withColumn("max_bin", F.least("max_bin", F.lit(length - 1)))
-    flags = rasterize_intervals(source.intervals(), first.select("stay_id", "max_bin"), TREATMENTS)
-    treated = stack_bins(flags, first, TREATMENTS, "flags", "double")
-    cultures = source.culture_bins() if source.uses_cultures else None
-    plausible = mask_outliers(binned, source.bounds)
-    return (
-        imputed_matrix(plausible, cultures, treated, stats, source.config.leading_gaps)
-        .withColumns({"matrix": F.concat("matrix", "flags"), "n_bins": F.expr("max_bin + 1")})
-        .drop("flags", "max_bin")
-    )
-
-
 def design_matrix(
     source: Adapter, stats: DataFrame, labels: DataFrame, tasks: Sequence[TaskSpec]
 ) -> DataFrame:
@@ -44,7 +24,8 @@ def design_matrix(
     per_stay = labels.groupBy("stay_id").agg(F.collect_list(F.struct(*fields)).alias("tasks"))
     stays = source.stays().select("stay_id", "max_bin").join(per_stay, "stay_id")
     observed = {task.name: task.observed for task in tasks}
-    matrices = feature_matrices(source, source.bins(), stats, stays, max(observed.values()))
+    longest = max(observed.values())
+    matrices = feature_matrices(source, source.bins(), stats, first_bins(stays, longest))
     length = constant(observed, "map<string, int>")[F.col("task")]
     return matrices.select("stay_id", "matrix", F.inline("tasks")).select(
         *labels.columns, flatten_window(F.col("matrix"), length).alias("features")

@@ -11,6 +11,7 @@ from staygrid.datasets.tensors import pad_sequences, stay_tensors
 from staygrid.layout import SOURCES
 from staygrid.operators import sampling
 from staygrid.operators.sets import union_tagged
+from staygrid.plans.features import feature_matrices, first_bins
 from staygrid.plans.stages import ADAPTERS
 from staygrid.plans.standard import default_extracts
 from staygrid.sources.tables import Sources
@@ -64,8 +65,8 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre stay's matrix cut or padded to 48 hours, with a mask of the padding."""
     data = TaskData(Workspace.open(spark, data_dir))
     stats, centre = data.statistics(), data.source
-    stays = centre.stays().select("stay_id", "max_bin")
-    matrices = design.feature_matrices(centre, centre.bins(), stats, stays, SEQUENCE_HOURS)
+    stays = first_bins(centre.stays().select("stay_id", "max_bin"), SEQUENCE_HOURS)
+    matrices = feature_matrices(centre, centre.bins(), stats, stays).drop("max_bin")
     return pad_sequences(matrices, "matrix", SEQUENCE_HOURS)
 
 

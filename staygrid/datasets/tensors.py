@@ -36,7 +36,7 @@ def pad_sequences(stays: DataFrame, matrix: str, length: int) -> DataFrame:
     padded = fit_length(F.col(matrix), F.lit(length), F.lit(PADDING).cast("float"))
     mask = f"concat(array_repeat(0, n_valid), array_repeat(1, {length} - n_valid))"
     return (
-        stays.withColumn("n_valid", F.expr(f"least(n_bins, {length})"))
+        stays.withColumn("n_valid", F.expr(f"least(size({matrix}[0]), {length})"))
         .withColumns({"padded": padded.cast("array<array<float>>"), "pad_mask": F.expr(mask)})
-        .drop(matrix, "n_bins")
+        .drop(matrix)
     )

@@ -8,4 +8,4 @@ WITH labels AS (
 )
 SELECT label_column[:-4] AS task, score_column[-7:-6] AS model, l.stay_id, age, gender, race, label, score
 FROM labels l JOIN scores s ON s.stay_id = l.stay_id AND score_column[:-9] = label_column[:-4]
-WHERE label IN (0, 1) AND score BETWEEN 0 AND 1
+WHERE label IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)

@@ -1,6 +1,6 @@
 -- uses: cases
 WITH banded AS (
-    SELECT *, CASE WHEN age <= 0 THEN NULL WHEN age <= 30 THEN '18-30' WHEN age <= 50 THEN '31-50'
+    SELECT *, CASE WHEN age <= 0 OR isnan(age) THEN NULL WHEN age <= 30 THEN '18-30' WHEN age <= 50 THEN '31-50'
                    WHEN age <= 65 THEN '51-65' WHEN age <= 80 THEN '66-80' WHEN age <= 100 THEN '81+'
               END AS band
     FROM cases

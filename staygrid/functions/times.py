@@ -1,47 +1,40 @@
 """Time arithmetic for both clocks: timestamps, and minutes since admission.
 
 Timestamps carry no zone and are only ever subtracted, so the session's zone has no effect.
+Arguments of type str are column names or SQL expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staygrid.functions.numbers import as_flag
-
 SECONDS_PER_DAY = 86_400
 
 _STARTS_WITH_DATE = r"\A\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
-def hours(count: float) -> Column:
-    """An interval of that many hours."""
-    return F.make_dt_interval(secs=F.lit(count * 3600))
-
-
-def time_bin(time: Column, start: Column, bin_hours: int) -> Column:
+def time_bin(time: str, start: str, bin_hours: int) -> Column:
     """The bin of a time at or after `start`. Bins count from `start`, not from the full hour."""
-    return F.call_function("div", time - start, hours(bin_hours)).cast("int")
+    return F.expr(f"int(({time} - {start}) DIV INTERVAL {bin_hours} HOURS)")
 
 
-def offset_bin(minutes: Column, bin_hours: int) -> Column:
+def offset_bin(minutes: str, bin_hours: int) -> Column:
     """The bin of a minute offset, rounded down so that minute -1 is in bin -1."""
-    return F.floor(minutes / (60 * bin_hours)).cast("int")
+    return F.expr(f"int(floor(({minutes}) / {60 * bin_hours}))")
 
 
-def days_between(start: Column, end: Column) -> Column:
+def days_between(start: str, end: str) -> Column:
     """Fractional days from `start` to `end`; negative if they are reversed."""
-    microseconds = F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
-    return microseconds / 1e6 / SECONDS_PER_DAY
+    return F.expr(f"(({end} - {start}) DIV INTERVAL 1 MICROSECOND) / 1e6 / {SECONDS_PER_DAY}")
 
 
 def day_number(time: str) -> Column:
     """The calendar day as a count of days since 1970."""
-    return F.unix_date(F.to_date(time))
+    return F.expr(f"unix_date(date({time}))")
 
 
-def in_period_flag(time: Column, start: Column, end: Column) -> Column:
+def in_period_flag(time: str, start: str, end: str) -> Column:
     """1 if the time lies in the closed period; 0 if not, or if any of the three is null."""
-    return as_flag(time.between(start, end))
+    return F.expr(f"if({time} >= {start} AND {time} <= {end}, 1, 0)")
 
 
 def parse_timestamp(text: Column) -> Column:

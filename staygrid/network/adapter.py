@@ -71,7 +71,7 @@ class Network(Adapter):
             (["lab"], self.lab_results),
         )
         pooled = pool_variables(measured, readings.CUFF_PRESSURES).withColumn(
-            "bin", offset_bin(F.col("chartoffset"), self.config.bin_hours)
+            "bin", offset_bin("chartoffset", self.config.bin_hours)
         )
         return readings.on_grid(bin_mean_count(pooled), self.stays())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staygrid.config import ExtractConfig
 from staygrid.functions.categories import match_codes, recode, status_flag
+from staygrid.functions.constants import one_of
 from staygrid.functions.numbers import parse_numeric
 from staygrid.functions.times import offset_bin
 from staygrid.layout import CHRONIC_GROUPS, COMORBIDITIES, PEEP, VASOPRESSORS
@@ -45,20 +46,19 @@ def gender_code() -> Column:
 
 def filter_cohort(patients: DataFrame, config: ExtractConfig) -> DataFrame:
     """Stays within the length limits, to the nearest hour, unless the age is known to be too low."""
-    minutes = F.col("unitdischargeoffset")
-    length = F.round(minutes / 60).cast("int")
-    too_young = F.col("age").isin([str(years) for years in range(config.age_min)])
+    too_young = one_of("age", map(str, range(config.age_min)))
     survival = {"alive": 0, "expired": 1}
     return (
         by_stay(patients)
-        .where((minutes >= 0) & length.between(config.los_min, config.los_max))
-        .where(F.col("age").isNull() | ~too_young)
+        .withColumn("icu_los_hours", F.expr("int(round(unitdischargeoffset / 60))"))
+        .where(f"icu_los_hours BETWEEN {config.los_min} AND {config.los_max}")
+        .where("unitdischargeoffset >= 0")
+        .where(F.isnull("age") | ~too_young)
         .withColumns(
             {
-                "icu_los_hours": length,
                 "hosp_mort": status_flag(F.col("hospitaldischargestatus"), survival),
                 "icu_mort": status_flag(F.col("unitdischargestatus"), survival),
-                "max_bin": offset_bin(minutes, config.bin_hours),
+                "max_bin": offset_bin("unitdischargeoffset", config.bin_hours),
             }
         )
         .select(*_FACTS, "hospitalid", "max_bin")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.categories import recode
+from staygrid.functions.constants import one_of
 from staygrid.functions.numbers import parse_numeric
 from staygrid.functions.times import offset_bin
 from staygrid.network.treatments import by_stay
@@ -37,8 +38,8 @@ def lab_revisions(labs: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFra
         .withColumnsRenamed(
             {"labname": "code", "labresultoffset": "chartoffset", "labresultrevisedoffset": "revised"}
         )
-        .where(F.col("code").isin(rules.of_kind("lab").values("code")))
-        .where((F.col("chartoffset") >= 0) & F.col("revised").isNotNull())
+        .where(one_of("code", rules.of_kind("lab").values("code")))
+        .where("chartoffset >= 0 AND revised IS NOT NULL")
     )
     return restrict_to_cohort(value_ranges(versions, REVISION, "labresult"), stays)
 
@@ -57,7 +58,7 @@ def current_results(revisions: DataFrame, rules: RuleBook) -> DataFrame:
 
 def vital_signs(charting: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per stay, offset and entry offset, with the mean of each vital sign's entries."""
-    entries = _entries(charting).where(F.col("category").isin(*VITAL_CATEGORIES))
+    entries = _entries(charting).where(one_of("category", VITAL_CATEGORIES))
     number = parse_numeric(F.col("text"), strict=True)
     valid = filter_valid(entries, number, rules.of_kind("nurse_vital"), "code", "code2")
     return restrict_to_cohort(pivot_avg(valid, [*SAMPLE, "entryoffset"], VITAL_SIGNS), stays)
@@ -82,7 +83,7 @@ def culture_bins(microlab: DataFrame, stays: DataFrame, rules: RuleBook, bin_hou
         "has_sensitivity": F.when(sensitivity == "Sensitive", 1).when(sensitivity == "Resistant", 0),
     }
     cultures = by_stay(microlab).withColumns(
-        {"bin": offset_bin(F.col("culturetakenoffset"), bin_hours), **findings}
+        {"bin": offset_bin("culturetakenoffset", bin_hours), **findings}
     )
     return on_grid(bin_last(cultures, "culturetakenoffset", list(findings)), stays)
 
@@ -90,13 +91,13 @@ def culture_bins(microlab: DataFrame, stays: DataFrame, rules: RuleBook, bin_hou
 def on_grid(binned: DataFrame, stays: DataFrame) -> DataFrame:
     """Drop the bins before admission and after the bin of discharge."""
     bounded = join_stays(binned, stays.select("stay_id", "max_bin"))
-    return bounded.where(F.col("bin").between(0, F.col("max_bin"))).drop("max_bin")
+    return bounded.where("bin >= 0 AND bin <= max_bin").drop("max_bin")
 
 
 def _entries(charting: DataFrame) -> DataFrame:
     return (
         by_stay(charting)
-        .where(F.col("nursingchartoffset") >= 0)
+        .where("nursingchartoffset >= 0")
         .selectExpr(
             "stay_id",
             "nursingchartoffset AS chartoffset",

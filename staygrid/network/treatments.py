@@ -1,7 +1,6 @@
 """The network's treatments as ranges of bins: drug orders, fluid entries and ventilation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staygrid.functions.times import offset_bin
 from staygrid.operators.aggregates import event_span
@@ -30,10 +29,10 @@ def clip_to_bins(intervals: DataFrame, stays: DataFrame, bin_hours: int) -> Data
     clipped = (
         join_stays(intervals, stays.select("stay_id", "unitdischargeoffset"))
         .dropna(subset=["start_offset", "end_offset", "unitdischargeoffset"])
-        .withColumn("start_bin", offset_bin(F.greatest("start_offset", F.lit(0)), bin_hours))
-        .withColumn("end_bin", offset_bin(F.least("end_offset", "unitdischargeoffset"), bin_hours))
+        .withColumn("start_bin", offset_bin("greatest(start_offset, 0)", bin_hours))
+        .withColumn("end_bin", offset_bin("least(end_offset, unitdischargeoffset)", bin_hours))
     )
-    return clipped.where(F.col("start_bin") <= F.col("end_bin")).drop("unitdischargeoffset")
+    return clipped.where("start_bin <= end_bin").drop("unitdischargeoffset")
 
 
 def drug_orders(treatments: DataFrame, rules: RuleBook) -> DataFrame:
@@ -55,12 +54,9 @@ def vent_episodes(treatments: DataFrame) -> DataFrame:
     """Distinct ventilation episodes. Every respiratory check restates one, or zeros if unknown."""
     return (
         by_stay(treatments)
-        .select(
-            "stay_id",
-            F.col("priorventstartoffset").alias("start_offset"),
-            F.col("priorventendoffset").alias("end_offset"),
-        )
-        .where((F.col("start_offset") > 0) | (F.col("end_offset") > 0))
+        .where("priorventstartoffset > 0 OR priorventendoffset > 0")
+        .select("stay_id", "priorventstartoffset", "priorventendoffset")
+        .toDF("stay_id", "start_offset", "end_offset")
         .distinct()
     )
 

@@ -1,4 +1,9 @@
-"""Laying intervals onto the time grid. An interval covers both its start_bin and its end_bin."""
+"""Laying intervals onto the time grid.
+
+`intervals` has stay_id, treatment, start_bin and end_bin, and covers both end bins. Coverage is
+held as bits, 64 bins to a word, until after the shuffle. So an interval costs a few rows however
+long it is, and any number of overlapping ones merge where they are read.
+"""
 
 from collections.abc import Sequence
 
@@ -6,36 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rasterize_intervals(intervals: DataFrame, stays: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per stay and bin with a 0/1 column for each named treatment.
+def _covered_words(intervals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(stay_id, word, bits), where `bits` has one word of coverage for each named treatment."""
+    from_start = "-1L << greatest(start_bin - 64 * word, 0)"
+    up_to_end = "-1L >>> greatest(64 * word + 63 - end_bin, 0)"
+    merged = ", ".join(f"bit_or(if(treatment = '{name}', bits, 0L))" for name in names)
+    return (
+        intervals.where("start_bin <= end_bin AND end_bin >= 0")
+        .withColumn("word", F.expr("explode(sequence(greatest(start_bin, 0) >> 6, end_bin >> 6))"))
+        .withColumn("bits", F.expr(f"({from_start}) & ({up_to_end})"))
+        .groupBy("stay_id", "word")
+        .agg(F.expr(f"array({merged}) AS bits"))
+    )
 
-    `intervals` has stay_id, treatment, start_bin and end_bin. `stays` has stay_id and max_bin;
-    its other columns are copied onto each row.
 
-    Coverage is held as bits, 64 bins to a word, until after the shuffle. So an interval costs a
-    few rows however long it is, and any number of overlapping ones merge where they are read.
+def rasterize_intervals(intervals: DataFrame, stays: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per stay and bin, with a 0/1 column for each named treatment.
+
+    `stays` has stay_id and max_bin; its other columns are copied onto each row.
     """
-    facts = [name for name in stays.columns if name not in ("stay_id", "max_bin")]
-    covered = (
-        intervals.where("greatest(start_bin, 0) <= end_bin AND start_bin IS NOT NULL")
-        .withColumn("word", F.expr("explode(sequence(greatest(start_bin, 0) >> 6, end_bin >> 6))"))
-        .selectExpr(
-            "stay_id",
-            "word",
-            "treatment",
-            "(-1L << greatest(start_bin - 64 * word, 0))"
-            " & (-1L >>> greatest(64 * word + 63 - end_bin, 0)) AS bits",
-        )
+    facts = [name for name in stays.columns if name != "max_bin"]
+    flags = (f"int(nvl(getbit(bits[{at}], bin & 63), 0)) AS {n}" for at, n in enumerate(names))
+    return (
+        stays.withColumn("word", F.expr("explode(sequence(0, max_bin >> 6))"))
+        .join(_covered_words(intervals, names).hint("merge"), ["stay_id", "word"], "left")
+        .withColumn("bin", F.expr("explode(sequence(64 * word, least(64 * word + 63, max_bin)))"))
+        .selectExpr(*facts, "bin", *flags)
     )
-    blank = stays.withColumn("word", F.expr("explode(sequence(0, max_bin >> 6))"))
+
+
+def flag_matrices(intervals: DataFrame, stays: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `flags` to each stay: a 0/1 series over its bins for each named treatment."""
     words = (
-        covered.groupBy("stay_id", "word")
-        .agg(*(F.bit_or(F.when(F.col("treatment") == n, F.col("bits"))).alias(n) for n in names))
-        .join(blank, ["stay_id", "word"], "right")
+        _covered_words(intervals, names)
+        .groupBy("stay_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
     )
-    bins = F.expr("explode(sequence(64 * word, least(64 * word + 63, max_bin)))")
-    flags = (f"int(coalesce(getbit(`{name}`, bin & 63), 0)) AS `{name}`" for name in names)
-    return words.withColumn("bin", bins).selectExpr("stay_id", *facts, "bin", *flags)
+    series = "transform(sequence(0, max_bin), b -> double(nvl(getbit(words[b >> 6][at], b & 63), 0)))"
+    flags = F.expr(f"transform(sequence(0, {len(names) - 1}), at -> {series})")
+    return stays.join(words.hint("merge"), "stay_id", "left").withColumn("flags", flags).drop("words")
 
 
 def rasterize_labels(intervals: DataFrame, priority: str, labels: Sequence[str]) -> DataFrame:
@@ -44,11 +58,11 @@ def rasterize_labels(intervals: DataFrame, priority: str, labels: Sequence[str])
     Ties go to the least labels, nulls first.
     """
     return (
-        intervals.where(F.col("start_bin") <= F.col("end_bin"))
+        intervals.where("start_bin <= end_bin")
         .groupBy("stay_id", "start_bin", "end_bin")
         .agg(F.min(F.struct(priority, *labels)).alias("winner"))
         .withColumn("bin", F.explode(F.sequence("start_bin", "end_bin")))
         .groupBy("stay_id", "bin")
         .agg(F.min("winner").alias("winner"))
-        .select("stay_id", "bin", *(F.col("winner")[name].alias(name) for name in labels))
+        .select("stay_id", "bin", *(f"winner.{name}" for name in labels))
     )

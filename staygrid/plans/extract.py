@@ -45,7 +45,7 @@ def extract(
     stats = statistics_for(workspace, source) if config.reaches("impute") else None
 
     folder = workspace.output / config.source / config.exit_point
-    settings = source.store.settings | asdict(config) | {"statistics": stats and stats.files.path}
+    settings = source.store.settings | asdict(config) | {"scale": stats and stats.record["settings"]}
     output = StageStore(folder, settings, force)
     if all(output.find(name) is not None for name in Extract._fields) and not keep_output:
         output = StageStore(folder, settings, force=True)

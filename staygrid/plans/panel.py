@@ -1,21 +1,28 @@
-"""Reading the extracted tables side by side, for one source or for both."""
+"""Measurements and treatments side by side, for one source or for both."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from staygrid.layout import FEATURES, TREATMENTS, VITAL_COLUMNS
+from staygrid.layout import FEATURES, TREATMENTS, VITAL_COLUMNS, VITAL_TYPES
+from staygrid.operators.grid import time_grid
 from staygrid.operators.sets import union_tagged
 from staygrid.plans.extract import Extract
+from staygrid.plans.features import feature_matrices
+from staygrid.sources.adapter import Adapter
 
 
-def hourly_rows(tables: Extract, facts: DataFrame | None = None) -> DataFrame:
-    """Each vital row with the treatment flags of its stay and bin, and any per-stay `facts`."""
+def hourly_rows(tables: Extract) -> DataFrame:
+    """Each written vital row with the treatment flags of its stay and bin."""
     flags = tables.intervention.select("stay_id", "bin", *TREATMENTS)
-    if facts is not None:
-        flags = flags.join(facts, "stay_id", "left")
     # Flags compress so well that Spark would take them for small enough to broadcast.
-    return tables.vital.join(flags.hint("shuffle_hash"), ["stay_id", "bin"])
+    return tables.vital.join(flags.hint("merge"), ["stay_id", "bin"])
+
+
+def feature_panel(source: Adapter, stats: DataFrame) -> DataFrame:
+    """One row per stay and bin with the stay's demographics and all 200 features."""
+    matrices = feature_matrices(source, source.bins(), stats, source.demographics())
+    return time_grid(matrices, VITAL_TYPES | dict.fromkeys(TREATMENTS, "int"))
 
 
 def pack_vitals(rows: DataFrame, *leading: str) -> DataFrame:

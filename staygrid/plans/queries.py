@@ -5,14 +5,14 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.config import ExtractConfig
-from staygrid.layout import FEATURES, SOURCES
+from staygrid.layout import SOURCES
 from staygrid.operators.sets import union_tagged
 from staygrid.plans.audit import audit_extract
 from staygrid.plans.extract import extract, stage_source
-from staygrid.plans.panel import combine_sources, hourly_rows, pack_vitals
+from staygrid.plans.panel import combine_sources, feature_panel, hourly_rows, pack_vitals
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.plans.standard import default_extracts, default_source
-from staygrid.plans.statistics import save_statistics
+from staygrid.plans.statistics import statistics_for
 from staygrid.session import run_together
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
@@ -89,7 +89,7 @@ def network_extract_full(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.open(spark, data_dir)
     config = ExtractConfig(source="network")
     preparations = (
-        lambda: save_statistics(workspace, default_source(workspace, "centre")),
+        lambda: statistics_for(workspace, default_source(workspace, "centre")),
         lambda: stage_source(workspace, config),
     )
     run_together(spark, call, preparations)
@@ -107,7 +107,8 @@ def normalisation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.open(spark, data_dir)
 
     def fitted(name: str) -> DataFrame:
-        return save_statistics(workspace, default_source(workspace, name)).table()
+        source = open_source(workspace, ExtractConfig(source=name, normalise_by="own"))
+        return statistics_for(workspace, source).table()
 
     return union_tagged("source", dict(zip(SOURCES, run_together(spark, fitted, SOURCES))))
 
@@ -115,13 +116,11 @@ def normalisation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both sources' hourly features, with age, gender and mortality, as one table."""
     workspace = Workspace.open(spark, data_dir)
-    facts = ("age", "gender", "mort_hosp")
-    panels = {}
-    for name, tables in default_extracts(workspace, "all").items():
-        rows = hourly_rows(tables, default_source(workspace, name).demographics())
-        panels[name] = rows.select("stay_id", "bin", *facts, *FEATURES)
-    panel = write_table(combine_sources(panels), workspace.output / "combined_panel")
-    return pack_vitals(panel, "source", "stay_id", "bin", *facts)
+    staged = run_together(spark, lambda name: default_source(workspace, name, "bins"), SOURCES)
+    stats = statistics_for(workspace, staged[SOURCES.index("centre")]).table()
+    panels = combine_sources({source.name: feature_panel(source, stats) for source in staged})
+    written = write_table(panels, workspace.output / "combined_panel")
+    return pack_vitals(written, "source", "stay_id", "bin", "age", "gender", "mort_hosp")
 
 
 def extract_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:

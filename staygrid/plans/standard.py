@@ -4,7 +4,7 @@ from staygrid.config import ExtractConfig
 from staygrid.layout import SOURCES
 from staygrid.plans.extract import Extract, extract, stage_source
 from staygrid.plans.stages import open_source
-from staygrid.plans.statistics import save_statistics
+from staygrid.plans.statistics import statistics_for
 from staygrid.session import run_together
 from staygrid.sources.adapter import Adapter
 from staygrid.workspace import Workspace
@@ -24,6 +24,6 @@ def default_extracts(workspace: Workspace, exit_point: str) -> dict[str, Extract
     if configs[0].reaches("impute"):
         # The network needs the centre's statistics, so both are staged before either is finished.
         centre, _ = run_together(workspace.spark, lambda c: stage_source(workspace, c), configs)
-        save_statistics(workspace, centre)
+        statistics_for(workspace, centre)
     written = run_together(workspace.spark, lambda c: extract(workspace, c, keep_output=True), configs)
     return dict(zip(SOURCES, written))

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from staygrid.config import ExtractConfig
 from staygrid.layout import VARIABLES
 from staygrid.operators.cleaning import fit_stats
@@ -13,25 +15,25 @@ from staygrid.workspace import Workspace
 
 
 def statistics_folder(workspace: Workspace, config: ExtractConfig) -> Location:
-    return workspace.output / config.source / "statistics" / settings_key(config.statistics_settings())
-
-
-def save_statistics(workspace: Workspace, source: Adapter) -> Version:
-    """Fit and save the source's own statistics, unless those of this very input are saved."""
-    folder = statistics_folder(workspace, source.config)
-    settings = source.store.settings | source.config.statistics_settings()
-    saved = latest_version(folder)
-    if saved and saved.record["settings"] == settings:
-        return saved
-    binned = source.bins()
-    if source.config.fit_on == "train":
-        binned = restrict_to_cohort(binned, source.split().where("split = 'train'"))
-    write_table(fit_stats(binned, source.bounds, VARIABLES), folder, settings=settings)
-    return latest_version(folder)
+    """Where the statistics that a configuration is normalised with are kept."""
+    if config.statistics_dir:
+        return Location(workspace.spark, config.statistics_dir)
+    if not config.fits_statistics:
+        config = replace(config, source=config.normalise_by, id_list=None)
+    key = settings_key(config.statistics_settings())
+    return workspace.output / config.source / "statistics" / key
 
 
-def load_statistics(folder: Location) -> Version:
+def statistics_for(workspace: Workspace, source: Adapter) -> Version:
+    """The source's statistics: its own, fitted unless saved for this very input, or borrowed."""
+    config = source.config
+    folder = statistics_folder(workspace, config)
     saved = latest_version(folder)
+    if config.fits_statistics:
+        settings = source.store.settings | config.statistics_settings()
+        if source.store.force or saved is None or saved.record["settings"] != settings:
+            write_table(_fit(source), folder, settings=settings)
+            return latest_version(folder)
     if saved is None:
         raise FileNotFoundError(
             f"No statistics in {folder.path}. Extract the centre with the same settings first, "
@@ -40,12 +42,8 @@ def load_statistics(folder: Location) -> Version:
     return saved
 
 
-def statistics_for(workspace: Workspace, source: Adapter) -> Version:
-    """The statistics that the source is to be normalised with."""
-    config = source.config
-    if config.statistics_dir:
-        return load_statistics(Location(workspace.spark, config.statistics_dir))
-    if config.normalise_by in (source.name, "own"):
-        return save_statistics(workspace, source)
-    lender = replace(config, source=config.normalise_by, id_list=None)
-    return load_statistics(statistics_folder(workspace, lender))
+def _fit(source: Adapter) -> DataFrame:
+    binned = source.bins()
+    if source.config.fit_on == "train":
+        binned = restrict_to_cohort(binned, source.split().where("split = 'train'"))
+    return fit_stats(binned, source.bounds, VARIABLES)

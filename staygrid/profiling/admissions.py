@@ -24,7 +24,7 @@ def patients_of(admissions: DataFrame) -> DataFrame:
 
 def lengths_of_stay(admissions: DataFrame) -> DataFrame:
     """Each admission's days in hospital, as a (measure, value) row."""
-    days = days_between(F.col("admittime"), F.col("dischtime"))
+    days = days_between("admittime", "dischtime")
     return admissions.select(F.lit("los_days").alias("measure"), days.alias("value"))
 
 

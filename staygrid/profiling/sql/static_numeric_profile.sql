@@ -11,7 +11,7 @@ WITH centre AS (
     ))::DOUBLE
     FROM network_static_table
 ), cells AS (
-    SELECT 'centre' AS source, column_name, nullif(cell, 'NaN'::DOUBLE) AS value
+    SELECT 'centre' AS source, column_name, if(isnan(cell), NULL, cell) AS value
     FROM centre UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'network', column_name, cell

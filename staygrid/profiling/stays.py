@@ -47,7 +47,7 @@ def centre_summary(
     icustays: DataFrame, admissions: DataFrame, treatments: DataFrame, rules: RuleBook
 ) -> DataFrame:
     """The centre's stays with flags for death, sepsis, ventilation and renal replacement."""
-    died = in_period_flag(F.col("deathtime"), F.col("icu_intime"), F.col("icu_outtime"))
+    died = in_period_flag("deathtime", "icu_intime", "icu_outtime")
     return (
         centre_support(icustays, treatments, rules)
         .join(admissions.select("hadm_id", "deathtime").dropna(), "hadm_id", "left")

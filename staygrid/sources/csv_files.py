@@ -50,5 +50,5 @@ def load_admissions(spark: SparkSession, path: str, line_end: str | None = None)
         .withColumns({name: parse_timestamp(F.col(name)) for name in times})
         .withColumns({name: F.nullif(name, F.lit("")) for name in texts})
         .withColumn("admit_year", F.year("admittime"))
-        .withColumn("los_days", days_between(F.col("admittime"), F.col("dischtime")))
+        .withColumn("los_days", days_between("admittime", "dischtime"))
     )

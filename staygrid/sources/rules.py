@@ -5,7 +5,6 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MAX_RULES = 50_000
 
@@ -39,6 +38,10 @@ class Rule:
         return math.nextafter(high, -math.inf) if self.high_open or high == math.inf else high
 
 
+def _nan_to_none(value):
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
 class RuleBook:
     """The rules as plain values, which lets their item ids be pushed down into file scans.
 
@@ -52,16 +55,11 @@ class RuleBook:
     @classmethod
     def load(cls, concept_rules: DataFrame) -> "RuleBook":
         """Read all rules but the diagnosis titles, which are only ever joined as a table."""
-        rows = (
-            concept_rules.where(F.col("kind") != "title")
-            .replace(math.nan, None, ["low", "high"])
-            .orderBy("rule_id")
-            .select(*(field.name for field in fields(Rule)))
-            .take(MAX_RULES + 1)
-        )
+        names = [field.name for field in fields(Rule)]
+        rows = concept_rules.where("kind <> 'title'").select(names).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"concept_rules has more than {MAX_RULES} rules")
-        return cls(Rule(*row) for row in rows)
+        return cls(Rule(*map(_nan_to_none, row)) for row in rows)
 
     def __iter__(self):
         return iter(self._rules)

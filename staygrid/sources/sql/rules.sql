@@ -1,3 +1,3 @@
 -- The concept rules, with a NaN bound read as no bound.
-SELECT * REPLACE (nullif(low, 'NaN'::DOUBLE) AS low, nullif(high, 'NaN'::DOUBLE) AS high)
+SELECT * REPLACE (if(isnan(low), NULL, low) AS low, if(isnan(high), NULL, high) AS high)
 FROM concept_rules

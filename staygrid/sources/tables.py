@@ -45,7 +45,7 @@ class Sources:
         location = self.location(name)
         if not location.exists():
             raise FileNotFoundError(f"No source table at {location.path}")
-        sample = location.last("*.parquet") if location.is_folder() else location
+        sample = location.last_file()
         # One footer usually settles it; partition columns are only seen by listing the table.
         if sample is None or not set(SCHEMAS[name]) <= set(sample.parquet_columns()):
             require_columns(self.stored(name), SCHEMAS[name], name)
@@ -65,8 +65,9 @@ class Sources:
         if not location.is_folder():
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             location = self._folder / f"{{{location.name}}}"
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).options(**options)
-        return reader.parquet(location.path)
+        # By default Spark would skip a file that is a week older than the newest one.
+        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
+        return reader.options(**options).parquet(location.path)
 
     def fingerprint(self, names: Iterable[str]) -> dict:
         """Identifies the present contents of tables, so that stale stages are not reused."""

@@ -30,27 +30,36 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _status(self):
+        return self._file_system.getFileStatus(self._hadoop_path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
-        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+        return self._status().isDirectory()
 
     def file_size(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        return self._status().getLen()
 
     def last(self, pattern: str) -> "Location | None":
         """The entry of this folder that matches a glob pattern and sorts last by name."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def last_file(self) -> "Location | None":
+        """This file, or the last data file under this folder."""
+        if not self.is_folder():
+            return self
+        entry = self.last("[^_.]*")
+        return entry and entry.last_file()
+
     def fingerprint(self) -> list | None:
         """A cheap summary that changes when the files are added to or replaced; None if absent."""
         if not self.exists():
             return None
-        files = self._file_system.listFiles(self._hadoop_path, True)
-        modified = files.next().getModificationTime() if files.hasNext() else None
-        content = self._file_system.getContentSummary(self._hadoop_path)
+        content, sample = self._file_system.getContentSummary(self._hadoop_path), self.last_file()
+        modified = sample and sample._status().getModificationTime()
         return [content.getFileCount(), content.getLength(), modified]
 
     def parquet_columns(self) -> list[str]:

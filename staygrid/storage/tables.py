@@ -105,12 +105,12 @@ class StageStore:
     def __init__(self, parent: Location, settings: dict, force: bool = False):
         self.settings = settings
         self.folder = parent / settings_key(settings)
-        self._force = force
+        self.force = force
         self._opened: dict[str, DataFrame] = {}
 
     def find(self, name: str) -> DataFrame | None:
         """The finished table of that name, if there is one."""
-        if name not in self._opened and not self._force:
+        if name not in self._opened and not self.force:
             version = latest_version(self.folder / name)
             if version and version.record["settings"] == self.settings:
                 self._opened[name] = version.table()

@@ -22,9 +22,11 @@ from staygrid.workspace import Workspace
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def _folder(workspace: Workspace, name: str, *at_rest: str) -> Location:
-    """A live table's folder. It is begun afresh if a table that should be at rest has changed."""
-    inputs = workspace.sources.fingerprint([*at_rest, "concept_rules"])
+def _folder(workspace: Workspace, name: str, streamed: str, *at_rest: str) -> Location:
+    """A live table's folder. It is begun afresh if an input has changed other than by growing."""
+    sources = workspace.sources
+    lone_file = [] if sources.location(streamed).is_folder() else [streamed]
+    inputs = sources.fingerprint([*lone_file, *at_rest, "concept_rules"])
     return workspace.output / "live" / name / settings_key(inputs)
 
 
@@ -36,21 +38,21 @@ def _stream(workspace: Workspace, table: str) -> DataFrame:
 def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly vital-sign means per cohort stay, with late entries merged in."""
     workspace = Workspace.open(spark, data_dir)
-    folder = _folder(workspace, "hourly_vitals", "icustay_detail", "admissions")
+    folder = _folder(workspace, "hourly_vitals", "chartevents", "icustay_detail", "admissions")
     return HourlyVitals(folder, Centre(workspace.sources)).catch_up(_stream(workspace, "chartevents"))
 
 
 def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's most recent valid vital signs, for a bedside dashboard."""
     workspace = Workspace.open(spark, data_dir)
-    folder = _folder(workspace, "latest_vitals", "icustay_detail")
+    folder = _folder(workspace, "latest_vitals", "chartevents", "icustay_detail")
     return LatestVitals(folder, Centre(workspace.sources)).catch_up(_stream(workspace, "chartevents"))
 
 
 def stream_lab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's current laboratory results, with revised values replaced or withdrawn."""
     workspace = Workspace.open(spark, data_dir)
-    folder = _folder(workspace, "lab_results", "unit_patient")
+    folder = _folder(workspace, "lab_results", "unit_lab", "unit_patient")
     return LabResults(folder, Network(workspace.sources)).catch_up(_stream(workspace, "unit_lab"))
 
 
@@ -59,7 +61,8 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, task = Workspace.open(spark, data_dir), MORTALITY_24H
     data = TaskData(workspace, [task]).compile()
     fit_missing(data, ["lr"])
-    scores = RiskScores(_folder(workspace, "risk_scores", *CLINICAL_TABLES["centre"]), data, task)
+    folder = _folder(workspace, "risk_scores", "chartevents", *CLINICAL_TABLES["centre"])
+    scores = RiskScores(folder, data, task)
     scores.start()
     streamed = scores.catch_up(_stream(workspace, "chartevents"))
     at_once = load_model(data.model_folder(task, "lr")).score(data.vectors(task))

@@ -83,3 +83,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     keys = {f.name: table[f.name] for f in flat if not pa.types.is_floating(f.type)}
     keys |= {f.name: pc.round(table[f.name], 7) for f in flat if pa.types.is_floating(f.type)}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def pairwise_auc(labels, scores) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
