@@ -3,6 +3,8 @@
 Each function places rows in `stays` and gives them the stay's icu_intime, to be binned by.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric
 from staygrid.functions.times import time_bin
 from staygrid.layout import CULTURE_FINDINGS
 from staygrid.operators.aggregates import bin_last, pivot_avg
-from staygrid.operators.joins import events_in_stay
+from staygrid.operators.joins import events_in_stay, reduce_in_stay
 from staygrid.operators.rules import filter_valid, has_item
 from staygrid.sources.rules import RuleBook
 
@@ -36,9 +38,9 @@ def vital_entries(chartevents: DataFrame, rules: RuleBook) -> DataFrame:
 
 def vital_signs(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per stay and chart time, with the mean of each vital sign's valid entries."""
-    charted = pivot_avg(vital_entries(chartevents, rules), ["stay_id", "charttime"], VITAL_SIGNS)
+    entries = vital_entries(chartevents, rules)
     return (
-        events_in_stay(charted, stays, "stay_id")
+        reduce_in_stay(entries, stays, partial(pivot_avg, variables=VITAL_SIGNS))
         .withColumn("temperature", F.round("temperature", TEMPERATURE_DECIMALS))
         .select("stay_id", "icu_intime", "charttime", *VITAL_SIGNS)
     )

@@ -56,13 +56,13 @@ class TaskData:
 
     def compile(self) -> "TaskData":
         """Build and save the vectors, unless that has been done."""
-
-        def build() -> DataFrame:
-            self.save_stages()
-            stats, labels = run_together(self.workspace.spark, call, [self.statistics, self.labels])
-            return design_matrix(self.source, stats, deal_order(labels, ["task"]), self.tasks)
-
-        self._store.materialize(self._vectors_name(), build, ["task"])
+        self.save_stages()
+        stats, labels = run_together(self.workspace.spark, call, [self.statistics, self.labels])
+        self._store.materialize(
+            self._vectors_name(),
+            lambda: design_matrix(self.source, stats, deal_order(labels, ["task"]), self.tasks),
+            partition_by=["task"],
+        )
         return self
 
     def vectors(self, task: TaskSpec | None = None) -> DataFrame:

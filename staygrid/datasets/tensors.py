@@ -24,8 +24,8 @@ def stay_tensors(tables: Extract) -> DataFrame:
     if "split" not in static.columns:
         static = static.join(split_stays(static), "stay_id")
     stays = static.select("stay_id", "split", "max_bin", "mort_hosp")
-    stays = stack_bins(tables.intervention, stays, TREATMENTS, "flags", "float")
-    stays = stack_bins(tables.vital, stays, VITAL_COLUMNS, "vitals", "float")
+    stays = stack_bins(tables.intervention, stays, TREATMENTS, "flags")
+    stays = stack_bins(tables.vital, stays, VITAL_COLUMNS, "vitals")
     return stays.selectExpr(
         "stay_id", "split", "max_bin + 1 AS n_bins", "mort_hosp", "concat(vitals, flags) AS tensor"
     )

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from staygrid.functions.numbers import flush_tiny
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once even if `use` mentions it inside a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def densify(
     cells: Column, n_bins: Column, value: Callable[[Column], Column], blank: float | None
 ) -> Column:
@@ -48,24 +43,18 @@ def _from_runs(
         return F.least(F.get(cells, index)["bin"], n_bins)
 
     runs = F.flatten(F.transform(cells, lambda cell, at: run(cell, start_of(at + 1) - cell["bin"])))
-    return F.concat(F.array_repeat(lead_in, start_of(0)), F.coalesce(runs, F.array()))
-
-
-def transpose(rows: Column, width: int, blank: Column) -> Column:
-    """A matrix from an array with one row of `width` cells per bin. Missing cells are `blank`."""
-
-    def by_column(bins: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.lit(width - 1))
-        return F.transform(positions, lambda at: F.transform(bins, lambda r: F.nvl(r[at], blank)))
-
-    return bind(rows, by_column)
+    measured = F.concat(F.array_repeat(lead_in, start_of(0)), runs)
+    return F.when(F.isnotnull(cells), measured).otherwise(F.array_repeat(lead_in, n_bins))
 
 
 def fit_length(matrix: Column, length: Column, padding: Column) -> Column:
     """Cut each series to `length` bins, or pad it on the right."""
 
     def fit(series: Column) -> Column:
-        return F.concat(F.slice(series, 1, length), F.array_repeat(padding, length - F.size(series)))
+        missing = length - F.size(series)
+        padded = F.concat(series, F.array_repeat(padding, missing))
+        cut = F.slice(series, 1, length)
+        return F.when(missing > 0, padded).when(missing < 0, cut).otherwise(series)
 
     return F.transform(matrix, fit)
 

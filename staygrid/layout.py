@@ -49,18 +49,15 @@ CHRONIC_GROUPS = {"chf": "congestive_heart_failure", "copd": "chronic_pulmonary_
 CULTURE_FINDINGS = ("screen", "positive_culture", "has_sensitivity")
 CULTURE_SITES = tuple(sorted(f"cul_site{number}" for number in range(14)))
 
-
-def _paired(names, *suffixes):
-    return tuple(f"{name}_{suffix}" for name in names for suffix in suffixes)
-
-
-_FINDINGS_AT = VARIABLES.index("alt")
-
-VITAL_COLUMNS = (
-    _paired(VARIABLES[:_FINDINGS_AT], "mean", "count")
-    + _paired(CULTURE_FINDINGS, "last", "mask")
-    + _paired(VARIABLES[_FINDINGS_AT:], "mean", "count")
-    + CULTURE_SITES
+# The measurement columns in order, as blocks of names and the suffixes that each name takes.
+VITAL_BLOCKS = (
+    (VARIABLES[: VARIABLES.index("alt")], ("_mean", "_count")),
+    (CULTURE_FINDINGS, ("_last", "_mask")),
+    (VARIABLES[VARIABLES.index("alt") :], ("_mean", "_count")),
+    (CULTURE_SITES, ("",)),
+)
+VITAL_COLUMNS = tuple(
+    name + suffix for names, suffixes in VITAL_BLOCKS for name in names for suffix in suffixes
 )
 
 _SUFFIX_TYPES = {"mean": "double", "count": "bigint"}

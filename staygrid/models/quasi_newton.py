@@ -44,19 +44,19 @@ def elastic_net_search(l1: np.ndarray, l2: np.ndarray, max_steps: int, tolerance
         move, change = trial - point, loss_gradient + l2 * trial - gradient
         point, value, gradient, length = trial, trial_value, gradient + change, 1.0
         if move @ change > 0:
-            history.append((move, change * (move != 0)))
+            history.append((move, change * (move != 0), move @ change))
     return point
 
 
 def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:
-    """The slope times the inverse curvature that the recent (move, gradient change) pairs imply."""
+    """The slope times the inverse curvature that the recent moves and gradient changes imply."""
     step, shares = slope.copy(), []
-    for move, change in reversed(history):
-        shares.append(move @ step / (move @ change))
+    for move, change, curvature in reversed(history):
+        shares.append(move.dot(step) / curvature)
         step -= shares[-1] * change
     if history:
-        move, change = history[-1]
-        step *= move @ change / (change @ change)
-    for move, change in history:
-        step += (shares.pop() - change @ step / (move @ change)) * move
+        _, change, curvature = history[-1]
+        step *= curvature / change.dot(change)
+    for move, change, curvature in history:
+        step += (shares.pop() - change.dot(step) / curvature) * move
     return step

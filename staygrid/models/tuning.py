@@ -37,6 +37,11 @@ class Tuned:
     cv_aucs: list[float | None]
     best: int
     model: Classifier
+    saw_both_classes: bool
+
+    def test_cases(self, vectors: DataFrame) -> DataFrame:
+        """The model's scores; none if it saw just one class, since then it has nothing to show."""
+        return checkpoint(self.model.score(vectors.where(F.lit(self.saw_both_classes))))
 
 
 def logistic_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
@@ -80,7 +85,8 @@ def tune(vectors: DataFrame, search: Search) -> Tuned:
         found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
         cv_aucs = [found.get(at) for at in range(len(search.candidates))]
         best = max(range(len(cv_aucs)), key=lambda at: -1 if cv_aucs[at] is None else cv_aucs[at])
-        return Tuned(search, cv_aucs, best, search.candidates[best].fit(training))
+        model = search.candidates[best].fit(training)
+    return Tuned(search, cv_aucs, best, model, bool(training.class_sizes().all()))
 
 
 def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:
@@ -96,7 +102,7 @@ def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:
         cv_auc="double",
         is_best="boolean",
     )
-    tested = ranking_metrics(checkpoint(tuned.model.score(held_back_stays(vectors))), ["split"])
+    tested = ranking_metrics(tuned.test_cases(held_back_stays(vectors)), ["split"])
     return (
         side_by_side(vectors.selectExpr("count(*) AS n_stays"), tested.select("auc"))
         .select("*", F.inline(candidates))

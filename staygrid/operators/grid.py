@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant_table
-from staygrid.functions.series import transpose
 
 
 def gather_cells(binned: DataFrame, stays: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Add `cells` to each stay: per variable, its (bin, mean, n) in bin order, or null."""
     slots = constant_table(binned.sparkSession, enumerate(variables), slot="int", variable="string")
+    # A stay's cells are sorted once, and then cut wherever the variable changes.
+    starts = "filter(sequence(0, size(cells) - 1), i -> i = 0 OR cells[i].slot > cells[i - 1].slot)"
+    piece = "slice(cells, start + 1, nvl(get(starts, k + 1), size(cells)) - start)"
+    by_slot = f"map_from_entries(transform(starts, (start, k) -> (cells[start].slot, {piece})))"
     gathered = (
         binned.join(F.broadcast(slots), "variable")
-        .repartition("stay_id")
-        .groupBy("stay_id", "slot")
-        .agg(F.expr("sort_array(collect_list(struct(bin, mean, n))) AS cells"))
         .groupBy("stay_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, cells))) AS cells"))
+        .agg(F.expr("sort_array(collect_list(struct(slot, bin, mean, n))) AS cells"))
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("stay_id", f"{by_slot} AS cells")
     )
     in_order = F.expr(f"transform(sequence(0, {len(variables) - 1}), slot -> cells[slot])")
     return stays.join(gathered.hint("merge"), "stay_id", "left").withColumn("cells", in_order)
@@ -42,24 +44,26 @@ def time_grid(stays: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return stays.selectExpr(*facts, f"{rows} AS (bin, {', '.join(columns)})")
 
 
-def stack_bins(
-    hourly: DataFrame, stays: DataFrame, columns: Sequence[str], name: str, element_type: str
-) -> DataFrame:
-    """The inverse of `time_grid`: add a matrix `name` to each stay, with a series per column.
+def stack_bins(hourly: DataFrame, stays: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The inverse of `time_grid`: add `name`, a single-precision series per column, to each stay.
 
     A null cell or a missing bin is 0. Of several rows for one bin, the least is kept.
     """
-    cells = ", ".join(f"cast({column} AS {element_type})" for column in columns)
+    cells = ", ".join(f"nvl(float({column}), 0F) AS {column}" for column in columns)
     gathered = (
-        hourly.selectExpr("stay_id", f"struct(bin, array({cells}) AS cells) AS row")
+        hourly.selectExpr("stay_id", f"struct(bin, {cells}) AS row")
         .groupBy("stay_id")
         .agg(F.expr("sort_array(collect_list(row)) AS rows"))
         .selectExpr("stay_id", "rows", "rows.bin AS bins")
     )
-    by_bin = "transform(sequence(0, max_bin), b -> get(rows, int(array_position(bins, b)) - 1).cells)"
-    matrix = transpose(F.expr(by_bin), len(columns), F.lit(0).cast(element_type))
-    joined = stays.join(gathered.hint("merge"), "stay_id", "left")
-    return joined.withColumn(name, matrix).drop("rows", "bins")
+    blank = f"struct(0 AS bin, {', '.join(f'0F AS {column}' for column in columns)})"
+    row = f"nvl(get(rows, int(array_position(bins, b)) - 1), {blank})"
+    return (
+        stays.join(gathered.hint("merge"), "stay_id", "left")
+        .withColumn("rows", F.expr(f"transform(sequence(0, max_bin), b -> {row})"))
+        .withColumn(name, F.expr(f"array({', '.join(f'rows.{column}' for column in columns)})"))
+        .drop("rows", "bins")
+    )
 
 
 def sort_panel(rows: DataFrame) -> DataFrame:

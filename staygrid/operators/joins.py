@@ -6,7 +6,7 @@ spread such a stay over many tasks. Since the wider key is of no use to the aggr
 follows, adaptive execution also stays free to split any partition that is still too large.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -66,6 +66,20 @@ def events_in_stay(events: DataFrame, stays: DataFrame, *keys: str) -> DataFrame
     return matched.where("charttime >= icu_intime AND charttime <= icu_outtime")
 
 
+def reduce_in_stay(
+    events: DataFrame, stays: DataFrame, reduce: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Aggregate events per stay and chart time with `reduce(rows, keys)`, within their stays.
+
+    Whichever step spares the shuffle more comes first: the join if it needs no shuffle of its own
+    and so filters for free, and otherwise the aggregation.
+    """
+    if fits_broadcast(stays):
+        placed = events_in_stay(events, stays, "stay_id")
+        return reduce(placed, ["stay_id", "icu_intime", "charttime"])
+    return events_in_stay(reduce(events, ["stay_id", "charttime"]), stays, "stay_id")
+
+
 def intervals_in_stay(intervals: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep intervals that overlap their stay, adding `clipped_start` and `clipped_end`.
 

@@ -5,20 +5,18 @@ bins of the matrix, with unchanged values.
 """
 
 from collections.abc import Callable
+from itertools import starmap
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.functions.constants import constant
-from staygrid.functions.series import bind, densify, forward_fill, impute
-from staygrid.layout import CULTURE_FINDINGS, CULTURE_SITES, VARIABLES, VITAL_COLUMNS
+from staygrid.functions.series import densify, forward_fill, impute
+from staygrid.layout import CULTURE_FINDINGS, VITAL_BLOCKS
 from staygrid.operators.aggregates import unpivot_readings
 from staygrid.operators.cleaning import zscore
 from staygrid.operators.grid import gather_cells
 
-_SLOTS = VARIABLES + CULTURE_FINDINGS + CULTURE_SITES
-
 ToSeries = Callable[[Column, Column], Column]
 
 
@@ -42,14 +40,14 @@ def imputed_matrix(
     """
     means = impute if leading_gaps == "stay_mean" else _forward_from_zero
     scores = zscore(binned, stats)
-    return _matrix(scores, cultures, stays, means, _presence_mask, lasts=_cell_field("mean", 0))
+    return _matrix(scores, cultures, stays, means, _presence, lasts=_cell_field("mean", 0))
 
 
 def _cell_field(name: str, blank: float | None) -> ToSeries:
     return lambda cells, n_bins: densify(cells, n_bins, itemgetter(name), blank)
 
 
-def _presence_mask(cells: Column, n_bins: Column) -> Column:
+def _presence(cells: Column, n_bins: Column) -> Column:
     return densify(cells, n_bins, lambda _: F.lit(1), 0)
 
 
@@ -67,24 +65,19 @@ def _matrix(
 ) -> DataFrame:
     if cultures is not None:
         binned = binned.unionByName(_culture_cells(cultures))
-    blocks = (
-        (VARIABLES, "_mean", means),
-        (VARIABLES, "_count", counts),
-        (CULTURE_FINDINGS, "_last", lasts),
-        (CULTURE_FINDINGS, "_mask", _presence_mask),
-        (CULTURE_SITES, "", _presence_mask),
-    )
+    makers = {"_mean": means, "_count": counts, "_last": lasts, "_mask": _presence, "": _presence}
+    slots = [name for names, _ in VITAL_BLOCKS for name in names]
     n_bins = F.expr("max_bin + 1")
 
-    def block(slots: tuple[str, ...], to_series: ToSeries) -> Column:
-        members = F.slice("cells", _SLOTS.index(slots[0]) + 1, len(slots))
-        return F.transform(members, lambda cells: to_series(cells, n_bins))
+    def block(names: tuple[str, ...], suffixes: tuple[str, ...]) -> Column:
+        def series(cells: Column) -> Column:
+            return F.array(*(makers[suffix](cells, n_bins) for suffix in suffixes))
+
+        members = F.slice("cells", slots.index(names[0]) + 1, len(names))
+        return F.flatten(F.transform(members, series))
 
-    names = [slot + suffix for slots, suffix, _ in blocks for slot in slots]
-    layout = constant([names.index(name) for name in VITAL_COLUMNS], "array<int>")
-    unordered = F.concat(*(block(slots, to_series) for slots, _, to_series in blocks))
-    matrix = bind(unordered, lambda series: F.transform(layout, lambda at: series[at]))
-    return gather_cells(binned, stays, _SLOTS).withColumn("matrix", matrix).drop("cells")
+    matrix = F.concat(*starmap(block, VITAL_BLOCKS))
+    return gather_cells(binned, stays, slots).withColumn("matrix", matrix).drop("cells")
 
 
 def _culture_cells(cultures: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Sketches of every raw item, for reviewing the concept rules. Each takes a single pass."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +15,12 @@ QUANTILE_ACCURACY = 4000
 SKETCH_BITS = 14
 
 
-def item_quantiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def item_quantiles(rows: DataFrame) -> DataFrame:
     """The exact count and range of each item's finite valuenum, and estimates of its quantiles."""
     estimates = F.percentile_approx("valuenum", list(ITEM_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         rows.where(F.abs("valuenum") < float("inf"))
-        .groupBy(*keys)
+        .groupBy("itemid")
         .agg(
             F.count("*").alias("n"),
             F.min("valuenum").alias("min_value"),
@@ -32,10 +30,10 @@ def item_quantiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def item_reach(rows: DataFrame, keys: Sequence[str], rules: RuleBook) -> DataFrame:
+def item_reach(rows: DataFrame, rules: RuleBook) -> DataFrame:
     """Each item's rows, whether a rule uses it, and an estimate of its distinct patients."""
     used = RuleBook(rule for rule in rules if rule.kind != "unused")
-    return rows.groupBy(*keys).agg(
+    return rows.groupBy("itemid").agg(
         F.count("*").alias("n_rows"),
         has_item(used).alias("is_used"),
         F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", SKETCH_BITS)).alias("n_patients"),

@@ -41,7 +41,7 @@ CATEGORY_COLUMNS = {
     "unit_patient": ("gender", "ethnicity", "hospitaladmitsource", "unitdischargelocation"),
 }
 ID_COLUMNS = ("stay_id", "subject_id", "hadm_id", "hospitalid")
-ITEM_KEYS = ("table_name", "itemid")
+ITEM_TABLES = ("chartevents", "labevents")
 
 ADVERSE_OUTCOMES = ("death_in_icu", "sepsis", "invasive_vent", "crrt")
 SHARED_OUTCOMES = ("hospital_expire_flag", "death_in_icu", "invasive_vent", "crrt")
@@ -80,11 +80,6 @@ def _static_tables(sources: Sources) -> dict[str, DataFrame]:
     return {name: ADAPTERS[name](sources).static().drop(*ID_COLUMNS) for name in SOURCES}
 
 
-def _item_rows(sources: Sources) -> DataFrame:
-    wanted = dict.fromkeys(("chartevents", "labevents"), ("itemid", "subject_id", "valuenum"))
-    return union_tagged("table_name", _select(sources, wanted))
-
-
 def _shorten_long_stays(measures: DataFrame) -> DataFrame:
     too_long = f"measure = 'los_days' AND value > {LONGEST_DAYS_SHOWN} AND NOT isnan(value)"
     return measures.withColumn("value", F.expr(f"if({too_long}, {LONGEST_DAYS_SHOWN}, value)"))
@@ -238,10 +233,13 @@ def vital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of every raw item, to review valid ranges and outlier bounds."""
-    return items.item_quantiles(_item_rows(Sources(spark, data_dir)), ITEM_KEYS)
+    sources = Sources(spark, data_dir)
+    sketches = {name: items.item_quantiles(sources.table(name)) for name in ITEM_TABLES}
+    return union_tagged("table_name", sketches)
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients have each raw item, to find common items that no rule uses."""
     sources = Sources(spark, data_dir)
-    return items.item_reach(_item_rows(sources), ITEM_KEYS, sources.rules)
+    sketches = {name: items.item_reach(sources.table(name), sources.rules) for name in ITEM_TABLES}
+    return union_tagged("table_name", sketches)

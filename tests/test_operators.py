@@ -90,7 +90,7 @@ def test_stacking_keeps_one_row_per_bin_and_fills_the_rest_with_zero(spark):
     rows = [(1, 2, 5.0, None), (1, 0, 2.0, 3), (1, 0, 1.0, 4), (1, 7, 9.0, 9)]
     hourly = frame(spark, "stay_id long, bin int, a double, b int", rows)
     stays = frame(spark, "stay_id long, max_bin int", [(1, 2), (2, 0)])
-    stacked = stack_bins(hourly, stays, ["a", "b"], "matrix", "float")
+    stacked = stack_bins(hourly, stays, ["a", "b"], "matrix")
     assert tuples(stacked, "stay_id", "matrix") == [(1, [[1, 0, 5], [4, 0, 0]]), (2, [[0], [0]])]
 
 

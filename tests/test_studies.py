@@ -15,7 +15,8 @@ from staygrid.models.sequence import sequence_study
 from staygrid.models.sequence_tasks import Schedule
 from staygrid.models.transfer import compile_both, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
-from tests.support import pairwise_auc
+from tests import ward
+from tests.support import pairwise_auc, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,11 @@ def test_the_benchmark_needs_compiled_data(ward_workspace):
         run_benchmark(TaskData(ward_workspace))
 
 
+def test_a_model_can_be_fitted_in_an_empty_workspace(spark, tmp_path):
+    scores = queries.mortality_logistic_model(spark, write_sources(tmp_path, ward.TABLES))
+    assert tuples(scores, "stay_id", "label") == [(3, 0), (9, 1)]
+
+
 def test_every_baseline_beats_chance_on_held_out_folds(results):
     assert len(results) == 10
     assert all(row.cv_auc_mean > 0.6 for row in results.values())
