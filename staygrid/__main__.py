@@ -53,7 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_query(given: argparse.Namespace) -> None:
-    spark = build_session(settings={WORKSPACE_SETTING: given.workspace} if given.workspace else None)
+    spark = build_session()
+    if given.workspace:
+        spark.conf.set(WORKSPACE_SETTING, given.workspace)
     result = all_queries()[given.query](spark, given.data_dir)
     if given.save:
         result.write.parquet(given.save)
@@ -68,7 +70,7 @@ def _run_extraction(given: argparse.Namespace) -> None:
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)
     else:
         extract(workspace, config, given.force)
-        print(f"Wrote the tables under {(workspace.output / config.source / config.exit_point).path}")
+        print("Wrote the tables under", (workspace.output / config.source / config.exit_point).path)
 
 
 if __name__ == "__main__":

@@ -45,7 +45,8 @@ class Centre(Adapter):
         return cohort.static_table(self.stays(), self.sources.table("icustay_detail"))
 
     def disease_groups(self) -> DataFrame:
-        return cohort.disease_groups(*map(self.sources.table, CLINICAL_TABLES["centre"]), self.rules)
+        tables = map(self.sources.table, CLINICAL_TABLES["centre"])
+        return cohort.disease_groups(*tables, self.rules)
 
     @stage
     def vital_signs(self) -> DataFrame:

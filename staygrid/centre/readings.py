@@ -68,7 +68,10 @@ def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) ->
     """Bedside entries other than vital signs. For 'chart_extra' items the typed text counts."""
     has_text = has_item(rules.of_kind("chart_extra")) & nan_to_null("valuenum").isNotNull()
     entries = chartevents.withColumns(
-        {"chart_single": F.col("valuenum"), "chart_extra": F.when(has_text, parse_numeric(F.col("value")))}
+        {
+            "chart_single": F.col("valuenum"),
+            "chart_extra": F.when(has_text, parse_numeric(F.col("value"))),
+        }
     ).unpivot(["stay_id", "charttime", "itemid"], list(_CHART_KINDS), "kind", "number")
     valid = filter_valid(entries, F.col("number"), rules.of_kind(*_CHART_KINDS), "itemid", "kind")
     return events_in_stay(valid.drop("itemid"), stays, "stay_id").select(*_READING)

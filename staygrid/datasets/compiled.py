@@ -50,7 +50,7 @@ class TaskData:
         return self._store.materialize(f"labels-{self._key}", build)
 
     def statistics(self) -> DataFrame:
-        """The statistics that scale the features. The stages they are built from are saved first."""
+        """The statistics that scale the features, fitted and saved first if need be."""
         self.save_stages()
         return statistics_for(self.workspace, self.source).table()
 

@@ -34,7 +34,8 @@ def draw_resamples(
     cases: DataFrame, groups: Sequence[str], repeats: int = 1000, size: int = 1000, seed: int = 0
 ) -> Resamples:
     """Draw `repeats` resamples of `size` cases, with replacement, from each of a few groups."""
-    ranked = shuffled_rank(cases.select(*groups, "stay_id", "label", "score"), groups, "stay_id", seed)
+    scores = cases.select(*groups, "stay_id", "label", "score")
+    ranked = shuffled_rank(scores, groups, "stay_id", seed)
     ranked = checkpoint(ranked.drop("stay_id"))
     sizes = sorted(map(tuple, ranked.select(*groups, "group_size").distinct().collect()))
     populations = constant_table(
@@ -79,7 +80,7 @@ def draw_resamples(
 
 
 def t_quantile(probability: float, degrees: int) -> float:
-    """Student's t quantile to four decimals, by the Cornish-Fisher series; for 20 degrees or more."""
+    """Student's t quantile by the Cornish-Fisher series, good to four decimals from 20 degrees."""
     z = NormalDist().inv_cdf(probability)
     terms = (
         z,

@@ -56,16 +56,22 @@ def threshold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and disparate impact by gender, race and age band."""
-    attributes = {"gender": F.col("gender"), "race": F.col("race"), "age_band": age_band(F.col("age"))}
+    attributes = {
+        "gender": F.col("gender"),
+        "race": F.col("race"),
+        "age_band": age_band(F.col("age")),
+    }
     cases = _cases(spark, data_dir, "gender", "race", "age")
     return thresholds.subgroup_metrics(cases, TASK_AND_MODEL, attributes)
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals of AUC and average precision from 1,000 resamples of 1,000 cases."""
-    return bootstrap.bootstrap_ci(bootstrap.draw_resamples(_cases(spark, data_dir), TASK_AND_MODEL))
+    resamples = bootstrap.draw_resamples(_cases(spark, data_dir), TASK_AND_MODEL)
+    return bootstrap.bootstrap_ci(resamples)
 
 
 def mean_roc_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of 1,000 bootstrap ROC curves, with tolerance and confidence bands."""
-    return bootstrap.mean_roc_band(bootstrap.draw_resamples(_cases(spark, data_dir), TASK_AND_MODEL))
+    resamples = bootstrap.draw_resamples(_cases(spark, data_dir), TASK_AND_MODEL)
+    return bootstrap.mean_roc_band(resamples)

@@ -40,7 +40,8 @@ def confusion_matrix(
     def cell(label: int, predicted: int) -> Column:
         size = f"count_if(label = {label} AND predicted = {predicted})"
         share = f"try_divide({size}, count_if(label = {label}))"
-        return F.expr(f"struct({label} AS label, {predicted} AS predicted, {size} AS n, {share} AS share)")
+        keys = f"{label} AS label, {predicted} AS predicted"
+        return F.expr(f"struct({keys}, {size} AS n, {share} AS share)")
 
     cells = F.array(*(cell(label, predicted) for label in (0, 1) for predicted in (0, 1)))
     decided = cases.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -90,8 +91,9 @@ def subgroup_metrics(
     """
     flagged = (F.col("score") >= threshold).cast("int")
     most_flagged = F.max("flagged_rate").over(Window.partitionBy(*groups, "attribute"))
+    subgroups = {name: F.nvl(value, F.lit("missing")) for name, value in attributes.items()}
     return (
-        cases.withColumns({name: F.nvl(value, F.lit("missing")) for name, value in attributes.items()})
+        cases.withColumns(subgroups)
         .unpivot([*groups, "label", "score"], list(attributes), "attribute", "subgroup")
         .groupBy(*groups, "attribute", "subgroup")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def sql_literal(value: int | str) -> str:
-    """A whole number or a text as SQL. Unusual text is given in hexadecimal, which needs no escapes."""
+    """A whole number or a text as SQL. Unusual text goes in hexadecimal, which needs no escapes."""
     if isinstance(value, int):
         return str(value)
     if re.fullmatch(r"[\w .,()+-]*", value, re.ASCII):

@@ -60,5 +60,5 @@ def fit_length(matrix: Column, length: Column, padding: Column) -> Column:
 
 
 def flatten_window(matrix: Column, length: Column) -> Column:
-    """The first bins as one vector, feature by feature: element f * length + b. Absent bins are 0."""
+    """The first bins as one vector: element f * length + b is feature f in bin b, or else 0."""
     return F.flatten(fit_length(matrix, length, F.lit(0.0)))

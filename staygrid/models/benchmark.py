@@ -1,39 +1,35 @@
-"""Both baselines on every task: fitting, saving, testing, exporting and transferring them."""
+"""Cross-validating, refitting and testing the baselines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 from itertools import product
 from operator import call
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.config import BASELINES, TaskSpec
+from staygrid.config import TaskSpec
 from staygrid.datasets.compiled import TaskData
 from staygrid.datasets.labels import class_balance
 from staygrid.evaluation.curves import ranking_metrics
-from staygrid.evaluation.predictions import TASK_AND_MODEL, prediction_table
-from staygrid.evaluation.thresholds import classification_metrics
-from staygrid.functions.constants import constant_table
+from staygrid.evaluation.predictions import TASK_AND_MODEL
 from staygrid.models.baselines import (
     DEFAULT_RECIPES,
     Classifier,
     Recipe,
     cross_validate,
     fold_summary,
-    load_model,
 )
+from staygrid.models.export import export_predictions
+from staygrid.models.saved import Models, model_names
 from staygrid.models.training import TrainingSet, held_back_stays, training_stays
-from staygrid.operators.sets import union_events, union_tagged
-from staygrid.plans.extract import require_same_stays
+from staygrid.operators.sets import union_events
 from staygrid.session import checkpoint, run_together
-from staygrid.storage.location import Location
-from staygrid.storage.tables import latest_version, write_report
+from staygrid.storage.tables import write_report
 
-Models = Mapping[tuple[TaskSpec, str], Classifier]
-
-DEMOGRAPHICS = ("subject_id", "hadm_id", "age", "gender", "race")
+# Stands in for the fold of the test stays, which have none.
+_NO_FOLD = -1
 
 
 def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPES) -> DataFrame:
@@ -42,157 +38,60 @@ def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPE
     The results are also written as CSV and JSON, and the test predictions are exported.
     """
     spark, keys = data.workspace.spark, list(TASK_AND_MODEL)
-
-    def study(task: TaskSpec) -> tuple[list[DataFrame], list[Classifier]]:
-        with TrainingSet(training_stays(data.vectors(task))) as training:
-            jobs = [partial(cross_validate, training, [recipe]) for recipe in recipes.values()]
-            jobs += [
-                partial(_fit_and_save, recipe, training, data.model_folder(task, name))
-                for name, recipe in recipes.items()
-            ]
-            done = run_together(spark, call, jobs)
-        return done[: len(recipes)], done[len(recipes) :]
-
-    held_out, models = {}, {}
-    for task, (scores, fitted) in zip(data.tasks, run_together(spark, study, data.tasks)):
-        held_out[task.name] = union_tagged("model", dict(zip(recipes, scores)))
-        models.update(zip(product([task], recipes), fitted))
-
-    def test() -> DataFrame:
-        cases = score_all(models, held_back_stays(data.vectors()))
-        metrics = export_predictions(data, cases, list(recipes)).metrics
-        return metrics.selectExpr(*keys, "auc AS test_auc", "ap AS test_ap")
-
-    def validate() -> DataFrame:
-        return checkpoint(fold_summary(union_tagged("task", held_out), keys))
-
-    tested, validated = run_together(spark, call, [test, validate])
-    sizes = class_balance(data.labels(), ["task"]).selectExpr("task", "n_total AS n_stays", "n_positive")
+    held_out, models = _validate_and_save(data, recipes)
+    summaries = (
+        lambda: checkpoint(fold_summary(held_out, keys)),
+        lambda: export_predictions(data, models).metrics,
+    )
+    validated, tested = run_together(spark, call, summaries)
+    sizes = class_balance(data.labels(), ["task"])
     results = checkpoint(
-        _names(spark, models)
-        .join(sizes, "task", "left")
+        model_names(spark, models)
+        .join(sizes.selectExpr("task", "n_total AS n_stays", "n_positive"), "task", "left")
         .fillna(0)
         .join(validated, keys, "left")
-        .join(tested, keys, "left")
+        .join(tested.selectExpr(*keys, "auc AS test_auc", "ap AS test_ap"), keys, "left")
     )
     for file_format in ("csv", "json"):
         write_report(results, data.workspace.reports / f"benchmark_{file_format}", file_format)
     return results
 
 
-def _fit_and_save(recipe: Recipe, training: TrainingSet, folder: Location) -> Classifier:
-    model = recipe.fit(training)
-    model.save(folder)
-    return model
-
-
-def _names(spark: SparkSession, models: Models) -> DataFrame:
-    pairs = ((task.name, name) for task, name in models)
-    return constant_table(spark, pairs, task="string", model="string")
-
-
-def fit_missing(data: TaskData, names: Sequence[str] = BASELINES) -> None:
-    """Fit and save those of the default baselines that have not been saved yet."""
-
-    def fit(task: TaskSpec) -> None:
-        folders = {DEFAULT_RECIPES[name]: data.model_folder(task, name) for name in names}
-        missing = [recipe for recipe, folder in folders.items() if not latest_version(folder)]
-        if missing:
-            with TrainingSet(training_stays(data.vectors(task))) as training:
-                run_together(training.spark, lambda r: _fit_and_save(r, training, folders[r]), missing)
-
-    run_together(data.workspace.spark, fit, data.tasks)
-
-
-def load_models(data: TaskData, names: Sequence[str] = BASELINES) -> Models:
-    pairs = list(product(data.tasks, names))
-    folders = [data.model_folder(*pair) for pair in pairs]
-    return dict(zip(pairs, run_together(data.workspace.spark, load_model, folders)))
-
-
-def score_all(models: Models, vectors: DataFrame) -> DataFrame:
-    """The cases of each model on its task's vectors.
+def unseen_scores(vectors: DataFrame, recipe: Recipe) -> DataFrame:
+    """Score every stay of a task by a model that never saw it, with the AUC of its fold.
 
-    Each model scores in a job of its own, so that no task has to carry more than one forest.
+    Test stays have no fold; they are scored by the model refitted on all folds.
     """
-
-    def score(pair: tuple[TaskSpec, str]) -> DataFrame:
-        task, name = pair
-        scores = models[pair].score(vectors.where(vectors["task"] == task.name))
-        return checkpoint(scores.select("task", F.lit(name).alias("model"), "stay_id", "label", "score"))
-
-    return union_events(run_together(vectors.sparkSession, score, models))
-
-
-class Export(NamedTuple):
-    """Every labelled stay with its test scores, and the test metrics per task and model."""
-
-    predictions: DataFrame
-    metrics: DataFrame
+    with TrainingSet(training_stays(vectors)) as training:
+        held_out, model = _validate_and_fit(training, recipe)
+    tested = checkpoint(model.score(held_back_stays(vectors))).withColumn("fold", F.lit(_NO_FOLD))
+    cases = union_events([held_out, tested])
+    return cases.join(F.broadcast(ranking_metrics(cases, ["fold"])), "fold").selectExpr(
+        "stay_id",
+        "int(label) AS label",
+        f"int(nullif(fold, {_NO_FOLD})) AS fold",
+        "score AS prob",
+        "auc AS group_auc",
+    )
 
 
-def export_predictions(data: TaskData, cases: DataFrame, names: Sequence[str] = BASELINES) -> Export:
-    """Write the test stays' predictions, their metrics and their class balance as CSV."""
-    labels = data.labels()
-    tested = held_back_stays(labels)
-    require_same_stays({"the cohort's test stays": tested, "the scored stays": cases})
+def _validate_and_fit(training: TrainingSet, recipe: Recipe) -> tuple[DataFrame, Classifier]:
+    jobs = [partial(cross_validate, training, [recipe]), partial(recipe.fit, training)]
+    return tuple(run_together(training.spark, call, jobs))
 
-    stays = data.source.stays()
-    facts = stays.select("stay_id", *(name for name in DEMOGRAPHICS if name in stays.columns))
-    facts = facts.join(data.source.split().select("stay_id", "split"), "stay_id")
-    predictions = prediction_table(labels, cases, facts, [task.name for task in data.tasks], names)
-    metrics = checkpoint(
-        ranking_metrics(cases, TASK_AND_MODEL)
-        .join(classification_metrics(cases, TASK_AND_MODEL), list(TASK_AND_MODEL))
-        .select(*TASK_AND_MODEL, "auc", "ap", "precision", "recall", "log_loss")
-    )
-    reports = {
-        "test_predictions": held_back_stays(predictions).drop("split").orderBy("stay_id"),
-        "test_metrics": metrics,
-        "test_population_summary": class_balance(tested, ["task"]).selectExpr(
-            "task", "n_total", "n_positive", "n_negative", "round(pct_positive, 2) AS pct_positive"
-        ),
-    }
-    folder = data.workspace.reports
-    run_together(data.workspace.spark, lambda name: write_report(reports[name], folder / name), reports)
-    return Export(predictions, metrics)
-
-
-def cross_source_eval(models: Models, centre: TaskData, network: TaskData) -> DataFrame:
-    """Each of the centre's models on the whole network, against its result on its own test stays."""
-    populations = (held_back_stays(centre.vectors()), network.vectors())
-    at_home, away = run_together(
-        centre.workspace.spark,
-        lambda vectors: ranking_metrics(score_all(models, vectors), TASK_AND_MODEL),
-        populations,
-    )
-    keys = list(TASK_AND_MODEL)
-    return (
-        _names(centre.workspace.spark, models)
-        .join(at_home.selectExpr(*keys, "auc AS centre_auc"), keys, "left")
-        .join(away, keys, "left")
-        .selectExpr(
-            *keys,
-            "nvl(n_cases, 0) AS n_network",
-            "nvl(n_positive, 0) AS n_positive",
-            "centre_auc",
-            "auc AS network_auc",
-            "ap AS network_ap",
-            "auc - centre_auc AS auc_change",
-        )
-    )
 
+def _validate_and_save(data: TaskData, recipes: Mapping[str, Recipe]) -> tuple[DataFrame, Models]:
+    spark, pairs = data.workspace.spark, list(product(data.tasks, recipes))
+    vectors = [training_stays(data.vectors(task)) for task in data.tasks]
+    with ExitStack() as cached:
+        opened = map(cached.enter_context, run_together(spark, TrainingSet, vectors))
+        training = dict(zip(data.tasks, opened))
 
-def held_out_scores(vectors: DataFrame, recipe: Recipe) -> DataFrame:
-    """Score every stay of a task by a model that never saw it, with the AUC of its fold.
+        def study(pair: tuple[TaskSpec, str]) -> tuple[DataFrame, Classifier]:
+            task, name = pair
+            held_out, model = _validate_and_fit(training[task], recipes[name])
+            model.save(data.model_folder(task, name))
+            return held_out.withColumns({"task": F.lit(task.name), "model": F.lit(name)}), model
 
-    Test stays have no fold; they are scored by the model refitted on all folds.
-    """
-    with TrainingSet(training_stays(vectors)) as training:
-        jobs = [partial(cross_validate, training, [recipe]), partial(recipe.fit, training)]
-        validated, model = run_together(training.spark, call, jobs)
-    tested = checkpoint(model.score(held_back_stays(vectors))).withColumn("fold", F.lit(-1))
-    cases = union_events([validated, tested])
-    return cases.join(F.broadcast(ranking_metrics(cases, ["fold"])), "fold").selectExpr(
-        "stay_id", "int(label)", "int(nullif(fold, -1)) AS fold", "score AS prob", "auc AS group_auc"
-    )
+        scores, models = zip(*run_together(spark, study, pairs))
+    return union_events(scores), dict(zip(pairs, models))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staygrid.models import forest_tasks as tasks
-from staygrid.models.forest_tasks import NODE_SCHEMA, splits_and_leaves
 from staygrid.models.training import TrainingSet
 from staygrid.models.trees import N_CODES, PLACE_BITS, Grower, children
 from staygrid.operators.sets import union_events
@@ -34,7 +33,8 @@ TASK_CODES = 128_000_000
 # The most nodes that are broadcast at a time for scoring.
 BROADCAST_NODES = 4_000_000
 
-_CODED_SCHEMA = "stay_id long, label long, fold long, codes binary"
+_CODED_STAYS = "stay_id long, label long, fold long, codes binary"
+_NODES = from_arrow_schema(tasks.NODE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,8 @@ class Forest:
 
     def grower(self, training: TrainingSet, without_fold: int | None = None) -> Grower:
         weights = tuple(training.class_weights(without_fold).tolist())
-        return Grower(
-            **asdict(self), n_inputs=training.n_inputs, class_weights=weights, without_fold=without_fold
-        )
+        settings = asdict(self) | {"n_inputs": training.n_inputs, "without_fold": without_fold}
+        return Grower(**settings, class_weights=weights)
 
     def fit(self, training: TrainingSet) -> ForestModel:
         return ForestModel(grow_forests(training, [self.grower(training)]))
@@ -88,45 +87,58 @@ class Forest:
         """Each stay's score from each candidate, as grown on the other folds."""
         growers = [one.grower(training, fold) for one, fold in product(candidates, training.folds)]
         folds = {forest: grower.without_fold for forest, grower in enumerate(growers)}
-        return apply_forests(grow_forests(training, growers), training.rows, folds).selectExpr(
-            f"forest DIV {len(training.folds) or 1} AS candidate", "fold", "stay_id", "label", "score"
-        )
+        scores = apply_forests(grow_forests(training, growers), training.rows, folds)
+        candidate = f"forest DIV {len(training.folds) or 1} AS candidate"
+        return scores.selectExpr(candidate, "fold", "stay_id", "label", "score")
 
 
 def grow_forests(
     training: TrainingSet, growers: Sequence[Grower], task_stays: int = TASK_STAYS
 ) -> DataFrame:
     """The nodes of all forests, numbered by the position of their grower."""
-    spark, schema = training.spark, from_arrow_schema(NODE_SCHEMA)
     if not training.n_stays:
-        return spark.createDataFrame([], schema)
-    task_stays = min(task_stays, TASK_CODES // training.n_inputs)
+        return training.spark.createDataFrame([], _NODES)
     mean_quantiles = training.total(tasks.summed_quantiles) / training.n_stays * tasks.CUT_STEP
     cuts = mean_quantiles.astype(np.float32)
-    coded = training.rows.mapInArrow(partial(tasks.encode, cuts), _CODED_SCHEMA)
+    coded = training.rows.mapInArrow(partial(tasks.encode, cuts), _CODED_STAYS)
 
+    task_stays = min(task_stays, TASK_CODES // training.n_inputs)
     if training.n_stays <= task_stays:
-        # Even the roots are small enough, so many trees can share one copy of the stays.
-        n_shares = min(spark.sparkContext.defaultParallelism, max(one.n_trees for one in growers))
+        return checkpoint(_grow_from_roots(coded, growers, cuts))
+    coded = checkpoint(coded)
+    tops = _split_large_nodes(coded, growers, cuts, task_stays)
+    return checkpoint(_grow_below(tops, coded, growers, cuts))
 
-        def grow_share(key: tuple, rows: pa.Table) -> pa.Table:
-            starts = {at: one.roots[key[0].as_py() :: n_shares] for at, one in enumerate(growers)}
-            return tasks.grow_parts(growers, cuts, rows, starts)
 
-        copies = coded.withColumn("share", F.expr(f"explode(sequence(0, {n_shares - 1}))"))
-        shares = copies.repartitionById(n_shares, "share").groupBy("share")
-        return checkpoint(shares.applyInArrow(grow_share, schema))
+def _grow_from_roots(coded: DataFrame, growers: Sequence[Grower], cuts: np.ndarray) -> DataFrame:
+    """Whole trees, when even their roots are small enough. A task's trees share their stays."""
+    cores = coded.sparkSession.sparkContext.defaultParallelism
+    n_shares = min(cores, max(grower.n_trees for grower in growers))
 
-    def grow_subtree(key: tuple, rows: pa.Table) -> pa.Table:
-        return tasks.grow_parts(growers, cuts, rows, {key[0].as_py(): np.array([key[1].as_py()])})
+    def grow(key: tuple, stays: pa.Table) -> pa.Table:
+        share = key[0].as_py()
+        starts = {forest: grower.roots[share::n_shares] for forest, grower in enumerate(growers)}
+        return tasks.grow_parts(growers, cuts, stays, starts)
 
-    coded = checkpoint(coded)
-    tops = _split_large_nodes(coded, growers, cuts, task_stays)
-    shared = spark.sparkContext.broadcast([splits_and_leaves(tops, at) for at in range(len(growers))])
-    hand_over = partial(tasks.hand_over, growers, shared)
-    subtrees = coded.mapInArrow(hand_over, f"{_CODED_SCHEMA}, forest long, node long")
-    grown = subtrees.groupBy("forest", "node").applyInArrow(grow_subtree, schema)
-    return checkpoint(grown.unionByName(spark.createDataFrame(tops, schema)))
+    copies = coded.withColumn("share", F.expr(f"explode(sequence(0, {n_shares - 1}))"))
+    return copies.repartitionById(n_shares, "share").groupBy("share").applyInArrow(grow, _NODES)
+
+
+def _grow_below(
+    tops: pa.Table, coded: DataFrame, growers: Sequence[Grower], cuts: np.ndarray
+) -> DataFrame:
+    """The tops of the trees, completed by a subtree under each of their unfinished nodes."""
+    spark = coded.sparkSession
+
+    def grow(key: tuple, stays: pa.Table) -> pa.Table:
+        forest, node = (part.as_py() for part in key)
+        return tasks.grow_parts(growers, cuts, stays, {forest: np.array([node])})
+
+    routes = spark.sparkContext.broadcast(tasks.by_forest(tops, range(len(growers))))
+    hand_over = partial(tasks.hand_over, growers, routes)
+    routed = coded.mapInArrow(hand_over, f"{_CODED_STAYS}, node long, forest long")
+    subtrees = routed.groupBy("forest", "node").applyInArrow(grow, _NODES)
+    return subtrees.unionByName(spark.createDataFrame(tops, _NODES))
 
 
 def _split_large_nodes(
@@ -141,20 +153,20 @@ def _split_large_nodes(
         counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
         return tasks.node_table(forest, 0, [growers[forest].decide(node, features, counts)], cuts)
 
-    context, tops = coded.sparkSession.sparkContext, NODE_SCHEMA.empty_table()
+    tops = tasks.NODE_SCHEMA.empty_table()
     waiting = {forest: grower.roots for forest, grower in enumerate(growers)}
     while waiting:
-        state = context.broadcast({at: (splits_and_leaves(tops, at), nodes) for at, nodes in waiting.items()})
-        count_cells = partial(tasks.count_cells, growers, state)
+        routes = coded.sparkSession.sparkContext.broadcast(tasks.by_forest(tops, waiting))
+        count_cells = partial(tasks.count_cells, growers, routes, waiting)
         level = (
             coded.mapInArrow(count_cells, "forest long, node long, cell long, n long")
             .groupBy("forest", "node", "cell")
             .agg(F.sum("n").alias("n"))
             .groupBy("forest", "node")
-            .applyInArrow(decide, from_arrow_schema(NODE_SCHEMA))
+            .applyInArrow(decide, _NODES)
             .toArrow()
         )
-        state.unpersist()
+        routes.unpersist()
         tops, waiting = pa.concat_tables([tops, level]), _large_children(level, task_stays)
     return tops
 
@@ -181,14 +193,16 @@ def apply_forests(
     kept = vectors.drop("features")
     schema = kept.selectExpr("*", "0L AS forest", "0D AS votes", "0L AS voters").schema
     n_slices = max(1, math.ceil(nodes.count() / broadcast_nodes))
-    tallies = []
-    for at in range(n_slices):
-        owned = f"pmod(xxhash64(forest, part), {n_slices}) = {at}"
+
+    def votes_of_slice(number: int) -> DataFrame:
+        owned = f"pmod(xxhash64(forest, part), {n_slices}) = {number}"
         piece = nodes.where(f"(part = 0 AND feature >= 0) OR {owned}").toArrow()
-        shared = nodes.sparkSession.sparkContext.broadcast({f: splits_and_leaves(piece, f) for f in folds})
-        tallies.append(vectors.mapInArrow(partial(tasks.vote, shared, folds), schema))
-    votes = union_events(tallies)
+        forests = nodes.sparkSession.sparkContext.broadcast(tasks.by_forest(piece, folds))
+        return vectors.mapInArrow(partial(tasks.vote, forests, folds), schema)
+
+    votes = union_events(map(votes_of_slice, range(n_slices)))
     if n_slices > 1:
         sums = (F.sum(name).alias(name) for name in ("votes", "voters"))
         votes = votes.groupBy(*kept.columns, "forest").agg(*sums)
-    return votes.select(*kept.columns, "forest", F.expr("nvl(try_divide(votes, voters), 0.5D) AS score"))
+    score = F.expr("nvl(try_divide(votes, voters), 0.5D)")
+    return votes.select(*kept.columns, "forest", score.alias("score"))

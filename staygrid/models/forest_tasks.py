@@ -21,8 +21,12 @@ CUT_STEP = 2.0**-12
 Batches = Iterator[pa.RecordBatch]
 
 
-def splits_and_leaves(nodes: pa.Table, forest: int) -> tuple[Nodes, Nodes]:
-    """One forest's branching nodes and its leaves, each in the order of their ids."""
+def by_forest(nodes: pa.Table, forests: Iterable[int]) -> dict[int, tuple[Nodes, Nodes]]:
+    """Each forest's branching nodes and its leaves, in the order of their ids."""
+    return {forest: _splits_and_leaves(nodes, forest) for forest in forests}
+
+
+def _splits_and_leaves(nodes: pa.Table, forest: int) -> tuple[Nodes, Nodes]:
     own = nodes.filter(nodes["forest"].to_numpy() == forest).sort_by("node")
     branching = own["feature"].to_numpy() >= 0
     splits, leaves = own.filter(branching), own.filter(~branching)
@@ -68,14 +72,16 @@ def _coded_block(rows: pa.RecordBatch | pa.Table) -> Block:
     return Block.of(rows, codes.reshape(rows.num_rows, -1))
 
 
-def count_cells(growers: Sequence[Grower], state: Broadcast, batches: Batches) -> Batches:
+def count_cells(
+    growers: Sequence[Grower], tops: Broadcast, waiting: Mapping[int, np.ndarray], batches: Batches
+) -> Batches:
     """The class counts that this partition adds to the nodes that are waiting to be split."""
     for block in map(_coded_block, batches):
-        for forest, ((splits, _), waiting) in state.value.items():
+        for forest, (splits, _) in tops.value.items():
             grower = growers[forest]
             for rows, roots in grower.bootstrap(block, grower.roots):
                 nodes = descend(splits, "code", block.values, rows, roots)
-                wanted = np.isin(nodes, waiting)
+                wanted = np.isin(nodes, waiting[forest])
                 distinct, index = np.unique(nodes[wanted], return_inverse=True)
                 features = grower.tried_features(distinct)
                 seen, n = np.unique(cells(block, rows[wanted], index, features), return_counts=True)
@@ -88,13 +94,14 @@ def hand_over(growers: Sequence[Grower], tops: Broadcast, batches: Batches) -> B
     """Each stay once for every unfinished node whose sample it is in."""
     for batch in batches:
         block = _coded_block(batch)
-        for forest, (grower, (splits, leaves)) in enumerate(zip(growers, tops.value)):
+        for forest, (splits, leaves) in tops.value.items():
+            grower = growers[forest]
             for rows, roots in grower.bootstrap(block, grower.roots):
                 nodes = descend(splits, "code", block.values, rows, roots)
                 unfinished = ~np.isin(nodes, leaves["node"])
                 nodes, rows = np.unique([nodes[unfinished], rows[unfinished]], axis=1)
-                stays = batch.take(rows).append_column("forest", pa.array(np.full_like(rows, forest)))
-                yield stays.append_column("node", pa.array(nodes))
+                stays = batch.take(rows).append_column("node", pa.array(nodes))
+                yield stays.append_column("forest", pa.array(np.full_like(rows, forest)))
 
 
 def grow_parts(

@@ -13,7 +13,9 @@ from staygrid.models.baselines import Classifier
 from staygrid.models.logistic import LogisticModel
 
 
-def rank_features(spark: SparkSession, models: Mapping[str, Classifier], task: TaskSpec) -> DataFrame:
+def rank_features(
+    spark: SparkSession, models: Mapping[str, Classifier], task: TaskSpec
+) -> DataFrame:
     """Per model and feature: its importance `by_bin`, their sum, and its `place` by that sum."""
     rows = (
         (name, feature, by_bin, sum(by_bin))
@@ -30,9 +32,9 @@ def rank_features(spark: SparkSession, models: Mapping[str, Classifier], task: T
 
 
 def coefficient_table(spark: SparkSession, logistic: LogisticModel, task: TaskSpec) -> DataFrame:
-    """The coefficient of each feature and bin, and the intercept in bin -1; null if none was fitted."""
+    """Each feature and bin's coefficient, and the intercept in bin -1; null without a fit."""
     inputs = [*product(FEATURES, range(task.observed)), ("intercept", -1)]
     model = logistic.fitted
-    values = [None] * len(inputs) if model is None else [*model.coefficients.toArray(), model.intercept]
+    values = [*model.coefficients.toArray(), model.intercept] if model else [None] * len(inputs)
     rows = ((*where, value) for where, value in zip(inputs, values, strict=True))
     return constant_table(spark, rows, feature="string", bin="int", coefficient="double")

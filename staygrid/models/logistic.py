@@ -110,7 +110,8 @@ class Logistic:
             return {key: (column[0], column[1:]) for key, column in zip(points, sums.T)}
 
         fitted = minimise_together(searches, evaluate)
-        return training.rows.mapInArrow(partial(_score, fitted, len(candidates), sizes), HELD_OUT_SCHEMA)
+        score = partial(_score, fitted, len(candidates), sizes)
+        return training.rows.mapInArrow(score, HELD_OUT_SCHEMA)
 
     def _penalty(self, n_stays: int) -> float:
         """The penalty's weight beside the mean, rather than c times the sum, of the losses."""

@@ -5,6 +5,7 @@ output's gradient, adds the layer's weight gradients to `grads`, and returns the
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from math import prod
 
@@ -33,7 +34,8 @@ class SequenceNet:
 
     def _shapes(self) -> list[tuple[int, int]]:
         """One matrix per layer, whose last row is the bias."""
-        fan_in, fan_out = {"tcn": (self.kernel, 1), "lstm": (2, 4), "attention": (1, 3)}[self.architecture]
+        fans = {"tcn": (self.kernel, 1), "lstm": (2, 4), "attention": (1, 3)}
+        fan_in, fan_out = fans[self.architecture]
         layer = (fan_in * self.width + 1, fan_out * self.width)
         return [(self.n_features + 1, self.width), *[layer] * self.depth, (2 * self.width + 1, 1)]
 
@@ -44,7 +46,13 @@ class SequenceNet:
 
     def initial_weights(self, seed: int):
         chance = np.random.default_rng(seed)
-        return np.concatenate([chance.normal(0, 0.3 / s[0] ** 0.5, prod(s)) for s in self._shapes()])
+        layers = [chance.normal(0, 0.3 / rows**0.5, rows * cols) for rows, cols in self._shapes()]
+        return np.concatenate(layers)
+
+    def _layer(self, level: int):
+        if self.architecture == "tcn":
+            return partial(_convolution, dilation=self.kernel**level)
+        return _lstm if self.architecture == "lstm" else _attention
 
     def run(self, weights, inputs):
         """The stays' log odds, and a function from their gradient to that of the weights."""
@@ -53,10 +61,7 @@ class SequenceNet:
         state, _ = _dense(inputs, *first)
         backward_steps = []
         for level, matrices in enumerate(middle):
-            if self.architecture == "tcn":
-                change, backward = _convolution(state, *matrices, dilation=self.kernel**level)
-            else:
-                change, backward = {"lstm": _lstm, "attention": _attention}[self.architecture](state, *matrices)
+            change, backward = self._layer(level)(state, *matrices)
             state = state + change
             backward_steps.append(backward)
         log_odds, read_out = _dense(np.hstack([state[:, -1], state.mean(axis=1)]), *last)

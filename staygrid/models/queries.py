@@ -12,15 +12,17 @@ from staygrid.config import (
     TaskSpec,
 )
 from staygrid.datasets.compiled import TaskData
-from staygrid.models import benchmark
 from staygrid.models.baselines import DEFAULT_RECIPES, load_model
+from staygrid.models.benchmark import run_benchmark, unseen_scores
+from staygrid.models.export import export_predictions
 from staygrid.models.inspection import coefficient_table, rank_features
 from staygrid.models.logistic import Logistic
 from staygrid.models.networks import SequenceNet
+from staygrid.models.saved import fit_missing, load_models
 from staygrid.models.sequence import sequence_study
 from staygrid.models.sequence_tasks import Schedule
-from staygrid.models.training import TrainingSet, held_back_stays, training_stays
-from staygrid.models.transfer import compile_both, transfer_study
+from staygrid.models.training import TrainingSet, training_stays
+from staygrid.models.transfer import compile_both, cross_source_eval, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
@@ -58,10 +60,12 @@ def elastic_net_coefficients(
         return coefficient_table(spark, Logistic(c=0.1, l1_ratio=0.5).fit(training), task)
 
 
-def cross_validated_scores(spark: SparkSession, data_dir: str, task: TaskSpec = ARF_6H) -> DataFrame:
+def cross_validated_scores(
+    spark: SparkSession, data_dir: str, task: TaskSpec = ARF_6H
+) -> DataFrame:
     """A held-out logistic score for every stay, and each fold's AUC."""
     vectors = _compiled(spark, data_dir, task).vectors(task)
-    return benchmark.held_out_scores(vectors, DEFAULT_RECIPES["lr"])
+    return unseen_scores(vectors, DEFAULT_RECIPES["lr"])
 
 
 def tune_logistic_model(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H) -> DataFrame:
@@ -78,22 +82,21 @@ def tune_forest_model(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK
 
 def benchmark_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate, save and test both baselines on the five tasks."""
-    return benchmark.run_benchmark(_compiled(spark, data_dir, *BENCHMARK_TASKS))
+    return run_benchmark(_compiled(spark, data_dir, *BENCHMARK_TASKS))
 
 
 def export_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test stays with the saved baselines; export predictions, metrics and balance."""
     data = _compiled(spark, data_dir, *BENCHMARK_TASKS)
-    benchmark.fit_missing(data)
-    cases = benchmark.score_all(benchmark.load_models(data), held_back_stays(data.vectors()))
-    return benchmark.export_predictions(data, cases).predictions
+    fit_missing(data)
+    return export_predictions(data, load_models(data)).predictions
 
 
 def feature_importance(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_6H) -> DataFrame:
     """Rank the 200 features by how much each saved baseline relies on them; write the ranking."""
     data = _compiled(spark, data_dir, task)
-    benchmark.fit_missing(data)
-    models = {name: model for (_, name), model in benchmark.load_models(data).items()}
+    fit_missing(data)
+    models = {name: model for (_, name), model in load_models(data).items()}
     folder = data.workspace.reports / "feature_importance" / task.name
     return write_table(rank_features(spark, models, task), folder)
 
@@ -101,11 +104,13 @@ def feature_importance(spark: SparkSession, data_dir: str, task: TaskSpec = SHOC
 def cross_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the centre's saved baselines to the whole network, and see how much AUC they lose."""
     centre, network = compile_both(Workspace.open(spark, data_dir), BENCHMARK_TASKS)
-    benchmark.fit_missing(centre)
-    return benchmark.cross_source_eval(benchmark.load_models(centre), centre, network)
+    fit_missing(centre)
+    return cross_source_eval(load_models(centre), centre, network)
 
 
-def tuned_transfer_study(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H) -> DataFrame:
+def tuned_transfer_study(
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H
+) -> DataFrame:
     """Tune both baselines at the centre; give bootstrap intervals there and in the network."""
     centre, network = compile_both(Workspace.open(spark, data_dir), [task])
     return transfer_study(centre, network, task, {"lr": logistic_search(), "rf": forest_search()})
@@ -114,7 +119,7 @@ def tuned_transfer_study(spark: SparkSession, data_dir: str, task: TaskSpec = SH
 def train_sequence_models(
     spark: SparkSession, data_dir: str, task: TaskSpec = MORTALITY_48H, architecture: str = "tcn"
 ) -> DataFrame:
-    """Train a 'tcn', 'lstm' or 'attention' network over ten folds; test the best on both sources."""
+    """Train a 'tcn', 'lstm' or 'attention' network in ten folds; test the best on both sources."""
     centre, network = compile_both(Workspace.open(spark, data_dir), [task])
     net = SequenceNet(architecture, n_bins=task.observed)
     return sequence_study(centre, network, task, net, Schedule())

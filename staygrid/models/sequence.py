@@ -46,7 +46,8 @@ def train_folds(training: TrainingSet, net: SequenceNet, schedule: Schedule) ->
     for epoch in range(schedule.max_epochs + 1):
         if not current:
             break
-        sums = training.total(partial(train_partition, net, schedule, epoch, current, class_weights))
+        one_epoch = partial(train_partition, net, schedule, epoch, current, class_weights)
+        sums = training.total(one_epoch)
         for fold, row in zip(list(current), sums):
             loss, n_trained, weight_sums = row[0], row[1], row[2:]
             if loss < best[fold].loss:
@@ -80,7 +81,8 @@ def sequence_study(
     with TrainingSet(vectors, schedule.n_folds, CELLS_PER_PARTITION) as training:
         fits = train_folds(training, net, schedule)
         held_out = training.rows.withColumn("population", F.lit("held_out"))
-        validated = checkpoint(ranking_metrics(checkpoint(score_sequences(held_out, net, fits)), keys))
+        scores = checkpoint(score_sequences(held_out, net, fits))
+    validated = checkpoint(ranking_metrics(scores, keys))
     leader = validated.orderBy(F.desc_nulls_last("auc"), "fold").first()
     best = leader["fold"] if leader else 0
 
@@ -89,7 +91,10 @@ def sequence_study(
     intervals = bootstrap_ci(draw_resamples(cases, keys)).drop("n_cases")
     folds = constant_table(
         spark,
-        ((net.architecture, f, fit.epochs, f == best, fit.weights.tolist()) for f, fit in fits.items()),
+        (
+            (net.architecture, fold, fit.epochs, fold == best, fit.weights.tolist())
+            for fold, fit in fits.items()
+        ),
         architecture="string",
         fold="int",
         epochs="int",
@@ -101,7 +106,9 @@ def sequence_study(
         .join(intervals, keys)
         .unionByName(validated, allowMissingColumns=True)
         .join(folds, "fold")
-        .select("architecture", *keys, "epochs", "is_best", "n_cases", "n_positive", *INTERVAL_COLUMNS)
+        .select(
+            "architecture", *keys, "epochs", "is_best", "n_cases", "n_positive", *INTERVAL_COLUMNS
+        )
     )
     write_table(folds.where("is_best"), centre.model_folder(task, net.architecture), **asdict(net))
     write_report(results, centre.workspace.reports / f"{net.architecture}_{task.name}", "json")

@@ -106,7 +106,9 @@ class Grower:
         steps = (luck >> 32) + strides[luck % len(strides)] * np.arange(self.n_tried)
         return shuffled[steps % self.n_inputs]
 
-    def bootstrap(self, block: Block, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def bootstrap(
+        self, block: Block, starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The (rows, nodes) of the starting nodes' trees' samples, for a few trees at a time.
 
         A stay is drawn a Poisson number of times, which needs no knowledge of the other stays.
@@ -123,7 +125,7 @@ class Grower:
                 yield usable[draws % len(usable)], some[draws // len(usable)]
 
     def decide(self, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> Nodes:
-        """Give each node its split of greatest Gini gain, if any, from the counts of its `cells`."""
+        """Give each node its split of greatest Gini gain, if any, from its counts of `cells`."""
         left = counts.reshape(N_CODES, 2, *features.shape)
         for code in range(1, N_CODES):
             left[code] += left[code - 1]
@@ -139,7 +141,8 @@ class Grower:
         a += b
         gains /= np.maximum(a * (whole - a), 1e-9) * whole
         n_left, n_all = left[:, 0] + left[:, 1], sizes.sum(axis=1)
-        gains *= (n_left >= self.min_leaf) & (n_left <= (n_all[:, None] - self.min_leaf).astype(a.dtype))
+        most_on_left = (n_all[:, None] - self.min_leaf).astype(counts.dtype)
+        gains *= (n_left >= self.min_leaf) & (n_left <= most_on_left)
 
         each, slot = np.arange(len(nodes)), gains.max(axis=0).argmax(axis=1)
         code = gains[:, each, slot].argmax(axis=0)

@@ -94,8 +94,8 @@ def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:
     settings = tuned.search.settings
     candidates = constant_rows(
         (
-            (at + 1, *(getattr(recipe, name) for name in settings), tuned.cv_aucs[at], at == tuned.best)
-            for at, recipe in enumerate(tuned.search.candidates)
+            (at + 1, *(getattr(recipe, name) for name in settings), auc, at == tuned.best)
+            for at, (recipe, auc) in enumerate(zip(tuned.search.candidates, tuned.cv_aucs))
         ),
         candidate="int",
         **settings,
@@ -106,7 +106,6 @@ def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:
     return (
         side_by_side(vectors.selectExpr("count(*) AS n_stays"), tested.select("auc"))
         .select("*", F.inline(candidates))
-        .selectExpr(
-            "candidate", "n_stays", *settings, "cv_auc", "is_best", "if(is_best, auc, NULL) AS test_auc"
-        )
+        .withColumn("test_auc", F.expr("if(is_best, auc, NULL)"))
+        .select("candidate", "n_stays", *settings, "cv_auc", "is_best", "test_auc")
     )

@@ -28,7 +28,8 @@ class Network(Adapter):
 
     @stage
     def stays(self) -> DataFrame:
-        return self._requested(cohort.filter_cohort(self.sources.table("unit_patient"), self.config))
+        patients = self.sources.table("unit_patient")
+        return self._requested(cohort.filter_cohort(patients, self.config))
 
     def demographics(self) -> DataFrame:
         return self.stays().select(
@@ -52,7 +53,8 @@ class Network(Adapter):
 
     @stage
     def lab_results(self) -> DataFrame:
-        return readings.current_results(readings.lab_revisions(*self._inputs("unit_lab")), self.rules)
+        revisions = readings.lab_revisions(*self._inputs("unit_lab"))
+        return readings.current_results(revisions, self.rules)
 
     @stage
     def vital_signs(self) -> DataFrame:

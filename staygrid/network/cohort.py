@@ -37,7 +37,8 @@ _FACTS = tuple(
 def numeric_age() -> Column:
     """The age text as a finite number, or null."""
     years = parse_numeric(F.col("age"))
-    return F.when(F.col("age") == OLDEST_AGE_TEXT, OLDEST_AGE).when(F.abs(years) < float("inf"), years)
+    finite = F.abs(years) < float("inf")
+    return F.when(F.col("age") == OLDEST_AGE_TEXT, OLDEST_AGE).when(finite, years)
 
 
 def gender_code() -> Column:
@@ -45,7 +46,7 @@ def gender_code() -> Column:
 
 
 def filter_cohort(patients: DataFrame, config: ExtractConfig) -> DataFrame:
-    """Stays within the length limits, to the nearest hour, unless the age is known to be too low."""
+    """Stays within the length limits, to the nearest hour, unless known to be too young."""
     too_young = one_of("age", map(str, range(config.age_min)))
     survival = {"alive": 0, "expired": 1}
     return (
@@ -71,12 +72,15 @@ def comorbidities(
     """Every stay's flags, from the starts of its ICD-9 codes; null if it has no diagnosis."""
 
     def flag(name: str) -> Column:
-        ranges = ((rule.code, rule.code2) for rule in rules.of_kind("comorbidity").for_targets([name]))
+        own_rules = rules.of_kind("comorbidity").for_targets([name])
+        ranges = ((rule.code, rule.code2) for rule in own_rules)
         found = F.max(F.when(match_codes("code", ranges), 1).otherwise(F.expr("unmatched")))
         return found.alias(name)
 
     diagnoses = by_stay(patients).selectExpr(
-        "stay_id", "if(size(icd9codes) > 0, 0, NULL) AS unmatched", "explode_outer(icd9codes) AS code"
+        "stay_id",
+        "if(size(icd9codes) > 0, 0, NULL) AS unmatched",
+        "explode_outer(icd9codes) AS code",
     )
     return diagnoses.groupBy("stay_id").agg(*map(flag, names))
 

@@ -1,4 +1,4 @@
-"""The network's cohort, readings and treatments under default settings, straight from `data_dir`."""
+"""The network's cohort, readings and treatments under default settings, from `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

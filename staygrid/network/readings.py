@@ -35,9 +35,9 @@ def lab_revisions(labs: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFra
     """One row per revision of a known test, with the lowest and highest result entered under it."""
     versions = (
         by_stay(labs)
-        .withColumnsRenamed(
-            {"labname": "code", "labresultoffset": "chartoffset", "labresultrevisedoffset": "revised"}
-        )
+        .withColumnRenamed("labname", "code")
+        .withColumnRenamed("labresultoffset", "chartoffset")
+        .withColumnRenamed("labresultrevisedoffset", "revised")
         .where(one_of("code", rules.of_kind("lab").values("code")))
         .where("chartoffset >= 0 AND revised IS NOT NULL")
     )
@@ -73,14 +73,16 @@ def bedside_readings(charting: DataFrame, stays: DataFrame, rules: RuleBook) ->
     return restrict_to_cohort(values, stays)
 
 
-def culture_bins(microlab: DataFrame, stays: DataFrame, rules: RuleBook, bin_hours: int) -> DataFrame:
+def culture_bins(
+    microlab: DataFrame, stays: DataFrame, rules: RuleBook, bin_hours: int
+) -> DataFrame:
     """The last site and findings of each bin that has a culture. A blank finding is unknown."""
-    organism, sensitivity = F.col("organism"), F.col("sensitivitylevel")
+    organism, level = F.col("organism"), F.col("sensitivitylevel")
     findings = {
         "site": recode(F.col("culturesite"), rules.of_kind("culture_site").targets_by_code()),
         "positive_culture": F.when(organism == "no growth", 0).when(organism != "", 1),
         "screen": F.when(F.col("antibiotic") != "", 1),
-        "has_sensitivity": F.when(sensitivity == "Sensitive", 1).when(sensitivity == "Resistant", 0),
+        "has_sensitivity": F.when(level == "Sensitive", 1).when(level == "Resistant", 0),
     }
     cultures = by_stay(microlab).withColumns(
         {"bin": offset_bin("culturetakenoffset", bin_hours), **findings}

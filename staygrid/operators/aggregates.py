@@ -12,7 +12,7 @@ from staygrid.functions.numbers import flush_tiny, nan_to_null
 def pivot_avg(readings: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """One row per key with any of the variables, and one column with the mean value of each."""
     slots = " ".join(f"WHEN '{name}' THEN {slot}" for slot, name in enumerate(variables))
-    means = (f"avg(if(slot = {slot}, value, NULL)) AS `{name}`" for slot, name in enumerate(variables))
+    means = (f"avg(if(slot = {at}, value, NULL)) AS {name}" for at, name in enumerate(variables))
     return (
         readings.where(one_of("variable", variables))
         .withColumn("slot", F.expr(f"CASE variable {slots} END"))

@@ -18,7 +18,8 @@ Bounds = Mapping[str, tuple[float | None, float | None]]
 def flag_outliers(binned: DataFrame, bounds: Bounds) -> DataFrame:
     """Add `is_outlier`: whether the mean lies strictly outside its variable's (low, high)."""
     rows = ((name, *ends) for name, ends in bounds.items())
-    table = constant_table(binned.sparkSession, rows, variable="string", low="double", high="double")
+    columns = {"variable": "string", "low": "double", "high": "double"}
+    table = constant_table(binned.sparkSession, rows, **columns)
     outside = (F.col("mean") < F.col("low")) | (F.col("mean") > F.col("high"))
     return binned.join(F.broadcast(table), "variable", "left").select(
         *binned.columns, F.coalesce(outside, F.lit(False)).alias("is_outlier")
@@ -51,11 +52,9 @@ def zscore(binned: DataFrame, stats: DataFrame) -> DataFrame:
     """Standardise the means by `fit_stats` rows; 0 for a variable without a usable deviation."""
     scales = stats.select("variable", F.col("mean").alias("_centre"), F.col("std").alias("_spread"))
     score = (F.col("mean") - F.col("_centre")) / F.col("_spread")
-    return (
-        binned.join(F.broadcast(scales), "variable", "left")
-        .withColumn("mean", F.when(F.col("_spread") >= NEGLIGIBLE, flush_tiny(score)).otherwise(0.0))
-        .select(*binned.columns)
-    )
+    usable_score = F.when(F.col("_spread") >= NEGLIGIBLE, flush_tiny(score)).otherwise(0.0)
+    scaled = binned.join(F.broadcast(scales), "variable", "left")
+    return scaled.withColumn("mean", usable_score).select(*binned.columns)
 
 
 def carry_forward(binned: DataFrame, stays: DataFrame) -> DataFrame:

@@ -47,9 +47,11 @@ def flag_matrices(intervals: DataFrame, stays: DataFrame, names: Sequence[str])
         .groupBy("stay_id")
         .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
     )
-    series = "transform(sequence(0, max_bin), b -> double(nvl(getbit(words[b >> 6][at], b & 63), 0)))"
+    flag = "double(nvl(getbit(words[bin >> 6][at], bin & 63), 0))"
+    series = f"transform(sequence(0, max_bin), bin -> {flag})"
     flags = F.expr(f"transform(sequence(0, {len(names) - 1}), at -> {series})")
-    return stays.join(words.hint("merge"), "stay_id", "left").withColumn("flags", flags).drop("words")
+    covered = stays.join(words.hint("merge"), "stay_id", "left")
+    return covered.withColumn("flags", flags).drop("words")
 
 
 def rasterize_labels(intervals: DataFrame, priority: str, labels: Sequence[str]) -> DataFrame:

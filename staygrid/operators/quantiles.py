@@ -29,7 +29,8 @@ def describe(
     """
     values = rows.select(*groups, nan_to_null("value").alias("value"))
     margin = 3 / accuracy
-    edges = [min(max(q + side, 0.0), 1.0) for q in sorted(quantiles.values()) for side in (-margin, margin)]
+    brackets = [(max(q - margin, 0.0), min(q + margin, 1.0)) for q in sorted(quantiles.values())]
+    edges = [edge for bracket in brackets for edge in bracket]
     moments = {
         "n_rows": F.count("*"),
         "n": F.count("value"),
@@ -44,7 +45,8 @@ def describe(
     )
     carried = [F.any_value(name).alias(name) for name in moments]
     # In a small group the margin is less than one position, so its values are all kept.
-    kept = F.when(F.col("n") > 2 * accuracy, _onto_brackets(len(quantiles))).otherwise(F.col("value"))
+    small = F.col("n") <= 2 * accuracy
+    kept = F.when(small, F.col("value")).otherwise(_onto_brackets(len(quantiles)))
     return (
         values.join(F.broadcast(summary), list(groups))
         .groupBy(*groups, kept.alias("value"))
@@ -57,7 +59,7 @@ def describe(
 
 
 def _onto_brackets(n_brackets: int) -> Column:
-    """The value if it lies in a bracket, else the end of the bracket below, else the first start."""
+    """The value if it is in a bracket, else the end of the bracket below or the first start."""
     tests = " ".join(
         f"WHEN value >= edges[{2 * at}] THEN least(value, edges[{2 * at + 1}])"
         for at in reversed(range(n_brackets))

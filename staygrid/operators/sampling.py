@@ -43,7 +43,7 @@ def assign_folds(dealt: DataFrame, n_folds: int) -> DataFrame:
 
 
 def balanced_resample(rows: DataFrame, groups: Sequence[str], seed: int = 0) -> DataFrame:
-    """Add `draws`: how often the stay comes up when its group is redrawn with classes equally likely.
+    """Add `draws`: how often the stay comes up when its group is redrawn with balanced classes.
 
     Every stay makes one draw on the group's behalf, first of a class and then of a position in
     that class. The draws thus add up to the group's size and are spread as evenly as the stays.
@@ -59,7 +59,8 @@ def balanced_resample(rows: DataFrame, groups: Sequence[str], seed: int = 0) ->
         rows.select(*groups, "stay_id")
         .join(classes, list(groups))
         .withColumn("drawn", F.expr(f"classes[pmod(xxhash64('class', {drawer}), size(classes))]"))
-        .selectExpr(*groups, "drawn.label", f"pmod(xxhash64('stay', {drawer}), drawn.count) AS position")
+        .withColumn("position", F.expr(f"pmod(xxhash64('stay', {drawer}), drawn.count)"))
+        .select(*groups, "drawn.label", "position")
         .groupBy(*groups, "label", "position")
         .agg(F.count("*").alias("draws"))
     )

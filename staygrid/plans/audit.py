@@ -25,8 +25,8 @@ def audit_extract(tables: Extract) -> DataFrame:
         union_tagged("table_name", rows)
         .groupBy("stay_id")
         .agg(
-            *(F.expr(f"count_if(table_name = '{name}') AS {name}_rows") for name in rows),
-            *(F.expr(f"count_if(table_name = '{name}' AND has_data) AS {name}_data") for name in rows),
+            *(F.expr(f"count_if(table_name = '{t}') AS {t}_rows") for t in rows),
+            *(F.expr(f"count_if(table_name = '{t}' AND has_data) AS {t}_data") for t in rows),
         )
     )
     findings = (

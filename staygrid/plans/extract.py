@@ -43,29 +43,24 @@ def extract(
     """
     source = stage_source(workspace, config, force)
     stats = statistics_for(workspace, source) if config.reaches("impute") else None
-
-    folder = workspace.output / config.source / config.exit_point
-    settings = source.store.settings | asdict(config) | {"scale": stats and stats.record["settings"]}
-    output = StageStore(folder, settings, force)
-    if all(output.find(name) is not None for name in Extract._fields) and not keep_output:
-        output = StageStore(folder, settings, force=True)
-
-    plans = {
+    output = _output_store(workspace, source, stats, keep_output)
+    builders = {
         "vital": lambda: vital_table(source, stats),
         "intervention": lambda: intervention_table(source),
         "static": lambda: _with_split(source, source.static()),
     }
-    parts = ["split"] if config.reaches("all") else []
-    tables = Extract(
-        *run_together(workspace.spark, lambda name: output.materialize(name, plans[name], parts), plans)
-    )
+
+    def write(name: str) -> DataFrame:
+        return output.materialize(name, builders[name], ["split"] if config.reaches("all") else [])
+
+    tables = Extract(*run_together(workspace.spark, write, Extract._fields))
     if config.reaches("all"):
         require_same_stays(tables._asdict())
     return tables
 
 
 def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:
-    """Do all of the extraction's work on raw rows: save its source stages and its binned readings."""
+    """Do all of the work on raw rows: save the source stages and the binned readings."""
     for table in CLINICAL_TABLES[config.source]:
         workspace.sources.verify(table)
     source = open_source(workspace, config, force)
@@ -106,6 +101,19 @@ def require_same_stays(tables: dict[str, DataFrame]) -> None:
         raise StayMismatchError(f"{', '.join(tables)} hold different stays: {found}")
 
 
+def _output_store(
+    workspace: Workspace, source: Adapter, stats: Version | None, keep_finished: bool
+) -> StageStore:
+    """Where the three tables go. Those of a stopped run are kept, and the rest is added."""
+    config = source.config
+    folder = workspace.output / config.source / config.exit_point
+    scale = stats.record["settings"] if stats else None
+    settings = {**source.store.settings, **asdict(config), "statistics": scale}
+    output = StageStore(folder, settings, source.store.force)
+    finished = all(output.find(name) is not None for name in Extract._fields)
+    return StageStore(folder, settings, force=True) if finished and not keep_finished else output
+
+
 def _with_split(source: Adapter, stays: DataFrame) -> DataFrame:
     if not source.config.reaches("all"):
         return stays

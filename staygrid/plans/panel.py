@@ -26,7 +26,7 @@ def feature_panel(source: Adapter, stats: DataFrame) -> DataFrame:
 
 
 def pack_vitals(rows: DataFrame, *leading: str) -> DataFrame:
-    """The leading columns, the measurement columns as one array `vitals`, and any treatment flags."""
+    """The leading columns, the measurement columns as one array `vitals`, and any flags."""
     vitals = ", ".join(f"double({name})" for name in VITAL_COLUMNS)
     flags = [name for name in rows.columns if name in TREATMENTS]
     return rows.selectExpr(*leading, f"array({vitals}) AS vitals", *flags)

@@ -64,13 +64,13 @@ def centre_extract_cultures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centre_extract_causal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the centre without look-ahead: statistics of train stays, and forward filling only."""
+    """Extract the centre without look-ahead: statistics of train stays, forward filling only."""
     config = ExtractConfig(exit_point="impute", fit_on="train", leading_gaps="zero")
     return pack_vitals(extract(Workspace.open(spark, data_dir), config).vital, *_CENTRE_KEYS)
 
 
 def network_stage_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new cache in two sittings, the cohort and the two largest stages first; report on it."""
+    """Fill a new cache in two sittings, the cohort and the largest stages first; report on it."""
     cache_dir = Workspace.open(spark, data_dir).new_folder("prefetch").path
     workspace = Workspace.open(spark, data_dir, cache_dir=cache_dir)
     config = ExtractConfig(source="network")
@@ -126,4 +126,5 @@ def combined_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the six raw tables, whether they hold the same stays, and stays without data."""
     extracts = default_extracts(Workspace.open(spark, data_dir), "raw")
-    return union_tagged("source", {name: audit_extract(tables) for name, tables in extracts.items()})
+    audits = {name: audit_extract(tables) for name, tables in extracts.items()}
+    return union_tagged("source", audits)

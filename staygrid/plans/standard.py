@@ -1,5 +1,7 @@
 """Default runs that other jobs build on. Each does only what the workspace does not hold yet."""
 
+from functools import partial
+
 from staygrid.config import ExtractConfig
 from staygrid.layout import SOURCES
 from staygrid.plans.extract import Extract, extract, stage_source
@@ -23,7 +25,7 @@ def default_extracts(workspace: Workspace, exit_point: str) -> dict[str, Extract
     configs = [ExtractConfig(source=name, exit_point=exit_point) for name in SOURCES]
     if configs[0].reaches("impute"):
         # The network needs the centre's statistics, so both are staged before either is finished.
-        centre, _ = run_together(workspace.spark, lambda c: stage_source(workspace, c), configs)
+        centre, _ = run_together(workspace.spark, partial(stage_source, workspace), configs)
         statistics_for(workspace, centre)
-    written = run_together(workspace.spark, lambda c: extract(workspace, c, keep_output=True), configs)
+    written = run_together(workspace.spark, partial(extract, workspace, keep_output=True), configs)
     return dict(zip(SOURCES, written))

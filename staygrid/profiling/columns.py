@@ -26,9 +26,8 @@ def missingness(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("count(*) AS n_rows", f"array({tallies}) AS tallies")
         .selectExpr("n_rows", "inline(tallies)")
-        .selectExpr(
-            "column_name", "n_rows", "n_missing", "try_divide(100D * n_missing, n_rows) AS missing_pct"
-        )
+        .withColumn("missing_pct", F.expr("try_divide(100D * n_missing, n_rows)"))
+        .select("column_name", "n_rows", "n_missing", "missing_pct")
     )
 
 
@@ -51,8 +50,9 @@ def key_granularity(keys: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     slots = ((slot, *name) for slot, name in enumerate(names))
+    columns = {"slot": "int", "table_name": "string", "key_name": "string"}
     return (
-        constant_table(values.sparkSession, slots, slot="int", table_name="string", key_name="string")
+        constant_table(values.sparkSession, slots, **columns)
         .join(counted, "slot", "left")
         .fillna(0, ["n_rows", "n_null", "n_keys"])
         .selectExpr(
@@ -74,7 +74,8 @@ def level_shares(rows: DataFrame, level: str) -> DataFrame:
     The window runs over the distinct counts only, and k distinct counts take some k * k / 2 rows.
     """
     upward = Window.orderBy(level)
-    total = F.sum("n").over(upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_levels = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("n").over(all_levels)
     above = F.zeroifnull(F.sum("n").over(upward.rowsBetween(1, Window.unboundedFollowing)))
     return (
         rows.groupBy(level)
@@ -93,7 +94,8 @@ def categorical_profile(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
     """The k most common values of every column of each named frame, with shares and totals."""
     column = ["table_name", "column_name"]
     cells = {name: rows.unpivot([], None, "column_name", "value") for name, rows in tables.items()}
-    counts = union_tagged("table_name", cells).groupBy(*column, "value").agg(F.count("*").alias("n"))
+    values = union_tagged("table_name", cells)
+    counts = values.groupBy(*column, "value").agg(F.count("*").alias("n"))
     totals = counts.groupBy(*column).agg(
         F.expr("count(value) AS n_distinct"),
         F.expr("sum(if(value IS NULL, n, 0)) AS n_missing"),

@@ -111,7 +111,8 @@ def yearly_ventilation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's stays and ventilation rates by the year of ICU admission."""
     sources = Sources(spark, data_dir)
     tables = map(sources.table, ("icustay_detail", "treatment_events"))
-    flagged = stays.centre_support(*tables, sources.rules).withColumnRenamed("ventilation", "any_vent")
+    flagged = stays.centre_support(*tables, sources.rules)
+    flagged = flagged.withColumnRenamed("ventilation", "any_vent")
     trend = outcomes.yearly_trend(flagged, "icu_intime", ["invasive_vent", "any_vent"])
     return trend.withColumnRenamed("year", "icu_year")
 

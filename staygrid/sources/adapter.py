@@ -82,7 +82,7 @@ class Adapter(ABC):
         return split_stays(self.stays())
 
     def bins_of(self, variables: Collection[str]) -> DataFrame:
-        """`bins` for a few variables. Unless bins are saved, only these variables' items are read."""
+        """`bins` for a few variables. Unless bins are saved, only their own items are read."""
         narrowed = type(self)(self.sources, self.config, self.store, self._rules_behind(variables))
         narrowed.planned["stays"] = self.stays()
         return narrowed.bins().where(one_of("variable", variables))

@@ -23,7 +23,7 @@ class Probe(NamedTuple):
     columns: Sequence[str]
 
 
-# The tables in use, then those of an earlier release of the centre's database, to tell the two apart.
+# The tables in use, then what only an earlier release of the centre's database had.
 STANDARD_PROBES = (
     *(Probe(table, table, list(columns)) for table, columns in SCHEMAS.items()),
     Probe("culture", "culture", ["subject_id"]),

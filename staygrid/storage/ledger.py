@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staygrid.storage.location import Location
-from staygrid.storage.tables import Version, latest_version, publish
+from staygrid.storage.tables import latest_version, publish
 
 MERGE_AFTER = 8
 
@@ -14,57 +14,55 @@ MERGE_AFTER = 8
 class Ledger:
     """Each delivery is written as a Parquet part of its own, so adding one rewrites nothing.
 
-    `combine` reduces the rows of several parts to what they amount to together. Whenever the last
-    eight parts are of one generation they are combined into one, which keeps the parts few.
-    A ledger has any number of readers, but one writer at a time.
+    `combine` reduces the rows of several parts to what they amount to together. Every 8th delivery
+    combines the last 8 parts into one, every 64th does so twice, and so on, which keeps the parts
+    few. A ledger has any number of readers, but one writer at a time.
     """
 
     def __init__(self, folder: Location, combine: Callable[[DataFrame], DataFrame]):
         self._folder = folder
         self._combine = combine
 
-    def __len__(self) -> int:
-        """The number of deliveries so far."""
-        latest = latest_version(self._folder)
-        return latest.record["deliveries"] if latest else 0
-
-    def find(self, delivery: str) -> DataFrame | None:
-        """The rows of a delivery, if it has been added."""
-        version = latest_version(self._folder, delivery)
-        return version and self._scan(version.record["schema"], [f"{version.files.name}/rows"])
-
-    def add(self, delivery: str, rows: DataFrame) -> None:
-        """Add a delivery in one step, unless one of that name is already there."""
-        if latest_version(self._folder, delivery):
-            return
-        latest = latest_version(self._folder) or Version(self._folder, {"deliveries": 0, "parts": []})
+    def n_deliveries(self) -> int:
+        return self._contents()["deliveries"]
+
+    def has(self, delivery: str) -> bool:
+        return latest_version(self._folder, delivery) is not None
+
+    def add(self, delivery: str, rows: DataFrame) -> DataFrame:
+        """Add a delivery in one step, unless it is already there, and return it as stored."""
         schema = rows.schema.jsonValue()
 
         def write(files: Location) -> dict:
-            parts = [*latest.record["parts"], self._write_part(rows, f"{files.name}/rows", 0)]
-            while [part["generation"] for part in parts].count(parts[-1]["generation"]) == MERGE_AFTER:
-                generation = parts[-1]["generation"] + 1
-                merged = self._combine(self._scan(schema, [p["path"] for p in parts[-MERGE_AFTER:]]))
-                path = f"{files.name}/generation-{generation}"
-                parts[-MERGE_AFTER:] = [self._write_part(merged, path, generation)]
-            return {"deliveries": latest.record["deliveries"] + 1, "parts": parts, "schema": schema}
-
-        publish(self._folder, write, delivery)
+            before = self._contents()
+            count, span = before["deliveries"] + 1, MERGE_AFTER
+            parts = [*before["parts"], self._write_part(rows, f"{files.name}/rows")]
+            while count % span == 0:
+                merged = self._combine(self._scan(schema, parts[-MERGE_AFTER:]))
+                parts[-MERGE_AFTER:] = [self._write_part(merged, f"{files.name}/last-{span}")]
+                span *= MERGE_AFTER
+            return {"deliveries": count, "parts": parts, "schema": schema}
+
+        version = latest_version(self._folder, delivery) or publish(self._folder, write, delivery)
+        return self._scan(schema, [f"{version.files.name}/rows"])
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """All deliveries combined. `narrow` filters the stored rows before they are combined."""
-        latest = latest_version(self._folder)
-        if latest is None:
+        contents = self._contents()
+        if not contents["parts"]:
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder.path}")
-        paths = [part["path"] for part in latest.record["parts"]]
-        rows = narrow(self._scan(latest.record["schema"], paths))
-        return rows if len(paths) == 1 else self._combine(rows)
+        rows = narrow(self._scan(contents["schema"], contents["parts"]))
+        return rows if len(contents["parts"]) == 1 else self._combine(rows)
+
+    def _contents(self) -> dict:
+        latest = latest_version(self._folder)
+        return latest.record if latest else {"deliveries": 0, "parts": []}
 
-    def _write_part(self, rows: DataFrame, path: str, generation: int) -> dict:
+    def _write_part(self, rows: DataFrame, part: str) -> str:
         # Sorted files let Parquet's statistics skip the stays that a reader does not ask for.
-        rows.sortWithinPartitions("stay_id").write.parquet((self._folder / path).path)
-        return {"path": path, "generation": generation}
+        rows.sortWithinPartitions("stay_id").write.parquet((self._folder / part).path)
+        return part
 
-    def _scan(self, schema: dict, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: dict, parts: list[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*((self._folder / path).path for path in paths))
+        return reader.parquet(*((self._folder / part).path for part in parts))

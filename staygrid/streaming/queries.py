@@ -9,12 +9,18 @@ from staygrid.centre.adapter import Centre
 from staygrid.config import MORTALITY_24H
 from staygrid.datasets.compiled import TaskData
 from staygrid.models.baselines import load_model
-from staygrid.models.benchmark import fit_missing
+from staygrid.models.saved import fit_missing
 from staygrid.network.adapter import Network
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.storage.location import Location
 from staygrid.storage.tables import settings_key
-from staygrid.streaming.chart import HourlyBins, HourlyVitals, LatestVitals, RiskScores, entered_late
+from staygrid.streaming.chart import (
+    HourlyBins,
+    HourlyVitals,
+    LatestVitals,
+    RiskScores,
+    entered_late,
+)
 from staygrid.streaming.labs import LabResults
 from staygrid.workspace import Workspace
 
@@ -39,14 +45,16 @@ def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly vital-sign means per cohort stay, with late entries merged in."""
     workspace = Workspace.open(spark, data_dir)
     folder = _folder(workspace, "hourly_vitals", "chartevents", "icustay_detail", "admissions")
-    return HourlyVitals(folder, Centre(workspace.sources)).catch_up(_stream(workspace, "chartevents"))
+    table = HourlyVitals(folder, Centre(workspace.sources))
+    return table.catch_up(_stream(workspace, "chartevents"))
 
 
 def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's most recent valid vital signs, for a bedside dashboard."""
     workspace = Workspace.open(spark, data_dir)
     folder = _folder(workspace, "latest_vitals", "chartevents", "icustay_detail")
-    return LatestVitals(folder, Centre(workspace.sources)).catch_up(_stream(workspace, "chartevents"))
+    table = LatestVitals(folder, Centre(workspace.sources))
+    return table.catch_up(_stream(workspace, "chartevents"))
 
 
 def stream_lab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class Workspace:
                 return Location(spark, given)
             return _default_root(spark) / settings_key({"data_dir": data_dir}) / name
 
-        return cls(Sources(spark, data_dir), folder(output_dir, "output"), folder(cache_dir, "cache"))
+        sources = Sources(spark, data_dir)
+        return cls(sources, folder(output_dir, "output"), folder(cache_dir, "cache"))
 
     @property
     def spark(self) -> SparkSession:

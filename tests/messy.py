@@ -9,13 +9,10 @@ import pyarrow.parquet as pq
 
 from staygrid.sources.schemas import SCHEMAS
 
-ONE_ROW_PER_KEY = {"icustay_detail", "admissions", "unit_patient", "saved_predictions", "concept_rules"}
-NEVER_NULL = {"subject_id", "itemid", "specimen_id", "patientunitstayid", "kind", "target"} | {
-    "low_open",
-    "high_open",
-    "shift",
-    "factor",
-}
+ONE_ROW_PER_KEY = "icustay_detail admissions unit_patient saved_predictions concept_rules".split()
+NEVER_NULL = """
+    subject_id itemid specimen_id patientunitstayid kind target low_open high_open shift factor
+""".split()
 
 
 def write_messy_copy(source_dir: str, folder: Path) -> str:

@@ -11,7 +11,8 @@ CASES = "task string, stay_id long, label int, score double"
 
 
 def test_areas_of_a_known_example_and_of_a_single_class(spark):
-    rows = [("a", 1, 0, 0.1), ("a", 2, 0, 0.4), ("a", 3, 1, 0.35), ("a", 4, 1, 0.8), ("b", 1, 1, 0.5)]
+    rows = [("a", 1, 0, 0.1), ("a", 2, 0, 0.4), ("a", 3, 1, 0.35), ("a", 4, 1, 0.8)]
+    rows.append(("b", 1, 1, 0.5))
     assert tuples(ranking_metrics(frame(spark, CASES, rows), ["task"])) == [
         ("a", 4, 2, 0.75, pytest.approx(5 / 6)),
         ("b", 1, 1, None, None),
@@ -28,7 +29,8 @@ def test_precision_and_recall_of_known_counts(spark):
 
 def test_threshold_tables_skip_tasks_without_columns(spark):
     schema = "stay_id long, ARF_gt int, ARF_LR_prob double, shock_gt int"
-    wide = frame(spark, schema, [(1, 1, 0.15, 1), (2, 0, 0.1, 0), (3, 1, np.nan, 1), (4, 2, 0.9, 1)])
+    rows = [(1, 1, 0.15, 1), (2, 0, 0.1, 0), (3, 1, np.nan, 1), (4, 2, 0.9, 1)]
+    wide = frame(spark, schema, rows)
     table = threshold_table(threshold_sweep(to_cases(wide), ["task", "model"]), "lr", "precision")
     assert table.columns[:3] == ["task", "0.05", "0.10"]
     assert tuples(table) == [("arf", 0.5, 0.5, 1.0, *[0.0] * 7)]
@@ -59,9 +61,11 @@ def test_resampling_agrees_with_a_plain_bootstrap(spark):
     assert intervals["a"].auc_mean == pytest.approx(np.mean(aucs), abs=0.2 * np.std(aucs))
     assert intervals["a"].auc_std == pytest.approx(np.std(aucs), rel=0.15)
 
-    band = np.array(tuples(mean_roc_band(resamples), "fpr_pct", "tpr_mean", "band_low", "band_high"))
+    columns = ("fpr_pct", "tpr_mean", "band_low", "band_high")
+    band = np.array(tuples(mean_roc_band(resamples), *columns))
     curves = np.array([roc_heights(labels[pick], scores[pick]) for pick in picks])
     assert band[:, 0].tolist() == list(range(101))
     assert (np.diff(band[:, 1]) >= 0).all() and band[-1, 1] == 1
     np.testing.assert_allclose(band[:, 1], curves.mean(axis=0), atol=0.01)
-    np.testing.assert_allclose(band[:, 2:].T, np.quantile(curves, [0.025, 0.975], axis=0), atol=0.03)
+    middle_curves = np.quantile(curves, [0.025, 0.975], axis=0)
+    np.testing.assert_allclose(band[:, 2:].T, middle_curves, atol=0.03)

@@ -31,18 +31,20 @@ def finished_tables(folder):
 
 def test_outliers_are_blanked_but_their_rows_and_means_on_the_bound_stay(cleaned):
     assert cleaned.vital.columns == ["stay_id", "subject_id", "hadm_id", "bin", *VITAL_COLUMNS]
-    pulses = tuples(cleaned.vital.where("stay_id = 1"), "bin", "heart_rate_mean", "heart_rate_count")
+    stay = cleaned.vital.where("stay_id = 1")
+    pulses = tuples(stay, "bin", "heart_rate_mean", "heart_rate_count")
     assert len(pulses) == 25
     assert pulses[:5] == [(0, 85.0, 2), (1, None, 0), (2, None, 0), (3, 390.0, 1), (4, None, 0)]
 
 
 def test_hourly_files_are_in_stay_and_bin_order(cleaned):
     for uri in [*cleaned.vital.inputFiles(), *cleaned.intervention.inputFiles()]:
-        keys = list(zip(*pq.read_table(urlparse(uri).path, columns=["stay_id", "bin"]).to_pydict().values()))
+        rows = pq.read_table(urlparse(uri).path).to_pydict()
+        keys = list(zip(rows["stay_id"], rows["bin"]))
         assert keys == sorted(keys)
 
 
-def test_a_stopped_run_resumes_without_redoing_what_it_finished(ward_workspace, cleaned, monkeypatch):
+def test_a_stopped_run_resumes_without_redoing_its_work(ward_workspace, cleaned, monkeypatch):
     config = ExtractConfig(exit_point="outlier_removal", remove_outliers=False)
 
     def stop(*_):

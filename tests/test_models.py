@@ -38,7 +38,7 @@ def scores_of(rows):
 
 
 def exact_logistic(recipe, rows):
-    """All stays' probabilities under the minimiser on `rows`, by plain proximal gradient descent."""
+    """All stays' probabilities under the minimiser on `rows`, by proximal gradient descent."""
     inputs = np.c_[VALUES, np.ones(400)]
     x, y = inputs[rows], LABELS[rows]
     weights = recipe.c * len(y) / (2 * np.bincount(y)[y])
@@ -54,7 +54,8 @@ def exact_logistic(recipe, rows):
 def test_a_single_logistic_fit_reaches_the_minimum(training, vectors):
     recipe = Logistic(c=0.1, l1_ratio=0.5)
     model = recipe.fit(training)
-    np.testing.assert_allclose(scores_of(model.score(vectors)), exact_logistic(recipe, FOLDS >= 0), atol=1e-3)
+    expected = exact_logistic(recipe, FOLDS >= 0)
+    np.testing.assert_allclose(scores_of(model.score(vectors)), expected, atol=1e-3)
     assert model.importances(12)[11] == 0
 
 
@@ -63,11 +64,13 @@ def test_fits_that_share_passes_each_reach_their_own_minimum(training):
     held_out = cross_validate(training, candidates)
     for at, recipe in enumerate(candidates):
         expected = np.choose(FOLDS, [exact_logistic(recipe, FOLDS != fold) for fold in range(3)])
-        np.testing.assert_allclose(scores_of(held_out.where(f"candidate = {at}")), expected, atol=5e-3)
+        scores = scores_of(held_out.where(f"candidate = {at}"))
+        np.testing.assert_allclose(scores, expected, atol=5e-3)
 
 
 def test_a_forest_finds_the_signal_without_seeing_the_held_out_fold(training):
-    assert 0.88 < pairwise_auc(LABELS, scores_of(cross_validate(training, [Forest(n_trees=40)]))) < 0.99
+    scores = scores_of(cross_validate(training, [Forest(n_trees=40)]))
+    assert 0.88 < pairwise_auc(LABELS, scores) < 0.99
 
 
 def test_a_saved_forest_scores_and_ranks_like_the_fitted_one(spark, training, vectors, tmp_path):
@@ -81,13 +84,16 @@ def test_a_saved_forest_scores_and_ranks_like_the_fitted_one(spark, training, ve
 
 
 def test_splitting_by_jobs_and_scoring_in_slices_change_nothing(training, vectors):
-    growers = [Forest(n_trees=3, max_depth=4, min_leaf=15).grower(training, fold) for fold in (None, 1)]
-    in_tasks, by_jobs = grow_forests(training, growers), grow_forests(training, growers, task_stays=200)
+    forest = Forest(n_trees=3, max_depth=4, min_leaf=15)
+    growers = [forest.grower(training), forest.grower(training, without_fold=1)]
+    in_tasks = grow_forests(training, growers)
+    by_jobs = grow_forests(training, growers, task_stays=200)
     assert 0 < by_jobs.where("part = 0").count() < by_jobs.count()
     shape = ("forest", "node", "feature", "prob")
     assert tuples(by_jobs, *shape) == tuples(in_tasks, *shape)
     sliced = apply_forests(by_jobs, vectors, {1: None}, broadcast_nodes=30)
-    np.testing.assert_allclose(scores_of(sliced), scores_of(apply_forests(in_tasks, vectors, {1: None})))
+    whole = apply_forests(in_tasks, vectors, {1: None})
+    np.testing.assert_allclose(scores_of(sliced), scores_of(whole))
 
 
 def test_a_stump_takes_the_split_of_least_impurity():
@@ -113,16 +119,21 @@ def test_without_two_classes_the_prediction_is_constant(spark, vectors, labels,
     with TrainingSet(rows) as training:
         for recipe in (Logistic(), Forest(n_trees=8)):
             assert set(scores_of(recipe.fit(training).score(vectors))) == {expected}
-            assert tuples(cross_validate(training, [recipe]), "score") == [(expected,)] * len(labels)
+            held_out = cross_validate(training, [recipe])
+            assert tuples(held_out, "score") == [(expected,)] * len(labels)
 
 
 @pytest.mark.parametrize("architecture", ARCHITECTURES)
 def test_network_gradients_equal_finite_differences(architecture):
     net = SequenceNet(architecture, n_features=3, n_bins=7, width=4)
     chance = np.random.default_rng(0)
-    weights, inputs, slope = 4 * net.initial_weights(1), chance.normal(size=(5, 7, 3)), chance.normal(size=5)
-    nudges = 1e-6 * np.eye(len(weights))
-    expected = [slope @ (net.run(weights + d, inputs)[0] - net.run(weights - d, inputs)[0]) / 2e-6 for d in nudges]
+    weights = 4 * net.initial_weights(1)
+    inputs, slope = chance.normal(size=(5, 7, 3)), chance.normal(size=5)
+
+    def outcome(nudge):
+        return slope @ net.run(weights + nudge, inputs)[0]
+
+    expected = [(outcome(nudge) - outcome(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(net.run(weights, inputs)[1](slope), expected, atol=1e-6)
     assert net.run(weights, inputs[:0])[0].shape == (0,)
 

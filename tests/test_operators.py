@@ -27,11 +27,11 @@ def chance():
 def test_events_find_their_stays_without_a_broadcast(spark, chance, key):
     starts = [at(hours=chance.randrange(300)) for _ in range(12)]
     stays = [(n, n % 3, start, start + timedelta(hours=50)) for n, start in enumerate(starts)]
-    events = [(chance.choice([0, 0, 1, 2, None]), at(hours=chance.randrange(400))) for _ in range(500)]
-    stay_schema = "stay_id long, subject_id long, icu_intime timestamp_ntz, icu_outtime timestamp_ntz"
-    placed = events_in_stay(
-        frame(spark, f"{key} long, charttime timestamp_ntz", events), frame(spark, stay_schema, stays), key
-    )
+    owners = [0, 0, 1, 2, None]
+    events = [(chance.choice(owners), at(hours=chance.randrange(400))) for _ in range(500)]
+    periods = "stay_id long, subject_id long, icu_intime timestamp_ntz, icu_outtime timestamp_ntz"
+    charted = frame(spark, f"{key} long, charttime timestamp_ntz", events)
+    placed = events_in_stay(charted, frame(spark, periods, stays), key)
     assert tuples(placed, "stay_id", "charttime") == sorted(
         (stay, time)
         for owner, time in events
@@ -51,7 +51,8 @@ def test_a_hot_stay_is_spread_over_tasks(spark):
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_the_forward_join_equals_a_search_of_all_pairs(spark, chance, inclusive):
     def moment():
-        return chance.choice([0, 0, 0, 1]), chance.choice([None, *(at(hours=7 * h) for h in range(30))])
+        times = [None, *(at(hours=7 * step) for step in range(30))]
+        return chance.choice([0, 0, 0, 1]), chance.choice(times)
 
     probes = [(*moment(), number) for number in range(100)]
     candidates = [(*moment(), chance.randrange(1000)) for _ in range(60)]
@@ -70,19 +71,20 @@ def test_the_forward_join_equals_a_search_of_all_pairs(spark, chance, inclusive)
 
 def test_flags_are_right_across_the_words_that_hold_them(spark):
     stays = [(1, 0), (2, 63), (3, 64), (4, 240), (5, 130)]
-    spans = [(2, "a", 63, 63), (3, "a", 63, 64), (4, "a", 10, 200), (4, "a", 128, 300), (4, "b", 9, 7)]
-    spans += [(4, "b", -5, 0), (4, "b", None, 3), (4, "other", 0, 9), (6, "a", 0, 1), (1, "b", -9, -1)]
+    spans = [(2, "a", 63, 63), (3, "a", 63, 64), (4, "a", 10, 200), (4, "a", 128, 300)]
+    spans += [(4, "b", 9, 7), (4, "b", -5, 0), (4, "b", None, 3), (1, "b", -9, -1)]
+    spans += [(4, "other", 0, 9), (6, "a", 0, 1)]
     intervals = frame(spark, "stay_id long, treatment string, start_bin int, end_bin int", spans)
     grid = frame(spark, "stay_id long, max_bin int", stays)
 
-    def on(stay, name, bin):
-        return int(any((s, t) == (stay, name) and lo is not None and lo <= bin <= hi for s, t, lo, hi in spans))
+    def series(stay, name, max_bin):
+        own = [span[2:] for span in spans if span[:2] == (stay, name) and None not in span]
+        return [int(any(start <= b <= end for start, end in own)) for b in range(max_bin + 1)]
 
+    expected = [(stay, [series(stay, name, last) for name in "ab"]) for stay, last in stays]
+    assert tuples(flag_matrices(intervals, grid, "ab"), "stay_id", "flags") == expected
     assert tuples(rasterize_intervals(intervals, grid, "ab")) == [
-        (stay, b, on(stay, "a", b), on(stay, "b", b)) for stay, last in stays for b in range(last + 1)
-    ]
-    assert tuples(flag_matrices(intervals, grid, "ab"), "stay_id", "flags") == [
-        (stay, [[on(stay, name, b) for b in range(last + 1)] for name in "ab"]) for stay, last in stays
+        (stay, b, *flags) for stay, matrix in expected for b, flags in enumerate(zip(*matrix))
     ]
 
 
@@ -107,7 +109,8 @@ def test_quantiles_stay_exact_under_a_coarse_sketch(spark):
     found = {row.name: [row.n, row.a, row.b, row.c] for row in described.collect()}
     assert found.pop("empty") == [0, None, None, None]
     for name, values in groups.items():
-        assert found[name] == pytest.approx([len(values), *np.quantile(values, [0.25, 0.5, 0.99])], 1e-12)
+        expected = [len(values), *np.quantile(values, [0.25, 0.5, 0.99])]
+        assert found[name] == pytest.approx(expected, rel=1e-12)
 
 
 def test_constant_and_lone_values_standardise_to_zero(spark):
@@ -119,7 +122,8 @@ def test_constant_and_lone_values_standardise_to_zero(spark):
 
 @pytest.mark.parametrize("n_stays, sizes", [(11, [7, 1, 3]), (90, [62, 9, 19])])
 def test_splits_have_exact_sizes(spark, n_stays, sizes):
-    counts = Counter(row.split for row in split_stays(spark.range(n_stays).toDF("stay_id")).collect())
+    split = split_stays(spark.range(n_stays).toDF("stay_id"))
+    counts = Counter(row.split for row in split.collect())
     assert [counts[name] for name in ("train", "dev", "test")] == sizes
 
 

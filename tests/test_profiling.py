@@ -8,12 +8,15 @@ from tests.support import frame, tuples
 
 @pytest.fixture(scope="module")
 def items(messy_dir):
-    tables = {name: pd.read_parquet(f"{messy_dir}/{name}.parquet") for name in ("chartevents", "labevents")}
-    return {(name, item): rows for name, table in tables.items() for item, rows in table.groupby("itemid")}
+    return {
+        (name, item): rows
+        for name in ("chartevents", "labevents")
+        for item, rows in pd.read_parquet(f"{messy_dir}/{name}.parquet").groupby("itemid")
+    }
 
 
 def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, messy_dir, items):
-    values = {key: np.sort(rows.valuenum[np.isfinite(rows.valuenum)]) for key, rows in items.items()}
+    values = {key: np.sort(rows.valuenum.dropna()) for key, rows in items.items()}
     estimates = queries.approx_item_quantiles(spark, messy_dir).collect()
     assert len(estimates) == sum(len(numbers) > 0 for numbers in values.values())
     for row in estimates:

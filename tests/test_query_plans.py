@@ -23,7 +23,8 @@ def plan_of(capsys):
 
 def test_vital_signs_read_only_their_items_and_columns(ward_workspace, plan_of):
     plan = plan_of(Centre(ward_workspace.sources).vital_signs())
-    filters, columns = re.search(r"chartevents.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan).groups()
+    scan = re.search(r"chartevents.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+    filters, columns = scan.groups()
     assert "In(itemid, [1,2,3])" in filters
     assert re.findall(r"(\w+):", columns) == ["stay_id", "itemid", "charttime", "valuenum"]
 
@@ -34,7 +35,9 @@ def test_a_patient_group_reads_only_its_own_evidence(ward_workspace, plan_of):
 
 
 @pytest.mark.parametrize("adapter", [Centre, Network])
-def test_a_cohort_too_large_to_broadcast_gives_the_same_bins(spark, messy_dir, monkeypatch, plan_of, adapter):
+def test_a_cohort_too_large_to_broadcast_gives_the_same_bins(
+    spark, messy_dir, monkeypatch, plan_of, adapter
+):
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
     bins = adapter(Sources(spark, messy_dir)).bins()
     plan = plan_of(bins)

@@ -10,7 +10,7 @@ from tests.support import tuples, write_sources
 
 def test_awkward_text_and_bad_dates_survive_loading(spark, tmp_path):
     # Made-up text that trips CSV readers.
-    texts = ['a, "b"', "back\\slash\\", "two\nlines", "two\r\nlines", " padded ", "NULL", "Zoë", "#1"]
+    texts = ['a, "b"', "back\\slash\\", "a\nb", "a\r\nb", " padded ", "NULL", "Zoë", "#1"]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, ADMISSION_EXPORT_COLUMNS[::-1], lineterminator="\n")
         writer.writeheader()
@@ -18,7 +18,8 @@ def test_awkward_text_and_bad_dates_survive_loading(spark, tmp_path):
         for number, text in enumerate([*texts, ""]):
             writer.writerow({"hadm_id": number, "language": text, "edregtime": "unknown", **times})
     loaded = load_admissions(spark, str(tmp_path / "export.csv"), line_end="\n")
-    assert tuples(loaded, "hadm_id", "language", "admittime", "edregtime", "admit_year", "los_days") == [
+    columns = ("hadm_id", "language", "admittime", "edregtime", "admit_year", "los_days")
+    assert tuples(loaded, *columns) == [
         (number, text, datetime(2021, 3, 14, 2, 30), None, 2021, -0.5)
         for number, text in enumerate([*texts, None])
     ]
@@ -44,7 +45,7 @@ def test_the_command_line_runs_a_query(spark, ward_dir, tmp_path):
 
 def test_the_command_line_passes_its_settings_on(spark, ward_dir, tmp_path):
     folders = ["--output-dir", str(tmp_path / "out"), "--cache-dir", str(tmp_path / "cache")]
-    settings = ["--source", "network", "--exit-point", "Raw", "--los-max", "24", "--bin-hours", "12"]
+    settings = "--source network --exit-point Raw --los-max 24 --bin-hours 12".split()
     main(["extract", ward_dir, *settings, *folders])
     (files,) = {path.parent for path in tmp_path.glob("out/network/raw/*/static/*/*.parquet")}
     assert tuples(spark.read.parquet(str(files)), "stay_id", "max_bin") == [(1, 2), (3, 1)]

@@ -58,7 +58,8 @@ def test_a_result_is_replaced_falls_back_and_is_withdrawn(spark, ward_workspace,
     table = LabResults(Location(spark, str(tmp_path)), Network(ward_workspace.sources))
     arrivals = [(20, 7.4, [7.4]), (10, 7.3, [7.4]), (20, 7.5, [7.3]), (10, 7.2, [])]
     for number, (revised, result, expected) in enumerate(arrivals):
-        table.merge(str(number), frame(spark, ddl(SCHEMAS["unit_lab"]), [(1, "pH", 5, revised, result)]))
+        delivery = frame(spark, ddl(SCHEMAS["unit_lab"]), [(1, "pH", 5, revised, result)])
+        table.merge(str(number), delivery)
         assert [value for (value,) in tuples(table.read(), "value")] == expected
 
 

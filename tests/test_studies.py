@@ -21,7 +21,8 @@ from tests.support import pairwise_auc, tuples, write_sources
 
 @pytest.fixture(scope="module")
 def results(spark, messy_dir):
-    return {(row.task, row.model): row for row in queries.benchmark_baselines(spark, messy_dir).collect()}
+    rows = queries.benchmark_baselines(spark, messy_dir).collect()
+    return {(row.task, row.model): row for row in rows}
 
 
 @pytest.fixture(scope="module")

@@ -34,7 +34,8 @@ def _given(item, start, end=None, **other):
 
 
 def _patient(number, minutes, age="50", codes=None):
-    return {"patientunitstayid": number, "unitdischargeoffset": minutes, "age": age, "icd9codes": codes}
+    stay = {"patientunitstayid": number, "unitdischargeoffset": minutes}
+    return stay | {"age": age, "icd9codes": codes}
 
 
 def _rule(kind, target, **other):
@@ -59,7 +60,7 @@ _STAYS = [
 
 _RULES = [
     _rule("vital", "heart_rate", itemid=PULSE, low=0.0, low_open=True),
-    _rule("vital", "temperature", itemid=FAHRENHEIT, low=70.0, high=120.0, shift=-32.0, factor=1 / 1.8),
+    _rule("vital", "temperature", itemid=FAHRENHEIT, low=70, high=120, shift=-32, factor=1 / 1.8),
     _rule("vital", "sbp", itemid=CUFF),
     _rule("vital", "sbp_ni", itemid=CUFF),
     _rule("chart_extra", "positive_end_expiratory_pressure", itemid=PRESSURE),
@@ -138,7 +139,7 @@ TABLES = {
     ],
     "nursecharting": [
         (1, minute, minute, "Vital Signs", "Pulse", "Rate", text)
-        for minute, text in [(10, "60"), (10, "80."), (40, "100"), (50, "90\n"), (-1, "90"), (1500, "90")]
+        for minute, text in zip([10, 10, 40, 50, -1, 1500], ["60", "80.", "100", "90\n", "9", "9"])
     ],
     "unit_treatments": [
         (1, "HEP (IV) drip", "No", -120, None, -1),
