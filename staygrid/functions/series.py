@@ -2,49 +2,43 @@
 
 A series is built from `cells`, a variable's measured (bin, mean, n) in bin order, or null if it
 was never measured. Each cell expands into one run, so the logic runs per reading, not per bin.
+The builders take and return SQL text, which nests inside lambda expressions without ceremony.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staygrid.functions.numbers import flush_tiny
-
+from staygrid.functions.numbers import NEGLIGIBLE
 
-def densify(
-    cells: Column, n_bins: Column, value: Callable[[Column], Column], blank: float | None
-) -> Column:
-    """The `value` of the cell in measured bins, and `blank` in the others."""
-    gap = F.lit(blank).cast("double")
 
-    def run(cell: Column, length: Column) -> Column:
-        measured = F.array_repeat(value(cell).cast("double"), F.least(length, F.lit(1)))
-        return F.concat(measured, F.array_repeat(gap, length - 1))
+def densify(cells: str, n_bins: str, value: str, blank: str) -> str:
+    """`value`, an expression of the `cell`, in measured bins, and `blank` in the others."""
+    length, gap = _run_length(cells, n_bins), f"double({blank})"
+    measured = f"array_repeat(double({value}), least({length}, 1))"
+    return _from_runs(cells, n_bins, gap, f"concat({measured}, array_repeat({gap}, {length} - 1))")
 
-    return _from_runs(cells, n_bins, gap, run)
 
-
-def forward_fill(cells: Column, n_bins: Column, lead_in: Column) -> Column:
+def forward_fill(cells: str, n_bins: str, lead_in: str = "0D") -> str:
     """Each mean held until the next one, however long that is; `lead_in` before the first."""
-    return _from_runs(cells, n_bins, lead_in, lambda cell, n: F.array_repeat(cell["mean"], n))
+    run = f"array_repeat(cell.mean, {_run_length(cells, n_bins)})"
+    return _from_runs(cells, n_bins, lead_in, run)
 
 
-def impute(cells: Column, n_bins: Column) -> Column:
+def impute(cells: str, n_bins: str) -> str:
     """Forward filling that starts from the mean of all measured bins, or from 0 without any."""
-    total = F.aggregate(cells["mean"], F.lit(0.0), lambda so_far, mean: so_far + mean)
-    return forward_fill(cells, n_bins, F.zeroifnull(flush_tiny(total / F.array_size(cells))))
+    mean = f"aggregate({cells}.mean, 0D, (total, one) -> total + one) / array_size({cells})"
+    return forward_fill(cells, n_bins, f"if(abs({mean}) >= {NEGLIGIBLE}, {mean}, 0D)")
+
 
+def _run_length(cells: str, n_bins: str) -> str:
+    """The bins from the cell up to the next one or the end; not positive past the end."""
+    return f"(least(get({cells}, at + 1).bin, {n_bins}) - cell.bin)"
 
-def _from_runs(
-    cells: Column, n_bins: Column, lead_in: Column, run: Callable[[Column, Column], Column]
-) -> Column:
-    def start_of(index: Column | int) -> Column:
-        return F.least(F.get(cells, index)["bin"], n_bins)
 
-    runs = F.flatten(F.transform(cells, lambda cell, at: run(cell, start_of(at + 1) - cell["bin"])))
-    measured = F.concat(F.array_repeat(lead_in, start_of(0)), runs)
-    return F.when(F.isnotnull(cells), measured).otherwise(F.array_repeat(lead_in, n_bins))
+def _from_runs(cells: str, n_bins: str, lead_in: str, run: str) -> str:
+    before = f"array_repeat({lead_in}, least({cells}[0].bin, {n_bins}))"
+    runs = f"flatten(transform({cells}, (cell, at) -> {run}))"
+    return f"if({cells} IS NULL, array_repeat({lead_in}, {n_bins}), concat({before}, {runs}))"
 
 
 def fit_length(matrix: Column, length: Column, padding: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from staygrid.models.training import Block, feature_values
+from staygrid.models.training import Batches, Block, feature_values
 from staygrid.models.trees import N_CODES, PLACE_BITS, Grower, Nodes, cells, descend, locate
 
 # `part` is the node at which a task took over, or 0 for the nodes that were split by a job.
@@ -18,8 +18,6 @@ NODE_SCHEMA = pa.schema(
 # Quantiles are summed as whole numbers of this step, so the order of summing cannot matter.
 CUT_STEP = 2.0**-12
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def by_forest(nodes: pa.Table, forests: Iterable[int]) -> dict[int, tuple[Nodes, Nodes]]:
     """Each forest's branching nodes and its leaves, in the order of their ids."""

@@ -31,10 +31,9 @@ def rank_features(
     return table.withColumn("place", F.row_number().over(order))
 
 
-def coefficient_table(spark: SparkSession, logistic: LogisticModel, task: TaskSpec) -> DataFrame:
+def coefficient_table(spark: SparkSession, model: LogisticModel, task: TaskSpec) -> DataFrame:
     """Each feature and bin's coefficient, and the intercept in bin -1; null without a fit."""
     inputs = [*product(FEATURES, range(task.observed)), ("intercept", -1)]
-    model = logistic.fitted
-    values = [*model.coefficients.toArray(), model.intercept] if model else [None] * len(inputs)
+    values = [*model.coefficients, model.intercept] if model.learned else [None] * len(inputs)
     rows = ((*where, value) for where, value in zip(inputs, values, strict=True))
     return constant_table(spark, rows, feature="string", bin="int", coefficient="double")

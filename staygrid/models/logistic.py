@@ -1,7 +1,8 @@
-"""Class-balanced logistic regression.
+"""Class-balanced logistic regression, for many models on the same passes over the data.
 
-A single model is fitted by Spark ML. Cross-validation is not: every fit there makes its own hundred
-or so passes over the data, whereas here all folds and candidates advance on the same passes.
+Each step is one Spark job that sums the loss and gradient of every unfinished model. With Spark ML,
+each fold and candidate would make its own several hundred passes; a search of 15 candidates in five
+folds takes some 100 passes here in all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,14 +12,11 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staygrid.models.quasi_newton import elastic_net_search, minimise_together
+from staygrid.models.quasi_newton import Search, elastic_net_search, minimise_together
 from staygrid.models.training import (
-    HELD_OUT_SCHEMA,
+    Batches,
     Block,
     TrainingSet,
     feature_values,
@@ -28,41 +26,41 @@ from staygrid.models.training import (
 from staygrid.storage.location import Location
 from staygrid.storage.tables import Version, publish
 
-# A cross-validation fit has converged when no slope of its mean loss is steeper than this.
+# A fit has converged when no slope of its mean loss and penalty is steeper than this.
 GRADIENT_TOLERANCE = 5e-5
 
+# Log odds that give a probability of exactly 0 or 1.
+_CERTAIN = 1000.0
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model or, if training had no two classes to tell apart, a `constant` probability."""
+    coefficients: np.ndarray
+    intercept: float
+    # False if training had no two classes to tell apart, so that the model is a constant.
+    learned: bool = True
 
-    fitted: LogisticRegressionModel | None = None
-    constant: float | None = None
+    @classmethod
+    def constant(cls, class_sizes: np.ndarray) -> "LogisticModel":
+        """Predicts the only label that training had, or one half if it had no stays at all."""
+        return cls(np.zeros(1), _CERTAIN * float(np.sign(class_sizes[1] - class_sizes[0])), False)
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        kept = [name for name in vectors.columns if name != "features"]
-        if self.fitted is None:
-            return vectors.select(*kept, F.lit(self.constant).alias("score"))
-        scored = self.fitted.transform(vectors.withColumn("features", array_to_vector("features")))
-        return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+        schema = vectors.drop("features").selectExpr("*", "0D AS score").schema
+        return vectors.mapInArrow(partial(_score, self.coefficients, self.intercept), schema)
 
     def importances(self, n_inputs: int) -> list[float]:
         """The size of each input's coefficient."""
-        return abs(self.fitted.coefficients.toArray()).tolist() if self.fitted else [0.0] * n_inputs
+        return abs(np.broadcast_to(self.coefficients, n_inputs)).tolist()
 
     def save(self, folder: Location) -> None:
-        def write(files: Location) -> dict:
-            if self.fitted:
-                self.fitted.save(files.path)
-            return {"model": "logistic", "constant": self.constant}
-
-        publish(folder, write)
+        weights = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
+        publish(folder, lambda _: {"model": "logistic", "learned": self.learned, **weights})
 
     @classmethod
     def load(cls, saved: Version) -> "LogisticModel":
-        if saved.record["constant"] is None:
-            return cls(LogisticRegressionModel.load(saved.files.path))
-        return cls(constant=saved.record["constant"])
+        record = saved.record
+        return cls(np.array(record["coefficients"]), record["intercept"], record["learned"])
 
 
 @dataclass(frozen=True)
@@ -77,65 +75,67 @@ class Logistic:
     max_iterations: int = 1000
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        if not training.class_sizes().all():
-            return LogisticModel(constant=_only_label(training.class_sizes()))
-        weighted = training.rows.select(
-            "label",
-            F.get(F.lit(training.class_weights().tolist()), "label").alias("weight"),
-            array_to_vector("features").alias("features"),
-        )
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=self._penalty(training.n_stays),
-            elasticNetParam=self.l1_ratio,
-            standardization=False,
-            maxIter=self.max_iterations,
-        )
-        return LogisticModel(estimator.fit(weighted))
+        return fit_together(training, [(self, None)])[0]
 
     @staticmethod
     def held_out_scores(training: TrainingSet, candidates: Sequence["Logistic"]) -> DataFrame:
         """Each stay's score from each candidate, as fitted on the other folds."""
-        sizes = {fold: training.class_sizes(fold) for fold in training.folds}
-        searches = {
-            (at, fold): candidate._search(training.n_inputs, sizes[fold].sum())
-            for (at, candidate), fold in product(enumerate(candidates), sizes)
-            if sizes[fold].all()
-        }
-
-        def evaluate(points: dict) -> dict:
-            folds = np.array([fold for _, fold in points])
-            weights = np.array([training.class_weights(f) / sizes[f].sum() for f in folds]).T
-            sums = training.total(partial(_losses, np.array([*points.values()]).T, folds, weights))
-            return {key: (column[0], column[1:]) for key, column in zip(points, sums.T)}
-
-        fitted = minimise_together(searches, evaluate)
-        score = partial(_score, fitted, len(candidates), sizes)
-        return training.rows.mapInArrow(score, HELD_OUT_SCHEMA)
-
-    def _penalty(self, n_stays: int) -> float:
-        """The penalty's weight beside the mean, rather than c times the sum, of the losses."""
-        return 1 / (self.c * n_stays)
-
-    def _search(self, n_inputs: int, n_stays: int):
-        penalties = np.append(np.full(n_inputs, self._penalty(n_stays)), 0)
+        models = fit_together(training, list(product(candidates, training.folds)))
+        keys = product(range(len(candidates)), training.folds)
+        weights = {key: (model.coefficients, model.intercept) for key, model in zip(keys, models)}
+        schema = "candidate long, fold long, stay_id long, label long, score double"
+        return training.rows.mapInArrow(partial(_score_held_out, weights), schema)
+
+    def search(self, n_inputs: int, n_stays: int) -> Search:
+        """The search for the objective divided by c * n_stays. The intercept comes last."""
+        penalties = np.append(np.full(n_inputs, 1 / (self.c * n_stays)), 0)
         l1, l2 = self.l1_ratio * penalties, (1 - self.l1_ratio) * penalties
         return elastic_net_search(l1, l2, self.max_iterations, GRADIENT_TOLERANCE)
 
 
-def _only_label(class_sizes: np.ndarray) -> float:
-    """What to predict from one class: its label. From no stays at all: one half."""
-    return float(class_sizes[1] > 0) if class_sizes.any() else 0.5
+def fit_together(
+    training: TrainingSet, fits: Sequence[tuple[Logistic, int | None]]
+) -> list[LogisticModel]:
+    """One model for each pair of settings and a fold to leave out, or None for no fold."""
+    sizes = [training.class_sizes(fold) for _, fold in fits]
+    left_out = np.array([-1 if fold is None else fold for _, fold in fits])
+    searches = {
+        at: settings.search(training.n_inputs, sizes[at].sum())
+        for at, (settings, _) in enumerate(fits)
+        if sizes[at].all()
+    }
+    # The searches work on centred features. The intercept is free, so that leaves the minimum
+    # where it is, but it halves the number of passes.
+    centre = training.total(_feature_sums) / training.n_stays if searches else None
+
+    def uncentred(point: np.ndarray) -> np.ndarray:
+        return np.append(point[:-1], point[-1] - centre @ point[:-1])
+
+    def evaluate(points: dict) -> dict:
+        class_shares = np.array([0.5 / sizes[at] for at in points]).T
+        models = np.array([uncentred(point) for point in points.values()]).T
+        sums = training.total(partial(_losses, models, left_out[list(points)], class_shares))
+        sums[1:-1] -= np.outer(centre, sums[-1])
+        return {at: (column[0], column[1:]) for at, column in zip(points, sums.T)}
+
+    found = {at: uncentred(point) for at, point in minimise_together(searches, evaluate).items()}
+    models = {at: LogisticModel(point[:-1], float(point[-1])) for at, point in found.items()}
+    return [models.get(at) or LogisticModel.constant(sizes[at]) for at in range(len(fits))]
+
+
+def _feature_sums(blocks: Iterator[Block]) -> np.ndarray:
+    return sum(block.values.sum(axis=0, dtype=np.float64) for block in blocks)
 
 
 def _losses(
-    models: np.ndarray, folds: np.ndarray, class_weights: np.ndarray, blocks: Iterator[Block]
+    models: np.ndarray, left_out: np.ndarray, class_shares: np.ndarray, blocks: Iterator[Block]
 ) -> np.ndarray:
-    """Per model, a column of its loss and gradient outside its fold. The intercept comes last."""
-    sums, coefficients = np.zeros((len(models) + 1, len(folds))), models[:-1].astype(np.float32)
+    """Per model, a column of its loss and gradient over the stays outside its left-out fold."""
+    sums = np.zeros((len(models) + 1, len(left_out)))
+    coefficients, intercepts = models[:-1].astype(np.float32), models[-1]
     for block in blocks:
-        labels, log_odds = block.labels[:, None], block.values @ coefficients + models[-1]
-        weights = class_weights[block.labels] * (block.folds[:, None] != folds)
+        labels, log_odds = block.labels[:, None], block.values @ coefficients + intercepts
+        weights = class_shares[block.labels] * (block.folds[:, None] != left_out)
         errors = weights * (sigmoid(log_odds) - labels)
         sums[0] += (weights * log_losses(log_odds, labels)).sum(axis=0)
         sums[1:-1] += (errors.T.astype(np.float32) @ block.values).T
@@ -143,19 +143,28 @@ def _losses(
     return sums
 
 
-def _score(
-    fitted: dict, n_candidates: int, sizes: dict, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _probabilities(values: np.ndarray, coefficients: np.ndarray, intercept: float) -> np.ndarray:
+    # Unlike a matrix product, this sums every row alike, so equal rows get equal scores.
+    return sigmoid((values * coefficients).sum(axis=1) + intercept)
+
+
+def _score(coefficients: np.ndarray, intercept: float, batches: Batches) -> Batches:
+    for batch in batches:
+        scores = _probabilities(feature_values(batch, np.float64), coefficients, intercept)
+        yield batch.drop_columns("features").append_column("score", pa.array(scores))
+
+
+def _score_held_out(weights: dict, batches: Batches) -> Batches:
     for batch in batches:
         block = Block.of(batch, feature_values(batch))
-        scores = np.empty((n_candidates, len(block.ids)))
-        for fold in np.unique(block.folds):
-            rows = block.folds == fold
-            if (0, fold) in fitted:
-                models = np.array([fitted[at, fold] for at in range(n_candidates)])
-                scores[:, rows] = sigmoid(models[:, :-1] @ block.values[rows].T + models[:, -1:])
-            else:
-                scores[:, rows] = _only_label(sizes[fold])
-        stays = {"fold": block.folds, "stay_id": block.ids, "label": block.labels}
-        for at, column in enumerate(scores):
-            yield pa.record_batch({"candidate": np.full(len(column), at), **stays, "score": column})
+        for (candidate, fold), model in weights.items():
+            rows = np.flatnonzero(block.folds == fold)
+            yield pa.record_batch(
+                {
+                    "candidate": np.full_like(rows, candidate),
+                    "fold": block.folds[rows],
+                    "stay_id": block.ids[rows],
+                    "label": block.labels[rows],
+                    "score": _probabilities(block.values[rows], *model),
+                }
+            )

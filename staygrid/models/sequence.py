@@ -25,8 +25,6 @@ from staygrid.models.transfer import INTERVAL_COLUMNS, unseen_populations
 from staygrid.session import checkpoint
 from staygrid.storage.tables import write_report, write_table
 
-CELLS_PER_PARTITION = 2_000_000
-
 
 @dataclass(frozen=True)
 class FoldFit:
@@ -78,7 +76,7 @@ def sequence_study(
     spark = centre.workspace.spark
     vectors = training_stays(centre.vectors(task))
     keys = ["population", "fold"]
-    with TrainingSet(vectors, schedule.n_folds, CELLS_PER_PARTITION) as training:
+    with TrainingSet(vectors, schedule.n_folds) as training:
         fits = train_folds(training, net, schedule)
         held_out = training.rows.withColumn("population", F.lit("held_out"))
         scores = checkpoint(score_sequences(held_out, net, fits))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from staygrid.models.networks import SequenceNet
-from staygrid.models.training import Block, feature_values, log_losses, sigmoid
+from staygrid.models.training import Batches, Block, feature_values, log_losses, sigmoid
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ def train_partition(
 
 
 def score_partition(
-    net: SequenceNet, weights: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    net: SequenceNet, weights: Mapping[int, np.ndarray], batches: Batches
+) -> Batches:
     """Replace `features` by the `score` that the network of the row's `fold` gives it."""
     for batch in batches:
         inputs, folds = _sequences(feature_values(batch), net), batch["fold"].to_numpy()

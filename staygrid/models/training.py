@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from staygrid.operators.sampling import assign_folds
 
 N_FOLDS = 5
-CELLS_PER_PARTITION = 4_000_000
+CELLS_PER_PARTITION = 2_000_000
 
-# Held-out scores: `candidate` is the position of the settings that the model was fitted with.
-HELD_OUT_SCHEMA = "candidate long, fold long, stay_id long, label long, score double"
+# The most partial sums that are added in one place.
+FAN_IN = 64
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def training_stays(vectors: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def held_back_stays(vectors: DataFrame) -> DataFrame:
     return vectors.where("split = 'test'")
 
 
-def feature_values(batch: pa.RecordBatch) -> np.ndarray:
+def feature_values(batch: pa.RecordBatch, precision: type = np.float32) -> np.ndarray:
     """The `features` of a batch as a (stay, feature) array."""
-    return batch["features"].flatten().to_numpy().astype(np.float32).reshape(batch.num_rows, -1)
+    return batch["features"].flatten().to_numpy().astype(precision).reshape(batch.num_rows, -1)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -57,7 +59,7 @@ class Block(NamedTuple):
         return cls(*keys, values)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Batches) -> Batches:
     for batch in batches:
         block = Block.of(batch, feature_values(batch))
         yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
@@ -89,8 +91,9 @@ class TrainingSet:
         self.n_inputs = folded.select(F.size("features")).first()[0] if sizes else 0
         self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
         # The layout depends on the data alone, so a fit repeats on a cluster of any size.
-        partitions = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
-        self.rows = folded.repartition(partitions, "stay_id").sortWithinPartitions("stay_id")
+        self._n_partitions = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
+        spread = folded.repartition(self._n_partitions, "stay_id")
+        self.rows = spread.sortWithinPartitions("stay_id")
 
     def __enter__(self) -> "TrainingSet":
         self.rows.persist()
@@ -113,7 +116,8 @@ class TrainingSet:
     def total(self, measure: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
         """One pass over the stays: the sum of a fixed-size `measure` of each partition."""
         parts = self._blocks.mapPartitions(lambda packed: [measure(map(_unpack, packed))])
-        return parts.treeReduce(np.add)
+        depth = math.ceil(math.log(self._n_partitions, FAN_IN))
+        return parts.treeReduce(np.add, max(1, depth))
 
     @cached_property
     def _blocks(self) -> RDD:

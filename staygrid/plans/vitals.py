@@ -4,11 +4,7 @@
 bins of the matrix, with unchanged values.
 """
 
-from collections.abc import Callable
-from itertools import starmap
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.series import densify, forward_fill, impute
@@ -17,13 +13,15 @@ from staygrid.operators.aggregates import unpivot_readings
 from staygrid.operators.cleaning import zscore
 from staygrid.operators.grid import gather_cells
 
-ToSeries = Callable[[Column, Column], Column]
+# Inside the matrix expression: one variable's cells, and the stay's number of bins.
+_OWN = ("own", "(max_bin + 1)")
+_PRESENCE = densify(*_OWN, "1", blank="0")
 
 
 def raw_matrix(binned: DataFrame, cultures: DataFrame | None, stays: DataFrame) -> DataFrame:
     """Add `matrix` with means and counts in their own units: null and 0 where a bin is empty."""
-    values = _cell_field("mean", None)
-    return _matrix(binned, cultures, stays, means=values, counts=_cell_field("n", 0), lasts=values)
+    values, counts = densify(*_OWN, "cell.mean", blank="NULL"), densify(*_OWN, "cell.n", blank="0")
+    return _matrix(binned, cultures, stays, {"_mean": values, "_count": counts, "_last": values})
 
 
 def imputed_matrix(
@@ -38,46 +36,24 @@ def imputed_matrix(
     An empty bin takes the stay's latest earlier value. Before the first value it takes the stay's
     mean, or 0 if `leading_gaps` is 'zero'. Culture findings are never carried forward.
     """
-    means = impute if leading_gaps == "stay_mean" else _forward_from_zero
-    scores = zscore(binned, stats)
-    return _matrix(scores, cultures, stays, means, _presence, lasts=_cell_field("mean", 0))
-
-
-def _cell_field(name: str, blank: float | None) -> ToSeries:
-    return lambda cells, n_bins: densify(cells, n_bins, itemgetter(name), blank)
-
-
-def _presence(cells: Column, n_bins: Column) -> Column:
-    return densify(cells, n_bins, lambda _: F.lit(1), 0)
-
-
-def _forward_from_zero(cells: Column, n_bins: Column) -> Column:
-    return forward_fill(cells, n_bins, F.lit(0.0))
+    fill = impute if leading_gaps == "stay_mean" else forward_fill
+    series = {"_mean": fill(*_OWN), "_last": densify(*_OWN, "cell.mean", blank="0")}
+    return _matrix(zscore(binned, stats), cultures, stays, series)
 
 
 def _matrix(
-    binned: DataFrame,
-    cultures: DataFrame | None,
-    stays: DataFrame,
-    means: ToSeries,
-    counts: ToSeries,
-    lasts: ToSeries,
+    binned: DataFrame, cultures: DataFrame | None, stays: DataFrame, series: dict[str, str]
 ) -> DataFrame:
+    """`series` says how the columns of each suffix are built; all others are presence masks."""
     if cultures is not None:
         binned = binned.unionByName(_culture_cells(cultures))
-    makers = {"_mean": means, "_count": counts, "_last": lasts, "_mask": _presence, "": _presence}
-    slots = [name for names, _ in VITAL_BLOCKS for name in names]
-    n_bins = F.expr("max_bin + 1")
-
-    def block(names: tuple[str, ...], suffixes: tuple[str, ...]) -> Column:
-        def series(cells: Column) -> Column:
-            return F.array(*(makers[suffix](cells, n_bins) for suffix in suffixes))
-
-        members = F.slice("cells", slots.index(names[0]) + 1, len(names))
-        return F.flatten(F.transform(members, series))
-
-    matrix = F.concat(*starmap(block, VITAL_BLOCKS))
-    return gather_cells(binned, stays, slots).withColumn("matrix", matrix).drop("cells")
+    slots, blocks = [], []
+    for names, suffixes in VITAL_BLOCKS:
+        members = f"slice(cells, {len(slots) + 1}, {len(names)})"
+        columns = ", ".join(series.get(suffix, _PRESENCE) for suffix in suffixes)
+        blocks.append(F.expr(f"flatten(transform({members}, own -> array({columns})))"))
+        slots += names
+    return gather_cells(binned, stays, slots).withColumn("matrix", F.concat(*blocks)).drop("cells")
 
 
 def _culture_cells(cultures: DataFrame) -> DataFrame:

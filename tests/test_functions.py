@@ -66,12 +66,12 @@ def test_listed_values_need_no_escaping(spark):
 @pytest.mark.parametrize("n_bins", [1, 2, 5])
 def test_gaps_take_the_last_value_and_leading_gaps_the_whole_stays_mean(spark, n_bins):
     stays = [[(1, 2.0, 1), (3, 6.0, 9)], None]
-    filled = apply(spark, impute(F.col("x"), F.lit(n_bins)), CELLS, stays)
+    filled = apply(spark, F.expr(impute("x", str(n_bins))), CELLS, stays)
     assert filled == [[4, 2, 2, 6, 6][:n_bins], [0] * n_bins]
 
 
 def test_unmeasured_bins_are_blank(spark):
-    counts = densify(F.col("x"), F.lit(4), lambda cell: cell["n"], None)
+    counts = F.expr(densify("x", "4", "cell.n", blank="NULL"))
     assert apply(spark, counts, CELLS, [[(1, 2.0, 7), (9, 6.0, 1)]]) == [[None, 7, None, None]]
 
 

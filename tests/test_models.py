@@ -2,6 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from staygrid.models.baselines import cross_validate, load_model
 from staygrid.models.forest import Forest, apply_forests, grow_forests
@@ -59,6 +62,18 @@ def test_a_single_logistic_fit_reaches_the_minimum(training, vectors):
     assert model.importances(12)[11] == 0
 
 
+def test_the_logistic_baseline_agrees_with_spark_ml(training, vectors):
+    weighted = vectors.withColumns(
+        {
+            "weight": F.get(F.lit(training.class_weights().tolist()), "label"),
+            "features": array_to_vector("features"),
+        }
+    )
+    estimator = LogisticRegression(weightCol="weight", regParam=1 / 400, standardization=False)
+    expected = estimator.fit(weighted.coalesce(1)).coefficients.toArray()
+    np.testing.assert_allclose(Logistic().fit(training).coefficients, expected, atol=0.01)
+
+
 def test_fits_that_share_passes_each_reach_their_own_minimum(training):
     candidates = [Logistic(), Logistic(c=0.05, l1_ratio=1.0)]
     held_out = cross_validate(training, candidates)
