@@ -6,9 +6,10 @@ from dataclasses import fields
 
 from staygrid.catalog import all_queries
 from staygrid.config import EXTRACT_CHOICES, ExtractConfig
-from staygrid.plans.extract import extract
+from staygrid.plans.extract import Extract, extract, output_store
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.session import build_session
+from staygrid.storage.tables import latest_version
 from staygrid.workspace import WORKSPACE_SETTING, Workspace
 
 
@@ -70,7 +71,9 @@ def _run_extraction(given: argparse.Namespace) -> None:
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)
     else:
         extract(workspace, config, given.force)
-        print("Wrote the tables under", (workspace.output / config.source / config.exit_point).path)
+        folder = output_store(workspace, open_source(workspace, config)).folder
+        for name in Extract._fields:
+            print(f"{name}: {latest_version(folder / name).files.path}")
 
 
 if __name__ == "__main__":

@@ -9,11 +9,13 @@ from staygrid.functions.times import days_between, in_period_flag, time_bin
 from staygrid.layout import CHRONIC_GROUPS, COMORBIDITIES, PEEP, PEEP_VARIABLES, VASOPRESSORS
 from staygrid.operators.joins import least_after
 from staygrid.operators.rules import has_item
-from staygrid.operators.sets import union_ids, union_tagged
+from staygrid.operators.sets import union_events, union_ids, union_tagged
 from staygrid.sources.rules import RuleBook
 
 READMISSION_DAYS = 30
 
+_LOWEST_ID = -(2**63)
+
 COHORT_COLUMNS = tuple(
     """
     stay_id subject_id hadm_id gender age race hospital_expire_flag hospstay_seq los_icu admittime
@@ -55,17 +57,13 @@ def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractCon
 
 
 def flag_readmission(icustays: DataFrame) -> DataFrame:
-    """Each stay's next stay: of the patient's stays that start after it, the first to end.
+    """Each stay's next stay: of the patient's others that start after it, the first to end.
 
     `returned_30` says whether that was within 30 days. `readmission_30`, the flag of the static
     table, also requires the next stay to have the greater id.
     """
-    later_stays = icustays.where("icu_outtime IS NOT NULL").selectExpr(
-        "subject_id", "icu_intime AS moment", "struct(icu_outtime, stay_id, icu_intime) AS next"
-    )
-    discharges = icustays.selectExpr("stay_id", "subject_id", "icu_outtime AS moment")
     returned = F.expr(f"next.icu_intime - moment <= INTERVAL {READMISSION_DAYS} DAYS")
-    return least_after(discharges, later_stays, "subject_id", "moment", "next").select(
+    return _next_stays(icustays).select(
         "stay_id",
         "subject_id",
         F.col("next.stay_id").alias("next_stay_id"),
@@ -75,6 +73,31 @@ def flag_readmission(icustays: DataFrame) -> DataFrame:
     )
 
 
+def _next_stays(icustays: DataFrame) -> DataFrame:
+    """Each stay's discharge, `moment`, with the (icu_outtime, stay_id, icu_intime) of its `next`.
+
+    A reversed stay, one that ends before it starts, may find itself. Its true next stay then ranks
+    after it, so it looks again, among candidates in which reversed stays stand at their own rank.
+    """
+    stays = icustays.selectExpr(
+        "*",
+        "struct(icu_outtime, stay_id, icu_intime) AS stay",
+        "(icu_outtime < icu_intime) IS TRUE AS reversed",
+    )
+    at_start = ("subject_id", "icu_intime AS moment", f"{_LOWEST_ID}L AS tie")
+    at_end = ("subject_id", "icu_outtime AS moment", f"if(reversed, stay_id, {_LOWEST_ID}L) AS tie")
+    ended = stays.where("icu_outtime IS NOT NULL")
+    candidates = union_events(
+        [
+            ended.selectExpr(*at_start, "stay AS next", "if(reversed, NULL, stay) AS second_look"),
+            ended.where("reversed").selectExpr(*at_end, "stay AS second_look"),
+        ]
+    )
+    discharges = stays.selectExpr("stay_id", *at_end)
+    found = least_after(discharges, candidates, "subject_id", ["moment", "tie"])
+    return found.withColumn("next", F.expr("if(next.stay_id = stay_id, second_look, next)"))
+
+
 def static_table(stays: DataFrame, icustays: DataFrame) -> DataFrame:
     """The cohort's facts, its readmissions judged over all stays, and its comorbidities."""
     readmissions = flag_readmission(icustays).select("stay_id", "readmission_30")
@@ -118,5 +141,5 @@ def disease_groups(
 def _stays_with_result(icustays: DataFrame, results: DataFrame) -> DataFrame:
     """The stays whose patient's first result since ICU admission came before discharge."""
     times = results.select("subject_id", F.col("charttime").alias("icu_intime"), "charttime")
-    first = least_after(icustays, times, "subject_id", "icu_intime", "charttime", inclusive=True)
+    first = least_after(icustays, times, "subject_id", ["icu_intime"], inclusive=True)
     return first.where(F.col("charttime") <= F.col("icu_outtime"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from staygrid.functions.categories import recode
 from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric
 from staygrid.functions.times import time_bin
-from staygrid.layout import CULTURE_FINDINGS
 from staygrid.operators.aggregates import bin_last, pivot_avg
 from staygrid.operators.joins import events_in_stay, reduce_in_stay
 from staygrid.operators.rules import filter_valid, has_item
@@ -94,13 +93,16 @@ def culture_bins(
 ) -> DataFrame:
     """The last site and findings of each bin that has a microbiology row."""
     sites = rules.of_kind("specimen_site").targets_by_code()
-    cultures = labevents.where(F.col("spec_type_desc").isNotNull()).select(
-        "subject_id",
-        "charttime",
-        recode(F.col("spec_type_desc"), sites).alias("site"),
-        as_flag(F.col("test_name").contains("SCREEN")).alias("screen"),
-        as_flag(F.col("org_name") != "NEGATIVE").alias("positive_culture"),
-        as_flag(F.col("interpretation").isNotNull()).alias("has_sensitivity"),
+    findings = {
+        "site": recode(F.col("spec_type_desc"), sites),
+        "screen": as_flag(F.col("test_name").contains("SCREEN")),
+        "positive_culture": as_flag(F.col("org_name") != "NEGATIVE"),
+        "has_sensitivity": as_flag(F.isnotnull("interpretation")),
+    }
+    cultures = (
+        labevents.where("spec_type_desc IS NOT NULL")
+        .groupBy("subject_id", "charttime")
+        .agg(*(F.max(finding).alias(name) for name, finding in findings.items()))
     )
     placed = events_in_stay(cultures, stays, "subject_id").withColumn("bin", chart_bin(bin_hours))
-    return bin_last(placed, "charttime", ["site", *CULTURE_FINDINGS])
+    return bin_last(placed, "charttime", list(findings))

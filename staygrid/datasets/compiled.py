@@ -51,7 +51,8 @@ class TaskData:
 
     def statistics(self) -> DataFrame:
         """The statistics that scale the features, fitted and saved first if need be."""
-        self.save_stages()
+        self.source.save("stays")
+        self.source.save("bins", "intervals")
         return statistics_for(self.workspace, self.source).table()
 
     def compile(self) -> "TaskData":

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from staygrid.operators.sampling import assign_folds
 
 N_FOLDS = 5
+
+# Partitions are small while they are few, and grow to this many times that size as they multiply.
 CELLS_PER_PARTITION = 2_000_000
+PARTITION_GROWTH = 16
 
 # The most partial sums that are added in one place.
 FAN_IN = 64
@@ -91,7 +94,8 @@ class TrainingSet:
         self.n_inputs = folded.select(F.size("features")).first()[0] if sizes else 0
         self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
         # The layout depends on the data alone, so a fit repeats on a cluster of any size.
-        self._n_partitions = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
+        small = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
+        self._n_partitions = max(min(small, FAN_IN), small // PARTITION_GROWTH)
         spread = folded.repartition(self._n_partitions, "stay_id")
         self.rows = spread.sortWithinPartitions("stay_id")
 

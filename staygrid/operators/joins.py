@@ -6,7 +6,7 @@ spread such a stay over many tasks. Since the wider key is of no use to the aggr
 follows, adaptive execution also stays free to split any partition that is still too large.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -97,24 +97,26 @@ def least_after(
     probes: DataFrame,
     candidates: DataFrame,
     key: str,
-    time: str,
-    value: str,
+    moment: Sequence[str],
     inclusive: bool = False,
 ) -> DataFrame:
-    """Forward as-of join: give each probe the least `value` among its key's later candidates.
+    """Forward as-of join: give each probe the least values among its key's later candidates.
 
-    Both frames have the columns `key` and `time`. No pairs are formed: each key's distinct times
-    are swept from last to first, a day to a task. `inclusive` also admits an equal time.
+    Both frames have `key` and the `moment` columns: a timestamp, then any tie-breakers. The other
+    columns of `candidates` are the values. No pairs are formed: each key's distinct moments are
+    swept from last to first, a day to a task. `inclusive` also admits an equal moment.
     """
+    place = [key, *moment]
+    values = [name for name in candidates.columns if name not in place]
     moments = (
-        union_events([probes.select(key, time), candidates.select(key, time, value)])
-        .where(F.col(time).isNotNull())
-        .groupBy(key, time)
-        .agg(F.min(value).alias(value))
+        union_events([probes.select(place), candidates])
+        .where(F.isnotnull(moment[0]))
+        .groupBy(place)
+        .agg(*(F.min(name).alias(name) for name in values))
     )
-    latest_first = -day_number(time)
-    swept = running_least(moments, [key], latest_first, [F.desc(time)], value, inclusive)
-    return probes.join(swept, [key, time], "left")
+    day, latest_first = -day_number(moment[0]), [F.desc(name) for name in moment]
+    swept = running_least(moments, [key], day, latest_first, values, inclusive)
+    return probes.join(swept, place, "left")
 
 
 def flag_exists(stays: DataFrame, events: DataFrame, tests: Mapping[str, Column]) -> DataFrame:

@@ -57,23 +57,24 @@ def running_least(
     groups: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
-    value: str,
+    values: Sequence[str],
     inclusive: bool,
 ) -> DataFrame:
-    """Replace `value` by its least among the earlier rows, and the row itself if `inclusive`."""
+    """Replace each value by its least among the earlier rows, and the row itself if `inclusive`."""
     blocked = rows.withColumn("_block", block)
     keys = [*groups, "_block"]
+    earlier_blocks = _up_to(groups, ["_block"], -1)
     inherited = (
         blocked.groupBy(*keys)
-        .agg(F.min(value).alias(value))
-        .select(*keys, F.min(value).over(_up_to(groups, ["_block"], -1)).alias("_inherited"))
+        .agg(*(F.min(name).alias(name) for name in values))
+        .select(*keys, *(F.min(name).over(earlier_blocks).alias(f"_{name}") for name in values))
     )
     in_block = _up_to(keys, order, Window.currentRow if inclusive else -1)
     return (
-        blocked.withColumn(value, F.min(value).over(in_block))
+        blocked.withColumns({name: F.min(name).over(in_block) for name in values})
         .join(inherited, keys)
-        .withColumn(value, F.least(value, "_inherited"))
-        .drop("_block", "_inherited")
+        .withColumns({name: F.least(name, f"_{name}") for name in values})
+        .select(*rows.columns)
     )
 
 

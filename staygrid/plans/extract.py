@@ -12,12 +12,12 @@ from staygrid.operators.grid import sort_panel, time_grid
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.operators.sets import id_pool_diff
 from staygrid.plans.stages import open_source
-from staygrid.plans.statistics import statistics_for
+from staygrid.plans.statistics import statistics_folder, statistics_for
 from staygrid.plans.vitals import imputed_matrix, raw_matrix
 from staygrid.session import run_together
 from staygrid.sources.adapter import Adapter
 from staygrid.sources.schemas import CLINICAL_TABLES
-from staygrid.storage.tables import StageStore, Version
+from staygrid.storage.tables import StageStore, Version, latest_version, read_table
 from staygrid.workspace import Workspace
 
 
@@ -43,7 +43,9 @@ def extract(
     """
     source = stage_source(workspace, config, force)
     stats = statistics_for(workspace, source) if config.reaches("impute") else None
-    output = _output_store(workspace, source, stats, keep_output)
+    output = output_store(workspace, source, force)
+    if not keep_output and all(output.find(name) is not None for name in Extract._fields):
+        output = output_store(workspace, source, force=True)
     builders = {
         "vital": lambda: vital_table(source, stats),
         "intervention": lambda: intervention_table(source),
@@ -59,6 +61,12 @@ def extract(
     return tables
 
 
+def read_extract(workspace: Workspace, config: ExtractConfig) -> Extract:
+    """The tables that an earlier `extract` wrote for these inputs and settings."""
+    folder = output_store(workspace, open_source(workspace, config)).folder
+    return Extract(*(read_table(folder / name) for name in Extract._fields))
+
+
 def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:
     """Do all of the work on raw rows: save the source stages and the binned readings."""
     for table in CLINICAL_TABLES[config.source]:
@@ -101,17 +109,13 @@ def require_same_stays(tables: dict[str, DataFrame]) -> None:
         raise StayMismatchError(f"{', '.join(tables)} hold different stays: {found}")
 
 
-def _output_store(
-    workspace: Workspace, source: Adapter, stats: Version | None, keep_finished: bool
-) -> StageStore:
-    """Where the three tables go. Those of a stopped run are kept, and the rest is added."""
+def output_store(workspace: Workspace, source: Adapter, force: bool = False) -> StageStore:
+    """Where the three tables go: a folder for these inputs, settings and statistics."""
     config = source.config
-    folder = workspace.output / config.source / config.exit_point
+    stats = config.reaches("impute") and latest_version(statistics_folder(workspace, config))
     scale = stats.record["settings"] if stats else None
     settings = {**source.store.settings, **asdict(config), "statistics": scale}
-    output = StageStore(folder, settings, source.store.force)
-    finished = all(output.find(name) is not None for name in Extract._fields)
-    return StageStore(folder, settings, force=True) if finished and not keep_finished else output
+    return StageStore(workspace.output / config.source / config.exit_point, settings, force)
 
 
 def _with_split(source: Adapter, stays: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, {"stay_id": "bigint"})
 
 
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Exported test predictions, with the labels and scores of whichever tasks they cover."""
+    names = [name.lower() for name in spark.read.csv(path, header=True).columns]
+    numbers = {name: "double" for name in names if name.endswith(("_gt", "_prob"))}
+    declared = SCHEMAS["saved_predictions"] | numbers
+    return scan_csv(spark, path, {name: declared[name] for name in names if name in declared})
+
+
 def load_admissions(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Typed rows of an admissions export, with admit_year and los_days.
 

@@ -37,7 +37,7 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
-        return self._status().isDirectory()
+        return self.exists() and self._status().isDirectory()
 
     def file_size(self) -> int:
         return self._status().getLen()

@@ -1,11 +1,14 @@
+import random
+
 import pytest
 
 from staygrid import ExtractConfig
 from staygrid.centre import queries
 from staygrid.centre.adapter import Centre
+from staygrid.centre.cohort import flag_readmission
 from staygrid.config import ARF_2H, ARF_6H, MORTALITY_24H
 from staygrid.datasets.labels import source_labels
-from tests.support import tuples
+from tests.support import frame, tuples
 from tests.ward import at
 
 
@@ -25,6 +28,20 @@ def test_readmission_is_within_exactly_30_days_and_needs_a_greater_id(spark, war
     assert flags == [(1, 6, 1, 1), (3, 7, 0, 0), (9, 8, 1, 0)]
 
 
+def test_next_stays_equal_a_search_of_all_pairs_even_for_reversed_stays(spark):
+    chance = random.Random(0)
+    times = [None, *(at(hours=10 * step) for step in range(8))]
+    stays = [(n, chance.randrange(60), *chance.choices(times, k=2)) for n in range(400)]
+
+    def next_of(stay, subject, _, end):
+        others = [s for s in stays if s[1] == subject and s[0] != stay and end and all(s[2:])]
+        return min(((out, n) for n, _, start, out in others if start > end), default=(0, None))[1]
+
+    schema = "stay_id long, subject_id long, icu_intime timestamp_ntz, icu_outtime timestamp_ntz"
+    found = tuples(flag_readmission(frame(spark, schema, stays)), "stay_id", "next_stay_id")
+    assert found == [(stay[0], next_of(*stay)) for stay in stays]
+
+
 def test_bins_average_readings_not_entries(centre):
     assert tuples(centre.bins()) == [
         (1, 0, "heart_rate", 85.0, 2),

@@ -9,7 +9,7 @@ from staygrid.datasets.tensors import stay_tensors
 from staygrid.layout import VITAL_COLUMNS
 from staygrid.plans import extract as extraction
 from staygrid.plans.audit import audit_extract
-from staygrid.plans.extract import StayMismatchError, extract, require_same_stays
+from staygrid.plans.extract import StayMismatchError, extract, read_extract, require_same_stays
 from staygrid.plans.panel import combine_sources, hourly_rows
 from staygrid.plans.stages import open_source
 from staygrid.plans.statistics import statistics_for
@@ -62,6 +62,15 @@ def test_a_stopped_run_resumes_without_redoing_its_work(ward_workspace, cleaned,
     assert tuples(resumed.vital.where("stay_id = 1 AND bin = 4"), "heart_rate_mean") == [(391.0,)]
 
 
+def test_a_rerun_writes_a_new_version_and_leaves_the_old_one_readable(ward_workspace, cleaned):
+    extract(ward_workspace, CLEANED)
+    again = read_extract(ward_workspace, CLEANED)
+    assert again.static.inputFiles() != cleaned.static.inputFiles()
+    assert tuples(again.static) == tuples(cleaned.static)
+    with pytest.raises(FileNotFoundError):
+        read_extract(ward_workspace, ExtractConfig(age_min=99))
+
+
 def test_stages_of_changed_inputs_are_not_reused(spark, tmp_path):
     data_dir = write_sources(tmp_path, ward.TABLES)
     open_source(Workspace.open(spark, data_dir), CLEANED).save("stays")

@@ -2,12 +2,16 @@
 
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from staygrid import Workspace
 from staygrid.config import SHOCK_2H
 from staygrid.datasets.compiled import TaskData
+from staygrid.datasets.queries import balanced_resample
+from staygrid.evaluation.curves import ranking_metrics
+from staygrid.evaluation.predictions import to_cases
 from staygrid.models import queries
 from staygrid.models.benchmark import run_benchmark
 from staygrid.models.networks import SequenceNet
@@ -15,9 +19,13 @@ from staygrid.models.sequence import sequence_study
 from staygrid.models.sequence_tasks import Schedule
 from staygrid.models.transfer import compile_both, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
+from staygrid.sources.csv_files import read_predictions
+from staygrid.storage.tables import latest_version
 from tests import ward
 from tests.support import pairwise_auc, tuples, write_sources
 
+KEYS = ["task", "model"]
+
 
 @pytest.fixture(scope="module")
 def results(spark, messy_dir):
@@ -57,6 +65,13 @@ def test_the_saved_models_reproduce_the_test_results(spark, messy_dir, results):
     assert exported.stay_id.tolist() == sorted(predictions.stay_id[predictions.split == "test"])
 
 
+def test_the_exported_file_gives_the_same_metrics(spark, messy_dir, results):
+    export = latest_version(Workspace.open(spark, messy_dir).reports / "test_predictions")
+    cases = to_cases(read_predictions(spark, export.files.path))
+    found = {(row.task, row.model): row.ap for row in ranking_metrics(cases, KEYS).collect()}
+    assert found == pytest.approx({pair: row.test_ap for pair, row in results.items()})
+
+
 def test_the_baselines_transfer_to_the_network(spark, messy_dir, results):
     for row in queries.cross_source_scores(spark, messy_dir).collect():
         assert row.centre_auc == pytest.approx(results[row.task, row.model].test_auc)
@@ -77,6 +92,30 @@ def test_each_folds_auc_is_that_of_its_held_out_scores(spark, messy_dir, shock_d
         assert fold.group_auc.to_numpy() == pytest.approx(pairwise_auc(fold.label, fold.prob))
 
 
+def test_the_elastic_net_meets_the_conditions_of_a_minimum(spark, messy_dir, shock_data):
+    stays = shock_data[0].vectors(SHOCK_2H).toPandas()
+    fitted = queries.elastic_net_coefficients(spark, messy_dir).toPandas().coefficient.to_numpy()
+    inputs, labels = np.c_[np.stack(stays.features), np.ones(len(stays))], stays.label.to_numpy()
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+    slopes = 0.1 * inputs.T @ (weights * (1 / (1 + np.exp(-inputs @ fitted)) - labels))
+    assert slopes[-1] == pytest.approx(0, abs=0.01)
+    slopes, fitted = slopes[:-1] + 0.5 * fitted[:-1], fitted[:-1]
+    assert 0 < np.count_nonzero(fitted) < 200 and abs(slopes).max() < 0.51
+    assert slopes[fitted != 0] == pytest.approx(-0.5 * np.sign(fitted[fitted != 0]), abs=0.01)
+
+
+def test_the_forest_repeats_itself_and_beats_chance(spark, messy_dir, shock_data):
+    first, second = (tuples(queries.shock_forest_model(spark, messy_dir, SHOCK_2H)) for _ in "12")
+    assert first == second
+    assert pairwise_auc(*zip(*((y, prob) for _, y, split, prob in first if split == "test"))) > 0.6
+
+
+def test_resampling_redraws_exactly_the_training_stays(spark, messy_dir):
+    for _, stays in balanced_resample(spark, messy_dir).toPandas().groupby("task"):
+        training = stays.split != "test"
+        assert stays.draws[training].sum() == training.sum() and not stays.draws[~training].any()
+
+
 def test_tuning_tests_only_the_best_candidate(shock_data):
     vectors = shock_data[0].vectors(SHOCK_2H)
     report = tuning_report(vectors, tune(vectors, forest_search(3))).toPandas()
