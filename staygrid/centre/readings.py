@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrid.functions.categories import recode
-from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric
+from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric, round_mean
 from staygrid.functions.times import time_bin
 from staygrid.operators.aggregates import bin_last, pivot_avg
 from staygrid.operators.joins import events_in_stay, reduce_in_stay
@@ -40,7 +40,7 @@ def vital_signs(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> Da
     entries = vital_entries(chartevents, rules)
     return (
         reduce_in_stay(entries, stays, partial(pivot_avg, variables=VITAL_SIGNS))
-        .withColumn("temperature", F.round("temperature", TEMPERATURE_DECIMALS))
+        .withColumn("temperature", round_mean("temperature", TEMPERATURE_DECIMALS))
         .select("stay_id", "icu_intime", "charttime", *VITAL_SIGNS)
     )
 
@@ -65,6 +65,7 @@ def lab_panels(labevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataF
 
 def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """Bedside entries other than vital signs. For 'chart_extra' items the typed text counts."""
+    # An item may have rules of both kinds, so each row offers both of its numbers.
     has_text = has_item(rules.of_kind("chart_extra")) & nan_to_null("valuenum").isNotNull()
     entries = chartevents.withColumns(
         {

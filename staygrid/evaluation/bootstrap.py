@@ -65,10 +65,15 @@ def draw_resamples(
         .selectExpr("resample", f"{position} * {len(sizes)} + group_number AS case_number")
         .join(numbered, "case_number")
     )
+    return Resamples(tuple(groups), repeats, populations, _cumulative_counts(drawn))
+
+
+def _cumulative_counts(drawn: DataFrame) -> DataFrame:
+    """A resample is small, so one plain window gives its running sums and totals."""
     best_first = Window.partitionBy("resample").orderBy(F.desc("score"))
     so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = score_counts(drawn, ["resample"]).withColumns(
+    return score_counts(drawn, ["resample"]).withColumns(
         {
             "running_positives": F.sum("positives").over(so_far),
             "running_negatives": F.sum("negatives").over(so_far),
@@ -76,7 +81,6 @@ def draw_resamples(
             "total_negatives": F.sum("negatives").over(whole),
         }
     )
-    return Resamples(tuple(groups), repeats, populations, counts)
 
 
 def t_quantile(probability: float, degrees: int) -> float:

@@ -29,6 +29,11 @@ def flush_tiny(number: Column) -> Column:
     return F.when(F.abs(number) < NEGLIGIBLE, 0.0).otherwise(number)
 
 
+def round_mean(mean: Column | str, decimals: int) -> Column:
+    """Round halves away from zero, also when the order of summing left a half just short."""
+    return F.round(F.round(mean, 9), decimals)
+
+
 def convert_units(amount: Column, unit: Column, factors: dict[str, float]) -> Column:
     """The amount times its unit's factor; null in any other unit."""
     return F.coalesce(*(F.when(unit == name, amount * factor) for name, factor in factors.items()))

@@ -9,18 +9,40 @@ from staygrid.functions.constants import one_of
 from staygrid.functions.numbers import flush_tiny, nan_to_null
 
 
-def pivot_avg(readings: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """One row per key with any of the variables, and one column with the mean value of each."""
+def _pivot(
+    readings: DataFrame, keys: Sequence[str], variables: Sequence[str], aggregate: str
+) -> DataFrame:
+    """A column per variable with `aggregate`, in which {0} stands for that variable's values.
+
+    Unlike Spark's pivot, this is a single aggregation, and it shuffles one row per key.
+    """
     slots = " ".join(f"WHEN '{name}' THEN {slot}" for slot, name in enumerate(variables))
-    means = (f"avg(if(slot = {at}, value, NULL)) AS {name}" for at, name in enumerate(variables))
+    columns = (
+        F.expr(aggregate.format(f"if(slot = {slot}, value, NULL)") + f" AS {name}")
+        for slot, name in enumerate(variables)
+    )
     return (
         readings.where(one_of("variable", variables))
         .withColumn("slot", F.expr(f"CASE variable {slots} END"))
         .groupBy(*keys)
-        .agg(*map(F.expr, means))
+        .agg(*columns)
     )
 
 
+def pivot_avg(readings: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """One row per key with any of the variables, and one column with the mean value of each."""
+    return _pivot(readings, keys, variables, "avg({0})")
+
+
+def tally_variables(
+    readings: DataFrame, keys: Sequence[str], variables: Sequence[str]
+) -> DataFrame:
+    """The `total` and number `n` of the values per key, for variables that are charted together."""
+    panel = _pivot(readings, keys, variables, "struct(sum({0}) AS total, count({0}) AS n)")
+    tallies = unpivot_readings(panel, keys, variables).select(*keys, "variable", "value.*")
+    return tallies.where("n > 0")
+
+
 def unpivot_readings(panel: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """One (keys, variable, value) row per non-null cell of a panel with a column per variable."""
     cells = panel.unpivot(list(keys), list(variables), "variable", "value")

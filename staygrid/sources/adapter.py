@@ -71,6 +71,11 @@ class Adapter(ABC):
             return {}
         return self.rules.of_kind(f"{self.name}_bound").bounds_by_target()
 
+    @property
+    def uses_cultures(self) -> bool:
+        """Whether the vital table's culture columns are filled."""
+        return True
+
     def save(self, *stages: str) -> None:
         """Save the named stages side by side, skipping those that are already finished."""
         missing = [name for name in dict.fromkeys(stages) if self.store.find(name) is None]
@@ -87,30 +92,6 @@ class Adapter(ABC):
         narrowed.planned["stays"] = self.stays()
         return narrowed.bins().where(one_of("variable", variables))
 
-    def _routes(self, *routes: tuple[list[str], Callable[[], DataFrame]]) -> DataFrame:
-        """Stack the readings of (kinds of rule, reader) routes, leaving out those without rules."""
-        used = [(kinds, read) for kinds, read in routes if self.rules.of_kind(*kinds)]
-        return union_events(read() for _, read in used or routes)
-
-    @abstractmethod
-    def _rules_behind(self, variables: Collection[str]) -> RuleBook:
-        """All rules that have a bearing on the readings of these variables."""
-
-    def _inputs(self, table: str) -> tuple[DataFrame, DataFrame, RuleBook]:
-        """What most extractors take: a source table, the cohort's stays and the rules."""
-        return self.sources.table(table), self.stays(), self.rules
-
-    def _requested(self, cohort: DataFrame) -> DataFrame:
-        """Narrow a cohort to the configured patient group and id list."""
-        if self.config.patient_group != "generic":
-            groups = self.disease_groups()
-            members = groups.where(groups["patient_group"] == self.config.patient_group)
-            cohort = cohort.join(members, "stay_id", "left_semi")
-        if self.config.id_list:
-            listed = read_id_list(self.sources.spark, self.config.id_list).distinct()
-            cohort = cohort.join(listed, "stay_id", "left_semi")
-        return cohort
-
     @abstractmethod
     def stays(self) -> DataFrame:
         """One row per cohort stay, with at least stay_id and max_bin."""
@@ -139,6 +120,26 @@ class Adapter(ABC):
     def intervals(self) -> DataFrame:
         """Treatment intervals with at least stay_id, treatment, start_bin and end_bin."""
 
-    @property
-    def uses_cultures(self) -> bool:
-        return True
+    def _routes(self, *routes: tuple[list[str], Callable[[], DataFrame]]) -> DataFrame:
+        """Stack the readings of (kinds of rule, reader) routes, leaving out those without rules."""
+        used = [(kinds, read) for kinds, read in routes if self.rules.of_kind(*kinds)]
+        return union_events(read() for _, read in used or routes)
+
+    @abstractmethod
+    def _rules_behind(self, variables: Collection[str]) -> RuleBook:
+        """All rules that have a bearing on the readings of these variables."""
+
+    def _inputs(self, table: str) -> tuple[DataFrame, DataFrame, RuleBook]:
+        """What most extractors take: a source table, the cohort's stays and the rules."""
+        return self.sources.table(table), self.stays(), self.rules
+
+    def _requested(self, cohort: DataFrame) -> DataFrame:
+        """Narrow a cohort to the configured patient group and id list."""
+        if self.config.patient_group != "generic":
+            groups = self.disease_groups()
+            members = groups.where(groups["patient_group"] == self.config.patient_group)
+            cohort = cohort.join(members, "stay_id", "left_semi")
+        if self.config.id_list:
+            listed = read_id_list(self.sources.spark, self.config.id_list).distinct()
+            cohort = cohort.join(listed, "stay_id", "left_semi")
+        return cohort

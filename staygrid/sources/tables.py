@@ -1,7 +1,7 @@
 """A folder of source tables, each a Parquet file or a folder of them named TABLE.parquet."""
 
 from collections.abc import Iterable
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,8 @@ class Sources:
         self.spark = spark
         self._folder = Location(spark, data_dir)
         self._opened: dict[str, DataFrame] = {}
+        self._rules: RuleBook | None = None
+        self._loading_rules = Lock()
 
     def location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
@@ -73,6 +75,9 @@ class Sources:
         """Identifies the present contents of tables, so that stale stages are not reused."""
         return {name: self.location(name).fingerprint() for name in names}
 
-    @cached_property
+    @property
     def rules(self) -> RuleBook:
-        return RuleBook.load(self.table("concept_rules"))
+        with self._loading_rules:
+            if self._rules is None:
+                self._rules = RuleBook.load(self.table("concept_rules"))
+        return self._rules

@@ -1,6 +1,7 @@
 """Rows that arrive in named deliveries, each of which must count exactly once."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -46,13 +47,16 @@ class Ledger:
         version = latest_version(self._folder, delivery) or publish(self._folder, write, delivery)
         return self._scan(schema, [f"{version.files.name}/rows"])
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """All deliveries combined. `narrow` filters the stored rows before they are combined."""
+    def parts(self) -> list[DataFrame]:
+        """The stored parts, oldest first."""
         contents = self._contents()
         if not contents["parts"]:
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder.path}")
-        rows = narrow(self._scan(contents["schema"], contents["parts"]))
-        return rows if len(contents["parts"]) == 1 else self._combine(rows)
+        return [self._scan(contents["schema"], [part]) for part in contents["parts"]]
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """All deliveries combined. `narrow` filters the stored rows before they are combined."""
+        return self._combine(narrow(reduce(DataFrame.union, self.parts())))
 
     def _contents(self) -> dict:
         latest = latest_version(self._folder)

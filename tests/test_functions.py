@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.categories import age_band, contains_any
 from staygrid.functions.constants import one_of
-from staygrid.functions.numbers import parse_numeric
+from staygrid.functions.numbers import parse_numeric, round_mean
 from staygrid.functions.series import densify, flatten_window, impute
 from staygrid.functions.times import offset_bin, parse_timestamp
 from staygrid.sources.rules import Rule
@@ -33,6 +33,11 @@ def test_lenient_numbers(spark):
     assert apply(spark, parse_numeric(F.col("x")), "string", texts) == [0.5, 1000, 12] + [None] * 6
 
 
+def test_a_half_rounds_away_from_zero_however_it_was_summed(spark):
+    means = [36.625, 36.62499999999999, -36.62499999999999, 36.6249]
+    assert apply(spark, round_mean("x", 2), "double", means) == [36.63, 36.63, -36.63, 36.62]
+
+
 def test_offsets_round_down(spark):
     assert apply(spark, offset_bin("x", 1), "int", [-61, -1, 0, 59, 60]) == [-2, -1, 0, 0, 1]
 
