@@ -15,8 +15,9 @@ from staygrid.operators.sampling import assign_folds
 
 N_FOLDS = 5
 
-# Partitions are small while they are few, and grow to this many times that size as they multiply.
+# Partitions are small until there are a few; then they grow, up to a limit, before they multiply.
 CELLS_PER_PARTITION = 2_000_000
+FEW_PARTITIONS = 8
 PARTITION_GROWTH = 16
 
 # The most partial sums that are added in one place.
@@ -95,7 +96,7 @@ class TrainingSet:
         self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
         # The layout depends on the data alone, so a fit repeats on a cluster of any size.
         small = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
-        self._n_partitions = max(min(small, FAN_IN), small // PARTITION_GROWTH)
+        self._n_partitions = max(min(small, FEW_PARTITIONS), small // PARTITION_GROWTH)
         spread = folded.repartition(self._n_partitions, "stay_id")
         self.rows = spread.sortWithinPartitions("stay_id")
 

@@ -32,7 +32,8 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 def id_pool_diff(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
     """The ids that some frame lacks, with `found_in`, the names of the frames that have them."""
     ids = union_tagged("frame", {name: rows.select(key) for name, rows in frames.items()})
-    found = ids.distinct().groupBy(key).agg(F.sort_array(F.collect_list("frame")).alias("found_in"))
+    present = (F.when(F.bool_or(ids["frame"] == name), name) for name in sorted(frames))
+    found = ids.groupBy(key).agg(F.array_compact(F.array(*present)).alias("found_in"))
     return found.where(F.size("found_in") < len(frames))
 
 

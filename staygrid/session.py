@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sparse rows grow fifty-fold after their last shuffle, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _choosing_folder = Lock()

@@ -3,6 +3,7 @@ import pytest
 from staygrid import Workspace, build_session
 from staygrid.workspace import WORKSPACE_SETTING
 from tests import ward
+from tests.crowded import crowded_tables
 from tests.messy import write_messy_copy
 from tests.support import sample_dir, write_sources
 
@@ -30,6 +31,11 @@ def messy_dir(tmp_path_factory):
     return write_messy_copy(sample_dir("sf0.01"), tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(spark, tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("crowded"), crowded_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def ward_dir(spark, tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("ward"), ward.TABLES)

@@ -64,7 +64,9 @@ def test_the_forward_join_equals_a_search_of_all_pairs(spark, chance, inclusive)
     found = least_after(
         frame(spark, "k int, t timestamp_ntz, number int", probes),
         frame(spark, "k int, t timestamp_ntz, v int", candidates),
-        *("k", "t", "v", inclusive),
+        key="k",
+        moment=["t"],
+        inclusive=inclusive,
     )
     assert tuples(found, "number", "v") == [(number, search(k, t)) for k, t, number in probes]
 
