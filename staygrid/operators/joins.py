@@ -44,7 +44,7 @@ def restrict_to_cohort(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep the rows of the given stays.
 
     Call it after an aggregation by stay. If the stays can be broadcast, Spark moves the filter
-    down to the scan; if not, only aggregated rows are shuffled for it.
+    before the aggregation; if not, only aggregated rows are shuffled for it.
     """
     return join_stays(rows, stays.select("stay_id"), "left_semi")
 

@@ -25,7 +25,7 @@ def patients_of(admissions: DataFrame) -> DataFrame:
 def lengths_of_stay(admissions: DataFrame) -> DataFrame:
     """Each admission's days in hospital, as a (measure, value) row."""
     days = days_between("admittime", "dischtime")
-    return admissions.select(F.lit("los_days").alias("measure"), days.alias("value"))
+    return admissions.select(days.alias("los_days")).unpivot([], None, "measure", "value")
 
 
 def dataset_summary(admissions: DataFrame) -> DataFrame:

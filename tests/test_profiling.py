@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staygrid.catalog import all_queries
 from staygrid.profiling import columns, outcomes, queries
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,21 @@ def test_a_constant_flag_has_no_correlation(spark):
         ("b", "a", 2, None),
         ("b", "b", 3, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [
+        ("column_missingness", 113),
+        ("extract_output_audit", 6),
+        ("intervention_coverage", 32),
+        ("key_granularity", 10),
+        ("outcome_correlations", 25),
+        ("outcome_prevalence", 11),
+        ("source_comparison", 2),
+        ("static_numeric_profile", 51),
+        ("vital_coverage", 164),
+    ],
+)
+def test_reports_keep_all_their_rows_when_the_tables_are_empty(spark, tmp_path, name, n_rows):
+    assert len(all_queries()[name](spark, write_sources(tmp_path, {})).collect()) == n_rows

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from staygrid import ExtractConfig
+from staygrid.catalog import all_queries
 from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
 from staygrid.operators import joins
@@ -34,6 +35,14 @@ def test_a_patient_group_reads_only_its_own_evidence(ward_workspace, plan_of):
     assert "treatment_events" in plan and "chartevents" not in plan and "labevents" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["admissions_overview", "icu_readmissions", "ranking_metrics", "stay_split", "top_diagnoses"],
+)
+def test_totals_and_searches_need_no_cross_join(spark, messy_dir, plan_of, name):
+    assert not re.search("Cartesian|NestedLoop", plan_of(all_queries()[name](spark, messy_dir)))
+
+
 @pytest.mark.parametrize("adapter", [Centre, Network])
 def test_a_cohort_too_large_to_broadcast_gives_the_same_bins(
     spark, messy_dir, monkeypatch, plan_of, adapter
