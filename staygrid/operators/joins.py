@@ -34,8 +34,10 @@ def join_stays(rows: DataFrame, stays: DataFrame, how: str = "inner") -> DataFra
     """Join rows to `stays`, which has one row per stay_id."""
     if fits_broadcast(stays):
         return rows.join(F.broadcast(stays), "stay_id", how)
-    # The salt comes from the row's contents, so a retried task sends each row to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    # The salt comes from the row and its input partition. That spreads even exact copies, and a
+    # retried task still sends each row to the same place.
+    luck = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(luck, F.lit(SALTS)).cast("int"))
     copies = stays.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), ["stay_id", "_salt"], how).drop("_salt")
 

@@ -12,7 +12,7 @@ from staygrid.operators.grid import sort_panel, time_grid
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.operators.sets import id_pool_diff
 from staygrid.plans.stages import open_source
-from staygrid.plans.statistics import statistics_folder, statistics_for
+from staygrid.plans.statistics import load_statistics, statistics_folder, statistics_for
 from staygrid.plans.vitals import imputed_matrix, raw_matrix
 from staygrid.session import run_together
 from staygrid.sources.adapter import Adapter
@@ -41,6 +41,9 @@ def extract(
     Each stage is saved, so a stopped run resumes where it was; `force` rebuilds them all. The
     output of a finished run is replaced by a new version, or with `keep_output` just read.
     """
+    if config.reaches("impute") and not config.fits_statistics:
+        # Stop now, not after hours of staging, if there are no statistics to borrow.
+        load_statistics(workspace, config)
     source = stage_source(workspace, config, force)
     stats = statistics_for(workspace, source) if config.reaches("impute") else None
     output = output_store(workspace, source, force)

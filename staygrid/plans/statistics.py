@@ -24,22 +24,26 @@ def statistics_folder(workspace: Workspace, config: ExtractConfig) -> Location:
     return workspace.output / config.source / "statistics" / key
 
 
+def load_statistics(workspace: Workspace, config: ExtractConfig) -> Version:
+    saved = latest_version(statistics_folder(workspace, config))
+    if saved is None:
+        raise FileNotFoundError(
+            f"No statistics in {statistics_folder(workspace, config).path}. Extract the centre "
+            "with the same settings first, or normalise the network by its own statistics."
+        )
+    return saved
+
+
 def statistics_for(workspace: Workspace, source: Adapter) -> Version:
     """The source's statistics: its own, fitted unless saved for this very input, or borrowed."""
     config = source.config
-    folder = statistics_folder(workspace, config)
-    saved = latest_version(folder)
     if config.fits_statistics:
+        folder = statistics_folder(workspace, config)
+        saved = latest_version(folder)
         settings = source.store.settings | config.statistics_settings()
         if source.store.force or saved is None or saved.record["settings"] != settings:
             write_table(_fit(source), folder, settings=settings)
-            return latest_version(folder)
-    if saved is None:
-        raise FileNotFoundError(
-            f"No statistics in {folder.path}. Extract the centre with the same settings first, "
-            "or normalise the network by its own statistics."
-        )
-    return saved
+    return load_statistics(workspace, config)
 
 
 def _fit(source: Adapter) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from staygrid import ExtractConfig, Workspace
+from staygrid.centre.adapter import Centre
 from staygrid.datasets.tensors import stay_tensors
 from staygrid.layout import VITAL_COLUMNS
 from staygrid.plans import extract as extraction
@@ -12,7 +13,6 @@ from staygrid.plans.audit import audit_extract
 from staygrid.plans.extract import StayMismatchError, extract, read_extract, require_same_stays
 from staygrid.plans.panel import combine_sources, hourly_rows
 from staygrid.plans.stages import open_source
-from staygrid.plans.statistics import statistics_for
 from staygrid.sources.tables import MissingColumnError
 from tests import ward
 from tests.support import tuples, write_sources
@@ -71,6 +71,13 @@ def test_a_rerun_writes_a_new_version_and_leaves_the_old_one_readable(ward_works
         read_extract(ward_workspace, ExtractConfig(age_min=99))
 
 
+def test_force_rebuilds_every_stage(ward_workspace, cleaned):
+    before = finished_tables(ward_workspace.cache)
+    extract(ward_workspace, CLEANED, force=True)
+    rebuilt = {path.parent.name for path in finished_tables(ward_workspace.cache).keys() - before}
+    assert rebuilt == {"stays", "bins", *Centre.source_stages}
+
+
 def test_stages_of_changed_inputs_are_not_reused(spark, tmp_path):
     data_dir = write_sources(tmp_path, ward.TABLES)
     open_source(Workspace.open(spark, data_dir), CLEANED).save("stays")
@@ -104,9 +111,8 @@ def test_senseless_settings_are_rejected(setting):
 
 
 def test_the_network_needs_the_centres_statistics(ward_workspace):
-    network = open_source(ward_workspace, ExtractConfig(source="network", age_min=21))
     with pytest.raises(FileNotFoundError, match="Extract the centre"):
-        statistics_for(ward_workspace, network)
+        extract(ward_workspace, ExtractConfig(source="network", age_min=21))
 
 
 def test_tables_with_different_stays_are_caught(cleaned):

@@ -40,8 +40,17 @@ def test_events_find_their_stays_without_a_broadcast(spark, chance, key):
     )
 
 
-def test_a_hot_stay_is_spread_over_tasks(spark):
-    events = spark.range(400_000).selectExpr("1L AS stay_id", "sha2(string(id), 256) AS note")
+@pytest.fixture
+def fixed_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("note", ["id", "id DIV 400000"], ids=["distinct rows", "exact copies"])
+def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, note):
+    events = spark.range(400_000, numPartitions=64).selectExpr("1L AS stay_id", f"{note} AS note")
     joined = join_stays(events, frame(spark, "stay_id long", [(1,), (2,)]))
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("note")).collect()
     assert sum(size for _, size in sizes) == 400_000

@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
 from staygrid.sources.schemas import SCHEMAS, ddl
 from staygrid.storage.location import Location
 from staygrid.streaming import queries
-from staygrid.streaming.chart import HourlyVitals, LatestVitals
+from staygrid.streaming.chart import HourlyBins, HourlyVitals, LatestVitals
 from staygrid.streaming.labs import LabResults
 from tests.support import assert_matches_definition, frame, tuples
+from tests.ward import PULSE, at
 
 
 def growing_copy(source_dir: str, folder: Path, streamed: str):
@@ -63,6 +65,18 @@ def test_a_result_is_replaced_falls_back_and_is_withdrawn(spark, ward_workspace,
         assert [value for (value,) in tuples(table.read(), "value")] == expected
 
 
+def test_a_late_entry_changes_its_reading_and_counts_once(spark, ward_workspace, tmp_path):
+    table = HourlyBins(Location(spark, str(tmp_path)), Centre(ward_workspace.sources))
+    table.start(ward_workspace.sources.table("chartevents"))
+    first, *others = tuples(table.read())
+    assert first == (1, 0, "heart_rate", 85.0, 2)
+
+    entry = {"stay_id": 1, "itemid": PULSE, "charttime": at(minutes=40), "valuenum": 120.0}
+    for _ in range(2):
+        table.merge("late", frame(spark, ddl(SCHEMAS["chartevents"]), [entry]))
+        assert tuples(table.read()) == [(1, 0, "heart_rate", 90.0, 2), *others]
+
+
 def test_streamed_risks_equal_the_batch_models(spark, messy_dir):
     scores = queries.stream_risk_scores(spark, messy_dir).toPandas().set_index("stay_id")
     assert len(scores) > 100 and (scores.prob - scores.batch_prob).abs().max() < 1e-9
