@@ -33,6 +33,10 @@ class Location:
     def _status(self):
         return self._file_system.getFileStatus(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
