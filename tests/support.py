@@ -47,10 +47,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
