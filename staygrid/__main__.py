@@ -1,11 +1,12 @@
 """Extract a source, save its stages ahead of time, or run one of the ready-made queries."""
 
 import argparse
-from collections.abc import Sequence
-from dataclasses import fields
+import inspect
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from staygrid.catalog import all_queries
-from staygrid.config import EXTRACT_CHOICES, ExtractConfig
+from staygrid.config import EXTRACT_CHOICES, ExtractConfig, TaskSpec
 from staygrid.plans.extract import Extract, extract, output_store
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.session import build_session
@@ -13,14 +14,11 @@ from staygrid.storage.tables import latest_version
 from staygrid.workspace import WORKSPACE_SETTING, Workspace
 
 
-def _parser() -> argparse.ArgumentParser:
-    settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("data_dir", help="folder of the source tables")
-    settings.add_argument("--output-dir", help="where tables and statistics are written")
-    settings.add_argument("--cache-dir", help="where stages are kept between runs")
-    settings.add_argument("--force", action="store_true", help="rebuild saved stages")
+def _settings_parser() -> argparse.ArgumentParser:
+    """An option for each field of ExtractConfig. Only those that are given appear in the result."""
+    settings = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
     for field in fields(ExtractConfig):
-        options = {"default": field.default, "help": f"default: {field.default}"}
+        options = {"help": f"standard: {field.default}"}
         if field.type is bool:
             options["action"] = argparse.BooleanOptionalAction
         elif field.type is int:
@@ -28,17 +26,36 @@ def _parser() -> argparse.ArgumentParser:
         elif field.name in EXTRACT_CHOICES:
             options |= {"type": str.lower, "choices": EXTRACT_CHOICES[field.name]}
         settings.add_argument("--" + field.name.replace("_", "-"), **options)
+    return settings
+
+
+def _given_settings(given: argparse.Namespace) -> dict:
+    return {f.name: getattr(given, f.name) for f in fields(ExtractConfig) if f.name in given}
+
+
+def _parser() -> argparse.ArgumentParser:
+    settings = _settings_parser()
+    settings.add_argument("data_dir", help="folder of the source tables")
+    settings.add_argument("--output-dir", default=None, help="where tables and statistics go")
+    settings.add_argument("--cache-dir", default=None, help="where stages are kept between runs")
+    settings.add_argument("--force", action="store_true", default=False, help="rebuild all stages")
 
     parser = argparse.ArgumentParser(prog="staygrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("extract", parents=[settings], help="write a cohort's three tables")
     commands.add_parser("prefetch", parents=[settings], help="save a source's stages")
     commands.add_parser("list", help="show the ready-made queries")
-    run = commands.add_parser("run", help="run a ready-made query")
+    run = commands.add_parser("run", parents=[_settings_parser()], help="run a ready-made query")
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("data_dir", help="folder of the source tables")
     run.add_argument("--workspace", help="folder for stages, models and reports, kept between runs")
     run.add_argument("--save", help="new folder to write the result to as Parquet")
+    run.add_argument(
+        "--task",
+        action="append",
+        type=TaskSpec.named,
+        help="what a model query predicts, such as shock_12h_gap6h; benchmarks take several",
+    )
     return parser
 
 
@@ -54,18 +71,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_query(given: argparse.Namespace) -> None:
+    query = all_queries()[given.query]
+    choices = _query_choices(query, given)
     spark = build_session()
     if given.workspace:
         spark.conf.set(WORKSPACE_SETTING, given.workspace)
-    result = all_queries()[given.query](spark, given.data_dir)
+    result = query(spark, given.data_dir, **choices)
     if given.save:
         result.write.parquet(given.save)
     else:
         result.show()
 
 
+def _query_choices(query: Callable, given: argparse.Namespace) -> dict:
+    """The query's config, task or tasks. Given settings change the query's own configuration."""
+    parameters, choices = inspect.signature(query).parameters, {}
+    if settings := _given_settings(given):
+        if "config" not in parameters:
+            raise SystemExit(f"{given.query} takes no extraction settings")
+        choices["config"] = replace(parameters["config"].default, **settings)
+    if given.task and "tasks" in parameters:
+        choices["tasks"] = given.task
+    elif given.task:
+        if "task" not in parameters or len(given.task) > 1:
+            raise SystemExit(f"{given.query} does not take that many tasks")
+        choices["task"] = given.task[0]
+    return choices
+
+
 def _run_extraction(given: argparse.Namespace) -> None:
-    config = ExtractConfig(**{f.name: getattr(given, f.name) for f in fields(ExtractConfig)})
+    config = ExtractConfig(**_given_settings(given))
     workspace = Workspace.open(build_session(), given.data_dir, given.output_dir, given.cache_dir)
     if given.command == "prefetch":
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)

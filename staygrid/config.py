@@ -1,5 +1,6 @@
 """Settings of an extraction and definitions of the prediction tasks."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,6 +114,14 @@ class TaskSpec:
         if self.observed < 1 or self.gap < 0:
             raise ValueError("A task observes at least one bin, and its gap is not negative")
 
+    @classmethod
+    def named(cls, name: str) -> "TaskSpec":
+        """The task with a name such as 'shock_12h_gap6h'."""
+        parts = re.fullmatch(r"(\w+)_(\d+)h_gap(\d+)h", name)
+        if parts is None:
+            raise ValueError(f"{name!r} is not a task name such as 'shock_12h_gap6h'")
+        return cls(parts[1], int(parts[2]), int(parts[3]))
+
     @property
     def name(self) -> str:
         return f"{self.outcome}_{self.observed}h_gap{self.gap}h"
@@ -123,6 +132,11 @@ class TaskSpec:
         return self.observed + self.gap
 
 
+STANDARD = ExtractConfig()
+
+# No feature of a bin depends on a later bin, or on a test stay.
+LEAK_FREE = ExtractConfig(exit_point="impute", fit_on="train", leading_gaps="zero")
+
 MORTALITY_24H = TaskSpec("hosp_mort", 24, 4)
 MORTALITY_48H = TaskSpec("hosp_mort", 48, 6)
 ARF_2H = TaskSpec("arf", 2, 4)

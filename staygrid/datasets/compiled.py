@@ -6,7 +6,7 @@ from operator import call
 
 from pyspark.sql import DataFrame
 
-from staygrid.config import BENCHMARK_TASKS, ExtractConfig, TaskSpec
+from staygrid.config import BENCHMARK_TASKS, STANDARD, ExtractConfig, TaskSpec
 from staygrid.datasets.design import design_matrix
 from staygrid.datasets.labels import source_labels
 from staygrid.operators.sampling import deal_order
@@ -26,18 +26,25 @@ class TaskData:
         self,
         workspace: Workspace,
         tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
-        config: ExtractConfig | None = None,
+        config: ExtractConfig = STANDARD,
     ):
         self.workspace = workspace
         self.tasks = tuple(tasks)
-        self.source: Adapter = open_source(workspace, config or ExtractConfig())
+        self.source: Adapter = open_source(workspace, config)
         settings = self.source.store.settings | asdict(self.source.config)
         self._store = StageStore(workspace.output / self.source.name / "tasks", settings)
         self._key = settings_key({"tasks": [task.name for task in tasks]})
 
+    @property
+    def reports(self) -> Location:
+        """Where reports on this data go. Any study but the standard one has a folder of its own."""
+        if (self.source.config, self.tasks) == (STANDARD, BENCHMARK_TASKS):
+            return self.workspace.reports
+        return self.workspace.reports / "studies" / f"{self._store.folder.name}-{self._key}"
+
     def model_folder(self, task: TaskSpec, model: str) -> Location:
         """Where a model fitted on this data is kept."""
-        return self._store.folder / "models" / task.name / model
+        return self._store.folder / "models" / self._scale_key() / task.name / model
 
     def labels(self) -> DataFrame:
         """(task, stay_id, label, split) of the eligible stays, saved on first use."""
@@ -81,6 +88,9 @@ class TaskData:
         self.source.save("bins", "intervals", "split")
 
     def _vectors_name(self) -> str:
-        """Names the tasks and the scale, so that vectors on outdated statistics are not reused."""
+        return f"vectors-{self._key}-{self._scale_key()}"
+
+    def _scale_key(self) -> str:
+        """Names the statistics, so that vectors and models on outdated ones are not reused."""
         stats = latest_version(statistics_folder(self.workspace, self.source.config))
-        return f"vectors-{self._key}-{settings_key(stats.record['settings'] if stats else {})}"
+        return settings_key(stats.record["settings"] if stats else {})

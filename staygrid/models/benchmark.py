@@ -1,17 +1,17 @@
 """Cross-validating, refitting and testing the baselines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from itertools import product
 from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.config import TaskSpec
 from staygrid.datasets.compiled import TaskData
-from staygrid.datasets.labels import class_balance
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import TASK_AND_MODEL
 from staygrid.models.baselines import (
@@ -23,7 +23,8 @@ from staygrid.models.baselines import (
 )
 from staygrid.models.export import export_predictions
 from staygrid.models.saved import Models, model_names
-from staygrid.models.training import TrainingSet, held_back_stays, training_stays
+from staygrid.models.training import N_FOLDS, TrainingSet, held_back_stays, training_stays
+from staygrid.operators.sampling import assign_folds
 from staygrid.operators.sets import union_events
 from staygrid.session import checkpoint, run_together
 from staygrid.storage.tables import write_report
@@ -31,8 +32,25 @@ from staygrid.storage.tables import write_report
 # Stands in for the fold of the test stays, which have none.
 _NO_FOLD = -1
 
+_TASK_SIZES = (
+    "count(*) AS n_stays",
+    "count_if(label = 1) AS n_positive",
+    "count_if(split <> 'test') AS n_training",
+)
+
+
+class Benchmark(NamedTuple):
+    """The measures per task and model, and the scores behind them.
+
+    `scores` has (task, model, stay_id, fold, score) from models that never saw the stay. Test stays
+    have no fold, and stays that no other stay could train a model for have no row.
+    """
 
-def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPES) -> DataFrame:
+    results: DataFrame
+    scores: DataFrame
+
+
+def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPES) -> Benchmark:
     """Cross-validate, refit, save and test each model on each task of the compiled data.
 
     The results are also written as CSV and JSON, and the test predictions are exported.
@@ -41,20 +59,35 @@ def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPE
     held_out, models = _validate_and_save(data, recipes)
     summaries = (
         lambda: checkpoint(fold_summary(held_out, keys)),
-        lambda: export_predictions(data, models).metrics,
+        lambda: export_predictions(data, models),
     )
     validated, tested = run_together(spark, call, summaries)
-    sizes = class_balance(data.labels(), ["task"])
+    sizes = data.labels().groupBy("task").agg(*map(F.expr, _TASK_SIZES))
     results = checkpoint(
         model_names(spark, models)
-        .join(sizes.selectExpr("task", "n_total AS n_stays", "n_positive"), "task", "left")
+        .join(sizes, "task", "left")
         .fillna(0)
         .join(validated, keys, "left")
-        .join(tested.selectExpr(*keys, "auc AS test_auc", "ap AS test_ap"), keys, "left")
+        .join(tested.metrics.select(*keys, "auc", "ap"), keys, "left")
+        .withColumns({f"test_{m}": F.expr(f"if(n_training > 0, {m}, NULL)") for m in ("auc", "ap")})
+        .drop("n_training", "auc", "ap")
     )
     for file_format in ("csv", "json"):
-        write_report(results, data.workspace.reports / f"benchmark_{file_format}", file_format)
-    return results
+        write_report(results, data.reports / f"benchmark_{file_format}", file_format)
+    scores = (
+        union_events([held_out, tested.cases])
+        .join(F.broadcast(sizes), "task")
+        .where("n_training > if(fold IS NULL, 0, 1)")
+        .selectExpr(*keys, "stay_id", "int(fold) AS fold", "score")
+    )
+    return Benchmark(results, scores)
+
+
+def scores_by_stay(data: TaskData, scores: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each task's stays with their label, split and fold, and a MODEL_prob per named model."""
+    columns = (F.expr(f"max(if(model = '{name}', score, NULL)) AS {name}_prob") for name in names)
+    stays = assign_folds(data.vectors().drop("features"), N_FOLDS)
+    return stays.join(scores.groupBy("task", "stay_id").agg(*columns), ["task", "stay_id"], "left")
 
 
 def unseen_scores(vectors: DataFrame, recipe: Recipe) -> DataFrame:

@@ -21,10 +21,11 @@ DEMOGRAPHICS = ("subject_id", "hadm_id", "age", "gender", "race")
 
 
 class Export(NamedTuple):
-    """Every labelled stay with its test scores, and the test metrics per task and model."""
+    """Every labelled stay with its test scores, the test metrics, and the cases behind them."""
 
     predictions: DataFrame
     metrics: DataFrame
+    cases: DataFrame
 
 
 def export_predictions(data: TaskData, models: Models) -> Export:
@@ -45,9 +46,8 @@ def export_predictions(data: TaskData, models: Models) -> Export:
             "task", "n_total", "n_positive", "n_negative", "round(pct_positive, 2) AS pct_positive"
         ),
     }
-    folder = data.workspace.reports
-    run_together(spark, lambda name: write_report(reports[name], folder / name), reports)
-    return Export(predictions, metrics)
+    run_together(spark, lambda name: write_report(reports[name], data.reports / name), reports)
+    return Export(predictions, metrics, cases)
 
 
 def _test_metrics(cases: DataFrame) -> DataFrame:

@@ -1,66 +1,57 @@
-"""Class-balanced random forests, grown by Spark jobs after PLANET (Panda et al., 2009).
-
-While a node has too many stays for one task, it is split from class counts that Spark sums over all
-partitions, one job per level for all trees. Once it is small enough, its stays are shuffled to one
-task, which grows the rest of its subtree. All folds and candidates share these jobs, and the result
-is a table of nodes. Spark ML would run each level of each forest as a job and keep the whole forest
-in one process, which is too slow and too large for dozens of fully grown forests.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+"""Class-balanced random forests, grown and applied by Spark ML."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from staygrid.models import forest_tasks as tasks
-from staygrid.models.training import TrainingSet
-from staygrid.models.trees import N_CODES, PLACE_BITS, Grower, children
+from staygrid.models.logistic import LogisticModel
+from staygrid.models.training import HELD_OUT_SCHEMA, TrainingSet
 from staygrid.operators.sets import union_events
-from staygrid.session import checkpoint
+from staygrid.session import checkpoint, run_together
 from staygrid.storage.location import Location
-from staygrid.storage.tables import Version, write_table
-
-# The most stays, and one-byte feature codes, that one task grows a subtree from.
-TASK_STAYS = 32_768
-TASK_CODES = 128_000_000
-# The most nodes that are broadcast at a time for scoring.
-BROADCAST_NODES = 4_000_000
+from staygrid.storage.tables import Version, publish
 
-_CODED_STAYS = "stay_id long, label long, fold long, codes binary"
-_NODES = from_arrow_schema(tasks.NODE_SCHEMA)
+# Memory for one task's split statistics. Many forests grow at once, so it is below Spark's default.
+_TASK_MEGABYTES = 64
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    nodes: DataFrame
+    trees: RandomForestClassificationModel
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        return apply_forests(self.nodes, vectors, {0: None}).drop("forest")
+        voted = self.trees.transform(vectors.withColumn("features", array_to_vector("features")))
+        score = vector_to_array("probability")[1].alias("score")
+        return voted.select(*vectors.drop("features").columns, score)
 
     def importances(self, n_inputs: int) -> list[float]:
         """Each input's share of the decrease in impurity."""
-        gains = dict(self.nodes.where("feature >= 0").groupBy("feature").sum("gain").collect())
-        total = sum(gains.values()) or 1.0
-        return [gains.get(feature, 0.0) / total for feature in range(n_inputs)]
+        return self.trees.featureImportances.toArray().reshape(n_inputs).tolist()
 
     def save(self, folder: Location) -> None:
-        write_table(self.nodes, folder, model="forest")
+        def write(files: Location) -> dict:
+            self.trees.save(files.path)
+            return {"model": "forest"}
+
+        publish(folder, write)
 
     @classmethod
     def load(cls, saved: Version) -> "ForestModel":
-        return cls(saved.table())
+        return cls(RandomForestClassificationModel.load(saved.files.path))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Without a `feature_share`, each branching tries the square root of the number of features."""
+    """Without a `feature_share`, each branching tries the square root of the number of features.
+
+    A fully grown forest has some 16 nodes per training stay and must fit in one process. So it is
+    fitted on at most `max_stays` stays, drawn at random. It scores any number.
+    """
 
     n_trees: int = 100
     max_depth: int = 30
@@ -69,140 +60,49 @@ class Forest:
     feature_share: float | None = None
     sample_share: float = 1.0
     seed: int = 0
+    max_stays: int = 50_000
 
     def __post_init__(self):
-        if not 0 <= self.max_depth < PLACE_BITS or self.min_leaf < 1:
-            raise ValueError(f"max_depth must be below {PLACE_BITS}, and min_leaf at least 1")
-
-    def grower(self, training: TrainingSet, without_fold: int | None = None) -> Grower:
-        weights = tuple(training.class_weights(without_fold).tolist())
-        settings = asdict(self) | {"n_inputs": training.n_inputs, "without_fold": without_fold}
-        return Grower(**settings, class_weights=weights)
-
-    def fit(self, training: TrainingSet) -> ForestModel:
-        return ForestModel(grow_forests(training, [self.grower(training)]))
+        # Spark ML has no min_split, but a node needs the stays of two leaves to branch.
+        if self.min_split > 2 * self.min_leaf:
+            raise ValueError("min_split can be at most twice min_leaf")
+
+    def fit(
+        self, training: TrainingSet, without_fold: int | None = None
+    ) -> ForestModel | LogisticModel:
+        """The fitted forest, or a constant if the stays do not have both labels."""
+        sample = training.sample(self.max_stays)
+        sizes = sample.class_sizes(without_fold)
+        if not sizes.all():
+            return LogisticModel.constant(sizes)
+        # Whole-number weights add up exactly in any order, so a rerun breaks ties the same way.
+        weight = F.expr(f"double(if(label = 1, {sizes[0]}, {sizes[1]}))")
+        stays = sample.rows.where(~F.col("fold").eqNullSafe(without_fold)).select(
+            "label", weight.alias("weight"), array_to_vector("features").alias("features")
+        )
+        learner = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=f"{self.feature_share:f}" if self.feature_share else "sqrt",
+            subsamplingRate=self.sample_share,
+            seed=self.seed,
+            maxMemoryInMB=_TASK_MEGABYTES,
+        )
+        return ForestModel(learner.fit(stays))
 
     @staticmethod
     def held_out_scores(training: TrainingSet, candidates: Sequence["Forest"]) -> DataFrame:
         """Each stay's score from each candidate, as grown on the other folds."""
-        growers = [one.grower(training, fold) for one, fold in product(candidates, training.folds)]
-        folds = {forest: grower.without_fold for forest, grower in enumerate(growers)}
-        scores = apply_forests(grow_forests(training, growers), training.rows, folds)
-        candidate = f"forest DIV {len(training.folds) or 1} AS candidate"
-        return scores.selectExpr(candidate, "fold", "stay_id", "label", "score")
-
-
-def grow_forests(
-    training: TrainingSet, growers: Sequence[Grower], task_stays: int = TASK_STAYS
-) -> DataFrame:
-    """The nodes of all forests, numbered by the position of their grower."""
-    if not training.n_stays:
-        return training.spark.createDataFrame([], _NODES)
-    mean_quantiles = training.total(tasks.summed_quantiles) / training.n_stays * tasks.CUT_STEP
-    cuts = mean_quantiles.astype(np.float32)
-    coded = training.rows.mapInArrow(partial(tasks.encode, cuts), _CODED_STAYS)
-
-    task_stays = min(task_stays, TASK_CODES // training.n_inputs)
-    if training.n_stays <= task_stays:
-        return checkpoint(_grow_from_roots(coded, growers, cuts))
-    coded = checkpoint(coded)
-    tops = _split_large_nodes(coded, growers, cuts, task_stays)
-    return checkpoint(_grow_below(tops, coded, growers, cuts))
-
-
-def _grow_from_roots(coded: DataFrame, growers: Sequence[Grower], cuts: np.ndarray) -> DataFrame:
-    """Whole trees, when even their roots are small enough. A task's trees share their stays."""
-    cores = coded.sparkSession.sparkContext.defaultParallelism
-    n_shares = min(cores, max(grower.n_trees for grower in growers))
-
-    def grow(key: tuple, stays: pa.Table) -> pa.Table:
-        share = key[0].as_py()
-        starts = {forest: grower.roots[share::n_shares] for forest, grower in enumerate(growers)}
-        return tasks.grow_parts(growers, cuts, stays, starts)
-
-    copies = coded.withColumn("share", F.expr(f"explode(sequence(0, {n_shares - 1}))"))
-    return copies.repartitionById(n_shares, "share").groupBy("share").applyInArrow(grow, _NODES)
-
-
-def _grow_below(
-    tops: pa.Table, coded: DataFrame, growers: Sequence[Grower], cuts: np.ndarray
-) -> DataFrame:
-    """The tops of the trees, completed by a subtree under each of their unfinished nodes."""
-    spark = coded.sparkSession
-
-    def grow(key: tuple, stays: pa.Table) -> pa.Table:
-        forest, node = (part.as_py() for part in key)
-        return tasks.grow_parts(growers, cuts, stays, {forest: np.array([node])})
-
-    routes = spark.sparkContext.broadcast(tasks.by_forest(tops, range(len(growers))))
-    hand_over = partial(tasks.hand_over, growers, routes)
-    routed = coded.mapInArrow(hand_over, f"{_CODED_STAYS}, node long, forest long")
-    subtrees = routed.groupBy("forest", "node").applyInArrow(grow, _NODES)
-    return subtrees.unionByName(spark.createDataFrame(tops, _NODES))
-
-
-def _split_large_nodes(
-    coded: DataFrame, growers: Sequence[Grower], cuts: np.ndarray, task_stays: int
-) -> pa.Table:
-    """The tops of the trees, down to the nodes of at most `task_stays` stays."""
-
-    def decide(key: tuple, cells: pa.Table) -> pa.Table:
-        forest, node = key[0].as_py(), np.array([key[1].as_py()])
-        features = growers[forest].tried_features(node)
-        counts = np.zeros(2 * N_CODES * features.size)
-        counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        return tasks.node_table(forest, 0, [growers[forest].decide(node, features, counts)], cuts)
-
-    tops = tasks.NODE_SCHEMA.empty_table()
-    waiting = {forest: grower.roots for forest, grower in enumerate(growers)}
-    while waiting:
-        routes = coded.sparkSession.sparkContext.broadcast(tasks.by_forest(tops, waiting))
-        count_cells = partial(tasks.count_cells, growers, routes, waiting)
-        level = (
-            coded.mapInArrow(count_cells, "forest long, node long, cell long, n long")
-            .groupBy("forest", "node", "cell")
-            .agg(F.sum("n").alias("n"))
-            .groupBy("forest", "node")
-            .applyInArrow(decide, _NODES)
-            .toArrow()
-        )
-        routes.unpersist()
-        tops, waiting = pa.concat_tables([tops, level]), _large_children(level, task_stays)
-    return tops
-
 
-def _large_children(level: pa.Table, task_stays: int) -> dict[int, np.ndarray]:
-    splits = level.filter(level["feature"].to_numpy() >= 0)
-    nodes = np.hstack([children(splits["node"].to_numpy(), side) for side in (0, 1)])
-    large = np.hstack([splits["n_left"], splits["n_right"]]) > task_stays
-    forests = np.tile(splits["forest"], 2)
-    return {at: nodes[large & (forests == at)] for at in np.unique(forests[large]).tolist()}
+        def score(pair: tuple[int, int]) -> DataFrame:
+            candidate, fold = pair
+            model = candidates[candidate].fit(training, fold)
+            scores = model.score(training.rows.where(F.col("fold") == fold))
+            # Scoring at once lets go of the forest before many more are grown.
+            return checkpoint(scores.withColumn("candidate", F.lit(candidate)))
 
-
-def apply_forests(
-    nodes: DataFrame,
-    vectors: DataFrame,
-    folds: Mapping[int, int | None],
-    broadcast_nodes: int = BROADCAST_NODES,
-) -> DataFrame:
-    """Replace `features` by `forest` and `score`, the mean of that forest's trees.
-
-    `folds` names the fold that each forest scores, or None for all rows. Forests too large to
-    broadcast whole are applied in slices of their subtrees.
-    """
-    kept = vectors.drop("features")
-    schema = kept.selectExpr("*", "0L AS forest", "0D AS votes", "0L AS voters").schema
-    n_slices = max(1, math.ceil(nodes.count() / broadcast_nodes))
-
-    def votes_of_slice(number: int) -> DataFrame:
-        owned = f"pmod(xxhash64(forest, part), {n_slices}) = {number}"
-        piece = nodes.where(f"(part = 0 AND feature >= 0) OR {owned}").toArrow()
-        forests = nodes.sparkSession.sparkContext.broadcast(tasks.by_forest(piece, folds))
-        return vectors.mapInArrow(partial(tasks.vote, forests, folds), schema)
-
-    votes = union_events(map(votes_of_slice, range(n_slices)))
-    if n_slices > 1:
-        sums = (F.sum(name).alias(name) for name in ("votes", "voters"))
-        votes = votes.groupBy(*kept.columns, "forest").agg(*sums)
-    score = F.expr("nvl(try_divide(votes, voters), 0.5D)")
-    return votes.select(*kept.columns, "forest", score.alias("score"))
+        pairs = product(range(len(candidates)), training.folds)
+        scores = run_together(training.spark, score, pairs)
+        return union_events(scores or [training.spark.createDataFrame([], HELD_OUT_SCHEMA)])

@@ -2,7 +2,7 @@
 
 Each step is one Spark job that sums the loss and gradient of every unfinished model. With Spark ML,
 each fold and candidate would make its own several hundred passes; a search of 15 candidates in five
-folds takes some 100 passes here in all.
+folds takes no more passes here than its slowest fit.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from staygrid.models.quasi_newton import Search, elastic_net_search, minimise_together
 from staygrid.models.training import (
+    HELD_OUT_SCHEMA,
     Batches,
     Block,
     TrainingSet,
@@ -67,12 +68,13 @@ class LogisticModel:
 class Logistic:
     """Minimises c * weighted log loss + l1_ratio * |b| + (1 - l1_ratio) / 2 * b ** 2.
 
-    Features are not rescaled and the intercept is not penalised.
+    Features are not rescaled and the intercept is not penalised. A fit runs to convergence, and
+    raises an error if `max_iterations` do not get it there.
     """
 
     c: float = 1.0
     l1_ratio: float = 0.0
-    max_iterations: int = 1000
+    max_iterations: int = 10_000
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         return fit_together(training, [(self, None)])[0]
@@ -83,8 +85,7 @@ class Logistic:
         models = fit_together(training, list(product(candidates, training.folds)))
         keys = product(range(len(candidates)), training.folds)
         weights = {key: (model.coefficients, model.intercept) for key, model in zip(keys, models)}
-        schema = "candidate long, fold long, stay_id long, label long, score double"
-        return training.rows.mapInArrow(partial(_score_held_out, weights), schema)
+        return training.rows.mapInArrow(partial(_score_held_out, weights), HELD_OUT_SCHEMA)
 
     def search(self, n_inputs: int, n_stays: int) -> Search:
         """The search for the objective divided by c * n_stays. The intercept comes last."""

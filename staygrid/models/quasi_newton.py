@@ -11,6 +11,10 @@ MEMORY = 30
 Search = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
 
 
+class NotConvergedError(ArithmeticError):
+    """A search ran out of steps before it reached a minimum."""
+
+
 def minimise_together(searches: dict, evaluate: Callable[[dict], dict]) -> dict:
     """Run searches in step. `evaluate` maps the open searches' points to (value, gradient)."""
     points, found = {key: next(search) for key, search in searches.items()}, {}
@@ -33,7 +37,7 @@ def elastic_net_search(l1: np.ndarray, l2: np.ndarray, max_steps: int, tolerance
         off_zero = np.sign(gradient) * np.maximum(abs(gradient) - l1, 0)
         slope = np.where(point == 0, off_zero, gradient + l1 * np.sign(point))
         if abs(slope).max() <= tolerance or length < 1e-6:
-            break
+            return point
         trial = point - length * _newton_step(slope, history)
         trial[sparse & (trial * np.where(point == 0, -slope, point) <= 0)] = 0
         loss, loss_gradient = yield trial
@@ -45,7 +49,7 @@ def elastic_net_search(l1: np.ndarray, l2: np.ndarray, max_steps: int, tolerance
         point, value, gradient, length = trial, trial_value, gradient + change, 1.0
         if move @ change > 0:
             history.append((move, change * (move != 0), move @ change))
-    return point
+    raise NotConvergedError(f"No minimum was reached in {max_steps} steps")
 
 
 def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:

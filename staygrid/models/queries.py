@@ -1,35 +1,46 @@
-"""Model studies on the tables in `data_dir`. Each first compiles whatever data it lacks."""
+"""Model studies on the tables in `data_dir`. Each first compiles whatever data it lacks.
+
+`config` chooses the source, the cohort and how its features are made, and `task` what is predicted.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.config import (
     ARF_6H,
+    BASELINES,
     BENCHMARK_TASKS,
+    LEAK_FREE,
     MORTALITY_24H,
     MORTALITY_48H,
     SHOCK_2H,
     SHOCK_6H,
+    STANDARD,
+    ExtractConfig,
     TaskSpec,
 )
 from staygrid.datasets.compiled import TaskData
 from staygrid.models.baselines import DEFAULT_RECIPES, load_model
-from staygrid.models.benchmark import run_benchmark, unseen_scores
+from staygrid.models.benchmark import run_benchmark, scores_by_stay, unseen_scores
 from staygrid.models.export import export_predictions
 from staygrid.models.inspection import coefficient_table, rank_features
 from staygrid.models.logistic import Logistic
-from staygrid.models.networks import SequenceNet
 from staygrid.models.saved import fit_missing, load_models
-from staygrid.models.sequence import sequence_study
-from staygrid.models.sequence_tasks import Schedule
 from staygrid.models.training import TrainingSet, training_stays
 from staygrid.models.transfer import compile_both, cross_source_eval, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
 
+NETWORK_SEPSIS = ExtractConfig(source="network", patient_group="sepsis_3", normalise_by="own")
+LONG_WINDOW_TASKS = (MORTALITY_48H, TaskSpec("arf", 12, 6), TaskSpec("shock", 12, 6))
+
 
-def _compiled(spark: SparkSession, data_dir: str, *tasks: TaskSpec) -> TaskData:
-    return TaskData(Workspace.open(spark, data_dir), tasks).compile()
+def _compiled(
+    spark: SparkSession, data_dir: str, tasks: Sequence[TaskSpec], config: ExtractConfig
+) -> TaskData:
+    return TaskData(Workspace.open(spark, data_dir), tasks, config).compile()
 
 
 def _fit_and_score(data: TaskData, task: TaskSpec, name: str) -> DataFrame:
@@ -41,85 +52,122 @@ def _fit_and_score(data: TaskData, task: TaskSpec, name: str) -> DataFrame:
 
 
 def mortality_logistic_model(
-    spark: SparkSession, data_dir: str, task: TaskSpec = MORTALITY_24H
+    spark: SparkSession,
+    data_dir: str,
+    task: TaskSpec = MORTALITY_24H,
+    config: ExtractConfig = STANDARD,
 ) -> DataFrame:
     """Fit and save the logistic baseline; score every eligible stay with the reloaded model."""
-    return _fit_and_score(_compiled(spark, data_dir, task), task, "lr")
+    return _fit_and_score(_compiled(spark, data_dir, [task], config), task, "lr")
 
 
-def shock_forest_model(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_6H) -> DataFrame:
+def shock_forest_model(
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_6H, config: ExtractConfig = STANDARD
+) -> DataFrame:
     """Fit and save the forest baseline; score every eligible stay with the reloaded model."""
-    return _fit_and_score(_compiled(spark, data_dir, task), task, "rf")
+    return _fit_and_score(_compiled(spark, data_dir, [task], config), task, "rf")
 
 
 def elastic_net_coefficients(
-    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H, config: ExtractConfig = STANDARD
 ) -> DataFrame:
     """The weights of a sparse logistic model, fitted to convergence on all of a task's stays."""
-    with TrainingSet(_compiled(spark, data_dir, task).vectors(task)) as training:
+    with TrainingSet(_compiled(spark, data_dir, [task], config).vectors(task)) as training:
         return coefficient_table(spark, Logistic(c=0.1, l1_ratio=0.5).fit(training), task)
 
 
 def cross_validated_scores(
-    spark: SparkSession, data_dir: str, task: TaskSpec = ARF_6H
+    spark: SparkSession, data_dir: str, task: TaskSpec = ARF_6H, config: ExtractConfig = STANDARD
 ) -> DataFrame:
     """A held-out logistic score for every stay, and each fold's AUC."""
-    vectors = _compiled(spark, data_dir, task).vectors(task)
+    vectors = _compiled(spark, data_dir, [task], config).vectors(task)
     return unseen_scores(vectors, DEFAULT_RECIPES["lr"])
 
 
-def tune_logistic_model(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H) -> DataFrame:
+def tune_logistic_model(
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H, config: ExtractConfig = STANDARD
+) -> DataFrame:
     """Compare 15 elastic nets by cross-validated AUC, and test the best."""
-    vectors = _compiled(spark, data_dir, task).vectors(task)
-    return tuning_report(vectors, tune(vectors, logistic_search()))
+    data = _compiled(spark, data_dir, [task], config)
+    return tuning_report(data.vectors(task), tune(data, task, logistic_search()))
 
 
-def tune_forest_model(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H) -> DataFrame:
+def tune_forest_model(
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H, config: ExtractConfig = STANDARD
+) -> DataFrame:
     """Compare 15 random forests by cross-validated AUC, and test the best."""
-    vectors = _compiled(spark, data_dir, task).vectors(task)
-    return tuning_report(vectors, tune(vectors, forest_search()))
+    data = _compiled(spark, data_dir, [task], config)
+    return tuning_report(data.vectors(task), tune(data, task, forest_search()))
 
 
-def benchmark_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_baselines(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+) -> DataFrame:
     """Cross-validate, save and test both baselines on the five tasks."""
-    return run_benchmark(_compiled(spark, data_dir, *BENCHMARK_TASKS))
+    return run_benchmark(_compiled(spark, data_dir, tasks, config)).results
+
+
+def leak_free_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = LEAK_FREE,
+) -> DataFrame:
+    """The benchmark on features filled from earlier hours only, as they would be at the bedside."""
+    return benchmark_baselines(spark, data_dir, tasks, config)
 
 
-def export_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def chosen_cohort_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = LONG_WINDOW_TASKS,
+    config: ExtractConfig = NETWORK_SEPSIS,
+) -> DataFrame:
+    """Benchmark one's own cohort and tasks; return each stay's scores from models blind to it."""
+    data = _compiled(spark, data_dir, tasks, config)
+    return scores_by_stay(data, run_benchmark(data).scores, BASELINES)
+
+
+def export_test_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+) -> DataFrame:
     """Score the test stays with the saved baselines; export predictions, metrics and balance."""
-    data = _compiled(spark, data_dir, *BENCHMARK_TASKS)
+    data = _compiled(spark, data_dir, tasks, config)
     fit_missing(data)
     return export_predictions(data, load_models(data)).predictions
 
 
-def feature_importance(spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_6H) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_6H, config: ExtractConfig = STANDARD
+) -> DataFrame:
     """Rank the 200 features by how much each saved baseline relies on them; write the ranking."""
-    data = _compiled(spark, data_dir, task)
+    data = _compiled(spark, data_dir, [task], config)
     fit_missing(data)
     models = {name: model for (_, name), model in load_models(data).items()}
-    folder = data.workspace.reports / "feature_importance" / task.name
-    return write_table(rank_features(spark, models, task), folder)
+    return write_table(rank_features(spark, models, task), data.reports / "feature_importance")
 
 
-def cross_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_scores(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+) -> DataFrame:
     """Apply the centre's saved baselines to the whole network, and see how much AUC they lose."""
-    centre, network = compile_both(Workspace.open(spark, data_dir), BENCHMARK_TASKS)
+    centre, network = compile_both(Workspace.open(spark, data_dir), tasks, config)
     fit_missing(centre)
     return cross_source_eval(load_models(centre), centre, network)
 
 
 def tuned_transfer_study(
-    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H
+    spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H, config: ExtractConfig = STANDARD
 ) -> DataFrame:
     """Tune both baselines at the centre; give bootstrap intervals there and in the network."""
-    centre, network = compile_both(Workspace.open(spark, data_dir), [task])
+    centre, network = compile_both(Workspace.open(spark, data_dir), [task], config)
     return transfer_study(centre, network, task, {"lr": logistic_search(), "rf": forest_search()})
-
-
-def train_sequence_models(
-    spark: SparkSession, data_dir: str, task: TaskSpec = MORTALITY_48H, architecture: str = "tcn"
-) -> DataFrame:
-    """Train a 'tcn', 'lstm' or 'attention' network in ten folds; test the best on both sources."""
-    centre, network = compile_both(Workspace.open(spark, data_dir), [task])
-    net = SequenceNet(architecture, n_bins=task.observed)
-    return sequence_study(centre, network, task, net, Schedule())

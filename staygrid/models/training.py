@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.operators.sampling import assign_folds
+from staygrid.session import checkpoint
 
 N_FOLDS = 5
+HELD_OUT_SCHEMA = "candidate long, fold long, stay_id long, label long, score double"
+
+# Spark ML seeds its bootstrap by partition, so a sample always has this many, whatever its size.
+SAMPLE_PARTITIONS = 4
 
 # Partitions are small until there are a few; then they grow, up to a limit, before they multiply.
 CELLS_PER_PARTITION = 2_000_000
@@ -74,8 +80,24 @@ def _unpack(packed) -> Block:
     return Block(ids, labels, folds, np.frombuffer(packed[3], np.float32).reshape(len(ids), -1))
 
 
-class TrainingSet:
-    """(stay_id, label, fold, features) rows and their sizes. Use it in a `with` block."""
+class FoldedStays:
+    """(stay_id, label, fold, features) rows, and how many of each label each fold has."""
+
+    def __init__(self, rows: DataFrame, n_folds: int):
+        self.rows = rows
+        self._sizes = np.zeros((n_folds, 2), np.int64)
+        for fold, label, count in rows.groupBy("fold", "label").count().collect():
+            self._sizes[fold, label] = count
+        self.n_stays = int(self._sizes.sum())
+        self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
+
+    def class_sizes(self, without_fold: int | None = None) -> np.ndarray:
+        """The negatives and positives among all stays, or among those outside one fold."""
+        return self._sizes.sum(axis=0) - (0 if without_fold is None else self._sizes[without_fold])
+
+
+class TrainingSet(FoldedStays):
+    """Compiled vectors, dealt into folds. Use it in a `with` block, which frees what it caches."""
 
     def __init__(
         self,
@@ -84,39 +106,29 @@ class TrainingSet:
         cells_per_partition: int = CELLS_PER_PARTITION,
     ):
         self.spark = vectors.sparkSession
-        folded = assign_folds(vectors, n_folds).selectExpr(
-            "stay_id", "label", "nvl(fold, 0) AS fold", "features"
-        )
-        sizes = folded.groupBy("fold", "label").count().collect()
-        self._sizes = np.zeros((n_folds, 2), np.int64)
-        for fold, label, count in sizes:
-            self._sizes[fold, label] = count
-        self.n_stays = int(self._sizes.sum())
-        self.n_inputs = folded.select(F.size("features")).first()[0] if sizes else 0
-        self.folds = np.flatnonzero(self._sizes.sum(axis=1)).tolist()
-        # The layout depends on the data alone, so a fit repeats on a cluster of any size.
+        self._vectors, self._n_folds = vectors, n_folds
+        super().__init__(self._in_folds(vectors), n_folds)
+        self.n_inputs = vectors.select(F.size("features")).first()[0] if self.n_stays else 0
         small = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
         self._n_partitions = max(min(small, FEW_PARTITIONS), small // PARTITION_GROWTH)
-        spread = folded.repartition(self._n_partitions, "stay_id")
-        self.rows = spread.sortWithinPartitions("stay_id")
+        self._samples: dict[int, FoldedStays] = {}
+        self._sampling = Lock()
 
     def __enter__(self) -> "TrainingSet":
-        self.rows.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
         if "_blocks" in vars(self):
             self._blocks.unpersist()
 
-    def class_sizes(self, without_fold: int | None = None) -> np.ndarray:
-        """The negatives and positives among all stays, or among those outside one fold."""
-        return self._sizes.sum(axis=0) - (0 if without_fold is None else self._sizes[without_fold])
-
-    def class_weights(self, without_fold: int | None = None) -> np.ndarray:
-        """The weights of a negative and a positive stay that give both classes the same total."""
-        sizes = self.class_sizes(without_fold)
-        return sizes.sum() / (2 * np.maximum(sizes, 1))
+    def sample(self, max_stays: int) -> FoldedStays:
+        """The first stays of the random deal, in a layout that depends on their ids alone."""
+        with self._sampling:
+            if max_stays not in self._samples:
+                chosen = self._in_folds(self._vectors.where(F.col("deal") < max_stays))
+                laid_out = checkpoint(_by_stay(chosen, SAMPLE_PARTITIONS))
+                self._samples[max_stays] = FoldedStays(laid_out, self._n_folds)
+        return self._samples[max_stays]
 
     def total(self, measure: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
         """One pass over the stays: the sum of a fixed-size `measure` of each partition."""
@@ -124,9 +136,18 @@ class TrainingSet:
         depth = math.ceil(math.log(self._n_partitions, FAN_IN))
         return parts.treeReduce(np.add, max(1, depth))
 
+    def _in_folds(self, vectors: DataFrame) -> DataFrame:
+        folded = assign_folds(vectors, self._n_folds)
+        return folded.selectExpr("stay_id", "label", "nvl(fold, 0) AS fold", "features")
+
     @cached_property
     def _blocks(self) -> RDD:
         # An RDD of packed arrays, as hundreds of passes would otherwise each be planned and
         # converted from rows again, and as it can be summed in a tree.
         schema = ", ".join(f"`{name}` binary" for name in Block._fields)
-        return self.rows.mapInArrow(_pack, schema).rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        packed = _by_stay(self.rows, self._n_partitions).mapInArrow(_pack, schema)
+        return packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _by_stay(rows: DataFrame, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, "stay_id").sortWithinPartitions("stay_id")

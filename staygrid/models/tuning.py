@@ -1,21 +1,25 @@
-"""Seeded random search over model settings. Unlike a sequential search, all fits share passes."""
+"""Seeded random search over model settings. Unlike a sequential search, its fits can overlap."""
 
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygrid.config import TaskSpec
+from staygrid.datasets.compiled import TaskData
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.functions.constants import constant_rows
-from staygrid.models.baselines import Classifier, Recipe, cross_validate, fold_summary
+from staygrid.models.baselines import Classifier, Recipe, cross_validate, fold_summary, load_model
 from staygrid.models.forest import Forest
 from staygrid.models.logistic import Logistic
 from staygrid.models.training import TrainingSet, held_back_stays, training_stays
 from staygrid.operators.sets import side_by_side
 from staygrid.session import checkpoint
+from staygrid.storage.location import Location
+from staygrid.storage.tables import latest_version, publish, settings_key
 
 N_CANDIDATES = 15
 
@@ -45,14 +49,10 @@ class Tuned:
 
 
 def logistic_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
-    """Elastic nets with c from 0.01 to 5 on a log scale, each stopped after 100 iterations."""
+    """Elastic nets with c from 0.01 to 5 on a log scale."""
     chance = random.Random(seed)
     candidates = [
-        Logistic(
-            c=math.exp(chance.uniform(math.log(0.01), math.log(5))),
-            l1_ratio=chance.random(),
-            max_iterations=100,
-        )
+        Logistic(c=math.exp(chance.uniform(math.log(0.01), math.log(5))), l1_ratio=chance.random())
         for _ in range(n_candidates)
     ]
     return Search(candidates, 5, {"c": "double", "l1_ratio": "double"})
@@ -63,11 +63,12 @@ def forest_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
     chance = random.Random(seed)
 
     def candidate() -> Forest:
+        min_leaf = chance.randint(1, 11)
         return Forest(
             n_trees=chance.randint(50, 200),
             max_depth=chance.randint(3, 30),
-            min_split=chance.randint(2, 11),
-            min_leaf=chance.randint(1, 11),
+            min_split=chance.randint(2, min(2 * min_leaf, 11)),
+            min_leaf=min_leaf,
             feature_share=math.exp(chance.uniform(math.log(0.2), 0)),
             sample_share=chance.uniform(0.2, 1),
         )
@@ -77,16 +78,25 @@ def forest_search(n_candidates: int = N_CANDIDATES, seed: int = 0) -> Search:
     return Search([candidate() for _ in range(n_candidates)], 2, settings)
 
 
-def tune(vectors: DataFrame, search: Search) -> Tuned:
-    """Pick the candidate with the highest cross-validated AUC; of a tie, the first."""
-    with TrainingSet(training_stays(vectors), search.n_folds) as training:
-        summary = fold_summary(cross_validate(training, search.candidates), ["candidate"])
-        # Rounding keeps the order in which sums were taken from breaking a tie.
-        found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
-        cv_aucs = [found.get(at) for at in range(len(search.candidates))]
-        best = max(range(len(cv_aucs)), key=lambda at: -1 if cv_aucs[at] is None else cv_aucs[at])
-        model = search.candidates[best].fit(training)
-    return Tuned(search, cv_aucs, best, model, bool(training.class_sizes().all()))
+def tune(data: TaskData, task: TaskSpec, search: Search) -> Tuned:
+    """Pick the candidate with the highest cross-validated AUC; of a tie, the first.
+
+    The outcome is saved with the data, so the same search is never run on it twice.
+    """
+
+    def run(files: Location) -> dict:
+        with TrainingSet(training_stays(data.vectors(task)), search.n_folds) as training:
+            summary = fold_summary(cross_validate(training, search.candidates), ["candidate"])
+            # Rounding keeps the order in which sums were taken from breaking a tie.
+            found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
+            aucs = [found.get(at) for at in range(len(search.candidates))]
+            best = max(range(len(aucs)), key=lambda at: -1 if aucs[at] is None else aucs[at])
+            search.candidates[best].fit(training).save(files)
+        return {"cv_aucs": aucs, "best": best, "saw_both_classes": all(training.class_sizes())}
+
+    folder = data.model_folder(task, f"search-{settings_key(asdict(search))}")
+    saved = latest_version(folder) or publish(folder, run)
+    return Tuned(search, model=load_model(saved.files), **saved.record)
 
 
 def tuning_report(vectors: DataFrame, tuned: Tuned) -> DataFrame:

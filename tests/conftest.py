@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show up any dependence on it.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         WORKSPACE_SETTING: str(tmp_path_factory.mktemp("workspace")),
     }
     session = build_session("local[*]", settings)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from staygrid.definitions import definition
 from staygrid.sources.schemas import SCHEMAS, ddl
+from staygrid.storage.location import Location
+from staygrid.storage.tables import finished_version
 
 
 def sample_dir(scale: str) -> str:
@@ -45,6 +48,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def read_report(folder: Location) -> pd.DataFrame:
+    """The latest CSV or JSON report in a folder, read without Spark."""
+    files = sorted(Path(finished_version(folder).files.path).glob("part-*"))
+    parts = (
+        pd.read_csv(file) if file.suffix == ".csv" else pd.read_json(file, lines=True)
+        for file in files
+        if file.stat().st_size
+    )
+    return pd.concat(parts, ignore_index=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -7,13 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from staygrid.models.baselines import cross_validate, load_model
-from staygrid.models.forest import Forest, apply_forests, grow_forests
+from staygrid.models.forest import Forest
 from staygrid.models.logistic import Logistic
-from staygrid.models.networks import ARCHITECTURES, SequenceNet
-from staygrid.models.sequence import score_sequences, train_folds
-from staygrid.models.sequence_tasks import Schedule
-from staygrid.models.training import Block, TrainingSet, sigmoid
-from staygrid.models.trees import Grower
+from staygrid.models.quasi_newton import NotConvergedError
+from staygrid.models.training import TrainingSet, sigmoid
 from staygrid.storage.location import Location
 from tests.support import frame, pairwise_auc, tuples
 
@@ -65,7 +62,7 @@ def test_a_single_logistic_fit_reaches_the_minimum(training, vectors):
 def test_the_logistic_baseline_agrees_with_spark_ml(training, vectors):
     weighted = vectors.withColumns(
         {
-            "weight": F.get(F.lit(training.class_weights().tolist()), "label"),
+            "weight": F.get(F.lit((200 / training.class_sizes()).tolist()), "label"),
             "features": array_to_vector("features"),
         }
     )
@@ -98,34 +95,28 @@ def test_a_saved_forest_scores_and_ranks_like_the_fitted_one(spark, training, ve
     assert importances[11] == 0 and sum(importances) == pytest.approx(1)
 
 
-def test_splitting_by_jobs_and_scoring_in_slices_change_nothing(training, vectors):
-    forest = Forest(n_trees=3, max_depth=4, min_leaf=15)
-    growers = [forest.grower(training), forest.grower(training, without_fold=1)]
-    in_tasks = grow_forests(training, growers)
-    by_jobs = grow_forests(training, growers, task_stays=200)
-    assert 0 < by_jobs.where("part = 0").count() < by_jobs.count()
-    shape = ("forest", "node", "feature", "prob")
-    assert tuples(by_jobs, *shape) == tuples(in_tasks, *shape)
-    sliced = apply_forests(by_jobs, vectors, {1: None}, broadcast_nodes=30)
-    whole = apply_forests(in_tasks, vectors, {1: None})
-    np.testing.assert_allclose(scores_of(sliced), scores_of(whole))
+def forest_scores(vectors, **settings):
+    with TrainingSet(vectors) as training:
+        return scores_of(Forest(n_trees=20, **settings).fit(training).score(vectors))
 
 
-def test_a_stump_takes_the_split_of_least_impurity():
-    codes = np.random.default_rng(2).integers(32, size=(400, 6), dtype=np.uint8)
-    block, weights = Block(np.arange(400), LABELS, FOLDS, codes), (0.7, 2.0)
-    grower = Grower(1, 1, 2, 1, 1.0, 1.0, 0, n_inputs=6, class_weights=weights, without_fold=None)
-    ((rows, _),) = grower.bootstrap(block, grower.roots)
-    assert len(set(rows)) / 400 == pytest.approx(0.632, abs=0.07)
+def test_a_forest_depends_neither_on_partitioning_nor_on_the_size_of_values(vectors):
+    scores = forest_scores(vectors)
+    np.testing.assert_array_equal(forest_scores(vectors.repartition(7)), scores)
+    shifted = vectors.withColumn("features", F.expr("transform(features, x -> x + 20000)"))
+    np.testing.assert_allclose(forest_scores(shifted), scores)
 
-    def impurity(feature, code):
-        right = codes[rows, feature] > code
-        sides = [np.bincount(LABELS[rows][side], minlength=2) * weights for side in (~right, right)]
-        return sum(side.prod() / side.sum() for side in sides)
 
-    root = next(level for level in grower.grow(block, grower.roots) if len(level["node"]))
-    least = min(impurity(feature, code) for feature in range(6) for code in range(31))
-    assert impurity(root["feature"][0], root["code"][0]) == pytest.approx(least)
+def test_a_forest_learns_from_its_sample_only_but_scores_every_stay(vectors):
+    flipped = vectors.withColumn("label", F.expr("if(deal < 150, label, 1 - label)"))
+    scores = forest_scores(flipped, max_stays=150)
+    np.testing.assert_array_equal(scores, forest_scores(vectors, max_stays=150))
+    assert pairwise_auc(LABELS[150:], scores[150:]) > 0.85
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(training):
+    with pytest.raises(NotConvergedError):
+        Logistic(max_iterations=2).fit(training)
 
 
 @pytest.mark.parametrize("labels, expected", [([1, 1, 1], 1.0), ([], 0.5)])
@@ -136,25 +127,3 @@ def test_without_two_classes_the_prediction_is_constant(spark, vectors, labels,
             assert set(scores_of(recipe.fit(training).score(vectors))) == {expected}
             held_out = cross_validate(training, [recipe])
             assert tuples(held_out, "score") == [(expected,)] * len(labels)
-
-
-@pytest.mark.parametrize("architecture", ARCHITECTURES)
-def test_network_gradients_equal_finite_differences(architecture):
-    net = SequenceNet(architecture, n_features=3, n_bins=7, width=4)
-    chance = np.random.default_rng(0)
-    weights = 4 * net.initial_weights(1)
-    inputs, slope = chance.normal(size=(5, 7, 3)), chance.normal(size=5)
-
-    def outcome(nudge):
-        return slope @ net.run(weights + nudge, inputs)[0]
-
-    expected = [(outcome(nudge) - outcome(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(net.run(weights, inputs)[1](slope), expected, atol=1e-6)
-    assert net.run(weights, inputs[:0])[0].shape == (0,)
-
-
-@pytest.mark.parametrize("architecture", ARCHITECTURES)
-def test_networks_averaged_over_partitions_learn_the_signal(training, architecture):
-    net = SequenceNet(architecture, n_features=6, n_bins=2)
-    fits = train_folds(training, net, Schedule(max_epochs=6, learning_rate=0.01))
-    assert pairwise_auc(LABELS, scores_of(score_sequences(training.rows, net, fits))) > 0.88

@@ -1,5 +1,6 @@
 """The model studies from raw tables to reports, checked against each other and by brute force."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -7,22 +8,21 @@ import pandas as pd
 import pytest
 
 from staygrid import Workspace
-from staygrid.config import SHOCK_2H
+from staygrid.__main__ import main
+from staygrid.config import ARF_2H, LEAK_FREE, SHOCK_2H, STANDARD, TaskSpec
 from staygrid.datasets.compiled import TaskData
 from staygrid.datasets.queries import balanced_resample
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import to_cases
 from staygrid.models import queries
 from staygrid.models.benchmark import run_benchmark
-from staygrid.models.networks import SequenceNet
-from staygrid.models.sequence import sequence_study
-from staygrid.models.sequence_tasks import Schedule
-from staygrid.models.transfer import compile_both, transfer_study
-from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
+from staygrid.models.export import export_predictions
+from staygrid.models.saved import load_models
+from staygrid.models.transfer import compile_both
 from staygrid.sources.csv_files import read_predictions
-from staygrid.storage.tables import latest_version
+from staygrid.storage.tables import latest_version, read_table
 from tests import ward
-from tests.support import pairwise_auc, tuples, write_sources
+from tests.support import pairwise_auc, read_report, tuples, write_sources
 
 KEYS = ["task", "model"]
 
@@ -53,6 +53,14 @@ def test_every_baseline_beats_chance_on_held_out_folds(results):
     assert all(row.cv_auc_mean > 0.6 for row in results.values())
 
 
+@pytest.mark.parametrize("name", ["benchmark_csv", "benchmark_json"])
+def test_the_written_reports_hold_the_results(spark, messy_dir, results, name):
+    report = read_report(Workspace.open(spark, messy_dir).reports / name)
+    assert len(report) == len(results)
+    for row in report.to_dict("records"):
+        assert row == pytest.approx(results[row["task"], row["model"]].asDict())
+
+
 def test_the_saved_models_reproduce_the_test_results(spark, messy_dir, results):
     predictions = queries.export_test_predictions(spark, messy_dir).toPandas()
     for (task, model), result in results.items():
@@ -116,23 +124,71 @@ def test_resampling_redraws_exactly_the_training_stays(spark, messy_dir):
         assert stays.draws[training].sum() == training.sum() and not stays.draws[~training].any()
 
 
-def test_tuning_tests_only_the_best_candidate(shock_data):
-    vectors = shock_data[0].vectors(SHOCK_2H)
-    report = tuning_report(vectors, tune(vectors, forest_search(3))).toPandas()
+@pytest.mark.parametrize("query", [queries.tune_logistic_model, queries.tune_forest_model])
+def test_all_candidates_are_fitted_in_full_and_only_the_best_is_tested(spark, messy_dir, query):
+    report = query(spark, messy_dir).toPandas()
+    assert report.candidate.tolist() == list(range(1, 16)) and report.cv_auc.notna().all()
     assert report.is_best.tolist() == (report.index == report.cv_auc.idxmax()).tolist()
     assert report.test_auc.notna().equals(report.is_best)
 
 
-def test_transfer_intervals_surround_the_measured_auc(shock_data):
-    searches = {"lr": logistic_search(2), "rf": forest_search(1)}
-    rows = transfer_study(*shock_data, SHOCK_2H, searches).collect()
-    assert len(rows) == 4
-    assert all(row.auc > 0.6 and row.auc_mean == pytest.approx(row.auc, abs=0.01) for row in rows)
-
-
-def test_the_network_of_the_best_fold_is_the_one_tested(shock_data):
-    schedule = Schedule(n_folds=3, max_epochs=8, learning_rate=0.005)
-    rows = sequence_study(*shock_data, SHOCK_2H, SequenceNet(n_bins=2), schedule).toPandas()
-    folds, tested = rows[rows.population == "held_out"], rows[rows.population != "held_out"]
-    assert len(folds) == 3 and sorted(tested.population) == ["centre_test", "network"]
-    assert set(tested.fold) == {folds.fold[folds.auc.idxmax()]} and (tested.auc > 0.6).all()
+def test_transfer_intervals_surround_the_measured_areas_and_are_saved(spark, messy_dir, shock_data):
+    rows = queries.tuned_transfer_study(spark, messy_dir).toPandas()
+    assert len(rows) == 4 and (rows.auc > 0.6).all()
+    assert rows.auc_mean.to_numpy() == pytest.approx(rows.auc, abs=0.01)
+    assert rows.ap_mean.to_numpy() == pytest.approx(rows.ap, abs=0.01)
+
+    folder = shock_data[0].reports / "transfer" / SHOCK_2H.name
+    assert sorted(read_report(folder / "results").auc) == pytest.approx(sorted(rows.auc))
+    assert read_table(folder / "feature_importance").count() == 400
+    bands = read_table(folder / "roc_band").toPandas().groupby(["model", "population"])
+    areas = rows.set_index(["model", "population"]).auc.sort_index()
+    assert bands.tpr_mean.mean().to_numpy() == pytest.approx(areas.to_numpy(), abs=0.02)
+
+
+def test_the_leak_free_benchmark_keeps_its_models_and_reports_apart(spark, messy_dir, results):
+    rows = queries.leak_free_benchmark(spark, messy_dir, [ARF_2H]).toPandas().set_index("model")
+    assert rows.n_stays["rf"] == results[ARF_2H.name, "rf"].n_stays
+    assert 0.6 < rows.cv_auc_mean["rf"] < results[ARF_2H.name, "rf"].cv_auc_mean
+
+    workspace = Workspace.open(spark, messy_dir)
+    own, standard = TaskData(workspace, [ARF_2H], LEAK_FREE), TaskData(workspace)
+    assert [len(read_report(data.reports / "benchmark_csv")) for data in (own, standard)] == [2, 10]
+    again = export_predictions(own, load_models(own)).metrics.toPandas().set_index("model")
+    assert again.auc.to_dict() == pytest.approx(rows.test_auc.to_dict())
+
+
+@pytest.mark.parametrize("config, leaks", [(LEAK_FREE, False), (STANDARD, True)])
+def test_a_test_stays_later_readings_reach_no_leak_free_feature(spark, tmp_path, config, leaks):
+    def vectors(folder, later_pulses):
+        pulses = [
+            ward.chart(stay, ward.PULSE, ward.at(hours=hour), value)
+            for stay in (1, 3, 9)
+            for hour, value in ((1, 60.0 + stay), (20, later_pulses.get(stay, 80.0)))
+        ]
+        data_dir = write_sources(folder, ward.TABLES | {"chartevents": pulses})
+        data = TaskData(Workspace.open(spark, data_dir), [SHOCK_2H], config).compile()
+        return tuples(data.vectors(), "split", "stay_id", "features")
+
+    before = vectors(tmp_path / "before", {})
+    (tested,) = (stay for split, stay, _ in before if split == "test")
+    assert (vectors(tmp_path / "after", {tested: 200.0}) != before) == leaks
+
+
+def test_a_chosen_cohorts_scores_are_those_behind_its_report(spark, messy_dir, tmp_path):
+    task = TaskSpec("shock", 12, 6)
+    chosen = ["--task", task.name, "--age-min", "30", "--save", str(tmp_path / "scores")]
+    main(["run", "chosen_cohort_benchmark", messy_dir, *chosen])
+    scores = pd.read_parquet(tmp_path / "scores")
+    patients = pd.read_parquet(f"{messy_dir}/unit_patient.parquet").set_index("patientunitstayid")
+    assert scores.stay_id.is_unique and patients.sepsis3[scores.stay_id].eq(True).all()
+    assert not patients.age[scores.stay_id].isin(map(str, range(30))).any()
+    assert scores.fold.isna().equals(scores.split == "test")
+
+    config = replace(queries.NETWORK_SEPSIS, age_min=30)
+    data = TaskData(Workspace.open(spark, messy_dir), [task], config)
+    folds = [fold for _, fold in scores.groupby("fold") if fold.label.nunique() == 2]
+    for row in read_report(data.reports / "benchmark_json").itertuples():
+        assert scores[f"{row.model}_prob"].between(0, 1).all()
+        aucs = [pairwise_auc(fold.label, fold[f"{row.model}_prob"]) for fold in folds]
+        assert (row.cv_auc_mean, row.cv_auc_std) == pytest.approx((np.mean(aucs), np.std(aucs)))

@@ -18,7 +18,7 @@ def _stay(number, length, subject=None, start=START, **other):
     return ids | first | times | {"admittime": start, "dischtime": start + 2 * length} | other
 
 
-def _chart(stay, item, time, number, text=None):
+def chart(stay, item, time, number, text=None):
     ids = {"stay_id": stay, "subject_id": stay, "itemid": item}
     return ids | {"charttime": time, "storetime": time, "valuenum": number, "value": text}
 
@@ -28,7 +28,7 @@ def _lab(specimen, item, time, number, admission=1):
     return ids | {"charttime": time, "valuenum": number}
 
 
-def _given(item, start, end=None, **other):
+def given(item, start, end=None, **other):
     times = {"starttime": start, "endtime": end, "statusdescription": "FinishedRunning"}
     return {"stay_id": 1, "itemid": item} | times | other
 
@@ -38,7 +38,7 @@ def _patient(number, minutes, age="50", codes=None):
     return stay | {"age": age, "icd9codes": codes}
 
 
-def _rule(kind, target, **other):
+def rule(kind, target, **other):
     plain = {"low_open": False, "high_open": False, "shift": 0.0, "factor": 1.0}
     return {"kind": kind, "target": target} | plain | other
 
@@ -59,29 +59,29 @@ _STAYS = [
 ]
 
 _RULES = [
-    _rule("vital", "heart_rate", itemid=PULSE, low=0.0, low_open=True),
-    _rule("vital", "temperature", itemid=FAHRENHEIT, low=70, high=120, shift=-32, factor=1 / 1.8),
-    _rule("vital", "sbp", itemid=CUFF),
-    _rule("vital", "sbp_ni", itemid=CUFF),
-    _rule("chart_extra", "positive_end_expiratory_pressure", itemid=PRESSURE),
-    _rule("panel", "sodium", itemid=SODIUM),
-    _rule("panel", "glucose", itemid=GLUCOSE),
-    _rule("episode", "vent", itemid=VENT),
-    _rule("episode", "dopamine", itemid=DOPAMINE),
-    _rule("bolus", "crystalloid_bolus", itemid=SALINE),
-    _rule("span", "crrt", itemid=DIALYSIS),
-    _rule("centre_bound", "heart_rate", high=390.0),
-    _rule("centre_bound", "positive_end_expiratory_pressure", high=30.0),
-    _rule("lab", "ph", code="pH", low=6.5, high=8.5),
-    _rule("lab", "fio2", code="FiO2", low=0.2, high=1.0, factor=100.0),
-    _rule("lab", "fio2", code="FiO2", low=20.0, high=100.0),
-    _rule("nurse_vital", "heart_rate", code="Pulse", code2="Rate"),
-    _rule("drug", "heparin", code="hep (iv)"),
-    _rule("comorbidity", "congestive_heart_failure", code="428", code2="428"),
+    rule("vital", "heart_rate", itemid=PULSE, low=0.0, low_open=True),
+    rule("vital", "temperature", itemid=FAHRENHEIT, low=70, high=120, shift=-32, factor=1 / 1.8),
+    rule("vital", "sbp", itemid=CUFF),
+    rule("vital", "sbp_ni", itemid=CUFF),
+    rule("chart_extra", "positive_end_expiratory_pressure", itemid=PRESSURE),
+    rule("panel", "sodium", itemid=SODIUM),
+    rule("panel", "glucose", itemid=GLUCOSE),
+    rule("episode", "vent", itemid=VENT),
+    rule("episode", "dopamine", itemid=DOPAMINE),
+    rule("bolus", "crystalloid_bolus", itemid=SALINE),
+    rule("span", "crrt", itemid=DIALYSIS),
+    rule("centre_bound", "heart_rate", high=390.0),
+    rule("centre_bound", "positive_end_expiratory_pressure", high=30.0),
+    rule("lab", "ph", code="pH", low=6.5, high=8.5),
+    rule("lab", "fio2", code="FiO2", low=0.2, high=1.0, factor=100.0),
+    rule("lab", "fio2", code="FiO2", low=20.0, high=100.0),
+    rule("nurse_vital", "heart_rate", code="Pulse", code2="Rate"),
+    rule("drug", "heparin", code="hep (iv)"),
+    rule("comorbidity", "congestive_heart_failure", code="428", code2="428"),
 ]
 
 TABLES = {
-    "concept_rules": [rule | {"rule_id": number} for number, rule in enumerate(_RULES)],
+    "concept_rules": [row | {"rule_id": number} for number, row in enumerate(_RULES)],
     "icustay_detail": _STAYS,
     "admissions": [
         {"hadm_id": stay["hadm_id"], "subject_id": stay["subject_id"]}
@@ -89,20 +89,20 @@ TABLES = {
         for stay in _STAYS
     ],
     "chartevents": [
-        _chart(1, PULSE, at(minutes=10), 60.0),
-        _chart(1, PULSE, at(minutes=10), 80.0),
-        _chart(1, PULSE, at(minutes=40), 100.0),
-        _chart(1, PULSE, at(minutes=50), 0.0),
-        _chart(1, PULSE, at(minutes=50), nan),
-        _chart(1, PULSE, at(hours=3), 390.0),
-        _chart(1, PULSE, at(hours=4), 391.0),
-        _chart(1, PULSE, at(hours=24), 70.0),
-        _chart(1, PULSE, at(hours=24, seconds=1), 71.0),
-        _chart(1, FAHRENHEIT, START, 99.0),
-        _chart(1, FAHRENHEIT, START, 37.0),
-        _chart(3, CUFF, at(hours=25), 120.0),
-        _chart(3, PRESSURE, at(hours=2), 99.0, "99"),
-        _chart(3, PRESSURE, at(hours=6), 8.0, " 5. "),
+        chart(1, PULSE, at(minutes=10), 60.0),
+        chart(1, PULSE, at(minutes=10), 80.0),
+        chart(1, PULSE, at(minutes=40), 100.0),
+        chart(1, PULSE, at(minutes=50), 0.0),
+        chart(1, PULSE, at(minutes=50), nan),
+        chart(1, PULSE, at(hours=3), 390.0),
+        chart(1, PULSE, at(hours=4), 391.0),
+        chart(1, PULSE, at(hours=24), 70.0),
+        chart(1, PULSE, at(hours=24, seconds=1), 71.0),
+        chart(1, FAHRENHEIT, START, 99.0),
+        chart(1, FAHRENHEIT, START, 37.0),
+        chart(3, CUFF, at(hours=25), 120.0),
+        chart(3, PRESSURE, at(hours=2), 99.0, "99"),
+        chart(3, PRESSURE, at(hours=6), 8.0, " 5. "),
     ],
     "labevents": [
         _lab(1, GLUCOSE, at(hours=1), 90.0),
@@ -111,14 +111,14 @@ TABLES = {
         _lab(2, SODIUM, at(hours=5), 150.0, admission=None),
     ],
     "treatment_events": [
-        _given(VENT, at(minutes=30), at(hours=2)),
-        _given(DOPAMINE, at(hours=-2), START),
-        _given(DOPAMINE, at(hours=9), at(hours=7)),
-        _given(DIALYSIS, at(minutes=70)),
-        _given(DIALYSIS, at(minutes=310)),
-        _given(SALINE, at(hours=10), at(hours=10.5), rate=248.0, rateuom="mL/hour"),
-        _given(SALINE, at(hours=12), at(hours=12.5), rate=249.0, rateuom="mL/hour"),
-        _given(SALINE, at(hours=14), at(hours=14.5), rate=nan, amount=0.25, amountuom="L"),
+        given(VENT, at(minutes=30), at(hours=2)),
+        given(DOPAMINE, at(hours=-2), START),
+        given(DOPAMINE, at(hours=9), at(hours=7)),
+        given(DIALYSIS, at(minutes=70)),
+        given(DIALYSIS, at(minutes=310)),
+        given(SALINE, at(hours=10), at(hours=10.5), rate=248.0, rateuom="mL/hour"),
+        given(SALINE, at(hours=12), at(hours=12.5), rate=249.0, rateuom="mL/hour"),
+        given(SALINE, at(hours=14), at(hours=14.5), rate=nan, amount=0.25, amountuom="L"),
     ],
     "unit_patient": [
         _patient(1, 1440, codes=["428.0"]),
