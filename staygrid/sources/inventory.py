@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from staygrid.functions.constants import constant_table
 from staygrid.session import run_together
+from staygrid.sources.footers import first_gap
 from staygrid.sources.schemas import SCHEMAS
-from staygrid.sources.tables import Sources, missing_columns
+from staygrid.sources.tables import Sources
 from staygrid.storage.location import Location
 from staygrid.storage.tables import write_report
 
@@ -55,8 +56,7 @@ def _sample(sources: Sources, probe: Probe) -> tuple[list[str], str]:
     if not sources.location(probe.table).exists():
         return [], "Table not found"
     table = sources.stored(probe.table)
-    missing = missing_columns(table, probe.columns)
-    if missing:
-        return [], f"Column not found: {missing[0]}"
+    if gap := first_gap(table, probe.columns):
+        return [], f"Column not found: {gap[1][0]}"
     rows = table.select(*probe.columns).selectExpr("to_json(struct(*))").take(SAMPLE_ROWS)
     return [text for (text,) in rows], ""

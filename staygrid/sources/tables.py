@@ -5,6 +5,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygrid.sources.footers import first_gap
 from staygrid.sources.rules import RuleBook
 from staygrid.sources.schemas import SCHEMAS, ddl
 from staygrid.storage.location import Location
@@ -42,33 +43,26 @@ class Sources:
         """The table with whatever columns its files have."""
         return self.spark.read.parquet(self.location(name).path)
 
-    def verify(self, name: str) -> None:
-        """Stop if the table lacks a declared column, which Spark would read as all null."""
-        location = self.location(name)
-        if not location.exists():
-            raise FileNotFoundError(f"No source table at {location.path}")
-        sample = location.last_file()
-        # One footer usually settles it; partition columns are only seen by listing the table.
-        if sample is None or not set(SCHEMAS[name]) <= set(sample.parquet_columns()):
-            require_columns(self.stored(name), SCHEMAS[name], name)
-
     def table(self, name: str) -> DataFrame:
-        """The table under its declared schema."""
+        """The table under its declared schema. Stops if any of its files lacks a column."""
         if name not in self._opened:
-            self.verify(name)
-            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-            self._opened[name] = reader.parquet(self.location(name).path)
+            location = self.location(name)
+            if not location.exists():
+                raise FileNotFoundError(f"No source table at {location.path}")
+            table = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(location.path)
+            if gap := first_gap(table, list(SCHEMAS[name])):
+                raise MissingColumnError(f"{name} has no column {', '.join(gap[1])} in {gap[0]}")
+            self._opened[name] = table
         return self._opened[name]
 
     def stream(self, name: str, **options) -> DataFrame:
         """The table's files as a stream; `options` such as maxFilesPerTrigger size the batches."""
-        self.verify(name)
-        location = self.location(name)
+        schema, location = self.table(name).schema, self.location(name)
         if not location.is_folder():
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             location = self._folder / f"{{{location.name}}}"
         # By default Spark would skip a file that is a week older than the newest one.
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.options(**options).parquet(location.path)
 
     def fingerprint(self, names: Iterable[str]) -> dict:

@@ -51,20 +51,24 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def last_file(self) -> "Location | None":
-        """This file, or the last data file under this folder."""
-        if not self.is_folder():
-            return self
-        entry = self.last("[^_.]*")
-        return entry and entry.last_file()
+    def names(self) -> list[str]:
+        """The entries of this folder."""
+        listing = self._file_system.listStatus(self._hadoop_path)
+        return [entry.getPath().getName() for entry in listing]
 
     def fingerprint(self) -> list | None:
-        """A cheap summary that changes when the files are added to or replaced; None if absent."""
+        """A summary of every file's path, size and time of change; None if nothing is here."""
         if not self.exists():
             return None
-        content, sample = self._file_system.getContentSummary(self._hadoop_path), self.last_file()
-        modified = sample and sample._status().getModificationTime()
-        return [content.getFileCount(), content.getLength(), modified]
+        if not self.is_folder():
+            return [self.file_size(), self._status().getModificationTime()]
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return list(summary.first())
+
+    def remove(self) -> None:
+        """Delete this folder with all that is in it. Only for one that the caller has made."""
+        self._file_system.delete(self._hadoop_path, True)
 
     def parquet_columns(self) -> list[str]:
         """The top-level columns in this Parquet file's footer, read without starting a job."""

@@ -13,6 +13,7 @@ from staygrid.plans.audit import audit_extract
 from staygrid.plans.extract import StayMismatchError, extract, read_extract, require_same_stays
 from staygrid.plans.panel import combine_sources, hourly_rows
 from staygrid.plans.stages import open_source
+from staygrid.sources import footers
 from staygrid.sources.tables import MissingColumnError
 from tests import ward
 from tests.support import tuples, write_sources
@@ -104,6 +105,23 @@ def test_a_missing_source_column_stops_the_run(spark, tmp_path):
         extract(Workspace.open(spark, data_dir), CLEANED)
 
 
+@pytest.mark.parametrize("few_files", [0, 32], ids=["in tasks", "on the spot"])
+@pytest.mark.parametrize("damaged", range(3))
+def test_a_column_missing_from_any_one_file_stops_the_run(
+    spark, tmp_path, monkeypatch, few_files, damaged
+):
+    monkeypatch.setattr(footers, "FEW_FILES", few_files)
+    folder = Path(write_sources(tmp_path / "with space", ward.TABLES))
+    chart = pq.read_table(folder / "chartevents.parquet").drop_columns("subject_id")
+    (folder / "chartevents.parquet").unlink()
+    for number in range(3):
+        part = folder / "chartevents.parquet" / f"subject_id={number}" / "part.parquet"
+        part.parent.mkdir(parents=True)
+        pq.write_table(chart.drop_columns(["valuenum"] * (number == damaged)), part)
+    with pytest.raises(MissingColumnError, match=f"no column valuenum in .*subject_id={damaged}"):
+        extract(Workspace.open(spark, str(folder)), CLEANED)
+
+
 @pytest.mark.parametrize("setting", [{"patient_group": "flu"}, {"bin_hours": 0}, {"los_min": 300}])
 def test_senseless_settings_are_rejected(setting):
     with pytest.raises(ValueError):
@@ -126,10 +144,10 @@ def test_tables_with_different_stays_are_caught(cleaned):
     ]
 
 
-def test_a_missing_treatment_column_stops_compiling_and_combining(cleaned):
+def test_a_missing_treatment_column_stops_compiling_and_combining(ward_workspace, cleaned):
     with pytest.raises(MissingColumnError, match="heparin"):
         stay_tensors(cleaned._replace(intervention=cleaned.intervention.drop("heparin")))
-    rows = hourly_rows(cleaned)
+    rows = hourly_rows(ward_workspace, CLEANED)
     with pytest.raises(ValueError, match="heparin"):
         combine_sources({"centre": rows, "network": rows.drop("heparin")})
 
