@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staygrid.centre import cohort, readings, treatments
 from staygrid.functions.categories import recode
-from staygrid.operators.aggregates import bin_mean_count, unpivot_readings
+from staygrid.operators.aggregates import as_tallies, bin_mean_count, unpivot_readings
+from staygrid.operators.sets import narrowed_in_turn, union_events
 from staygrid.sources.adapter import Adapter, stage
 from staygrid.sources.rules import RuleBook
 from staygrid.sources.schemas import CLINICAL_TABLES
@@ -36,6 +37,12 @@ class Centre(Adapter):
         icustays, admissions = map(self.sources.table, ("icustay_detail", "admissions"))
         return self._requested(cohort.filter_cohort(icustays, admissions, self.config))
 
+    def screening(self) -> dict[str, DataFrame]:
+        icustays, admissions = map(self.sources.table, ("icustay_detail", "admissions"))
+        admitted = icustays.join(admissions, "hadm_id", "left_semi")
+        later = narrowed_in_turn(admitted, cohort.cohort_criteria(self.config))
+        return {"all": icustays, "admitted": admitted, **later}
+
     def demographics(self) -> DataFrame:
         gender = recode(F.col("gender"), GENDERS, "Other").alias("gender")
         return self.stays().select("stay_id", "max_bin", "age", gender, "mort_hosp")
@@ -66,14 +73,18 @@ class Centre(Adapter):
 
     @stage
     def bins(self) -> DataFrame:
-        moment = ("stay_id", "icu_intime", "charttime")
-        measured = self._routes(
-            (["vital"], lambda: unpivot_readings(self.vital_signs(), moment, readings.VITAL_SIGNS)),
-            (["chart_single", "chart_extra"], self.chart_readings),
-            (["panel"], self.lab_panels),
-            (["lab_extra"], self.lab_readings),
-        )
-        return bin_mean_count(measured.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
+        if self._has_saved("vital_signs", "chart_readings", "lab_panels", "lab_readings"):
+            moment = ("stay_id", "icu_intime", "charttime")
+            signs = unpivot_readings(self.vital_signs(), moment, readings.VITAL_SIGNS)
+            others = (self.chart_readings(), self.lab_panels(), self.lab_readings())
+            tallies = as_tallies(union_events([signs, *others]))
+        else:
+            chart, labs = self._inputs("chartevents"), self._inputs("labevents")
+            tallies = self._routes(
+                (["vital", "chart_single", "chart_extra"], lambda: readings.chart_tallies(*chart)),
+                (["panel", "lab_extra"], lambda: as_tallies(readings.lab_results(*labs))),
+            )
+        return bin_mean_count(tallies.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
 
     @stage
     def culture_bins(self) -> DataFrame:

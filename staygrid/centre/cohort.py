@@ -1,6 +1,9 @@
 """The centre's stays: cohort, outcomes, readmissions and disease groups."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.config import ExtractConfig
@@ -25,17 +28,24 @@ COHORT_COLUMNS = tuple(
 )
 
 
+def cohort_criteria(config: ExtractConfig) -> dict[str, Column]:
+    """The tests that a stay must pass, each named after the stays left by it and those before."""
+    return {
+        "first_stay": F.expr("hospstay_seq = 1 AND icustay_seq = 1"),
+        "adult": F.expr(f"admission_age >= {config.age_min} AND NOT isnan(admission_age)"),
+        "cohort": F.expr(
+            f"""icu_outtime - icu_intime >= {config.los_min} * INTERVAL 1 HOUR
+            AND icu_outtime - icu_intime <= {config.los_max} * INTERVAL 1 HOUR"""
+        ),
+    }
+
+
 def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractConfig) -> DataFrame:
     """Patients' first ICU stays within the age and length limits, with their mortality.
 
     The stays keep their admission's charlson flags and anchor_year_group.
     """
-    first_stays = icustays.where(
-        f"""hospstay_seq = 1 AND icustay_seq = 1
-        AND admission_age >= {config.age_min} AND NOT isnan(admission_age)
-        AND icu_outtime - icu_intime >= {config.los_min} * INTERVAL 1 HOUR
-        AND icu_outtime - icu_intime <= {config.los_max} * INTERVAL 1 HOUR"""
-    )
+    first_stays = icustays.where(reduce(and_, cohort_criteria(config).values()))
     admission_facts = admissions.select(
         "hadm_id",
         "admission_type",

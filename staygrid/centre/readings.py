@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staygrid.functions.categories import recode
 from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric, round_mean
 from staygrid.functions.times import time_bin
-from staygrid.operators.aggregates import bin_last, pivot_avg
+from staygrid.operators.aggregates import bin_last, pivot_avg, tally_readings
 from staygrid.operators.joins import events_in_stay, reduce_in_stay
 from staygrid.operators.rules import filter_valid, has_item
 from staygrid.sources.rules import RuleBook
@@ -21,7 +21,6 @@ VITAL_SIGNS = tuple(
 )
 TEMPERATURE_DECIMALS = 2
 
-_CHART_KINDS = ("chart_single", "chart_extra")
 _READING = ("stay_id", "icu_intime", "charttime", "kind", "variable", "value")
 
 
@@ -29,64 +28,88 @@ def chart_bin(bin_hours: int) -> Column:
     return time_bin("charttime", "icu_intime", bin_hours)
 
 
-def vital_entries(chartevents: DataFrame, rules: RuleBook) -> DataFrame:
-    """Valid vital-sign entries in standard units. A cuff pressure feeds two variables."""
-    valid = filter_valid(chartevents, F.col("valuenum"), rules.of_kind("vital"), "itemid")
-    return valid.select("stay_id", "charttime", "variable", "value")
+def chart_entries(chartevents: DataFrame, rules: RuleBook) -> DataFrame:
+    """Valid bedside entries in standard units. For 'chart_extra' items the typed text counts.
+
+    An entry has a row for each of its rules: a cuff pressure feeds two variables.
+    """
+    has_text = has_item(rules.of_kind("chart_extra")) & nan_to_null("valuenum").isNotNull()
+    numbers = {
+        "vital": F.col("valuenum"),
+        "chart_single": F.col("valuenum"),
+        "chart_extra": F.when(has_text, parse_numeric(F.col("value"))),
+    }
+    valid = filter_valid(chartevents, numbers, rules, "itemid")
+    return valid.select("stay_id", "charttime", "kind", "variable", "value")
 
 
 def vital_signs(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per stay and chart time, with the mean of each vital sign's valid entries."""
-    entries = vital_entries(chartevents, rules)
+    entries = chart_entries(chartevents, rules.of_kind("vital"))
     return (
-        reduce_in_stay(entries, stays, partial(pivot_avg, variables=VITAL_SIGNS))
+        reduce_in_stay(entries, stays, partial(pivot_avg, variables=VITAL_SIGNS), chartevents)
         .withColumn("temperature", round_mean("temperature", TEMPERATURE_DECIMALS))
         .select("stay_id", "icu_intime", "charttime", *VITAL_SIGNS)
     )
 
 
+def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
+    """Bedside entries other than vital signs."""
+    entries = chart_entries(chartevents, rules.of_kind("chart_single", "chart_extra"))
+    return events_in_stay(entries, stays, "stay_id").select(*_READING)
+
+
+def chart_tallies(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
+    """The readings of `vital_signs` and `chart_readings` from one scan, tallied per chart time."""
+    tally = partial(tally_readings, kind="vital", variables=VITAL_SIGNS)
+    tallies = reduce_in_stay(chart_entries(chartevents, rules), stays, tally, chartevents)
+    is_temperature = F.expr("averaged AND variable = 'temperature'")
+    rounded = F.when(is_temperature, round_mean("total", TEMPERATURE_DECIMALS))
+    return tallies.withColumn("total", rounded.otherwise(F.col("total")))
+
+
+def lab_results(labevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
+    """The rows of `lab_panels` and `lab_readings` from one scan, told apart by their kind."""
+    positive = has_item(rules.of_kind("lab_extra")) & (nan_to_null("valuenum") > 0)
+    numbers = {
+        "panel": F.col("valuenum"),
+        "lab_extra": F.when(positive, parse_numeric(F.col("text"))),
+    }
+    # A panel's results belong to their specimen. Any other result belongs only with its copies.
+    sample = {
+        "specimen_id": F.expr("if(kind = 'panel', specimen_id, NULL)"),
+        **{
+            f"same_{name}": F.expr(f"if(kind = 'panel', NULL, {name})")
+            for name in ("hadm_id", "charttime", "rule", "text", "valueuom")
+            if rules.of_kind("lab_extra")
+        },
+    }
+    identity = ("subject_id", "hadm_id", "charttime")
+    results = (
+        filter_valid(labevents.withColumnRenamed("value", "text"), numbers, rules, "itemid")
+        .withColumns(sample)
+        .groupBy(*sample, "kind", "variable")
+        .agg(*(F.max(name).alias(name) for name in ("value", *identity)))
+        .withColumns({name: F.max(name).over(Window.partitionBy(*sample)) for name in identity})
+    )
+    patients = stays.withColumnRenamed("subject_id", "patient")
+    placed = events_in_stay(results, patients, "hadm_id", carry=["patient"])
+    return placed.where("kind <> 'panel' OR subject_id = patient")
+
+
 def lab_panels(labevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """The greatest valid result per specimen and variable.
 
     A specimen's rows may disagree on the patient, admission and time; the greatest of each counts.
     """
-    identity = ("subject_id", "hadm_id", "charttime")
-    results = (
-        filter_valid(labevents, F.col("valuenum"), rules.of_kind("panel"), "itemid")
-        .groupBy("specimen_id", "variable")
-        .agg(*(F.max(name).alias(name) for name in ("value", *identity)))
-    )
-    specimen = Window.partitionBy("specimen_id")
-    agreed = results.withColumns({name: F.max(name).over(specimen) for name in identity})
-    return events_in_stay(agreed, stays, "subject_id", "hadm_id").select(
+    return lab_results(labevents, stays, rules.of_kind("panel")).select(
         "stay_id", "icu_intime", "specimen_id", "charttime", "variable", "value"
     )
 
 
-def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
-    """Bedside entries other than vital signs. For 'chart_extra' items the typed text counts."""
-    # An item may have rules of both kinds, so each row offers both of its numbers.
-    has_text = has_item(rules.of_kind("chart_extra")) & nan_to_null("valuenum").isNotNull()
-    entries = chartevents.withColumns(
-        {
-            "chart_single": F.col("valuenum"),
-            "chart_extra": F.when(has_text, parse_numeric(F.col("value"))),
-        }
-    ).unpivot(["stay_id", "charttime", "itemid"], list(_CHART_KINDS), "kind", "number")
-    valid = filter_valid(entries, F.col("number"), rules.of_kind(*_CHART_KINDS), "itemid", "kind")
-    return events_in_stay(valid.drop("itemid"), stays, "stay_id").select(*_READING)
-
-
 def lab_readings(labevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """Positive laboratory results outside the panels, from their text. Copies count once."""
-    extras = rules.of_kind("lab_extra")
-    results = (
-        labevents.where(has_item(extras) & (nan_to_null("valuenum") > 0))
-        .select("hadm_id", "charttime", "itemid", "value", "valueuom")
-        .distinct()
-    )
-    valid = filter_valid(results, parse_numeric(F.col("value")), extras, "itemid")
-    return events_in_stay(valid, stays, "hadm_id").select(*_READING)
+    return lab_results(labevents, stays, rules.of_kind("lab_extra")).select(*_READING)
 
 
 def culture_bins(

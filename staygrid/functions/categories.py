@@ -33,8 +33,7 @@ def age_band(age: Column) -> Column:
 
 def contains_any(text: Column, keywords: Collection[str]) -> Column:
     """Whether the text, in lower case, contains one of the keywords, taken literally."""
-    possible = {word for word in keywords if word == word.lower()}
-    return text.rlike("(?iu)" + _alternatives(possible)) if possible else F.lit(False)
+    return F.lower(text).rlike(_alternatives(set(keywords))) if keywords else F.lit(False)
 
 
 def _alternatives(words: Collection[str]) -> str:
@@ -54,15 +53,15 @@ def status_flag(status: Column, meanings: Mapping[str, int]) -> Column:
     return F.coalesce(*found)
 
 
-def match_codes(code: str, ranges: Iterable[tuple[str | None, str | None]]) -> Column:
-    """Whether the start of the code lies, as text, in one of the (first, last) ranges.
+def match_codes(codes: str, ranges: Iterable[tuple[str | None, str | None]]) -> Column:
+    """Whether the start of any code in the list lies, as text, in one of the (first, last) ranges.
 
     The start is as long as `first`. A range with a missing end holds nothing.
     """
     tests = [
-        f"left(`{code}`, {len(first)}) >= {sql_literal(first)}"
-        f" AND left(`{code}`, {len(first)}) <= {sql_literal(last)}"
+        f"left(code, {len(first)}) >= {sql_literal(first)}"
+        f" AND left(code, {len(first)}) <= {sql_literal(last)}"
         for first, last in ranges
         if first is not None and last is not None
     ]
-    return F.expr(" OR ".join(tests) or "false")
+    return F.expr(f"exists(`{codes}`, code -> ({' OR '.join(tests) or 'false'}) IS TRUE)")

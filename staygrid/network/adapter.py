@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.times import offset_bin
 from staygrid.network import cohort, readings, treatments
-from staygrid.operators.aggregates import bin_mean_count, pool_variables, unpivot_readings
-from staygrid.operators.sets import union_events
+from staygrid.operators.aggregates import (
+    as_tallies,
+    bin_mean_count,
+    pool_variables,
+    unpivot_readings,
+)
+from staygrid.operators.joins import restrict_to_cohort
+from staygrid.operators.sets import narrowed_in_turn, union_events
 from staygrid.sources.adapter import Adapter, stage
 from staygrid.sources.rules import RuleBook
 
@@ -31,6 +37,10 @@ class Network(Adapter):
         patients = self.sources.table("unit_patient")
         return self._requested(cohort.filter_cohort(patients, self.config))
 
+    def screening(self) -> dict[str, DataFrame]:
+        patients = self.sources.table("unit_patient")
+        return {"all": patients, **narrowed_in_turn(patients, cohort.cohort_criteria(self.config))}
+
     def demographics(self) -> DataFrame:
         return self.stays().select(
             "stay_id",
@@ -53,8 +63,8 @@ class Network(Adapter):
 
     @stage
     def lab_results(self) -> DataFrame:
-        revisions = readings.lab_revisions(*self._inputs("unit_lab"))
-        return readings.current_results(revisions, self.rules)
+        labs = treatments.by_stay(self.sources.table("unit_lab"))
+        return restrict_to_cohort(self._results_of_all_stays(), self.stays(), labs)
 
     @stage
     def vital_signs(self) -> DataFrame:
@@ -66,13 +76,16 @@ class Network(Adapter):
 
     @stage
     def bins(self) -> DataFrame:
-        sample, signs = readings.SAMPLE, readings.VITAL_SIGNS
-        measured = self._routes(
-            (["nurse_vital"], lambda: unpivot_readings(self.vital_signs(), sample, signs)),
-            (["nurse_single"], self.bedside_readings),
-            (["lab"], self.lab_results),
-        )
-        pooled = pool_variables(measured, readings.CUFF_PRESSURES).withColumn(
+        if self._has_saved("vital_signs", "bedside_readings", "lab_results"):
+            signs = unpivot_readings(self.vital_signs(), readings.SAMPLE, readings.VITAL_SIGNS)
+            tallies = as_tallies(union_events([signs, self.bedside_readings(), self.lab_results()]))
+        else:
+            chart = self.sources.table("nursecharting"), self.rules
+            tallies = self._routes(
+                (["nurse_vital", "nurse_single"], lambda: readings.chart_tallies(*chart)),
+                (["lab"], lambda: as_tallies(self._results_of_all_stays())),
+            )
+        pooled = pool_variables(tallies, readings.CUFF_PRESSURES).withColumn(
             "bin", offset_bin("chartoffset", self.config.bin_hours)
         )
         return readings.on_grid(bin_mean_count(pooled), self.stays())
@@ -101,6 +114,10 @@ class Network(Adapter):
         stacked = union_events([self.drug_intervals(), self.fluid_spans(), ventilation])
         return stacked.select("stay_id", "treatment", "start_bin", "end_bin")
 
+    def _results_of_all_stays(self) -> DataFrame:
+        revisions = readings.lab_revisions(self.sources.table("unit_lab"), self.rules)
+        return readings.current_results(revisions, self.rules)
+
     def _rules_behind(self, variables: Collection[str]) -> RuleBook:
         # A revision that is valid under any of a test's rules replaces the older ones.
         tests = self.rules.of_kind("lab").for_targets(variables).values("code")

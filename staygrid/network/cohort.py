@@ -1,6 +1,8 @@
 """The network's stays: cohort, outcomes, comorbidities and disease groups."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from staygrid.functions.numbers import parse_numeric
 from staygrid.functions.times import offset_bin
 from staygrid.layout import CHRONIC_GROUPS, COMORBIDITIES, PEEP, VASOPRESSORS
 from staygrid.network.treatments import by_stay, clip_to_bins, drug_orders, vent_episodes
-from staygrid.operators.joins import restrict_to_cohort
+from staygrid.operators.joins import join_binned
 from staygrid.operators.rules import label_rows
 from staygrid.operators.sets import union_ids, union_tagged
 from staygrid.sources.rules import RuleBook
@@ -25,6 +27,8 @@ OLDEST_AGE_TEXT, OLDEST_AGE = "> 89", 90.0
 # End-expiratory pressures, in cmH2O, that count as evidence of ventilation.
 PEEP_EVIDENCE = (0, 30)
 
+_LOS_HOURS = "int(round(unitdischargeoffset / 60))"
+
 _FACTS = tuple(
     """
     stay_id gender age ethnicity hosp_mort icu_los_hours hospitaladmitoffset
@@ -45,16 +49,23 @@ def gender_code() -> Column:
     return recode(F.col("gender"), GENDERS, "Other")
 
 
+def cohort_criteria(config: ExtractConfig) -> dict[str, Column]:
+    """The tests that a stay must pass, each named after the stays left by it and those before."""
+    too_young = one_of("age", map(str, range(config.age_min)))
+    length = f"{_LOS_HOURS} BETWEEN {config.los_min} AND {config.los_max}"
+    return {
+        "adult": F.isnull("age") | ~too_young,
+        "cohort": F.expr(f"unitdischargeoffset >= 0 AND {length}"),
+    }
+
+
 def filter_cohort(patients: DataFrame, config: ExtractConfig) -> DataFrame:
     """Stays within the length limits, to the nearest hour, unless known to be too young."""
-    too_young = one_of("age", map(str, range(config.age_min)))
     survival = {"alive": 0, "expired": 1}
     return (
         by_stay(patients)
-        .withColumn("icu_los_hours", F.expr("int(round(unitdischargeoffset / 60))"))
-        .where(f"icu_los_hours BETWEEN {config.los_min} AND {config.los_max}")
-        .where("unitdischargeoffset >= 0")
-        .where(F.isnull("age") | ~too_young)
+        .where(reduce(and_, cohort_criteria(config).values()))
+        .withColumn("icu_los_hours", F.expr(_LOS_HOURS))
         .withColumns(
             {
                 "hosp_mort": status_flag(F.col("hospitaldischargestatus"), survival),
@@ -74,15 +85,10 @@ def comorbidities(
     def flag(name: str) -> Column:
         own_rules = rules.of_kind("comorbidity").for_targets([name])
         ranges = ((rule.code, rule.code2) for rule in own_rules)
-        found = F.max(F.when(match_codes("code", ranges), 1).otherwise(F.expr("unmatched")))
-        return found.alias(name)
+        found = match_codes("icd9codes", ranges).cast("int")
+        return F.when(F.size("icd9codes") > 0, found).alias(name)
 
-    diagnoses = by_stay(patients).selectExpr(
-        "stay_id",
-        "if(size(icd9codes) > 0, 0, NULL) AS unmatched",
-        "explode_outer(icd9codes) AS code",
-    )
-    return diagnoses.groupBy("stay_id").agg(*map(flag, names))
+    return by_stay(patients).select("stay_id", *map(flag, names))
 
 
 def static_table(stays: DataFrame, flags: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def disease_groups(
         F.col("labname").isin(rules.of_kind("lab").for_targets([PEEP]).values("code"))
         & F.col("labresult").between(*PEEP_EVIDENCE)
     )
-    measured = restrict_to_cohort(pressures.select("stay_id").distinct(), stays)
+    measured = join_binned(pressures.select("stay_id").distinct(), stays, "left_semi")
     flags = comorbidities(patients, rules, list(CHRONIC_GROUPS.values()))
     chronic = {group: F.col(flag) == 1 for group, flag in CHRONIC_GROUPS.items()}
     evidence = (

@@ -1,6 +1,6 @@
 """The network's measurements: laboratory results, nurse-charted text and cultures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.categories import recode
@@ -13,9 +13,10 @@ from staygrid.operators.aggregates import (
     drop_conflicts,
     latest_revision,
     pivot_avg,
+    tally_readings,
     value_ranges,
 )
-from staygrid.operators.joins import join_stays, restrict_to_cohort
+from staygrid.operators.joins import join_binned, restrict_to_cohort
 from staygrid.operators.rules import filter_valid
 from staygrid.sources.rules import RuleBook
 
@@ -31,7 +32,7 @@ SAMPLE = ("stay_id", "chartoffset")
 REVISION = (*SAMPLE, "code", "revised")
 
 
-def lab_revisions(labs: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
+def lab_revisions(labs: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per revision of a known test, with the lowest and highest result entered under it."""
     versions = (
         by_stay(labs)
@@ -41,7 +42,7 @@ def lab_revisions(labs: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFra
         .where(one_of("code", rules.of_kind("lab").values("code")))
         .where("chartoffset >= 0 AND revised IS NOT NULL")
     )
-    return restrict_to_cohort(value_ranges(versions, REVISION, "labresult"), stays)
+    return value_ranges(versions, REVISION, "labresult")
 
 
 def current_results(revisions: DataFrame, rules: RuleBook) -> DataFrame:
@@ -49,28 +50,30 @@ def current_results(revisions: DataFrame, rules: RuleBook) -> DataFrame:
 
     Where several tests at one offset feed a variable, the greatest value stands.
     """
-    ranges, result = rules.of_kind("lab"), F.col("result")
-    usable = filter_valid(drop_conflicts(revisions, "result"), result, ranges, "code")
+    result = {"lab": F.col("result")}
+    usable = filter_valid(drop_conflicts(revisions, "result"), result, rules, "code")
     newest = latest_revision(usable, [*SAMPLE, "code"], "revised", "result")
-    values = filter_valid(newest, result, ranges, "code")
+    values = filter_valid(newest, result, rules, "code")
     return values.groupBy(*SAMPLE, "variable").agg(F.max("value").alias("value"))
 
 
 def vital_signs(charting: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per stay, offset and entry offset, with the mean of each vital sign's entries."""
-    entries = _entries(charting).where(one_of("category", VITAL_CATEGORIES))
-    number = parse_numeric(F.col("text"), strict=True)
-    valid = filter_valid(entries, number, rules.of_kind("nurse_vital"), "code", "code2")
-    return restrict_to_cohort(pivot_avg(valid, [*SAMPLE, "entryoffset"], VITAL_SIGNS), stays)
+    valid = _valid_entries(charting, rules.of_kind("nurse_vital"))
+    signs = pivot_avg(valid, [*SAMPLE, "entryoffset"], VITAL_SIGNS)
+    return restrict_to_cohort(signs, stays, by_stay(charting))
 
 
 def bedside_readings(charting: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """Coma scores, urine, weight, tidal volume, and venous pressure in whole mmHg."""
-    number = parse_numeric(F.col("text"))
-    valid = filter_valid(_entries(charting), number, rules.of_kind("nurse_single"), "code", "code2")
-    whole = F.when(F.col("variable") == "central_venous_pressure", F.round("value"))
-    values = valid.select(*SAMPLE, "variable", whole.otherwise(F.col("value")).alias("value"))
-    return restrict_to_cohort(values, stays)
+    valid = _valid_entries(charting, rules.of_kind("nurse_single"))
+    return restrict_to_cohort(valid.select(*SAMPLE, "variable", "value"), stays, by_stay(charting))
+
+
+def chart_tallies(charting: DataFrame, rules: RuleBook) -> DataFrame:
+    """The readings of `vital_signs` and `bedside_readings` from one scan, for all stays."""
+    valid = _valid_entries(charting, rules)
+    return tally_readings(valid, [*SAMPLE, "entryoffset"], "nurse_vital", VITAL_SIGNS)
 
 
 def culture_bins(
@@ -92,10 +95,26 @@ def culture_bins(
 
 def on_grid(binned: DataFrame, stays: DataFrame) -> DataFrame:
     """Drop the bins before admission and after the bin of discharge."""
-    bounded = join_stays(binned, stays.select("stay_id", "max_bin"))
+    bounded = join_binned(binned, stays.select("stay_id", "max_bin"))
     return bounded.where("bin >= 0 AND bin <= max_bin").drop("max_bin")
 
 
+def _valid_entries(charting: DataFrame, rules: RuleBook) -> DataFrame:
+    """A vital sign must be in a fitting category and plainly written. Other entries need not."""
+
+    def labelled(kind: str) -> Column:
+        return one_of("code", rules.of_kind(kind).values("code"))
+
+    is_vital = labelled("nurse_vital") & one_of("category", VITAL_CATEGORIES)
+    numbers = {
+        "nurse_vital": F.when(is_vital, parse_numeric(F.col("text"), strict=True)),
+        "nurse_single": F.when(labelled("nurse_single"), parse_numeric(F.col("text"))),
+    }
+    valid = filter_valid(_entries(charting), numbers, rules, "code", "code2")
+    whole = "kind = 'nurse_single' AND variable = 'central_venous_pressure'"
+    return valid.withColumn("value", F.expr(f"if({whole}, round(value), value)"))
+
+
 def _entries(charting: DataFrame) -> DataFrame:
     return (
         by_stay(charting)

@@ -43,6 +43,41 @@ def tally_variables(
     return tallies.where("n > 0")
 
 
+def tally_readings(
+    entries: DataFrame, keys: Sequence[str], kind: str, variables: Sequence[str]
+) -> DataFrame:
+    """The `total` and number `n` of readings per key and variable, from entries of several kinds.
+
+    Entries of the named `kind` are charted together: those of one key and variable make a single
+    reading, their mean, and are marked `averaged`. All of its `variables` share one shuffled row
+    per key. Any other entry is a reading of its own.
+    """
+    slots = " ".join(f"WHEN '{name}' THEN {slot}" for slot, name in enumerate(variables))
+    means = (F.expr(f"avg(if(slot = {at}, value, NULL)) AS {v}") for at, v in enumerate(variables))
+    tallies = ", ".join(f"('{name}' AS variable, {name} AS total, 1L AS n)" for name in variables)
+    return (
+        entries.withColumns(
+            {
+                "slot": F.expr(f"if(kind = '{kind}', CASE variable {slots} END, NULL)"),
+                "variable": F.expr(f"if(kind = '{kind}', NULL, variable)"),
+            }
+        )
+        .groupBy(*keys, "variable")
+        .agg(*means, F.sum("value").alias("total"), F.count("value").alias("n"))
+        .selectExpr(
+            *keys,
+            "variable IS NULL AS averaged",
+            f"inline(if(variable IS NULL, array({tallies}), array((variable, total, n))))",
+        )
+        .where("total IS NOT NULL")
+    )
+
+
+def as_tallies(readings: DataFrame) -> DataFrame:
+    """Readings in the shape of `tally_readings`, each counting once."""
+    return readings.withColumnRenamed("value", "total").withColumn("n", F.lit(1))
+
+
 def unpivot_readings(panel: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """One (keys, variable, value) row per non-null cell of a panel with a column per variable."""
     cells = panel.unpivot(list(keys), list(variables), "variable", "value")
@@ -56,10 +91,10 @@ def pool_variables(readings: DataFrame, also_counts_as: Mapping[str, str]) -> Da
     return readings.withColumn("variable", F.explode(F.coalesce(*pairs, F.array(variable))))
 
 
-def bin_mean_count(readings: DataFrame) -> DataFrame:
-    """The `mean` and number `n` of the values per stay, bin and variable."""
-    return readings.groupBy("stay_id", "bin", "variable").agg(
-        flush_tiny(F.avg("value")).alias("mean"), F.count("value").alias("n")
+def bin_mean_count(tallies: DataFrame) -> DataFrame:
+    """The `mean` and number `n` of the tallied readings per stay, bin and variable."""
+    return tallies.groupBy("stay_id", "bin", "variable").agg(
+        flush_tiny(F.sum("total") / F.sum("n")).alias("mean"), F.sum("n").alias("n")
     )
 
 

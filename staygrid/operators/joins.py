@@ -1,9 +1,9 @@
 """Joins between event rows and the stays they belong to.
 
 One stay or patient may own a large share of the events. So the stays are broadcast while their
-size is known to be small, and beyond that the join key is widened, by a salt or by the day, to
-spread such a stay over many tasks. Since the wider key is of no use to the aggregation that
-follows, adaptive execution also stays free to split any partition that is still too large.
+size is known to be small. Beyond that, events are reduced first, and the join key is widened, by a
+salt for the hot stays alone or by the day, to spread such a stay over many tasks. Rows that are
+already binned need neither, since the cohort's stay limit bounds how many a stay has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,69 +17,93 @@ from staygrid.functions.numbers import as_flag
 from staygrid.functions.times import day_number
 from staygrid.operators.ranking import running_least
 from staygrid.operators.sets import union_events
+from staygrid.operators.skew import join_spread
 from staygrid.storage.location import Location
 
 BROADCAST_FILE_BYTES = 32 * 1024 * 1024
-SALTS = 16
 
+# The calendar days that a stay of the standard cohort can touch.
+_DAYS_PER_STAY = 11
 
-def fits_broadcast(stays: DataFrame) -> bool:
-    """Whether a frame of one row per stay is derived from few enough bytes to be broadcast."""
+_PERIOD = ("stay_id", "icu_intime", "icu_outtime")
+_IN_PERIOD = "charttime >= icu_intime AND charttime <= icu_outtime"
+
+
+def fits_broadcast(stays: DataFrame, copies: int = 1) -> bool:
+    """Whether so many rows per stay of this frame come from few enough bytes to be broadcast."""
     files = stays.inputFiles()
-    sizes = (Location(stays.sparkSession, unquote(path)).file_size() for path in files)
+    sizes = (copies * Location(stays.sparkSession, unquote(path)).file_size() for path in files)
     return bool(files) and all(total <= BROADCAST_FILE_BYTES for total in accumulate(sizes))
 
 
-def join_stays(rows: DataFrame, stays: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to `stays`, which has one row per stay_id."""
+def join_stays(
+    rows: DataFrame, stays: DataFrame, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, of which a stay may have any number, to `stays`, which has one per stay_id.
+
+    `source` is the table that the rows come from. Its stay_id column alone reveals the hot stays.
+    """
     if fits_broadcast(stays):
         return rows.join(F.broadcast(stays), "stay_id", how)
     # The salt comes from the row and its input partition. That spreads even exact copies, and a
     # retried task still sends each row to the same place.
     luck = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(luck, F.lit(SALTS)).cast("int"))
-    copies = stays.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), ["stay_id", "_salt"], how).drop("_salt")
+    return join_spread(rows, stays, "stay_id", luck, how, counted=source)
+
+
+def join_binned(binned: DataFrame, stays: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows, of which no stay has many, to `stays`, which has one per stay_id."""
+    return binned.join(F.broadcast(stays) if fits_broadcast(stays) else stays, "stay_id", how)
 
 
-def restrict_to_cohort(rows: DataFrame, stays: DataFrame) -> DataFrame:
+def restrict_to_cohort(
+    rows: DataFrame, stays: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
     """Keep the rows of the given stays.
 
     Call it after an aggregation by stay. If the stays can be broadcast, Spark moves the filter
     before the aggregation; if not, only aggregated rows are shuffled for it.
     """
-    return join_stays(rows, stays.select("stay_id"), "left_semi")
+    return join_stays(rows, stays.select("stay_id"), "left_semi", source)
+
 
+def events_in_stay(
+    events: DataFrame, stays: DataFrame, *keys: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Match events to the stays with equal `keys` whose period, ends included, holds charttime.
 
-def events_in_stay(events: DataFrame, stays: DataFrame, *keys: str) -> DataFrame:
-    """Match events to the stays with equal `keys` whose period, ends included, holds charttime."""
-    periods = stays.select(*dict.fromkeys(["stay_id", *keys]), "icu_intime", "icu_outtime")
+    Adds the stay's id, its period and its columns in `carry`.
+    """
+    periods = stays.select(*dict.fromkeys([*_PERIOD, *keys, *carry]))
     if keys == ("stay_id",):
-        matched = join_stays(events, periods)
-    else:
-        # A patient's events meet only that day's stays, not every stay the patient ever had.
-        days = F.sequence(day_number("icu_intime"), day_number("icu_outtime"))
-        strategy = "broadcast" if fits_broadcast(stays) else "merge"
-        matched = (
-            events.withColumn("_day", day_number("charttime"))
-            .join(periods.withColumn("_day", F.explode(days)).hint(strategy), [*keys, "_day"])
-            .drop("_day")
-        )
-    return matched.where("charttime >= icu_intime AND charttime <= icu_outtime")
+        return join_stays(events, periods).where(_IN_PERIOD)
+    # A patient's events meet only that day's stays, not every stay the patient ever had.
+    days = F.sequence(day_number("icu_intime"), day_number("icu_outtime"))
+    strategy = "broadcast" if fits_broadcast(stays, _DAYS_PER_STAY) else "merge"
+    return (
+        events.withColumn("_day", day_number("charttime"))
+        .join(periods.withColumn("_day", F.explode(days)).hint(strategy), [*keys, "_day"])
+        .drop("_day")
+        .where(_IN_PERIOD)
+    )
 
 
 def reduce_in_stay(
-    events: DataFrame, stays: DataFrame, reduce: Callable[[DataFrame, list[str]], DataFrame]
+    events: DataFrame,
+    stays: DataFrame,
+    reduce: Callable[[DataFrame, list[str]], DataFrame],
+    source: DataFrame,
 ) -> DataFrame:
-    """Aggregate events per stay and chart time with `reduce(rows, keys)`, within their stays.
+    """Aggregate events of a `source` table per stay and chart time with `reduce(rows, keys)`.
 
-    Whichever step spares the shuffle more comes first: the join if it needs no shuffle of its own
-    and so filters for free, and otherwise the aggregation.
+    Events outside their stay are dropped. Whichever step spares the shuffle more comes first: the
+    join if it needs no shuffle of its own and so filters for free, and otherwise the aggregation.
     """
     if fits_broadcast(stays):
         placed = events_in_stay(events, stays, "stay_id")
         return reduce(placed, ["stay_id", "icu_intime", "charttime"])
-    return events_in_stay(reduce(events, ["stay_id", "charttime"]), stays, "stay_id")
+    reduced = reduce(events, ["stay_id", "charttime"])
+    return join_stays(reduced, stays.select(*_PERIOD), source=source).where(_IN_PERIOD)
 
 
 def intervals_in_stay(intervals: DataFrame, stays: DataFrame) -> DataFrame:

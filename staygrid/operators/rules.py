@@ -32,28 +32,38 @@ def has_item(rules: RuleBook) -> Column:
 def match_rules(rows: DataFrame, rules: RuleBook, *keys: str) -> DataFrame:
     """One row per source row and rule that agree on `keys`, such as itemid or code.
 
-    Adds the rule's kind, target, shift and factor, and its least and greatest valid number.
+    Adds the `rule` as a running number, its kind, target, shift and factor, and its least and
+    greatest valid number.
     """
     fields = {name: _FIELD_TYPES[name] for name in (*keys, *_ADDED_FIELDS)}
-    table = constant_table(rows.sparkSession, map(attrgetter(*fields), rules), **fields)
+    numbered = ((at, *attrgetter(*fields)(rule)) for at, rule in enumerate(rules))
+    table = constant_table(rows.sparkSession, numbered, rule="int", **fields)
     # A join is not pushed down into the scan, but this filter is.
     wanted = rows.where(one_of(keys[0], rules.values(keys[0])))
     return wanted.join(F.broadcast(table), list(keys))
 
 
-def filter_valid(rows: DataFrame, number: Column, rules: RuleBook, *keys: str) -> DataFrame:
-    """One row per source row and matching rule whose range holds `number`.
+def filter_valid(
+    rows: DataFrame, numbers: Mapping[str, Column], rules: RuleBook, *keys: str
+) -> DataFrame:
+    """One row per source row and matching rule whose range holds the row's number.
 
-    Adds the rule's target as `variable`, and as `value` the number in that variable's unit.
+    `numbers` names the kinds of rule to apply, and for each the number that it judges. Adds the
+    `rule`, its `kind`, its target as `variable`, and as `value` the number in that variable's unit.
     The range applies to the number as recorded, before it is converted.
     """
+    used = [kind for kind in numbers if rules.of_kind(kind)] or list(numbers)
     # With NaN for null, Spark adds no null check, which would parse each text a second time.
-    numbered = rows.withColumn("number", F.coalesce(number, F.lit(float("nan"))))
+    offered = {f"{kind}_number": F.coalesce(numbers[kind], F.lit(float("nan"))) for kind in used}
+    number = f"{used[0]}_number"
+    for kind in used[1:]:
+        number = f"if(kind = '{kind}', {kind}_number, {number})"
     return (
-        match_rules(numbered, rules, *keys)
-        .where("number >= least AND number <= greatest")
-        .withColumns({"variable": F.expr("target"), "value": F.expr("(number + shift) * factor")})
-        .drop("number", "target", "least", "greatest", "shift", "factor")
+        match_rules(rows.withColumns(offered), rules.of_kind(*used), *keys)
+        .where(f"{number} >= least AND {number} <= greatest")
+        .withColumn("value", F.expr(f"({number} + shift) * factor"))
+        .withColumnRenamed("target", "variable")
+        .drop(*offered, "least", "greatest", "shift", "factor")
     )
 
 

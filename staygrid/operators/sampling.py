@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staygrid.operators.ranking import shuffled_rank
 
+SPLITS = ("train", "dev", "test")
 SPLIT_SEED = 41
 FOLD_SEED = 42
 
@@ -47,6 +48,7 @@ def balanced_resample(rows: DataFrame, groups: Sequence[str], seed: int = 0) ->
 
     Every stay makes one draw on the group's behalf, first of a class and then of a position in
     that class. The draws thus add up to the group's size and are spread as evenly as the stays.
+    The groups must be few, such as the tasks.
     """
     classes = (
         rows.groupBy(*groups, "label")
@@ -57,7 +59,7 @@ def balanced_resample(rows: DataFrame, groups: Sequence[str], seed: int = 0) ->
     drawer = ", ".join([str(seed), *groups, "stay_id"])
     draws = (
         rows.select(*groups, "stay_id")
-        .join(classes, list(groups))
+        .join(F.broadcast(classes), list(groups))
         .withColumn("drawn", F.expr(f"classes[pmod(xxhash64('class', {drawer}), size(classes))]"))
         .withColumn("position", F.expr(f"pmod(xxhash64('stay', {drawer}), drawn.count)"))
         .select(*groups, "drawn.label", "position")

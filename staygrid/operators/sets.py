@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,14 @@ def union_ids(frames: Iterable[DataFrame]) -> DataFrame:
     return union_events(frames).distinct()
 
 
+def narrowed_in_turn(rows: DataFrame, tests: Mapping[str, Column]) -> dict[str, DataFrame]:
+    """For each named test, the rows that pass it and all the tests before it."""
+    left = {}
+    for name, test in tests.items():
+        left[name] = rows = rows.where(test)
+    return left
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Merge one-row summaries with different columns into a single row."""
     stacked = union_events(summaries)

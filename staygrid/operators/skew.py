@@ -11,18 +11,27 @@ MAX_HOT_KEYS = 4096
 
 
 def join_spread(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, dealing the rows of each hot key out over many tasks.
 
     A hot key, null included, gets one salt per ROWS_PER_SALT rows, and only its rows of `table` are
     copied. `spread_by` picks a row's salt, so it should differ between the rows of a key. Beyond
-    the MAX_HOT_KEYS most common keys, none holds a noticeable share of the rows. `rows` is read
-    twice, and `how` must not keep unmatched rows of `table`.
+    the MAX_HOT_KEYS most common keys, none holds a noticeable share of the rows. `how` must not
+    keep unmatched rows of `table`.
+
+    Keys are counted beforehand, in `rows` or, if those are costly to compute twice, in `counted`:
+    a table that they are derived from.
     """
     key_hash = F.xxhash64(key)
     hot = (
-        rows.groupBy(key_hash.alias("key"))
+        (rows if counted is None else counted)
+        .groupBy(key_hash.alias("key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), "key")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from staygrid.config import ExtractConfig
 from staygrid.layout import VARIABLES
 from staygrid.operators.cleaning import fit_stats
-from staygrid.operators.joins import restrict_to_cohort
+from staygrid.operators.joins import join_binned
 from staygrid.sources.adapter import Adapter
 from staygrid.storage.location import Location
 from staygrid.storage.tables import Version, latest_version, settings_key, write_table
@@ -49,5 +49,5 @@ def statistics_for(workspace: Workspace, source: Adapter) -> Version:
 def _fit(source: Adapter) -> DataFrame:
     binned = source.bins()
     if source.config.fit_on == "train":
-        binned = restrict_to_cohort(binned, source.split().where("split = 'train'"))
+        binned = join_binned(binned, source.split().where("split = 'train'"), "left_semi")
     return fit_stats(binned, source.bounds, VARIABLES)

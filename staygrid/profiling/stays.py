@@ -47,11 +47,14 @@ def centre_summary(
     icustays: DataFrame, admissions: DataFrame, treatments: DataFrame, rules: RuleBook
 ) -> DataFrame:
     """The centre's stays with flags for death, sepsis, ventilation and renal replacement."""
-    died = in_period_flag("deathtime", "icu_intime", "icu_outtime")
+    # An inner join first, so that the stays without an admission id do not all meet in one task.
+    deaths = icustays.join(admissions.select("hadm_id", "deathtime").dropna(), "hadm_id").select(
+        "stay_id", in_period_flag("deathtime", "icu_intime", "icu_outtime").alias("died")
+    )
     return (
         centre_support(icustays, treatments, rules)
-        .join(admissions.select("hadm_id", "deathtime").dropna(), "hadm_id", "left")
-        .withColumns({"death_in_icu": died, "sepsis": as_flag(F.col("sepsis3"))})
+        .join(deaths, "stay_id", "left")
+        .withColumns({"death_in_icu": F.zeroifnull("died"), "sepsis": as_flag(F.col("sepsis3"))})
         .select(*_CENTRE_COLUMNS)
     )
 

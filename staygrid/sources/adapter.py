@@ -96,6 +96,10 @@ class Adapter(ABC):
     def stays(self) -> DataFrame:
         """One row per cohort stay, with at least stay_id and max_bin."""
 
+    @abstractmethod
+    def screening(self) -> dict[str, DataFrame]:
+        """The stays left after each criterion of the generic cohort, from 'all' to 'cohort'."""
+
     @abstractmethod
     def demographics(self) -> DataFrame:
         """stay_id, max_bin, numeric age, gender as M, F or Other, and mort_hosp."""
@@ -110,7 +114,10 @@ class Adapter(ABC):
 
     @abstractmethod
     def bins(self) -> DataFrame:
-        """(stay_id, bin, variable, mean, n) for the bins that have readings."""
+        """(stay_id, bin, variable, mean, n) for the bins that have readings.
+
+        They come from the saved stages of readings, or else from one scan of each event table.
+        """
 
     @abstractmethod
     def culture_bins(self) -> DataFrame:
@@ -120,6 +127,9 @@ class Adapter(ABC):
     def intervals(self) -> DataFrame:
         """Treatment intervals with at least stay_id, treatment, start_bin and end_bin."""
 
+    def _has_saved(self, *stages: str) -> bool:
+        return bool(self.store) and all(self.store.find(name) is not None for name in stages)
+
     def _routes(self, *routes: tuple[list[str], Callable[[], DataFrame]]) -> DataFrame:
         """Stack the readings of (kinds of rule, reader) routes, leaving out those without rules."""
         used = [(kinds, read) for kinds, read in routes if self.rules.of_kind(*kinds)]

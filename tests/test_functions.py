@@ -63,6 +63,12 @@ def test_keywords_match_like_a_substring_search(spark, keywords, texts):
     assert apply(spark, contains_any(F.col("x"), keywords), "string", texts) == expected
 
 
+def test_keywords_match_in_lower_case_and_not_by_looser_case_folding(spark):
+    texts = ["HEPARIN", "heparın", "HEPARİN", "vaſopressin"]
+    found = apply(spark, contains_any(F.col("x"), ["heparin", "vasopressin"]), "string", texts)
+    assert found == [True, False, False, False]
+
+
 def test_listed_values_need_no_escaping(spark):
     values = ["it's", "a\\b", "${spark.app.name}", "é"]
     assert apply(spark, one_of("x", values), "string", [*values, "its"]) == [True] * 4 + [False]

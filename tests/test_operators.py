@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staygrid.operators import skew
 from staygrid.operators.cleaning import fit_stats, zscore
 from staygrid.operators.grid import stack_bins
 from staygrid.operators.intervals import flag_matrices, rasterize_intervals
@@ -49,7 +50,8 @@ def fixed_partitions(spark):
 
 
 @pytest.mark.parametrize("note", ["id", "id DIV 400000"], ids=["distinct rows", "exact copies"])
-def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, note):
+def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, monkeypatch, note):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 25_000)
     events = spark.range(400_000, numPartitions=64).selectExpr("1L AS stay_id", f"{note} AS note")
     joined = join_stays(events, frame(spark, "stay_id long", [(1,), (2,)]))
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("note")).collect()
@@ -57,6 +59,16 @@ def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, note):
     assert max(size for _, size in sizes) < 400_000 / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_keys_changes_no_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    rows = frame(spark, "id long, key long", list(enumerate([1, 1, None, 7] * 20 + [2, 3])))
+    table = frame(spark, "key long, note string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    assert tuples(skew.join_spread(rows, table, "key", "id", how)) == tuples(
+        rows.join(table, "key", how)
+    )
+
+
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_the_forward_join_equals_a_search_of_all_pairs(spark, chance, inclusive):
     def moment():
