@@ -24,8 +24,8 @@ def design_matrix(
     per_stay = labels.groupBy("stay_id").agg(F.collect_list(F.struct(*fields)).alias("tasks"))
     stays = source.stays().select("stay_id", "max_bin").join(per_stay, "stay_id")
     observed = {task.name: task.observed for task in tasks}
-    longest = max(observed.values())
-    matrices = feature_matrices(source, source.bins(), stats, first_bins(stays, longest))
+    stays = first_bins(stays, max(observed.values()))
+    matrices = feature_matrices(source, source.bins(), stats, stays, source.intervals())
     length = constant(observed, "map<string, int>")[F.col("task")]
     return matrices.select("stay_id", "matrix", F.inline("tasks")).select(
         *labels.columns, flatten_window(F.col("matrix"), length).alias("features")

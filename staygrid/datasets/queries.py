@@ -66,8 +66,8 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TaskData(Workspace.open(spark, data_dir))
     stats, centre = data.statistics(), data.source
     stays = first_bins(centre.stays().select("stay_id", "max_bin"), SEQUENCE_HOURS)
-    matrices = feature_matrices(centre, centre.bins(), stats, stays).drop("max_bin")
-    return pad_sequences(matrices, "matrix", SEQUENCE_HOURS)
+    matrices = feature_matrices(centre, centre.bins(), stats, stays, centre.intervals())
+    return pad_sequences(matrices.drop("max_bin"), "matrix", SEQUENCE_HOURS)
 
 
 def compile_stay_tensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,35 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant_table
 
+# Buckets hold this many stays until there are a few. Then they grow before they multiply.
+SMALL_BUCKET_STAYS = 200
+FEW_BUCKETS = 8
+FULL_BUCKET_STAYS = 10_000
 
-def gather_cells(binned: DataFrame, stays: DataFrame, variables: Sequence[str]) -> DataFrame:
+_MOST_BUCKETS_SPARK_ALLOWS = 100_000
+
+
+def count_buckets(stays: DataFrame) -> int:
+    """How many buckets the hourly tables of these stays take, on a cluster of any size."""
+    n_stays = stays.count()
+    small = min(n_stays // SMALL_BUCKET_STAYS + 2, FEW_BUCKETS)
+    return min(max(small, n_stays // FULL_BUCKET_STAYS), _MOST_BUCKETS_SPARK_ALLOWS)
+
+
+def gather_cells(
+    binned: DataFrame, stays: DataFrame, variables: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """Add `cells` to each stay: per variable, its (bin, mean, n) in bin order, or null."""
     slots = constant_table(binned.sparkSession, enumerate(variables), slot="int", variable="string")
     # A stay's cells are sorted once, and then cut wherever the variable changes.
     starts = "filter(sequence(0, size(cells) - 1), i -> i = 0 OR cells[i].slot > cells[i - 1].slot)"
     piece = "slice(cells, start + 1, nvl(get(starts, k + 1), size(cells)) - start)"
     by_slot = f"map_from_entries(transform(starts, (start, k) -> (cells[start].slot, {piece})))"
+    cells = binned.join(F.broadcast(slots), "variable")
+    if buckets:
+        cells, stays = (rows.repartition(buckets, "stay_id") for rows in (cells, stays))
     gathered = (
-        binned.join(F.broadcast(slots), "variable")
-        .groupBy("stay_id")
+        cells.groupBy("stay_id")
         .agg(F.expr("sort_array(collect_list(struct(slot, bin, mean, n))) AS cells"))
         .withColumn("starts", F.expr(starts))
         .selectExpr("stay_id", f"{by_slot} AS cells")
@@ -64,9 +82,3 @@ def stack_bins(hourly: DataFrame, stays: DataFrame, columns: Sequence[str], name
         .withColumn(name, F.expr(f"array({', '.join(f'rows.{column}' for column in columns)})"))
         .drop("rows", "bins")
     )
-
-
-def sort_panel(rows: DataFrame) -> DataFrame:
-    """Put each partition, and so each file written from it, in stay and bin order."""
-    keys = [name for name in ("split", "stay_id", "bin") if name in rows.columns]
-    return rows.sortWithinPartitions(*keys)

@@ -25,19 +25,23 @@ def _covered_words(intervals: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def rasterize_intervals(intervals: DataFrame, stays: DataFrame, names: Sequence[str]) -> DataFrame:
+def rasterize_intervals(
+    intervals: DataFrame, stays: DataFrame, names: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """One row per stay and bin, with a 0/1 column for each named treatment.
 
-    `stays` has stay_id and max_bin; its other columns are copied onto each row.
+    `stays` has stay_id and max_bin; its other columns are copied onto each row. With `buckets`, the
+    result has so many partitions by stay.
     """
     facts = [name for name in stays.columns if name != "max_bin"]
     flags = (f"int(nvl(getbit(bits[{at}], bin & 63), 0)) AS {n}" for at, n in enumerate(names))
-    return (
-        stays.withColumn("word", F.expr("explode(sequence(0, max_bin >> 6))"))
-        .join(_covered_words(intervals, names).hint("merge"), ["stay_id", "word"], "left")
-        .withColumn("bin", F.expr("explode(sequence(64 * word, least(64 * word + 63, max_bin)))"))
-        .selectExpr(*facts, "bin", *flags)
+    words = stays.withColumn("word", F.expr("explode(sequence(0, max_bin >> 6))")).join(
+        _covered_words(intervals, names).hint("merge"), ["stay_id", "word"], "left"
     )
+    if buckets:
+        words = words.repartition(buckets, "stay_id")
+    bins = F.expr("explode(sequence(64 * word, least(64 * word + 63, max_bin)))")
+    return words.withColumn("bin", bins).selectExpr(*facts, "bin", *flags)
 
 
 def flag_matrices(intervals: DataFrame, stays: DataFrame, names: Sequence[str]) -> DataFrame:

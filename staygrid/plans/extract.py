@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from staygrid.config import ExtractConfig
 from staygrid.layout import TREATMENTS, VITAL_TYPES
 from staygrid.operators.cleaning import mask_outliers
-from staygrid.operators.grid import sort_panel, time_grid
+from staygrid.operators.grid import count_buckets, time_grid
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.operators.sets import id_pool_diff
 from staygrid.plans.stages import open_source
@@ -49,14 +49,20 @@ def extract(
     output = output_store(workspace, source, force)
     if not keep_output and all(output.find(name) is not None for name in Extract._fields):
         output = output_store(workspace, source, force=True)
+    buckets = count_buckets(source.stays())
     builders = {
-        "vital": lambda: vital_table(source, stats),
-        "intervention": lambda: intervention_table(source),
+        "vital": lambda: vital_table(source, stats, buckets),
+        "intervention": lambda: intervention_table(source, buckets),
         "static": lambda: _with_split(source, source.static()),
     }
 
     def write(name: str) -> DataFrame:
-        return output.materialize(name, builders[name], ["split"] if config.reaches("all") else [])
+        return output.materialize(
+            name,
+            builders[name],
+            partition_by=["split"] if config.reaches("all") else [],
+            buckets=None if name == "static" else buckets,
+        )
 
     tables = Extract(*run_together(workspace.spark, write, Extract._fields))
     if config.reaches("all"):
@@ -72,8 +78,8 @@ def read_extract(workspace: Workspace, config: ExtractConfig) -> Extract:
 
 def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:
     """Do all of the work on raw rows: save the source stages and the binned readings."""
-    for table in CLINICAL_TABLES[config.source]:
-        workspace.sources.verify(table)
+    # Opening a table checks its columns, so a gap stops the run before any work is done.
+    run_together(workspace.spark, workspace.sources.table, CLINICAL_TABLES[config.source])
     source = open_source(workspace, config, force)
     source.save("stays")
     optional = {"culture_bins": source.uses_cultures, "split": config.reaches("all")}
@@ -82,27 +88,24 @@ def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = Fals
     return source
 
 
-def vital_matrices(source: Adapter, stays: DataFrame, stats: Version | None) -> DataFrame:
-    """Add each stay's `matrix` of measurements, as it stands at the configured exit point."""
+def vital_table(source: Adapter, stats: Version | None, buckets: int) -> DataFrame:
+    """The 184 measurement columns for every bin of every cohort stay, partitioned by stay."""
+    stays = _with_split(source, source.stays().select("stay_id", *source.other_ids, "max_bin"))
     cultures = source.culture_bins() if source.uses_cultures else None
-    binned = source.bins()
-    if source.config.reaches("outlier_removal"):
+    binned, config = source.bins(), source.config
+    if config.reaches("outlier_removal"):
         binned = mask_outliers(binned, source.bounds)
-    if source.config.reaches("impute"):
-        return imputed_matrix(binned, cultures, stays, stats.table(), source.config.leading_gaps)
-    return raw_matrix(binned, cultures, stays)
-
-
-def vital_table(source: Adapter, stats: Version | None) -> DataFrame:
-    """The 184 measurement columns for every bin of every cohort stay."""
-    stays = _with_split(source, source.stays().select("stay_id", *source.other_ids, "max_bin"))
-    return sort_panel(time_grid(vital_matrices(source, stays, stats), VITAL_TYPES))
+    if config.reaches("impute"):
+        built = imputed_matrix(binned, cultures, stays, stats.table(), config.leading_gaps, buckets)
+    else:
+        built = raw_matrix(binned, cultures, stays, buckets)
+    return time_grid(built, VITAL_TYPES)
 
 
-def intervention_table(source: Adapter) -> DataFrame:
-    """The 16 treatment flags for every bin of every cohort stay."""
+def intervention_table(source: Adapter, buckets: int) -> DataFrame:
+    """The 16 treatment flags for every bin of every cohort stay, partitioned by stay."""
     stays = _with_split(source, source.stays().select("stay_id", "max_bin"))
-    return sort_panel(rasterize_intervals(source.intervals(), stays, TREATMENTS))
+    return rasterize_intervals(source.intervals(), stays, TREATMENTS, buckets)
 
 
 def require_same_stays(tables: dict[str, DataFrame]) -> None:

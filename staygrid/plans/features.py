@@ -16,10 +16,10 @@ def first_bins(stays: DataFrame, length: int) -> DataFrame:
 
 
 def feature_matrices(
-    source: Adapter, binned: DataFrame, stats: DataFrame, stays: DataFrame
+    source: Adapter, binned: DataFrame, stats: DataFrame, stays: DataFrame, intervals: DataFrame
 ) -> DataFrame:
     """Add `matrix`: a series for each feature, with the values of a full extraction."""
-    treated = flag_matrices(source.intervals(), stays, TREATMENTS)
+    treated = flag_matrices(intervals, stays, TREATMENTS)
     cultures = source.culture_bins() if source.uses_cultures else None
     plausible = mask_outliers(binned, source.bounds)
     measured = imputed_matrix(plausible, cultures, treated, stats, source.config.leading_gaps)

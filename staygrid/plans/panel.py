@@ -3,26 +3,42 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staygrid.layout import FEATURES, TREATMENTS, VITAL_COLUMNS, VITAL_TYPES
-from staygrid.operators.grid import time_grid
+from staygrid.config import ExtractConfig
+from staygrid.layout import FEATURES, TREATMENTS, VITAL_COLUMNS
 from staygrid.operators.sets import union_tagged
-from staygrid.plans.extract import Extract
-from staygrid.plans.features import feature_matrices
-from staygrid.sources.adapter import Adapter
-
-
-def hourly_rows(tables: Extract) -> DataFrame:
-    """Each written vital row with the treatment flags of its stay and bin."""
-    flags = tables.intervention.select("stay_id", "bin", *TREATMENTS)
-    # Flags compress so well that Spark would take them for small enough to broadcast.
-    return tables.vital.join(flags.hint("merge"), ["stay_id", "bin"])
-
-
-def feature_panel(source: Adapter, stats: DataFrame) -> DataFrame:
-    """One row per stay and bin with the stay's demographics and all 200 features."""
-    matrices = feature_matrices(source, source.bins(), stats, source.demographics())
-    return time_grid(matrices, VITAL_TYPES | dict.fromkeys(TREATMENTS, "int"))
+from staygrid.plans.extract import output_store
+from staygrid.plans.stages import open_source
+from staygrid.storage.tables import finished_version
+from staygrid.workspace import Workspace
+
+
+def hourly_rows(workspace: Workspace, config: ExtractConfig) -> DataFrame:
+    """Each written vital row with its written treatment flags and its stay's demographics.
+
+    Both tables are bucketed by stay, so the wide rows are neither shuffled nor sorted. A bucket's
+    flags are packed into one row per stay, which the vital rows look up as they are read.
+    """
+    source = open_source(workspace, config)
+    folder = output_store(workspace, source).folder
+    written = [finished_version(folder / name) for name in ("vital", "intervention")]
+    vital, flags = (version.in_buckets() for version in written)
+    types = dict(flags.drop("stay_id", "bin").dtypes)
+    bits = " | ".join(f"({name} << {at})" for at, name in enumerate(types))
+    packed = flags.groupBy("stay_id").agg(
+        F.expr(f"sort_array(collect_list(struct(bin, {bits} AS bits))).bits AS flags")
+    )
+    facts = source.demographics().drop("max_bin")
+    if config.reaches("all"):
+        facts = facts.join(source.split().select("stay_id", "split"), "stay_id")
+    unpacked = {
+        name: F.getbit(F.expr("flags[bin]"), F.lit(at)).cast(kind)
+        for at, (name, kind) in enumerate(types.items())
+    }
+    facts = facts.repartition(written[0].record["buckets"], "stay_id")
+    stays = packed.join(facts, "stay_id").hint("shuffle_hash")
+    return vital.join(stays, "stay_id").withColumns(unpacked).drop("flags")
 
 
 def pack_vitals(rows: DataFrame, *leading: str) -> DataFrame:

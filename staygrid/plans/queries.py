@@ -4,12 +4,12 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staygrid.config import ExtractConfig
+from staygrid.config import LEAK_FREE, STANDARD, ExtractConfig
 from staygrid.layout import SOURCES
 from staygrid.operators.sets import union_tagged
 from staygrid.plans.audit import audit_extract
 from staygrid.plans.extract import extract, stage_source
-from staygrid.plans.panel import combine_sources, feature_panel, hourly_rows, pack_vitals
+from staygrid.plans.panel import combine_sources, hourly_rows, pack_vitals
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.plans.standard import default_extracts, default_source
 from staygrid.plans.statistics import statistics_for
@@ -47,14 +47,16 @@ def centre_extract_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_extract_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the centre into train, dev and test tables; return all 200 features per hour."""
-    tables = extract(Workspace.open(spark, data_dir), ExtractConfig())
-    return pack_vitals(hourly_rows(tables), *_CENTRE_KEYS, "split")
+    workspace = Workspace.open(spark, data_dir)
+    extract(workspace, STANDARD)
+    return pack_vitals(hourly_rows(workspace, STANDARD), *_CENTRE_KEYS, "split")
 
 
 def centre_extract_shock_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract shock patients of 40 or older with stays of 12 to 480 hours, in four-hour bins."""
-    tables = extract(Workspace.open(spark, data_dir), SHOCK_GROUP)
-    return pack_vitals(hourly_rows(tables), "stay_id", "bin")
+    workspace = Workspace.open(spark, data_dir)
+    extract(workspace, SHOCK_GROUP)
+    return pack_vitals(hourly_rows(workspace, SHOCK_GROUP), "stay_id", "bin")
 
 
 def centre_extract_cultures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,7 @@ def centre_extract_cultures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_extract_causal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the centre without look-ahead: statistics of train stays, forward filling only."""
-    config = ExtractConfig(exit_point="impute", fit_on="train", leading_gaps="zero")
-    return pack_vitals(extract(Workspace.open(spark, data_dir), config).vital, *_CENTRE_KEYS)
+    return pack_vitals(extract(Workspace.open(spark, data_dir), LEAK_FREE).vital, *_CENTRE_KEYS)
 
 
 def network_stage_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def network_extract_full(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stage_source(workspace, config),
     )
     run_together(spark, call, preparations)
-    return pack_vitals(hourly_rows(extract(workspace, config)), "stay_id", "bin", "split")
+    extract(workspace, config)
+    return pack_vitals(hourly_rows(workspace, config), "stay_id", "bin", "split")
 
 
 def network_extract_own_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +118,12 @@ def normalisation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both sources' hourly features, with age, gender and mortality, as one table."""
     workspace = Workspace.open(spark, data_dir)
-    staged = run_together(spark, lambda name: default_source(workspace, name, "bins"), SOURCES)
-    stats = statistics_for(workspace, staged[SOURCES.index("centre")]).table()
-    panels = combine_sources({source.name: feature_panel(source, stats) for source in staged})
-    written = write_table(panels, workspace.output / "combined_panel")
+    default_extracts(workspace, "all")
+    panels = {
+        name: hourly_rows(workspace, ExtractConfig(source=name)).drop("subject_id", "hadm_id")
+        for name in SOURCES
+    }
+    written = write_table(combine_sources(panels), workspace.output / "combined_panel")
     return pack_vitals(written, "source", "stay_id", "bin", "age", "gender", "mort_hosp")
 
 

@@ -1,7 +1,7 @@
 """Each stay's matrix of the 184 measurement columns, from binned readings and cultures.
 
 `stays` has stay_id and max_bin, and keeps any other columns. Lowering max_bin gives just the first
-bins of the matrix, with unchanged values.
+bins of the matrix, with unchanged values. With `buckets`, the result has so many stay partitions.
 """
 
 from pyspark.sql import DataFrame
@@ -18,10 +18,13 @@ _OWN = ("own", "(max_bin + 1)")
 _PRESENCE = densify(*_OWN, "1", blank="0")
 
 
-def raw_matrix(binned: DataFrame, cultures: DataFrame | None, stays: DataFrame) -> DataFrame:
+def raw_matrix(
+    binned: DataFrame, cultures: DataFrame | None, stays: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Add `matrix` with means and counts in their own units: null and 0 where a bin is empty."""
     values, counts = densify(*_OWN, "cell.mean", blank="NULL"), densify(*_OWN, "cell.n", blank="0")
-    return _matrix(binned, cultures, stays, {"_mean": values, "_count": counts, "_last": values})
+    series = {"_mean": values, "_count": counts, "_last": values}
+    return _matrix(binned, cultures, stays, series, buckets)
 
 
 def imputed_matrix(
@@ -30,6 +33,7 @@ def imputed_matrix(
     stays: DataFrame,
     stats: DataFrame,
     leading_gaps: str = "stay_mean",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add `matrix` with standardised, gap-free means, and counts reduced to 0 or 1.
 
@@ -38,11 +42,15 @@ def imputed_matrix(
     """
     fill = impute if leading_gaps == "stay_mean" else forward_fill
     series = {"_mean": fill(*_OWN), "_last": densify(*_OWN, "cell.mean", blank="0")}
-    return _matrix(zscore(binned, stats), cultures, stays, series)
+    return _matrix(zscore(binned, stats), cultures, stays, series, buckets)
 
 
 def _matrix(
-    binned: DataFrame, cultures: DataFrame | None, stays: DataFrame, series: dict[str, str]
+    binned: DataFrame,
+    cultures: DataFrame | None,
+    stays: DataFrame,
+    series: dict[str, str],
+    buckets: int | None,
 ) -> DataFrame:
     """`series` says how the columns of each suffix are built; all others are presence masks."""
     if cultures is not None:
@@ -53,7 +61,8 @@ def _matrix(
         columns = ", ".join(series.get(suffix, _PRESENCE) for suffix in suffixes)
         blocks.append(F.expr(f"flatten(transform({members}, own -> array({columns})))"))
         slots += names
-    return gather_cells(binned, stays, slots).withColumn("matrix", F.concat(*blocks)).drop("cells")
+    gathered = gather_cells(binned, stays, slots, buckets)
+    return gathered.withColumn("matrix", F.concat(*blocks)).drop("cells")
 
 
 def _culture_cells(cultures: DataFrame) -> DataFrame:

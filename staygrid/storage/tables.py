@@ -6,12 +6,12 @@ beside that folder, written last, marks it as finished. Readers take the latest
 
 import hashlib
 import json
-import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from staygrid.storage.location import Location
@@ -41,48 +41,89 @@ class Version:
         schema = StructType.fromJson(self.record["schema"])
         return self.files.spark.read.schema(schema).parquet(self.files.path)
 
-
-def latest_version(folder: Location, label: str | None = None) -> Version | None:
-    """The folder's newest finished version, or the newest with the given label."""
-    marker = folder.last(f"{_VERSION}-{label}.json" if label else f"{_VERSION}*.json")
+    def in_buckets(self) -> DataFrame:
+        """A table saved in buckets, read so that joins and groups by stay need no shuffle.
+
+        It lacks the columns that the table is partitioned by.
+        """
+        spark, record = self.files.spark, self.record
+        fields = StructType.fromJson(record["schema"]).toNullable()
+        stored = StructType([field for field in fields if field.name not in record["partition_by"]])
+        with _catalog_name(spark) as name:
+            spark.sql(
+                f"""CREATE TABLE {name} ({stored.toDDL()}) USING parquet
+                OPTIONS (recursiveFileLookup true, path {{path}})
+                CLUSTERED BY (stay_id) INTO {record["buckets"]} BUCKETS""",
+                path=self.files.uri(),
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as Spark knows buckets only through its catalog."""
+    name = f"staygrid_{secrets.token_hex(8)}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def latest_version(folder: Location) -> Version | None:
+    """The folder's newest finished version, if it has one."""
+    marker = folder.last(f"{_VERSION}.json")
     return marker and Version(folder / marker.name.removesuffix(".json"), marker.read_json())
 
 
-def publish(
-    folder: Location, write: Callable[[Location], dict], label: str | None = None
-) -> Version:
+def finished_version(folder: Location) -> Version:
+    version = latest_version(folder)
+    if version is None:
+        raise FileNotFoundError(f"No finished table in {folder.path}")
+    return version
+
+
+def publish(folder: Location, write: Callable[[Location], dict]) -> Version:
     """Let `write` fill the folder's next version and return its record; then mark it finished."""
-    if label is not None and not re.fullmatch(r"[\w-]+", label):
-        raise ValueError(f"{label!r} may hold only letters, digits, underscores and hyphens")
     previous = folder.last(f"{_VERSION}*")
     number = int(previous.name[1:9]) + 1 if previous else 1
-    name = f"v{number:08d}-{secrets.token_hex(4)}" + (f"-{label}" if label else "")
+    name = f"v{number:08d}-{secrets.token_hex(4)}"
     record = write(folder / name)
     (folder / f"{name}.json").write_json(record)
     return Version(folder / name, record)
 
 
 def write_table(
-    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **record
+    rows: DataFrame,
+    folder: Location,
+    partition_by: Sequence[str] = (),
+    buckets: int | None = None,
+    **record,
 ) -> DataFrame:
-    """Save `rows` as Parquet and return them as read back."""
-    writer = rows.write
+    """Save `rows` as Parquet and return them as read back.
+
+    An hourly table may be cut into `buckets` by stay, each in stay and bin order. Its rows should
+    be partitioned that way already, or every task writes a file for every bucket.
+    """
+    writer = rows.write.format("parquet").partitionBy(list(partition_by))
     if any(isinstance(field.dataType, ArrayType) for field in rows.schema):
         writer = writer.option("parquet.block.row.count.limit", MATRICES_PER_ROW_GROUP)
 
     def write(files: Location) -> dict:
-        writer.parquet(files.path, partitionBy=list(partition_by) or None)
-        return {**record, "schema": rows.schema.jsonValue()}
+        if buckets:
+            with _catalog_name(rows.sparkSession) as name:
+                bucketed = writer.bucketBy(buckets, "stay_id").sortBy("stay_id", "bin")
+                bucketed.saveAsTable(name, path=files.uri())
+        else:
+            writer.save(files.path)
+        layout = {"partition_by": list(partition_by), "buckets": buckets}
+        return {**record, **layout, "schema": rows.schema.jsonValue()}
 
     return publish(folder, write).table()
 
 
 def read_table(folder: Location) -> DataFrame:
     """The latest finished version of a table saved by `write_table`."""
-    version = latest_version(folder)
-    if version is None:
-        raise FileNotFoundError(f"No finished table in {folder.path}")
-    return version.table()
+    return finished_version(folder).table()
 
 
 def write_report(rows: DataFrame, folder: Location, file_format: str = "csv") -> Location:
@@ -116,14 +157,13 @@ class StageStore:
                 self._opened[name] = version.table()
         return self._opened.get(name)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        saved = write_table(rows, self.folder / name, partition_by, settings=self.settings)
+    def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        """`layout` is the partition_by and buckets of `write_table`."""
+        saved = write_table(rows, self.folder / name, **layout, settings=self.settings)
         self._opened[name] = saved
         return saved
 
-    def materialize(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def materialize(self, name: str, build: Callable[[], DataFrame], **layout) -> DataFrame:
         """The finished table of that name, built and saved first if there is none."""
         found = self.find(name)
-        return self.save(name, build(), partition_by) if found is None else found
+        return self.save(name, build(), **layout) if found is None else found

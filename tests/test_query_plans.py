@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,9 @@ from staygrid import ExtractConfig
 from staygrid.catalog import all_queries
 from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
-from staygrid.operators import joins
+from staygrid.operators import joins, skew
+from staygrid.operators.sampling import balanced_resample
+from staygrid.profiling.stays import centre_summary
 from staygrid.sources.tables import Sources
 from tests.support import assert_matches_definition
 
@@ -43,12 +46,61 @@ def test_totals_and_searches_need_no_cross_join(spark, messy_dir, plan_of, name)
     assert not re.search("Cartesian|NestedLoop", plan_of(all_queries()[name](spark, messy_dir)))
 
 
-@pytest.mark.parametrize("adapter", [Centre, Network])
-def test_a_cohort_too_large_to_broadcast_gives_the_same_bins(
-    spark, messy_dir, monkeypatch, plan_of, adapter
-):
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
-    bins = adapter(Sources(spark, messy_dir)).bins()
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def scans(plan: str) -> Counter:
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+
+
+def test_a_large_centre_scans_its_events_once_and_salts_its_hot_stay(
+    spark, messy_dir, no_broadcasts, plan_of
+):
+    bins = Centre(Sources(spark, messy_dir)).bins()
     plan = plan_of(bins)
+    assert scans(plan)["chartevents"] == scans(plan)["labevents"] == 1
     assert "_salt" in plan and not re.search("Cartesian|NestedLoop|Python", plan)
-    assert_matches_definition(bins, f"{adapter.name}_hourly_bins", messy_dir)
+    assert_matches_definition(bins, "centre_hourly_bins", messy_dir)
+
+
+def test_a_large_network_is_binned_first_and_meets_its_cohort_once(
+    spark, messy_dir, no_broadcasts, plan_of
+):
+    bins = Network(Sources(spark, messy_dir)).bins()
+    plan = plan_of(bins)
+    assert scans(plan) == {"nursecharting": 1, "unit_lab": 1, "unit_patient": 1}
+    assert not re.search("_salt|Cartesian|NestedLoop|Python", plan)
+    assert_matches_definition(bins, "network_hourly_bins", messy_dir)
+
+
+@pytest.mark.parametrize("name", ["network_vital_signs", "centre_intervention_table"])
+def test_other_results_of_a_large_cohort_are_unchanged(spark, messy_dir, no_broadcasts, name):
+    assert_matches_definition(all_queries()[name](spark, messy_dir), name, messy_dir)
+
+
+def test_no_join_gathers_a_whole_task_or_all_missing_admission_ids(
+    spark, no_broadcasts, plan_of, ward_workspace
+):
+    labels = spark.range(9).selectExpr("string(id % 2) AS task", "id AS stay_id", "id % 3 AS label")
+    assert not re.search(
+        r"SortMergeJoin\nLeft keys \[1\]: \[task#", plan_of(balanced_resample(labels, ["task"]))
+    )
+    sources = ward_workspace.sources
+    tables = map(sources.table, ("icustay_detail", "admissions", "treatment_events"))
+    plan = plan_of(centre_summary(*tables, sources.rules))
+    assert re.findall(r"Right keys \[1\]: \[hadm_id#.*\nJoin type: (\w+)", plan) == ["Inner"]
+
+
+@pytest.mark.parametrize("name", ["centre_extract_full", "network_extract_full"])
+def test_the_written_vital_rows_are_neither_shuffled_nor_sorted(
+    spark, ward_dir, no_broadcasts, plan_of, name
+):
+    plan = plan_of(all_queries()[name](spark, ward_dir))
+    assert plan.count("Bucketed: true") == 2
+    assert not re.search(r"(Exchange|Sort)\nInput .*so2_mean", plan)
