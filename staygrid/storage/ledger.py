@@ -1,9 +1,10 @@
 """Rows that arrive in named deliveries, each of which must count exactly once."""
 
-from collections.abc import Callable
-from functools import reduce
+import re
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staygrid.storage.location import Location
@@ -17,56 +18,113 @@ class Ledger:
 
     `combine` reduces the rows of several parts to what they amount to together. Every 8th delivery
     combines the last 8 parts into one, every 64th does so twice, and so on, which keeps the parts
-    few. A ledger has any number of readers, but one writer at a time.
+    few. `shelve` adds the column `shelf`, by which parts are partitioned, so that a reader can ask
+    for some shelves and never list or open the others.
+
+    A delivery counts once its numbered entry is in the log, which is looked up and never listed. A
+    ledger has any number of readers, but one writer at a time. That writer removes the parts which
+    it wrote itself once a merge has replaced them and a further merge has passed.
     """
 
-    def __init__(self, folder: Location, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        folder: Location,
+        combine: Callable[[DataFrame], DataFrame],
+        shelve: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("shelf", F.lit(0)),
+    ):
         self._folder = folder
         self._combine = combine
+        self._shelve = shelve
+        self._known_entries = 0
+        self._own_parts: dict[str, Location] = {}
+        self._replaced: list[Location] = []
 
     def n_deliveries(self) -> int:
-        return self._contents()["deliveries"]
+        """The length of the log, found by steps that first double and then halve."""
+        step = 1
+        while self._entry(self._known_entries + step).exists():
+            step *= 2
+        while step := step // 2:
+            if self._entry(self._known_entries + step).exists():
+                self._known_entries += step
+        return self._known_entries
 
     def has(self, delivery: str) -> bool:
-        return latest_version(self._folder, delivery) is not None
+        return self._record_of(delivery) is not None
 
-    def add(self, delivery: str, rows: DataFrame) -> DataFrame:
-        """Add a delivery in one step, unless it is already there, and return it as stored."""
-        schema = rows.schema.jsonValue()
+    def add(self, delivery: str, rows: DataFrame) -> None:
+        """Add a delivery in one step, unless it is already there."""
+        if self.has(delivery):
+            return
+        number, schema, replaced = self.n_deliveries() + 1, rows.schema.jsonValue(), []
 
         def write(files: Location) -> dict:
-            before = self._contents()
-            count, span = before["deliveries"] + 1, MERGE_AFTER
-            parts = [*before["parts"], self._write_part(rows, f"{files.name}/rows")]
-            while count % span == 0:
+            base = f"deliveries/{delivery}/{files.name}"
+            own = self._write_part(rows, f"{base}/rows")
+            parts, span = [*(self._latest()["parts"] if number > 1 else []), own], MERGE_AFTER
+            while number % span == 0:
+                replaced.extend(part["path"] for part in parts[-MERGE_AFTER:])
                 merged = self._combine(self._scan(schema, parts[-MERGE_AFTER:]))
-                parts[-MERGE_AFTER:] = [self._write_part(merged, f"{files.name}/last-{span}")]
+                parts[-MERGE_AFTER:] = [self._write_part(merged, f"{base}/last-{span}")]
                 span *= MERGE_AFTER
-            return {"deliveries": count, "parts": parts, "schema": schema}
+            return {"number": number, "own": own, "parts": parts, "schema": schema}
+
+        self._entry(number).write_json(publish(self._attempts(delivery), write).record)
+        if replaced:
+            for part in self._replaced:
+                part.remove()
+            self._replaced = [self._own_parts.pop(p) for p in replaced if p in self._own_parts]
 
-        version = latest_version(self._folder, delivery) or publish(self._folder, write, delivery)
-        return self._scan(schema, [f"{version.files.name}/rows"])
+    def delivered(self, delivery: str) -> tuple[DataFrame, list[str]]:
+        """The rows of a recent delivery as stored, and the shelves that they lie on."""
+        record = self._record_of(delivery)
+        return self._scan(record["schema"], [record["own"]]), record["own"]["shelves"]
 
     def parts(self) -> list[DataFrame]:
         """The stored parts, oldest first."""
-        contents = self._contents()
-        if not contents["parts"]:
+        latest = self._latest()
+        return [self._scan(latest["schema"], [part]) for part in latest["parts"]]
+
+    def stored(self, shelves: Collection[str] | None = None) -> DataFrame:
+        """The rows of all parts, not yet combined, on the given shelves or on all."""
+        latest = self._latest()
+        return self._scan(latest["schema"], latest["parts"], shelves)
+
+    def _entry(self, number: int) -> Location:
+        return self._folder / "log" / f"{number}.json"
+
+    def _attempts(self, delivery: str) -> Location:
+        if not re.fullmatch(r"[\w-]+", delivery):
+            raise ValueError(f"{delivery!r} may hold only letters, digits, underscores and hyphens")
+        return self._folder / "deliveries" / delivery
+
+    def _record_of(self, delivery: str) -> dict | None:
+        """The delivery's last attempt, if that made it into the log."""
+        attempt = latest_version(self._attempts(delivery))
+        entry = attempt and self._entry(attempt.record["number"])
+        logged = entry and entry.exists() and entry.read_json() == attempt.record
+        return attempt.record if logged else None
+
+    def _latest(self) -> dict:
+        if not (number := self.n_deliveries()):
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder.path}")
-        return [self._scan(contents["schema"], [part]) for part in contents["parts"]]
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """All deliveries combined. `narrow` filters the stored rows before they are combined."""
-        return self._combine(narrow(reduce(DataFrame.union, self.parts())))
+        return self._entry(number).read_json()
 
-    def _contents(self) -> dict:
-        latest = latest_version(self._folder)
-        return latest.record if latest else {"deliveries": 0, "parts": []}
-
-    def _write_part(self, rows: DataFrame, part: str) -> str:
+    def _write_part(self, rows: DataFrame, path: str) -> dict:
         # Sorted files let Parquet's statistics skip the stays that a reader does not ask for.
-        rows.sortWithinPartitions("stay_id").write.parquet((self._folder / part).path)
-        return part
-
-    def _scan(self, schema: dict, parts: list[str]) -> DataFrame:
-        reader = self._folder.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*((self._folder / part).path for part in parts))
+        in_order = self._shelve(rows).sortWithinPartitions("shelf", "stay_id")
+        part = self._folder / path
+        in_order.write.parquet(part.path, partitionBy="shelf")
+        self._own_parts[path] = part
+        return {"path": path, "shelves": [n for n in part.names() if n.startswith("shelf=")]}
+
+    def _scan(
+        self, schema: dict, parts: list[dict], shelves: Collection[str] | None = None
+    ) -> DataFrame:
+        paths = [
+            (self._folder / part["path"] / shelf).path
+            for part in parts
+            for shelf in part["shelves"]
+            if shelves is None or shelf in shelves
+        ]
+        return self._folder.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)

@@ -20,8 +20,12 @@ class LabResults(LiveTable):
         super().__init__(folder)
         self.network = network
 
+    def cohort(self) -> DataFrame:
+        # The year is the only date that the network records.
+        return self.network.stays().selectExpr("stay_id", "hospitaldischargeyear AS period")
+
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return lab_revisions(rows, self.network.stays(), self.network.rules)
+        return lab_revisions(rows, self.network.rules)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*REVISION).agg(

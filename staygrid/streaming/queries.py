@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from staygrid.centre.adapter import Centre
 from staygrid.config import MORTALITY_24H
 from staygrid.datasets.compiled import TaskData
-from staygrid.models.baselines import load_model
-from staygrid.models.saved import fit_missing
 from staygrid.network.adapter import Network
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.storage.location import Location
@@ -65,16 +63,17 @@ def stream_lab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay's mortality risk from streamed chart rows, beside the same model's batch score."""
+    """Each stay's mortality risk from streamed chart rows, beside the same model's batch score.
+
+    The first call fits the model on the rows that are there. Later calls keep that model.
+    """
     workspace, task = Workspace.open(spark, data_dir), MORTALITY_24H
-    data = TaskData(workspace, [task]).compile()
-    fit_missing(data, ["lr"])
-    folder = _folder(workspace, "risk_scores", "chartevents", *CLINICAL_TABLES["centre"])
-    scores = RiskScores(folder, data, task)
+    at_rest = [name for name in CLINICAL_TABLES["centre"] if name != "chartevents"]
+    folder = _folder(workspace, "risk_scores", "chartevents", *at_rest)
+    scores = RiskScores(folder, TaskData(workspace, [task]), task)
     scores.start()
     streamed = scores.catch_up(_stream(workspace, "chartevents"))
-    at_once = load_model(data.model_folder(task, "lr")).score(data.vectors(task))
-    return streamed.join(at_once.selectExpr("stay_id", "score AS batch_prob"), "stay_id")
+    return streamed.join(scores.batch_scores().withColumnRenamed("score", "batch_prob"), "stay_id")
 
 
 def late_chart_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staygrid import Workspace
 from staygrid.centre.adapter import Centre
+from staygrid.models.queries import mortality_logistic_model
 from staygrid.network.adapter import Network
 from staygrid.sources.schemas import SCHEMAS, ddl
+from staygrid.sources.tables import Sources
 from staygrid.storage.location import Location
-from staygrid.streaming import queries
-from staygrid.streaming.chart import HourlyBins, HourlyVitals, LatestVitals
+from staygrid.streaming import live_table, queries
+from staygrid.streaming.chart import HourlyBins, HourlyVitals, LatestVitals, RiskScores
 from staygrid.streaming.labs import LabResults
-from tests.support import assert_matches_definition, frame, tuples
+from tests import ward
+from tests.support import assert_matches_definition, frame, tuples, write_sources
 from tests.ward import PULSE, at
 
 
@@ -30,6 +34,10 @@ def growing_copy(source_dir: str, folder: Path, streamed: str):
     return str(folder), deliver
 
 
+def crash(*_):
+    raise InterruptedError
+
+
 @pytest.mark.parametrize(
     "name, table, streamed",
     [
@@ -46,9 +54,6 @@ def test_a_crash_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     deliver(0)
     assert_matches_definition(catch_up(spark, data_dir), name, data_dir)
 
-    def crash(*_):
-        raise InterruptedError
-
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(table, "derive", crash)
@@ -82,3 +87,54 @@ def test_streamed_risks_equal_the_batch_models(spark, messy_dir):
     assert len(scores) > 100 and (scores.prob - scores.batch_prob).abs().max() < 1e-9
     charted = pq.read_table(f"{messy_dir}/chartevents.parquet").to_pandas().stay_id.value_counts()
     assert (scores.n_chart_rows == charted.reindex(scores.index, fill_value=0)).all()
+    batch = mortality_logistic_model(spark, messy_dir).toPandas().set_index("stay_id")
+    assert (scores.batch_prob - batch.prob).abs().max(skipna=False) < 1e-9
+
+
+def test_the_risk_model_stays_frozen_across_deliveries_and_a_crash(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    data_dir, deliver = growing_copy(messy_dir, tmp_path, "chartevents")
+    deliver(0)
+    first = queries.stream_risk_scores(spark, data_dir).toPandas().set_index("stay_id")
+    deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(RiskScores, "derive", crash)
+        queries.stream_risk_scores(spark, data_dir)
+    scores = queries.stream_risk_scores(spark, data_dir).toPandas().set_index("stay_id")
+
+    output = Path(Workspace.open(spark, data_dir).output.path)
+    assert len(list(output.glob("centre/tasks/*/models/*/*/lr/*.json"))) == 1
+    assert len(list(output.glob("live/risk_scores/*"))) == 1
+    assert (scores.prob - scores.batch_prob).abs().max() < 1e-9
+    assert (scores.prob - first.prob).abs().max() > 0.01
+    charted = pq.read_table(f"{messy_dir}/chartevents.parquet").to_pandas().stay_id.value_counts()
+    assert (scores.n_chart_rows == charted.reindex(scores.index, fill_value=0)).all()
+
+
+def test_a_delivery_for_many_stays_reads_no_shelf_of_other_periods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "STAYS_PER_SHELF", 1200)
+    day_of = {stay: stay % 3 for stay in range(3600)}
+    stays = [
+        {"stay_id": stay, "subject_id": stay, "icu_intime": at(days=day)}
+        for stay, day in day_of.items()
+    ]
+    data_dir = write_sources(tmp_path / "data", ward.TABLES | {"icustay_detail": stays})
+    table = LatestVitals(Location(spark, str(tmp_path / "live")), Centre(Sources(spark, data_dir)))
+
+    def pulses(days, minute):
+        rows = [
+            ward.chart(stay, PULSE, at(days=day, minutes=minute), 60.0 + minute)
+            for stay, day in day_of.items()
+            if day in days
+        ]
+        return frame(spark, ddl(SCHEMAS["chartevents"]), rows)
+
+    table.merge("history", pulses({0, 1, 2}, minute=1))
+    untouched = list(tmp_path.glob("live/summaries/**/shelf=[01]/*.parquet"))
+    assert len({file.parent for file in untouched}) == 2
+    for file in untouched:
+        file.write_text("deliberately not Parquet")
+    table.merge("today", pulses({2}, minute=2))
+    expected = [(stay, 62.0 if day == 2 else 61.0) for stay, day in day_of.items()]
+    assert tuples(table.read(), "stay_id", "value") == expected
