@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.config import BASELINES
-from staygrid.evaluation import bootstrap, curves, thresholds
+from staygrid.evaluation import bootstrap, calibration, curves, thresholds
 from staygrid.evaluation.predictions import TASK_AND_MODEL, to_cases
 from staygrid.functions.categories import age_band
 from staygrid.session import checkpoint, run_together
@@ -54,6 +54,16 @@ def threshold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep
 
 
+def best_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert threshold with the highest F2 score, beside the F2 of alerting from 0.5."""
+    return thresholds.best_thresholds(_cases(spark, data_dir), TASK_AND_MODEL)
+
+
+def calibration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability curves in ten buckets, with the calibration error and the Brier score."""
+    return calibration.reliability_curve(_cases(spark, data_dir), TASK_AND_MODEL)
+
+
 def subgroup_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and disparate impact by gender, race and age band."""
     attributes = {

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staygrid.evaluation.curves import cumulative_counts
 from staygrid.functions.numbers import ratio_or_zero
 
 DEFAULT_THRESHOLD = 0.5
@@ -79,6 +80,35 @@ def threshold_table(
     return rows.groupBy("task").agg(*columns).sortWithinPartitions("task")
 
 
+def best_thresholds(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group with a positive case, the score to alert from that has the highest F2.
+
+    F2 weighs a missed case four times as much as a false alarm. Of equally good thresholds the
+    highest is taken. `default_f2` is the F2 of the default threshold, for comparison.
+    """
+    outcomes = cumulative_counts(cases, groups).selectExpr(
+        *groups,
+        "score AS threshold",
+        "running_positives AS tp",
+        "running_negatives AS fp",
+        "total_positives - running_positives AS fn",
+        "total_negatives - running_negatives AS tn",
+    )
+    default = f"min_by(f2, threshold) FILTER (WHERE threshold >= {DEFAULT_THRESHOLD}D)"
+    return (
+        outcomes.where("tp + fn > 0")
+        .withColumn("f2", F.expr("5 * tp / (5 * tp + 4 * fn + fp)"))
+        .groupBy(*groups)
+        .agg(
+            F.expr("max(struct(f2, threshold, tp, fp, fn, tn)) AS best"),
+            F.expr(f"nvl({default}, 0D) AS default_f2"),
+        )
+        .select(*groups, "best.*", "default_f2")
+        .withColumns({"precision": F.expr("tp / (tp + fp)"), "recall": F.expr("tp / (tp + fn)")})
+        .select(*outcomes.columns, "precision", "recall", "f2", "default_f2")
+    )
+
+
 def subgroup_metrics(
     cases: DataFrame,
     groups: Sequence[str],

@@ -4,9 +4,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
-
-from staygrid.functions.constants import constant, constant_table
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    MapType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from staygrid.functions.constants import constant, constant_table, sql_literal
 from staygrid.functions.numbers import nan_to_null, percent
 from staygrid.operators.quantiles import describe
 from staygrid.operators.ranking import top_k
@@ -16,21 +24,55 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def missingness(rows: DataFrame) -> DataFrame:
-    """Per column, how many values are null or NaN. One pass reads the whole table."""
+    """Per column, its position and type, and how many values are null or NaN, from one pass."""
 
-    def tally(name: str, kind: str) -> str:
+    def tally(position: int, name: str, kind: str) -> str:
         nan = f" OR isnan(`{name}`)" if kind in ("double", "float") else ""
-        return f"struct('{name}' AS column_name, count_if(`{name}` IS NULL{nan}) AS n_missing)"
-
-    tallies = ", ".join(tally(name, kind) for name, kind in rows.dtypes)
+        return f"""struct(
+            {sql_literal(name)} AS column_name,
+            {position} AS position,
+            {sql_literal(kind)} AS data_type,
+            count(*) AS n_rows,
+            count_if(`{name}` IS NULL{nan}) AS n_missing
+        )"""
+
+    tallies = ", ".join(tally(at, *column) for at, column in enumerate(rows.dtypes))
     return (
-        rows.selectExpr("count(*) AS n_rows", f"array({tallies}) AS tallies")
-        .selectExpr("n_rows", "inline(tallies)")
+        rows.selectExpr(f"array({tallies}) AS tallies")
+        .selectExpr("inline(tallies)")
         .withColumn("missing_pct", F.expr("try_divide(100D * n_missing, n_rows)"))
-        .select("column_name", "n_rows", "n_missing", "missing_pct")
     )
 
 
+def preview(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Per column, its values in the first rows, as `preview_numbers` or else as `preview_text`.
+
+    Rows are ordered by all columns from left to right but lists and structs, with null and NaN
+    last, so the preview is the same however the table is stored. Lists and structs become JSON.
+    """
+    order, shown = [], []
+    for field in rows.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            shown.append(F.to_json(value, {"ignoreNullFields": False}))
+        elif isinstance(field.dataType, DoubleType):
+            order.append(nan_to_null(value))
+            shown.append(order[-1])
+        else:
+            order.append(value)
+            text = value.cast("string")
+            is_time = isinstance(field.dataType, (TimestampNTZType, TimestampType))
+            shown.append(F.substring_index(text, ".", 1) if is_time else text)
+
+    first = rows.orderBy(*(key.asc_nulls_last() for key in order)).limit(n_rows).select(shown)
+    found, columns = first.collect(), []
+    for at, (name, kind) in enumerate(rows.dtypes):
+        values = [row[at] for row in found]
+        columns.append((name, None, values) if kind == "double" else (name, values, None))
+    types = {"preview_text": "array<string>", "preview_numbers": "array<double>"}
+    return constant_table(rows.sparkSession, columns, column_name="string", **types)
+
+
 def key_granularity(keys: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of each named frame: is it unique, and how many rows share a value?"""
     names = [(table, column) for table, rows in keys.items() for column in rows.columns]
@@ -91,7 +133,10 @@ def level_shares(rows: DataFrame, level: str) -> DataFrame:
 
 
 def categorical_profile(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
-    """The k most common values of every column of each named frame, with shares and totals."""
+    """The k most common values of every column of each named frame, with shares and totals.
+
+    A column that is always null has one row, without a place, value, n or pct.
+    """
     column = ["table_name", "column_name"]
     cells = {name: rows.unpivot([], None, "column_name", "value") for name, rows in tables.items()}
     values = union_tagged("table_name", cells)
@@ -106,9 +151,16 @@ def categorical_profile(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
     return (
         top_k(counts, column, order, k)
         .join(totals, column)
-        .where("place <= n_distinct")
+        .where("place <= greatest(n_distinct, 1)")
         .selectExpr(
-            *column, "place", "value", "n", "100D * n / n_present AS pct", "n_distinct", "n_missing"
+            *column,
+            "if(n_distinct > 0, place, NULL) AS place",
+            "value",
+            "if(n_distinct > 0, n, NULL) AS n",
+            "try_divide(100D * n, n_present) AS pct",
+            "n_distinct",
+            "n_missing",
+            "100D * n_missing / (n_missing + n_present) AS missing_pct",
         )
     )
 

@@ -1,11 +1,12 @@
-"""How much of the time grid each treatment and variable covers."""
+"""How much of the time grid each treatment, variable and culture column covers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant
-from staygrid.layout import TREATMENTS, VARIABLES
+from staygrid.layout import CULTURE_FINDINGS, CULTURE_SITES, TREATMENTS, VARIABLES
 from staygrid.operators.quantiles import describe
+from staygrid.operators.sets import side_by_side
 
 
 def intervention_coverage(interventions: DataFrame) -> DataFrame:
@@ -40,3 +41,34 @@ def vital_coverage(binned: DataFrame, stays: DataFrame) -> DataFrame:
             *("mean", "std", "min_value", "median", "max_value"),
         )
     )
+
+
+def culture_coverage(cultures: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per culture column of the vital table, how often it is filled and how its values are spread.
+
+    A finding is known only in some bins, while a site's flag is 0 in every bin without that site.
+    All values are 0 or 1, so two counts over the sparse culture bins give every statistic exactly.
+    """
+    counts = cultures.selectExpr(
+        *(f"count({name}) AS {name}_known" for name in CULTURE_FINDINGS),
+        *(f"count_if({name} = 1) AS {name}_last" for name in CULTURE_FINDINGS),
+        *(f"count_if(site = '{name}') AS {name}" for name in CULTURE_SITES),
+    )
+    filled = {f"{name}_last": f"{name}_known" for name in CULTURE_FINDINGS}
+    filled |= dict.fromkeys(CULTURE_SITES, "n_bins")
+    rows = ", ".join(f"('{c}' AS column_name, {n} AS n, {c} AS ones)" for c, n in filled.items())
+    return (
+        side_by_side(counts, stays.selectExpr("nvl(sum(max_bin + 1), 0) AS n_bins"))
+        .selectExpr("n_bins", f"inline(array({rows}))")
+        .selectExpr(
+            "column_name",
+            "n AS n_available",
+            "ones AS n_on",
+            "try_divide(100D * n, n_bins) AS available_pct",
+            "try_divide(ones, n) AS mean",
+            "if(n > 1, sqrt(ones / n * (n - ones) / (n - 1)), NULL) AS std",
+            "if(n > 0, double(ones = n), NULL) AS min_value",
+            "if(n > 0, (sign(2 * ones - n) + 1) / 2, NULL) AS median",
+            "if(n > 0, double(ones > 0), NULL) AS max_value",
+        )
+    )

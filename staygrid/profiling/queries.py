@@ -5,14 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygrid.config import BENCHMARK_TASKS
 from staygrid.functions.categories import age_band
 from staygrid.layout import SOURCES, TREATMENTS
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.operators.sets import union_tagged
 from staygrid.plans.stages import ADAPTERS
 from staygrid.plans.standard import default_source
-from staygrid.profiling import admissions, columns, coverage, items, outcomes, stays
-from staygrid.session import run_together
+from staygrid.profiling import admissions, columns, coverage, flow, items, outcomes, stays
+from staygrid.session import checkpoint, run_together
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.sources.tables import Sources
 from staygrid.storage.tables import StageStore
@@ -42,6 +43,7 @@ CATEGORY_COLUMNS = {
 }
 ID_COLUMNS = ("stay_id", "subject_id", "hadm_id", "hospitalid")
 ITEM_TABLES = ("chartevents", "labevents")
+SOURCE_TABLES = tuple(table for source in SOURCES for table in CLINICAL_TABLES[source])
 
 ADVERSE_OUTCOMES = ("death_in_icu", "sepsis", "invasive_vent", "crrt")
 SHARED_OUTCOMES = ("hospital_expire_flag", "death_in_icu", "invasive_vent", "crrt")
@@ -80,9 +82,11 @@ def _static_tables(sources: Sources) -> dict[str, DataFrame]:
     return {name: ADAPTERS[name](sources).static().drop(*ID_COLUMNS) for name in SOURCES}
 
 
-def _shorten_long_stays(measures: DataFrame) -> DataFrame:
-    too_long = f"measure = 'los_days' AND value > {LONGEST_DAYS_SHOWN} AND NOT isnan(value)"
-    return measures.withColumn("value", F.expr(f"if({too_long}, {LONGEST_DAYS_SHOWN}, value)"))
+def _shorten_long_stays(measures: DataFrame, longest_days: float | None) -> DataFrame:
+    if longest_days is None:
+        return measures
+    too_long = f"measure = 'los_days' AND value > {longest_days}D AND NOT isnan(value)"
+    return measures.withColumn("value", F.expr(f"if({too_long}, {longest_days}D, value)"))
 
 
 def centre_stay_summary(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
@@ -144,9 +148,15 @@ def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.compare_sources(_comparable_stays(Sources(spark, data_dir)))
 
 
-def age_los_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms and densities of age and ICU length of stay in both sources."""
-    measures = _shorten_long_stays(stays.stay_measures(_comparable_stays(Sources(spark, data_dir))))
+def age_los_histograms(
+    spark: SparkSession, data_dir: str, longest_days: float | None = LONGEST_DAYS_SHOWN
+) -> DataFrame:
+    """Histograms and densities of age and ICU length of stay in both sources.
+
+    Longer stays than `longest_days` count as that long; None shows them as they are.
+    """
+    measures = stays.stay_measures(_comparable_stays(Sources(spark, data_dir)))
+    measures = _shorten_long_stays(measures, longest_days)
     return columns.histogram(measures, ["source", "measure"], {"age": 40, "los_days": 60})
 
 
@@ -155,12 +165,17 @@ def admissions_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return admissions.dataset_summary(Sources(spark, data_dir).table("admissions"))
 
 
-def admission_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of the patients' age and of the hospital length of stay at the centre."""
+def admission_histograms(
+    spark: SparkSession, data_dir: str, longest_days: float | None = LONGEST_DAYS_SHOWN
+) -> DataFrame:
+    """Histograms of the patients' age and of the hospital length of stay at the centre.
+
+    Longer stays than `longest_days` count as that long; None shows them as they are.
+    """
     visits = Sources(spark, data_dir).table("admissions")
     ages = admissions.patients_of(visits).selectExpr("'age' AS measure", "anchor_age AS value")
-    measures = _shorten_long_stays(admissions.lengths_of_stay(visits).unionByName(ages))
-    return columns.histogram(measures, ["measure"], {"age": 50, "los_days": 50})
+    lengths = _shorten_long_stays(admissions.lengths_of_stay(visits), longest_days)
+    return columns.histogram(lengths.unionByName(ages), ["measure"], {"age": 50, "los_days": 50})
 
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +199,21 @@ def mortality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of the ten clinical tables."""
     sources = Sources(spark, data_dir)
-    names = [table for source in SOURCES for table in CLINICAL_TABLES[source]]
-    return union_tagged("table_name", {n: columns.missingness(sources.table(n)) for n in names})
+    counts = {name: columns.missingness(sources.table(name)) for name in SOURCE_TABLES}
+    return union_tagged("table_name", counts).drop("position", "data_type")
+
+
+def table_summary(spark: SparkSession, data_dir: str, n_rows: int = 3) -> DataFrame:
+    """Types, missing values and a repeatable preview of the clinical and both static tables."""
+    sources = Sources(spark, data_dir)
+    static = {f"{name}_static_table": ADAPTERS[name](sources).static for name in SOURCES}
+
+    def summarise(name: str) -> DataFrame:
+        table = checkpoint(static[name]()) if name in static else sources.stored(name)
+        return columns.missingness(table).join(columns.preview(table, n_rows), "column_name")
+
+    names = [*SOURCE_TABLES, *static]
+    return union_tagged("table_name", dict(zip(names, run_together(spark, summarise, names))))
 
 
 def key_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +223,8 @@ def key_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common values of each category column of the admissions and network stays."""
-    return columns.categorical_profile(_select(Sources(spark, data_dir), CATEGORY_COLUMNS), k=10)
+    profile = columns.categorical_profile(_select(Sources(spark, data_dir), CATEGORY_COLUMNS), k=10)
+    return profile.where("place IS NOT NULL").drop("missing_pct")
 
 
 def static_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +234,7 @@ def static_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most common values of every text column of both static tables."""
+    """Every text column of both static tables: its missing share and three most common values."""
     texts = {
         source: table.select(*(name for name, kind in table.dtypes if kind == "string"))
         for source, table in _static_tables(Sources(spark, data_dir)).items()
@@ -232,6 +261,22 @@ def vital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged("source", shares)
 
 
+def culture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source fills the 17 culture columns, the centre's optional ones included."""
+    sources = Sources(spark, data_dir)
+    adapters = (ADAPTERS[name](sources) for name in SOURCES)
+    shares = {a.name: coverage.culture_coverage(a.culture_bins(), a.stays()) for a in adapters}
+    return union_tagged("source", shares)
+
+
+def population_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every stay goes: through the cohort's criteria, into the splits and the five tasks."""
+    workspace = Workspace.open(spark, data_dir)
+    staged = run_together(spark, lambda name: default_source(workspace, name), SOURCES)
+    flows = {source.name: flow.population_flow(source, BENCHMARK_TASKS) for source in staged}
+    return union_tagged("source", flows)
+
+
 def approx_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of every raw item, to review valid ranges and outlier bounds."""
     sources = Sources(spark, data_dir)

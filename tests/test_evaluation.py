@@ -1,13 +1,16 @@
 import numpy as np
 import pytest
 
+from staygrid import Workspace
+from staygrid.evaluation import queries
 from staygrid.evaluation.bootstrap import bootstrap_ci, draw_resamples, mean_roc_band, t_quantile
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import to_cases
 from staygrid.evaluation.thresholds import classification_metrics, threshold_sweep, threshold_table
-from tests.support import frame, pairwise_auc, tuples
+from tests.support import frame, pairwise_auc, read_report, tuples, write_sources
 
 CASES = "task string, stay_id long, label int, score double"
+TASK = "arf_2h_gap4h"
 
 
 def test_areas_of_a_known_example_and_of_a_single_class(spark):
@@ -69,3 +72,39 @@ def test_resampling_agrees_with_a_plain_bootstrap(spark):
     np.testing.assert_allclose(band[:, 1], curves.mean(axis=0), atol=0.01)
     middle_curves = np.quantile(curves, [0.025, 0.975], axis=0)
     np.testing.assert_allclose(band[:, 2:].T, middle_curves, atol=0.03)
+
+
+@pytest.fixture(scope="module")
+def scored_dir(spark, tmp_path_factory):
+    cases = [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)] * 50
+    rows = [
+        {"stay_id": n, f"{TASK}_gt": label, f"{TASK}_lr_prob": score, f"{TASK}_rf_prob": 1 - score}
+        for n, (label, score) in enumerate(cases)
+    ]
+    return write_sources(tmp_path_factory.mktemp("scored"), {"saved_predictions": rows})
+
+
+def test_bootstrap_intervals_centre_on_the_known_areas(spark, scored_dir):
+    row = queries.bootstrap_intervals(spark, scored_dir).where("model = 'lr'").first()
+    assert (row.auc_mean, row.ap_mean) == pytest.approx((0.75, 5 / 6), abs=0.002)
+    # The AUC is 1 - a * b for two shares of about 500 cases, each of them one half on average.
+    assert row.auc_std == pytest.approx(np.sqrt(2 * 0.25 * 0.25 / 500), rel=0.1)
+    reach = 1.9623 * row.ap_std
+    assert (row.ap_low, row.ap_high) == pytest.approx((row.ap_mean - reach, row.ap_mean + reach))
+
+
+def test_the_roc_band_has_the_width_of_a_binomial_share(spark, scored_dir):
+    row = queries.mean_roc_band(spark, scored_dir).where("model = 'lr' AND fpr_pct = 20").first()
+    reach = 1.96 * np.sqrt(0.25 / 500)
+    assert (row.band_low, row.band_high) == pytest.approx((0.5 - reach, 0.5 + reach), abs=0.006)
+    margins = row.tpr_mean - row.ci_low, row.ci_high - row.tpr_mean
+    assert margins == pytest.approx([reach / np.sqrt(1000)] * 2, rel=0.1)
+
+
+def test_the_four_threshold_files_can_be_read_back(spark, scored_dir):
+    queries.threshold_tables(spark, scored_dir)
+    reports = Workspace.open(spark, scored_dir).reports
+    at_one_half = {"lr_precision": 1, "lr_recall": 0.5, "rf_precision": 1 / 3, "rf_recall": 0.5}
+    for name, expected in at_one_half.items():
+        table = read_report(reports / f"{name}_by_threshold").set_index("task")
+        assert table.shape == (1, 10) and table.loc[TASK, "0.50"] == pytest.approx(expected)

@@ -39,6 +39,13 @@ def test_estimated_reach_is_within_five_percent(spark, messy_dir, items):
         assert row.n_patients == pytest.approx(rows.subject_id.nunique(), rel=0.05)
 
 
+@pytest.mark.parametrize("query", [queries.centre_stay_summary, queries.network_stay_summary])
+def test_a_summary_is_reused_until_it_is_refreshed(spark, ward_dir, query):
+    first, again, refreshed = (query(spark, ward_dir, refresh) for refresh in (False, False, True))
+    assert first.inputFiles() == again.inputFiles() != refreshed.inputFiles()
+    assert first.exceptAll(refreshed).isEmpty()
+
+
 def test_a_histogram_of_one_value_is_widened(spark):
     values = frame(spark, "measure string, value double", [("age", 7.0), ("age", np.nan)])
     assert tuples(columns.histogram(values, ["measure"], {"age": 2})) == [
@@ -61,13 +68,16 @@ def test_a_constant_flag_has_no_correlation(spark):
     "name, n_rows",
     [
         ("column_missingness", 113),
+        ("culture_coverage", 34),
         ("extract_output_audit", 6),
         ("intervention_coverage", 32),
         ("key_granularity", 10),
         ("outcome_correlations", 25),
         ("outcome_prevalence", 11),
+        ("population_flow", 24),
         ("source_comparison", 2),
         ("static_numeric_profile", 51),
+        ("table_summary", 185),
         ("vital_coverage", 164),
     ],
 )
