@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staygrid.llm.arrays import stretches
-from staygrid.llm.tokens import Encoder
+from staygrid.llm.tokens import Encoder, WordEncoder
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
@@ -109,7 +109,7 @@ def pack_sequences(
     A document is its text's ids followed by `end_id`. Only a longer one than `capacity` is cut, into
     full pieces and a rest. `token_ids` is the sequence as little-endian unsigned 32-bit integers.
     Each of `pieces` has its document's `id`, its number `piece`, its `start` in the document, its
-    `length`, and its `offset` in the sequence. `Encoder` explains `by_word`.
+    `length`, and its `offset` in the sequence. `by_word` picks the faster `WordEncoder`.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
     repeated, and other columns are ignored. Sequence ids are distinct but not consecutive. The
@@ -125,7 +125,7 @@ def pack_sequences(
         # A worker keeps its copy of a broadcast between tasks, and with it the words it has met.
         kept = shared.value
         if "encoder" not in kept:
-            kept["encoder"] = Encoder(kept["json"], by_word)
+            kept["encoder"] = (WordEncoder if by_word else Encoder)(kept["json"])
         bins = best_fit(_pieces(batches, kept["encoder"], end_id, capacity), capacity, open_bins)
         numbered = enumerate(bins, start=TaskContext.get().partitionId() << 32)
         for some in batched(numbered, _SEQUENCES_PER_BATCH):

@@ -1,61 +1,98 @@
 """Token ids of batches of texts, from a vocabulary file of the `tokenizers` library."""
 
-from itertools import chain
+import re
+from string import punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from staygrid.llm.arrays import from_lists, offsets_of, stretches, to_lists
+from staygrid.llm.arrays import from_lists, to_lists
 
 # The most that the remembered words and their ids may take in one worker.
 MEMORY_BYTES = 48 << 20
 
-# The tokenizer's own objects are large, so it is given only this much text at a time.
-_CALL_BYTES = 1 << 15
+# A plain word is a run of Latin-1 letters, perhaps followed by ASCII punctuation.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<tail>[[:punct:]]*)$"
 
+_ID_LISTS = pa.list_(pa.uint32())
 
-class Encoder:
-    """Encodes texts without special tokens.
 
-    With `by_word`, each distinct word is encoded once and remembered, which is many times faster.
-    The ids are the same only for a tokenizer that cuts at all ASCII white space and drops it.
-    """
+class Encoder:
+    """Encodes whole texts, without special tokens."""
 
-    def __init__(self, tokenizer_json: str, by_word: bool):
+    def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has no ids."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            return from_lists(self._encode_each(texts))
-
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Numbered after the remembered words, each word finds its ids or extends the table.
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        table = pa.concat_arrays([self._ids, self._encode_each(numbered.dictionary[n_known:])])
-        self._words, self._ids = numbered.dictionary, table
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
-        ids, word_offsets = from_lists(table.take(numbered.indices[n_known:]))
-        return ids, word_offsets[words.offsets.to_numpy()]
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _encode_each(self, strings: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for some in stretches(pc.binary_length(strings).to_numpy() + 1, _CALL_BYTES):
-            batch = strings[some].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = [each.ids for each in encoded]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(to_lists(flat, offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+        return from_lists(pa.array(map(self._ids_of, texts.fill_null("").to_pylist()), _ID_LISTS))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids many times faster, by encoding each distinct word once.
+
+    It needs a word-level tokenizer: one that ignores case, drops white space, and never joins
+    letters with white space or with the punctuation after them. That is checked on a probe.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
+
+        probe = whitespace.join(["".join(letters), *(f"Word{mark}." for mark in punctuation)])
+        if self.encode(pa.array([probe]))[0].tolist() != self._ids_of(probe):
+            raise ValueError("This tokenizer cannot encode word by word")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        ids, offsets = from_lists(self._encode_words(numbered.dictionary).take(numbered.indices))
+        return ids, offsets[words.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word is two parts: a plain word's lower-case letters and tail, or itself and ""."""
+        plain = pc.extract_regex(words, _PLAIN_WORD)
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "stem")), words)
+        tails = pc.struct_field(plain, "tail").fill_null("")
+        parts = pa.concat_arrays([stems, tails]).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, offsets = from_lists(self._look_up(parts.dictionary).take(in_turn))
+        return to_lists(ids, offsets[::2])
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, of which only those not yet remembered are encoded."""
+        wanted_as = pc.index_in(self._known, parts)
+        rows = np.full(len(parts), -1)
+        rows[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = parts.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_arrays([self._known, new])
+        ids = pa.concat_arrays([self._ids, self._encode_parts(new)])
+
+        # Common words are met early, so it is the later half that a full memory forgets.
+        kept = len(known) if known.nbytes + ids.nbytes <= MEMORY_BYTES else len(self._known) // 2
+        self._known, self._ids = known[:kept], ids[:kept]
+        return ids.take(rows)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Letters alone need no normalising or splitting, and go straight to the model's merges."""
+        merge = self._tokenizer.model.tokenize
+
+        def ids_of(part: str, is_stem: bool) -> list[int]:
+            if is_stem:
+                return [token.id for token in merge(part.translate(self._spelling))]
+            return self._ids_of(part)
+
+        are_stems = pc.match_substring_regex(parts, f"^[{_LETTERS}]+$")
+        return pa.array(map(ids_of, parts.to_pylist(), are_stems.to_pylist()), _ID_LISTS)

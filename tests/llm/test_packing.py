@@ -17,7 +17,8 @@ from tests.support import frame, tuples
 TEXTS = "doc_id long, text string"
 
 # Made-up fragments on which normalising, case and word boundaries interact.
-FRAGMENTS = [*"aΣİé'1.\0 \t\n\x0b\x1c\x85\xa0\u0301\u2003😀", "'s", "'re", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aJΣİÉéßÿ'1._<\0 \t\n\x0b\x1c\x85\xa0\u0301\u030c\u2003😀"]
+FRAGMENTS += ["'s", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>", "the", " The", " a. "]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def word_tokenizer():
 
 @pytest.fixture(scope="module")
 def word_encoder(word_tokenizer):
-    return tokens.Encoder(word_tokenizer.to_str(), by_word=True)
+    return tokens.WordEncoder(word_tokenizer.to_str())
 
 
 def encoded(encoder, texts):
@@ -45,6 +46,11 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(word_tokenizer, word_enco
     assert encoded(word_encoder, texts) == plainly_encoded(word_tokenizer, texts)
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        tokens.WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str())
+
+
 def test_forgetting_words_changes_nothing(word_tokenizer, word_encoder, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 500)
     rng = random.Random(11)
