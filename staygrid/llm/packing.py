@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
 ID_BYTES = 4
 
-_STRETCH_BYTES = 8 << 20
+_STRETCH_BYTES = 4 << 20
 _SEQUENCES_PER_BATCH = 256
 
 _PIECE = pa.struct(
@@ -163,6 +163,8 @@ def _pieces(
                 for number, start in enumerate(range(0, len(whole) // ID_BYTES, capacity)):
                     part = whole[start * ID_BYTES : (start + capacity) * ID_BYTES]
                     yield Piece(doc_id, number, start, len(part) // ID_BYTES, part)
+            # Arrow would otherwise sit on about twice the memory that the task is using.
+            pa.default_memory_pool().release_unused()
 
 
 def _sequence(sequence_id: int, pieces: list[Piece]) -> dict:

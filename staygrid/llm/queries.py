@@ -35,11 +35,23 @@ N_SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 8 MiB at a time, unless it has a setting of its own.
+
+    Spark's default is 64 MiB, and each task holds several copies of a batch outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others of highest inner product at 256 levels per unit."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
@@ -127,4 +139,5 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the standard vocabulary. Its folder defaults to $TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    use_small_batches(docs.sparkSession)
     return pack_sequences(docs, file, END_ID, by_word=True)
