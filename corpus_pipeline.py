@@ -13,7 +13,7 @@ from staygrid.llm.language import fit_language_model, identify_language
 from staygrid.llm.line_dedup import drop_boilerplate
 from staygrid.llm.mixing import mix_sources, tempered_quotas
 from staygrid.llm.packing import list_pieces
-from staygrid.llm.queries import read_table, training_sequences
+from staygrid.llm.queries import read_table, training_sequences, use_small_batches
 from staygrid.storage.scratch import save_step
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model is fitted on the labelled documents themselves. Texts that are null or have no letter
     always go. If no document is labelled, nothing can be learnt and only those go.
     """
+    use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
