@@ -1,4 +1,4 @@
-"""Operators that prepare a text corpus for training language models. See README.md in this folder."""
+"""Operators that prepare a text corpus for training language models; see the README here."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""Rows of unequal length inside a task: one flat NumPy array, and the offsets at which rows start."""
+"""Rows of unequal length inside a task: a flat NumPy array, and the offsets where rows start."""
 
 from collections.abc import Iterator
 from itertools import pairwise

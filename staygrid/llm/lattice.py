@@ -1,7 +1,8 @@
 """Locality-sensitive hashing of directions with the E8 lattice (Jégou and others, 2008).
 
 E8 is the points of 8 coordinates, all whole or all half-odd, whose sum is even. Its cells are much
-rounder than cubes, so near vectors share one more often, and the nearest point is found by rounding.
+rounder than cubes, so near vectors share one more often, and the nearest point is found by
+rounding.
 """
 
 from dataclasses import dataclass

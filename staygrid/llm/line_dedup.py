@@ -39,7 +39,8 @@ def drop_boilerplate(
     rows = set_aside(pages, site=F.col(site_col))
     text = F.col("input")[text_col]
     lines = F.split(text, "\n")
-    boilerplate = save_step(_boilerplate(rows.select("site", lines.alias("lines")), ratio, min_pages))
+    split_pages = rows.select("site", lines.alias("lines"))
+    boilerplate = save_step(_boilerplate(split_pages, ratio, min_pages))
 
     # With the partition in it, the salt spreads even exact copies of one page.
     spread_by = F.struct(F.spark_partition_id(), text)
@@ -56,7 +57,7 @@ def drop_boilerplate(
 
 
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """For each site that has any, the sorted `hashes` and the `steps` of a binary search in them."""
+    """For each site with any, the sorted `hashes` and the `steps` of a binary search in them."""
     pages = pages.where("site IS NOT NULL")
     distinct = F.array_except(F.transform("lines", _line_hash), F.array(_line_hash(F.lit(""))))
     repeated = (

@@ -4,8 +4,9 @@ Each shard has many virtual nodes on a ring. A key goes clockwise from its own p
 node whose shard still has room. So no shard outgrows its bound, and when a shard is added most keys
 stay where they were.
 
-Filling the ring is sequential, so it is done for a fixed number of arcs rather than for single keys.
-Spark sums the load of each arc, the arcs are placed, and their shards are broadcast to the rows.
+Filling the ring is sequential, so it is done for a fixed number of arcs rather than for single
+keys. Spark sums the load of each arc, the arcs are placed, and their shards are broadcast to the
+rows.
 """
 
 import hashlib
@@ -86,7 +87,8 @@ def assign_shards(
     for them all; such a group is dealt around the ring by id.
 
     A null key or id is a value like any other, a null or negative size counts as 0, and repeated
-    rows each get a slot. Input columns named shard or slot are replaced. `rows` is read a few times.
+    rows each get a slot. Input columns named shard or slot are replaced. `rows` is read a few
+    times.
     """
     if not 1 <= n_shards <= MAX_SHARDS or slack < 0:
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, and no negative slack")

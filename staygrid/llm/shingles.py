@@ -48,7 +48,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingles(words: np.ndarray, n_words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's windows of `width` words. Zeros after each text fill up the window of a short one."""
+    """Each text's windows of `width` words. Zeros after each text fill out a short one."""
     places = offsets_of(n_words + width)
     padded = np.zeros(places[-1] + width, np.uint64)
     padded[ranges(places[:-1], n_words)] = words

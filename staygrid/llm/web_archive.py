@@ -230,7 +230,7 @@ def _index_entries(package: str) -> Iterator[dict]:
 
 
 def _nearby_spans(entries: Iterable[dict]) -> Iterator[list[tuple[int, int]]]:
-    """Group the (start, stop) of entries, given in file order, by the read that is to fetch them."""
+    """Group the (start, stop) of entries, given in file order, by the read that fetches them."""
     spans = []
     for entry in entries:
         start = entry["position"]

@@ -1,4 +1,4 @@
-"""Finds the members of a ZIP file by range reads of its directory, as PKWARE's APPNOTE lays it out."""
+"""Finds the members of a ZIP file by range reads of its directory, after PKWARE's APPNOTE."""
 
 import struct
 import zlib
@@ -56,7 +56,8 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
     directory = file.read_at(*_find_directory(file))
     members, at = [], 0
     while at < len(directory):
-        flags, method, stored, plain, n_name, n_extra, n_note, offset = _unpack(_ENTRY, directory, at)
+        entry = _unpack(_ENTRY, directory, at)
+        flags, method, stored, plain, n_name, n_extra, n_note, offset = entry
         at += _size(_ENTRY)
         name = directory[at : at + n_name].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:

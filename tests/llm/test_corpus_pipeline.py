@@ -12,7 +12,7 @@ from tests.support import frame, tuples
 
 @pytest.fixture(scope="module")
 def texts():
-    """Clean texts 0-199, then an exact copy, a near copy, a menu alone, and three without letters."""
+    """Clean texts 0-199, an exact copy, a near copy, a menu alone, and three without letters."""
     rng = random.Random(13)
     clean = [prose(rng, 100, "bb" if n % 4 == 3 else "aa") for n in range(200)]
     return [*clean, clean[0], edited(rng, clean[1], 1), "the menu", "12 34", "", None]

@@ -27,7 +27,8 @@ def brute_force(vectors):
 
 
 def summary(spark, vectors, **settings):
-    found = near_duplicate_vectors(frame(spark, VECTORS, list(enumerate(vectors.tolist()))), **settings)
+    rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(rows, **settings)
     return {row.vec_id: (row.component_id, row.n_links) for row in found.collect()}
 
 

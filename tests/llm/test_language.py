@@ -54,7 +54,8 @@ def test_posteriors_equal_those_of_naive_bayes_without_hashing(spark, model, exa
 def test_the_whole_text_counts_and_its_neighbours_do_not(spark, model):
     rng = random.Random(8)
     texts = [prose(rng, 60_000, "aa") + " " + prose(rng, 150_000, "cc"), *["an", "", "n"] * 9000]
-    found = identify_language(frame(spark, TEXTS, list(enumerate(texts))).coalesce(1), model).cache()
+    docs = frame(spark, TEXTS, list(enumerate(texts))).coalesce(1)
+    found = identify_language(docs, model).cache()
     assert found.where("n = 0").first().lang_pred == "cc"
     assert found.select("text", "lang_pred", F.round("score", 9)).distinct().count() == 4
 
@@ -73,7 +74,8 @@ def test_texts_without_letters_ties_and_an_empty_model(spark, model):
         *[("und", 0.0, "kept")] * 3,
     ]
     tied = fit_language_model(frame(spark, LABELLED, [("漢字", "y"), ("漢字", "x")]))
-    assert tuples(identify_language(docs.where("n = 3"), tied), "lang_pred", "score") == [("x", 0.5)]
+    guessed = identify_language(docs.where("n = 3"), tied)
+    assert tuples(guessed, "lang_pred", "score") == [("x", 0.5)]
     empty = fit_language_model(frame(spark, LABELLED, []))
     assert set(tuples(identify_language(docs, empty), "lang_pred", "score")) == {("und", 0.0)}
     assert identify_language(docs.limit(0), model).isEmpty()

@@ -79,7 +79,9 @@ def test_the_bitset_chooses_like_a_scan_of_the_open_bins(lengths, open_bins):
     assert loads == closed + sorted(still_open, reverse=True)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_documents_can_be_rebuilt_from_their_sequences(spark, name, by_word):
     rng = random.Random(12)
     texts = [None, "", "a" + " a" * 62, "a" + " a" * 63, prose(rng, 20_000)]
@@ -113,5 +115,6 @@ def test_odd_rows_and_clashing_columns(spark):
     def pieces(rows):
         return list_pieces(pack_sequences(rows.coalesce(1), tokenizer_file("word_bpe_49k.json"), 1))
 
-    assert tuples(pieces(docs), "doc_id", "length", "offset") == [(None, 2, 0), (1, 2, 2), (1, 2, 4)]
+    placed = tuples(pieces(docs), "doc_id", "length", "offset")
+    assert placed == [(None, 2, 0), (1, 2, 2), (1, 2, 4)]
     assert pieces(docs.limit(0)).isEmpty()

@@ -49,7 +49,8 @@ def test_held_out_languages_are_recognised(spark, corpus_dir, documents):
     predicted = by_document(queries.predicted_languages(spark, corpus_dir))
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in documents.index]
     assert predicted.held_out.tolist() == held_out
-    assert (predicted.lang_pred == documents.lang)[documents.lang.notna() & predicted.held_out].mean() > 0.97
+    right = predicted.lang_pred == documents.lang
+    assert right[documents.lang.notna() & predicted.held_out].mean() > 0.97
     lettered = [any(map(str.isalpha, text or "")) for text in documents.text]
     assert (predicted.lang_pred != "und").tolist() == lettered
     assert predicted.score.between(0, 1).all()
@@ -73,7 +74,8 @@ def test_only_the_planted_embeddings_are_duplicates(spark, corpus_dir):
 def test_packing_wastes_little_and_loses_no_token(spark, corpus_dir, documents):
     pieces = by_document(queries.packed_pieces(spark, corpus_dir))
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE))
-    whole = tokenizer.encode_batch_fast(documents.text.fillna("").tolist(), add_special_tokens=False)
+    texts = documents.text.fillna("").tolist()
+    whole = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     ids = [np.array([*each.ids, 1], "<u4") for each in whole]
     checksums = [zlib.crc32(doc[at : at + 4096]) for doc in ids for at in range(0, len(doc), 4096)]
     assert pieces.sort_values(["doc_id", "piece"]).ids_crc32.tolist() == checksums

@@ -20,7 +20,7 @@ def brute_force(queries, candidates, k):
             for other, *row in candidates
             if other != query_id
         )
-        hits += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
+        hits += [(query_id, n, other, -score) for n, (score, other) in enumerate(scored[:k], 1)]
     return sorted(hits)
 
 
@@ -31,7 +31,8 @@ def test_sparse_rows_full_of_ties_match_brute_force_in_any_blocks(spark, block_p
     for number in range(-20, 130):
         terms = list({int(rng.paretovariate(0.6)) % 1000 for _ in range(rng.randint(0, 6))})
         rows.append((number, terms, [rng.choice([-2, -1, 1, 2]) for _ in terms]))
-    found = top_k_search(frame(spark, SPARSE, rows[::3]), frame(spark, SPARSE, rows), 4, block_postings)
+    queries, candidates = frame(spark, SPARSE, rows[::3]), frame(spark, SPARSE, rows)
+    found = top_k_search(queries, candidates, 4, block_postings)
     assert tuples(found) == brute_force(rows[::3], rows, 4)
 
 

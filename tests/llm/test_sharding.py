@@ -23,7 +23,9 @@ def test_only_full_shards_overflow_and_growing_moves_little():
         ring = Ring(n_shards, math.ceil(sum(arcs.values()) / n_shards * (1 + slack)))
         return ring, ring.place(arcs)
 
-    (ring, bounded), (loose, natural), (_, grown) = filled(16, 0.01), filled(16, 99), filled(17, 0.01)
+    ring, bounded = filled(16, 0.01)
+    loose, natural = filled(16, 99)
+    _, grown = filled(17, 0.01)
     assert max(ring.loads) <= ring.capacity < max(loose.loads)
     overflowed = [arc for arc in arcs if bounded[arc] != natural[arc]]
     assert all(ring.loads[natural[arc]] + arcs[arc] > ring.capacity for arc in overflowed)
@@ -51,7 +53,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_and_no_other_is(spark):
 def test_odd_rows_and_clashing_columns(spark):
     rows = frame(spark, ROWS, [(None, None, None), (1, "a", -3), (1, "a", -3), (2, "", 10**12)])
     rows = rows.withColumns({"shard": F.lit("old"), "position": F.lit("kept")})
-    assert tuples(sharded(rows, 1), "shard", "slot", "position") == [(0, n, "kept") for n in range(4)]
+    alone = tuples(sharded(rows, 1), "shard", "slot", "position")
+    assert alone == [(0, n, "kept") for n in range(4)]
     assert sharded(rows, 16).select("shard", "slot").dropna().distinct().count() == 4
     assert sharded(rows.limit(0), 16).isEmpty()
 

@@ -54,8 +54,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_odd_urls_rules_and_columns(spark):
-    urls = [None, "", "a.org/x", "HTTP://WWW.É.ORG/Up#://b", "x://a.org", "x://a.org:80/", "x://borg/"]
-    urls.append("x://a.org/" + "y" * 200_000)
+    urls = [None, "", "a.org/x", "HTTP://WWW.É.ORG/Up#://b", "x://a.org", "x://a.org:80/"]
+    urls += ["x://borg/", "x://a.org/" + "y" * 200_000]
     pages = frame(spark, URLS, [*enumerate(urls), (0, None), (None, "x://org/")])
     pages = pages.withColumns({"host": F.lit(1), "token": F.lit(2)})
     listed = [("org/", "allow"), ("org/", "block"), ("org/", "block"), (None, "block"), ("*", None)]
@@ -69,7 +69,8 @@ def test_odd_urls_rules_and_columns(spark):
         (6, "borg", None, "allow"),
         (7, "a.org", "org/", "block"),
     ]
-    assert set(tuples(judge_urls(pages, rules.limit(0), default="block"), "verdict")) == {("block",)}
+    unruled = judge_urls(pages, rules.limit(0), default="block")
+    assert set(tuples(unruled, "verdict")) == {("block",)}
     assert judge_urls(pages.limit(0), rules).isEmpty()
     with pytest.raises(PySparkException, match="allow or block"):
         judge_urls(pages, frame(spark, RULES, [("org/", "deny")]))

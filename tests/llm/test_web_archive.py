@@ -70,8 +70,8 @@ def test_only_the_wanted_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     bad = b"not a record"
     entries = [("u:bad", 0, len(bad)), ("u:good", len(bad), len(good))]
     lines = ['!meta 0 {"format": "cdxj"}\n'] + [
-        f"key 2020 {json.dumps(dict(url=url, offset=str(at), length=str(size), filename='x.warc'))}\n"
-        for url, at, size in entries
+        f"key 2020 {json.dumps(dict(url=url, offset=str(at), length=str(n), filename='x.warc'))}\n"
+        for url, at, n in entries
     ]
     with zipfile.ZipFile(tmp_path / "foreign.wacz", "w") as package:
         package.writestr("indexes/a.cdx.gz", b"".join(gzip.compress(x.encode()) for x in lines))
