@@ -13,9 +13,9 @@ documents of each source, and a document's slot follows from its rank by arithme
 import heapq
 import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
+from itertools import accumulate, batched
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant_table
@@ -27,7 +27,7 @@ MAX_SOURCES = 10_000
 # Weights that are not whole numbers with at most this sum are rounded to so many parts.
 CYCLE_SLOTS = 100_000
 
-_TURN_FIELDS = ("number", "turn", "release", "deadline", "slot")
+_TURNS_PER_ROW = 64
 
 
 def tempered_quotas(
@@ -71,37 +71,32 @@ def schedule_sources(
     """
     if block_docs < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a schedule an epoch")
-    spark = docs.sparkSession
     shares = whole_weights(weights)
-    sources = sorted(shares, key=lambda source: (source is not None, source))
-    cycle = sum(shares.values())
-    numbered = ((source, number, shares[source]) for number, source in enumerate(sources))
-    source_table = constant_table(spark, numbered, name="string", number="long", share="long")
-    turns = [dict(zip(_TURN_FIELDS, turn)) for turn in pfair_cycle([shares[s] for s in sources])]
-    turn_schema = pa.schema(dict.fromkeys(_TURN_FIELDS, pa.int64()))
-    turn_table = spark.createDataFrame(pa.Table.from_pylist(turns, turn_schema))
-
+    source_table, slot_table = _cycle_tables(docs.sparkSession, shares)
     rows = (
         set_aside(docs, source=F.col(source_col).cast("string"), key=F.xxhash64(id_col))
         .join(F.broadcast(source_table), F.expr("source <=> name"), "left")
-        .select("input", "key", "share", F.coalesce("number", F.lit(-1)).alias("number"))
+        .select("input", "key", "share", F.coalesce("first_turn", F.lit(-1)).alias("first_turn"))
     )
     blocks = (
-        shuffled_rank(rows, ["number"], "key", seed)
+        shuffled_rank(rows, ["first_turn"], "key", seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("draw", F.expr("epoch * group_size + position"))
         .withColumn("block", F.expr(f"if(share IS NULL, NULL, draw div {block_docs})"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(turn_table), ["number", "turn"], "left")
+        .withColumn("turn", F.expr("first_turn + block % share"))
+        .join(F.broadcast(slot_table), F.expr(f"turn div {_TURNS_PER_ROW} = run"), "left")
     )
-    cycle_start = F.expr("block div share") * cycle
+    cycle = sum(shares.values())
+    slot = F.expr(f"block div share * {cycle} + slots[turn % {_TURNS_PER_ROW}]")
     return bring_back(
         blocks,
         target_weight=F.try_divide("share", F.lit(cycle)),
         epoch=F.col("epoch"),
         block=F.col("block"),
-        **{time: cycle_start + F.col(time) for time in ("release", "deadline", "slot")},
-        position=(cycle_start + F.col("slot")) * block_docs + F.col("draw") % block_docs,
+        release=F.expr(f"block * {cycle} div share"),
+        deadline=F.expr(f"((block + 1) * {cycle} + share - 1) div share"),
+        slot=slot,
+        position=slot * block_docs + F.col("draw") % block_docs,
     )
 
 
@@ -153,6 +148,20 @@ def pfair_cycle(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int, int
         heapq.heappush(waiting, window(source, block + 1))
 
 
+def _cycle_tables(
+    spark: SparkSession, shares: Mapping[str | None, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each source's share and first turn, and the slots of all turns, listed source by source."""
+    names = sorted(shares, key=lambda name: (name is not None, name))
+    sizes = [shares[name] for name in names]
+    sources = zip(names, sizes, accumulate(sizes, initial=0))
+    runs = batched((slot for *_, slot in sorted(pfair_cycle(sizes))), _TURNS_PER_ROW)
+    return (
+        constant_table(spark, sources, name="string", share="long", first_turn="long"),
+        constant_table(spark, enumerate(runs), run="long", slots="array<int>"),
+    )
+
+
 def _check_count(sources: Mapping) -> None:
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"At most {MAX_SOURCES} sources can be mixed; group them first")
