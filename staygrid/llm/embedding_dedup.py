@@ -6,7 +6,6 @@ only cell names until it is known which vectors need to meet.
 """
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -53,15 +52,15 @@ def near_duplicate_vectors(
         members.where("body IS NOT NULL")
         .groupBy("body")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("anchor", _cell_names(replace(hashing, tables=1), probing=False)[0])
     )
     matcher = Matcher(
         filed=_cell_names(hashing, probing=False),
         sought=_cell_names(hashing, probing=True),
         match=partial(_match, hashing=hashing, min_cosine=min_cosine),
     )
+    linked = link_items(save_step(_with_anchors(distinct, matcher.filed)), matcher, block_weight)
     by_vector = (
-        distinct.join(link_items(distinct, matcher, block_weight), "id", "left")
+        distinct.join(linked, "id", "left")
         .select(
             "body",
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
@@ -78,6 +77,15 @@ def near_duplicate_vectors(
     )
 
 
+def _with_anchors(vectors: DataFrame, cells: Column) -> DataFrame:
+    """Anchor each vector at the fullest of its cells, on which a whole group mostly agrees."""
+    filed = save_step(vectors.select("id", F.explode(cells).alias("cell")))
+    shared = filed.groupBy("cell").count().where("count > 1")
+    fullest = F.max(F.struct("count", "cell"))["cell"].alias("anchor")
+    anchors = join_spread(filed, shared, "cell", "id").groupBy("id").agg(fullest)
+    return vectors.join(anchors, "id", "left").withColumn("anchor", F.coalesce("anchor", "id"))
+
+
 def _cell_names(hashing: LatticeHash, probing: bool) -> Column:
     @F.arrow_udf("array<long>")
     def names(bodies: pa.Array) -> pa.Array:

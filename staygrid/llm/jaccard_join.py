@@ -3,8 +3,8 @@
 1. Exact copies are reduced to one text.
 2. `shingle_order` sorts each text's shingles from rare to common. Most texts have so many shingles
    of their own that they drop out here.
-3. Two similar sets must share one of their first few, and so rarest, shingles. `links` uses these to
-   bring candidates into the same task.
+3. Two similar sets must share one of their first few, and so rarest, shingles. `links` uses these
+   to bring candidates into the same task.
 4. There `set_trie` stores a block's sets in a prefix tree and walks it with all their candidates.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staygrid.llm.arrays import from_lists
 from staygrid.llm.columns import bring_back, fingerprint, set_aside
-from staygrid.llm.links import BLOCK_WEIGHT, Matcher, link_items
+from staygrid.llm.links import BLOCK_WEIGHT, Matcher, group_items, link_items
 from staygrid.llm.set_trie import SetTrie
 from staygrid.llm.shingle_order import count_blocks, ordered_sets
 from staygrid.operators.skew import join_spread
@@ -35,6 +35,7 @@ def jaccard_join(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
     block_weight: int = BLOCK_WEIGHT,
@@ -46,6 +47,9 @@ def jaccard_join(
     documents link if 100 * intersection >= percent * union. `n_links` counts the documents linked
     directly, and `component_id` is the smallest id reachable by links, the document's own included.
 
+    Counting links means comparing all pairs within a group of near copies. Without `count_links`
+    that column is left out, and the same components take time in proportion to such a group.
+
     A null or wordless text has an empty set and links with nothing. Rows without an id are ignored,
     as are other columns. Rows that share an id are one document; if their texts differ, the one
     with the greatest SHA-256 stands.
@@ -73,19 +77,17 @@ def jaccard_join(
     least_overlap = F.expr(f"({percent} * n_shingles + 99) div 100")
     prefix = F.slice("body", 1, (F.array_size("body") - least_overlap + 1).cast("int"))
     matcher = Matcher(prefix, prefix, partial(_match, percent=percent))
-    linked = link_items(sets.where("size(body) > 0").drop("content"), matcher, block_weight)
+    find = link_items if count_links else group_items
+    linked = find(sets.where("size(body) > 0").drop("content"), matcher, block_weight)
 
-    by_content = sets.join(linked, "id", "left").select(
-        "content",
-        "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-    )
-    return join_spread(members, by_content, "content", "id").select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        F.expr("if(n_shingles > 0, component_id, id)").alias("component_id"),
-        F.expr("if(n_shingles > 0, n_links, 0)").alias("n_links"),
+    by_content = sets.drop("body", "anchor").join(linked, "id", "left")
+    results = {"component_id": "if(n_shingles > 0, nvl(component_id, first_id), id)"}
+    if count_links:
+        results["n_links"] = "if(n_shingles > 0, nvl(n_links, 0) + copies - 1, 0)"
+    return (
+        join_spread(members, by_content.withColumnRenamed("id", "first_id"), "content", "id")
+        .withColumns({name: F.expr(value) for name, value in results.items()})
+        .select(F.col("id").alias(id_col), "n_shingles", *results)
     )
 
 
@@ -133,6 +135,8 @@ def _distinct_texts(rows: DataFrame, members: DataFrame, n_blocks: int) -> DataF
     )
 
 
-def _match(residents: pa.Table, seekers: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def _match(
+    residents: pa.Table, seekers: pa.Table, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
     trie = SetTrie(*from_lists(residents["body"]), residents["n_shingles"].to_numpy())
     return trie.matches(*from_lists(seekers["body"]), seekers["n_shingles"].to_numpy(), percent)

@@ -5,6 +5,10 @@ visits only those other blocks in which it has a candidate, once each, however m
 A block with many visitors is copied into several tiles. Each tile is matched in one task, which
 returns a link count and a spanning forest rather than the pairs. So even a huge group of near
 copies is neither gathered in one task nor written out pair by pair.
+
+`items` is a saved table with a distinct `id`, the number of `copies` that the item stands for, an
+array `body`, and an `anchor` that similar items tend to share. Anchors and `block_weight` affect
+only the cost. Items take turns, and of each pair the one whose turn comes first is the seeker.
 """
 
 from collections.abc import Callable, Iterable
@@ -24,6 +28,9 @@ ITEM_WEIGHT = 256
 BLOCK_WEIGHT = 1 << 18
 VISITING_BLOCKS_PER_TILE = 4
 
+# Where no anchor fills more blocks than this, judging all pairs is cheaper than a second pass.
+FEW_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -42,84 +49,127 @@ class Matcher:
 def link_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """One row (id, n_links, component_id) for each item that links with another.
 
-    `items` is a saved table with a distinct `id`, the number of `copies` that the item stands for,
-    an array `body`, and an `anchor` that similar items tend to share. Anchors and `block_weight`
-    affect only the cost. Each pair is judged once, with the item whose turn comes first as the
-    seeker. A link counts once for each copy of its other end.
+    Every candidate pair is judged, once. A link counts once for each copy of its other end.
     """
-    homed = _with_homes(items, block_weight)
-    visits = save_step(_visits(homed, matcher))
-    found = save_step(
-        _tiles(homed, visits, block_weight * VISITING_BLOCKS_PER_TILE)
-        .groupBy("block", "tile")
-        .applyInArrow(_summariser(matcher.match), "id long, parent long, n_links long")
-    )
-    components = connected_components(found.where("parent < id").select("id", "parent"))
+    homed, _ = _with_homes(items, block_weight)
+    found = _meet(homed, _visits(homed, matcher), matcher, block_weight)
     return (
         found.groupBy("id")
         .agg(F.sum("n_links").alias("n_links"))
-        .join(components, "id", "left")
+        .join(_components(found), "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
     )
 
 
-def _turn() -> Column:
-    """An even order of the items without ties, since this hash is one-to-one on 64-bit ids."""
-    return F.xxhash64("id")
-
+def group_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
+    """The components of `link_items`, as (id, component_id) for all but their smallest items.
 
-def _with_homes(items: DataFrame, block_weight: int) -> DataFrame:
-    """Add `weight` and `home`. An anchor too heavy for one block fills several, in turn order."""
-    items = items.withColumn("weight", F.array_size("body") + ITEM_WEIGHT)
-    n_blocks = (items.agg(F.sum("weight")).first()[0] or 0) // block_weight + 1
-    crowded = (
-        items.groupBy("anchor")
-        .agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
-        .where("parts > 1")
+    A large group of near copies costs no more than its size here. First each item visits only one
+    block per key, which is enough to connect most of such a group. Then whole components take
+    turns, the small ones first, so that no two items already connected are sent to each other. This
+    needs a matcher that finds a pair whichever of the two seeks.
+    """
+    homed, most_blocks = _with_homes(items, block_weight)
+    if most_blocks <= FEW_BLOCKS:
+        return _components(_meet(homed, _visits(homed, matcher), matcher, block_weight))
+
+    sampled = _meet(homed, _visits(homed, matcher, one_per_key=True), matcher, block_weight)
+    so_far = _components(sampled)
+    sizes = so_far.groupBy("component_id").agg(F.count("*").alias("n_others"))
+    members = so_far.unionByName(sizes.selectExpr("component_id AS id", "component_id"))
+    magnitude = F.floor(F.log2(F.zeroifnull("n_others") + 1))
+    name = F.shiftrightunsigned(F.xxhash64(F.coalesce("component_id", "id")), 7)
+    by_component = homed.join(
+        save_step(join_spread(members, sizes, "component_id", "id")), "id", "left"
+    ).select(*homed.drop("turn").columns, (F.shiftleft(magnitude, 57) + name).alias("turn"))
+    rest = _meet(by_component, _visits(by_component, matcher), matcher, block_weight, at_home=False)
+    known = so_far.withColumnRenamed("component_id", "parent")
+    return _components(known.unionByName(rest.drop("n_links")))
+
+
+def _with_homes(items: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
+    """Add `weight`, `turn` and `home`, and tell how many blocks the heaviest anchor fills."""
+    # On 64-bit ids this hash is one-to-one, so no two items have the same turn.
+    items = items.withColumns(
+        {"weight": F.array_size("body") + ITEM_WEIGHT, "turn": F.xxhash64("id")}
     )
-    part = F.floor((_turn() / 2.0**64 + 0.5) * F.zeroifnull("parts"))
-    home = (F.pmod(F.xxhash64("anchor"), n_blocks) + part) % n_blocks
-    parted = join_spread(items, save_step(crowded), "anchor", "id", "left")
-    return parted.withColumn("home", home).drop("anchor", "parts")
-
-
-def _visits(homed: DataFrame, matcher: Matcher) -> DataFrame:
-    """(id, weight, block) for each other block that has a later item under a key the item seeks."""
+    loads = items.groupBy("anchor").agg((F.sum("weight") / block_weight).alias("blocks"))
+    total, most = loads.agg(F.ceil(F.sum("blocks")), F.ceil(F.max("blocks"))).fillna(1).first()
+    home = F.pmod(F.xxhash64("anchor"), total)
+    if most > 1:
+        # An anchor too heavy for one block fills several, in the order of the turns.
+        crowded = save_step(loads.where("blocks > 1"))
+        items = join_spread(items, crowded, "anchor", "id", "left")
+        part = F.floor((F.col("turn") / 2.0**64 + 0.5) * F.ceil(F.zeroifnull("blocks")))
+        home = (home + part) % total
+    return items.withColumn("home", home).drop("blocks"), most
+
+
+def _visits(homed: DataFrame, matcher: Matcher, one_per_key: bool = False) -> DataFrame:
+    """(id, weight, block) for each other block that has a later item under a key that is sought.
+
+    The items of one anchor and home travel as a party. They are alike and seek much the same keys,
+    so a key has a row per party rather than per item, however large the group that shares it.
+    """
+    homed = homed.withColumn("party", F.xxhash64("anchor", "home"))
     filed = (
-        homed.select("id", F.col("home").alias("block"), F.explode(matcher.filed).alias("key"))
+        homed.select("turn", F.col("home").alias("block"), F.explode(matcher.filed).alias("key"))
         .groupBy("key", "block")
-        .agg(F.max(_turn()).alias("last_turn"))
+        .agg(F.max("turn").alias("last_turn"))
     )
-    sought = homed.select("id", "weight", "home", F.explode(matcher.sought).alias("key"))
-    return (
-        join_spread(sought, filed, "key", "id")
-        .where((F.col("block") != F.col("home")) & (_turn() < F.col("last_turn")))
+    latest = filed.groupBy("key").agg(
+        F.max_by("block", "last_turn").alias("block"), F.max("last_turn").alias("last_turn")
+    )
+    leads = (
+        homed.select("party", "turn", F.explode(matcher.sought).alias("key"))
+        .groupBy("key", "party")
+        .agg(F.min("turn").alias("turn"))
+        .join(latest, "key")
+        .where("turn < last_turn")
+    )
+    if not one_per_key:
+        leads = leads.select("key", "party", "turn").join(filed, "key").where("turn < last_turn")
+    trips = leads.groupBy("party", "block").agg(F.max("last_turn").alias("last_turn"))
+    return save_step(
+        homed.join(trips, "party")
+        .where("block != home AND turn < last_turn")
         .select("id", "weight", "block")
-        .distinct()
     )
 
 
-def _tiles(homed: DataFrame, visits: DataFrame, visiting_weight: int) -> DataFrame:
-    """All residents of a block with a share of its visitors. In tile 0 the residents seek too."""
-    sizes = save_step(
-        visits.groupBy("block")
-        .agg(F.ceil(F.sum("weight") / visiting_weight).alias("n_tiles"))
-        .where("n_tiles > 1")
-    )
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
+def _meet(
+    homed: DataFrame, visits: DataFrame, matcher: Matcher, block_weight: int, at_home: bool = True
+) -> DataFrame:
+    """(id, parent, n_links) from tiles: all residents of a block, and a share of its visitors.
+
+    With `at_home`, the residents also seek among themselves, in the block's first tile.
+    """
+    per_tile = block_weight * VISITING_BLOCKS_PER_TILE
+    sizes = visits.groupBy("block").agg(F.ceil(F.sum("weight") / per_tile).alias("tiles"))
+    sizes = save_step(sizes.where("tiles > 1") if at_home else sizes)
+    n_tiles = F.coalesce("tiles", F.lit(1))
     residents = (
         homed.withColumnRenamed("home", "block")
-        .join(sizes, "block", "left")
+        .join(sizes, "block", "left" if at_home else "inner")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .withColumns({"resident": F.lit(True), "seeker": F.col("tile") == 0})
+        .withColumns({"resident": F.lit(True), "seeker": F.lit(at_home) & (F.col("tile") == 0)})
     )
     visitors = (
         join_spread(visits.drop("weight"), sizes, "block", "id", "left")
         .join(homed.drop("home"), "id")
-        .withColumn("tile", F.pmod(_turn(), n_tiles))
+        .withColumn("tile", F.pmod(F.xxhash64("id"), n_tiles))
         .withColumns({"resident": F.lit(False), "seeker": F.lit(True)})
     )
-    return residents.unionByName(visitors).withColumn("turn", _turn()).drop("n_tiles", "weight")
+    return save_step(
+        residents.unionByName(visitors)
+        .drop("tiles", "weight", "anchor")
+        .groupBy("block", "tile")
+        .applyInArrow(_summariser(matcher.match), "id long, parent long, n_links long")
+    )
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("parent < id").select("id", "parent"))
 
 
 def _summariser(match: Callable) -> Callable[[pa.Table], pa.Table]:

@@ -41,9 +41,10 @@ class SetTrie:
     """
 
     def __init__(self, elements: np.ndarray, offsets: np.ndarray, sizes: np.ndarray):
-        # An element's bit is the place where it first occurs, so that an edge spans few words.
-        self._known, self._bit, ranks = np.unique(elements, return_index=True, return_inverse=True)
-        self._n_words = len(elements) // 64 + 1
+        self._known, firsts, ranks = np.unique(elements, return_index=True, return_inverse=True)
+        # Elements get their bits in the order of first occurrence, so that an edge spans few words.
+        self._bit = firsts.argsort().argsort()
+        self._n_words = len(self._known) // 64 + 1
         self._sizes = sizes
         self._root = self._grow(np.split(ranks, offsets[1:-1]))
 

@@ -124,7 +124,7 @@ def _order(block: pa.Table, answer: pa.Table, n_stripes: int, width: int, percen
 
 
 def _anchor(body: np.ndarray) -> int:
-    """The least hash, leaving out shingles much rarer than the median: those are a copy's edits."""
+    """The least hash of about the median count: rarer ones are edits, commoner ones boilerplate."""
     levels = body >> _HASH_BITS
-    typical = body[levels >= levels[len(levels) // 2] - 1]
+    typical = body[abs(levels - levels[len(levels) // 2]) <= 1]
     return (typical & ((1 << _HASH_BITS) - 1)).min()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staygrid.llm import set_trie
+from staygrid.llm import links, set_trie
 from staygrid.llm.arrays import offsets_of
 from staygrid.llm.components import connected_components
 from staygrid.llm.jaccard_join import jaccard_join, keep_one_per_component
@@ -95,6 +95,25 @@ def test_crowded_groups_match_brute_force_across_many_blocks_and_tiles(spark, ho
     assert tuples(jaccard_join(frame(spark, TEXTS, rows), block_weight=3000)) == brute_force(rows)
 
 
+def test_components_alone_are_the_same_with_far_fewer_visits(spark, monkeypatch):
+    rows, n_visits, meet = crowded_corpus(), [], links._meet
+
+    def counting(homed, visits, *rest, **options):
+        n_visits.append(visits.count())
+        return meet(homed, visits, *rest, **options)
+
+    monkeypatch.setattr(links, "_meet", counting)
+    found = jaccard_join(frame(spark, TEXTS, rows), count_links=False, block_weight=700)
+    assert tuples(found) == [row[:3] for row in brute_force(rows)]
+    assert len(n_visits) == 2
+
+    base = prose(random.Random(0), 300)
+    crowd = frame(spark, TEXTS, [(n, f"{base} {n}") for n in range(600)])
+    found = jaccard_join(crowd, count_links=False, block_weight=3000)
+    assert set(tuples(found, "component_id")) == {(0,)}
+    assert sum(n_visits[2:]) <= 600
+
+
 def test_other_widths_and_thresholds(spark):
     rows = crowded_corpus()
     found = jaccard_join(frame(spark, TEXTS, rows), width=2, percent=90)
