@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.llm.components import connected_components
+from staygrid.operators.ranking import top_k
 from staygrid.operators.skew import join_spread
 from staygrid.storage.scratch import save_step
 
@@ -30,6 +31,7 @@ VISITING_BLOCKS_PER_TILE = 4
 
 # Where no anchor fills more blocks than this, judging all pairs is cheaper than a second pass.
 FEW_BLOCKS = 16
+SAMPLED_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,8 @@ def link_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEI
 def group_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """The components of `link_items`, as (id, component_id) for all but their smallest items.
 
-    A large group of near copies costs no more than its size here. First each item visits only one
-    block per key, which is enough to connect most of such a group. Then whole components take
+    A large group of near copies costs no more than its size here. First each item visits only
+    two blocks, which is enough to connect most of such a group. Then whole components take
     turns, the small ones first, so that no two items already connected are sent to each other. This
     needs a matcher that finds a pair whichever of the two seeks.
     """
@@ -73,7 +75,7 @@ def group_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WE
     if most_blocks <= FEW_BLOCKS:
         return _components(_meet(homed, _visits(homed, matcher), matcher, block_weight))
 
-    sampled = _meet(homed, _visits(homed, matcher, one_per_key=True), matcher, block_weight)
+    sampled = _meet(homed, _visits(homed, matcher, sampling=True), matcher, block_weight)
     so_far = _components(sampled)
     sizes = so_far.groupBy("component_id").agg(F.count("*").alias("n_others"))
     members = so_far.unionByName(sizes.selectExpr("component_id AS id", "component_id"))
@@ -105,11 +107,12 @@ def _with_homes(items: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
     return items.withColumn("home", home).drop("blocks"), most
 
 
-def _visits(homed: DataFrame, matcher: Matcher, one_per_key: bool = False) -> DataFrame:
+def _visits(homed: DataFrame, matcher: Matcher, sampling: bool = False) -> DataFrame:
     """(id, weight, block) for each other block that has a later item under a key that is sought.
 
     The items of one anchor and home travel as a party. They are alike and seek much the same keys,
     so a key has a row per party rather than per item, however large the group that shares it.
+    `sampling` sends a party to just the blocks that hold the last item under most of its keys.
     """
     homed = homed.withColumn("party", F.xxhash64("anchor", "home"))
     filed = (
@@ -127,9 +130,13 @@ def _visits(homed: DataFrame, matcher: Matcher, one_per_key: bool = False) -> Da
         .join(latest, "key")
         .where("turn < last_turn")
     )
-    if not one_per_key:
+    if not sampling:
         leads = leads.select("key", "party", "turn").join(filed, "key").where("turn < last_turn")
-    trips = leads.groupBy("party", "block").agg(F.max("last_turn").alias("last_turn"))
+    trips = leads.groupBy("party", "block").agg(
+        F.max("last_turn").alias("last_turn"), F.count("*").alias("n_keys")
+    )
+    if sampling:
+        trips = top_k(trips, ["party"], [F.desc("n_keys"), "block"], SAMPLED_BLOCKS)
     return save_step(
         homed.join(trips, "party")
         .where("block != home AND turn < last_turn")

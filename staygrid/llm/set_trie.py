@@ -51,7 +51,7 @@ class SetTrie:
     def matches(
         self, elements: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, percent: int
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield a stored set's number with the probes for which 100 * overlap >= percent * union."""
+        """Yield a stored set's number with the probes where 100 * overlap >= percent * union."""
         ranks, probes = positions_in(elements, self._known), owners(offsets)
         step = max(_WALK_WORDS // self._n_words, 1)
         for first in range(0, len(sizes), step):

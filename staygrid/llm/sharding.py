@@ -79,7 +79,7 @@ def assign_shards(
     id_col: str = "doc_id",
     slack: float = SLACK,
 ) -> DataFrame:
-    """Every row with its `shard`, and its `slot` there: gapless from 0, in an order hashed from ids.
+    """Every row with its `shard` and its `slot` there: gapless from 0, in a hashed order of ids.
 
     A shard's capacity is the mean of the summed `size`, times 1 + `slack`. Only what fits nowhere
     can take a shard past it, and then no further above the mean than a 64th of the capacity or the

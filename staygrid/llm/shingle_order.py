@@ -63,7 +63,7 @@ def ordered_sets(texts: DataFrame, n_blocks: int, width: int, percent: int) -> D
 
 
 def _counters(hashes: np.ndarray, n_stripes: int) -> np.ndarray:
-    """Each shingle's counter: its stripe in the high 32 bits, and its slot there in the low ones."""
+    """Each shingle's counter: its stripe in the high 32 bits, and its slot in the low ones."""
     stripes = ((hashes >> 32) * np.uint64(n_stripes)) >> 32
     return ((stripes << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
 

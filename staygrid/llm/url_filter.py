@@ -95,9 +95,8 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
         F.regexp_extract(body, r"(?s)/.*", 0).alias("path"),
     )
     ending = F.when(F.col("rule").endswith("$"), r"\z").when(F.col("path") == "", r"(?:/|\z)")
-    regex = F.concat_ws(
-        "", F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex("host", "[^/]*"), _as_regex("path", ".*"), ending
-    )
+    subdomain = F.lit(r"(?s)\A(?:[^/]*\.)?")
+    regex = F.concat_ws("", subdomain, _as_regex("host", "[^/]*"), _as_regex("path", ".*"), ending)
     closed = F.concat_ws("", "host", "path", F.when(ending.isNotNull(), "/"))
     tokens = parts.select(
         "rule",

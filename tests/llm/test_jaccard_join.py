@@ -33,7 +33,7 @@ def brute_force(rows, width=5, percent=75):
 
 
 def crowded_corpus():
-    """Groups of copies around the threshold, a long chain, and texts that are mostly one passage."""
+    """Groups of copies around the threshold, a long chain, and texts of mostly one passage."""
     rng = random.Random(5)
     base, passage, chain = prose(rng, 120), prose(rng, 60), prose(rng, 400).split()
     texts = [base] * 40 + [edited(rng, base, rng.randint(1, 3)) for _ in range(150)]
@@ -41,7 +41,8 @@ def crowded_corpus():
     texts += [f"{passage} {prose(rng, rng.randint(1, 40))}" for _ in range(80)]
     for _ in range(40):
         text = prose(rng, rng.randint(1, 80))
-        texts += [text, text.upper().replace(" ", "\t\n"), edited(rng, text, 1)][: rng.randint(1, 3)]
+        variants = [text, text.upper().replace(" ", "\t\n"), edited(rng, text, 1)]
+        texts += variants[: rng.randint(1, 3)]
     return list(zip(rng.sample(range(-500, 5000), len(texts)), texts))
 
 
@@ -108,10 +109,10 @@ def test_components_alone_are_the_same_with_far_fewer_visits(spark, monkeypatch)
     assert len(n_visits) == 2
 
     base = prose(random.Random(0), 300)
-    crowd = frame(spark, TEXTS, [(n, f"{base} {n}") for n in range(600)])
+    crowd = frame(spark, TEXTS, [(n, f"{n // 2} {base} {n % 300}") for n in range(600)])
     found = jaccard_join(crowd, count_links=False, block_weight=3000)
     assert set(tuples(found, "component_id")) == {(0,)}
-    assert sum(n_visits[2:]) <= 600
+    assert sum(n_visits[2:]) <= 600 * links.SAMPLED_BLOCKS
 
 
 def test_other_widths_and_thresholds(spark):

@@ -96,7 +96,8 @@ def test_directories_are_read_like_the_standard_library_does(monkeypatch, zip64_
     assert (b"PK\x06\x06" in buffer.getvalue()) == (zip64_from == 10)
 
     file = pa.BufferReader(buffer.getvalue())
-    assert {member.name: b"".join(member.chunks(file)) for member in read_directory(file)} == contents
+    members = read_directory(file)
+    assert {member.name: b"".join(member.chunks(file)) for member in members} == contents
     with pytest.raises(DamagedArchiveError):
         read_directory(pa.BufferReader(buffer.getvalue()[:-50]))
 
