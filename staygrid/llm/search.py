@@ -55,8 +55,8 @@ def top_k_search(
     `weights`; other columns are ignored. A query never finds the candidate with its own id. Ties go
     to the smaller id, and rows that share no term, such as those with empty or null arrays, score 0
     and are ranked like any other. Rows without an id take no part. Where an id is repeated, a pair
-    of ids counts once, with its best score. Scores are exact: weights so large that one might
-    overflow 64 bits raise an error.
+    of ids counts once, with its best score. Scores are exact; a leading one that does not fit 64
+    bits raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -112,7 +112,7 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         best = _highest(scores, k + 1)
         best = best[ids[best] != query_id][:k]
         hits.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
-    found = pa.table(list(np.concatenate(hits, axis=1)), schema=_HITS)
+    found = pa.table(list(np.concatenate(hits, axis=1).astype(np.int64)), schema=_HITS)
     once = found.group_by(["query_id", "id"], use_threads=False).aggregate([("score", "max")])
     return once.rename_columns({"score_max": "score"})
 
@@ -123,9 +123,7 @@ def _score_type(queries: pa.Table, candidates: pa.Table) -> type:
     for rows in (queries, candidates):
         weights, offsets = from_lists(rows["weights"])
         bound *= np.bincount(owners(offsets), np.square(weights, dtype=float)).max(initial=1) ** 0.5
-    if bound >= 2.0**63:
-        raise OverflowError("The weights are too large for 64-bit scores")
-    return np.int32 if bound < 2.0**30 else np.int64
+    return np.int32 if bound < 2.0**30 else np.int64 if bound < 2.0**62 else object
 
 
 def _invert(candidates: pa.Table, weight_type: type) -> dict[int, tuple]:

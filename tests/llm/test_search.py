@@ -43,7 +43,9 @@ def test_scores_beyond_double_precision_are_exact_and_overflow_is_refused(spark)
         (1, 1, 3, big * big + 1),
         (1, 2, 2, big * big),
     ]
-    huge = frame(spark, SPARSE, [(1, [0], [2**40]), (2, [0], [2**40])])
+    huge = frame(spark, SPARSE, [(1, [0], [2**40]), (2, [0], [3]), (3, [0], [2**40])])
+    fitting = huge.where("id < 3")
+    assert tuples(top_k_search(fitting, fitting, 1), "score") == [(3 * 2**40,)] * 2
     with pytest.raises(PythonException, match="too large"):
         top_k_search(huge, huge, 1).collect()
 
