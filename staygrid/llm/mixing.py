@@ -1,9 +1,9 @@
 """Interleaves sources to target weights by proportionate-fair (Pfair) scheduling.
 
-A source of weight w is a task whose block j, from 0, is released at slot floor(j / w) and due before
-slot ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. No deadline
-is ever missed, so after any t slots every source has had w * t blocks, give or take less than one
-(Baruah, Cohen, Plaxton and Varvel, 1996).
+A source of weight w is a task whose block j, from 0, is released at slot floor(j / w) and due
+before slot ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. No
+deadline is ever missed, so after any t slots every source has had w * t blocks, give or take less
+than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 
 With whole-number weights the schedule repeats after their sum. One cycle, whose length is bounded
 whatever the size of the corpus, is therefore all that is worked out in sequence. Spark ranks the
@@ -18,7 +18,7 @@ from itertools import accumulate, batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygrid.functions.constants import constant_table
+from staygrid.functions.constants import constant_table, one_of
 from staygrid.llm.columns import bring_back, set_aside
 from staygrid.operators.ranking import shuffled_rank
 
@@ -37,10 +37,13 @@ def tempered_quotas(
 
     A source's share of the corpus size is proportional to its own size raised to `exponent`, which
     holds back dominant sources, but no source is asked for more than `epochs` times what it has.
-    The null source counts as one. More than MAX_SOURCES sources raise an error.
+    The null source counts as one, None. If there are more sources than can have a weight of their
+    own, the smallest are pooled with it.
     """
-    sizes = dict(docs.groupBy(F.col(source_col).cast("string")).count().take(MAX_SOURCES + 1))
-    _check_count(sizes)
+    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
+    sizes = dict(counts.orderBy(F.desc("count"), "source").take(MAX_SOURCES - 1))
+    if len(sizes) == MAX_SOURCES - 1 and (pooled := docs.count() - sum(sizes.values())):
+        sizes[None] = sizes.get(None, 0) + pooled
     total, mass = sum(sizes.values()), math.fsum(size**exponent for size in sizes.values())
     return {
         source: min(max(round(total * size**exponent / mass), 1), epochs * size)
@@ -65,16 +68,18 @@ def schedule_sources(
     source that has run out stay empty, while the others go on in their own proportions. Equal
     deadlines go to the source that sorts first.
 
-    None is the weight key of the null source. Sources with no weight, or 0, have null in all added
-    columns but the epoch. Repeated rows and rows without an id are documents like any other. Input
-    columns named like the added ones are replaced.
+    The weight key None stands for the null source together with all sources not named. Sources with
+    no weight, or 0, have null in all added columns but the epoch. Repeated rows and rows without an
+    id are documents like any other. Input columns named like the added ones are replaced.
     """
     if block_docs < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a schedule an epoch")
     shares = whole_weights(weights)
     source_table, slot_table = _cycle_tables(docs.sparkSession, shares)
+    named = one_of("source", (name for name in weights if name is not None))
     rows = (
         set_aside(docs, source=F.col(source_col).cast("string"), key=F.xxhash64(id_col))
+        .withColumn("source", F.when(named, F.col("source")))
         .join(F.broadcast(source_table), F.expr("source <=> name"), "left")
         .select("input", "key", "share", F.coalesce("first_turn", F.lit(-1)).alias("first_turn"))
     )
@@ -116,7 +121,8 @@ def mix_sources(
 
 def whole_weights(weights: Mapping[Hashable, float]) -> dict[Hashable, int]:
     """The positive weights as the smallest whole numbers in the same proportions."""
-    _check_count(weights)
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"At most {MAX_SOURCES} sources can have a weight; pool the rest as None")
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     total = math.fsum(weights.values())
@@ -160,8 +166,3 @@ def _cycle_tables(
         constant_table(spark, sources, name="string", share="long", first_turn="long"),
         constant_table(spark, enumerate(runs), run="long", slots="array<int>"),
     )
-
-
-def _check_count(sources: Mapping) -> None:
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources can be mixed; group them first")

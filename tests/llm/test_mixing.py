@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from staygrid.llm import mixing
 from staygrid.llm.mixing import (
     mix_sources,
     pfair_cycle,
@@ -83,6 +84,14 @@ def test_quotas_hold_back_a_dominant_source(spark):
     assert tempered_quotas(docs, epochs=4) == {"a": 54, "b": 14}
 
 
+def test_sources_beyond_the_limit_are_pooled_and_not_lost(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+    docs = corpus(spark, a=4, b=4, c=2, d=1, e=1)
+    quotas = tempered_quotas(docs)
+    assert quotas == {"a": 4, "b": 4, None: 4}
+    assert tuples(mix_sources(docs, quotas, n_docs=12)) == tuples(docs)
+
+
 def test_weights_are_checked_and_a_tiny_one_is_not_lost():
     assert whole_weights({"a": 1e9, "b": 1}) == {"a": 100_000, "b": 1}
     for weight in (-1, float("nan"), float("inf")):
