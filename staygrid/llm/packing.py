@@ -106,10 +106,11 @@ def pack_sequences(
 ) -> DataFrame:
     """One row (sequence_id, token_ids, pieces) per sequence of at most `capacity` tokens.
 
-    A document is its text's ids followed by `end_id`. Only a longer one than `capacity` is cut, into
-    full pieces and a rest. `token_ids` is the sequence as little-endian unsigned 32-bit integers.
-    Each of `pieces` has its document's `id`, its number `piece`, its `start` in the document, its
-    `length`, and its `offset` in the sequence. `by_word` picks the faster `WordEncoder`.
+    A document is its text's ids followed by `end_id`. Only a longer one than `capacity` is cut,
+    into full pieces and a rest. `token_ids` is the sequence as little-endian unsigned 32-bit
+    integers. Each of `pieces` has its document's `id`, its number `piece`, its `start` in the
+    document, its `length`, and its `offset` in the sequence. `by_word` picks the faster
+    `WordEncoder`.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
     repeated, and other columns are ignored. Sequence ids are distinct but not consecutive. The
@@ -136,14 +137,14 @@ def pack_sequences(
 
 
 def list_pieces(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The manifest of packed sequences: each piece, where it lies, and the CRC-32 of its ids there."""
+    """Packed sequences as one row per piece: what it is, where it lies, and its `token_ids`."""
     ids = F.expr(f"substring(token_ids, int(offset * {ID_BYTES} + 1), int(length * {ID_BYTES}))")
     return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
         F.col("id").alias(id_col),
         "piece",
         "start",
         "length",
-        F.crc32(ids).alias("ids_crc32"),
+        ids.alias("token_ids"),
         "sequence_id",
         "offset",
     )

@@ -127,13 +127,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's group of near duplicates at a cosine of 0.95, and whether it is the one kept."""
+    """Each vector's group of near duplicates at a cosine of 0.95, and whether it is kept."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return list_pieces(training_sequences(read_table(spark, data_dir, "documents")))
+    """Where each piece of a document lies in sequences of 4,096 tokens, and a checksum of it."""
+    pieces = list_pieces(training_sequences(read_table(spark, data_dir, "documents")))
+    named = pieces.withColumnRenamed("token_ids", "ids_crc32")
+    return named.withColumn("ids_crc32", F.crc32("ids_crc32"))
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,4 @@
 import random
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -105,8 +104,8 @@ def test_documents_can_be_rebuilt_from_their_sequences(spark, name, by_word):
     ]
     assert sorted(found) == expected
     assert sequences.select("sequence_id").distinct().count() == sequences.count()
-    checksums = [(*piece[:2], zlib.crc32(np.array(piece[3], "<u4"))) for piece in expected]
-    assert tuples(list_pieces(sequences), "doc_id", "piece", "ids_crc32") == checksums
+    listed = [(*piece[:2], np.array(piece[3], "<u4").tobytes()) for piece in expected]
+    assert tuples(list_pieces(sequences), "doc_id", "piece", "token_ids") == listed
 
 
 def test_odd_rows_and_clashing_columns(spark):
