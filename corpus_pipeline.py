@@ -1,7 +1,7 @@
 """Turns raw documents into packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns they were given, extra ones included, and no rows give no rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns they were given, extra ones included, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words or without an id belong to no group and stay.
     """
-    return keep_one_per_component(docs, jaccard_join(docs))
+    return keep_one_per_component(docs, jaccard_join(docs, count_links=False))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text counts as empty."""
+    """Each piece of a document, with its tokens and place in a sequence. Null text is empty."""
     return list_pieces(training_sequences(docs))
 
 
