@@ -52,7 +52,8 @@ def current_results(revisions: DataFrame, rules: RuleBook) -> DataFrame:
     """
     result = {"lab": F.col("result")}
     usable = filter_valid(drop_conflicts(revisions, "result"), result, rules, "code")
-    newest = latest_revision(usable, [*SAMPLE, "code"], "revised", "result")
+    # One shuffle serves both remaining steps. Its rows are already one per revision.
+    newest = latest_revision(usable.repartition(*SAMPLE), [*SAMPLE, "code"], "revised", "result")
     values = filter_valid(newest, result, rules, "code")
     return values.groupBy(*SAMPLE, "variable").agg(F.max("value").alias("value"))
 
