@@ -52,7 +52,8 @@ def jaccard_join(
 
     A null or wordless text has an empty set and links with nothing. Rows without an id are ignored,
     as are other columns. Rows that share an id are one document; if their texts differ, the one
-    with the greatest SHA-256 stands.
+    with the greatest SHA-256 stands. A text of any length counts whole, and no documents give no
+    rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be at least 1, and the percentage from 1 to 100")

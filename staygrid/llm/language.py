@@ -84,7 +84,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     Only the text is looked at, and all of it. Ties go to the language that sorts first. A text that
     is null or has no letter is "und" with score 0, as is every text if the model knows no language.
-    Input columns named like the two added ones are replaced.
+    Input columns named like the two added ones are replaced. Repeated rows each get the same
+    answer, and no documents give no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     shared = docs.sparkSession.sparkContext.broadcast((model.log_prior, model.log_likelihood))

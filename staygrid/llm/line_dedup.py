@@ -32,7 +32,8 @@ def drop_boilerplate(
 
     Each row is a page, repeated rows too. A null text counts as a page, stays null and has no
     lines; an empty text is one blank line; a text that loses all its lines becomes empty. Rows
-    without a site are left as they are. Input columns named like the two counts are replaced.
+    without a site are left as they are. Input columns named like the two counts are replaced. A
+    text of any length is cleaned whole, and no pages give no rows.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")

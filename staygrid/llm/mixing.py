@@ -70,7 +70,8 @@ def schedule_sources(
 
     The weight key None stands for the null source together with all sources not named. Sources with
     no weight, or 0, have null in all added columns but the epoch. Repeated rows and rows without an
-    id are documents like any other. Input columns named like the added ones are replaced.
+    id are documents like any other. Input columns named like the added ones are replaced. A
+    document counts as one whatever its text, and no documents give no rows.
     """
     if block_docs < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a schedule an epoch")

@@ -115,7 +115,7 @@ def pack_sequences(
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
     repeated, and other columns are ignored. Sequence ids are distinct but not consecutive. The
     packing follows the partitions and their row order, so save a shuffled input first if the result
-    is to be repeatable.
+    is to be repeatable. No documents give no sequences.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token and at least one open bin")

@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that over 5%, and at least 3, of its source's ones hold."""
+    """Each document without the lines that over 5%, and at least 3, of its source's hold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate(docs, site_col="source")
 

@@ -56,7 +56,7 @@ def top_k_search(
     to the smaller id, and rows that share no term, such as those with empty or null arrays, score 0
     and are ranked like any other. Rows without an id take no part. Where an id is repeated, a pair
     of ids counts once, with its best score. Scores are exact; a leading one that does not fit 64
-    bits raises an error.
+    bits raises an error. If either frame is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

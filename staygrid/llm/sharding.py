@@ -88,7 +88,7 @@ def assign_shards(
 
     A null key or id is a value like any other, a null or negative size counts as 0, and repeated
     rows each get a slot. Input columns named shard or slot are replaced. `rows` is read a few
-    times.
+    times. A single row above the capacity is placed like any misfit, and no rows give no rows.
     """
     if not 1 <= n_shards <= MAX_SHARDS or slack < 0:
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, and no negative slack")

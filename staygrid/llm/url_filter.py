@@ -45,7 +45,8 @@ def judge_urls(
     The longest rule that fits wins, and among equally long ones block goes before allow. Where none
     fits, the rule is null and the verdict is `default`. A rule with a null part is ignored.
 
-    There is one row for each distinct id and URL, null ones included. Other columns are ignored.
+    There is one row for each distinct id and URL, null ones included. Other columns are ignored. A
+    URL of any length is judged whole, and no pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")

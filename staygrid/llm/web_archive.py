@@ -88,11 +88,11 @@ def write_packages(
 ) -> DataFrame:
     """Write one record per row of (page_id, url, html), and return (package, n_records).
 
-    The payload is the html in UTF-8, and empty for null. Of the pages with equal payloads of at
-    least `min_revisit_bytes`, the rows with the smallest page_id are responses and the others
-    revisit that page. A row without an id is always a response. Repeated rows are each written,
-    other columns are ignored, and no rows give no package. Characters that a URL may not hold are
-    percent-encoded.
+    The payload is the whole html in UTF-8, however long, and empty for null. Of the pages with
+    equal payloads of at least `min_revisit_bytes`, the rows with the smallest page_id are responses
+    and the others revisit that page. A row without an id is always a response. Repeated rows are
+    each written, other columns are ignored, and no rows give no package. Characters that a URL may
+    not hold are percent-encoded.
 
     Every attempt of a task writes under a new name, and only finished attempts enter the returned
     table. Read that table, not the folder, if an executor may have been lost.
