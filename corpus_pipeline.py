@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given, extra ones included, and no rows give no rows.
+Texts count whole, however long. Unless a stage says otherwise, a repeated row or one without an id
+is a document like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
