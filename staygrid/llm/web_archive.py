@@ -22,7 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -133,9 +133,7 @@ def read_index(packages: DataFrame) -> DataFrame:
             for entries in batched(_index_entries(row["package"]), 10_000):
                 yield pa.RecordBatch.from_pylist(list(entries), _ENTRIES)
 
-    # A path is a few bytes but much work, so adaptive execution must not merge these partitions.
-    tasks = packages.sparkSession.sparkContext.defaultParallelism
-    paths = packages.select("package").dropna().repartition(tasks, "package").distinct()
+    paths = _deal_out(packages.select("package").dropna(), "package").distinct()
     return paths.mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
@@ -154,14 +152,19 @@ def read_records(entries: DataFrame) -> DataFrame:
                 for spans in _nearby_spans(wanted):
                     yield pa.RecordBatch.from_pylist(list(_fetch(file, spans)), _RECORDS)
 
+    spans = entries.select("package", "position", "length")
     return (
-        entries.select("package", "position", "length")
-        .repartition("package", F.floor(F.col("position") / RANGE_BYTES))
+        _deal_out(spans, "package", F.floor(F.col("position") / RANGE_BYTES))
         .sortWithinPartitions("package", "position")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
 
 
+def _deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """These rows are small but stand for much work, so adaptive execution must not merge tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _revisits(rows: DataFrame) -> DataFrame:
     """(page_id, content, original) for the pages whose payload a page with a smaller id has."""
     pages = save_step(rows.select("content", "page_id", "url").where("page_id IS NOT NULL"))
