@@ -80,26 +80,32 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Every row with `lang_pred`, its likeliest language, and `score`, that language's posterior.
+    """Every row with `lang_pred`, its likeliest language, a `score` and a `familiarity`.
+
+    The score is the posterior among the languages learnt, so it is near 1 for almost any long text,
+    even one in a script that the model has never met. Familiarity tells such texts apart. It is the
+    share of the text's n-grams that are common in the language, over that share in the language's
+    own texts, and at most 1. An n-gram is common if its bucket is fuller than the average one.
 
     Only the text is looked at, and all of it. Ties go to the language that sorts first. A text that
-    is null or has no letter is "und" with score 0, as is every text if the model knows no language.
-    Input columns named like the two added ones are replaced. Repeated rows each get the same
-    answer, and no documents give no rows.
+    is null or has no letter is "und" with both numbers 0, as is every text if the model knows no
+    language. Input columns named like the three added ones are replaced. Repeated rows each get the
+    same answer, and no documents give no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     shared = docs.sparkSession.sparkContext.broadcast((model.log_prior, model.log_likelihood))
+    added = ["lang_pred", "score", "familiarity"]
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        alphabet = _Alphabet()
+        scorer = _Scorer(*shared.value)
         for texts in batches:
-            best, score = _likeliest(texts, alphabet, *shared.value)
-            yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+            best, *numbers = scorer.likeliest(texts)
+            yield pa.StructArray.from_arrays([names.take(best), *numbers], added)
 
     # Otherwise a filter on the prediction would be pushed below it and score each text twice.
     predicted = set_aside(docs, guess=predict.asNondeterministic()(text_col))
-    return bring_back(predicted, lang_pred=F.col("guess.lang_pred"), score=F.col("guess.score"))
+    return bring_back(predicted, **{name: F.col("guess")[name] for name in added})
 
 
 class _Alphabet:
@@ -122,20 +128,38 @@ class _Alphabet:
         return self._codes.take(points)
 
 
-def _likeliest(
-    texts: pa.Array, alphabet: _Alphabet, log_prior: np.ndarray, log_likelihood: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language number and posterior. One past the last language means undetermined."""
-    if not len(log_prior):
-        return np.zeros(len(texts), int), np.zeros(len(texts))
-    joint = np.tile(log_prior[:, None], len(texts))
-    for rows, buckets, counts in _gram_counts(texts, alphabet):
-        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-        evidence = log_likelihood.take(buckets, axis=1) * counts
-        joint[:, rows[firsts]] += np.add.reduceat(evidence, firsts, axis=1)
-    posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-    lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-    return np.where(lettered, joint.argmax(axis=0), len(log_prior)), posterior * lettered
+class _Scorer:
+    """Applies a model to one task's batches of texts."""
+
+    def __init__(self, log_prior: np.ndarray, log_likelihood: np.ndarray):
+        self._alphabet = _Alphabet()
+        self._log_prior, self._log_likelihood = log_prior, log_likelihood
+        # The model holds 0 for the buckets that no training text filled.
+        self._common = (log_likelihood > -np.log(_BUCKETS)) & (log_likelihood < 0)
+        self._usual_share = np.array(
+            [np.exp(row[common]).sum() for row, common in zip(log_likelihood, self._common)]
+        )
+
+    def likeliest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language number, posterior and familiarity. One past the last is "und"."""
+        n_languages = len(self._log_prior)
+        if not n_languages:
+            return np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
+        joint = np.tile(self._log_prior[:, None], len(texts))
+        n_common, n_grams = np.zeros_like(joint), np.zeros(len(texts))
+        for rows, buckets, counts in _gram_counts(texts, self._alphabet):
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            n_grams[rows[firsts]] += np.add.reduceat(counts, firsts)
+            for sums, weights in ((joint, self._log_likelihood), (n_common, self._common)):
+                terms = weights.take(buckets, axis=1) * counts
+                sums[:, rows[firsts]] += np.add.reduceat(terms, firsts, axis=1)
+
+        best = joint.argmax(axis=0)
+        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        expected = np.maximum(n_grams * self._usual_share[best], 1)
+        familiarity = np.minimum(n_common[best, np.arange(len(texts))] / expected, 1)
+        lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        return np.where(lettered, best, n_languages), posterior * lettered, familiarity * lettered
 
 
 def _gram_counts(texts: pa.Array, alphabet: _Alphabet) -> Iterator[tuple[np.ndarray, ...]]:

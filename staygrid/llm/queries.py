@@ -99,7 +99,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    marked = predicted.withColumn("held_out", held_out)
+    return marked.select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_posteriors_equal_those_of_naive_bayes_without_hashing(spark, model, exa
 
     texts = ["an", "Anan!", "n", "ANE", "e", "ов an"]
     found = identify_language(frame(spark, TEXTS, list(enumerate(texts))), model)
-    for _, text, language, score in tuples(found):
+    for text, language, score in tuples(found, "text", "lang_pred", "score"):
         joints = {each: joint(text, each) for each in SYLLABLES}
         assert language == max(joints, key=joints.get)
         assert score == pytest.approx(joints[language] / sum(joints.values()), rel=1e-3)
@@ -79,3 +79,21 @@ def test_texts_without_letters_ties_and_an_empty_model(spark, model):
     empty = fit_language_model(frame(spark, LABELLED, []))
     assert set(tuples(identify_language(docs, empty), "lang_pred", "score")) == {("und", 0.0)}
     assert identify_language(docs.limit(0), model).isEmpty()
+
+
+def test_familiarity_is_the_part_of_a_text_that_reads_like_its_language(spark, model):
+    own = prose(random.Random(9), 300, "aa")
+    # Made-up words in a script that the model has not met.
+    greek = own.translate({letter: letter - ord("a") + ord("α") for letter in range(97, 123)})
+    texts = [own, f"{own} {greek}", greek, "12 34", "", None]
+    docs = frame(spark, TEXTS, list(enumerate(texts))).withColumn("Familiarity", F.lit("old"))
+    found = [value for _, value in tuples(identify_language(docs, model), "n", "familiarity")]
+    assert found == pytest.approx([1, 0.5, 0, 0, 0, 0], abs=0.02)
+
+
+def test_a_trace_of_a_script_in_training_does_not_make_it_familiar(spark):
+    rng = random.Random(10)
+    quote = prose(rng, 1, "cc")
+    model = fit_language_model(frame(spark, LABELLED, [(f"{prose(rng, 60_000)} {quote}", "aa")]))
+    found = identify_language(frame(spark, TEXTS, [(0, quote)]), model).first()
+    assert (found.lang_pred, found.score) == ("aa", 1) and found.familiarity < 0.1
