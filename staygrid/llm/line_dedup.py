@@ -22,6 +22,7 @@ def drop_boilerplate(
     text_col: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Every row, with its site's boilerplate gone from the text, plus n_lines and n_dropped_lines.
 
@@ -30,18 +31,25 @@ def drop_boilerplate(
     hash without the spaces, tabs and carriage returns around them. A page counts once however often
     it repeats a line. Blank lines always stay, and the lines that stay are unchanged.
 
-    Each row is a page, repeated rows too. A null text counts as a page, stays null and has no
-    lines; an empty text is one blank line; a text that loses all its lines becomes empty. Rows
-    without a site are left as they are. Input columns named like the two counts are replaced. A
-    text of any length is cleaned whole, and no pages give no rows.
+    Each row is a page, repeated rows too, so a page that its site holds often enough is boilerplate
+    from top to bottom. With `copies_once`, a site's pages that have the same set of lines count as
+    one, which leaves such a page whole for a later step to keep one copy of.
+
+    A null text counts as a page, stays null and has no lines; an empty text is one blank line; a
+    text that loses all its lines becomes empty. Rows without a site are left as they are. Input
+    columns named like the two counts are replaced. A text of any length is cleaned whole, and no
+    pages give no rows.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")
     rows = set_aside(pages, site=F.col(site_col))
     text = F.col("input")[text_col]
     lines = F.split(text, "\n")
-    split_pages = rows.select("site", lines.alias("lines"))
-    boilerplate = save_step(_boilerplate(split_pages, ratio, min_pages))
+    hashes = F.array_except(F.transform(lines, _line_hash), F.array(_line_hash(F.lit(""))))
+    hashed = rows.where("site IS NOT NULL").select("site", hashes.alias("hashes"))
+    if copies_once:
+        hashed = save_step(hashed.withColumn("hashes", F.sort_array("hashes")).distinct())
+    boilerplate = save_step(_boilerplate(hashed, ratio, min_pages))
 
     # With the partition in it, the salt spreads even exact copies of one page.
     spread_by = F.struct(F.spark_partition_id(), text)
@@ -59,10 +67,8 @@ def drop_boilerplate(
 
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """For each site with any, the sorted `hashes` and the `steps` of a binary search in them."""
-    pages = pages.where("site IS NOT NULL")
-    distinct = F.array_except(F.transform("lines", _line_hash), F.array(_line_hash(F.lit(""))))
     repeated = (
-        pages.select("site", F.explode(distinct).alias("hash"))
+        pages.select("site", F.explode("hashes").alias("hash"))
         .groupBy("site", "hash")
         .agg(F.count("*").alias("n_holding"))
         .where(F.col("n_holding") >= min_pages)

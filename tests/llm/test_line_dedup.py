@@ -57,3 +57,15 @@ def test_odd_rows_and_clashing_columns(spark):
         (4, "alone", "x", "kept", 7, 1, 0),
     ]
     assert drop_boilerplate(pages.limit(0), "site").isEmpty()
+
+
+def test_copies_counted_once_keep_their_text_and_lose_only_the_menu(spark, hot_keys):
+    copies = [(n, "site", "menu\nstory" if n % 2 else "story\r\n\nmenu") for n in range(100)]
+    others = [(100 + n, "site", f"menu\npage {n}") for n in range(3)]
+    odd = [(200, "site", None), (201, "site", ""), (202, None, "menu")]
+    pages = frame(spark, PAGES, copies + others + odd)
+    texts = dict(tuples(drop_boilerplate(pages, "site", copies_once=True), "id", "text"))
+    assert [texts[n] for n in range(100)] == ["story\r\n", "story"] * 50
+    assert [texts[n] for n in (100, 200, 201, 202)] == ["page 0", None, "", "menu"]
+    assert drop_boilerplate(pages, "site").where("text LIKE '%story%'").isEmpty()
+    assert drop_boilerplate(pages.limit(0), "site", copies_once=True).isEmpty()
