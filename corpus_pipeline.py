@@ -20,9 +20,12 @@ from staygrid.storage.scratch import save_step
 
 MIN_LANGUAGE_SCORE = 0.65
 
+# At least half of a text must read like the language found for it.
+MIN_FAMILIARITY = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is in doubt, and fill in missing labels.
+    """Drop the documents whose language is in doubt or was never learnt; fill in missing labels.
 
     The model is fitted on the labelled documents themselves. Texts that are null or have no letter
     always go. If no document is labelled, nothing can be learnt and only those go.
@@ -33,15 +36,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = identify_language(set_aside(docs, text=F.col("text")), model)
     confident = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return bring_back(confident, lang=F.coalesce("input.lang", "lang_pred"))
+    familiar = confident.where(F.col("familiarity") >= MIN_FAMILIARITY)
+    return bring_back(familiar, lang=F.coalesce("input.lang", "lang_pred"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and recount n_chars.
 
     A document that was nothing but boilerplate goes. One without a text or source passes unchanged.
+    Exact copies count as one page, so however many there are, the next stage has one to keep.
     """
-    cleaned = drop_boilerplate(set_aside(docs, site=F.col("source"), text=F.col("text")), "site")
+    pages = set_aside(docs, site=F.col("source"), text=F.col("text"))
+    cleaned = drop_boilerplate(pages, "site", copies_once=True)
     untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(untouched, F.col("input.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
