@@ -71,5 +71,20 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
 
 
+def test_a_text_in_a_script_that_was_never_learnt_goes(spark, texts):
+    # Made-up sentences in Greek and Chinese.
+    foreign = [(900, "η γρήγορη αλεπού πηδά πάνω από τον σκύλο"), (901, "我们今天去公园散步")]
+    docs = frame(spark, DOCUMENTS, [(0, texts[0], "aa"), (1, texts[1]), *foreign])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert tuples(kept, "doc_id", "lang") == [(0, "aa"), (1, "aa")]
+
+
+def test_one_copy_of_a_text_that_fills_a_third_of_its_source_survives(spark, texts):
+    rows = [(n, text, "aa", "site") for n, text in enumerate([*texts[:60], *[texts[60]] * 30])]
+    stripped = corpus_pipeline.strip_boilerplate(spark, frame(spark, DOCUMENTS, rows), "")
+    unique = corpus_pipeline.drop_near_duplicates(spark, save_step(stripped), "")
+    assert tuples(unique, "doc_id", "text") == list(enumerate(texts[:61]))
+
+
 def test_the_whole_run_packs_most_of_the_sample(spark, corpus_dir):
     assert 700 < corpus_pipeline.run(spark, corpus_dir).select("doc_id").distinct().count() < 930
