@@ -95,7 +95,10 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, from a model that has not seen the fifth marked `held_out`."""
+    """Each document's language, from a model that has not seen the fifth marked `held_out`.
+
+    A row without an id is predicted but not learnt from, and its `held_out` is null.
+    """
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))

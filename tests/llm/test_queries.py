@@ -8,8 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from staygrid.llm import queries
-from tests.llm.support import tokenizer_file
-from tests.support import assert_matches_definition, tuples
+from tests.llm.support import DOCUMENTS, tokenizer_file
+from tests.support import assert_matches_definition, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,14 @@ def test_held_out_languages_are_recognised(spark, corpus_dir, documents):
     assert predicted.score.between(0, 1).all()
 
 
+def test_a_document_without_an_id_is_predicted_but_not_learnt_from(spark, tmp_path):
+    docs = frame(spark, DOCUMENTS, [(1, "the thing", "aa"), (None, "ein zug", "bb")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    predicted = queries.predicted_languages(spark, str(tmp_path))
+    found = tuples(predicted, "doc_id", "held_out", "lang_pred")
+    assert found == [(None, None, "aa"), (1, False, "aa")]
+
+
 def test_shards_hold_near_equal_bytes(spark, corpus_dir, documents):
     shards = by_document(queries.document_shards(spark, corpus_dir))
     encoded = [(text or "").encode() for text in documents.text]
