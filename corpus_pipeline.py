@@ -13,7 +13,7 @@ from staygrid.llm.columns import bring_back, set_aside
 from staygrid.llm.jaccard_join import jaccard_join, keep_one_per_component
 from staygrid.llm.language import fit_language_model, identify_language
 from staygrid.llm.line_dedup import drop_boilerplate
-from staygrid.llm.mixing import mix_sources, tempered_quotas
+from staygrid.llm.mixing import mix_quotas, quota_table
 from staygrid.llm.packing import list_pieces
 from staygrid.llm.queries import read_table, training_sequences, use_small_batches
 from staygrid.storage.scratch import save_step
@@ -67,8 +67,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No document is repeated. Documents without a source form a source of their own.
     """
-    quotas = tempered_quotas(docs)
-    return mix_sources(docs, quotas, n_docs=sum(quotas.values()))
+    return mix_quotas(docs, quota_table(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 With whole-number weights the schedule repeats after their sum. One cycle, whose length is bounded
 whatever the size of the corpus, is therefore all that is worked out in sequence. Spark ranks the
 documents of each source, and a document's slot follows from its rank by arithmetic.
+
+Weights are proportions, and may be rounded to keep that cycle short. Quotas are numbers of
+documents and never are: they stay in a table, and Spark works out their whole cycle in stretches.
 """
 
 import heapq
@@ -15,12 +18,15 @@ import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant_table, one_of
 from staygrid.llm.columns import bring_back, set_aside
-from staygrid.operators.ranking import shuffled_rank
+from staygrid.llm.quota_slots import Tiers, turn_slots
+from staygrid.operators.ranking import running_totals, shuffled_rank
+from staygrid.operators.skew import join_spread
+from staygrid.storage.scratch import save_step
 
 MAX_SOURCES = 10_000
 
@@ -30,25 +36,85 @@ CYCLE_SLOTS = 100_000
 _TURNS_PER_ROW = 64
 
 
-def tempered_quotas(
+def quota_table(
     docs: DataFrame, source_col: str = "source", exponent: float = 0.5, epochs: int = 1
-) -> dict[str | None, int]:
-    """How many documents each source should give, for use as weights.
+) -> DataFrame:
+    """Every `source`, the null one included, with the `quota` of documents that it should give.
 
     A source's share of the corpus size is proportional to its own size raised to `exponent`, which
     holds back dominant sources, but no source is asked for more than `epochs` times what it has.
-    The null source counts as one, None. If there are more sources than can have a weight of their
-    own, the smallest are pooled with it.
     """
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").take(MAX_SOURCES - 1))
-    if len(sizes) == MAX_SOURCES - 1 and (pooled := docs.count() - sum(sizes.values())):
-        sizes[None] = sizes.get(None, 0) + pooled
-    total, mass = sum(sizes.values()), math.fsum(size**exponent for size in sizes.values())
-    return {
-        source: min(max(round(total * size**exponent / mass), 1), epochs * size)
-        for source, size in sizes.items()
-    }
+    sizes = save_step(docs.groupBy(F.col(source_col).cast("string").alias("source")).count())
+    # Summed over the few distinct sizes, so that the mass does not depend on the partitioning.
+    tally = sizes.groupBy("count").agg(F.count("*")).collect()
+    total = sum(size * n_sources for size, n_sources in tally)
+    mass = math.fsum(size**exponent * n_sources for size, n_sources in tally)
+    share = F.rint(total * F.pow("count", F.lit(exponent)) / mass).cast("long")
+    quota = F.least(F.greatest(share, F.lit(1)), epochs * F.col("count"))
+    return sizes.select("source", quota.alias("quota"))
+
+
+def tempered_quotas(
+    docs: DataFrame, source_col: str = "source", exponent: float = 0.5, epochs: int = 1
+) -> dict[str | None, int]:
+    """All of `quota_table` in one process, for use as weights. The null source is None."""
+    return dict(quota_table(docs, source_col, exponent, epochs).collect())
+
+
+def schedule_quotas(
+    docs: DataFrame,
+    quotas: DataFrame,
+    epochs: int = 1,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """Like `schedule_sources` with one document to a block, but to exact quotas of any size.
+
+    `quotas` has one row per `source`, with its whole-number `quota`. A row is `in_mixture` if its
+    rank within its source is below that quota; the others follow in later cycles. Equal deadlines
+    go to the source that sorts first, but sources of equal quota stay together. Sources with no
+    quota, or 0, are left out.
+    """
+    if epochs < 1:
+        raise ValueError("A schedule needs an epoch")
+    sources, tiers = _tiered(quotas)
+    named = set_aside(docs, name=_source_name(source_col), key=F.xxhash64(id_col))
+    rows = join_spread(named, sources, "name", "key").drop("name")
+    blocks = (
+        shuffled_rank(rows, ["first_turn"], "key", seed)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("block", F.expr("epoch * group_size + position"))
+        .withColumn("turn", F.expr("first_turn + block % quota * n_sources"))
+        .join(turn_slots(docs.sparkSession, tiers, CYCLE_SLOTS), "turn")
+    )
+    # The product of two counts of documents can outgrow a long.
+    cycle = f"CAST({tiers.total} AS DECIMAL(19, 0))"
+    slot = F.expr(f"block div quota * {tiers.total} + slot")
+    return bring_back(
+        blocks,
+        target_weight=F.try_divide("quota", F.lit(tiers.total)),
+        epoch=F.col("epoch"),
+        block=F.col("block"),
+        release=F.expr(f"block * {cycle} div quota"),
+        deadline=F.expr(f"((block + 1) * {cycle} + quota - 1) div quota"),
+        slot=slot,
+        position=slot,
+        in_mixture=F.expr("block < quota"),
+    )
+
+
+def mix_quotas(
+    docs: DataFrame,
+    quotas: DataFrame,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    **settings,
+) -> DataFrame:
+    """The rows that `schedule_quotas` puts in the mixture, in order and unchanged."""
+    rows = set_aside(docs, doc_id=F.col(id_col), source=F.col(source_col))
+    placed = schedule_quotas(rows, quotas, **settings).where("in_mixture")
+    return bring_back(placed.orderBy("position"))
 
 
 def schedule_sources(
@@ -167,3 +233,27 @@ def _cycle_tables(
         constant_table(spark, sources, name="string", share="long", first_turn="long"),
         constant_table(spark, enumerate(runs), run="long", slots="array<int>"),
     )
+
+
+def _tiered(quotas: DataFrame) -> tuple[DataFrame, Tiers]:
+    """Each source's name, quota and first turn, with the `n_sources` of its tier; and the tiers."""
+    wanted = quotas.select(_source_name("source").alias("name"), F.col("quota").cast("long"))
+    in_order = wanted.where("quota > 0").orderBy("quota", "name")
+    listed = save_step(in_order.withColumns({"part": F.spark_partition_id(), "row": F.lit(1)}))
+    counted = listed.groupBy("quota").agg(F.min("name").alias("name"), F.count("*").alias("n"))
+    sizes = [(row.quota, row.n) for row in sorted(counted.collect(), key=lambda row: row.name)]
+    tiers = Tiers(sizes)
+    starts = ((quota, start) for (quota, _), start in zip(sizes, tiers.first_turns))
+    start_table = constant_table(quotas.sparkSession, starts, quota="long", start="long")
+    sources = (
+        running_totals(listed, ["quota"], F.col("part"), ["name"], ["row"])
+        .join(F.broadcast(start_table), "quota")
+        .withColumn("first_turn", F.expr("start + running_row - 1"))
+        .select("name", "quota", "first_turn", F.col("total_row").alias("n_sources"))
+    )
+    return save_step(sources), tiers
+
+
+def _source_name(source_col: str) -> Column:
+    """A key to join on, which is never null and sorts as the sources do."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))

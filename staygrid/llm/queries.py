@@ -14,7 +14,7 @@ from staygrid.llm.embedding_dedup import near_duplicate_vectors
 from staygrid.llm.jaccard_join import jaccard_join
 from staygrid.llm.language import fit_language_model, identify_language
 from staygrid.llm.line_dedup import drop_boilerplate
-from staygrid.llm.mixing import schedule_sources, tempered_quotas
+from staygrid.llm.mixing import quota_table, schedule_quotas
 from staygrid.llm.packing import list_pieces, pack_sequences
 from staygrid.llm.search import quantize, top_k_search
 from staygrid.llm.sharding import assign_shards
@@ -89,9 +89,7 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     The mixture ends when every source has given its quota. Later documents are not `in_mixture`.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    quotas = tempered_quotas(docs)
-    schedule = schedule_sources(docs, quotas)
-    return schedule.withColumn("in_mixture", F.col("position") < sum(quotas.values()))
+    return schedule_quotas(docs, quota_table(docs))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,90 @@
+"""The earliest-deadline-first schedule of exact quotas, for any number of sources and documents.
+
+Sources of equal quota have the same releases and deadlines, so they form a tier and take its turns
+in rotation. Quotas that sum to n have fewer than sqrt(2 n) tiers, however many sources there are.
+
+The slots are cut into stretches, which Spark fills side by side. To learn where a stretch starts,
+the one before it is first tried as if nothing were waiting when it began. What did wait displaces
+the least urgent turns of that trial, so the result is that of a single pass over all slots.
+"""
+
+import heapq
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, batched, pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from staygrid.storage.scratch import save_step
+
+# A longer schedule gets longer stretches, not more of them.
+MAX_STRETCHES = 1024
+
+_TURNS_PER_BATCH = 50_000
+
+
+class Tiers:
+    """Each tier's (quota, number of sources). Turns are numbered from 0, tier by tier."""
+
+    def __init__(self, tiers: Sequence[tuple[int, int]]):
+        self._tiers = tiers
+        *self.first_turns, self.total = accumulate((quota * n for quota, n in tiers), initial=0)
+
+    def fill(self, slots: range, served: list[int]) -> Iterator[tuple[int, int]]:
+        """(turn, slot) for each slot that is taken. `served` counts each tier's turns so far."""
+        waiting = sorted((*self._window(tier, turn), tier) for tier, turn in enumerate(served))
+        released = []
+        for slot in slots:
+            while waiting and waiting[0][0] <= slot:
+                heapq.heappush(released, heapq.heappop(waiting)[1:])
+            if released:
+                _, tier = heapq.heappop(released)
+                yield self.first_turns[tier] + served[tier], slot
+                served[tier] += 1
+                heapq.heappush(waiting, (*self._window(tier, served[tier]), tier))
+
+    def trial(self, slots: range) -> list[int]:
+        """Each tier's turns after these slots, had all turns released before them been served."""
+        served = [-(-slots.start * quota // self.total) * n for quota, n in self._tiers]
+        for _ in self.fill(slots, served):
+            pass
+        return served
+
+    def settle(self, slots: range, before: Sequence[int], trial: Sequence[int]) -> list[int]:
+        """Each tier's true turns after these slots, from those before them and their trial."""
+        served, excess = list(trial), sum(trial) - slots.stop
+        deadlines = ((self._window(tier, turns - 1)[1], tier) for tier, turns in enumerate(trial))
+        for _, tier in sorted(deadlines, reverse=True):
+            in_last_window = (trial[tier] - 1) % self._tiers[tier][1] + 1
+            displaced = min(excess, in_last_window, trial[tier] - before[tier])
+            served[tier] -= displaced
+            excess -= displaced
+        return served
+
+    def _window(self, tier: int, turn: int) -> tuple[int, int]:
+        quota, n_sources = self._tiers[tier]
+        block = turn // n_sources
+        return block * self.total // quota, -(-(block + 1) * self.total // quota)
+
+
+def turn_slots(spark: SparkSession, tiers: Tiers, stretch_slots: int) -> DataFrame:
+    """The `slot` of every `turn`. `stretch_slots` divides the work and never changes the result."""
+    length = max(stretch_slots, -(-tiers.total // MAX_STRETCHES))
+    bounds = [0, *range(length, tiers.total, length), tiers.total]
+    stretches = [range(start, stop) for start, stop in pairwise(bounds)]
+    starts = [[0] * len(tiers.first_turns)]
+    if tried := stretches[:-1]:
+        trials = spark.sparkContext.parallelize(tried, len(tried)).map(tiers.trial).collect()
+        for slots, trial in zip(tried, trials):
+            starts.append(tiers.settle(slots, starts[-1], trial))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                turns = tiers.fill(stretches[row["stretch"]], row["served"])
+                for some in batched(turns, _TURNS_PER_BATCH):
+                    yield pa.record_batch(list(map(pa.array, zip(*some))), ["turn", "slot"])
+
+    work = {"stretch": range(len(starts)), "served": pa.array(starts, pa.list_(pa.int64()))}
+    dealt = spark.createDataFrame(pa.table(work)).repartition(len(starts))
+    return save_step(dealt.mapInArrow(fill, "turn long, slot long"))

@@ -86,5 +86,14 @@ def test_one_copy_of_a_text_that_fills_a_third_of_its_source_survives(spark, tex
     assert tuples(unique, "doc_id", "text") == list(enumerate(texts[:61]))
 
 
+def test_a_long_tail_of_small_sources_is_kept_whole(spark):
+    source = "if(id < 100000, string(id div 5), 'large') AS source"
+    docs = spark.range(100_400).selectExpr("id AS doc_id", source)
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "")
+    kept = Counter(mixed.toArrow()["source"].to_pylist())
+    assert kept.total() == 100_045
+    assert kept == {"large": 45} | {str(n): 5 for n in range(20_000)}
+
+
 def test_the_whole_run_packs_most_of_the_sample(spark, corpus_dir):
     assert 700 < corpus_pipeline.run(spark, corpus_dir).select("doc_id").distinct().count() < 930

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from staygrid.llm import mixing
 from staygrid.llm.mixing import (
+    mix_quotas,
     mix_sources,
     pfair_cycle,
+    quota_table,
+    schedule_quotas,
     schedule_sources,
     tempered_quotas,
     whole_weights,
@@ -84,12 +87,19 @@ def test_quotas_hold_back_a_dominant_source(spark):
     assert tempered_quotas(docs, epochs=4) == {"a": 54, "b": 14}
 
 
-def test_sources_beyond_the_limit_are_pooled_and_not_lost(spark, monkeypatch):
+def test_sources_beyond_the_limit_keep_their_own_quotas(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     docs = corpus(spark, a=4, b=4, c=2, d=1, e=1)
     quotas = tempered_quotas(docs)
-    assert quotas == {"a": 4, "b": 4, None: 4}
-    assert tuples(mix_sources(docs, quotas, n_docs=12)) == tuples(docs)
+    assert quotas == {"a": 3, "b": 3, "c": 2, "d": 1, "e": 1}
+    assert Counter(row.source for row in mix_quotas(docs, quota_table(docs)).collect()) == quotas
+
+
+def test_quotas_are_scheduled_like_the_same_weights(spark):
+    docs = frame(spark, DOCS, list(enumerate(["a"] * 64 + [None] * 9 + [""] * 4)))
+    quotas = quota_table(docs, epochs=2)
+    schedule = schedule_quotas(docs, quotas, epochs=2).drop("in_mixture")
+    assert tuples(schedule) == tuples(schedule_sources(docs, dict(quotas.collect()), epochs=2))
 
 
 def test_weights_are_checked_and_a_tiny_one_is_not_lost():
