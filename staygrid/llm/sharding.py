@@ -6,19 +6,19 @@ stay where they were.
 
 Filling the ring is sequential, so it is done for a fixed number of arcs rather than for single
 keys. Spark sums the load of each arc, the arcs are placed, and their shards are broadcast to the
-rows.
+rows. The few heavy keys of an arc that fits nowhere are placed on their own, apart from the rest.
 """
 
 import hashlib
 import math
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.functions.constants import one_of
+from staygrid.functions.constants import constant_table, one_of
 from staygrid.llm.columns import bring_back, set_aside
 from staygrid.operators.ranking import shuffled_rank
 
@@ -30,10 +30,10 @@ SLACK = 0.001
 # Beyond this, a shard would have too few arcs to be filled evenly.
 MAX_SHARDS = ARCS // 16
 
-# An arc that fits no shard is broken up if it holds more than this share of a shard's capacity.
+# An arc or key that fits no shard is broken up if it holds more than this share of the capacity.
 _SPLIT_SHARE = 1 / 64
 
-_PLACEMENTS = pa.schema({"arc": pa.int32(), "shard": pa.int32()})
+_PLACEMENTS = pa.schema({"arc": pa.int64(), "shard": pa.int32()})
 
 
 class Ring:
@@ -95,23 +95,31 @@ def assign_shards(
     keyed = set_aside(
         rows,
         key_arc=_arc(key),
+        key_hash=F.xxhash64(key),
         id_arc=_arc(F.col(id_col)),
         id_hash=F.xxhash64(id_col),
         size=F.greatest(size.cast("long"), F.lit(0)),
     )
-    broken_up = []
+    # A unit is what is placed whole: an arc, or a heavy key taken out of an arc that fits nowhere.
+    opened, heavy_units, broken_up = set(), {}, []
     while True:
-        # Rows that go by id take a second lap of arc numbers, apart from the groups still whole.
-        arc = F.when(one_of("key_arc", broken_up), F.col("id_arc") + ARCS)
-        on_ring = keyed.withColumn("arc", arc.otherwise(F.col("key_arc")))
+        on_ring = _on_ring(keyed, heavy_units, broken_up)
         arcs, sums = on_ring.groupBy("arc").agg(F.sum("size")).toArrow().to_pydict().values()
         loads = dict(zip(arcs, sums))
         ring = Ring(n_shards, math.ceil(sum(sums) / n_shards * (1 + slack)))
         shards = ring.place(loads)
-        bulky = [a for a in ring.misfits if a < ARCS and loads[a] > ring.capacity * _SPLIT_SHARE]
+        heavy = ring.capacity * _SPLIT_SHARE
+        bulky = [unit for unit in ring.misfits if unit // ARCS != 1 and loads[unit] > heavy]
         if not bulky:
             break
-        broken_up += bulky
+        if unopened := [unit for unit in bulky if unit < ARCS and unit not in opened]:
+            opened.update(unopened)
+            for arc, key_hash, load in _heavy_keys(keyed, unopened, heavy):
+                heavy_units[key_hash] = arc + (2 + len(heavy_units)) * ARCS
+                if load > ring.capacity:
+                    broken_up.append(heavy_units[key_hash])
+        else:
+            broken_up += bulky
 
     table = pa.table([list(shards), list(shards.values())], schema=_PLACEMENTS)
     placed = on_ring.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "arc")
@@ -127,5 +135,27 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.orderBy("shard", "slot").write.parquet(folder, partitionBy="shard")
 
 
+def _on_ring(
+    keyed: DataFrame, heavy_units: Mapping[int, int], broken_up: Sequence[int]
+) -> DataFrame:
+    """Add each row's `arc`. A broken-up key goes by id, and a broken-up arc key by key.
+
+    What is broken up takes a second lap of arc numbers, and each heavy key a later lap of its own.
+    """
+    units = constant_table(keyed.sparkSession, heavy_units.items(), key_hash="long", unit="long")
+    dealt = F.when(F.col("unit") < ARCS, _arc(F.col("key_hash"))).otherwise(F.col("id_arc"))
+    return (
+        keyed.join(F.broadcast(units), "key_hash", "left")
+        .withColumn("unit", F.coalesce("unit", "key_arc"))
+        .withColumn("arc", F.when(one_of("unit", broken_up), dealt + ARCS).otherwise(F.col("unit")))
+    )
+
+
+def _heavy_keys(keyed: DataFrame, arcs: Sequence[int], above: float) -> list[tuple[int, int, int]]:
+    """(arc, key hash, load) of each key in these arcs whose load is above the given one."""
+    keys = keyed.where(one_of("key_arc", arcs)).groupBy("key_arc", "key_hash")
+    return sorted(keys.agg(F.sum("size").alias("load")).where(F.col("load") > above).collect())
+
+
 def _arc(key: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - ARC_BITS).cast("int")

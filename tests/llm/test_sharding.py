@@ -3,9 +3,10 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from staygrid.llm.sharding import Ring, assign_shards, write_shards
+from staygrid.llm.sharding import ARC_BITS, Ring, assign_shards, write_shards
 from tests.support import frame, tuples
 
 ROWS = "doc_id long, key string, size long"
@@ -50,6 +51,22 @@ def test_a_key_with_a_third_of_the_rows_is_split_and_no_other_is(spark):
     assert tuples(sharded(frame(spark, ROWS, rows[::-1]).repartition(3), 16)) == placed
 
 
+@pytest.mark.parametrize(
+    "group_sizes, n_split", [([1500, 40, 5, 5], 1), ([600, 600, 5], 0), ([10] * 120, 0)]
+)
+def test_of_the_keys_in_one_arc_only_the_oversized_are_split(spark, group_sizes, n_split):
+    candidates = spark.range(12_000_000).selectExpr("string(id) AS key")
+    in_one_arc = candidates.where(f"shiftrightunsigned(xxhash64(key), {64 - ARC_BITS}) = 0")
+    groups = dict(zip((row.key for row in in_one_arc.collect()), group_sizes))
+    keys = [*Counter(groups).elements(), *(f"key {n}" for n in range(4000 - sum(group_sizes)))]
+    rows = frame(spark, ROWS, [(n, key, 1) for n, key in enumerate(keys)])
+    placed = tuples(sharded(rows, 4), "key", "shard")
+    homes = Counter(key for key, _ in set(placed))
+    split = [key for key, n_shards in homes.items() if n_shards > 1]
+    assert len(split) == n_split and split == list(groups)[:n_split]
+    assert len(placed) == 4000 and max(Counter(shard for _, shard in placed).values()) <= 1001
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = frame(spark, ROWS, [(None, None, None), (1, "a", -3), (1, "a", -3), (2, "", 10**12)])
     rows = rows.withColumns({"shard": F.lit("old"), "position": F.lit("kept")})
