@@ -1,5 +1,7 @@
 """A join in which no key is too common."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ def join_spread(
     spread_by: Column | str,
     how: str = "inner",
     counted: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, dealing the rows of each hot key out over many tasks.
 
     A hot key, null included, gets one salt per ROWS_PER_SALT rows, and only its rows of `table` are
     copied. `spread_by` picks a row's salt, so it should differ between the rows of a key. Beyond
     the MAX_HOT_KEYS most common keys, none holds a noticeable share of the rows. `how` must not
-    keep unmatched rows of `table`.
+    keep unmatched rows of `table`. The columns in `also` must be equal as well.
 
     Keys are counted beforehand, in `rows` or, if those are costly to compute twice, in `counted`:
     a table that they are derived from.
@@ -38,7 +41,7 @@ def join_spread(
         .take(MAX_HOT_KEYS)
     )
     if not hot:
-        return rows.join(table, key, how)
+        return rows.join(table, [key, *also], how)
 
     hot_keys = F.broadcast(constant_table(rows.sparkSession, hot, _hot="long", _salts="long"))
     n_salts = F.coalesce("_salts", F.lit(1))
@@ -49,4 +52,4 @@ def join_spread(
 
     copies = save_step(salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))))
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    return spread.join(copies, [key, *also, "_salt"], how).drop("_salt")
