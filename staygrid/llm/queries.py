@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, with its production settings.
 
 A data folder holds documents.parquet (doc_id, text, lang, source, n_chars), pages.parquet (page_id,
-url, html) and embeddings.parquet (vec_id, embedding).
+url, html), embeddings.parquet (vec_id, embedding) and benchmark.parquet (item_id, text).
 """
 
 import os
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.functions.constants import constant_table
+from staygrid.llm.decontamination import find_contamination
 from staygrid.llm.embedding_dedup import near_duplicate_vectors
 from staygrid.llm.jaccard_join import jaccard_join
 from staygrid.llm.language import fit_language_model, identify_language
@@ -140,6 +141,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.withColumn("ids_crc32", F.crc32("ids_crc32"))
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the standard vocabulary. Its folder defaults to $TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

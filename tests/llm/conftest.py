@@ -19,6 +19,7 @@ def corpus_dir(spark, tmp_path_factory):
         "documents": (DOCUMENTS, [(text, None, None, None) for text in ODD_TEXTS]),
         "pages": (PAGES, list(zip(ODD_URLS, ODD_TEXTS))),
         "embeddings": (EMBEDDINGS, [(vector,) for vector in ODD_VECTORS]),
+        "benchmark": ("item_id long, text string", list(zip(ODD_TEXTS[:-1]))),
     }
     for name, (schema, rows) in odd.items():
         added = arrow_table(schema, [(5000 + 25 * n, *row) for n, row in enumerate(rows * 2)])

@@ -29,6 +29,7 @@ def by_document(rows):
         queries.archived_pages,
         queries.texts_without_boilerplate,
         queries.similar_documents,
+        queries.contaminated_documents,
     ],
 )
 def test_queries_match_their_sql(spark, corpus_dir, query):
