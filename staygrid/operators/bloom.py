@@ -16,7 +16,8 @@ from staygrid.storage.scratch import save_step
 # 32 MiB of bits. With 25 million keys, about one in a hundred of the others gets through.
 MAX_BLOCKS = 1 << 19
 
-_WORDS = tuple(f"_bloom_word{at}" for at in range(8))
+# Each word of a block, and the bit of it that a hash picks.
+_BITS = {f"_bloom_word{at}": f"int((_bloom_hash >> {6 * at}) & 63)" for at in range(8)}
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "BloomFilter":
         """Build the filter of these rows' keys, and save it where it outlives any executor."""
-        words = (F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits()))
+        words = (F.expr(f"bit_or(1L << {bit}) AS {word}") for word, bit in _BITS.items())
         blocks = _hashed(rows, keys, MAX_BLOCKS).groupBy("_bloom_block").agg(*words)
         return cls(save_step(blocks), MAX_BLOCKS, _types(rows, keys))
 
@@ -41,12 +42,11 @@ class BloomFilter:
         """Add the column `name`: false if the row's key is certainly not one of the filter's."""
         if _types(rows, keys) != self.key_types:
             raise TypeError(f"The filter holds {self.key_types}, not {_types(rows, keys)}")
-        passes = F.isnotnull(_WORDS[0])
-        for word, bit in zip(_WORDS, _bits()):
-            passes &= F.col(word).bitwiseAND(bit) != 0
+        all_set = " & ".join(f"({word} >> {bit})" for word, bit in _BITS.items())
+        passes = F.expr(f"({all_set} & 1) <=> 1")
         probes = _hashed(rows, keys, self.n_blocks)
         probed = probes.join(F.broadcast(self.blocks), "_bloom_block", "left")
-        return probed.withColumn(name, passes).drop("_bloom_hash", "_bloom_block", *_WORDS)
+        return probed.withColumn(name, passes).drop("_bloom_hash", "_bloom_block", *_BITS)
 
     def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key may be one of the filter's."""
@@ -59,9 +59,5 @@ def _hashed(rows: DataFrame, keys: tuple[str, ...], n_blocks: int) -> DataFrame:
     return rows.withColumn("_bloom_hash", F.xxhash64(*keys)).withColumn("_bloom_block", block)
 
 
-def _bits() -> list[Column]:
-    return [F.expr(f"1L << int((_bloom_hash >> {6 * at}) & 63)") for at in range(len(_WORDS))]
-
-
 def _types(rows: DataFrame, keys: tuple[str, ...]) -> tuple[str, ...]:
     return tuple(kind for _, kind in rows.select(*keys).dtypes)
