@@ -24,8 +24,8 @@ from staygrid.storage.scratch import save_step
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# A word is a run of digits, lower-case letters and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by ASCII characters other than letters and digits.
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 # A gram is one number, its hash above its position, so that of equal hashes the first is the least.
 _POSITION_BITS = 31
@@ -90,8 +90,9 @@ def drop_contaminated(
 
 
 def _words(text_col: str) -> Column:
-    lowered = F.translate(F.coalesce(text_col, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    plain = ascii_lowercase + " " * len(SEPARATORS)
+    spaced = F.translate(F.coalesce(text_col, F.lit("")), ascii_uppercase + SEPARATORS, plain)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _winnow(texts: DataFrame, gram_words: int) -> DataFrame:
@@ -148,15 +149,16 @@ def _seeds(
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     sized = numbered.select("*", F.inline(constant_rows(sizes, k="int", length="int")))
     chosen = _winnow(sized, gram_words).where("fresh")
-    around = range(gram_words - window_words, window_words)
-    context = ", ".join(f"get(words, position + {step})" for step in around)
+    # A single slice keeps the generated loop over the windows small enough for the JVM to compile.
+    margin = window_words - gram_words
+    context = f"slice(words, greatest(position - {margin}, 0) + 1, {margin + window_words})"
     return (
         BloomFilter.of(fingerprints, "fingerprint")
         .mark(chosen, "passes", "fingerprint")
         .withColumn("leads", F.expr(f"k = {sizes[0][0]} AND nvl(start, 0) = 0"))
         .where("leads OR passes")
         .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("context", F.expr(f"if(passes, array({context}), NULL)"))
+        .withColumn("context", F.expr(f"if(passes, {context}, NULL)"))
         .select("row", "id", "n_words", "leads", "k", "fingerprint", "position", "context")
     )
 
@@ -164,6 +166,7 @@ def _seeds(
 def _extend(seeds: DataFrame, fingerprints: DataFrame, margin: int) -> DataFrame:
     """The `passage` from `start` to `stop` for each way in which a window reaches around a seed."""
     passed, place = seeds.where("context IS NOT NULL"), F.struct("row", "position")
+    words = f"slice(context, least(position, {margin}) - offset + 1, length)"
     return (
         join_spread(passed, fingerprints, "fingerprint", place, also=["k"])
         .select("row", "n_words", "position", "context", F.inline("reaches"))
@@ -172,7 +175,7 @@ def _extend(seeds: DataFrame, fingerprints: DataFrame, margin: int) -> DataFrame
             "row",
             "position - offset AS start",
             "position - offset + length AS stop",
-            f"array_join(slice(context, {margin} - offset + 1, length), ' ') AS passage",
+            f"array_join({words}, ' ') AS passage",
         )
     )
 
