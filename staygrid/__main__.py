@@ -7,6 +7,7 @@ from dataclasses import fields, replace
 
 from staygrid.catalog import all_queries
 from staygrid.config import EXTRACT_CHOICES, ExtractConfig, TaskSpec
+from staygrid.operators.sampling import SPLITS
 from staygrid.plans.extract import Extract, extract, output_store
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.session import build_session
@@ -56,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
         type=TaskSpec.named,
         help="what a model query predicts, such as shock_12h_gap6h; benchmarks take several",
     )
+    run.add_argument(
+        "--tested-split", choices=(*SPLITS, "all"), help="the stays that a transfer is measured on"
+    )
     return parser
 
 
@@ -90,6 +94,10 @@ def _query_choices(query: Callable, given: argparse.Namespace) -> dict:
         if "config" not in parameters:
             raise SystemExit(f"{given.query} takes no extraction settings")
         choices["config"] = replace(parameters["config"].default, **settings)
+    if given.tested_split:
+        if "tested_split" not in parameters:
+            raise SystemExit(f"{given.query} takes no tested split")
+        choices["tested_split"] = given.tested_split
     if given.task and "tasks" in parameters:
         choices["tasks"] = given.task
     elif given.task:

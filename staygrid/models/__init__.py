@@ -1,8 +1 @@
 """Fitting, tuning, saving and applying prediction models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with each job, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

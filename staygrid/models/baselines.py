@@ -1,39 +1,40 @@
-"""What the two kinds of baseline have in common.
+"""The two kinds of baseline, and their cross-validation.
 
-A recipe has `fit(training)`, and its class has `held_out_scores(training, candidates)`. A fitted
-model has `score(vectors)`, which replaces `features` by `score`, the probability of label 1, as
-well as `importances(n_inputs)` and `save(folder)`.
+A recipe has `fit(training, without_fold)`, which returns a `fitted.Classifier`.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.evaluation.curves import ranking_metrics
-from staygrid.models.forest import Forest, ForestModel
-from staygrid.models.logistic import Logistic, LogisticModel
+from staygrid.models.forest import Forest
+from staygrid.models.logistic import Logistic
 from staygrid.models.training import TrainingSet
-from staygrid.session import checkpoint
-from staygrid.storage.location import Location
-from staygrid.storage.tables import latest_version
+from staygrid.operators.sets import union_events
+from staygrid.session import checkpoint, run_together
 
 Recipe = Logistic | Forest
-Classifier = LogisticModel | ForestModel
 
 DEFAULT_RECIPES = {"lr": Logistic(), "rf": Forest()}
 
-
-def load_model(folder: Location) -> Classifier:
-    saved = latest_version(folder)
-    if saved is None:
-        raise FileNotFoundError(f"No model in {folder.path}; fit the baselines first")
-    return {"logistic": LogisticModel, "forest": ForestModel}[saved.record["model"]].load(saved)
+_HELD_OUT = "candidate int, fold int, stay_id long, label int, score double"
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Recipe]) -> DataFrame:
     """(candidate, fold, stay_id, label, score), each score from a fit that left the fold out."""
-    return checkpoint(candidates[0].held_out_scores(training, candidates))
+
+    def score(pair: tuple[int, int]) -> DataFrame:
+        candidate, fold = pair
+        model = candidates[candidate].fit(training, fold)
+        scores = model.score(training.rows.where(F.col("fold") == fold))
+        # Scoring at once lets go of the model before many more are fitted.
+        return checkpoint(scores.withColumn("candidate", F.lit(candidate)))
+
+    scores = run_together(training.spark, score, product(range(len(candidates)), training.folds))
+    return union_events(scores or [training.spark.createDataFrame([], _HELD_OUT)])
 
 
 def fold_summary(held_out: DataFrame, groups: Sequence[str]) -> DataFrame:

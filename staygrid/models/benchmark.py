@@ -1,7 +1,6 @@
 """Cross-validating, refitting and testing the baselines."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial
 from itertools import product
 from operator import call
@@ -14,17 +13,11 @@ from staygrid.config import TaskSpec
 from staygrid.datasets.compiled import TaskData
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import TASK_AND_MODEL
-from staygrid.models.baselines import (
-    DEFAULT_RECIPES,
-    Classifier,
-    Recipe,
-    cross_validate,
-    fold_summary,
-)
+from staygrid.models.baselines import DEFAULT_RECIPES, Recipe, cross_validate, fold_summary
 from staygrid.models.export import export_predictions
+from staygrid.models.fitted import Classifier
 from staygrid.models.saved import Models, model_names
-from staygrid.models.training import N_FOLDS, TrainingSet, held_back_stays, training_stays
-from staygrid.operators.sampling import assign_folds
+from staygrid.models.training import TrainingSet, held_back_stays, training_stays
 from staygrid.operators.sets import union_events
 from staygrid.session import checkpoint, run_together
 from staygrid.storage.tables import write_report
@@ -83,10 +76,9 @@ def run_benchmark(data: TaskData, recipes: Mapping[str, Recipe] = DEFAULT_RECIPE
     return Benchmark(results, scores)
 
 
-def scores_by_stay(data: TaskData, scores: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each task's stays with their label, split and fold, and a MODEL_prob per named model."""
+def scores_by_stay(stays: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a MODEL_prob per named model to rows with a task and stay_id."""
     columns = (F.expr(f"max(if(model = '{name}', score, NULL)) AS {name}_prob") for name in names)
-    stays = assign_folds(data.vectors().drop("features"), N_FOLDS)
     return stays.join(scores.groupBy("task", "stay_id").agg(*columns), ["task", "stay_id"], "left")
 
 
@@ -95,8 +87,7 @@ def unseen_scores(vectors: DataFrame, recipe: Recipe) -> DataFrame:
 
     Test stays have no fold; they are scored by the model refitted on all folds.
     """
-    with TrainingSet(training_stays(vectors)) as training:
-        held_out, model = _validate_and_fit(training, recipe)
+    held_out, model = _validate_and_fit(TrainingSet(training_stays(vectors)), recipe)
     tested = checkpoint(model.score(held_back_stays(vectors))).withColumn("fold", F.lit(_NO_FOLD))
     cases = union_events([held_out, tested])
     return cases.join(F.broadcast(ranking_metrics(cases, ["fold"])), "fold").selectExpr(
@@ -116,15 +107,13 @@ def _validate_and_fit(training: TrainingSet, recipe: Recipe) -> tuple[DataFrame,
 def _validate_and_save(data: TaskData, recipes: Mapping[str, Recipe]) -> tuple[DataFrame, Models]:
     spark, pairs = data.workspace.spark, list(product(data.tasks, recipes))
     vectors = [training_stays(data.vectors(task)) for task in data.tasks]
-    with ExitStack() as cached:
-        opened = map(cached.enter_context, run_together(spark, TrainingSet, vectors))
-        training = dict(zip(data.tasks, opened))
+    training = dict(zip(data.tasks, run_together(spark, TrainingSet, vectors)))
 
-        def study(pair: tuple[TaskSpec, str]) -> tuple[DataFrame, Classifier]:
-            task, name = pair
-            held_out, model = _validate_and_fit(training[task], recipes[name])
-            model.save(data.model_folder(task, name))
-            return held_out.withColumns({"task": F.lit(task.name), "model": F.lit(name)}), model
+    def study(pair: tuple[TaskSpec, str]) -> tuple[DataFrame, Classifier]:
+        task, name = pair
+        held_out, model = _validate_and_fit(training[task], recipes[name])
+        model.save(data.model_folder(task, name))
+        return held_out.withColumns({"task": F.lit(task.name), "model": F.lit(name)}), model
 
-        scores, models = zip(*run_together(spark, study, pairs))
+    scores, models = zip(*run_together(spark, study, pairs))
     return union_events(scores), dict(zip(pairs, models))

@@ -1,56 +1,27 @@
 """Class-balanced random forests, grown and applied by Spark ML."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import RandomForestClassifier
 
-from staygrid.models.logistic import LogisticModel
-from staygrid.models.training import HELD_OUT_SCHEMA, TrainingSet
-from staygrid.operators.sets import union_events
-from staygrid.session import checkpoint, run_together
-from staygrid.storage.location import Location
-from staygrid.storage.tables import Version, publish
+from staygrid.models.fitted import Classifier, ConstantModel, ForestModel
+from staygrid.models.training import TrainingSet
+
+MIN_PARTITIONS = 4
 
 # Memory for one task's split statistics. Many forests grow at once, so it is below Spark's default.
 _TASK_MEGABYTES = 64
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    trees: RandomForestClassificationModel
-
-    def score(self, vectors: DataFrame) -> DataFrame:
-        voted = self.trees.transform(vectors.withColumn("features", array_to_vector("features")))
-        score = vector_to_array("probability")[1].alias("score")
-        return voted.select(*vectors.drop("features").columns, score)
-
-    def importances(self, n_inputs: int) -> list[float]:
-        """Each input's share of the decrease in impurity."""
-        return self.trees.featureImportances.toArray().reshape(n_inputs).tolist()
-
-    def save(self, folder: Location) -> None:
-        def write(files: Location) -> dict:
-            self.trees.save(files.path)
-            return {"model": "forest"}
-
-        publish(folder, write)
-
-    @classmethod
-    def load(cls, saved: Version) -> "ForestModel":
-        return cls(RandomForestClassificationModel.load(saved.files.path))
-
-
 @dataclass(frozen=True)
 class Forest:
     """Without a `feature_share`, each branching tries the square root of the number of features.
 
     A fully grown forest has some 16 nodes per training stay and must fit in one process. So it is
     fitted on at most `max_stays` stays, drawn at random. It scores any number.
+
+    It is grown in `partitions` tasks, by default as many as the size of that sample calls for.
+    Spark ML seeds its bootstrap by partition, so the same number always grows the same forest.
     """
 
     n_trees: int = 100
@@ -61,25 +32,22 @@ class Forest:
     sample_share: float = 1.0
     seed: int = 0
     max_stays: int = 50_000
+    partitions: int | None = None
 
     def __post_init__(self):
         # Spark ML has no min_split, but a node needs the stays of two leaves to branch.
         if self.min_split > 2 * self.min_leaf:
             raise ValueError("min_split can be at most twice min_leaf")
 
-    def fit(
-        self, training: TrainingSet, without_fold: int | None = None
-    ) -> ForestModel | LogisticModel:
+    def fit(self, training: TrainingSet, without_fold: int | None = None) -> Classifier:
         """The fitted forest, or a constant if the stays do not have both labels."""
-        sample = training.sample(self.max_stays)
+        suitable = max(training.count_partitions(self.max_stays), MIN_PARTITIONS)
+        sample = training.laid_out(self.partitions or suitable, self.max_stays)
         sizes = sample.class_sizes(without_fold)
         if not sizes.all():
-            return LogisticModel.constant(sizes)
+            return ConstantModel.of(sizes)
         # Whole-number weights add up exactly in any order, so a rerun breaks ties the same way.
-        weight = F.expr(f"double(if(label = 1, {sizes[0]}, {sizes[1]}))")
-        stays = sample.rows.where(~F.col("fold").eqNullSafe(without_fold)).select(
-            "label", weight.alias("weight"), array_to_vector("features").alias("features")
-        )
+        stays = sample.weighted(sizes[::-1], without_fold)
         learner = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.n_trees,
@@ -91,18 +59,3 @@ class Forest:
             maxMemoryInMB=_TASK_MEGABYTES,
         )
         return ForestModel(learner.fit(stays))
-
-    @staticmethod
-    def held_out_scores(training: TrainingSet, candidates: Sequence["Forest"]) -> DataFrame:
-        """Each stay's score from each candidate, as grown on the other folds."""
-
-        def score(pair: tuple[int, int]) -> DataFrame:
-            candidate, fold = pair
-            model = candidates[candidate].fit(training, fold)
-            scores = model.score(training.rows.where(F.col("fold") == fold))
-            # Scoring at once lets go of the forest before many more are grown.
-            return checkpoint(scores.withColumn("candidate", F.lit(candidate)))
-
-        pairs = product(range(len(candidates)), training.folds)
-        scores = run_together(training.spark, score, pairs)
-        return union_events(scores or [training.spark.createDataFrame([], HELD_OUT_SCHEMA)])

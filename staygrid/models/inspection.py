@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from staygrid.config import TaskSpec
 from staygrid.functions.constants import constant_table
 from staygrid.layout import FEATURES
-from staygrid.models.baselines import Classifier
-from staygrid.models.logistic import LogisticModel
+from staygrid.models.fitted import Classifier, LogisticModel
 
 
 def rank_features(
@@ -31,9 +30,10 @@ def rank_features(
     return table.withColumn("place", F.row_number().over(order))
 
 
-def coefficient_table(spark: SparkSession, model: LogisticModel, task: TaskSpec) -> DataFrame:
+def coefficient_table(spark: SparkSession, model: Classifier, task: TaskSpec) -> DataFrame:
     """Each feature and bin's coefficient, and the intercept in bin -1; null without a fit."""
     inputs = [*product(FEATURES, range(task.observed)), ("intercept", -1)]
-    values = [*model.coefficients, model.intercept] if model.learned else [None] * len(inputs)
+    learned = isinstance(model, LogisticModel)
+    values = [*model.coefficients, model.intercept] if learned else [None] * len(inputs)
     rows = ((*where, value) for where, value in zip(inputs, values, strict=True))
     return constant_table(spark, rows, feature="string", bin="int", coefficient="double")

@@ -1,171 +1,143 @@
-"""Class-balanced logistic regression, for many models on the same passes over the data.
+"""Class-balanced elastic-net logistic regression, fitted by Spark ML and then checked.
 
-Each step is one Spark job that sums the loss and gradient of every unfinished model. With Spark ML,
-each fold and candidate would make its own several hundred passes; a search of 15 candidates in five
-folds takes no more passes here than its slowest fit.
+Spark ML centres and scales the features while it searches, so their units do not matter, and it
+applies the penalty to the coefficients of the features as given. But it returns its last point
+whether that is a minimum or its line search merely gave up. So one more pass measures the slopes
+there, and a fit that any single coefficient could still improve noticeably is refused.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staygrid.models.quasi_newton import Search, elastic_net_search, minimise_together
-from staygrid.models.training import (
-    HELD_OUT_SCHEMA,
-    Batches,
-    Block,
-    TrainingSet,
-    feature_values,
-    log_losses,
-    sigmoid,
-)
-from staygrid.storage.location import Location
-from staygrid.storage.tables import Version, publish
+from staygrid.models.fitted import Classifier, ConstantModel, LogisticModel
+from staygrid.models.training import TrainingSet
 
-# A fit has converged when no slope of its mean loss and penalty is steeper than this.
-GRADIENT_TOLERANCE = 5e-5
+# The share of the objective that changing one coefficient may still gain in a finished fit.
+GAIN_TOLERANCE = 1e-4
 
-# Log odds that give a probability of exactly 0 or 1.
-_CERTAIN = 1000.0
+# A loss below this counts as none, since separable stays have no finite minimum to approach.
+_NO_LOSS = 1e-3
 
+# A feature is left out if it provably cannot move the log odds by this much per deviation.
+_NO_EFFECT = 1e-4
 
-@dataclass(frozen=True)
-class LogisticModel:
-    coefficients: np.ndarray
-    intercept: float
-    # False if training had no two classes to tell apart, so that the model is a constant.
-    learned: bool = True
-
-    @classmethod
-    def constant(cls, class_sizes: np.ndarray) -> "LogisticModel":
-        """Predicts the only label that training had, or one half if it had no stays at all."""
-        return cls(np.zeros(1), _CERTAIN * float(np.sign(class_sizes[1] - class_sizes[0])), False)
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        schema = vectors.drop("features").selectExpr("*", "0D AS score").schema
-        return vectors.mapInArrow(partial(_score, self.coefficients, self.intercept), schema)
+class NotConvergedError(ArithmeticError):
+    """A fit stopped before it reached the minimum."""
 
-    def importances(self, n_inputs: int) -> list[float]:
-        """The size of each input's coefficient."""
-        return abs(np.broadcast_to(self.coefficients, n_inputs)).tolist()
 
-    def save(self, folder: Location) -> None:
-        weights = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
-        publish(folder, lambda _: {"model": "logistic", "learned": self.learned, **weights})
+class _Moments(NamedTuple):
+    """The weighted mean and deviation of each feature."""
 
-    @classmethod
-    def load(cls, saved: Version) -> "LogisticModel":
-        record = saved.record
-        return cls(np.array(record["coefficients"]), record["intercept"], record["learned"])
+    mean: np.ndarray
+    std: np.ndarray
 
 
 @dataclass(frozen=True)
 class Logistic:
     """Minimises c * weighted log loss + l1_ratio * |b| + (1 - l1_ratio) / 2 * b ** 2.
 
-    Features are not rescaled and the intercept is not penalised. A fit runs to convergence, and
-    raises an error if `max_iterations` do not get it there.
+    The intercept is not penalised. The search ends when the objective changes by less than
+    `tolerance`, or after `max_iterations`. If that is short of the minimum, an error is raised.
     """
 
     c: float = 1.0
     l1_ratio: float = 0.0
-    max_iterations: int = 10_000
-
-    def fit(self, training: TrainingSet) -> LogisticModel:
-        return fit_together(training, [(self, None)])[0]
-
-    @staticmethod
-    def held_out_scores(training: TrainingSet, candidates: Sequence["Logistic"]) -> DataFrame:
-        """Each stay's score from each candidate, as fitted on the other folds."""
-        models = fit_together(training, list(product(candidates, training.folds)))
-        keys = product(range(len(candidates)), training.folds)
-        weights = {key: (model.coefficients, model.intercept) for key, model in zip(keys, models)}
-        return training.rows.mapInArrow(partial(_score_held_out, weights), HELD_OUT_SCHEMA)
-
-    def search(self, n_inputs: int, n_stays: int) -> Search:
-        """The search for the objective divided by c * n_stays. The intercept comes last."""
-        penalties = np.append(np.full(n_inputs, 1 / (self.c * n_stays)), 0)
-        l1, l2 = self.l1_ratio * penalties, (1 - self.l1_ratio) * penalties
-        return elastic_net_search(l1, l2, self.max_iterations, GRADIENT_TOLERANCE)
-
-
-def fit_together(
-    training: TrainingSet, fits: Sequence[tuple[Logistic, int | None]]
-) -> list[LogisticModel]:
-    """One model for each pair of settings and a fold to leave out, or None for no fold."""
-    sizes = [training.class_sizes(fold) for _, fold in fits]
-    left_out = np.array([-1 if fold is None else fold for _, fold in fits])
-    searches = {
-        at: settings.search(training.n_inputs, sizes[at].sum())
-        for at, (settings, _) in enumerate(fits)
-        if sizes[at].all()
-    }
-    # The searches work on centred features. The intercept is free, so that leaves the minimum
-    # where it is, but it halves the number of passes.
-    centre = training.total(_feature_sums) / training.n_stays if searches else None
-
-    def uncentred(point: np.ndarray) -> np.ndarray:
-        return np.append(point[:-1], point[-1] - centre @ point[:-1])
-
-    def evaluate(points: dict) -> dict:
-        class_shares = np.array([0.5 / sizes[at] for at in points]).T
-        models = np.array([uncentred(point) for point in points.values()]).T
-        sums = training.total(partial(_losses, models, left_out[list(points)], class_shares))
-        sums[1:-1] -= np.outer(centre, sums[-1])
-        return {at: (column[0], column[1:]) for at, column in zip(points, sums.T)}
-
-    found = {at: uncentred(point) for at, point in minimise_together(searches, evaluate).items()}
-    models = {at: LogisticModel(point[:-1], float(point[-1])) for at, point in found.items()}
-    return [models.get(at) or LogisticModel.constant(sizes[at]) for at in range(len(fits))]
-
-
-def _feature_sums(blocks: Iterator[Block]) -> np.ndarray:
-    return sum(block.values.sum(axis=0, dtype=np.float64) for block in blocks)
-
-
-def _losses(
-    models: np.ndarray, left_out: np.ndarray, class_shares: np.ndarray, blocks: Iterator[Block]
-) -> np.ndarray:
-    """Per model, a column of its loss and gradient over the stays outside its left-out fold."""
-    sums = np.zeros((len(models) + 1, len(left_out)))
-    coefficients, intercepts = models[:-1].astype(np.float32), models[-1]
-    for block in blocks:
-        labels, log_odds = block.labels[:, None], block.values @ coefficients + intercepts
-        weights = class_shares[block.labels] * (block.folds[:, None] != left_out)
-        errors = weights * (sigmoid(log_odds) - labels)
-        sums[0] += (weights * log_losses(log_odds, labels)).sum(axis=0)
-        sums[1:-1] += (errors.T.astype(np.float32) @ block.values).T
-        sums[-1] += errors.sum(axis=0)
-    return sums
-
-
-def _probabilities(values: np.ndarray, coefficients: np.ndarray, intercept: float) -> np.ndarray:
-    # Unlike a matrix product, this sums every row alike, so equal rows get equal scores.
-    return sigmoid((values * coefficients).sum(axis=1) + intercept)
-
-
-def _score(coefficients: np.ndarray, intercept: float, batches: Batches) -> Batches:
-    for batch in batches:
-        scores = _probabilities(feature_values(batch, np.float64), coefficients, intercept)
-        yield batch.drop_columns("features").append_column("score", pa.array(scores))
-
-
-def _score_held_out(weights: dict, batches: Batches) -> Batches:
-    for batch in batches:
-        block = Block.of(batch, feature_values(batch))
-        for (candidate, fold), model in weights.items():
-            rows = np.flatnonzero(block.folds == fold)
-            yield pa.record_batch(
-                {
-                    "candidate": np.full_like(rows, candidate),
-                    "fold": block.folds[rows],
-                    "stay_id": block.ids[rows],
-                    "label": block.labels[rows],
-                    "score": _probabilities(block.values[rows], *model),
-                }
+    max_iterations: int = 1000
+    tolerance: float = 1e-6
+
+    def fit(self, training: TrainingSet, without_fold: int | None = None) -> Classifier:
+        """The model of all stays outside the fold, or a constant if they lack a label."""
+        sizes = training.class_sizes(without_fold)
+        if not sizes.all():
+            return ConstantModel.of(sizes)
+        placed = training.laid_out(training.count_partitions())
+        stays = placed.weighted(sizes.mean() / sizes, without_fold)
+        # Spark ML takes the mean of the losses, so the whole objective is divided by c * n.
+        penalty = 1 / (self.c * int(sizes.sum()))
+        l1, l2 = self.l1_ratio * penalty, (1 - self.l1_ratio) * penalty
+
+        # Scaled to unit size, a nearly constant feature would get a penalty that stalls the search.
+        moments = _moments(stays)
+        matters = moments.std * (moments.std / 2 - l1) > _NO_EFFECT * l2
+        mask = ElementwiseProduct(scalingVec=matters * 1.0, inputCol="features", outputCol="masked")
+        learner = LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=penalty,
+            elasticNetParam=self.l1_ratio,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        masked = mask.transform(stays).withColumn("features", F.col("masked"))
+        model = LogisticModel(learner.fit(masked))
+
+        gain = _remaining_gain(model, stays, moments, l1, l2)
+        if not gain <= GAIN_TOLERANCE:
+            raise NotConvergedError(
+                f"{self} stopped after {model.fitted.summary.totalIterations} iterations, where "
+                f"one coefficient could still lower the objective by {gain:.2%}"
             )
+        return model
+
+
+def _moments(stays: DataFrame) -> _Moments:
+    summary = Summarizer.metrics(*_Moments._fields).summary(F.col("features"), F.col("weight"))
+    return _Moments(*(vector.toArray() for vector in stays.agg(summary).first()[0]))
+
+
+def _remaining_gain(
+    model: LogisticModel, stays: DataFrame, moments: _Moments, l1: float, l2: float
+) -> float:
+    """The share of the objective that a Newton step on the best single coefficient would gain.
+
+    A squared slope over a curvature does not depend on the unit of its feature.
+    """
+    loss, intercept_slope, slopes = _loss_and_slopes(model, stays)
+    coefficients = model.coefficients
+    # The intercept follows each step, as if the feature were centred.
+    smooth = slopes - moments.mean * intercept_slope + l2 * coefficients
+    steepness = np.where(
+        coefficients == 0, np.maximum(abs(smooth) - l1, 0), smooth + l1 * np.sign(coefficients)
+    )
+    # A stay's p * (1 - p) exceeds neither a quarter nor its loss.
+    bend, varies = np.clip(loss, _NO_LOSS, 0.25), moments.std > 0
+    gains = steepness[varies] ** 2 / (bend * moments.std[varies] ** 2 + l2)
+    objective = loss + l1 * abs(coefficients).sum() + l2 * coefficients @ coefficients / 2
+    return gains.max(initial=intercept_slope**2 / bend) / 2 / max(objective, _NO_LOSS)
+
+
+def _loss_and_slopes(model: LogisticModel, stays: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The weighted mean log loss, and its slopes along the intercept and the coefficients."""
+    # The log odds of the label that the stay does not have.
+    against = vector_to_array("rawPrediction")[1 - F.col("label")]
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    # Summarizer needs positive weights, so the errors of each label are summed without their sign.
+    error = F.col("weight") * F.exp(against - loss) + sys.float_info.min
+    negatives, positives = sorted(
+        model.fitted.transform(stays)
+        .groupBy("label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * loss).alias("loss"),
+            F.sum(error).alias("error"),
+            Summarizer.sum(F.col("features"), error).alias("pull"),
+        )
+        .collect()
+    )
+    total = negatives.weight + positives.weight
+    return (
+        (negatives.loss + positives.loss) / total,
+        (negatives.error - positives.error) / total,
+        (negatives.pull.toArray() - positives.pull.toArray()) / total,
+    )

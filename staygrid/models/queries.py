@@ -3,7 +3,9 @@
 `config` chooses the source, the cohort and how its features are made, and `task` what is predicted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +23,22 @@ from staygrid.config import (
     TaskSpec,
 )
 from staygrid.datasets.compiled import TaskData
-from staygrid.models.baselines import DEFAULT_RECIPES, load_model
+from staygrid.models.baselines import DEFAULT_RECIPES
 from staygrid.models.benchmark import run_benchmark, scores_by_stay, unseen_scores
 from staygrid.models.export import export_predictions
+from staygrid.models.fitted import load_model
 from staygrid.models.inspection import coefficient_table, rank_features
 from staygrid.models.logistic import Logistic
+from staygrid.models.package import build_packages, load_packages, save_packages, score_packages
+from staygrid.models.pooled import TRAINING_SOURCES, pooled_study
 from staygrid.models.saved import fit_missing, load_models
-from staygrid.models.training import TrainingSet, training_stays
+from staygrid.models.training import N_FOLDS, TrainingSet, training_stays
 from staygrid.models.transfer import compile_both, cross_source_eval, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
+from staygrid.operators.sampling import assign_folds
+from staygrid.plans.extract import extract
+from staygrid.plans.panel import hourly_rows
+from staygrid.session import run_together
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
 
@@ -45,8 +54,7 @@ def _compiled(
 
 def _fit_and_score(data: TaskData, task: TaskSpec, name: str) -> DataFrame:
     vectors, folder = data.vectors(task), data.model_folder(task, name)
-    with TrainingSet(training_stays(vectors)) as training:
-        DEFAULT_RECIPES[name].fit(training).save(folder)
+    DEFAULT_RECIPES[name].fit(TrainingSet(training_stays(vectors))).save(folder)
     scores = load_model(folder).score(vectors)
     return scores.selectExpr("stay_id", "label", "split", "score AS prob")
 
@@ -72,8 +80,8 @@ def elastic_net_coefficients(
     spark: SparkSession, data_dir: str, task: TaskSpec = SHOCK_2H, config: ExtractConfig = STANDARD
 ) -> DataFrame:
     """The weights of a sparse logistic model, fitted to convergence on all of a task's stays."""
-    with TrainingSet(_compiled(spark, data_dir, [task], config).vectors(task)) as training:
-        return coefficient_table(spark, Logistic(c=0.1, l1_ratio=0.5).fit(training), task)
+    training = TrainingSet(_compiled(spark, data_dir, [task], config).vectors(task))
+    return coefficient_table(spark, Logistic(c=0.1, l1_ratio=0.5).fit(training), task)
 
 
 def cross_validated_scores(
@@ -128,7 +136,8 @@ def chosen_cohort_benchmark(
 ) -> DataFrame:
     """Benchmark one's own cohort and tasks; return each stay's scores from models blind to it."""
     data = _compiled(spark, data_dir, tasks, config)
-    return scores_by_stay(data, run_benchmark(data).scores, BASELINES)
+    stays = assign_folds(data.vectors().drop("features"), N_FOLDS)
+    return scores_by_stay(stays, run_benchmark(data).scores, BASELINES)
 
 
 def export_test_predictions(
@@ -158,11 +167,12 @@ def cross_source_scores(
     data_dir: str,
     tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
     config: ExtractConfig = STANDARD,
+    tested_split: str = "all",
 ) -> DataFrame:
-    """Apply the centre's saved baselines to the whole network, and see how much AUC they lose."""
+    """Apply the centre's saved baselines to the network, and see how much AUC they lose."""
     centre, network = compile_both(Workspace.open(spark, data_dir), tasks, config)
     fit_missing(centre)
-    return cross_source_eval(load_models(centre), centre, network)
+    return cross_source_eval(load_models(centre), centre, network, tested_split)
 
 
 def tuned_transfer_study(
@@ -171,3 +181,45 @@ def tuned_transfer_study(
     """Tune both baselines at the centre; give bootstrap intervals there and in the network."""
     centre, network = compile_both(Workspace.open(spark, data_dir), [task], config)
     return transfer_study(centre, network, task, {"lr": logistic_search(), "rf": forest_search()})
+
+
+def pooled_transfer_study(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+    trained_on: Mapping[str, Sequence[str]] = TRAINING_SOURCES,
+    tested_split: str = "test",
+) -> DataFrame:
+    """Train both baselines on the centre, the network and both, and test each on either source."""
+    compiled = compile_both(Workspace.open(spark, data_dir), tasks, config)
+    return pooled_study(compiled, trained_on, tested_split)
+
+
+def portable_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+) -> DataFrame:
+    """Package the centre's baselines, and score the network's raw tables from the packages alone.
+
+    The network works in a workspace of its own, which has nothing of the centre's.
+    """
+    home = Workspace.open(spark, data_dir)
+    shipped, site = home.output / "packages", home.output / "network_site"
+    away = Workspace.open(spark, data_dir, (site / "output").path, (site / "cache").path)
+    raw = replace(config, source="network", exit_point="raw")
+
+    def package() -> None:
+        centre = TaskData(home, tasks, replace(config, source="centre")).compile()
+        fit_missing(centre)
+        save_packages(build_packages(centre, load_models(centre)), shipped)
+
+    def label() -> DataFrame:
+        extract(away, raw, keep_output=True)
+        return TaskData(away, tasks, raw).labels()
+
+    _, labels = run_together(spark, call, [package, label])
+    scores = score_packages(load_packages(shipped), hourly_rows(away, raw), raw.source)
+    return write_table(scores_by_stay(labels, scores, BASELINES), away.output / "package_scores")

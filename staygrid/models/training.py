@@ -1,35 +1,23 @@
-"""One task's training stays, cached so that many models can share each pass over them."""
+"""One task's training stays, dealt into folds and laid out once for all the fits on them."""
 
 import math
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Sequence
 from threading import Lock
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.sampling import assign_folds
+from staygrid.operators.sampling import SPLITS, assign_folds
 from staygrid.session import checkpoint
 
 N_FOLDS = 5
-HELD_OUT_SCHEMA = "candidate long, fold long, stay_id long, label long, score double"
-
-# Spark ML seeds its bootstrap by partition, so a sample always has this many, whatever its size.
-SAMPLE_PARTITIONS = 4
 
 # Partitions are small until there are a few; then they grow, up to a limit, before they multiply.
 CELLS_PER_PARTITION = 2_000_000
 FEW_PARTITIONS = 8
-PARTITION_GROWTH = 16
-
-# The most partial sums that are added in one place.
-FAN_IN = 64
-
-Batches = Iterator[pa.RecordBatch]
+PARTITION_GROWTH = 8
 
 
 def training_stays(vectors: DataFrame) -> DataFrame:
@@ -42,42 +30,11 @@ def held_back_stays(vectors: DataFrame) -> DataFrame:
     return vectors.where("split = 'test'")
 
 
-def feature_values(batch: pa.RecordBatch, precision: type = np.float32) -> np.ndarray:
-    """The `features` of a batch as a (stay, feature) array."""
-    return batch["features"].flatten().to_numpy().astype(precision).reshape(batch.num_rows, -1)
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
-def log_losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, log_odds) - labels * log_odds
-
-
-class Block(NamedTuple):
-    """Some stays as arrays, the form in which a task works on them."""
-
-    ids: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table, values: np.ndarray) -> "Block":
-        keys = (rows[name].to_numpy().astype(np.int64) for name in ("stay_id", "label", "fold"))
-        return cls(*keys, values)
-
-
-def _pack(batches: Batches) -> Batches:
-    for batch in batches:
-        block = Block.of(batch, feature_values(batch))
-        yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
-
-
-def _unpack(packed) -> Block:
-    ids, labels, folds = (np.frombuffer(part, np.int64) for part in packed[:3])
-    return Block(ids, labels, folds, np.frombuffer(packed[3], np.float32).reshape(len(ids), -1))
+def in_split(vectors: DataFrame, split: str) -> DataFrame:
+    """The stays of one split, or of 'all'."""
+    if split not in (*SPLITS, "all"):
+        raise ValueError(f"Unknown split {split!r}; choose one of {', '.join(SPLITS)} or all")
+    return vectors if split == "all" else vectors.where(F.col("split") == split)
 
 
 class FoldedStays:
@@ -95,9 +52,15 @@ class FoldedStays:
         """The negatives and positives among all stays, or among those outside one fold."""
         return self._sizes.sum(axis=0) - (0 if without_fold is None else self._sizes[without_fold])
 
+    def weighted(self, class_weights: Sequence[float], without_fold: int | None) -> DataFrame:
+        """The (label, weight, features) that Spark ML learns from."""
+        weight = F.expr(f"if(label = 1, {class_weights[1]}D, {class_weights[0]}D)").alias("weight")
+        stays = self.rows.where(~F.col("fold").eqNullSafe(without_fold))
+        return stays.select("label", weight, array_to_vector("features").alias("features"))
+
 
 class TrainingSet(FoldedStays):
-    """Compiled vectors, dealt into folds. Use it in a `with` block, which frees what it caches."""
+    """Compiled vectors, dealt into folds."""
 
     def __init__(
         self,
@@ -109,45 +72,26 @@ class TrainingSet(FoldedStays):
         self._vectors, self._n_folds = vectors, n_folds
         super().__init__(self._in_folds(vectors), n_folds)
         self.n_inputs = vectors.select(F.size("features")).first()[0] if self.n_stays else 0
-        small = max(1, math.ceil(self.n_stays * self.n_inputs / cells_per_partition))
-        self._n_partitions = max(min(small, FEW_PARTITIONS), small // PARTITION_GROWTH)
-        self._samples: dict[int, FoldedStays] = {}
+        self._cells_per_partition = cells_per_partition
+        self._samples: dict[tuple[int, int], FoldedStays] = {}
         self._sampling = Lock()
 
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        if "_blocks" in vars(self):
-            self._blocks.unpersist()
+    def count_partitions(self, max_stays: float = math.inf) -> int:
+        """How many partitions suit a sample. It follows the data, never the size of the cluster."""
+        cells = min(max_stays, self.n_stays) * self.n_inputs
+        small = max(1, math.ceil(cells / self._cells_per_partition))
+        return max(min(small, FEW_PARTITIONS), small // PARTITION_GROWTH)
 
-    def sample(self, max_stays: int) -> FoldedStays:
-        """The first stays of the random deal, in a layout that depends on their ids alone."""
+    def laid_out(self, n_partitions: int, max_stays: float = math.inf) -> FoldedStays:
+        """All stays, or the first of the random deal, checkpointed in an order set by ids."""
+        key = n_partitions, max_stays
         with self._sampling:
-            if max_stays not in self._samples:
-                chosen = self._in_folds(self._vectors.where(F.col("deal") < max_stays))
-                laid_out = checkpoint(_by_stay(chosen, SAMPLE_PARTITIONS))
-                self._samples[max_stays] = FoldedStays(laid_out, self._n_folds)
-        return self._samples[max_stays]
-
-    def total(self, measure: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
-        """One pass over the stays: the sum of a fixed-size `measure` of each partition."""
-        parts = self._blocks.mapPartitions(lambda packed: [measure(map(_unpack, packed))])
-        depth = math.ceil(math.log(self._n_partitions, FAN_IN))
-        return parts.treeReduce(np.add, max(1, depth))
+            if key not in self._samples:
+                chosen = self._in_folds(self._vectors.where(F.zeroifnull("deal") < max_stays))
+                placed = chosen.repartition(n_partitions, "stay_id").sortWithinPartitions("stay_id")
+                self._samples[key] = FoldedStays(checkpoint(placed), self._n_folds)
+        return self._samples[key]
 
     def _in_folds(self, vectors: DataFrame) -> DataFrame:
         folded = assign_folds(vectors, self._n_folds)
         return folded.selectExpr("stay_id", "label", "nvl(fold, 0) AS fold", "features")
-
-    @cached_property
-    def _blocks(self) -> RDD:
-        # An RDD of packed arrays, as hundreds of passes would otherwise each be planned and
-        # converted from rows again, and as it can be summed in a tree.
-        schema = ", ".join(f"`{name}` binary" for name in Block._fields)
-        packed = _by_stay(self.rows, self._n_partitions).mapInArrow(_pack, schema)
-        return packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _by_stay(rows: DataFrame, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, "stay_id").sortWithinPartitions("stay_id")

@@ -12,7 +12,8 @@ from staygrid.config import TaskSpec
 from staygrid.datasets.compiled import TaskData
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.functions.constants import constant_rows
-from staygrid.models.baselines import Classifier, Recipe, cross_validate, fold_summary, load_model
+from staygrid.models.baselines import Recipe, cross_validate, fold_summary
+from staygrid.models.fitted import Classifier, load_model
 from staygrid.models.forest import Forest
 from staygrid.models.logistic import Logistic
 from staygrid.models.training import TrainingSet, held_back_stays, training_stays
@@ -85,13 +86,13 @@ def tune(data: TaskData, task: TaskSpec, search: Search) -> Tuned:
     """
 
     def run(files: Location) -> dict:
-        with TrainingSet(training_stays(data.vectors(task)), search.n_folds) as training:
-            summary = fold_summary(cross_validate(training, search.candidates), ["candidate"])
-            # Rounding keeps the order in which sums were taken from breaking a tie.
-            found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
-            aucs = [found.get(at) for at in range(len(search.candidates))]
-            best = max(range(len(aucs)), key=lambda at: -1 if aucs[at] is None else aucs[at])
-            search.candidates[best].fit(training).save(files)
+        training = TrainingSet(training_stays(data.vectors(task)), search.n_folds)
+        summary = fold_summary(cross_validate(training, search.candidates), ["candidate"])
+        # Rounding keeps the order in which sums were taken from breaking a tie.
+        found = dict(summary.select("candidate", F.round("cv_auc_mean", 12)).collect())
+        aucs = [found.get(at) for at in range(len(search.candidates))]
+        best = max(range(len(aucs)), key=lambda at: -1 if aucs[at] is None else aucs[at])
+        search.candidates[best].fit(training).save(files)
         return {"cv_aucs": aucs, "best": best, "saw_both_classes": all(training.class_sizes())}
 
     folder = data.model_folder(task, f"search-{settings_key(asdict(search))}")

@@ -29,10 +29,10 @@ def count_buckets(stays: DataFrame) -> int:
     return min(max(small, n_stays // FULL_BUCKET_STAYS), _MOST_BUCKETS_SPARK_ALLOWS)
 
 
-def gather_cells(
-    binned: DataFrame, stays: DataFrame, variables: Sequence[str], buckets: int | None = None
+def cells_by_slot(
+    binned: DataFrame, variables: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
-    """Add `cells` to each stay: per variable, its (bin, mean, n) in bin order, or null."""
+    """(stay_id, cells): a map from the position of each measured variable to its (bin, mean, n)."""
     slots = constant_table(binned.sparkSession, enumerate(variables), slot="int", variable="string")
     # A stay's cells are sorted once, and then cut wherever the variable changes.
     starts = "filter(sequence(0, size(cells) - 1), i -> i = 0 OR cells[i].slot > cells[i - 1].slot)"
@@ -40,13 +40,22 @@ def gather_cells(
     by_slot = f"map_from_entries(transform(starts, (start, k) -> (cells[start].slot, {piece})))"
     cells = binned.join(F.broadcast(slots), "variable")
     if buckets:
-        cells, stays = (rows.repartition(buckets, "stay_id") for rows in (cells, stays))
-    gathered = (
+        cells = cells.repartition(buckets, "stay_id")
+    return (
         cells.groupBy("stay_id")
         .agg(F.expr("sort_array(collect_list(struct(slot, bin, mean, n))) AS cells"))
         .withColumn("starts", F.expr(starts))
         .selectExpr("stay_id", f"{by_slot} AS cells")
     )
+
+
+def gather_cells(
+    binned: DataFrame, stays: DataFrame, variables: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """Add `cells` to each stay: per variable, its (bin, mean, n) in bin order, or null."""
+    gathered = cells_by_slot(binned, variables, buckets)
+    if buckets:
+        stays = stays.repartition(buckets, "stay_id")
     in_order = F.expr(f"transform(sequence(0, {len(variables) - 1}), slot -> cells[slot])")
     return stays.join(gathered.hint("merge"), "stay_id", "left").withColumn("cells", in_order)
 

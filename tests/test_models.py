@@ -2,15 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from staygrid.models.baselines import cross_validate, load_model
+from staygrid.models.baselines import cross_validate
+from staygrid.models.fitted import load_model
 from staygrid.models.forest import Forest
-from staygrid.models.logistic import Logistic
-from staygrid.models.quasi_newton import NotConvergedError
-from staygrid.models.training import TrainingSet, sigmoid
+from staygrid.models.logistic import Logistic, NotConvergedError
+from staygrid.models.training import TrainingSet
 from staygrid.storage.location import Location
 from tests.support import frame, pairwise_auc, tuples
 
@@ -29,8 +27,11 @@ def vectors(spark):
 
 @pytest.fixture(scope="module")
 def training(vectors):
-    with TrainingSet(vectors, n_folds=3, cells_per_partition=2000) as opened:
-        yield opened
+    return TrainingSet(vectors, n_folds=3, cells_per_partition=2000)
+
+
+def sigmoid(log_odds):
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def scores_of(rows):
@@ -59,19 +60,31 @@ def test_a_single_logistic_fit_reaches_the_minimum(training, vectors):
     assert model.importances(12)[11] == 0
 
 
-def test_the_logistic_baseline_agrees_with_spark_ml(training, vectors):
-    weighted = vectors.withColumns(
-        {
-            "weight": F.get(F.lit((200 / training.class_sizes()).tolist()), "label"),
-            "features": array_to_vector("features"),
-        }
-    )
-    estimator = LogisticRegression(weightCol="weight", regParam=1 / 400, standardization=False)
-    expected = estimator.fit(weighted.coalesce(1)).coefficients.toArray()
-    np.testing.assert_allclose(Logistic().fit(training).coefficients, expected, atol=0.01)
+def exact_ridge(values):
+    """The probabilities under the default recipe's minimiser, by Newton's method."""
+    sizes = np.maximum(values.std(axis=0), 1)
+    x = np.c_[(values - values.mean(axis=0)) / sizes, np.ones(400)]
+    weights, penalties = 200 / np.bincount(LABELS)[LABELS], np.append(sizes**-2.0, 0)
+    beta = np.zeros(13)
+    for _ in range(50):
+        p = sigmoid(x @ beta)
+        curvature = x.T * (weights * p * (1 - p)) @ x + np.diag(penalties)
+        beta -= np.linalg.solve(curvature, x.T @ (weights * (p - LABELS)) + penalties * beta)
+    return sigmoid(x @ beta)
+
+
+@pytest.mark.parametrize(
+    "factors, shift",
+    [(1, 0), (1e4, 0), (1e6, 0), ([1e4] + [1] * 11, 0), ([1e6, 1e-6, 1e-2, 1] * 3, 98_765.4321)],
+)
+def test_a_logistic_fit_reaches_the_minimum_in_any_units(spark, factors, shift):
+    values = VALUES * factors + shift
+    rows = frame(spark, VECTORS, [(n, LABELS[n], n, values[n]) for n in range(400)])
+    scores = scores_of(Logistic().fit(TrainingSet(rows)).score(rows))
+    np.testing.assert_allclose(scores, exact_ridge(values), atol=1e-3)
 
 
-def test_fits_that_share_passes_each_reach_their_own_minimum(training):
+def test_each_candidate_and_fold_reaches_its_own_minimum(training):
     candidates = [Logistic(), Logistic(c=0.05, l1_ratio=1.0)]
     held_out = cross_validate(training, candidates)
     for at, recipe in enumerate(candidates):
@@ -85,19 +98,21 @@ def test_a_forest_finds_the_signal_without_seeing_the_held_out_fold(training):
     assert 0.88 < pairwise_auc(LABELS, scores) < 0.99
 
 
-def test_a_saved_forest_scores_and_ranks_like_the_fitted_one(spark, training, vectors, tmp_path):
-    model, folder = Forest(n_trees=20).fit(training), Location(spark, str(tmp_path))
+@pytest.mark.parametrize("recipe", [Forest(n_trees=20), Logistic()])
+def test_a_saved_model_scores_like_the_fitted_one(spark, training, vectors, tmp_path, recipe):
+    model, folder = recipe.fit(training), Location(spark, str(tmp_path))
     model.save(folder)
     loaded = load_model(folder)
     assert tuples(loaded.score(vectors)) == tuples(model.score(vectors))
     importances = loaded.importances(12)
     assert set(np.argsort(importances)[-2:]) == {0, 3}
-    assert importances[11] == 0 and sum(importances) == pytest.approx(1)
+    assert importances[11] == 0
+    if isinstance(recipe, Forest):
+        assert sum(importances) == pytest.approx(1)
 
 
 def forest_scores(vectors, **settings):
-    with TrainingSet(vectors) as training:
-        return scores_of(Forest(n_trees=20, **settings).fit(training).score(vectors))
+    return scores_of(Forest(n_trees=20, **settings).fit(TrainingSet(vectors)).score(vectors))
 
 
 def test_a_forest_depends_neither_on_partitioning_nor_on_the_size_of_values(vectors):
@@ -114,16 +129,29 @@ def test_a_forest_learns_from_its_sample_only_but_scores_every_stay(vectors):
     assert pairwise_auc(LABELS[150:], scores[150:]) > 0.85
 
 
-def test_a_fit_that_runs_out_of_steps_says_so(training):
-    with pytest.raises(NotConvergedError):
-        Logistic(max_iterations=2).fit(training)
+def test_a_forest_grows_in_the_tasks_asked_for_and_still_repeats_itself(vectors):
+    scores = forest_scores(vectors, partitions=7)
+    np.testing.assert_array_equal(forest_scores(vectors.repartition(3), partitions=7), scores)
+    assert (scores != forest_scores(vectors)).any()
+
+
+def test_larger_samples_get_more_partitions(vectors):
+    training = TrainingSet(vectors, cells_per_partition=12)
+    assert [training.count_partitions(n_stays) for n_stays in (1, 5, 50, 400)] == [1, 5, 8, 50]
+
+
+@pytest.mark.parametrize("recipe", [Logistic(max_iterations=2), Logistic(tolerance=0.5)])
+def test_a_fit_that_runs_out_of_steps_or_stalls_says_so(vectors, recipe):
+    large = vectors.withColumn("features", F.expr("transform(features, x -> x * 10000)"))
+    with pytest.raises(NotConvergedError, match="could still lower the objective"):
+        recipe.fit(TrainingSet(large))
 
 
 @pytest.mark.parametrize("labels, expected", [([1, 1, 1], 1.0), ([], 0.5)])
 def test_without_two_classes_the_prediction_is_constant(spark, vectors, labels, expected):
     rows = frame(spark, VECTORS, [(n, label, n, VALUES[n]) for n, label in enumerate(labels)])
-    with TrainingSet(rows) as training:
-        for recipe in (Logistic(), Forest(n_trees=8)):
-            assert set(scores_of(recipe.fit(training).score(vectors))) == {expected}
-            held_out = cross_validate(training, [recipe])
-            assert tuples(held_out, "score") == [(expected,)] * len(labels)
+    training = TrainingSet(rows)
+    for recipe in (Logistic(), Forest(n_trees=8)):
+        assert set(scores_of(recipe.fit(training).score(vectors))) == {expected}
+        held_out = cross_validate(training, [recipe])
+        assert tuples(held_out, "score") == [(expected,)] * len(labels)
