@@ -7,10 +7,14 @@ from dataclasses import fields, replace
 
 from staygrid.catalog import all_queries
 from staygrid.config import EXTRACT_CHOICES, ExtractConfig, TaskSpec
+from staygrid.layout import SOURCES
 from staygrid.operators.sampling import SPLITS
 from staygrid.plans.extract import Extract, extract, output_store
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.session import build_session
+from staygrid.sources.rule_files import RuleFiles
+from staygrid.sources.tables import Sources
+from staygrid.storage.location import Location
 from staygrid.storage.tables import latest_version
 from staygrid.workspace import WORKSPACE_SETTING, Workspace
 
@@ -36,14 +40,26 @@ def _given_settings(given: argparse.Namespace) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     settings = _settings_parser()
-    settings.add_argument("data_dir", help="folder of the source tables")
+    tables = settings.add_mutually_exclusive_group(required=True)
+    tables.add_argument("data_dir", nargs="?", default=None, help="folder of the source tables")
+    tables.add_argument(
+        "--table",
+        action="append",
+        type=lambda pair: pair.partition("=")[::2],
+        metavar="TABLE=NAME",
+        help="a source table's name in the catalog, such as chartevents=icu.chart; one for each",
+    )
     settings.add_argument("--output-dir", default=None, help="where tables and statistics go")
     settings.add_argument("--cache-dir", default=None, help="where stages are kept between runs")
     settings.add_argument("--force", action="store_true", default=False, help="rebuild all stages")
 
     parser = argparse.ArgumentParser(prog="staygrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("extract", parents=[settings], help="write a cohort's three tables")
+    whole = commands.add_parser("extract", parents=[settings], help="write a cohort's three tables")
+    whole.add_argument("--publish-to", help="database in which the three tables get their names")
+    rules = commands.add_parser("rules", help="write the standard rules as JSON files, for editing")
+    rules.add_argument("data_dir", help="folder of the source tables")
+    rules.add_argument("rules_dir", help="folder for the files")
     commands.add_parser("prefetch", parents=[settings], help="save a source's stages")
     commands.add_parser("list", help="show the ready-made queries")
     run = commands.add_parser("run", parents=[_settings_parser()], help="run a ready-made query")
@@ -70,6 +86,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
     elif given.command == "run":
         _run_query(given)
+    elif given.command == "rules":
+        sources = Sources(build_session(), given.data_dir)
+        for name in SOURCES:
+            RuleFiles.standard(sources.rules, name).write(Location(sources.spark, given.rules_dir))
     else:
         _run_extraction(given)
 
@@ -109,11 +129,12 @@ def _query_choices(query: Callable, given: argparse.Namespace) -> dict:
 
 def _run_extraction(given: argparse.Namespace) -> None:
     config = ExtractConfig(**_given_settings(given))
-    workspace = Workspace.open(build_session(), given.data_dir, given.output_dir, given.cache_dir)
+    tables = given.data_dir or dict(given.table)
+    workspace = Workspace.open(build_session(), tables, given.output_dir, given.cache_dir)
     if given.command == "prefetch":
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)
     else:
-        extract(workspace, config, given.force)
+        extract(workspace, config, given.force, publish_to=given.publish_to)
         folder = output_store(workspace, open_source(workspace, config)).folder
         for name in Extract._fields:
             print(f"{name}: {latest_version(folder / name).files.path}")

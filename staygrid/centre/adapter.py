@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.centre import cohort, readings, treatments
+from staygrid.centre.diagnoses import listed_diagnoses
 from staygrid.functions.categories import recode
-from staygrid.operators.aggregates import as_tallies, bin_mean_count, unpivot_readings
+from staygrid.operators.aggregates import as_tallies, unpivot_readings
 from staygrid.operators.sets import narrowed_in_turn, union_events
 from staygrid.sources.adapter import Adapter, stage
 from staygrid.sources.rules import RuleBook
@@ -27,6 +28,7 @@ class Centre(Adapter):
         "static",
     )
     other_ids = ("subject_id", "hadm_id")
+    diagnosed_id = "hadm_id"
 
     @property
     def uses_cultures(self) -> bool:
@@ -55,6 +57,9 @@ class Centre(Adapter):
         tables = map(self.sources.table, CLINICAL_TABLES["centre"])
         return cohort.disease_groups(*tables, self.rules)
 
+    def diagnoses(self) -> DataFrame:
+        return listed_diagnoses(self.sources.table("admissions"))
+
     @stage
     def vital_signs(self) -> DataFrame:
         return readings.vital_signs(*self._inputs("chartevents"))
@@ -84,7 +89,7 @@ class Centre(Adapter):
                 (["vital", "chart_single", "chart_extra"], lambda: readings.chart_tallies(*chart)),
                 (["panel", "lab_extra"], lambda: as_tallies(readings.lab_results(*labs))),
             )
-        return bin_mean_count(tallies.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
+        return self._binned(tallies.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
 
     @stage
     def culture_bins(self) -> DataFrame:

@@ -30,8 +30,9 @@ COHORT_COLUMNS = tuple(
 
 def cohort_criteria(config: ExtractConfig) -> dict[str, Column]:
     """The tests that a stay must pass, each named after the stays left by it and those before."""
+    is_first = "hospstay_seq = 1 AND icustay_seq = 1"
     return {
-        "first_stay": F.expr("hospstay_seq = 1 AND icustay_seq = 1"),
+        "first_stay": F.expr(is_first if config.first_only else "true"),
         "adult": F.expr(f"admission_age >= {config.age_min} AND NOT isnan(admission_age)"),
         "cohort": F.expr(
             f"""icu_outtime - icu_intime >= {config.los_min} * INTERVAL 1 HOUR
@@ -41,11 +42,11 @@ def cohort_criteria(config: ExtractConfig) -> dict[str, Column]:
 
 
 def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractConfig) -> DataFrame:
-    """Patients' first ICU stays within the age and length limits, with their mortality.
+    """The ICU stays that meet the cohort's criteria, with their mortality.
 
     The stays keep their admission's charlson flags and anchor_year_group.
     """
-    first_stays = icustays.where(reduce(and_, cohort_criteria(config).values()))
+    eligible = icustays.where(reduce(and_, cohort_criteria(config).values()))
     admission_facts = admissions.select(
         "hadm_id",
         "admission_type",
@@ -55,7 +56,7 @@ def filter_cohort(icustays: DataFrame, admissions: DataFrame, config: ExtractCon
         "charlson",
         "anchor_year_group",
     )
-    stays = first_stays.join(admission_facts, "hadm_id")
+    stays = eligible.join(admission_facts, "hadm_id")
     return stays.withColumns(
         {
             "age": stays["admission_age"],

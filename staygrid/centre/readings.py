@@ -12,7 +12,7 @@ from staygrid.functions.categories import recode
 from staygrid.functions.numbers import as_flag, nan_to_null, parse_numeric, round_mean
 from staygrid.functions.times import time_bin
 from staygrid.operators.aggregates import bin_last, pivot_avg, tally_readings
-from staygrid.operators.joins import events_in_stay, reduce_in_stay
+from staygrid.operators.joins import events_in_stay, reduce_in_stay, screen_groups
 from staygrid.operators.rules import filter_valid, has_item
 from staygrid.sources.rules import RuleBook
 
@@ -56,7 +56,7 @@ def vital_signs(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> Da
 def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """Bedside entries other than vital signs."""
     entries = chart_entries(chartevents, rules.of_kind("chart_single", "chart_extra"))
-    return events_in_stay(entries, stays, "stay_id").select(*_READING)
+    return events_in_stay(entries, stays, "stay_id", source=chartevents).select(*_READING)
 
 
 def chart_tallies(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
@@ -85,15 +85,17 @@ def lab_results(labevents: DataFrame, stays: DataFrame, rules: RuleBook) -> Data
         },
     }
     identity = ("subject_id", "hadm_id", "charttime")
+    # A specimen goes to one of its rows' admissions, so those with none in the cohort can go now.
+    wanted = screen_groups(labevents, stays, "hadm_id", "specimen_id")
     results = (
-        filter_valid(labevents.withColumnRenamed("value", "text"), numbers, rules, "itemid")
+        filter_valid(wanted.withColumnRenamed("value", "text"), numbers, rules, "itemid")
         .withColumns(sample)
         .groupBy(*sample, "kind", "variable")
         .agg(*(F.max(name).alias(name) for name in ("value", *identity)))
         .withColumns({name: F.max(name).over(Window.partitionBy(*sample)) for name in identity})
     )
     patients = stays.withColumnRenamed("subject_id", "patient")
-    placed = events_in_stay(results, patients, "hadm_id", carry=["patient"])
+    placed = events_in_stay(results, patients, "hadm_id", carry=["patient"], source=labevents)
     return placed.where("kind <> 'panel' OR subject_id = patient")
 
 

@@ -35,9 +35,16 @@ class ExtractConfig:
         age_min: Youngest age admitted to the cohort, in years.
         los_min: Shortest stay admitted, in hours.
         los_max: Longest stay admitted, in hours. It also bounds the bins of any one stay.
+        first_only: Whether the centre admits only a patient's first ICU stay. The network does not
+            link a patient's stays, and admits them all.
         patient_group: 'generic' for everyone, or a disease group.
         id_list: Path of a CSV file whose stay_id column narrows the cohort further.
+        diagnosis_ranges: A table (icd_version, first_code, last_code) that narrows the cohort to
+            stays with a diagnosis in any range: a CSV path, a JSON file or a catalog name.
         bin_hours: Width of a time bin.
+        variable_merges: A table (variable, merged_into), given likewise, of variables to pool.
+        rules_dir: A folder of JSON files that replace the outlier bounds, the culture sites and
+            the order of the vital table's columns.
         centre_cultures: Whether the centre's culture columns are filled from microbiology rows.
         exit_point: Last step to run: 'raw', 'outlier_removal', 'impute' or 'all' (the split).
         remove_outliers: Whether implausible bin means are blanked.
@@ -52,9 +59,13 @@ class ExtractConfig:
     age_min: int = 18
     los_min: int = 24
     los_max: int = 240
+    first_only: bool = True
     patient_group: str = "generic"
     id_list: str | None = None
+    diagnosis_ranges: str | None = None
     bin_hours: int = 1
+    variable_merges: str | None = None
+    rules_dir: str | None = None
     centre_cultures: bool = False
     exit_point: str = "all"
     remove_outliers: bool = True
@@ -89,7 +100,10 @@ class ExtractConfig:
             "los_min": self.los_min,
             "los_max": self.los_max,
             "bin_hours": self.bin_hours,
+            "first_only": self.first_only,
             "id_list": self.id_list,
+            "diagnosis_ranges": self.diagnosis_ranges,
+            "variable_merges": self.variable_merges,
         }
 
     def statistics_settings(self) -> dict:
@@ -97,6 +111,7 @@ class ExtractConfig:
         return {
             **self.stage_settings(),
             "remove_outliers": self.remove_outliers,
+            "rules_dir": self.rules_dir,
             "fit_on": self.fit_on,
         }
 

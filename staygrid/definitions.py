@@ -16,7 +16,11 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str, in_scope: frozenset[str] = frozenset()) -> str:
     """One self-contained statement over the source tables."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return with_definitions(_FILES[name].read_text(encoding="utf-8"), in_scope)
+
+
+def with_definitions(text: str, in_scope: frozenset[str] = frozenset()) -> str:
+    """A statement preceded by the definitions that it uses, but for those already in scope."""
     steps = []
     for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
         for use in line.split(", "):

@@ -1,14 +1,14 @@
-"""Recoding, banding and matching of text and codes."""
+"""Recoding, banding and matching of text."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staygrid.functions.constants import constant, sql_literal
+from staygrid.functions.constants import constant
 
 # The age bands of the reports: each includes its upper edge.
 AGE_EDGES = (0, 30, 50, 65, 80, 100)
@@ -51,17 +51,3 @@ def status_flag(status: Column, meanings: Mapping[str, int]) -> Column:
     """The meaning of the first listed word that the status contains in any case; else null."""
     found = (F.when(contains_any(status, [word]), flag) for word, flag in meanings.items())
     return F.coalesce(*found)
-
-
-def match_codes(codes: str, ranges: Iterable[tuple[str | None, str | None]]) -> Column:
-    """Whether the start of any code in the list lies, as text, in one of the (first, last) ranges.
-
-    The start is as long as `first`. A range with a missing end holds nothing.
-    """
-    tests = [
-        f"left(code, {len(first)}) >= {sql_literal(first)}"
-        f" AND left(code, {len(first)}) <= {sql_literal(last)}"
-        for first, last in ranges
-        if first is not None and last is not None
-    ]
-    return F.expr(f"exists(`{codes}`, code -> ({' OR '.join(tests) or 'false'}) IS TRUE)")

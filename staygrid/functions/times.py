@@ -32,6 +32,11 @@ def day_number(time: str) -> Column:
     return F.expr(f"unix_date(date({time}))")
 
 
+def hour_number(time: str) -> str:
+    """SQL for the whole hours between the start of 1970 and the time."""
+    return f"(({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 HOUR)"
+
+
 def in_period_flag(time: str, start: str, end: str) -> Column:
     """1 if the time lies in the closed period; 0 if not, or if any of the three is null."""
     return F.expr(f"if({time} >= {start} AND {time} <= {end}, 1, 0)")

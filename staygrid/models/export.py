@@ -13,7 +13,7 @@ from staygrid.evaluation.predictions import TASK_AND_MODEL, prediction_table
 from staygrid.evaluation.thresholds import classification_metrics
 from staygrid.models.saved import Models, score_all
 from staygrid.models.training import held_back_stays
-from staygrid.plans.extract import require_same_stays
+from staygrid.plans.verification import require_same_stays
 from staygrid.session import checkpoint, run_together
 from staygrid.storage.tables import write_report
 

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.times import offset_bin
 from staygrid.network import cohort, readings, treatments
-from staygrid.operators.aggregates import (
-    as_tallies,
-    bin_mean_count,
-    pool_variables,
-    unpivot_readings,
-)
+from staygrid.operators.aggregates import as_tallies, count_twice, unpivot_readings
 from staygrid.operators.joins import restrict_to_cohort
 from staygrid.operators.sets import narrowed_in_turn, union_events
 from staygrid.sources.adapter import Adapter, stage
@@ -61,6 +56,10 @@ class Network(Adapter):
         tables = map(self.sources.table, ("unit_patient", "unit_lab", "unit_treatments"))
         return cohort.disease_groups(*tables, self.rules)
 
+    def diagnoses(self) -> DataFrame:
+        patients = treatments.by_stay(self.sources.table("unit_patient"))
+        return patients.selectExpr("stay_id", "explode(icd9codes) AS icd_code", "9 AS icd_version")
+
     @stage
     def lab_results(self) -> DataFrame:
         labs = treatments.by_stay(self.sources.table("unit_lab"))
@@ -85,10 +84,10 @@ class Network(Adapter):
                 (["nurse_vital", "nurse_single"], lambda: readings.chart_tallies(*chart)),
                 (["lab"], lambda: as_tallies(self._results_of_all_stays())),
             )
-        pooled = pool_variables(tallies, readings.CUFF_PRESSURES).withColumn(
+        pooled = count_twice(tallies, readings.CUFF_PRESSURES).withColumn(
             "bin", offset_bin("chartoffset", self.config.bin_hours)
         )
-        return readings.on_grid(bin_mean_count(pooled), self.stays())
+        return readings.on_grid(self._binned(pooled), self.stays())
 
     @stage
     def culture_bins(self) -> DataFrame:

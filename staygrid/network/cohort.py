@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.config import ExtractConfig
-from staygrid.functions.categories import match_codes, recode, status_flag
+from staygrid.functions.categories import recode, status_flag
 from staygrid.functions.constants import one_of
 from staygrid.functions.numbers import parse_numeric
 from staygrid.functions.times import offset_bin
 from staygrid.layout import CHRONIC_GROUPS, COMORBIDITIES, PEEP, VASOPRESSORS
 from staygrid.network.treatments import by_stay, clip_to_bins, drug_orders, vent_episodes
-from staygrid.operators.joins import join_binned
+from staygrid.operators.code_index import CodeIndex
+from staygrid.operators.joins import flag_exists, join_binned
 from staygrid.operators.rules import label_rows
 from staygrid.operators.sets import union_ids, union_tagged
 from staygrid.sources.rules import RuleBook
@@ -81,14 +82,12 @@ def comorbidities(
     patients: DataFrame, rules: RuleBook, names: Sequence[str] = COMORBIDITIES
 ) -> DataFrame:
     """Every stay's flags, from the starts of its ICD-9 codes; null if it has no diagnosis."""
-
-    def flag(name: str) -> Column:
-        own_rules = rules.of_kind("comorbidity").for_targets([name])
-        ranges = ((rule.code, rule.code2) for rule in own_rules)
-        found = match_codes("icd9codes", ranges).cast("int")
-        return F.when(F.size("icd9codes") > 0, found).alias(name)
-
-    return by_stay(patients).select("stay_id", *map(flag, names))
+    stays, ranges = by_stay(patients), rules.of_kind("comorbidity").for_targets(names)
+    index = CodeIndex.of_rules(patients.sparkSession, ranges)
+    matched = index.match_codes(stays.selectExpr("stay_id", "explode(icd9codes) AS code"), "code")
+    diagnosed = stays.selectExpr("stay_id", "size(icd9codes) > 0 AS known")
+    flagged = flag_exists(diagnosed, matched, {name: F.col("target") == name for name in names})
+    return flagged.selectExpr("stay_id", *(f"if(known, {name}, NULL) AS {name}" for name in names))
 
 
 def static_table(stays: DataFrame, flags: DataFrame) -> DataFrame:

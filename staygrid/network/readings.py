@@ -16,7 +16,7 @@ from staygrid.operators.aggregates import (
     tally_readings,
     value_ranges,
 )
-from staygrid.operators.joins import join_binned, restrict_to_cohort
+from staygrid.operators.joins import join_binned, restrict_to_cohort, screen
 from staygrid.operators.rules import filter_valid
 from staygrid.sources.rules import RuleBook
 
@@ -95,8 +95,8 @@ def culture_bins(
 
 
 def on_grid(binned: DataFrame, stays: DataFrame) -> DataFrame:
-    """Drop the bins before admission and after the bin of discharge."""
-    bounded = join_binned(binned, stays.select("stay_id", "max_bin"))
+    """Keep the bins of these stays, from that of admission to that of discharge."""
+    bounded = join_binned(screen(binned, stays), stays.select("stay_id", "max_bin"))
     return bounded.where("bin >= 0 AND bin <= max_bin").drop("max_bin")
 
 

@@ -84,7 +84,7 @@ def unpivot_readings(panel: DataFrame, keys: Sequence[str], variables: Sequence[
     return cells.where(F.col("value").isNotNull())
 
 
-def pool_variables(readings: DataFrame, also_counts_as: Mapping[str, str]) -> DataFrame:
+def count_twice(readings: DataFrame, also_counts_as: Mapping[str, str]) -> DataFrame:
     """Count each reading of some variables as a reading of a second variable as well."""
     variable = F.col("variable")
     pairs = (F.when(variable == name, F.lit([name, to])) for name, to in also_counts_as.items())

@@ -8,7 +8,7 @@ aggregation and probing it one hash lookup, both in generated code.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.storage.scratch import save_step
@@ -16,16 +16,12 @@ from staygrid.storage.scratch import save_step
 # 32 MiB of bits. With 25 million keys, about one in a hundred of the others gets through.
 MAX_BLOCKS = 1 << 19
 
-# Each word of a block, and the bit of it that a hash picks.
-_BITS = {f"_bloom_word{at}": f"int((_bloom_hash >> {6 * at}) & 63)" for at in range(8)}
+_WORDS = tuple(f"_bloom_word{at}" for at in range(8))
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Lets through every key that it was built from, and few others. Null is a key like any other.
-
-    Keys are hashed, so those that probe it must have the types of those that built it.
-    """
+    """Lets through every key that it was built from, null included, and few others."""
 
     blocks: DataFrame
     n_blocks: int
@@ -34,30 +30,46 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "BloomFilter":
         """Build the filter of these rows' keys, and save it where it outlives any executor."""
-        words = (F.expr(f"bit_or(1L << {bit}) AS {word}") for word, bit in _BITS.items())
-        blocks = _hashed(rows, keys, MAX_BLOCKS).groupBy("_bloom_block").agg(*words)
-        return cls(save_step(blocks), MAX_BLOCKS, _types(rows, keys))
+        hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+        block = F.expr(f"{_block('hash', MAX_BLOCKS)} AS _bloom_block")
+        words = (F.expr(f"bit_or(1L << {bit}) AS {word}") for word, bit in _bits("hash").items())
+        types = tuple(kind for _, kind in rows.select(*keys).dtypes)
+        return cls(save_step(hashes.groupBy(block).agg(*words)), MAX_BLOCKS, types)
+
+    def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows whose key may be one of the filter's.
+
+        This is a semi join, which Spark moves ahead of any union, join or aggregation by the keys.
+        """
+        key = self._hash(keys)
+        passes = F.expr(f"_bloom_block = {_block(key, self.n_blocks)} AND {_all_set(key)}")
+        return rows.join(F.broadcast(self.blocks), passes, "left_semi")
 
     def mark(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:
         """Add the column `name`: false if the row's key is certainly not one of the filter's."""
-        if _types(rows, keys) != self.key_types:
-            raise TypeError(f"The filter holds {self.key_types}, not {_types(rows, keys)}")
-        all_set = " & ".join(f"({word} >> {bit})" for word, bit in _BITS.items())
-        passes = F.expr(f"({all_set} & 1) <=> 1")
-        probes = _hashed(rows, keys, self.n_blocks)
-        probed = probes.join(F.broadcast(self.blocks), "_bloom_block", "left")
-        return probed.withColumn(name, passes).drop("_bloom_hash", "_bloom_block", *_BITS)
+        return (
+            rows.withColumn("_bloom_hash", F.expr(self._hash(keys)))
+            .withColumn("_bloom_block", F.expr(_block("_bloom_hash", self.n_blocks)))
+            .join(F.broadcast(self.blocks), "_bloom_block", "left")
+            .withColumn(name, F.expr(_all_set("_bloom_hash")))
+            .drop("_bloom_hash", "_bloom_block", *_WORDS)
+        )
 
-    def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """The rows whose key may be one of the filter's."""
-        return self.mark(rows, "_bloom_passes", *keys).where("_bloom_passes").drop("_bloom_passes")
+    def _hash(self, keys: tuple[str, ...]) -> str:
+        """A hash depends on the type, so probes take that of the keys which built the filter."""
+        pairs = zip(keys, self.key_types, strict=True)
+        return f"xxhash64({', '.join(f'try_cast(`{key}` AS {kind})' for key, kind in pairs)})"
 
 
-def _hashed(rows: DataFrame, keys: tuple[str, ...], n_blocks: int) -> DataFrame:
+def _block(key_hash: str, n_blocks: int) -> str:
     # Hashing once more keeps the choice of a block independent of the bits within it.
-    block = F.pmod(F.xxhash64("_bloom_hash"), F.lit(n_blocks))
-    return rows.withColumn("_bloom_hash", F.xxhash64(*keys)).withColumn("_bloom_block", block)
+    return f"pmod(xxhash64({key_hash}), {n_blocks})"
+
+
+def _bits(key_hash: str) -> dict[str, str]:
+    return {word: f"int(({key_hash} >> {6 * at}) & 63)" for at, word in enumerate(_WORDS)}
 
 
-def _types(rows: DataFrame, keys: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(kind for _, kind in rows.select(*keys).dtypes)
+def _all_set(key_hash: str) -> str:
+    lowest = " & ".join(f"({word} >> {bit})" for word, bit in _bits(key_hash).items())
+    return f"({lowest} & 1) <=> 1"

@@ -1,54 +1,68 @@
 """Joins between event rows and the stays they belong to.
 
-One stay or patient may own a large share of the events. So the stays are broadcast while their
-size is known to be small. Beyond that, events are reduced first, and the join key is widened, by a
-salt for the hot stays alone or by the day, to spread such a stay over many tasks. Rows that are
-already binned need neither, since the cohort's stay limit bounds how many a stay has.
+The stays are broadcast while their size is known to be small. Beyond that, a Bloom filter of them
+drops the events of other stays where they are read. One stay or patient may own a large share of
+those that are left, so they are reduced first, and the join key of a hot stay is widened by a salt.
+Rows that are already binned need no salt, since the stay limit bounds how many a stay has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygrid.functions.constants import constant
 from staygrid.functions.numbers import as_flag
-from staygrid.functions.times import day_number
+from staygrid.functions.times import day_number, hour_number
+from staygrid.operators.bloom import BloomFilter
 from staygrid.operators.ranking import running_least
 from staygrid.operators.sets import union_events
 from staygrid.operators.skew import join_spread
-from staygrid.storage.location import Location
+from staygrid.storage.sizes import stored_bytes
 
 BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 
-# The calendar days that a stay of the standard cohort can touch.
-_DAYS_PER_STAY = 11
+# The narrowest bucket of time has two to the power of this many hours.
+MIN_BUCKET_LEVEL = 6
 
+_FILTERING_JOINS = ("inner", "left_semi")
 _PERIOD = ("stay_id", "icu_intime", "icu_outtime")
 _IN_PERIOD = "charttime >= icu_intime AND charttime <= icu_outtime"
 
 
-def fits_broadcast(stays: DataFrame, copies: int = 1) -> bool:
-    """Whether so many rows per stay of this frame come from few enough bytes to be broadcast."""
-    files = stays.inputFiles()
-    sizes = (copies * Location(stays.sparkSession, unquote(path)).file_size() for path in files)
-    return bool(files) and all(total <= BROADCAST_FILE_BYTES for total in accumulate(sizes))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame, which must not multiply its input, is read from few enough bytes."""
+    return stored_bytes(rows) <= BROADCAST_FILE_BYTES
 
 
-def join_stays(
-    rows: DataFrame, stays: DataFrame, how: str = "inner", source: DataFrame | None = None
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+    is_small: bool | None = None,
 ) -> DataFrame:
-    """Join rows, of which a stay may have any number, to `stays`, which has one per stay_id.
+    """Join rows, any number of which may share the first key, to a table with a few per key.
 
-    `source` is the table that the rows come from. Its stay_id column alone reveals the hot stays.
+    `source` is the table that the rows come from, where that key's column alone reveals the hot
+    ones. `is_small` stands in for `fits_broadcast` if the caller knows the table's size.
     """
-    if fits_broadcast(stays):
-        return rows.join(F.broadcast(stays), "stay_id", how)
+    if fits_broadcast(table) if is_small is None else is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if how in _FILTERING_JOINS:
+        rows = BloomFilter.of(table, *keys).keep(rows, *keys)
     # The salt comes from the row and its input partition. That spreads even exact copies, and a
     # retried task still sends each row to the same place.
     luck = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return join_spread(rows, stays, "stay_id", luck, how, counted=source)
+    return join_spread(rows, table, keys[0], luck, how, counted=source, also=keys[1:])
+
+
+def join_stays(
+    rows: DataFrame, stays: DataFrame, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, of which a stay may have any number, to `stays`, which has one per stay_id."""
+    return join_lookup(rows, stays, ["stay_id"], how, source)
 
 
 def join_binned(binned: DataFrame, stays: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,36 +70,73 @@ def join_binned(binned: DataFrame, stays: DataFrame, how: str = "inner") -> Data
     return binned.join(F.broadcast(stays) if fits_broadcast(stays) else stays, "stay_id", how)
 
 
+def screen(rows: DataFrame, stays: DataFrame, key: str = "stay_id") -> DataFrame:
+    """Drop all or nearly all rows whose key no stay has, without a shuffle.
+
+    Spark moves this ahead of the aggregations by that key that the rows came from.
+    """
+    if fits_broadcast(stays):
+        return rows.join(F.broadcast(stays.select(key)), key, "left_semi")
+    return BloomFilter.of(stays, key).keep(rows, key)
+
+
+def screen_groups(rows: DataFrame, stays: DataFrame, key: str, group: str) -> DataFrame:
+    """Like `screen`, but a row also stays if another of its `group` does.
+
+    That takes a first pass over the two columns, which a small table is not worth.
+    """
+    if fits_broadcast(rows):
+        return rows
+    return BloomFilter.of(screen(rows, stays, key), group).keep(rows, group)
+
+
 def restrict_to_cohort(
     rows: DataFrame, stays: DataFrame, source: DataFrame | None = None
 ) -> DataFrame:
     """Keep the rows of the given stays.
 
-    Call it after an aggregation by stay. If the stays can be broadcast, Spark moves the filter
-    before the aggregation; if not, only aggregated rows are shuffled for it.
+    Call it after an aggregation by stay. Spark moves the broadcast stays, or else their Bloom
+    filter, ahead of the aggregation, so the events of other stays are never shuffled.
     """
     return join_stays(rows, stays.select("stay_id"), "left_semi", source)
 
 
+def period_buckets(periods: DataFrame) -> DataFrame:
+    """One row for each `_bucket` of 2 ** `_level` hours that a stay touches.
+
+    The level follows the stay's length, so a stay has at most five rows, be it a day or a decade.
+    """
+    first, last = hour_number("icu_intime"), hour_number("icu_outtime")
+    level = f"greatest(length(bin({last} - {first})) - 2, {MIN_BUCKET_LEVEL})"
+    return (
+        periods.where("icu_intime <= icu_outtime")
+        .withColumn("_level", F.expr(level))
+        .withColumn("_bucket", F.expr(f"explode(sequence({first} >> _level, {last} >> _level))"))
+    )
+
+
 def events_in_stay(
-    events: DataFrame, stays: DataFrame, *keys: str, carry: Sequence[str] = ()
+    events: DataFrame,
+    stays: DataFrame,
+    *keys: str,
+    carry: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Match events to the stays with equal `keys` whose period, ends included, holds charttime.
 
-    Adds the stay's id, its period and its columns in `carry`.
+    Adds the stay's id, its period and the ids in `carry`. An event looks into its own bucket at
+    each level in use, so it meets the stays of its time, not all that the patient ever had.
     """
     periods = stays.select(*dict.fromkeys([*_PERIOD, *keys, *carry]))
     if keys == ("stay_id",):
-        return join_stays(events, periods).where(_IN_PERIOD)
-    # A patient's events meet only that day's stays, not every stay the patient ever had.
-    days = F.sequence(day_number("icu_intime"), day_number("icu_outtime"))
-    strategy = "broadcast" if fits_broadcast(stays, _DAYS_PER_STAY) else "merge"
-    return (
-        events.withColumn("_day", day_number("charttime"))
-        .join(periods.withColumn("_day", F.explode(days)).hint(strategy), [*keys, "_day"])
-        .drop("_day")
-        .where(_IN_PERIOD)
-    )
+        return join_stays(events, periods, source=source).where(_IN_PERIOD)
+    buckets = period_buckets(periods)
+    sizes = dict(buckets.groupBy("_level").count().collect())
+    is_small = 8 * len(buckets.columns) * sum(sizes.values()) <= BROADCAST_FILE_BYTES
+    levels = events.withColumn("_level", F.explode(constant(sorted(sizes), "array<int>")))
+    probes = levels.withColumn("_bucket", F.expr(f"{hour_number('charttime')} >> _level"))
+    met = join_lookup(probes, buckets, [*keys, "_level", "_bucket"], "inner", source, is_small)
+    return met.drop("_level", "_bucket").where(_IN_PERIOD)
 
 
 def reduce_in_stay(
@@ -96,8 +147,8 @@ def reduce_in_stay(
 ) -> DataFrame:
     """Aggregate events of a `source` table per stay and chart time with `reduce(rows, keys)`.
 
-    Events outside their stay are dropped. Whichever step spares the shuffle more comes first: the
-    join if it needs no shuffle of its own and so filters for free, and otherwise the aggregation.
+    Events outside their stay are dropped. The join comes first if it needs no shuffle of its own.
+    Otherwise only its Bloom filter does, and the join itself meets the aggregated rows.
     """
     if fits_broadcast(stays):
         placed = events_in_stay(events, stays, "stay_id")

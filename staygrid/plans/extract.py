@@ -1,6 +1,5 @@
 """The entry point of the extraction, for either source and any exit point."""
 
-from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,14 +9,15 @@ from staygrid.layout import TREATMENTS, VITAL_TYPES
 from staygrid.operators.cleaning import mask_outliers
 from staygrid.operators.grid import count_buckets, time_grid
 from staygrid.operators.intervals import rasterize_intervals
-from staygrid.operators.sets import id_pool_diff
 from staygrid.plans.stages import open_source
 from staygrid.plans.statistics import load_statistics, statistics_folder, statistics_for
+from staygrid.plans.verification import stay_metrics, verify_written
 from staygrid.plans.vitals import imputed_matrix, raw_matrix
 from staygrid.session import run_together
 from staygrid.sources.adapter import Adapter
 from staygrid.sources.schemas import CLINICAL_TABLES
-from staygrid.storage.tables import StageStore, Version, latest_version, read_table
+from staygrid.storage.publishing import publish_tables
+from staygrid.storage.tables import StageStore, Version, finished_version, latest_version
 from staygrid.workspace import Workspace
 
 
@@ -29,17 +29,18 @@ class Extract(NamedTuple):
     static: DataFrame
 
 
-class StayMismatchError(ValueError):
-    """Tables that should describe the same stays do not."""
-
-
 def extract(
-    workspace: Workspace, config: ExtractConfig, force: bool = False, keep_output: bool = False
+    workspace: Workspace,
+    config: ExtractConfig,
+    force: bool = False,
+    keep_output: bool = False,
+    publish_to: str | None = None,
 ) -> Extract:
     """Extract the configured cohort, write its three tables and return them as read back.
 
     Each stage is saved, so a stopped run resumes where it was; `force` rebuilds them all. The
-    output of a finished run is replaced by a new version, or with `keep_output` just read.
+    output of a finished run is replaced by a new version, or with `keep_output` just read. Once
+    the tables are found to hold the same stays, they get their names in the database `publish_to`.
     """
     if config.reaches("impute") and not config.fits_statistics:
         # Stop now, not after hours of staging, if there are no statistics to borrow.
@@ -62,18 +63,21 @@ def extract(
             builders[name],
             partition_by=["split"] if config.reaches("all") else [],
             buckets=None if name == "static" else buckets,
+            metrics=stay_metrics(hourly=name != "static"),
         )
 
     tables = Extract(*run_together(workspace.spark, write, Extract._fields))
-    if config.reaches("all"):
-        require_same_stays(tables._asdict())
+    versions = {name: finished_version(output.folder / name) for name in Extract._fields}
+    verify_written(versions)
+    if publish_to:
+        publish_tables(workspace.spark, versions, publish_to)
     return tables
 
 
 def read_extract(workspace: Workspace, config: ExtractConfig) -> Extract:
     """The tables that an earlier `extract` wrote for these inputs and settings."""
     folder = output_store(workspace, open_source(workspace, config)).folder
-    return Extract(*(read_table(folder / name) for name in Extract._fields))
+    return Extract(*(finished_version(folder / name).table() for name in Extract._fields))
 
 
 def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:
@@ -99,7 +103,11 @@ def vital_table(source: Adapter, stats: Version | None, buckets: int) -> DataFra
         built = imputed_matrix(binned, cultures, stays, stats.table(), config.leading_gaps, buckets)
     else:
         built = raw_matrix(binned, cultures, stays, buckets)
-    return time_grid(built, VITAL_TYPES)
+    hourly = time_grid(built, VITAL_TYPES)
+    if source.rule_files:
+        keys = (name for name in hourly.columns if name not in VITAL_TYPES)
+        return hourly.selectExpr(*keys, *source.rule_files.column_order)
+    return hourly
 
 
 def intervention_table(source: Adapter, buckets: int) -> DataFrame:
@@ -108,19 +116,12 @@ def intervention_table(source: Adapter, buckets: int) -> DataFrame:
     return rasterize_intervals(source.intervals(), stays, TREATMENTS, buckets)
 
 
-def require_same_stays(tables: dict[str, DataFrame]) -> None:
-    examples = id_pool_diff(tables, "stay_id").take(3)
-    if examples:
-        found = "; ".join(f"{row.stay_id} is only in {', '.join(row.found_in)}" for row in examples)
-        raise StayMismatchError(f"{', '.join(tables)} hold different stays: {found}")
-
-
 def output_store(workspace: Workspace, source: Adapter, force: bool = False) -> StageStore:
     """Where the three tables go: a folder for these inputs, settings and statistics."""
     config = source.config
     stats = config.reaches("impute") and latest_version(statistics_folder(workspace, config))
     scale = stats.record["settings"] if stats else None
-    settings = {**source.store.settings, **asdict(config), "statistics": scale}
+    settings = source.settings | {"statistics": scale}
     return StageStore(workspace.output / config.source / config.exit_point, settings, force)
 
 

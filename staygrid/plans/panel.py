@@ -1,49 +1,60 @@
 """Measurements and treatments side by side, for one source or for both."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.config import ExtractConfig
-from staygrid.layout import FEATURES, TREATMENTS, VITAL_COLUMNS
+from staygrid.layout import FEATURES, TREATMENTS, VITAL_TYPES
 from staygrid.operators.sets import union_tagged
-from staygrid.plans.extract import output_store
-from staygrid.plans.stages import open_source
+from staygrid.plans.extract import Extract, output_store
+from staygrid.plans.stages import ADAPTERS, open_source
+from staygrid.sources.tables import SourceTables
 from staygrid.storage.tables import finished_version
 from staygrid.workspace import Workspace
 
 
 def hourly_rows(workspace: Workspace, config: ExtractConfig) -> DataFrame:
-    """Each written vital row with its written treatment flags and its stay's demographics.
-
-    Both tables are bucketed by stay, so the wide rows are neither shuffled nor sorted. A bucket's
-    flags are packed into one row per stay, which the vital rows look up as they are read.
-    """
+    """Each written vital row with its written treatment flags and its stay's demographics."""
     source = open_source(workspace, config)
     folder = output_store(workspace, source).folder
-    written = [finished_version(folder / name) for name in ("vital", "intervention")]
-    vital, flags = (version.in_buckets() for version in written)
+    vital, flags = (finished_version(folder / name) for name in ("vital", "intervention"))
+    facts = source.demographics().drop("max_bin")
+    if config.reaches("all"):
+        facts = facts.join(source.split().select("stay_id", "split"), "stay_id")
+    facts = facts.repartition(vital.record["buckets"], "stay_id")
+    return _side_by_side(vital.in_buckets(), flags.in_buckets(), facts)
+
+
+def published_rows(spark: SparkSession, database: str, facts: Sequence[str]) -> DataFrame:
+    """Each published vital row with its treatment flags and these columns of the static table."""
+    vital, flags, static = (spark.table(f"{database}.{name}") for name in Extract._fields)
+    return _side_by_side(vital.drop(*facts), flags.drop("split"), static.select("stay_id", *facts))
+
+
+def _side_by_side(vital: DataFrame, flags: DataFrame, facts: DataFrame) -> DataFrame:
+    """Both hourly tables are bucketed by stay, so the wide rows are neither shuffled nor sorted.
+
+    A bucket's flags are packed into one row per stay, which the vital rows look up when read.
+    """
     types = dict(flags.drop("stay_id", "bin").dtypes)
     bits = " | ".join(f"({name} << {at})" for at, name in enumerate(types))
     packed = flags.groupBy("stay_id").agg(
         F.expr(f"sort_array(collect_list(struct(bin, {bits} AS bits))).bits AS flags")
     )
-    facts = source.demographics().drop("max_bin")
-    if config.reaches("all"):
-        facts = facts.join(source.split().select("stay_id", "split"), "stay_id")
     unpacked = {
         name: F.getbit(F.expr("flags[bin]"), F.lit(at)).cast(kind)
         for at, (name, kind) in enumerate(types.items())
     }
-    facts = facts.repartition(written[0].record["buckets"], "stay_id")
     stays = packed.join(facts, "stay_id").hint("shuffle_hash")
     return vital.join(stays, "stay_id").withColumns(unpacked).drop("flags")
 
 
 def pack_vitals(rows: DataFrame, *leading: str) -> DataFrame:
     """The leading columns, the measurement columns as one array `vitals`, and any flags."""
-    vitals = ", ".join(f"double({name})" for name in VITAL_COLUMNS)
+    vitals = ", ".join(f"double({name})" for name in rows.columns if name in VITAL_TYPES)
     flags = [name for name in rows.columns if name in TREATMENTS]
     return rows.selectExpr(*leading, f"array({vitals}) AS vitals", *flags)
 
@@ -56,3 +67,9 @@ def combine_sources(panels: Mapping[str, DataFrame]) -> DataFrame:
         if None in types.values() or len(set(types.values())) > 1:
             raise ValueError(f"The sources disagree on feature {feature}: {types}")
     return union_tagged("source", panels)
+
+
+def bins_of_both(sources: SourceTables, config: ExtractConfig) -> DataFrame:
+    """Both sources' binned readings in long form, where merged variables may have any name."""
+    adapters = (kind(sources, replace(config, source=name)) for name, kind in ADAPTERS.items())
+    return union_tagged("source", {adapter.name: adapter.bins() for adapter in adapters})

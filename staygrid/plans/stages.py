@@ -7,26 +7,41 @@ from pyspark.sql import functions as F
 
 from staygrid.centre.adapter import Centre
 from staygrid.config import ExtractConfig
-from staygrid.functions.constants import constant_table
+from staygrid.functions.constants import constant_table, one_of
+from staygrid.layout import VARIABLES
 from staygrid.network.adapter import Network
+from staygrid.operators.merges import MergeError, final_names
 from staygrid.operators.sets import union_tagged
 from staygrid.sources.adapter import Adapter
 from staygrid.sources.schemas import CLINICAL_TABLES
+from staygrid.sources.tables import content_fingerprint
 from staygrid.storage.location import Location
-from staygrid.storage.tables import StageStore
+from staygrid.storage.tables import StageStore, settings_key
 from staygrid.workspace import Workspace
 
 ADAPTERS = {adapter.name: adapter for adapter in (Centre, Network)}
 
 
 def open_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:
-    """The configured source, with the stages saved for these settings and these input files."""
+    """The configured source, with the stages saved for these settings and these inputs."""
+    source = ADAPTERS[config.source](workspace.sources, config)
     inputs = workspace.sources.fingerprint([*CLINICAL_TABLES[config.source], "concept_rules"])
+    inputs |= {setting: content_fingerprint(rows) for setting, rows in source.user_tables.items()}
     if config.id_list:
         inputs["id_list"] = Location(workspace.spark, config.id_list).fingerprint()
+    # Edited bounds and column orders apply after the stages, and so leave them valid.
+    if source.rule_files and source.uses_cultures:
+        inputs["culture_sites"] = settings_key(source.rule_files.culture_sites)
+    if config.variable_merges:
+        _require_columns_for(final_names(source.user_tables["variable_merges"]))
     settings = {**config.stage_settings(), "inputs": inputs}
-    store = StageStore(workspace.cache / config.source, settings, force)
-    return ADAPTERS[config.source](workspace.sources, config, store)
+    source.store = StageStore(workspace.cache / config.source, settings, force)
+    return source
+
+
+def _require_columns_for(variables: DataFrame) -> None:
+    if homeless := variables.where(~one_of("variable", VARIABLES)).first():
+        raise MergeError(f"Merges end in {homeless.variable}, which the tables have no column for")
 
 
 def prefetch(source: Adapter, stages: Sequence[str] | None = None) -> DataFrame:

@@ -41,6 +41,8 @@ def statistics_for(workspace: Workspace, source: Adapter) -> Version:
         folder = statistics_folder(workspace, config)
         saved = latest_version(folder)
         settings = source.store.settings | config.statistics_settings()
+        if source.rule_files:
+            settings["bounds"] = settings_key(source.bounds)
         if source.store.force or saved is None or saved.record["settings"] != settings:
             write_table(_fit(source), folder, settings=settings)
     return load_statistics(workspace, config)

@@ -2,21 +2,28 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from functools import wraps
+from dataclasses import asdict
+from functools import cached_property, wraps
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from staygrid.config import ExtractConfig
 from staygrid.functions.constants import one_of
+from staygrid.operators.aggregates import bin_mean_count
 from staygrid.operators.cleaning import Bounds
+from staygrid.operators.code_index import RANGE_COLUMNS, CodeIndex
+from staygrid.operators.merges import PAIR_COLUMNS, pool_variables
 from staygrid.operators.sampling import split_stays
 from staygrid.operators.sets import union_events
 from staygrid.session import run_together
 from staygrid.sources.csv_files import read_id_list
+from staygrid.sources.rule_files import RuleFiles
 from staygrid.sources.rules import RuleBook
-from staygrid.sources.tables import Sources
-from staygrid.storage.tables import StageStore
+from staygrid.sources.tables import SourceTables
+from staygrid.sources.user_tables import read_user_table
+from staygrid.storage.location import Location
+from staygrid.storage.tables import StageStore, settings_key
 
 
 def stage(build: Callable) -> Callable:
@@ -38,7 +45,7 @@ def stage(build: Callable) -> Callable:
 class Adapter(ABC):
     """Presents one source's tables in the shapes that both sources share.
 
-    Every method returns a lazy DataFrame; nothing is written until `save` is called.
+    Every method returns a lazy DataFrame; no stage is written until `save` is called.
     """
 
     name: ClassVar[str]
@@ -46,10 +53,12 @@ class Adapter(ABC):
     source_stages: ClassVar[tuple[str, ...]]
     # Ids besides stay_id that the vital table carries.
     other_ids: ClassVar[tuple[str, ...]] = ()
+    # The id that diagnoses are recorded under.
+    diagnosed_id: ClassVar[str] = "stay_id"
 
     def __init__(
         self,
-        sources: Sources,
+        sources: SourceTables,
         config: ExtractConfig | None = None,
         store: StageStore | None = None,
         rules: RuleBook | None = None,
@@ -60,9 +69,35 @@ class Adapter(ABC):
         self.planned: dict[str, DataFrame] = {}
         self._rules = rules
 
+    @cached_property
+    def rule_files(self) -> RuleFiles | None:
+        """The user's edited rules, read once so that all steps of a run see the same."""
+        if not self.config.rules_dir:
+            return None
+        return RuleFiles.read(Location(self.sources.spark, self.config.rules_dir), self.name)
+
+    @cached_property
+    def user_tables(self) -> dict[str, DataFrame]:
+        """The tables that the configuration names, by setting."""
+        layouts = {"diagnosis_ranges": RANGE_COLUMNS, "variable_merges": PAIR_COLUMNS}
+        return {
+            setting: read_user_table(self.sources.spark, reference, columns)
+            for setting, columns in layouts.items()
+            if (reference := getattr(self.config, setting))
+        }
+
     @property
     def rules(self) -> RuleBook:
-        return self.sources.rules if self._rules is None else self._rules
+        if self._rules is None:
+            given = self.sources.rules
+            self._rules = self.rule_files.applied_to(given) if self.rule_files else given
+        return self._rules
+
+    @property
+    def settings(self) -> dict:
+        """All that results depend on: the stages' inputs, the configuration and the rule files."""
+        edits = self.rule_files and settings_key(asdict(self.rule_files))
+        return self.store.settings | asdict(self.config) | {"rule_files": edits}
 
     @property
     def bounds(self) -> Bounds:
@@ -87,7 +122,9 @@ class Adapter(ABC):
         return split_stays(self.stays())
 
     def bins_of(self, variables: Collection[str]) -> DataFrame:
-        """`bins` for a few variables. Unless bins are saved, only their own items are read."""
+        """`bins` for a few variables. Unless saved or merged, only their own items are read."""
+        if self.config.variable_merges:
+            return self.bins().where(one_of("variable", variables))
         narrowed = type(self)(self.sources, self.config, self.store, self._rules_behind(variables))
         narrowed.planned["stays"] = self.stays()
         return narrowed.bins().where(one_of("variable", variables))
@@ -112,6 +149,10 @@ class Adapter(ABC):
     def disease_groups(self) -> DataFrame:
         """(stay_id, patient_group) for all stays, in the cohort or not."""
 
+    @abstractmethod
+    def diagnoses(self) -> DataFrame:
+        """The `diagnosed_id`, icd_code and icd_version of every recorded diagnosis."""
+
     @abstractmethod
     def bins(self) -> DataFrame:
         """(stay_id, bin, variable, mean, n) for the bins that have readings.
@@ -130,6 +171,11 @@ class Adapter(ABC):
     def _has_saved(self, *stages: str) -> bool:
         return bool(self.store) and all(self.store.find(name) is not None for name in stages)
 
+    def _binned(self, tallies: DataFrame) -> DataFrame:
+        if self.config.variable_merges:
+            return pool_variables(tallies, self.user_tables["variable_merges"])
+        return bin_mean_count(tallies)
+
     def _routes(self, *routes: tuple[list[str], Callable[[], DataFrame]]) -> DataFrame:
         """Stack the readings of (kinds of rule, reader) routes, leaving out those without rules."""
         used = [(kinds, read) for kinds, read in routes if self.rules.of_kind(*kinds)]
@@ -144,7 +190,7 @@ class Adapter(ABC):
         return self.sources.table(table), self.stays(), self.rules
 
     def _requested(self, cohort: DataFrame) -> DataFrame:
-        """Narrow a cohort to the configured patient group and id list."""
+        """Narrow a cohort to the configured patient group, id list and diagnoses."""
         if self.config.patient_group != "generic":
             groups = self.disease_groups()
             members = groups.where(groups["patient_group"] == self.config.patient_group)
@@ -152,4 +198,9 @@ class Adapter(ABC):
         if self.config.id_list:
             listed = read_id_list(self.sources.spark, self.config.id_list).distinct()
             cohort = cohort.join(listed, "stay_id", "left_semi")
+        if self.config.diagnosis_ranges:
+            index = CodeIndex.of_table(self.user_tables["diagnosis_ranges"], on=["icd_version"])
+            diagnosed = index.match_codes(self.diagnoses(), "icd_code").select(self.diagnosed_id)
+            members = cohort.join(diagnosed.distinct(), self.diagnosed_id, "left_semi")
+            cohort = members.select(cohort.columns)
         return cohort

@@ -1,5 +1,6 @@
-"""A folder of source tables, each a Parquet file or a folder of them named TABLE.parquet."""
+"""Source tables under their declared schemas, and a folder of Parquet files as their home."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from threading import Lock
 
@@ -26,16 +27,44 @@ def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> Non
         raise MissingColumnError(f"{table} has no column {', '.join(missing)}")
 
 
-class Sources:
-    """Reads the source tables and the concept rules of one data folder."""
+def content_fingerprint(rows: DataFrame) -> list:
+    """The number of rows and a checksum of their values, whatever their order."""
+    checksum = "string(sum(cast(xxhash64(to_json(struct(*))) AS decimal(38, 0))))"
+    return list(rows.selectExpr("count(*)", checksum).first())
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+
+class SourceTables(ABC):
+    """The source tables and the concept rules of one study."""
+
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = Location(spark, data_dir)
-        self._opened: dict[str, DataFrame] = {}
         self._rules: RuleBook | None = None
         self._loading_rules = Lock()
 
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """The table under its declared schema. Stops if it or one of its columns is missing."""
+
+    @abstractmethod
+    def fingerprint(self, names: Iterable[str]) -> dict:
+        """Identifies the present contents of tables, so that stale stages are not reused."""
+
+    @property
+    def rules(self) -> RuleBook:
+        with self._loading_rules:
+            if self._rules is None:
+                self._rules = RuleBook.load(self.table("concept_rules"))
+        return self._rules
+
+
+class Sources(SourceTables):
+    """Reads a data folder, where a table is a Parquet file or folder named TABLE.parquet."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark)
+        self._folder = Location(spark, data_dir)
+        self._opened: dict[str, DataFrame] = {}
+
     def location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
 
@@ -66,12 +95,4 @@ class Sources:
         return reader.options(**options).parquet(location.path)
 
     def fingerprint(self, names: Iterable[str]) -> dict:
-        """Identifies the present contents of tables, so that stale stages are not reused."""
         return {name: self.location(name).fingerprint() for name in names}
-
-    @property
-    def rules(self) -> RuleBook:
-        with self._loading_rules:
-            if self._rules is None:
-                self._rules = RuleBook.load(self.table("concept_rules"))
-        return self._rules

@@ -5,8 +5,18 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> list:
+    """A summary of the path, size and time of change of every file at or under these paths."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return list(summary.first())
+
 
 @dataclass(frozen=True)
 class Location:
@@ -62,9 +72,7 @@ class Location:
             return None
         if not self.is_folder():
             return [self.file_size(), self._status().getModificationTime()]
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-        return list(summary.first())
+        return files_fingerprint(self.spark, [self.path])
 
     def remove(self) -> None:
         """Delete this folder with all that is in it. Only for one that the caller has made."""
@@ -88,12 +96,16 @@ class Location:
         self.write_text(json.dumps(record, indent=1))
 
     def write_text(self, text: str) -> None:
-        """Create a new file. It takes its name only once it is complete."""
+        """Create a new file, which may be edited by hand. It takes its name once it is complete."""
+        file_system = self._file_system
+        if is_instance_of(self.spark.sparkContext._gateway, file_system, _CHECKSUMMED):
+            # Hadoop would keep a checksum beside a local file, and refuse to read it after an edit.
+            file_system = file_system.getRawFileSystem()
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
-        stream = self._file_system.create(draft, False)
+        stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
+        if self.exists() or not file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(f"Another job has already written {self.path}")

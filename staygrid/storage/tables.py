@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from staygrid.storage.location import Location
@@ -97,14 +97,18 @@ def write_table(
     folder: Location,
     partition_by: Sequence[str] = (),
     buckets: int | None = None,
+    metrics: Sequence[Column] = (),
     **record,
 ) -> DataFrame:
     """Save `rows` as Parquet and return them as read back.
 
     An hourly table may be cut into `buckets` by stay, each in stay and bin order. Its rows should
-    be partitioned that way already, or every task writes a file for every bucket.
+    be partitioned that way already, or every task writes a file for every bucket. `metrics` are
+    named aggregates, which are taken on the rows as they are written and recorded with the table.
     """
-    writer = rows.write.format("parquet").partitionBy(list(partition_by))
+    observed = Observation()
+    watched = rows.observe(observed, *metrics) if metrics else rows
+    writer = watched.write.format("parquet").partitionBy(list(partition_by))
     if any(isinstance(field.dataType, ArrayType) for field in rows.schema):
         writer = writer.option("parquet.block.row.count.limit", MATRICES_PER_ROW_GROUP)
 
@@ -116,7 +120,8 @@ def write_table(
         else:
             writer.save(files.path)
         layout = {"partition_by": list(partition_by), "buckets": buckets}
-        return {**record, **layout, "schema": rows.schema.jsonValue()}
+        taken = observed.get if metrics else {}
+        return {**record, **layout, "metrics": taken, "schema": rows.schema.jsonValue()}
 
     return publish(folder, write).table()
 
@@ -158,7 +163,7 @@ class StageStore:
         return self._opened.get(name)
 
     def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
-        """`layout` is the partition_by and buckets of `write_table`."""
+        """`layout` is the partition_by, buckets and metrics of `write_table`."""
         saved = write_table(rows, self.folder / name, **layout, settings=self.settings)
         self._opened[name] = saved
         return saved

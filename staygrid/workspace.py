@@ -1,12 +1,14 @@
 """Where a study reads its source tables and keeps what it derives from them."""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from staygrid.session import shared_dir
-from staygrid.sources.tables import Sources
+from staygrid.sources.named_tables import NamedSources
+from staygrid.sources.tables import Sources, SourceTables
 from staygrid.storage.location import Location
 from staygrid.storage.tables import settings_key
 
@@ -17,7 +19,7 @@ WORKSPACE_SETTING = "spark.staygrid.workspace"
 class Workspace:
     """Source tables, a folder for results, and a folder for stages that can be rebuilt."""
 
-    sources: Sources
+    sources: SourceTables
     output: Location
     cache: Location
 
@@ -25,11 +27,11 @@ class Workspace:
     def open(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data: str | Mapping[str, str],
         output_dir: str | None = None,
         cache_dir: str | None = None,
     ) -> "Workspace":
-        """Open the tables in `data_dir`.
+        """Open the tables in a data folder, or by a mapping to their names in the catalog.
 
         Folders that are not given lie under spark.staygrid.workspace. Without that setting they
         lie under spark.checkpoint.dir and belong to this Spark application alone.
@@ -38,9 +40,9 @@ class Workspace:
         def folder(given: str | None, name: str) -> Location:
             if given:
                 return Location(spark, given)
-            return _default_root(spark) / settings_key({"data_dir": data_dir}) / name
+            return _default_root(spark) / settings_key({"data_dir": data}) / name
 
-        sources = Sources(spark, data_dir)
+        sources = Sources(spark, data) if isinstance(data, str) else NamedSources(spark, data)
         return cls(sources, folder(output_dir, "output"), folder(cache_dir, "cache"))
 
     @property

@@ -10,9 +10,10 @@ from staygrid.datasets.tensors import stay_tensors
 from staygrid.layout import VITAL_COLUMNS
 from staygrid.plans import extract as extraction
 from staygrid.plans.audit import audit_extract
-from staygrid.plans.extract import StayMismatchError, extract, read_extract, require_same_stays
+from staygrid.plans.extract import extract, read_extract
 from staygrid.plans.panel import combine_sources, hourly_rows
 from staygrid.plans.stages import open_source
+from staygrid.plans.verification import StayMismatchError, require_same_stays
 from staygrid.sources import footers
 from staygrid.sources.tables import MissingColumnError
 from tests import ward

@@ -25,7 +25,7 @@ def chance():
 
 
 @pytest.mark.parametrize("key", ["stay_id", "subject_id"])
-def test_events_find_their_stays_without_a_broadcast(spark, chance, key):
+def test_events_find_their_stays_without_a_broadcast(spark, chance, no_broadcasts, key):
     starts = [at(hours=chance.randrange(300)) for _ in range(12)]
     stays = [(n, n % 3, start, start + timedelta(hours=50)) for n, start in enumerate(starts)]
     owners = [0, 0, 1, 2, None]

@@ -9,7 +9,6 @@ from staygrid import ExtractConfig
 from staygrid.catalog import all_queries
 from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
-from staygrid.operators import joins, skew
 from staygrid.operators.sampling import balanced_resample
 from staygrid.profiling.stays import centre_summary
 from staygrid.sources.tables import Sources
@@ -46,15 +45,6 @@ def test_totals_and_searches_need_no_cross_join(spark, messy_dir, plan_of, name)
     assert not re.search("Cartesian|NestedLoop", plan_of(all_queries()[name](spark, messy_dir)))
 
 
-@pytest.fixture
-def no_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1000)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def scans(plan: str) -> Counter:
     return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
 
