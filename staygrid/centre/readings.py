@@ -62,7 +62,12 @@ def chart_readings(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) ->
 def chart_tallies(chartevents: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """The readings of `vital_signs` and `chart_readings` from one scan, tallied per chart time."""
     tally = partial(tally_readings, kind="vital", variables=VITAL_SIGNS)
-    tallies = reduce_in_stay(chart_entries(chartevents, rules), stays, tally, chartevents)
+    entries = chart_entries(chartevents, rules)
+    return round_temperatures(reduce_in_stay(entries, stays, tally, chartevents))
+
+
+def round_temperatures(tallies: DataFrame) -> DataFrame:
+    """Round the tallies that are an `averaged` temperature, as `vital_signs` does."""
     is_temperature = F.expr("averaged AND variable = 'temperature'")
     rounded = F.when(is_temperature, round_mean("total", TEMPERATURE_DECIMALS))
     return tallies.withColumn("total", rounded.otherwise(F.col("total")))

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sparse rows grow fifty-fold after their last shuffle, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Live tables never drop any state, so it must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _choosing_folder = Lock()

@@ -61,11 +61,6 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def names(self) -> list[str]:
-        """The entries of this folder."""
-        listing = self._file_system.listStatus(self._hadoop_path)
-        return [entry.getPath().getName() for entry in listing]
-
     def fingerprint(self) -> list | None:
         """A summary of every file's path, size and time of change; None if nothing is here."""
         if not self.exists():
@@ -74,10 +69,6 @@ class Location:
             return [self.file_size(), self._status().getModificationTime()]
         return files_fingerprint(self.spark, [self.path])
 
-    def remove(self) -> None:
-        """Delete this folder with all that is in it. Only for one that the caller has made."""
-        self._file_system.delete(self._hadoop_path, True)
-
     def parquet_columns(self) -> list[str]:
         """The top-level columns in this Parquet file's footer, read without starting a job."""
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -1,10 +1,11 @@
 """The network's current laboratory results, kept up to date as revisions arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staygrid.network.adapter import Network
 from staygrid.network.readings import REVISION, SAMPLE, current_results, lab_revisions
+from staygrid.network.treatments import by_stay
+from staygrid.operators.joins import screen
 from staygrid.operators.rules import match_rules
 from staygrid.storage.location import Location
 from staygrid.streaming.live_table import LiveTable
@@ -14,6 +15,7 @@ class LabResults(LiveTable):
     """All revisions are remembered, so a value can fall back when its revision is contradicted."""
 
     key = (*SAMPLE, "variable")
+    summary_key = REVISION
     scope = SAMPLE
 
     def __init__(self, folder: Location, network: Network):
@@ -24,13 +26,8 @@ class LabResults(LiveTable):
         # The year is the only date that the network records.
         return self.network.stays().selectExpr("stay_id", "hospitaldischargeyear AS period")
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return lab_revisions(rows, self.network.rules)
-
-    def combine(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*REVISION).agg(
-            F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-        )
+    def summarise(self, stream: DataFrame) -> DataFrame:
+        return lab_revisions(screen(by_stay(stream), self.stays), self.network.rules)
 
     def derive(self, summaries: DataFrame) -> DataFrame:
         return current_results(summaries, self.network.rules)

@@ -12,14 +12,9 @@ from staygrid.network.adapter import Network
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.storage.location import Location
 from staygrid.storage.tables import settings_key
-from staygrid.streaming.chart import (
-    HourlyBins,
-    HourlyVitals,
-    LatestVitals,
-    RiskScores,
-    entered_late,
-)
+from staygrid.streaming.chart import HourlyVitals, LatestVitals, RiskScores
 from staygrid.streaming.labs import LabResults
+from staygrid.streaming.late_entries import BIN_KEY, HourlyBins, entered_late
 from staygrid.workspace import Workspace
 
 # A backlog is worked off in batches of about this many bytes of files for each core.
@@ -87,4 +82,4 @@ def late_chart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start(chart.where(~entered_late()))
     before = table.read().withColumnsRenamed({"mean": "old_mean", "n": "old_n"})
     table.merge("late", chart.where(entered_late()))
-    return table.read().join(before, list(table.key), "left").fillna(0, "old_n")
+    return table.read().join(before, list(BIN_KEY), "left").fillna(0, "old_n")

@@ -56,3 +56,11 @@ def no_broadcasts(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

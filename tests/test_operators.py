@@ -41,14 +41,6 @@ def test_events_find_their_stays_without_a_broadcast(spark, chance, no_broadcast
     )
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize("note", ["id", "id DIV 400000"], ids=["distinct rows", "exact copies"])
 def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, monkeypatch, note):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 25_000)

@@ -1,14 +1,10 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from staygrid.session import run_together
-from staygrid.storage import ledger
-from staygrid.storage.ledger import Ledger
 from staygrid.storage.location import Location
 from staygrid.storage.tables import StageStore, publish, read_table, write_table
-from tests.support import frame, tuples
 
 
 @pytest.fixture
@@ -50,30 +46,3 @@ def test_a_fingerprint_notices_any_file_replaced_by_one_of_equal_size(folder, re
     assert folder.fingerprint() == before
     parts[replaced].write_text("two")
     assert folder.fingerprint() != before
-
-
-def add_up(rows):
-    return rows.groupBy("stay_id").agg(F.sum("n").alias("n"))
-
-
-def test_a_ledger_counts_each_delivery_once_and_retires_merged_parts(spark, folder, monkeypatch):
-    monkeypatch.setattr(ledger, "MERGE_AFTER", 3)
-    writer = Ledger(folder, add_up)
-    for number in [*range(7), 0, 6]:
-        writer.add(f"day-{number}", frame(spark, "stay_id long, n long", [(1, 1)]))
-    reader = Ledger(folder, add_up)
-    assert reader.n_deliveries() == 7
-    assert [tuples(part) for part in reader.parts()] == [[(1, 3)], [(1, 3)], [(1, 1)]]
-    left = {path.parts[-3] for path in Path(folder.path).glob("deliveries/*/*/rows")}
-    assert left == {"day-3", "day-4", "day-5", "day-6"}
-
-
-def test_a_delivery_that_missed_the_log_is_taken_again_even_after_another(spark, folder):
-    rows = frame(spark, "stay_id long, n long", [(1, 1)])
-    Ledger(folder, add_up).add("first", rows)
-    # As if the writer had stopped just before its last step.
-    Path(folder.path, "log", "1.json").unlink()
-    resumed = Ledger(folder, add_up)
-    for name in ("other", "first", "empty"):
-        resumed.add(name, rows.where(F.lit(name != "empty")))
-    assert tuples(add_up(resumed.stored())) == [(1, 2)]

@@ -13,11 +13,12 @@ from staygrid.network.adapter import Network
 from staygrid.sources.schemas import SCHEMAS, ddl
 from staygrid.sources.tables import Sources
 from staygrid.storage.location import Location
-from staygrid.streaming import live_table, queries
-from staygrid.streaming.chart import HourlyBins, HourlyVitals, LatestVitals, RiskScores
+from staygrid.streaming import late_entries, live_table, queries
+from staygrid.streaming.chart import HourlyVitals, LatestVitals, RiskScores
 from staygrid.streaming.labs import LabResults
+from staygrid.streaming.late_entries import HourlyBins
 from tests import ward
-from tests.support import assert_matches_definition, frame, tuples, write_sources
+from tests.support import arrow_table, assert_matches_definition, frame, tuples, write_sources
 from tests.ward import PULSE, at
 
 
@@ -34,6 +35,15 @@ def growing_copy(source_dir: str, folder: Path, streamed: str):
     return str(folder), deliver
 
 
+def stream_with(spark, folder: Path, table: str, rows: list):
+    """The stream of a table's folder, after one more file with these rows has arrived in it."""
+    inbox = folder / f"{table}.parquet"
+    inbox.mkdir(exist_ok=True)
+    file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table(ddl(SCHEMAS[table]), rows), file)
+    return Sources(spark, str(folder)).stream(table)
+
+
 def crash(*_):
     raise InterruptedError
 
@@ -63,22 +73,40 @@ def test_a_crash_in_the_middle_of_a_batch_loses_and_doubles_nothing(
 
 def test_a_result_is_replaced_falls_back_and_is_withdrawn(spark, ward_workspace, tmp_path):
     table = LabResults(Location(spark, str(tmp_path)), Network(ward_workspace.sources))
-    arrivals = [(20, 7.4, [7.4]), (10, 7.3, [7.4]), (20, 7.5, [7.3]), (10, 7.2, [])]
-    for number, (revised, result, expected) in enumerate(arrivals):
-        delivery = frame(spark, ddl(SCHEMAS["unit_lab"]), [(1, "pH", 5, revised, result)])
-        table.merge(str(number), delivery)
-        assert [value for (value,) in tuples(table.read(), "value")] == expected
+    arrivals = [(20, 7.4, [7.4]), (10, 7.3, [7.4]), (None, 7.0, [7.4]), (20, 7.5, [7.3])]
+    for revised, result, expected in [*arrivals, (10, 7.2, [])]:
+        stream = stream_with(spark, tmp_path, "unit_lab", [(1, "pH", 5, revised, result)])
+        assert [value for (value,) in tuples(table.catch_up(stream), "value")] == expected
 
 
-def test_a_late_entry_changes_its_reading_and_counts_once(spark, ward_workspace, tmp_path):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
+    spark, ward_workspace, tmp_path, monkeypatch
+):
+    table = HourlyVitals(Location(spark, str(tmp_path)), Centre(ward_workspace.sources))
+    pulses = [[ward.chart(1, PULSE, at(minutes=10), value)] for value in (60.0, 90.0)]
+    table.catch_up(stream_with(spark, tmp_path, "chartevents", pulses[0]))
+    stream, append = stream_with(spark, tmp_path, "chartevents", pulses[1]), table._append
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "_append", lambda *given: crash(append(*given)))
+        table.catch_up(stream)
+    assert tuples(table.catch_up(stream)) == [(1, 0, "heart_rate", 75.0, 1)]
+
+
+def test_a_late_entry_changes_its_reading_and_counts_once(
+    spark, ward_workspace, tmp_path, monkeypatch
+):
     table = HourlyBins(Location(spark, str(tmp_path)), Centre(ward_workspace.sources))
     table.start(ward_workspace.sources.table("chartevents"))
     first, *others = tuples(table.read())
     assert first == (1, 0, "heart_rate", 85.0, 2)
 
     entry = {"stay_id": 1, "itemid": PULSE, "charttime": at(minutes=40), "valuenum": 120.0}
+    late = frame(spark, ddl(SCHEMAS["chartevents"]), [entry])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(late_entries, "_bins", crash)
+        table.merge("late", late)
     for _ in range(2):
-        table.merge("late", frame(spark, ddl(SCHEMAS["chartevents"]), [entry]))
+        table.merge("late", late)
         assert tuples(table.read()) == [(1, 0, "heart_rate", 90.0, 2), *others]
 
 
@@ -128,13 +156,13 @@ def test_a_delivery_for_many_stays_reads_no_shelf_of_other_periods(spark, tmp_pa
             for stay, day in day_of.items()
             if day in days
         ]
-        return frame(spark, ddl(SCHEMAS["chartevents"]), rows)
+        return stream_with(spark, tmp_path, "chartevents", rows)
 
-    table.merge("history", pulses({0, 1, 2}, minute=1))
-    untouched = list(tmp_path.glob("live/summaries/**/shelf=[01]/*.parquet"))
+    table.catch_up(pulses({0, 1, 2}, minute=1))
+    untouched = list(tmp_path.glob("live/shelves/shelf=[01]/*.parquet"))
     assert len({file.parent for file in untouched}) == 2
     for file in untouched:
         file.write_text("deliberately not Parquet")
-    table.merge("today", pulses({2}, minute=2))
+    table.catch_up(pulses({2}, minute=2))
     expected = [(stay, 62.0 if day == 2 else 61.0) for stay, day in day_of.items()]
     assert tuples(table.read(), "stay_id", "value") == expected
