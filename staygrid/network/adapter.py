@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staygrid.functions.times import offset_bin
 from staygrid.network import cohort, readings, treatments
 from staygrid.operators.aggregates import as_tallies, count_twice, unpivot_readings
-from staygrid.operators.joins import restrict_to_cohort
+from staygrid.operators.joins import restrict_to_cohort, screen
 from staygrid.operators.sets import narrowed_in_turn, union_events
 from staygrid.sources.adapter import Adapter, stage
 from staygrid.sources.rules import RuleBook
@@ -63,7 +63,7 @@ class Network(Adapter):
     @stage
     def lab_results(self) -> DataFrame:
         labs = treatments.by_stay(self.sources.table("unit_lab"))
-        return restrict_to_cohort(self._results_of_all_stays(), self.stays(), labs)
+        return restrict_to_cohort(labs, self.stays(), self._current_results)
 
     @stage
     def vital_signs(self) -> DataFrame:
@@ -79,10 +79,9 @@ class Network(Adapter):
             signs = unpivot_readings(self.vital_signs(), readings.SAMPLE, readings.VITAL_SIGNS)
             tallies = as_tallies(union_events([signs, self.bedside_readings(), self.lab_results()]))
         else:
-            chart = self.sources.table("nursecharting"), self.rules
             tallies = self._routes(
-                (["nurse_vital", "nurse_single"], lambda: readings.chart_tallies(*chart)),
-                (["lab"], lambda: as_tallies(self._results_of_all_stays())),
+                (["nurse_vital", "nurse_single"], self._chart_tallies),
+                (["lab"], lambda: as_tallies(self._current_results(self._screened("unit_lab")))),
             )
         pooled = count_twice(tallies, readings.CUFF_PRESSURES).withColumn(
             "bin", offset_bin("chartoffset", self.config.bin_hours)
@@ -113,9 +112,14 @@ class Network(Adapter):
         stacked = union_events([self.drug_intervals(), self.fluid_spans(), ventilation])
         return stacked.select("stay_id", "treatment", "start_bin", "end_bin")
 
-    def _results_of_all_stays(self) -> DataFrame:
-        revisions = readings.lab_revisions(self.sources.table("unit_lab"), self.rules)
-        return readings.current_results(revisions, self.rules)
+    def _screened(self, table: str) -> DataFrame:
+        return screen(treatments.by_stay(self.sources.table(table)), self.stays())
+
+    def _chart_tallies(self) -> DataFrame:
+        return readings.chart_tallies(self._screened("nursecharting"), self.rules)
+
+    def _current_results(self, labs: DataFrame) -> DataFrame:
+        return readings.current_results(readings.lab_revisions(labs, self.rules), self.rules)
 
     def _rules_behind(self, variables: Collection[str]) -> RuleBook:
         # A revision that is valid under any of a test's rules replaces the older ones.

@@ -60,19 +60,26 @@ def current_results(revisions: DataFrame, rules: RuleBook) -> DataFrame:
 
 def vital_signs(charting: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per stay, offset and entry offset, with the mean of each vital sign's entries."""
-    valid = _valid_entries(charting, rules.of_kind("nurse_vital"))
-    signs = pivot_avg(valid, [*SAMPLE, "entryoffset"], VITAL_SIGNS)
-    return restrict_to_cohort(signs, stays, by_stay(charting))
+
+    def signs(rows: DataFrame) -> DataFrame:
+        valid = _valid_entries(rows, rules.of_kind("nurse_vital"))
+        return pivot_avg(valid, [*SAMPLE, "entryoffset"], VITAL_SIGNS)
+
+    return restrict_to_cohort(by_stay(charting), stays, signs)
 
 
 def bedside_readings(charting: DataFrame, stays: DataFrame, rules: RuleBook) -> DataFrame:
     """Coma scores, urine, weight, tidal volume, and venous pressure in whole mmHg."""
-    valid = _valid_entries(charting, rules.of_kind("nurse_single"))
-    return restrict_to_cohort(valid.select(*SAMPLE, "variable", "value"), stays, by_stay(charting))
+
+    def readings(rows: DataFrame) -> DataFrame:
+        valid = _valid_entries(rows, rules.of_kind("nurse_single"))
+        return valid.select(*SAMPLE, "variable", "value")
+
+    return restrict_to_cohort(by_stay(charting), stays, readings)
 
 
 def chart_tallies(charting: DataFrame, rules: RuleBook) -> DataFrame:
-    """The readings of `vital_signs` and `bedside_readings` from one scan, for all stays."""
+    """The readings of `vital_signs` and `bedside_readings` from one scan, for any stay."""
     valid = _valid_entries(charting, rules)
     return tally_readings(valid, [*SAMPLE, "entryoffset"], "nurse_vital", VITAL_SIGNS)
 
@@ -88,7 +95,7 @@ def culture_bins(
         "screen": F.when(F.col("antibiotic") != "", 1),
         "has_sensitivity": F.when(level == "Sensitive", 1).when(level == "Resistant", 0),
     }
-    cultures = by_stay(microlab).withColumns(
+    cultures = screen(by_stay(microlab), stays).withColumns(
         {"bin": offset_bin("culturetakenoffset", bin_hours), **findings}
     )
     return on_grid(bin_last(cultures, "culturetakenoffset", list(findings)), stays)
@@ -96,7 +103,7 @@ def culture_bins(
 
 def on_grid(binned: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep the bins of these stays, from that of admission to that of discharge."""
-    bounded = join_binned(screen(binned, stays), stays.select("stay_id", "max_bin"))
+    bounded = join_binned(binned, stays.select("stay_id", "max_bin"))
     return bounded.where("bin >= 0 AND bin <= max_bin").drop("max_bin")
 
 

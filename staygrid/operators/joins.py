@@ -52,6 +52,12 @@ def join_lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if how in _FILTERING_JOINS:
         rows = BloomFilter.of(table, *keys).keep(rows, *keys)
+    return _join_salted(rows, table, keys, how, source)
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, source: DataFrame | None
+) -> DataFrame:
     # The salt comes from the row and its input partition. That spreads even exact copies, and a
     # retried task still sends each row to the same place.
     luck = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -71,10 +77,7 @@ def join_binned(binned: DataFrame, stays: DataFrame, how: str = "inner") -> Data
 
 
 def screen(rows: DataFrame, stays: DataFrame, key: str = "stay_id") -> DataFrame:
-    """Drop all or nearly all rows whose key no stay has, without a shuffle.
-
-    Spark moves this ahead of the aggregations by that key that the rows came from.
-    """
+    """Drop all or nearly all rows whose key no stay has, without a shuffle."""
     if fits_broadcast(stays):
         return rows.join(F.broadcast(stays.select(key)), key, "left_semi")
     return BloomFilter.of(stays, key).keep(rows, key)
@@ -91,14 +94,18 @@ def screen_groups(rows: DataFrame, stays: DataFrame, key: str, group: str) -> Da
 
 
 def restrict_to_cohort(
-    rows: DataFrame, stays: DataFrame, source: DataFrame | None = None
+    events: DataFrame,
+    stays: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Keep the rows of the given stays.
+    """The events of the given stays, put through `reduce`, which must treat each stay on its own.
 
-    Call it after an aggregation by stay. Spark moves the broadcast stays, or else their Bloom
-    filter, ahead of the aggregation, so the events of other stays are never shuffled.
+    They are screened first. The few that a Bloom filter lets through are removed once reduced.
     """
-    return join_stays(rows, stays.select("stay_id"), "left_semi", source)
+    reduced = reduce(screen(events, stays))
+    if fits_broadcast(stays):
+        return reduced
+    return _join_salted(reduced, stays.select("stay_id"), ["stay_id"], "left_semi", events)
 
 
 def period_buckets(periods: DataFrame) -> DataFrame:
@@ -153,8 +160,9 @@ def reduce_in_stay(
     if fits_broadcast(stays):
         placed = events_in_stay(events, stays, "stay_id")
         return reduce(placed, ["stay_id", "icu_intime", "charttime"])
-    reduced = reduce(events, ["stay_id", "charttime"])
-    return join_stays(reduced, stays.select(*_PERIOD), source=source).where(_IN_PERIOD)
+    reduced = reduce(screen(events, stays), ["stay_id", "charttime"])
+    placed = _join_salted(reduced, stays.select(*_PERIOD), ["stay_id"], "inner", source)
+    return placed.where(_IN_PERIOD)
 
 
 def intervals_in_stay(intervals: DataFrame, stays: DataFrame) -> DataFrame:

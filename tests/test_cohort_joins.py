@@ -43,7 +43,7 @@ def test_a_filter_keeps_its_size_and_all_its_keys_and_few_others(spark, monkeypa
 
 @pytest.mark.parametrize("adapter", [Centre, Network])
 def test_the_events_of_other_stays_are_dropped_before_the_first_shuffle(
-    spark, messy_dir, no_broadcasts, monkeypatch, adapter
+    spark, messy_dir, no_broadcasts, monkeypatch, record_property, adapter
 ):
     def bins_of_a_twentieth():
         source = adapter(Sources(spark, messy_dir))
@@ -54,7 +54,8 @@ def test_the_events_of_other_stays_are_dropped_before_the_first_shuffle(
     filtered, few = bins_of_a_twentieth()
     monkeypatch.setattr(BloomFilter, "keep", lambda _, rows, *keys: rows)
     unfiltered, many = bins_of_a_twentieth()
-    assert filtered.num_rows > 0 and few < many / 5
+    record_property("shuffled_rows", (few, many))
+    assert filtered.num_rows > 0 and few < many / 10
     assert_same_rows(filtered, unfiltered)
 
 
