@@ -1,25 +1,35 @@
 """Exact top-k search by inner product, accumulated term at a time.
 
-Queries and candidates are dealt into blocks of bounded size, and every query block meets every
-candidate block in a task of its own. The task inverts its candidates into postings. Each query adds
-the weighted postings of its terms to one dense array of scores, from which a partition selects the
-best k. Spark then merges the blocks' short lists. Nothing is broadcast or collected.
+Queries are cut into batches of bounded size. Each batch is broadcast and meets the candidates where
+they lie, so those are never shuffled. A task inverts a block of candidates at a time into postings.
+Each query adds the weighted postings of its terms to one dense array of scores, from which a
+partition selects the best k. The task merges its blocks' short lists, and Spark those of the tasks.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staygrid.llm.arrays import from_lists, owners
+from staygrid.llm.arrays import from_lists, owners, stretches
 from staygrid.llm.columns import all_finite
-from staygrid.operators.ranking import top_k
+from staygrid.operators.ranking import running_totals, top_k
+from staygrid.storage.scratch import scratch_folder
 
+# A batch of queries is about 32 MiB. A block of candidates keeps its scores in a core's cache.
+BATCH_POSTINGS = 2_000_000
 BLOCK_POSTINGS = 500_000
 
+# Every task returns k rows per query, so there are only a few for each core, however large.
+TASKS_PER_CORE = 4
+
 # A term held by this share of a block is stored as a whole column, which adds up faster.
 _DENSE_SHARE = 0.25
 
@@ -47,7 +57,11 @@ def quantize(
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, block_postings: int = BLOCK_POSTINGS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_postings: int = BLOCK_POSTINGS,
+    batch_postings: int = BATCH_POSTINGS,
 ) -> DataFrame:
     """Each query's k candidates of highest inner product, as (query_id, rank, id, score).
 
@@ -56,41 +70,73 @@ def top_k_search(
     to the smaller id, and rows that share no term, such as those with empty or null arrays, score 0
     and are ranked like any other. Rows without an id take no part. Where an id is repeated, a pair
     of ids counts once, with its best score. Scores are exact; a leading one that does not fit 64
-    bits raises an error. If either frame is empty, so is the result.
+    bits raises an error. A row longer than a block or batch still counts whole. If either frame is
+    empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asking, n_query_blocks = _in_blocks(queries, "query_block", block_postings)
-    offered, n_candidate_blocks = _in_blocks(candidates, "candidate_block", block_postings)
-
-    def meeting_all(rows: DataFrame, other_block: str, count: int):
-        copies = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.groupBy("query_block", "candidate_block")
-
-    short_lists = (
-        meeting_all(asking, "candidate_block", n_candidate_blocks)
-        .cogroup(meeting_all(offered, "query_block", n_query_blocks))
-        .applyInArrow(lambda left, right: _search(left, right, k), from_arrow_schema(_HITS))
-    )
-    merged = top_k(short_lists, ["query_id"], [F.desc("score"), "id"], k)
-    return merged.select("query_id", F.col("place").alias("rank"), "id", "score")
-
-
-def _in_blocks(rows: DataFrame, block: str, block_postings: int) -> tuple[DataFrame, int]:
-    """The rows that take part, each with the number of its block, and the number of blocks."""
+    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession)
+    batched = _in_batches(_sparse_rows(queries), k, batch_postings)
+    batched.write.parquet((folder / "queries").path, partitionBy="batch")
+    batched = spark.read.schema(batched.schema).parquet((folder / "queries").path)
+    n_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    offered, schema = _sparse_rows(candidates).coalesce(n_tasks), from_arrow_schema(_HITS)
+
+    for batch in [row.batch for row in batched.select("batch").distinct().collect()] or [0]:
+        asking = spark.sparkContext.broadcast(batched.where(F.col("batch") == batch).toArrow())
+        hits = offered.mapInArrow(partial(_scan, asking, k, block_postings), schema)
+        _merge(hits, k).write.parquet((folder / "hits").path, "append")
+        asking.destroy()
+    # The rows of a repeated query id may have fallen into two batches.
+    return _merge(spark.read.parquet((folder / "hits").path), k)
+
+
+def _sparse_rows(rows: DataFrame) -> DataFrame:
     whole = F.col("terms").isNotNull() & F.col("weights").isNotNull()
-    rows = rows.where("id IS NOT NULL").select(
+    return rows.where("id IS NOT NULL").select(
         F.col("id").cast("long"),
         F.when(whole, F.col("terms").cast("array<long>")).alias("terms"),
         F.when(whole, F.col("weights").cast("array<long>")).alias("weights"),
     )
-    postings = rows.agg(F.sum(F.greatest(F.array_size("terms"), F.lit(1)))).first()[0] or 0
-    n_blocks = postings // block_postings + 1
-    return rows.withColumn(block, F.pmod(F.xxhash64("id"), n_blocks).cast("int")), n_blocks
+
+
+def _in_batches(queries: DataFrame, k: int, batch_postings: int) -> DataFrame:
+    """Add `batch`. Its postings and hits together exceed the limit by less than one query's."""
+    sized = queries.withColumn("size", F.zeroifnull(F.array_size("terms")) + k)
+    totalled = running_totals(sized, [], F.xxhash64("id") % 4096, ["id"], ["size"])
+    batch = f"(running_size - size) div {batch_postings} AS batch"
+    return totalled.selectExpr(*queries.columns, batch)
+
+
+def _merge(hits: DataFrame, k: int) -> DataFrame:
+    once = hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    merged = top_k(once, ["query_id"], [F.desc("score"), "id"], k)
+    return merged.select("query_id", F.col("place").alias("rank"), "id", "score")
+
+
+def _scan(
+    queries: Broadcast, k: int, block_postings: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best k among all the candidates of one task."""
+    best = _HITS.empty_table()
+    for batch in batches:
+        sizes = pc.list_value_length(batch["terms"]).fill_null(0).to_numpy() + 1
+        for block in stretches(sizes, block_postings):
+            found = _search(queries.value, pa.Table.from_batches([batch[block]]), k)
+            best = _leading(pa.concat_tables([best, found]), k)
+    yield from best.to_batches()
+
+
+def _leading(hits: pa.Table, k: int) -> pa.Table:
+    once = hits.group_by(["query_id", "id"], use_threads=False).aggregate([("score", "max")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("id", "ascending")]
+    ranked = once.rename_columns({"score_max": "score"}).sort_by(order)
+    asked = ranked["query_id"].to_numpy()
+    return ranked.filter(np.arange(len(asked)) - asked.searchsorted(asked) < k)
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best k candidates of one block for each query of another."""
+    """The best k candidates of one block for each row of the queries."""
     if not queries.num_rows or not candidates.num_rows:
         return _HITS.empty_table()
     candidates = candidates.sort_by("id")
@@ -112,9 +158,7 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         best = _highest(scores, k + 1)
         best = best[ids[best] != query_id][:k]
         hits.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
-    found = pa.table(list(np.concatenate(hits, axis=1).astype(np.int64)), schema=_HITS)
-    once = found.group_by(["query_id", "id"], use_threads=False).aggregate([("score", "max")])
-    return once.rename_columns({"score_max": "score"})
+    return pa.table(list(np.concatenate(hits, axis=1).astype(np.int64)), schema=_HITS)
 
 
 def _score_type(queries: pa.Table, candidates: pa.Table) -> type:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from staygrid.llm import search
 from staygrid.llm.search import quantize, top_k_search
 from tests.llm.support import EMBEDDINGS
 from tests.support import frame, tuples
@@ -32,7 +33,7 @@ def test_sparse_rows_full_of_ties_match_brute_force_in_any_blocks(spark, block_p
         terms = list({int(rng.paretovariate(0.6)) % 1000 for _ in range(rng.randint(0, 6))})
         rows.append((number, terms, [rng.choice([-2, -1, 1, 2]) for _ in terms]))
     queries, candidates = frame(spark, SPARSE, rows[::3]), frame(spark, SPARSE, rows)
-    found = top_k_search(queries, candidates, 4, block_postings)
+    found = top_k_search(queries, candidates, 4, block_postings, batch_postings=2 * block_postings)
     assert tuples(found) == brute_force(rows[::3], rows, 4)
 
 
@@ -59,6 +60,15 @@ def test_null_repeated_and_absent_rows_and_clashing_columns(spark):
     assert top_k_search(rows.limit(0), rows, 5).isEmpty()
 
 
+def test_a_very_long_row_counts_whole_and_candidates_are_not_shuffled(spark, monkeypatch, capsys):
+    merge = search._merge
+    monkeypatch.setattr(search, "_merge", lambda hits, k: hits.explain() or merge(hits, k))
+    rows = [(1, range(50_000), [1] * 50_000), (2, range(50_000), [2] * 50_000), (3, [49_999], [7])]
+    sparse = frame(spark, SPARSE, rows)
+    assert tuples(top_k_search(sparse, sparse, 5, 100, 100)) == brute_force(rows, rows, 5)
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_quantizing_floors_and_leaves_out_unusable_vectors(spark):
     vectors = [[0.5, 0.001, -0.001], [0.0], [], None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = quantize(frame(spark, EMBEDDINGS, list(enumerate(vectors))), scale=256)
