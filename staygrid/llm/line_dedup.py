@@ -23,6 +23,7 @@ def drop_boilerplate(
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
     copies_once: bool = False,
+    echoes: DataFrame | None = None,
 ) -> DataFrame:
     """Every row, with its site's boilerplate gone from the text, plus n_lines and n_dropped_lines.
 
@@ -33,7 +34,8 @@ def drop_boilerplate(
 
     Each row is a page, repeated rows too, so a page that its site holds often enough is boilerplate
     from top to bottom. With `copies_once`, a site's pages that have the same set of lines count as
-    one, which leaves such a page whole for a later step to keep one copy of.
+    one, which leaves such a page whole for a later step to keep one copy of. `echoes` does the same
+    for near copies: it has the key columns of pages that count in the total, but hold no line.
 
     A null text counts as a page, stays null and has no lines; an empty text is one blank line; a
     text that loses all its lines becomes empty. Rows without a site are left as they are. Input
@@ -46,9 +48,18 @@ def drop_boilerplate(
     text = F.col("input")[text_col]
     lines = F.split(text, "\n")
     hashes = F.array_except(F.transform(lines, _line_hash), F.array(_line_hash(F.lit(""))))
-    hashed = rows.where("site IS NOT NULL").select("site", hashes.alias("hashes"))
+    keys = [] if echoes is None else echoes.columns
+    hashed = rows.where("site IS NOT NULL").select(
+        "site", hashes.alias("hashes"), F.struct(*(f"input.{key}" for key in keys)).alias("page")
+    )
+    if echoes is None:
+        hashed = hashed.withColumn("holds", F.lit(True))
+    else:
+        silent = echoes.distinct().selectExpr("struct(*) AS page", "false AS holds")
+        hashed = hashed.join(silent, "page", "left").fillna({"holds": True})
     if copies_once:
-        hashed = save_step(hashed.withColumn("hashes", F.sort_array("hashes")).distinct())
+        alike = hashed.groupBy("site", F.sort_array("hashes").alias("hashes"))
+        hashed = save_step(alike.agg(F.bool_or("holds").alias("holds")))
     boilerplate = save_step(_boilerplate(hashed, ratio, min_pages))
 
     # With the partition in it, the salt spreads even exact copies of one page.
@@ -68,7 +79,8 @@ def drop_boilerplate(
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """For each site with any, the sorted `hashes` and the `steps` of a binary search in them."""
     repeated = (
-        pages.select("site", F.explode("hashes").alias("hash"))
+        pages.where("holds")
+        .select("site", F.explode("hashes").alias("hash"))
         .groupBy("site", "hash")
         .agg(F.count("*").alias("n_holding"))
         .where(F.col("n_holding") >= min_pages)
