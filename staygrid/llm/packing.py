@@ -8,17 +8,17 @@ the order of a mixture is kept apart from local exchanges.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, count, groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from staygrid.functions.constants import constant_table
 from staygrid.llm.arrays import stretches
 from staygrid.llm.tokens import Encoder, WordEncoder
 
@@ -49,6 +49,7 @@ class Piece(NamedTuple):
     start: int
     length: int
     token_ids: bytes
+    arrival: int = 0
 
 
 class _OpenBins:
@@ -103,6 +104,7 @@ def pack_sequences(
     by_word: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    in_file_order: bool = False,
 ) -> DataFrame:
     """One row (sequence_id, token_ids, pieces) per sequence of at most `capacity` tokens.
 
@@ -113,9 +115,12 @@ def pack_sequences(
     `WordEncoder`.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
-    repeated, and other columns are ignored. Sequence ids are distinct but not consecutive. The
-    packing follows the partitions and their row order, so save a shuffled input first if the result
-    is to be repeatable. No documents give no sequences.
+    repeated, and other columns are ignored. No documents give no sequences. The packing follows the
+    partitions and their row order, so save a shuffled input first if it is to be repeatable.
+
+    Sequence ids are not consecutive, but rise in the order in which the first pieces arrived. Spark
+    reads files by size, so for a sorted table that was saved, pass `in_file_order`: the ids then
+    follow the order in which its rows were written.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token and at least one open bin")
@@ -127,13 +132,16 @@ def pack_sequences(
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = (WordEncoder if by_word else Encoder)(kept["json"])
-        bins = best_fit(_pieces(batches, kept["encoder"], end_id, capacity), capacity, open_bins)
-        numbered = enumerate(bins, start=TaskContext.get().partitionId() << 32)
-        for some in batched(numbered, _SEQUENCES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist([_sequence(*each) for each in some], _SEQUENCES)
+        for stream, own in groupby(_by_stream(batches), lambda batch: batch["stream"][0].as_py()):
+            bins = best_fit(_pieces(own, kept["encoder"], end_id, capacity), capacity, open_bins)
+            for some in batched(bins, _SEQUENCES_PER_BATCH):
+                sequences = [_sequence(stream, pieces) for pieces in some]
+                yield pa.RecordBatch.from_pylist(sequences, _SEQUENCES)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+    rows = rows.withColumn("stream", F.spark_partition_id())
+    streams = _in_file_order(rows) if in_file_order else rows
+    return streams.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
 def list_pieces(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -150,10 +158,30 @@ def list_pieces(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Make each split of a file a `stream`. The driver, which planned them, can list them too."""
+    split = {"file": F.input_file_name(), "start": F.input_file_block_start()}
+    placed, key = rows.withColumns(split), [*split, "stream"]
+    # Part numbers outgrow their padding, so a longer name is a later file.
+    splits = sorted(placed.select(key).distinct().collect(), key=lambda row: (len(row.file), *row))
+    columns = {"file": "string", "start": "long", "stream": "int", "number": "int"}
+    numbered = ((*row, number) for number, row in enumerate(splits))
+    numbers = F.broadcast(constant_table(rows.sparkSession, numbered, **columns))
+    number = "nvl(number, raise_error('The documents were split anew; save them first')) AS stream"
+    return placed.join(numbers, key, "left").selectExpr("id", "text", number)
+
+
+def _by_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the stream changes."""
+    for batch in batches:
+        stops = pc.run_end_encode(batch["stream"]).run_ends.to_pylist()
+        yield from (batch[start:stop] for start, stop in zip([0, *stops], stops))
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int
 ) -> Iterator[Piece]:
-    end = end_id.to_bytes(ID_BYTES, "little")
+    end, arrivals = end_id.to_bytes(ID_BYTES, "little"), count()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for some in stretches(sizes, _STRETCH_BYTES):
@@ -163,15 +191,15 @@ def _pieces(
                 whole = ids[first:stop].tobytes() + end
                 for number, start in enumerate(range(0, len(whole) // ID_BYTES, capacity)):
                     part = whole[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    yield Piece(doc_id, number, start, len(part) // ID_BYTES, part)
+                    yield Piece(doc_id, number, start, len(part) // ID_BYTES, part, next(arrivals))
             # Arrow would otherwise sit on about twice the memory that the task is using.
             pa.default_memory_pool().release_unused()
 
 
-def _sequence(sequence_id: int, pieces: list[Piece]) -> dict:
+def _sequence(stream: int, pieces: list[Piece]) -> dict:
     offsets = accumulate((piece.length for piece in pieces), initial=0)
     return {
-        "sequence_id": sequence_id,
+        "sequence_id": stream << 32 | pieces[0].arrival,
         "token_ids": b"".join(piece.token_ids for piece in pieces),
-        "pieces": [(*piece[:-1], offset) for piece, offset in zip(pieces, offsets)],
+        "pieces": [(*piece[:4], offset) for piece, offset in zip(pieces, offsets)],
     }

@@ -6,7 +6,6 @@ from string import punctuation, whitespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from staygrid.llm.arrays import from_lists, to_lists
 
@@ -24,6 +23,9 @@ class Encoder:
     """Encodes whole texts, without special tokens."""
 
     def __init__(self, tokenizer_json: str):
+        # Only packing needs this optional dependency.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

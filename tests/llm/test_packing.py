@@ -78,6 +78,12 @@ def test_the_bitset_chooses_like_a_scan_of_the_open_bins(lengths, open_bins):
     assert loads == closed + sorted(still_open, reverse=True)
 
 
+def test_of_equally_good_bins_the_one_that_has_waited_longest_is_taken():
+    pieces = [Piece(n, 0, 0, length, b"") for n, length in enumerate([7, 7, 7, 5, 8, 8])]
+    packed = [[piece.id for piece in own] for own in best_fit(pieces, 12, open_bins=3)]
+    assert packed == [[0, 3], [4], [5], [1], [2]]
+
+
 @pytest.mark.parametrize(
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
