@@ -5,41 +5,34 @@ before slot ceil((j + 1) / w). Each slot goes to the released block with the ear
 deadline is ever missed, so after any t slots every source has had w * t blocks, give or take less
 than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-With whole-number weights the schedule repeats after their sum. One cycle, whose length is bounded
-whatever the size of the corpus, is therefore all that is worked out in sequence. Spark ranks the
-documents of each source, and a document's slot follows from its rank by arithmetic.
-
-Weights are proportions, and may be rounded to keep that cycle short. Quotas are numbers of
-documents and never are: they stay in a table, and Spark works out their whole cycle in stretches.
+The weights are a table, and are taken exactly. `pfair` gives every block its slot, Spark ranks the
+documents of each source, and a join by rank brings the two together.
 """
 
-import heapq
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from itertools import accumulate, batched
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.functions.constants import constant_table, one_of
-from staygrid.llm.columns import bring_back, set_aside
-from staygrid.llm.quota_slots import Tiers, turn_slots
+from staygrid.functions.constants import constant_table
+from staygrid.llm.columns import bring_back, fingerprint, set_aside
+from staygrid.llm.pfair import turn_slots
+from staygrid.operators.joins import join_lookup
 from staygrid.operators.ranking import running_totals, shuffled_rank
 from staygrid.operators.skew import join_spread
 from staygrid.storage.scratch import save_step
 
-MAX_SOURCES = 10_000
-
-# Weights that are not whole numbers with at most this sum are rounded to so many parts.
-CYCLE_SLOTS = 100_000
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-_TURNS_PER_ROW = 64
 
-
-def quota_table(
+def tempered_weights(
     docs: DataFrame, source_col: str = "source", exponent: float = 0.5, epochs: int = 1
 ) -> DataFrame:
-    """Every `source`, the null one included, with the `quota` of documents that it should give.
+    """Every `source`, the null one included, with the documents that it should give as `weight`.
 
     A source's share of the corpus size is proportional to its own size raised to `exponent`, which
     holds back dominant sources, but no source is asked for more than `epochs` times what it has.
@@ -51,207 +44,116 @@ def quota_table(
     mass = math.fsum(size**exponent * n_sources for size, n_sources in tally)
     share = F.rint(total * F.pow("count", F.lit(exponent)) / mass).cast("long")
     quota = F.least(F.greatest(share, F.lit(1)), epochs * F.col("count"))
-    return sizes.select("source", quota.alias("quota"))
-
-
-def tempered_quotas(
-    docs: DataFrame, source_col: str = "source", exponent: float = 0.5, epochs: int = 1
-) -> dict[str | None, int]:
-    """All of `quota_table` in one process, for use as weights. The null source is None."""
-    return dict(quota_table(docs, source_col, exponent, epochs).collect())
-
-
-def schedule_quotas(
-    docs: DataFrame,
-    quotas: DataFrame,
-    epochs: int = 1,
-    seed: int = 0,
-    id_col: str = "doc_id",
-    source_col: str = "source",
-) -> DataFrame:
-    """Like `schedule_sources` with one document to a block, but to exact quotas of any size.
-
-    `quotas` has one row per `source`, with its whole-number `quota`. A row is `in_mixture` if its
-    rank within its source is below that quota; the others follow in later cycles. Equal deadlines
-    go to the source that sorts first, but sources of equal quota stay together. Sources with no
-    quota, or 0, are left out.
-    """
-    if epochs < 1:
-        raise ValueError("A schedule needs an epoch")
-    sources, tiers = _tiered(quotas)
-    named = set_aside(docs, name=_source_name(source_col), key=F.xxhash64(id_col))
-    rows = join_spread(named, sources, "name", "key").drop("name")
-    blocks = (
-        shuffled_rank(rows, ["first_turn"], "key", seed)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block", F.expr("epoch * group_size + position"))
-        .withColumn("turn", F.expr("first_turn + block % quota * n_sources"))
-        .join(turn_slots(docs.sparkSession, tiers, CYCLE_SLOTS), "turn")
-    )
-    # The product of two counts of documents can outgrow a long.
-    cycle = f"CAST({tiers.total} AS DECIMAL(19, 0))"
-    slot = F.expr(f"block div quota * {tiers.total} + slot")
-    return bring_back(
-        blocks,
-        target_weight=F.try_divide("quota", F.lit(tiers.total)),
-        epoch=F.col("epoch"),
-        block=F.col("block"),
-        release=F.expr(f"block * {cycle} div quota"),
-        deadline=F.expr(f"((block + 1) * {cycle} + quota - 1) div quota"),
-        slot=slot,
-        position=slot,
-        in_mixture=F.expr("block < quota"),
-    )
-
-
-def mix_quotas(
-    docs: DataFrame,
-    quotas: DataFrame,
-    id_col: str = "doc_id",
-    source_col: str = "source",
-    **settings,
-) -> DataFrame:
-    """The rows that `schedule_quotas` puts in the mixture, in order and unchanged."""
-    rows = set_aside(docs, doc_id=F.col(id_col), source=F.col(source_col))
-    placed = schedule_quotas(rows, quotas, **settings).where("in_mixture")
-    return bring_back(placed.orderBy("position"))
+    return sizes.select("source", quota.alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: DataFrame,
+    n_docs: int | None = None,
     block_docs: int = 1,
     epochs: int = 1,
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """Every row once per epoch, with its place in the mixture.
-
-    Each source's documents are shuffled by `seed` and id, gone through `epochs` times, and cut into
-    blocks of `block_docs`. The added columns are target_weight, epoch, the `block` with its
-    release, deadline and slot, and the document's `position`, by which to sort. The slots of a
-    source that has run out stay empty, while the others go on in their own proportions. Equal
-    deadlines go to the source that sorts first.
-
-    The weight key None stands for the null source together with all sources not named. Sources with
-    no weight, or 0, have null in all added columns but the epoch. Repeated rows and rows without an
-    id are documents like any other. Input columns named like the added ones are replaced. A
-    document counts as one whatever its text, and no documents give no rows.
+    """Every row of a weighted source once per epoch, with its place in a mixture of `n_docs`.
+
+    `weights` has one row per `source`, with a `weight` of any numeric type and size. Without
+    `n_docs`, the weights are numbers of documents. Each source's documents are shuffled by `seed`
+    and id, gone through `epochs` times, and cut into blocks of `block_docs`. The added columns are
+    target_weight, epoch, the `block` with its release, deadline and slot, the document's
+    `position`, and whether that is `in_mixture`. The slots of a source that has run out stay empty.
+    Equal deadlines go to the greater weight, then to the source that sorts first.
+
+    If the mixture gives every source a whole number of blocks, its schedule repeats, and the rows
+    beyond it get their later slots. Otherwise those rows have none.
+
+    The null source is a source, and those with no weight, or 0, are left out. A source that is
+    weighted twice, or a negative or non-finite weight, raises an error. Repeated rows and rows
+    without an id are documents like any other. Input columns named like the added ones are
+    replaced. A document counts as one whatever its text, and no documents give no rows.
     """
     if block_docs < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a schedule an epoch")
-    shares = whole_weights(weights)
-    source_table, slot_table = _cycle_tables(docs.sparkSession, shares)
-    named = one_of("source", (name for name in weights if name is not None))
-    rows = (
-        set_aside(docs, source=F.col(source_col).cast("string"), key=F.xxhash64(id_col))
-        .withColumn("source", F.when(named, F.col("source")))
-        .join(F.broadcast(source_table), F.expr("source <=> name"), "left")
-        .select("input", "key", "share", F.coalesce("first_turn", F.lit(-1)).alias("first_turn"))
-    )
+    listed = _checked(weights)
+    sizes = listed.groupBy("weight").count().collect()
+    tiers = sorted(((Fraction(text), n_sources, text) for text, n_sources in sizes), reverse=True)
+    total = sum(weight * n_sources for weight, n_sources, _ in tiers)
+    n_docs = math.ceil(total) if n_docs is None else n_docs
+    n_slots = -(-n_docs // block_docs)
+    slots = turn_slots(docs.sparkSession, [tier[:2] for tier in tiers], n_slots)
+    sources = _with_tiers(listed, {text: weight / total for weight, _, text in tiers}, n_slots)
+
+    named = set_aside(docs, name=_source_name(source_col), key=F.xxhash64(id_col))
+    rows = join_spread(named, sources, "name", "key").drop("name")
     blocks = (
-        shuffled_rank(rows, ["first_turn"], "key", seed)
+        shuffled_rank(rows, ["tier", "member"], "key", seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("draw", F.expr("epoch * group_size + position"))
-        .withColumn("block", F.expr(f"if(share IS NULL, NULL, draw div {block_docs})"))
-        .withColumn("turn", F.expr("first_turn + block % share"))
-        .join(F.broadcast(slot_table), F.expr(f"turn div {_TURNS_PER_ROW} = run"), "left")
+        .withColumn("block", F.expr(f"draw div {block_docs}"))
+        .withColumn("turn", F.expr("nvl(block % per_cycle, block) * n_sources + member"))
     )
-    cycle = sum(shares.values())
-    slot = F.expr(f"block div share * {cycle} + slots[turn % {_TURNS_PER_ROW}]")
+    start = F.expr(f"nvl(block div per_cycle, 0) * {n_slots}")
+    times = {name: start + F.col(name) for name in ("release", "deadline", "slot")}
+    position = times["slot"] * block_docs + F.col("draw") % block_docs
     return bring_back(
-        blocks,
-        target_weight=F.try_divide("share", F.lit(cycle)),
-        epoch=F.col("epoch"),
-        block=F.col("block"),
-        release=F.expr(f"block * {cycle} div share"),
-        deadline=F.expr(f"((block + 1) * {cycle} + share - 1) div share"),
-        slot=slot,
-        position=slot * block_docs + F.col("draw") % block_docs,
+        join_lookup(save_step(blocks), slots, ["turn", "tier"], "left"),
+        **{name: F.col(name) for name in ("target_weight", "epoch", "block")},
+        **times,
+        position=position,
+        in_mixture=F.coalesce(position < n_docs, F.lit(False)),
     )
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
-    n_docs: int,
+    weights: DataFrame,
     id_col: str = "doc_id",
     source_col: str = "source",
     **settings,
 ) -> DataFrame:
-    """The rows in the first `n_docs` positions of `schedule_sources`, in order and unchanged."""
-    rows = set_aside(docs, doc_id=F.col(id_col), source=F.col(source_col))
-    placed = schedule_sources(rows, weights, **settings).where(F.col("position") < n_docs)
-    return bring_back(placed.orderBy("position"))
-
-
-def whole_weights(weights: Mapping[Hashable, float]) -> dict[Hashable, int]:
-    """The positive weights as the smallest whole numbers in the same proportions."""
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources can have a weight; pool the rest as None")
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
-    total = math.fsum(weights.values())
-    exact = total <= CYCLE_SLOTS and all(weight == int(weight) for weight in weights.values())
-    parts = {
-        source: int(weight) if exact else max(round(weight / total * CYCLE_SLOTS), 1)
-        for source, weight in weights.items()
-        if weight > 0
-    }
-    divisor = math.gcd(*parts.values())
-    return {source: part // divisor for source, part in parts.items()}
-
-
-def pfair_cycle(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """(source, block, release, deadline, slot) for each slot of one cycle."""
-    cycle = sum(shares)
-
-    def window(source: int, block: int) -> tuple[int, int, int, int]:
-        share = shares[source]
-        return block * cycle // share, -(-(block + 1) * cycle // share), source, block
+    """The rows that `schedule_sources` puts in the mixture, in order and unchanged.
 
-    waiting, released = sorted(window(source, 0) for source in range(len(shares))), []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            release, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, block, release))
-        deadline, source, block, release = heapq.heappop(released)
-        yield source, block, release, deadline, slot
-        heapq.heappush(waiting, window(source, block + 1))
-
-
-def _cycle_tables(
-    spark: SparkSession, shares: Mapping[str | None, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Each source's share and first turn, and the slots of all turns, listed source by source."""
-    names = sorted(shares, key=lambda name: (name is not None, name))
-    sizes = [shares[name] for name in names]
-    sources = zip(names, sizes, accumulate(sizes, initial=0))
-    runs = batched((slot for *_, slot in sorted(pfair_cycle(sizes))), _TURNS_PER_ROW)
-    return (
-        constant_table(spark, sources, name="string", share="long", first_turn="long"),
-        constant_table(spark, enumerate(runs), run="long", slots="array<int>"),
+    Only digests of the rows are scheduled. The rows themselves are shuffled twice: to meet their
+    positions, for which exact repeats travel as one, and into that order.
+    """
+    rows = set_aside(docs, doc_id=F.col(id_col), source=F.col(source_col))
+    rows = rows.withColumn("digest", fingerprint(F.to_json("input", _EXACT_TIMES)))
+    schedule = schedule_sources(save_step(rows.drop("input")), weights, **settings)
+    positions = schedule.where("in_mixture").select("digest", "position")
+    distinct = rows.groupBy("digest").agg(F.any_value("input").alias("input"))
+    return bring_back(positions.join(distinct, "digest").orderBy("position"))
+
+
+def _checked(weights: DataFrame) -> DataFrame:
+    """The `name` and exact `weight`, as text, of the weighted sources, in ordered `part`s."""
+    number = F.col("weight").cast("double")
+    per_source = weights.groupBy(_source_name("source").alias("name")).agg(
+        F.count("*").alias("n_rows"), F.max("weight").alias("weight")
     )
+    is_faulty = (F.col("n_rows") > 1) | (number < 0) | (number >= math.inf)
+    if faulty := per_source.where(is_faulty).first():
+        raise ValueError(f"Source {faulty.name[1:]!r} needs one weight, finite and not negative")
+    wanted = per_source.where(number > 0).selectExpr("name", "string(weight) AS weight")
+    in_order = wanted.orderBy("weight", "name")
+    return save_step(in_order.withColumns({"part": F.spark_partition_id(), "row": F.lit(1)}))
 
 
-def _tiered(quotas: DataFrame) -> tuple[DataFrame, Tiers]:
-    """Each source's name, quota and first turn, with the `n_sources` of its tier; and the tiers."""
-    wanted = quotas.select(_source_name("source").alias("name"), F.col("quota").cast("long"))
-    in_order = wanted.where("quota > 0").orderBy("quota", "name")
-    listed = save_step(in_order.withColumns({"part": F.spark_partition_id(), "row": F.lit(1)}))
-    counted = listed.groupBy("quota").agg(F.min("name").alias("name"), F.count("*").alias("n"))
-    sizes = [(row.quota, row.n) for row in sorted(counted.collect(), key=lambda row: row.name)]
-    tiers = Tiers(sizes)
-    starts = ((quota, start) for (quota, _), start in zip(sizes, tiers.first_turns))
-    start_table = constant_table(quotas.sparkSession, starts, quota="long", start="long")
-    sources = (
-        running_totals(listed, ["quota"], F.col("part"), ["name"], ["row"])
-        .join(F.broadcast(start_table), "quota")
-        .withColumn("first_turn", F.expr("start + running_row - 1"))
-        .select("name", "quota", "first_turn", F.col("total_row").alias("n_sources"))
+def _with_tiers(listed: DataFrame, shares: dict[str, Fraction], n_slots: int) -> DataFrame:
+    """Each source as a `member` of its `tier`, with its blocks `per_cycle` if the slots are one."""
+    repeats = n_slots > 0 and all((share * n_slots).is_integer() for share in shares.values())
+    rows = (
+        (weight, tier, float(share), int(share * n_slots) if repeats else None)
+        for tier, (weight, share) in enumerate(shares.items())
+    )
+    columns = {"weight": "string", "tier": "long", "target_weight": "double", "per_cycle": "long"}
+    return save_step(
+        running_totals(listed, ["weight"], F.col("part"), ["name"], ["row"])
+        .selectExpr("name", "weight", "running_row - 1 AS member", "total_row AS n_sources")
+        .join(F.broadcast(constant_table(listed.sparkSession, rows, **columns)), "weight")
+        .drop("weight")
     )
-    return save_step(sources), tiers
 
 
 def _source_name(source_col: str) -> Column:

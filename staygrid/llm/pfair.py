@@ -1,7 +1,8 @@
-"""The earliest-deadline-first schedule of exact quotas, for any number of sources and documents.
+"""The earliest-deadline-first schedule of exact weights, for any number of sources and slots.
 
-Sources of equal quota have the same releases and deadlines, so they form a tier and take its turns
-in rotation. Quotas that sum to n have fewer than sqrt(2 n) tiers, however many sources there are.
+Sources of equal weight have the same releases and deadlines, so they form a tier and take its turns
+in rotation. Weights that count n documents have fewer than sqrt(2 n) tiers, however many sources
+there are. All arithmetic is on whole numbers of any size, so no share is ever rounded.
 
 The slots are cut into stretches, which Spark fills side by side. To learn where a stretch starts,
 the one before it is first tried as if nothing were waiting when it began. What did wait displaces
@@ -9,29 +10,34 @@ the least urgent turns of that trial, so the result is that of a single pass ove
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, batched, pairwise
+from fractions import Fraction
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.storage.scratch import save_step
 
-# A longer schedule gets longer stretches, not more of them.
+# Stretches never change the result. A very long schedule gets longer ones, not more of them.
+STRETCH_SLOTS = 100_000
 MAX_STRETCHES = 1024
 
 _TURNS_PER_BATCH = 50_000
+_TURN = ("tier", "turn", "release", "deadline", "slot")
 
 
 class Tiers:
-    """Each tier's (quota, number of sources). Turns are numbered from 0, tier by tier."""
+    """Each tier's (weight, number of sources). Equal deadlines go to the earlier tier."""
 
-    def __init__(self, tiers: Sequence[tuple[int, int]]):
-        self._tiers = tiers
-        *self.first_turns, self.total = accumulate((quota * n for quota, n in tiers), initial=0)
+    def __init__(self, tiers: Sequence[tuple[Fraction | int, int]]):
+        scale = math.lcm(*(weight.denominator for weight, _ in tiers))
+        self._tiers = [(int(weight * scale), n_sources) for weight, n_sources in tiers]
+        self.total = sum(share * n_sources for share, n_sources in self._tiers)
 
-    def fill(self, slots: range, served: list[int]) -> Iterator[tuple[int, int]]:
-        """(turn, slot) for each slot that is taken. `served` counts each tier's turns so far."""
+    def fill(self, slots: range, served: list[int]) -> Iterator[tuple[int, ...]]:
+        """A _TURN for each slot that is taken. `served` counts each tier's turns so far."""
         waiting = sorted((*self._window(tier, turn), tier) for tier, turn in enumerate(served))
         released = []
         for slot in slots:
@@ -39,13 +45,13 @@ class Tiers:
                 heapq.heappush(released, heapq.heappop(waiting)[1:])
             if released:
                 _, tier = heapq.heappop(released)
-                yield self.first_turns[tier] + served[tier], slot
+                yield tier, served[tier], *self._window(tier, served[tier]), slot
                 served[tier] += 1
                 heapq.heappush(waiting, (*self._window(tier, served[tier]), tier))
 
     def trial(self, slots: range) -> list[int]:
         """Each tier's turns after these slots, had all turns released before them been served."""
-        served = [-(-slots.start * quota // self.total) * n for quota, n in self._tiers]
+        served = [-(-slots.start * share // self.total) * n for share, n in self._tiers]
         for _ in self.fill(slots, served):
             pass
         return served
@@ -62,17 +68,19 @@ class Tiers:
         return served
 
     def _window(self, tier: int, turn: int) -> tuple[int, int]:
-        quota, n_sources = self._tiers[tier]
+        share, n_sources = self._tiers[tier]
         block = turn // n_sources
-        return block * self.total // quota, -(-(block + 1) * self.total // quota)
+        return block * self.total // share, -(-(block + 1) * self.total // share)
 
 
-def turn_slots(spark: SparkSession, tiers: Tiers, stretch_slots: int) -> DataFrame:
-    """The `slot` of every `turn`. `stretch_slots` divides the work and never changes the result."""
-    length = max(stretch_slots, -(-tiers.total // MAX_STRETCHES))
-    bounds = [0, *range(length, tiers.total, length), tiers.total]
+def turn_slots(
+    spark: SparkSession, weights: Sequence[tuple[Fraction, int]], n_slots: int
+) -> DataFrame:
+    """The (tier, turn, release, deadline, slot) of the first slots of these `Tiers`."""
+    tiers, length = Tiers(weights), max(STRETCH_SLOTS, -(-n_slots // MAX_STRETCHES))
+    bounds = [0, *range(length, n_slots, length), n_slots]
     stretches = [range(start, stop) for start, stop in pairwise(bounds)]
-    starts = [[0] * len(tiers.first_turns)]
+    starts = [[0] * len(weights)]
     if tried := stretches[:-1]:
         trials = spark.sparkContext.parallelize(tried, len(tried)).map(tiers.trial).collect()
         for slots, trial in zip(tried, trials):
@@ -83,8 +91,8 @@ def turn_slots(spark: SparkSession, tiers: Tiers, stretch_slots: int) -> DataFra
             for row in batch.to_pylist():
                 turns = tiers.fill(stretches[row["stretch"]], row["served"])
                 for some in batched(turns, _TURNS_PER_BATCH):
-                    yield pa.record_batch(list(map(pa.array, zip(*some))), ["turn", "slot"])
+                    yield pa.record_batch(list(map(pa.array, zip(*some))), list(_TURN))
 
     work = {"stretch": range(len(starts)), "served": pa.array(starts, pa.list_(pa.int64()))}
     dealt = spark.createDataFrame(pa.table(work)).repartition(len(starts))
-    return save_step(dealt.mapInArrow(fill, "turn long, slot long"))
+    return save_step(dealt.mapInArrow(fill, ", ".join(f"{name} long" for name in _TURN)))

@@ -15,7 +15,7 @@ from staygrid.llm.embedding_dedup import near_duplicate_vectors
 from staygrid.llm.jaccard_join import jaccard_join
 from staygrid.llm.language import fit_language_model, identify_language
 from staygrid.llm.line_dedup import drop_boilerplate
-from staygrid.llm.mixing import quota_table, schedule_quotas
+from staygrid.llm.mixing import schedule_sources, tempered_weights
 from staygrid.llm.packing import list_pieces, pack_sequences
 from staygrid.llm.search import quantize, top_k_search
 from staygrid.llm.sharding import assign_shards
@@ -81,7 +81,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: Jaccard similarity of 0.75 over 5-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     The mixture ends when every source has given its quota. Later documents are not `in_mixture`.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return schedule_quotas(docs, quota_table(docs))
+    return schedule_sources(docs, tempered_weights(docs))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +155,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None, **settings) -> DataFrame:
     """Pack documents with the standard vocabulary. Its folder defaults to $TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     use_small_batches(docs.sparkSession)
-    return pack_sequences(docs, file, END_ID, by_word=True)
+    return pack_sequences(docs, file, END_ID, by_word=True, **settings)

@@ -28,6 +28,5 @@ WITH RECURSIVE texts AS (
     SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.one = r.other
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(other) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = s.doc_id) AS n_links
+    (SELECT min(other) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id
 FROM sizes s

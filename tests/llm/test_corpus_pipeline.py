@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from staygrid.llm.mixing import schedule_sources, tempered_weights
 from staygrid.storage.scratch import save_step
 from tests.llm.support import DOCUMENTS, edited, prose
 from tests.support import frame, tuples
@@ -86,6 +87,27 @@ def test_one_copy_of_a_text_that_fills_a_third_of_its_source_survives(spark, tex
     assert tuples(unique, "doc_id", "text") == list(enumerate(texts[:61]))
 
 
+def test_one_of_three_near_copies_survives_whole_while_the_menu_goes(spark, texts):
+    article = "\n".join(texts[50:54])
+    pages = [*texts[:47], *(f"{article}\nprinted on day {day}" for day in range(3))]
+    rows = [(n, f"the menu\n{text}", "aa", "site") for n, text in enumerate(pages)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, frame(spark, DOCUMENTS, rows), "")
+    unique = corpus_pipeline.drop_near_duplicates(spark, save_step(stripped), "")
+    assert tuples(unique, "doc_id", "text") == list(enumerate(pages[:48]))
+
+
+def test_sequence_ids_follow_the_schedule_across_files(spark, fixed_partitions):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, rng.randrange(900)), "aa", f"source{n % 7 // 3}") for n in range(400)]
+    docs = frame(spark, DOCUMENTS, rows)
+    mixed = save_step(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+    assert len(mixed.inputFiles()) > 4
+    packed = corpus_pipeline.pack_into_sequences(spark, mixed.coalesce(3), "")
+    schedule = dict(tuples(schedule_sources(docs, tempered_weights(docs)), "doc_id", "position"))
+    openers = [schedule[n] for _, n in tuples(packed.where("offset = 0"), "sequence_id", "doc_id")]
+    assert len(openers) > 50 and openers == sorted(openers)
+
+
 def test_a_long_tail_of_small_sources_is_kept_whole(spark):
     source = "if(id < 100000, string(id div 5), 'large') AS source"
     docs = spark.range(100_400).selectExpr("id AS doc_id", source)
@@ -97,3 +119,8 @@ def test_a_long_tail_of_small_sources_is_kept_whole(spark):
 
 def test_the_whole_run_packs_most_of_the_sample(spark, corpus_dir):
     assert 700 < corpus_pipeline.run(spark, corpus_dir).select("doc_id").distinct().count() < 930
+
+
+def test_the_whole_run_takes_an_empty_table(spark, tmp_path):
+    frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

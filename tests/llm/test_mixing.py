@@ -1,22 +1,16 @@
+import re
 from collections import Counter
 from fractions import Fraction
+from math import ceil
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staygrid.llm import mixing
-from staygrid.llm.mixing import (
-    mix_quotas,
-    mix_sources,
-    pfair_cycle,
-    quota_table,
-    schedule_quotas,
-    schedule_sources,
-    tempered_quotas,
-    whole_weights,
-)
+from staygrid.llm import pfair
+from staygrid.llm.mixing import mix_sources, schedule_sources, tempered_weights
+from staygrid.llm.pfair import Tiers
 from tests.support import frame, tuples
 
 DOCS = "doc_id long, source string"
@@ -26,6 +20,10 @@ def corpus(spark, **sizes):
     return frame(spark, DOCS, list(enumerate(Counter(sizes).elements())))
 
 
+def table(spark, weights):
+    return frame(spark, "source string, weight double", list(weights.items()))
+
+
 def largest_lag(order, weights):
     served, total, lag = Counter(), sum(weights.values()), 0
     for elapsed, source in enumerate(order, 1):
@@ -37,73 +35,87 @@ def largest_lag(order, weights):
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_from_its_target(shares):
-    turns = list(pfair_cycle(shares))
+    turns = list(Tiers([(s, 1) for s in shares]).fill(range(sum(shares)), [0] * len(shares)))
     assert all(release <= slot < deadline for _, _, release, deadline, slot in turns)
     assert largest_lag([turn[0] for turn in turns], dict(enumerate(shares))) < 1
 
 
-def test_the_distributed_schedule_is_earliest_deadline_first_over_many_cycles(spark):
-    docs = corpus(spark, a=500, b=300, c=200).repartition(5)
-    schedule = schedule_sources(docs, {"a": 0.5, "b": 0.3, "c": 0.2}, block_docs=4).cache()
-    shares, served, expected = {"a": 5, "b": 3, "c": 2}, Counter(), []
-    for slot in range(250):
-        windows = [
-            (-(-(served[s] + 1) * 10 // share), s, served[s] * 10 // share)
-            for s, share in shares.items()
-        ]
-        deadline, source, release = min(window for window in windows if window[2] <= slot)
-        expected += [(4 * slot + at, source, served[source], release, deadline) for at in range(4)]
+@pytest.mark.parametrize(
+    "weights, n_docs, n_slots",
+    [
+        ({"a": 0.2, "b": 0.3, "c": 0.2, "d": 0.1, "e": 0.2}, 80, 250),
+        ({"a": 1 / 7, "b": 0.1234567891, "c": 1 / 7, "d": 1e-30, "e": 0.25}, 998, 250),
+    ],
+    ids=["repeating", "never repeating"],
+)
+def test_the_distributed_schedule_is_plain_earliest_deadline_first(
+    spark, monkeypatch, no_broadcasts, hot_keys, weights, n_docs, n_slots
+):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 17)
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    periods = {source: sum(exact.values()) / weight for source, weight in exact.items()}
+    served, expected = Counter(), []
+    for slot in range(n_slots):
+        windows = [(ceil(served[s] * p + p), p, s, int(served[s] * p)) for s, p in periods.items()]
+        deadline, _, source, release = min(window for window in windows if window[3] <= slot)
+        block = (source, served[source], release, deadline)
+        expected += [(at, *block, at < n_docs) for at in range(4 * slot, 4 * slot + 4)]
         served[source] += 1
-    assert tuples(schedule, "position", "source", "block", "release", "deadline") == expected
+
+    docs = corpus(spark, **dict.fromkeys(weights, 400)).repartition(5)
+    schedule = schedule_sources(docs, table(spark, weights), n_docs, block_docs=4)
+    columns = ("position", "source", "block", "release", "deadline", "in_mixture")
+    assert tuples(schedule.where(f"slot < {n_slots}"), *columns) == expected
     assert tuples(schedule, "doc_id") == tuples(docs, "doc_id")
 
 
 def test_a_mixture_repeats_a_small_source_and_cuts_a_large_one(spark):
     docs, weights = corpus(spark, large=200, small=10, unwanted=5), {"large": 2, "small": 1}
-    mixed = mix_sources(docs, weights, n_docs=90, epochs=3).collect()
+
+    def mixture(rows, seed=0):
+        return mix_sources(rows, table(spark, weights), n_docs=90, epochs=3, seed=seed).collect()
+
+    mixed = mixture(docs)
     assert len(mixed) == 90 and largest_lag([row.source for row in mixed], weights) < 1
     assert Counter(Counter(row.doc_id for row in mixed).values()) == {1: 60, 3: 10}
-    assert mix_sources(docs.repartition(7), weights, n_docs=90, epochs=3).collect() == mixed
-    assert mix_sources(docs, weights, n_docs=90, epochs=3, seed=1).collect() != mixed
+    assert mixture(docs.repartition(7)) == mixed != mixture(docs, seed=1)
 
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = frame(spark, DOCS, [(1, None), (1, None), (None, "a"), (2, "off")])
     docs = docs.withColumns({"key": F.lit("kept"), "slot": F.lit("old")})
-    schedule = schedule_sources(docs, {None: 1, "a": 1, "absent": 1, "off": 0})
+    schedule = schedule_sources(docs, table(spark, {None: 1, "a": 1, "absent": 1, "off": 0}))
     assert tuples(schedule, "slot", "doc_id", "source", "key") == [
-        (None, 2, "off", "kept"),
         (0, 1, None, "kept"),
         (1, None, "a", "kept"),
         (3, 1, None, "kept"),
     ]
     nothing = docs.limit(0)
-    assert mix_sources(nothing, tempered_quotas(nothing), n_docs=0).isEmpty()
+    assert mix_sources(nothing, tempered_weights(nothing)).isEmpty()
 
 
-def test_quotas_hold_back_a_dominant_source(spark):
+def test_tempered_weights_hold_back_a_dominant_source(spark):
     docs = corpus(spark, a=64, b=4)
-    assert tempered_quotas(docs) == {"a": 54, "b": 4}
-    assert tempered_quotas(docs, epochs=4) == {"a": 54, "b": 14}
+    assert tuples(tempered_weights(docs)) == [("a", 54), ("b", 4)]
+    assert tuples(tempered_weights(docs, epochs=4)) == [("a", 54), ("b", 14)]
 
 
-def test_sources_beyond_the_limit_keep_their_own_quotas(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    docs = corpus(spark, a=4, b=4, c=2, d=1, e=1)
-    quotas = tempered_quotas(docs)
-    assert quotas == {"a": 3, "b": 3, "c": 2, "d": 1, "e": 1}
-    assert Counter(row.source for row in mix_quotas(docs, quota_table(docs)).collect()) == quotas
+def test_very_many_tiny_weights_get_no_more_than_their_share(spark):
+    weights = {"large": 1e9} | dict.fromkeys(map(str, range(20_000)), 100)
+    docs = corpus(spark, **dict.fromkeys(weights, 1) | {"large": 20_000})
+    mixed = mix_sources(docs, table(spark, weights), n_docs=10_020).collect()
+    assert Counter(row.source == "large" for row in mixed) == {False: 20, True: 10_000}
 
 
-def test_quotas_are_scheduled_like_the_same_weights(spark):
-    docs = frame(spark, DOCS, list(enumerate(["a"] * 64 + [None] * 9 + [""] * 4)))
-    quotas = quota_table(docs, epochs=2)
-    schedule = schedule_quotas(docs, quotas, epochs=2).drop("in_mixture")
-    assert tuples(schedule) == tuples(schedule_sources(docs, dict(quotas.collect()), epochs=2))
+def test_the_texts_are_shuffled_twice(spark, capsys):
+    docs = spark.range(50).selectExpr("id AS doc_id", "id % 3 AS source", "string(id) AS text")
+    mix_sources(docs, tempered_weights(docs)).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len([columns for columns in exchanges if re.search("input#|first#", columns)]) == 2
 
 
-def test_weights_are_checked_and_a_tiny_one_is_not_lost():
-    assert whole_weights({"a": 1e9, "b": 1}) == {"a": 100_000, "b": 1}
-    for weight in (-1, float("nan"), float("inf")):
-        with pytest.raises(ValueError):
-            whole_weights({"a": weight})
+@pytest.mark.parametrize("weights", [[-1], [float("nan")], [float("inf")], [1, 1]])
+def test_faulty_weights_are_refused(spark, weights):
+    listed = frame(spark, "source string, weight double", [("a", weight) for weight in weights])
+    with pytest.raises(ValueError, match="'a' needs one weight"):
+        schedule_sources(corpus(spark, a=1), listed)

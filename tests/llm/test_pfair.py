@@ -3,8 +3,8 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staygrid.llm import mixing, queries
-from staygrid.llm.quota_slots import Tiers
+from staygrid.llm import pfair, queries
+from staygrid.llm.pfair import Tiers
 from tests.support import frame
 
 
@@ -15,12 +15,12 @@ def test_each_stretch_ends_where_a_single_pass_would(sizes, length):
     for start in range(0, tiers.total, length):
         slots = range(start, min(start + length, tiers.total))
         settled = tiers.settle(slots, served, tiers.trial(slots))
-        assert [slot for _, slot in tiers.fill(slots, served)] == list(slots)
+        assert [slot for *_, slot in tiers.fill(slots, served)] == list(slots)
         assert settled == served
     assert served == [quota * n_sources for quota, n_sources in sizes]
 
 
-def test_quotas_that_outgrow_a_cycle_give_the_same_mixture(spark, monkeypatch, tmp_path):
+def test_many_stretches_give_the_same_mixture(spark, monkeypatch, tmp_path):
     sizes = Counter(a=900, b=400, c=400, d=14, e=14, f=3, g=1)
     docs = frame(spark, "doc_id long, source string", list(enumerate(sizes.elements())))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -29,7 +29,7 @@ def test_quotas_that_outgrow_a_cycle_give_the_same_mixture(spark, monkeypatch, t
         return queries.mixture_schedule(spark, str(tmp_path)).orderBy("position").collect()
 
     whole = scheduled()
-    monkeypatch.setattr(mixing, "CYCLE_SLOTS", 150)
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 150)
     schedule = scheduled()
     mixture = [row for row in schedule if row.in_mixture]
     assert len(mixture) == 1480
