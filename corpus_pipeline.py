@@ -13,7 +13,7 @@ from staygrid.llm.columns import bring_back, set_aside
 from staygrid.llm.jaccard_join import jaccard_join, keep_one_per_component
 from staygrid.llm.language import fit_language_model, identify_language
 from staygrid.llm.line_dedup import drop_boilerplate
-from staygrid.llm.mixing import mix_quotas, quota_table
+from staygrid.llm.mixing import mix_sources, tempered_weights
 from staygrid.llm.packing import list_pieces
 from staygrid.llm.queries import read_table, training_sequences, use_small_batches
 from staygrid.storage.scratch import save_step
@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language is in doubt or was never learnt; fill in missing labels.
 
     The model is fitted on the labelled documents themselves. Texts that are null or have no letter
-    always go. If no document is labelled, nothing can be learnt and only those go.
+    always go. If no document is labelled, nothing can be learnt and only those go. A tie between
+    languages scores one half at most, so such a text goes too.
     """
     use_small_batches(spark)
     model = fit_language_model(docs)
@@ -44,16 +45,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove each source's boilerplate lines and recount n_chars.
 
     A document that was nothing but boilerplate goes. One without a text or source passes unchanged.
-    Exact copies count as one page, so however many there are, the next stage has one to keep.
+    A group of exact or near copies counts as one page, so that however large it is, the next stage
+    has a whole one to keep. A line at exactly the ratio stays.
     """
-    pages = set_aside(docs, site=F.col("source"), text=F.col("text"))
-    cleaned = drop_boilerplate(pages, "site", copies_once=True)
+    pages = set_aside(docs, doc_id=F.col("doc_id"), site=F.col("source"), text=F.col("text"))
+    cleaned = drop_boilerplate(pages, "site", copies_once=True, echoes=_later_near_copies(pages))
     untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(untouched, F.col("input.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
     return bring_back(kept, text=F.col("text"), n_chars=n_chars)
 
 
+def _later_near_copies(pages: DataFrame) -> DataFrame:
+    """The ids of a site's near copies but the first. Only pages that would lose a line matter."""
+    plain = pages.selectExpr("doc_id", "site", "text", "text AS whole")
+    trial = drop_boilerplate(plain, "site", copies_once=True).where("n_dropped_lines > 0")
+    at_risk = save_step(trial.selectExpr("doc_id", "site", "whole AS text"))
+    groups = jaccard_join(at_risk, count_links=False)
+    members = save_step(at_risk.drop("text").join(groups, "doc_id"))
+    firsts = members.groupBy("site", "component_id").agg(F.min("doc_id").alias("doc_id"))
+    return save_step(members.join(firsts, ["doc_id", "site"], "left_anti").select("doc_id", "site"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest doc_id, of each group of exact or near copies.
 
@@ -65,14 +78,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, each cut to a share that follows the square root of its size.
 
-    No document is repeated. Documents without a source form a source of their own.
+    No document is repeated. Documents without a source form a source of their own. Of two sources
+    that are due together, the larger share goes first, and then the name that sorts first.
     """
-    return mix_quotas(docs, quota_table(docs))
+    return mix_sources(docs, tempered_weights(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of a document, with its tokens and place in a sequence. Null text is empty."""
-    return list_pieces(training_sequences(docs))
+    """Each piece of a document, with its tokens and its place in a sequence.
+
+    Sequence ids follow the order of the saved mixture. A null text is empty, and of equally good
+    sequences a piece takes the one that has waited longest.
+    """
+    return list_pieces(training_sequences(docs, in_file_order=True))
 
 
 STAGES = [
