@@ -40,7 +40,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing. A shorter vector counts as padded with zeros. Rows without an id are ignored, as are
     other columns. Rows that share an id are one vector: the greatest of their usable ones. No
-    vectors give no rows.
+    vectors give no rows. A very long vector counts whole, and its batch is padded to its length.
     """
     vector = F.col(vector_col)
     usable = all_finite(vector) & F.exists(vector, lambda x: x != 0)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from staygrid.llm.embedding_dedup import near_duplicate_vectors
 from staygrid.llm.lattice import STEPS, LatticeHash, nearest_point
-from tests.llm.support import link_summary
+from tests.llm.support import EMBEDDINGS, link_summary
 from tests.support import frame, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -86,3 +86,10 @@ def test_odd_rows_and_clashing_columns(spark):
         (24, 0, 24, True),
     ]
     assert near_duplicate_vectors(vectors.limit(0)).isEmpty()
+
+
+def test_a_pair_at_exactly_the_threshold_links_and_a_long_vector_counts_whole(spark):
+    # Both of the first two have length 20, and their product is 380.
+    vectors = [[20.0], [19.0, 6.0, 1.0, 1.0, 1.0], [20.0, *[0.0] * 20_000, 20.0]]
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors))))
+    assert tuples(found, "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]

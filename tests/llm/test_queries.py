@@ -1,9 +1,12 @@
 """The ready-made queries on the sample tables, with awkward rows added."""
 
 import zlib
+from base64 import b32encode
+from hashlib import sha1
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -74,6 +77,17 @@ def test_shards_hold_near_equal_bytes(spark, corpus_dir, documents):
     assert len(loads) == 16 and loads.max() < 1.02 * loads.min()
 
 
+def test_the_archive_holds_what_a_plain_pass_over_the_pages_finds(spark, corpus_dir):
+    pages, firsts, expected = pq.read_table(f"{corpus_dir}/pages.parquet"), {}, []
+    for page in pages.sort_by("page_id").to_pylist():
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        first = firsts.setdefault(payload, page_id)
+        record = ("response", None) if first == page_id else ("revisit", first)
+        digest = b32encode(sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *record))
+    assert tuples(queries.archived_pages(spark, corpus_dir)) == expected
+
+
 def test_only_the_planted_embeddings_are_duplicates(spark, corpus_dir):
     found = queries.duplicate_embeddings(spark, corpus_dir)
     assert found.count() == 512

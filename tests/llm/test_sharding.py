@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 from collections import Counter, defaultdict
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from staygrid.llm.sharding import ARC_BITS, Ring, assign_shards, write_shards
+from staygrid.llm.sharding import ARC_BITS, SLACK, VIRTUAL_NODES, Ring, assign_shards, write_shards
 from tests.support import frame, tuples
 
 ROWS = "doc_id long, key string, size long"
@@ -34,6 +35,28 @@ def test_only_full_shards_overflow_and_growing_moves_little():
     assert moved / sum(arcs.values()) < 2 / 17
 
 
+def plain_ring(loads, n_shards):
+    """Each arc's shard, heaviest first: the nearest clockwise with room, or else the emptiest."""
+    names = ((s, f"{s}/{node}".encode()) for s in range(n_shards) for node in range(VIRTUAL_NODES))
+    nodes = [(int.from_bytes(hashlib.sha256(name).digest()[:8]), shard) for shard, name in names]
+    room, homes = [math.ceil(loads.total() / n_shards * (1 + SLACK))] * n_shards, {}
+    for arc in sorted(loads, key=lambda arc: (-loads[arc], arc)):
+        start, needed = arc << (64 - ARC_BITS), min(loads[arc], max(room))
+        _, homes[arc] = min(((at - start) % 2**64, s) for at, s in nodes if room[s] >= needed)
+        room[homes[arc]] -= loads[arc]
+    return homes
+
+
+def test_shards_are_those_of_a_plain_ring_and_one_more_moves_little(spark):
+    rng = random.Random(11)
+    rows = frame(spark, ROWS, [(n, f"key {n // 2}", rng.randint(1, 99)) for n in range(4000)])
+    rows = rows.withColumn("on_arc", F.shiftrightunsigned(F.xxhash64("key"), 64 - ARC_BITS))
+    loads = Counter(dict(rows.groupBy("on_arc").sum("size").collect()))
+    homes, grown = (dict(tuples(sharded(rows, n), "on_arc", "shard")) for n in (16, 17))
+    assert (homes, grown) == (plain_ring(loads, 16), plain_ring(loads, 17))
+    assert sum(loads[arc] for arc in loads if homes[arc] != grown[arc]) < loads.total() * 2 / 17
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_and_no_other_is(spark):
     rng = random.Random(10)
     rows = [(n, f"key {n // 5}" if n % 3 else "hot", rng.randint(1, 50)) for n in range(9000)]
