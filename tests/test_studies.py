@@ -150,6 +150,7 @@ def test_the_leak_free_benchmark_keeps_its_models_and_reports_apart(spark, messy
     rows = queries.leak_free_benchmark(spark, messy_dir, [ARF_2H]).toPandas().set_index("model")
     assert rows.n_stays["rf"] == results[ARF_2H.name, "rf"].n_stays
     assert 0.6 < rows.cv_auc_mean["rf"] < results[ARF_2H.name, "rf"].cv_auc_mean
+    assert (rows.test_auc < 0.98).all()
 
     workspace = Workspace.open(spark, messy_dir)
     own, standard = TaskData(workspace, [ARF_2H], LEAK_FREE), TaskData(workspace)
