@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from staygrid.functions.constants import constant_table
 from staygrid.llm.columns import bring_back, fingerprint, set_aside
 from staygrid.llm.pfair import turn_slots
-from staygrid.operators.joins import join_lookup
 from staygrid.operators.ranking import running_totals, shuffled_rank
 from staygrid.operators.skew import join_spread
 from staygrid.storage.scratch import save_step
@@ -98,7 +97,7 @@ def schedule_sources(
     times = {name: start + F.col(name) for name in ("release", "deadline", "slot")}
     position = times["slot"] * block_docs + F.col("draw") % block_docs
     return bring_back(
-        join_lookup(save_step(blocks), slots, ["turn", "tier"], "left"),
+        join_spread(save_step(blocks), slots, "turn", "draw", "left", also=["tier"]),
         **{name: F.col(name) for name in ("target_weight", "epoch", "block")},
         **times,
         position=position,
