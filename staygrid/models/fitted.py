@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.models.transformers import PositiveProbability
 from staygrid.storage.location import Location
@@ -77,6 +77,11 @@ class _Learnt(Classifier):
     spark_type: ClassVar[type]
     fitted: LogisticRegressionModel | RandomForestClassificationModel
 
+    def __post_init__(self):
+        # A training summary holds the session, and so travels to every task that scores. That fails
+        # once the session has observed any metrics, as each extraction does.
+        self.fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+
     def stages(self) -> list[Transformer]:
         return [self.fitted, PositiveProbability()]
 

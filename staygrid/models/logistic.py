@@ -80,13 +80,14 @@ class Logistic:
             tol=self.tolerance,
         )
         masked = mask.transform(stays).withColumn("features", F.col("masked"))
-        model = LogisticModel(learner.fit(masked))
+        fitted = learner.fit(masked)
+        n_iterations, model = fitted.summary.totalIterations, LogisticModel(fitted)
 
         gain = _remaining_gain(model, stays, moments, l1, l2)
         if not gain <= GAIN_TOLERANCE:
             raise NotConvergedError(
-                f"{self} stopped after {model.fitted.summary.totalIterations} iterations, where "
-                f"one coefficient could still lower the objective by {gain:.2%}"
+                f"{self} stopped after {n_iterations} iterations, where one coefficient could "
+                f"still lower the objective by {gain:.2%}"
             )
         return model
 

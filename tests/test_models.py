@@ -10,6 +10,7 @@ from staygrid.models.forest import Forest
 from staygrid.models.logistic import Logistic, NotConvergedError
 from staygrid.models.training import TrainingSet
 from staygrid.storage.location import Location
+from staygrid.storage.tables import write_table
 from tests.support import frame, pairwise_auc, tuples
 
 VECTORS = "stay_id long, label int, deal long, features array<double>"
@@ -111,6 +112,12 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, training, vectors, tmp_
         assert sum(importances) == pytest.approx(1)
 
 
+def test_a_new_model_scores_in_a_session_that_has_observed_a_write(training, vectors, tmp_path):
+    write_table(vectors, Location(training.spark, str(tmp_path)), metrics=[F.count("*")])
+    for recipe in (Logistic(), Forest(n_trees=2)):
+        assert len(scores_of(recipe.fit(training).score(vectors))) == 400
+
+
 def forest_scores(vectors, **settings):
     return scores_of(Forest(n_trees=20, **settings).fit(TrainingSet(vectors)).score(vectors))
 
