@@ -16,6 +16,9 @@ from staygrid.storage.scratch import save_step
 # 32 MiB of bits. With 25 million keys, about one in a hundred of the others gets through.
 MAX_BLOCKS = 1 << 19
 
+# At this load, fewer than one in a thousand of the other keys get through.
+KEYS_PER_BLOCK = 32
+
 _WORDS = tuple(f"_bloom_word{at}" for at in range(8))
 
 
@@ -28,13 +31,17 @@ class BloomFilter:
     key_types: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "BloomFilter":
-        """Build the filter of these rows' keys, and save it where it outlives any executor."""
+    def of(cls, rows: DataFrame, *keys: str, n_keys: int | None = None) -> "BloomFilter":
+        """Build the filter of these rows' keys, and save it where it outlives any executor.
+
+        Given about how many keys there are, the filter is no larger than they need.
+        """
+        n_blocks = MAX_BLOCKS if n_keys is None else min(n_keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
         hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-        block = F.expr(f"{_block('hash', MAX_BLOCKS)} AS _bloom_block")
+        block = F.expr(f"{_block('hash', n_blocks)} AS _bloom_block")
         words = (F.expr(f"bit_or(1L << {bit}) AS {word}") for word, bit in _bits("hash").items())
         types = tuple(kind for _, kind in rows.select(*keys).dtypes)
-        return cls(save_step(hashes.groupBy(block).agg(*words)), MAX_BLOCKS, types)
+        return cls(save_step(hashes.groupBy(block).agg(*words)), n_blocks, types)
 
     def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key may be one of the filter's."""

@@ -11,6 +11,9 @@ from staygrid.storage.scratch import save_step
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 4096
 
+# An estimate sees this many rows of each salt, so it errs by a tenth at the smallest hot key.
+ESTIMATED_FROM_ROWS = 100
+
 
 def join_spread(
     rows: DataFrame,
@@ -20,6 +23,7 @@ def join_spread(
     how: str = "inner",
     counted: DataFrame | None = None,
     also: Sequence[str] = (),
+    estimate: bool = False,
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, dealing the rows of each hot key out over many tasks.
 
@@ -29,13 +33,16 @@ def join_spread(
     keep unmatched rows of `table`. The columns in `also` must be equal as well.
 
     Keys are counted beforehand, in `rows` or, if those are costly to compute twice, in `counted`:
-    a table that they are derived from.
+    a table that they are derived from. Where most keys are rare, that count shuffles as many rows
+    as the join, which `estimate` avoids. Either way the counts decide only the number of salts.
     """
     key_hash = F.xxhash64(key)
+    counted, per_salt = rows if counted is None else counted, ROWS_PER_SALT
+    if estimate and ESTIMATED_FROM_ROWS < per_salt:
+        counted, per_salt = counted.sample(ESTIMATED_FROM_ROWS / per_salt, 0), ESTIMATED_FROM_ROWS
     hot = (
-        (rows if counted is None else counted)
-        .groupBy(key_hash.alias("key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+        counted.groupBy(key_hash.alias("key"))
+        .agg(F.ceil(F.count("*") / per_salt).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), "key")
         .take(MAX_HOT_KEYS)

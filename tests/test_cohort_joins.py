@@ -41,6 +41,13 @@ def test_a_filter_keeps_its_size_and_all_its_keys_and_few_others(spark, monkeypa
     assert BloomFilter.of(spark.range(0), "id").keep(probes, "key").isEmpty()
 
 
+def test_a_filter_of_a_known_number_of_keys_is_small_and_still_selective(spark):
+    members = BloomFilter.of(spark.range(32_000), "id", n_keys=32_000)
+    assert members.blocks.count() == 1001
+    assert members.keep(spark.range(32_000), "id").count() == 32_000
+    assert members.keep(spark.range(32_000, 232_000), "id").count() < 200
+
+
 @pytest.mark.parametrize("adapter", [Centre, Network])
 def test_the_events_of_other_stays_are_dropped_before_the_first_shuffle(
     spark, messy_dir, no_broadcasts, monkeypatch, record_property, adapter

@@ -51,6 +51,14 @@ def test_a_hot_stay_is_spread_over_tasks(spark, fixed_partitions, monkeypatch, n
     assert max(size for _, size in sizes) < 400_000 / 2
 
 
+def test_an_estimate_finds_the_hot_key_among_rare_ones(spark, no_broadcasts, fixed_partitions):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    table = spark.range(60_000).toDF("key")
+    joined = skew.join_spread(rows, table, "key", "id", estimate=True)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_hot_keys_changes_no_join(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
