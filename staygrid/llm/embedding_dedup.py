@@ -1,8 +1,12 @@
 """Near-duplicate embeddings, found by lattice hashing and verified by their cosine.
 
-Equal vectors are reduced to one. Each vector is filed under its `lattice` cell in every table, and
-seeks candidates in those cells and their neighbours. `links` brings the candidates together, moving
-only cell names until it is known which vectors need to meet.
+1. Equal vectors are reduced to one, and the `lattice` hash is sized for their number and spread.
+2. Each vector is decoded once, into its cell in every table, the neighbouring cells that it probes,
+   and a `parity_sketch`.
+3. Bloom filters drop the cells in which no two vectors meet, before they are shuffled.
+4. Probes are joined to cells. A vector is sent to another block only if a sketch there is close to
+   its own, so a cell that is full of unrelated vectors moves none of them.
+5. `links` brings the remaining candidates together, and their cosine decides.
 """
 
 from collections.abc import Iterator
@@ -15,27 +19,32 @@ from pyspark.sql import functions as F
 
 from staygrid.llm.arrays import from_lists, positions_in, to_lists
 from staygrid.llm.columns import all_finite
-from staygrid.llm.lattice import LatticeHash
+from staygrid.llm.lattice import LatticeHash, distance_at
 from staygrid.llm.links import BLOCK_WEIGHT, Matcher, link_items
+from staygrid.llm.parity_sketch import ParitySketch, close, close_columns
+from staygrid.operators.bloom import BloomFilter
 from staygrid.operators.skew import join_spread
 from staygrid.storage.scratch import save_step
 
 MIN_COSINE = 0.95
+SAMPLE_SIZE = 512
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_weight: int = BLOCK_WEIGHT,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """One row (id, n_links, component_id, kept) per vector.
 
-    Two vectors link if `hashing` pairs them and their cosine, in double precision, is at least
-    `min_cosine`. Equal vectors always link. `n_links` counts the vectors linked directly,
-    `component_id` is the smallest id reachable by links, and only that vector is `kept`.
+    Two vectors link if `hashing` pairs them, their sketches are close and their cosine, in double
+    precision, is at least `min_cosine`. Equal vectors always link. `n_links` counts the vectors
+    linked directly, `component_id` is the smallest id reachable by links, and only that vector is
+    `kept`. Unless it is given, `hashing` is fitted on `sample_size` vectors; all are indexed.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing. A shorter vector counts as padded with zeros. Rows without an id are ignored, as are
@@ -54,12 +63,19 @@ def near_duplicate_vectors(
         .groupBy("body")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
+    n_vectors = distinct.count()
+    if hashing is None:
+        sample = distinct.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
+        hashing = LatticeHash.fitted(_units(sample["body"]), n_vectors, min_cosine)
+    coded = save_step(_with_codes(distinct, hashing, ParitySketch(distance_at(min_cosine))))
+    meeting = _meeting_cells(coded, n_vectors * hashing.tables)
     matcher = Matcher(
-        filed=_cell_names(hashing, probing=False),
-        sought=_cell_names(hashing, probing=True),
+        filed=F.col("cells"),
+        sought=F.concat("cells", "probes"),
         match=partial(_match, hashing=hashing, min_cosine=min_cosine),
+        visits=partial(_screened_visits, meeting=meeting),
     )
-    linked = link_items(save_step(_with_anchors(distinct, matcher.filed)), matcher, block_weight)
+    linked = link_items(save_step(_with_anchors(coded, meeting)), matcher, block_weight)
     by_vector = (
         distinct.join(linked, "id", "left")
         .select(
@@ -78,23 +94,69 @@ def near_duplicate_vectors(
     )
 
 
-def _with_anchors(vectors: DataFrame, cells: Column) -> DataFrame:
-    """Anchor each vector at the fullest of its cells, on which a whole group mostly agrees."""
-    filed = save_step(vectors.select("id", F.explode(cells).alias("cell")))
-    shared = filed.groupBy("cell").count().where("count > 1")
-    fullest = F.max(F.struct("count", "cell"))["cell"].alias("anchor")
-    anchors = join_spread(filed, shared, "cell", "id").groupBy("id").agg(fullest)
-    return vectors.join(anchors, "id", "left").withColumn("anchor", F.coalesce("anchor", "id"))
+def _with_codes(vectors: DataFrame, hashing: LatticeHash, sketching: ParitySketch) -> DataFrame:
+    """Add the arrays `cells`, `probes` and `sketch`. The first two run table by table."""
 
+    @F.arrow_udf("cells array<long>, probes array<long>, sketch array<long>")
+    def codes(bodies: pa.Array) -> pa.Array:
+        units = _units(bodies)
+        names = hashing.cells(units, probing=True)
+        parts = names[:, :, :1], names[:, :, 1:], sketching.words(units)
+        rows = np.arange(len(units) + 1)
+        lists = [to_lists(part.ravel(), rows * np.prod(part.shape[1:])) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["cells", "probes", "sketch"])
 
-def _cell_names(hashing: LatticeHash, probing: bool) -> Column:
-    @F.arrow_udf("array<long>")
-    def names(bodies: pa.Array) -> pa.Array:
-        matrix, norms = _matrix(bodies)
-        cells = hashing.cells(matrix / norms[:, None], probing)
-        return to_lists(cells.ravel(), np.arange(len(cells) + 1) * np.prod(cells.shape[1:]))
+    return vectors.withColumn("codes", codes("body")).select(*vectors.columns, "codes.*")
 
-    return names("body")
+
+def _meeting_cells(coded: DataFrame, n_cells: int) -> BloomFilter:
+    """A filter of the cells that hold two vectors, or hold one and are probed by another."""
+    filed, probed = (coded.select(F.explode(name).alias("cell")) for name in ("cells", "probes"))
+    shared = filed.groupBy("cell").count().where("count > 1").select("cell")
+    hit = BloomFilter.of(filed, "cell", n_keys=n_cells).keep(probed, "cell")
+    return BloomFilter.of(shared.union(hit), "cell", n_keys=n_cells)
+
+
+def _by_cell(vectors: DataFrame, cells: Column, meeting: BloomFilter) -> DataFrame:
+    return meeting.keep(vectors.withColumn("cell", F.explode(cells)), "cell")
+
+
+def _with_anchors(coded: DataFrame, meeting: BloomFilter) -> DataFrame:
+    """Anchor each vector at the first close one that heads any of its cells, or else at itself.
+
+    A group of near copies mostly agrees on its first member, and unrelated vectors stay apart.
+    """
+    filed = _by_cell(coded, F.col("cells"), meeting)
+    heads = filed.groupBy("cell").agg(
+        F.min("id").alias("anchor"), F.min_by("sketch", "id").alias("heads_sketch")
+    )
+    anchors = save_step(
+        join_spread(filed, heads, "cell", "id", estimate=True)
+        .where(F.expr("anchor < id") & close_columns(F.col("sketch"), F.col("heads_sketch")))
+        .groupBy("id")
+        .agg(F.min("anchor").alias("anchor"))
+    )
+    return coded.join(anchors, "id", "left").withColumn("anchor", F.coalesce("anchor", "id"))
+
+
+def _screened_visits(homed: DataFrame, matcher: Matcher, meeting: BloomFilter) -> DataFrame:
+    """(id, weight, block) for each other block that has a close sketch in a cell that is sought.
+
+    A cell has one row per block, whose size bounds the list of sketches. The first close one
+    settles the visit, so a group of near copies is not compared pair by pair here.
+    """
+    filed = (
+        _by_cell(homed, matcher.filed, meeting)
+        .groupBy("cell", F.col("home").alias("block"))
+        .agg(F.max("turn").alias("last_turn"), F.collect_list("sketch").alias("sketches"))
+    )
+    promising = F.exists("sketches", lambda other: close_columns(F.col("sketch"), other))
+    return save_step(
+        join_spread(_by_cell(homed, matcher.sought, meeting), filed, "cell", "id", estimate=True)
+        .where(F.expr("block != home AND turn < last_turn") & promising)
+        .select("id", "weight", "block")
+        .distinct()
+    )
 
 
 def _matrix(bodies: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,15 +169,26 @@ def _matrix(bodies: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
+def _units(bodies: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix, norms = _matrix(bodies)
+    return matrix / norms[:, None]
+
+
+def _codes(vectors: pa.Table, name: str, *shape: int) -> np.ndarray:
+    return from_lists(vectors[name])[0].reshape(vectors.num_rows, *shape)
+
+
 def _match(
     residents: pa.Table, seekers: pa.Table, hashing: LatticeHash, min_cosine: float
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Verify the pairs in which the seeker probes a cell that holds the resident."""
-    both, norms = _matrix(pa.concat_tables([residents, seekers])["body"])
+    """Verify the pairs of close sketches in which the seeker probes a cell of the resident."""
+    tile = pa.concat_tables([residents, seekers])
+    both, norms = _matrix(tile["body"])
     stored, asked = np.split(both, [residents.num_rows])
     stored_norms, asked_norms = np.split(norms, [residents.num_rows])
-    filed = hashing.cells(stored / stored_norms[:, None])
-    sought = hashing.cells(asked / asked_norms[:, None], probing=True)
+    stored_sketches, asked_sketches = np.split(_codes(tile, "sketch", -1), [residents.num_rows])
+    filed, own = np.split(_codes(tile, "cells", hashing.tables, 1), [residents.num_rows])
+    sought = np.dstack([own, _codes(seekers, "probes", hashing.tables, hashing.points)])
 
     paired = np.zeros((len(stored), len(asked)), bool)
     for table in range(hashing.tables):
@@ -127,5 +200,6 @@ def _match(
 
     for resident in np.flatnonzero(paired.any(axis=1)):
         others = np.flatnonzero(paired[resident])
+        others = others[close(stored_sketches[resident], asked_sketches[others])]
         cosines = asked[others] @ stored[resident] / (asked_norms[others] * stored_norms[resident])
         yield resident, others[cosines >= min_cosine]

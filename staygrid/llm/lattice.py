@@ -5,7 +5,7 @@ rounder than cubes, so near vectors share one more often, and the nearest point
 rounding.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -20,6 +20,18 @@ STEPS = np.array(
 
 _VECTORS_AT_ONCE = 16
 
+# Ruling out this many false candidates costs about as much as decoding and shuffling one cell.
+CANDIDATES_PER_CELL = 16
+
+_MORE_POINTS = np.arange(16)
+_TRIALS = 8192
+_DISTANCE_CLASSES = 16
+
+
+def distance_at(cosine: float | np.ndarray) -> float | np.ndarray:
+    """How far apart two unit vectors of this cosine are, but never quite zero."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 1e-6))
+
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
     """The nearest point of E8 to each row of 8 coordinates."""
@@ -39,6 +51,11 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded
 
 
+def nearest_step(residuals: np.ndarray) -> np.ndarray:
+    """The step across the nearest face, given where each row lies relative to its lattice point."""
+    return STEPS[(residuals @ STEPS.T).argmax(axis=1)]
+
+
 @dataclass(frozen=True)
 class LatticeHash:
     """In each of `tables` tables, a vector's cell is `points` lattice points of 8 projections each.
@@ -46,8 +63,8 @@ class LatticeHash:
     A search probes the vector's own cell and, for each of its points, the cell beyond the nearest
     face. The defaults find about 98% of the pairs at cosine 0.95 and all but one in a thousand at
     0.97, and pair about one in a million orthogonal vectors. Each further point divides these false
-    candidates by about 40, and takes half as many tables again for the same recall. A lower
-    threshold needs a `scale` smaller in proportion to the distance it allows.
+    candidates by about 40, and takes half as many tables again for the same recall. `fitted`
+    weighs the one against the other.
     """
 
     tables: int = 24
@@ -55,6 +72,36 @@ class LatticeHash:
     scale: float = 0.35
     seed: int = 0
 
+    @classmethod
+    def fitted(cls, units: np.ndarray, n_vectors: int, min_cosine: float) -> "LatticeHash":
+        """The cheapest hash for `n_vectors` that lie like the sample `units`, at the same recall.
+
+        The more vectors there are and the more they share a direction, the fuller the cells get,
+        and the more points split them. Tables are added so that a pair at `min_cosine` is found as
+        often as the defaults find one at 0.95. So the sample has a say in the cost alone.
+        """
+        reach = distance_at(min_cosine)
+        base = cls(scale=cls.scale * float(distance_at(0.95) / reach))
+        points = base.points + _MORE_POINTS
+        misses = np.log1p(-base._chances(reach, points))
+        tables = np.ceil(base.tables * (misses[0] / misses))
+
+        distances = distance_at((units @ units.T)[np.triu_indices(len(units), 1)])
+        counts, edges = np.histogram(distances[distances > reach], _DISTANCE_CLASSES)
+        chances = [base._chances(middle, points) for middle in (edges[:-1] + edges[1:]) / 2]
+        false_candidates = n_vectors * (counts / max(len(distances), 1)) @ chances
+        best = (tables * (points + 2 + false_candidates / CANDIDATES_PER_CELL)).argmin()
+        return replace(base, tables=int(tables[best]), points=int(points[best]))
+
+    def _chances(self, distance: float, points: np.ndarray) -> np.ndarray:
+        """How often one table of so many points pairs two vectors at this distance."""
+        random = np.random.default_rng(self.seed)
+        here = random.uniform(0, 2, (_TRIALS, 8))
+        own = nearest_point(here)
+        step = nearest_point(here + random.normal(0, self.scale * distance, here.shape)) - own
+        same, probed = ((step == to).all(axis=1).mean() for to in (0, nearest_step(here - own)))
+        return same ** (points - 1) * (same + points * probed)
+
     def cells(self, units: np.ndarray, probing: bool = False) -> np.ndarray:
         """64-bit cell names by unit vector and table: its own cell, then any that it probes."""
         count = self.tables * self.points * 8
@@ -75,7 +122,7 @@ class LatticeHash:
             nearest = nearest_point(projected)
             # Names are linear in the coordinates, so a step to a neighbour adds the step's name.
             if probing:
-                names[some, :, 1:] = named(STEPS[((projected - nearest) @ STEPS.T).argmax(axis=1)])
+                names[some, :, 1:] = named(nearest_step(projected - nearest))
             names[some] += named(nearest).sum(axis=2, keepdims=True)
         names += np.arange(self.tables)[:, None]
         return mix(names.view(np.uint64)).view(np.int64)

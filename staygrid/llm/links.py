@@ -40,12 +40,14 @@ class Matcher:
 
     An item is filed under the keys in `filed` and looks for candidates under those in `sought`.
     `match` takes a tile's residents and its seekers, and yields a resident's row number with the
-    row numbers of the seekers that it links with.
+    row numbers of the seekers that it links with. A similarity that can rule candidates out before
+    they meet brings its own `visits`, which takes the place of `_visits`.
     """
 
     filed: Column
     sought: Column
     match: Callable[[pa.Table, pa.Table], Iterable[tuple[int, np.ndarray]]]
+    visits: Callable[[DataFrame, "Matcher"], DataFrame] | None = None
 
 
 def link_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -54,7 +56,7 @@ def link_items(items: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEI
     Every candidate pair is judged, once. A link counts once for each copy of its other end.
     """
     homed, _ = _with_homes(items, block_weight)
-    found = _meet(homed, _visits(homed, matcher), matcher, block_weight)
+    found = _meet(homed, (matcher.visits or _visits)(homed, matcher), matcher, block_weight)
     return (
         found.groupBy("id")
         .agg(F.sum("n_links").alias("n_links"))
@@ -123,15 +125,15 @@ def _visits(homed: DataFrame, matcher: Matcher, sampling: bool = False) -> DataF
     latest = filed.groupBy("key").agg(
         F.max_by("block", "last_turn").alias("block"), F.max("last_turn").alias("last_turn")
     )
-    leads = (
-        homed.select("party", "turn", F.explode(matcher.sought).alias("key"))
-        .groupBy("key", "party")
-        .agg(F.min("turn").alias("turn"))
-        .join(latest, "key")
-        .where("turn < last_turn")
-    )
+    sought = homed.select("party", "turn", F.explode(matcher.sought).alias("key"))
+
+    def ahead_of(seekers: DataFrame, blocks: DataFrame) -> DataFrame:
+        met = join_spread(seekers, blocks, "key", "party", counted=sought, estimate=True)
+        return met.where("turn < last_turn")
+
+    leads = ahead_of(sought.groupBy("key", "party").agg(F.min("turn").alias("turn")), latest)
     if not sampling:
-        leads = leads.select("key", "party", "turn").join(filed, "key").where("turn < last_turn")
+        leads = ahead_of(leads.select("key", "party", "turn"), filed)
     trips = leads.groupBy("party", "block").agg(
         F.max("last_turn").alias("last_turn"), F.count("*").alias("n_keys")
     )

@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staygrid.llm import links
 from staygrid.llm.embedding_dedup import near_duplicate_vectors
-from staygrid.llm.lattice import STEPS, LatticeHash, nearest_point
+from staygrid.llm.lattice import STEPS, LatticeHash, distance_at, nearest_point
+from staygrid.llm.parity_sketch import ParitySketch, close, close_columns
 from tests.llm.support import EMBEDDINGS, link_summary
 from tests.support import frame, tuples
 
@@ -21,6 +23,11 @@ def turned(rng, units, cosine):
     return cosine * units + np.sqrt(1 - cosine**2) * across
 
 
+def sharing_a_direction(rng, n_vectors):
+    """Unit vectors whose cosines with each other lie around 0.75."""
+    return turned(rng, unit(np.ones((n_vectors, 64))), 0.75**0.5)
+
+
 def brute_force(vectors):
     pairs = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.95, 1))
     return link_summary(range(len(vectors)), pairs.tolist())
@@ -56,6 +63,58 @@ def test_recall_at_the_threshold_and_what_probing_adds(dimensions):
     assert paired(0.98) == 1 and paired(0.0) < 0.005
 
 
+@pytest.mark.parametrize("n_vectors, cosine", [(10**3, 0.95), (10**6, 0.95), (10**5, 0.9)])
+def test_a_fitted_hash_keeps_its_recall_at_any_size_and_threshold(n_vectors, cosine):
+    rng = np.random.default_rng(4)
+    units = sharing_a_direction(rng, 1000)
+    hashing = LatticeHash.fitted(units[:512], n_vectors, cosine)
+    sought, filed = hashing.cells(units, probing=True), hashing.cells(turned(rng, units, cosine))
+    assert (sought == filed).any(axis=(1, 2)).mean() > 0.95
+
+
+def test_cells_are_split_further_only_where_many_vectors_share_a_direction():
+    rng = np.random.default_rng(5)
+    spread, crowded = unit(rng.normal(size=(512, 64))), sharing_a_direction(rng, 2000)
+
+    def pairs_per_table(hashing):
+        sizes = np.unique(hashing.cells(crowded), return_counts=True)[1]
+        return sizes @ (sizes - 1) / hashing.tables
+
+    assert LatticeHash.fitted(spread, 10**6, 0.95) == LatticeHash()
+    assert LatticeHash.fitted(spread[:0], 0, 0.95) == LatticeHash()
+    finer = LatticeHash.fitted(crowded[:512], 10**6, 0.95)
+    assert pairs_per_table(finer) < pairs_per_table(LatticeHash()) / 30
+
+
+def test_sketches_pass_near_pairs_alone_and_read_the_same_in_spark(spark):
+    rng = np.random.default_rng(6)
+    units, sketch = sharing_a_direction(rng, 2000), ParitySketch(distance_at(0.95)).words
+    own, (near, doubtful, far) = sketch(units), (turned(rng, units, c) for c in (0.95, 0.91, 0.8))
+    assert close(own, sketch(near)).mean() > 0.99 and not close(own, sketch(far)).any()
+
+    rows = list(zip(range(2000), own.tolist(), sketch(doubtful).tolist()))
+    pairs = frame(spark, "n long, one array<long>, other array<long>", rows)
+    verdicts = tuples(pairs.select("n", close_columns(F.col("one"), F.col("other"))))
+    assert verdicts == list(enumerate(close(own, sketch(doubtful))))
+    assert 0.2 < np.mean([verdict for _, verdict in verdicts]) < 0.8
+
+
+def test_vectors_that_only_share_a_direction_stay_in_their_blocks(spark, monkeypatch):
+    rng, travelled, meet = np.random.default_rng(7), [], links._meet
+    units = sharing_a_direction(rng, 3000)
+    vectors = np.concatenate([units, turned(rng, units[:200], 0.9501)])
+
+    def counting(homed, visits, *rest):
+        travelled.append(visits.count())
+        return meet(homed, visits, *rest)
+
+    monkeypatch.setattr(links, "_meet", counting)
+    found, exact = summary(spark, vectors, block_weight=30_000), brute_force(vectors)
+    assert all(found[n] in (exact[n], (n, 0)) for n in exact)
+    assert np.mean([found[n] == exact[n] for n in range(200)]) > 0.95
+    assert travelled[0] < 250
+
+
 def test_a_crowded_group_matches_brute_force_across_many_blocks(spark, hot_keys):
     rng = np.random.default_rng(2)
     lone = unit(rng.normal(size=(200, 64)))
