@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from staygrid.centre import cohort, readings, treatments
 from staygrid.centre.diagnoses import listed_diagnoses
 from staygrid.functions.categories import recode
-from staygrid.operators.aggregates import as_tallies, unpivot_readings
-from staygrid.operators.sets import narrowed_in_turn, union_events
+from staygrid.operators.aggregates import as_tallies
+from staygrid.operators.sets import narrowed_in_turn
 from staygrid.sources.adapter import Adapter, stage
 from staygrid.sources.rules import RuleBook
 from staygrid.sources.schemas import CLINICAL_TABLES
 
 GENDERS = {"M": "M", "F": "F"}
 
+_MOMENT = ("stay_id", "icu_intime", "charttime")
+
 
 class Centre(Adapter):
     name = "centre"
-    source_stages = (
-        "vital_signs",
-        "chart_readings",
-        "lab_panels",
-        "lab_readings",
-        "intervals",
-        "static",
-    )
+    source_stages = ("chart_tallies", "lab_results", "intervals", "static")
     other_ids = ("subject_id", "hadm_id")
     diagnosed_id = "hadm_id"
 
@@ -60,35 +55,36 @@ class Centre(Adapter):
     def diagnoses(self) -> DataFrame:
         return listed_diagnoses(self.sources.table("admissions"))
 
-    @stage
     def vital_signs(self) -> DataFrame:
         return readings.vital_signs(*self._inputs("chartevents"))
 
-    @stage
     def lab_panels(self) -> DataFrame:
         return readings.lab_panels(*self._inputs("labevents"))
 
-    @stage
     def lab_readings(self) -> DataFrame:
         return readings.lab_readings(*self._inputs("labevents"))
 
-    @stage
     def chart_readings(self) -> DataFrame:
         return readings.chart_readings(*self._inputs("chartevents"))
 
+    @stage
+    def chart_tallies(self) -> DataFrame:
+        """`vital_signs` and `chart_readings` together, so that the largest table is read once."""
+        tallies = readings.chart_tallies(*self._inputs("chartevents"))
+        return tallies.select(*_MOMENT, "averaged", "variable", "total", "n")
+
+    @stage
+    def lab_results(self) -> DataFrame:
+        """`lab_panels` and `lab_readings` together, likewise."""
+        results = readings.lab_results(*self._inputs("labevents"))
+        return results.select(*_MOMENT, "specimen_id", "kind", "variable", "value")
+
     @stage
     def bins(self) -> DataFrame:
-        if self._has_saved("vital_signs", "chart_readings", "lab_panels", "lab_readings"):
-            moment = ("stay_id", "icu_intime", "charttime")
-            signs = unpivot_readings(self.vital_signs(), moment, readings.VITAL_SIGNS)
-            others = (self.chart_readings(), self.lab_panels(), self.lab_readings())
-            tallies = as_tallies(union_events([signs, *others]))
-        else:
-            chart, labs = self._inputs("chartevents"), self._inputs("labevents")
-            tallies = self._routes(
-                (["vital", "chart_single", "chart_extra"], lambda: readings.chart_tallies(*chart)),
-                (["panel", "lab_extra"], lambda: as_tallies(readings.lab_results(*labs))),
-            )
+        tallies = self._routes(
+            (["vital", "chart_single", "chart_extra"], self.chart_tallies),
+            (["panel", "lab_extra"], lambda: as_tallies(self.lab_results())),
+        )
         return self._binned(tallies.withColumn("bin", readings.chart_bin(self.config.bin_hours)))
 
     @stage

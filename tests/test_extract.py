@@ -1,3 +1,4 @@
+from collections import defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,12 +11,13 @@ from staygrid.datasets.tensors import stay_tensors
 from staygrid.layout import VITAL_COLUMNS
 from staygrid.plans import extract as extraction
 from staygrid.plans.audit import audit_extract
-from staygrid.plans.extract import extract, read_extract
+from staygrid.plans.extract import extract, read_extract, stage_source
 from staygrid.plans.panel import combine_sources, hourly_rows
 from staygrid.plans.stages import open_source
 from staygrid.plans.verification import StayMismatchError, require_same_stays
 from staygrid.sources import footers
 from staygrid.sources.tables import MissingColumnError
+from staygrid.storage.tables import StageStore
 from tests import ward
 from tests.support import tuples, write_sources
 
@@ -80,6 +82,19 @@ def test_force_rebuilds_every_stage(ward_workspace, cleaned):
     assert rebuilt == {"stays", "bins", *Centre.source_stages}
 
 
+def test_each_event_table_is_read_by_one_stage_only(spark, ward_dir, tmp_path, monkeypatch):
+    readers, save = defaultdict(list), StageStore.save
+
+    def watched(store, name, rows, **layout):
+        for file in rows.inputFiles():
+            readers[Path(file).stem].append(name)
+        return save(store, name, rows, **layout)
+
+    monkeypatch.setattr(StageStore, "save", watched)
+    stage_source(Workspace.open(spark, ward_dir, cache_dir=str(tmp_path)), CLEANED)
+    assert (readers["chartevents"], readers["labevents"]) == (["chart_tallies"], ["lab_results"])
+
+
 def test_stages_of_changed_inputs_are_not_reused(spark, tmp_path):
     data_dir = write_sources(tmp_path, ward.TABLES)
     open_source(Workspace.open(spark, data_dir), CLEANED).save("stays")
