@@ -1,7 +1,6 @@
 """Saved design matrices: what the models are trained and tested on."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -31,8 +30,8 @@ class TaskData:
         self.workspace = workspace
         self.tasks = tuple(tasks)
         self.source: Adapter = open_source(workspace, config)
-        settings = self.source.store.settings | asdict(self.source.config)
-        self._store = StageStore(workspace.output / self.source.name / "tasks", settings)
+        folder = workspace.output / self.source.name / "tasks"
+        self._store = StageStore(folder, self.source.settings)
         self._key = settings_key({"tasks": [task.name for task in tasks]})
 
     @property

@@ -10,7 +10,9 @@ import pytest
 from staygrid import ExtractConfig, Workspace
 from staygrid.__main__ import main
 from staygrid.centre.diagnoses import group_diagnoses
+from staygrid.config import SHOCK_2H
 from staygrid.layout import VITAL_COLUMNS
+from staygrid.models.transfer import compile_both
 from staygrid.operators import joins, merges
 from staygrid.operators.code_index import CodeIndex
 from staygrid.operators.merges import MergeError, merge_targets, pool_variables
@@ -86,6 +88,19 @@ def test_edited_bounds_and_order_renew_the_results_but_no_stage(ward_workspace,
     assert run() == (columns[::-1], pytest.approx({0: 0.5**0.5, 24: -(0.5**0.5)}), stages)
 
 
+def test_edited_bounds_renew_vectors_that_borrow_their_statistics(ward_workspace, rules_dir):
+    config = ExtractConfig(rules_dir=str(rules_dir))
+
+    def first_pulse_counts():
+        _, network = compile_both(ward_workspace, [SHOCK_2H], config)
+        features = network.vectors().where("stay_id = 1").first().features
+        return features[VITAL_COLUMNS.index("heart_rate_count") * SHOCK_2H.observed]
+
+    assert first_pulse_counts()
+    (rules_dir / "network_upper_bounds.json").write_text('{"heart_rate": 50}')
+    assert not first_pulse_counts()
+
+
 def test_an_edited_site_map_is_never_served_from_old_stages(spark, rules_dir, tmp_path):
     data_dir = write_sources(tmp_path / "data", ward.TABLES | {"microlab": [(1, 5, "Sputum ")]})
     config = ExtractConfig(source="network", rules_dir=str(rules_dir))
