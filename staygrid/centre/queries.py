@@ -9,86 +9,86 @@ from staygrid.layout import TREATMENTS
 from staygrid.operators.cleaning import carry_forward, mask_outliers
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.operators.joins import stays_without
-from staygrid.sources.tables import Sources
+from staygrid.sources.named_tables import open_sources
 
 
 def centre_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults' first ICU stays of one to ten days, with mortality and readmission."""
-    return Centre(Sources(spark, data_dir)).static().select(*COHORT_COLUMNS)
+    return Centre(open_sources(spark, data_dir)).static().select(*COHORT_COLUMNS)
 
 
 def centre_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with its 17 comorbidity flags and the patient's era."""
-    return Centre(Sources(spark, data_dir)).static()
+    return Centre(open_sources(spark, data_dir)).static()
 
 
 def centre_disease_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays with sepsis, respiratory failure, shock, heart failure or chronic lung disease."""
-    return Centre(Sources(spark, data_dir)).disease_groups()
+    return Centre(open_sources(spark, data_dir)).disease_groups()
 
 
 def icu_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's next ICU stay, and whether it came within 30 days."""
-    return flag_readmission(Sources(spark, data_dir).table("icustay_detail"))
+    return flag_readmission(open_sources(spark, data_dir).table("icustay_detail"))
 
 
 def centre_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated vital signs in standard units, one row per stay and chart time."""
-    return Centre(Sources(spark, data_dir)).vital_signs().drop("icu_intime")
+    return Centre(open_sources(spark, data_dir)).vital_signs().drop("icu_intime")
 
 
 def centre_lab_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chemistry, blood gas, blood count, clotting, enzyme and marker results per specimen."""
-    return Centre(Sources(spark, data_dir)).lab_panels().drop("icu_intime")
+    return Centre(open_sources(spark, data_dir)).lab_panels().drop("icu_intime")
 
 
 def centre_extra_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coma scores, urine, weight, ventilator settings and other charted or measured numbers."""
-    centre = Centre(Sources(spark, data_dir))
+    centre = Centre(open_sources(spark, data_dir))
     return centre.chart_readings().unionByName(centre.lab_readings()).drop("icu_intime")
 
 
 def centre_hourly_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and number of all readings per stay, hour and variable."""
-    return Centre(Sources(spark, data_dir)).bins()
+    return Centre(open_sources(spark, data_dir)).bins()
 
 
 def centre_culture_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last culture site and findings of each hour with a microbiology row."""
-    return Centre(Sources(spark, data_dir)).culture_bins()
+    return Centre(open_sources(spark, data_dir)).culture_bins()
 
 
 def centre_fluid_boluses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infusions that were fast or large enough to be colloid or crystalloid boluses."""
-    return Centre(Sources(spark, data_dir)).fluid_boluses()
+    return Centre(open_sources(spark, data_dir)).fluid_boluses()
 
 
 def centre_treatment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each stay had each treatment, clipped to the stay."""
-    return Centre(Sources(spark, data_dir)).intervals()
+    return Centre(open_sources(spark, data_dir)).intervals()
 
 
 def centre_antibiotic_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The antibiotic and route in force in each hour."""
-    return Centre(Sources(spark, data_dir)).antibiotic_bins()
+    return Centre(open_sources(spark, data_dir)).antibiotic_bins()
 
 
 def centre_intervention_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 treatment flags for every hour of every cohort stay."""
-    centre = Centre(Sources(spark, data_dir))
+    centre = Centre(open_sources(spark, data_dir))
     stays = centre.stays().select("stay_id", "max_bin")
     return rasterize_intervals(centre.intervals(), stays, TREATMENTS)
 
 
 def centre_unventilated_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort stays without any ventilation, the control group of ventilation studies."""
-    centre = Centre(Sources(spark, data_dir))
+    centre = Centre(open_sources(spark, data_dir))
     return stays_without(centre.demographics(), centre.intervals().where("treatment = 'vent'"))
 
 
 def forward_filled_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vital sign's latest plausible hourly mean and its age, using nothing from the future."""
-    centre = Centre(Sources(spark, data_dir))
+    centre = Centre(open_sources(spark, data_dir))
     observed = mask_outliers(centre.bins_of(VITAL_SIGNS), centre.bounds)
     carried = carry_forward(observed, centre.stays())
     return carried.selectExpr("stay_id", "variable", "bin", "value", "bins_since AS hours_since")

@@ -14,7 +14,7 @@ from staygrid.operators.sets import union_tagged
 from staygrid.plans.features import feature_matrices, first_bins
 from staygrid.plans.stages import ADAPTERS
 from staygrid.plans.standard import default_extracts
-from staygrid.sources.tables import Sources
+from staygrid.sources.named_tables import open_sources
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
 
@@ -24,13 +24,13 @@ SEQUENCE_HOURS = 48
 
 def stay_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's cohort split at random, but repeatably, into 70% train, 10% dev, 20% test."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return union_tagged("source", {name: ADAPTERS[name](sources).split() for name in SOURCES})
 
 
 def task_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible stays and their labels for mortality, respiratory failure and shock."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     labels = {name: source_labels(ADAPTERS[name](sources), BENCHMARK_TASKS) for name in SOURCES}
     return union_tagged("source", labels)
 

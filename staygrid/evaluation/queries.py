@@ -10,13 +10,13 @@ from staygrid.evaluation import bootstrap, calibration, curves, thresholds
 from staygrid.evaluation.predictions import TASK_AND_MODEL, to_cases
 from staygrid.functions.categories import age_band
 from staygrid.session import checkpoint, run_together
-from staygrid.sources.tables import Sources
+from staygrid.sources.named_tables import open_sources
 from staygrid.storage.tables import write_report
 from staygrid.workspace import Workspace
 
 
 def _cases(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return to_cases(Sources(spark, data_dir).stored("saved_predictions"), keep)
+    return to_cases(open_sources(spark, data_dir).stored("saved_predictions"), keep)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

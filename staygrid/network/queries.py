@@ -5,71 +5,71 @@ from pyspark.sql import DataFrame, SparkSession
 from staygrid.layout import TREATMENTS
 from staygrid.network.adapter import Network
 from staygrid.operators.intervals import rasterize_intervals
-from staygrid.sources.tables import Sources
+from staygrid.sources.named_tables import open_sources
 
 
 def network_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """ICU stays of one to ten days, without known minors, with mortality read from status text."""
-    return Network(Sources(spark, data_dir)).stays()
+    return Network(open_sources(spark, data_dir)).stays()
 
 
 def network_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 comorbidity flags of every stay, from its diagnosis codes."""
-    return Network(Sources(spark, data_dir)).comorbidities()
+    return Network(open_sources(spark, data_dir)).comorbidities()
 
 
 def network_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with its comorbidity flags and hospital."""
-    return Network(Sources(spark, data_dir)).static()
+    return Network(open_sources(spark, data_dir)).static()
 
 
 def network_disease_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays with sepsis, respiratory failure, shock, heart failure or chronic lung disease."""
-    return Network(Sources(spark, data_dir)).disease_groups()
+    return Network(open_sources(spark, data_dir)).disease_groups()
 
 
 def network_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid, uncontradicted result of each laboratory test."""
-    return Network(Sources(spark, data_dir)).lab_results()
+    return Network(open_sources(spark, data_dir)).lab_results()
 
 
 def network_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vital signs parsed and validated from nurse-chart text."""
-    return Network(Sources(spark, data_dir)).vital_signs()
+    return Network(open_sources(spark, data_dir)).vital_signs()
 
 
 def network_bedside_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coma scores, urine output, weight, venous pressure and tidal volume as numbers."""
-    return Network(Sources(spark, data_dir)).bedside_readings()
+    return Network(open_sources(spark, data_dir)).bedside_readings()
 
 
 def network_hourly_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and number of all readings per stay, hour and variable."""
-    return Network(Sources(spark, data_dir)).bins()
+    return Network(open_sources(spark, data_dir)).bins()
 
 
 def network_culture_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last culture site and findings of each hour with a microbiology row."""
-    return Network(Sources(spark, data_dir)).culture_bins()
+    return Network(open_sources(spark, data_dir)).culture_bins()
 
 
 def network_drug_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Antibiotic, vasoactive and heparin orders, found by keyword, as ranges of hours."""
-    return Network(Sources(spark, data_dir)).drug_intervals()
+    return Network(open_sources(spark, data_dir)).drug_intervals()
 
 
 def network_fluid_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-to-last spans of renal replacement, transfusions and fluids."""
-    return Network(Sources(spark, data_dir)).fluid_spans()
+    return Network(open_sources(spark, data_dir)).fluid_spans()
 
 
 def network_vent_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ventilation episodes as ranges of hours."""
-    return Network(Sources(spark, data_dir)).vent_intervals()
+    return Network(open_sources(spark, data_dir)).vent_intervals()
 
 
 def network_intervention_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 treatment flags for every hour of every cohort stay."""
-    network = Network(Sources(spark, data_dir))
+    network = Network(open_sources(spark, data_dir))
     stays = network.stays().select("stay_id", "max_bin")
     return rasterize_intervals(network.intervals(), stays, TREATMENTS)

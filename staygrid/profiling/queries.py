@@ -14,8 +14,9 @@ from staygrid.plans.stages import ADAPTERS
 from staygrid.plans.standard import default_source
 from staygrid.profiling import admissions, columns, coverage, flow, items, outcomes, stays
 from staygrid.session import checkpoint, run_together
+from staygrid.sources.named_tables import open_sources
 from staygrid.sources.schemas import CLINICAL_TABLES
-from staygrid.sources.tables import Sources
+from staygrid.sources.tables import SourceTables
 from staygrid.storage.tables import StageStore
 from staygrid.workspace import Workspace
 
@@ -53,32 +54,32 @@ CENTRE_OUTCOMES = (*SHARED_OUTCOMES, "sepsis", "noninvasive_vent", "ventilation"
 LONGEST_DAYS_SHOWN = 30
 
 
-def _select(sources: Sources, wanted: dict[str, tuple[str, ...]]) -> dict[str, DataFrame]:
+def _select(sources: SourceTables, wanted: dict[str, tuple[str, ...]]) -> dict[str, DataFrame]:
     return {table: sources.table(table).select(*names) for table, names in wanted.items()}
 
 
-def _centre_summary(sources: Sources) -> DataFrame:
+def _centre_summary(sources: SourceTables) -> DataFrame:
     tables = map(sources.table, ("icustay_detail", "admissions", "treatment_events"))
     return stays.centre_summary(*tables, sources.rules)
 
 
-def _network_summary(sources: Sources) -> DataFrame:
+def _network_summary(sources: SourceTables) -> DataFrame:
     return stays.network_summary(sources.table("unit_patient"), sources.table("unit_treatments"))
 
 
 def _kept_summary(
-    workspace: Workspace, source: str, build: Callable[[Sources], DataFrame], refresh: bool
+    workspace: Workspace, source: str, build: Callable[[SourceTables], DataFrame], refresh: bool
 ) -> DataFrame:
     inputs = workspace.sources.fingerprint([*CLINICAL_TABLES[source], "concept_rules"])
     store = StageStore(workspace.output / source / "summary", {"inputs": inputs}, refresh)
     return store.materialize("stays", lambda: build(workspace.sources))
 
 
-def _comparable_stays(sources: Sources) -> dict[str, DataFrame]:
+def _comparable_stays(sources: SourceTables) -> dict[str, DataFrame]:
     return stays.comparable_stays(sources.table("icustay_detail"), sources.table("unit_patient"))
 
 
-def _static_tables(sources: Sources) -> dict[str, DataFrame]:
+def _static_tables(sources: SourceTables) -> dict[str, DataFrame]:
     return {name: ADAPTERS[name](sources).static().drop(*ID_COLUMNS) for name in SOURCES}
 
 
@@ -101,7 +102,7 @@ def network_stay_summary(spark: SparkSession, data_dir: str, refresh: bool = Fal
 
 def outcome_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common death, sepsis, ventilation and renal replacement are in each source."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     # The network records invasive ventilation only.
     network = _network_summary(sources).withColumnRenamed("ventilation", "invasive_vent")
     rates = {
@@ -113,7 +114,7 @@ def outcome_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_ventilation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's stays and ventilation rates by the year of ICU admission."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     tables = map(sources.table, ("icustay_detail", "treatment_events"))
     flagged = stays.centre_support(*tables, sources.rules)
     flagged = flagged.withColumnRenamed("ventilation", "any_vent")
@@ -123,13 +124,13 @@ def yearly_ventilation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the centre's adverse outcomes occur together."""
-    summary = _centre_summary(Sources(spark, data_dir))
+    summary = _centre_summary(open_sources(spark, data_dir))
     return outcomes.correlation_matrix(summary, ["hospital_expire_flag", *ADVERSE_OUTCOMES])
 
 
 def adverse_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's stays by their number of adverse outcomes."""
-    summary = _centre_summary(Sources(spark, data_dir))
+    summary = _centre_summary(open_sources(spark, data_dir))
     counted = summary.selectExpr(f"{' + '.join(ADVERSE_OUTCOMES)} AS n_outcomes")
     shares = columns.level_shares(counted, "n_outcomes")
     return shares.selectExpr("n_outcomes", "n AS n_stays", "pct", "pct_at_least")
@@ -137,7 +138,7 @@ def adverse_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stays_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ICU stays the centre's patients have, and what share have more."""
-    icustays = Sources(spark, data_dir).table("icustay_detail")
+    icustays = open_sources(spark, data_dir).table("icustay_detail")
     counted = icustays.groupBy("subject_id").agg(F.count("*").alias("n_stays"))
     shares = columns.level_shares(counted, "n_stays")
     return shares.selectExpr("n_stays", "n AS n_patients", "pct", "pct_more")
@@ -145,7 +146,7 @@ def stays_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, ICU length of stay and gender mix of the two sources side by side."""
-    return stays.compare_sources(_comparable_stays(Sources(spark, data_dir)))
+    return stays.compare_sources(_comparable_stays(open_sources(spark, data_dir)))
 
 
 def age_los_histograms(
@@ -155,14 +156,14 @@ def age_los_histograms(
 
     Longer stays than `longest_days` count as that long; None shows them as they are.
     """
-    measures = stays.stay_measures(_comparable_stays(Sources(spark, data_dir)))
+    measures = stays.stay_measures(_comparable_stays(open_sources(spark, data_dir)))
     measures = _shorten_long_stays(measures, longest_days)
     return columns.histogram(measures, ["source", "measure"], {"age": 40, "los_days": 60})
 
 
 def admissions_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's hospital data in one row."""
-    return admissions.dataset_summary(Sources(spark, data_dir).table("admissions"))
+    return admissions.dataset_summary(open_sources(spark, data_dir).table("admissions"))
 
 
 def admission_histograms(
@@ -172,7 +173,7 @@ def admission_histograms(
 
     Longer stays than `longest_days` count as that long; None shows them as they are.
     """
-    visits = Sources(spark, data_dir).table("admissions")
+    visits = open_sources(spark, data_dir).table("admissions")
     ages = admissions.patients_of(visits).selectExpr("'age' AS measure", "anchor_age AS value")
     lengths = _shorten_long_stays(admissions.lengths_of_stay(visits), longest_days)
     return columns.histogram(lengths.unionByName(ages), ["measure"], {"age": 50, "los_days": 50})
@@ -180,7 +181,7 @@ def admission_histograms(
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre's 20 most frequent diagnoses by title."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return admissions.top_titles(sources.table("admissions"), sources.table("concept_rules"), k=20)
 
 
@@ -191,21 +192,21 @@ def mortality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
         "admission_type": F.col("admission_type"),
         "insurance": F.col("insurance"),
     }
-    visits = Sources(spark, data_dir).table("admissions")
+    visits = open_sources(spark, data_dir).table("admissions")
     rates = outcomes.rate_by_group(visits, dimensions, "hospital_expire_flag")
     return rates.withColumnsRenamed({"n": "n_admissions", "pct": "mortality_pct"})
 
 
 def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of the ten clinical tables."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     counts = {name: columns.missingness(sources.table(name)) for name in SOURCE_TABLES}
     return union_tagged("table_name", counts).drop("position", "data_type")
 
 
 def table_summary(spark: SparkSession, data_dir: str, n_rows: int = 3) -> DataFrame:
     """Types, missing values and a repeatable preview of the clinical and both static tables."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     static = {f"{name}_static_table": ADAPTERS[name](sources).static for name in SOURCES}
 
     def summarise(name: str) -> DataFrame:
@@ -218,18 +219,19 @@ def table_summary(spark: SparkSession, data_dir: str, n_rows: int = 3) -> DataFr
 
 def key_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one row of each table stands for: distinct keys, uniqueness and rows per key."""
-    return columns.key_granularity(_select(Sources(spark, data_dir), KEY_COLUMNS))
+    return columns.key_granularity(_select(open_sources(spark, data_dir), KEY_COLUMNS))
 
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common values of each category column of the admissions and network stays."""
-    profile = columns.categorical_profile(_select(Sources(spark, data_dir), CATEGORY_COLUMNS), k=10)
+    sources = open_sources(spark, data_dir)
+    profile = columns.categorical_profile(_select(sources, CATEGORY_COLUMNS), k=10)
     return profile.where("place IS NOT NULL").drop("missing_pct")
 
 
 def static_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column of both static tables, with exact quartiles and missing shares."""
-    profile = columns.numeric_profile(_static_tables(Sources(spark, data_dir)))
+    profile = columns.numeric_profile(_static_tables(open_sources(spark, data_dir)))
     return profile.withColumnRenamed("table_name", "source")
 
 
@@ -237,14 +239,14 @@ def static_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text column of both static tables: its missing share and three most common values."""
     texts = {
         source: table.select(*(name for name, kind in table.dtypes if kind == "string"))
-        for source, table in _static_tables(Sources(spark, data_dir)).items()
+        for source, table in _static_tables(open_sources(spark, data_dir)).items()
     }
     return columns.categorical_profile(texts, k=3).withColumnRenamed("table_name", "source")
 
 
 def intervention_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of hours and of stays that each treatment covers in each source."""
-    sources, shares = Sources(spark, data_dir), {}
+    sources, shares = open_sources(spark, data_dir), {}
     for name in SOURCES:
         source = ADAPTERS[name](sources)
         grid = source.stays().select("stay_id", "max_bin")
@@ -263,7 +265,7 @@ def vital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def culture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each source fills the 17 culture columns, the centre's optional ones included."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     adapters = (ADAPTERS[name](sources) for name in SOURCES)
     shares = {a.name: coverage.culture_coverage(a.culture_bins(), a.stays()) for a in adapters}
     return union_tagged("source", shares)
@@ -279,13 +281,13 @@ def population_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of every raw item, to review valid ranges and outlier bounds."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sketches = {name: items.item_quantiles(sources.table(name)) for name in ITEM_TABLES}
     return union_tagged("table_name", sketches)
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients have each raw item, to find common items that no rule uses."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sketches = {name: items.item_reach(sources.table(name), sources.rules) for name in ITEM_TABLES}
     return union_tagged("table_name", sketches)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from staygrid.functions.constants import constant_table
 from staygrid.session import run_together
-from staygrid.sources.footers import first_gap
 from staygrid.sources.schemas import SCHEMAS
-from staygrid.sources.tables import Sources
+from staygrid.sources.tables import SourceTables
 from staygrid.storage.location import Location
 from staygrid.storage.tables import write_report
 
@@ -33,7 +32,7 @@ STANDARD_PROBES = (
 )
 
 
-def probe_tables(sources: Sources, probes: Sequence[Probe], folder: Location) -> DataFrame:
+def probe_tables(sources: SourceTables, probes: Sequence[Probe], folder: Location) -> DataFrame:
     """One row per probe, failed ones included. The report and sample rows go to a new `folder`."""
 
     def run(probe: Probe) -> tuple[str, str, int, str]:
@@ -51,12 +50,12 @@ def probe_tables(sources: Sources, probes: Sequence[Probe], folder: Location) ->
     return inventory
 
 
-def _sample(sources: Sources, probe: Probe) -> tuple[list[str], str]:
+def _sample(sources: SourceTables, probe: Probe) -> tuple[list[str], str]:
     """A few rows as JSON, or what stands in the way."""
-    if not sources.location(probe.table).exists():
+    if not sources.has(probe.table):
         return [], "Table not found"
+    if lacking := sources.lacking(probe.table, probe.columns):
+        return [], f"Column not found: {lacking[0]}"
     table = sources.stored(probe.table)
-    if gap := first_gap(table, probe.columns):
-        return [], f"Column not found: {gap[1][0]}"
     rows = table.select(*probe.columns).selectExpr("to_json(struct(*))").take(SAMPLE_ROWS)
     return [text for (text,) in rows], ""

@@ -1,6 +1,6 @@
 """Source tables that are known by their names in the session's catalog, wherever they lie."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,14 @@ from pyspark.sql.types import StructType
 
 from staygrid.session import run_together
 from staygrid.sources.schemas import SCHEMAS, ddl
-from staygrid.sources.tables import SourceTables, content_fingerprint, require_columns
+from staygrid.sources.tables import (
+    ANY_FILE_AGE,
+    Sources,
+    SourceTables,
+    content_fingerprint,
+    missing_columns,
+    require_columns,
+)
 from staygrid.storage.location import files_fingerprint
 
 
@@ -18,13 +25,22 @@ class MissingTableError(LookupError):
 
 def read_named(spark: SparkSession, name: str, columns: dict[str, str]) -> DataFrame:
     """The declared columns of a catalog table. They and their fields are matched by name."""
-    if not spark.catalog.tableExists(name):
-        raise MissingTableError(f"The catalog has no table {name}")
-    table = spark.table(name)
+    table = _whole_table(spark, name)
     require_columns(table, columns, name)
     return table.to(StructType.fromDDL(ddl(columns)))
 
 
+def _whole_table(spark: SparkSession, name: str) -> DataFrame:
+    if not spark.catalog.tableExists(name):
+        raise MissingTableError(f"The catalog has no table {name}")
+    return spark.table(name)
+
+
+def open_sources(spark: SparkSession, data: str | Mapping[str, str]) -> SourceTables:
+    """The tables in a data folder, or those of a mapping to their names in the catalog."""
+    return Sources(spark, data) if isinstance(data, str) else NamedSources(spark, data)
+
+
 class NamedSources(SourceTables):
     """Reads each source table from the catalog, by a mapping such as chartevents: icu.chart.
 
@@ -41,6 +57,21 @@ class NamedSources(SourceTables):
     def table(self, name: str) -> DataFrame:
         return read_named(self.spark, self._qualified(name), SCHEMAS[name])
 
+    def has(self, name: str) -> bool:
+        return name in self._names and self.spark.catalog.tableExists(self._names[name])
+
+    def stored(self, name: str) -> DataFrame:
+        return _whole_table(self.spark, self._qualified(name))
+
+    def lacking(self, name: str, columns: Sequence[str]) -> list[str]:
+        return missing_columns(self.stored(name), columns)
+
+    def stream(self, name: str, **options) -> DataFrame:
+        """Follows what is inserted into the table, which must never be overwritten."""
+        schema = self.table(name).schema
+        reader = self.spark.readStream.options(**ANY_FILE_AGE | options)
+        return reader.table(self._qualified(name)).to(schema)
+
     def fingerprint(self, names: Iterable[str]) -> dict:
         names = list(names)
         return dict(zip(names, run_together(self.spark, self._fingerprint, names)))

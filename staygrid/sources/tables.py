@@ -1,7 +1,7 @@
 """Source tables under their declared schemas, and a folder of Parquet files as their home."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from staygrid.sources.rules import RuleBook
 from staygrid.sources.schemas import SCHEMAS, ddl
 from staygrid.storage.location import Location
 
+# By default a stream would skip a file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that a job needs."""
@@ -45,6 +48,26 @@ class SourceTables(ABC):
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema. Stops if it or one of its columns is missing."""
 
+    @abstractmethod
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+
+    @abstractmethod
+    def stored(self, name: str) -> DataFrame:
+        """The table with whatever columns it has."""
+
+    @abstractmethod
+    def lacking(self, name: str, columns: Sequence[str]) -> list[str]:
+        """Those of the columns that the table, or a part of it, does not have."""
+
+    @abstractmethod
+    def stream(self, name: str, **options) -> DataFrame:
+        """The table's files as a stream; `options` such as maxFilesPerTrigger size the batches."""
+
+    def can_grow(self, name: str) -> bool:
+        """Whether a change to the table may be mere additions, which a stream can follow."""
+        return True
+
     @abstractmethod
     def fingerprint(self, names: Iterable[str]) -> dict:
         """Identifies the present contents of tables, so that stale stages are not reused."""
@@ -68,10 +91,19 @@ class Sources(SourceTables):
     def location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return self.location(name).exists()
+
     def stored(self, name: str) -> DataFrame:
-        """The table with whatever columns its files have."""
         return self.spark.read.parquet(self.location(name).path)
 
+    def lacking(self, name: str, columns: Sequence[str]) -> list[str]:
+        gap = first_gap(self.stored(name), columns)
+        return gap[1] if gap else []
+
+    def can_grow(self, name: str) -> bool:
+        return self.location(name).is_folder()
+
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema. Stops if any of its files lacks a column."""
         if name not in self._opened:
@@ -85,14 +117,12 @@ class Sources(SourceTables):
         return self._opened[name]
 
     def stream(self, name: str, **options) -> DataFrame:
-        """The table's files as a stream; `options` such as maxFilesPerTrigger size the batches."""
         schema, location = self.table(name).schema, self.location(name)
         if not location.is_folder():
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             location = self._folder / f"{{{location.name}}}"
-        # By default Spark would skip a file that is a week older than the newest one.
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        return reader.options(**options).parquet(location.path)
+        reader = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE | options)
+        return reader.parquet(location.path)
 
     def fingerprint(self, names: Iterable[str]) -> dict:
         return {name: self.location(name).fingerprint() for name in names}

@@ -24,7 +24,7 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 def _folder(workspace: Workspace, name: str, streamed: str, *at_rest: str) -> Location:
     """A live table's folder. It is begun afresh if an input has changed other than by growing."""
     sources = workspace.sources
-    lone_file = [] if sources.location(streamed).is_folder() else [streamed]
+    lone_file = [] if sources.can_grow(streamed) else [streamed]
     inputs = sources.fingerprint([*lone_file, *at_rest, "concept_rules"])
     return workspace.output / "live" / name / settings_key(inputs)
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from staygrid.session import shared_dir
-from staygrid.sources.named_tables import NamedSources
-from staygrid.sources.tables import Sources, SourceTables
+from staygrid.sources.named_tables import open_sources
+from staygrid.sources.tables import SourceTables
 from staygrid.storage.location import Location
 from staygrid.storage.tables import settings_key
 
@@ -42,7 +42,7 @@ class Workspace:
                 return Location(spark, given)
             return _default_root(spark) / settings_key({"data_dir": data}) / name
 
-        sources = Sources(spark, data) if isinstance(data, str) else NamedSources(spark, data)
+        sources = open_sources(spark, data)
         return cls(sources, folder(output_dir, "output"), folder(cache_dir, "cache"))
 
     @property
