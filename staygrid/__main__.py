@@ -1,4 +1,4 @@
-"""Extract a source, save its stages ahead of time, or run one of the ready-made queries."""
+"""Extract a source, package and apply its models, or run one of the ready-made queries."""
 
 import argparse
 import inspect
@@ -6,8 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
 from staygrid.catalog import all_queries
-from staygrid.config import EXTRACT_CHOICES, ExtractConfig, TaskSpec
+from staygrid.config import BENCHMARK_TASKS, EXTRACT_CHOICES, ExtractConfig, TaskSpec
+from staygrid.datasets.compiled import TaskData
 from staygrid.layout import SOURCES
+from staygrid.models.package import load_packages, package_baselines
+from staygrid.models.site import score_site
 from staygrid.operators.sampling import SPLITS
 from staygrid.plans.extract import Extract, extract, output_store
 from staygrid.plans.stages import open_source, prefetch
@@ -38,9 +41,8 @@ def _given_settings(given: argparse.Namespace) -> dict:
     return {f.name: getattr(given, f.name) for f in fields(ExtractConfig) if f.name in given}
 
 
-def _parser() -> argparse.ArgumentParser:
-    settings = _settings_parser()
-    tables = settings.add_mutually_exclusive_group(required=True)
+def _add_tables(parser: argparse.ArgumentParser) -> None:
+    tables = parser.add_mutually_exclusive_group(required=True)
     tables.add_argument("data_dir", nargs="?", default=None, help="folder of the source tables")
     tables.add_argument(
         "--table",
@@ -49,22 +51,39 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=NAME",
         help="a source table's name in the catalog, such as chartevents=icu.chart; one for each",
     )
+
+
+def _given_tables(given: argparse.Namespace) -> str | dict[str, str]:
+    return given.data_dir or dict(given.table)
+
+
+def _parser() -> argparse.ArgumentParser:
+    settings = _settings_parser()
+    _add_tables(settings)
     settings.add_argument("--output-dir", default=None, help="where tables and statistics go")
     settings.add_argument("--cache-dir", default=None, help="where stages are kept between runs")
-    settings.add_argument("--force", action="store_true", default=False, help="rebuild all stages")
+    staging = argparse.ArgumentParser(add_help=False, parents=[settings])
+    staging.add_argument("--force", action="store_true", help="rebuild all stages")
 
     parser = argparse.ArgumentParser(prog="staygrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    whole = commands.add_parser("extract", parents=[settings], help="write a cohort's three tables")
+    whole = commands.add_parser("extract", parents=[staging], help="write a cohort's three tables")
     whole.add_argument("--publish-to", help="database in which the three tables get their names")
     rules = commands.add_parser("rules", help="write the standard rules as JSON files, for editing")
     rules.add_argument("data_dir", help="folder of the source tables")
     rules.add_argument("rules_dir", help="folder for the files")
-    commands.add_parser("prefetch", parents=[settings], help="save a source's stages")
+    commands.add_parser("prefetch", parents=[staging], help="save a source's stages")
+    package = commands.add_parser("package", parents=[settings], help="fit and pack the baselines")
+    package.add_argument("--packages", required=True, help="folder for the packages")
+    package.add_argument(
+        "--task", action="append", type=TaskSpec.named, help="such as shock_12h_gap6h; any number"
+    )
+    score = commands.add_parser("score", parents=[settings], help="score a cohort with packages")
+    score.add_argument("--packages", required=True, help="folder that `package` wrote")
     commands.add_parser("list", help="show the ready-made queries")
     run = commands.add_parser("run", parents=[_settings_parser()], help="run a ready-made query")
     run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("data_dir", help="folder of the source tables")
+    _add_tables(run)
     run.add_argument("--workspace", help="folder for stages, models and reports, kept between runs")
     run.add_argument("--save", help="new folder to write the result to as Parquet")
     run.add_argument(
@@ -91,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in SOURCES:
             RuleFiles.standard(sources.rules, name).write(Location(sources.spark, given.rules_dir))
     else:
-        _run_extraction(given)
+        _run_job(given)
 
 
 def _run_query(given: argparse.Namespace) -> None:
@@ -100,7 +119,7 @@ def _run_query(given: argparse.Namespace) -> None:
     spark = build_session()
     if given.workspace:
         spark.conf.set(WORKSPACE_SETTING, given.workspace)
-    result = query(spark, given.data_dir, **choices)
+    result = query(spark, _given_tables(given), **choices)
     if given.save:
         result.write.parquet(given.save)
     else:
@@ -127,12 +146,20 @@ def _query_choices(query: Callable, given: argparse.Namespace) -> dict:
     return choices
 
 
-def _run_extraction(given: argparse.Namespace) -> None:
+def _run_job(given: argparse.Namespace) -> None:
     config = ExtractConfig(**_given_settings(given))
-    tables = given.data_dir or dict(given.table)
-    workspace = Workspace.open(build_session(), tables, given.output_dir, given.cache_dir)
+    spark, tables = build_session(), _given_tables(given)
+    workspace = Workspace.open(spark, tables, given.output_dir, given.cache_dir)
     if given.command == "prefetch":
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)
+    elif given.command == "package":
+        data = TaskData(workspace, given.task or BENCHMARK_TASKS, config)
+        print(f"packages: {package_baselines(data, Location(spark, given.packages)).path}")
+    elif given.command == "score":
+        packages = load_packages(Location(spark, given.packages))
+        folder = workspace.output / config.source / "scores"
+        write_table(score_site(packages, workspace, config), folder)
+        print(f"scores: {latest_version(folder).files.path}")
     else:
         extract(workspace, config, given.force, publish_to=given.publish_to)
         folder = output_store(workspace, open_source(workspace, config)).folder

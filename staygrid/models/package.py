@@ -1,8 +1,8 @@
 """Baselines packaged for use elsewhere: one PipelineModel from raw hourly rows to a score.
 
-A package holds both sources' outlier bounds, the normalisation statistics, the order of the
-features, the bins observed and the classifier. It needs no table, stage or rule of the study that
-made it, and a stay's score depends on that stay's rows alone.
+A package holds both sources' outlier bounds, the normalisation statistics, the order and pooling of
+the features, the width and number of the bins observed, and the classifier. It needs no table,
+stage or rule of the study that made it, and a stay's score depends on that stay's rows alone.
 """
 
 import json
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.datasets.compiled import TaskData
-from staygrid.layout import FEATURES
-from staygrid.models.saved import Models
+from staygrid.functions.constants import one_of
+from staygrid.layout import FEATURES, VARIABLES
+from staygrid.models.saved import Models, fit_missing, load_models
 from staygrid.models.transformers import (
     MeasuredCells,
     OutlierMask,
@@ -24,9 +25,11 @@ from staygrid.models.transformers import (
     Standardiser,
     WindowAssembler,
 )
+from staygrid.operators.merges import merge_targets
 from staygrid.operators.sets import union_events
 from staygrid.plans.stages import ADAPTERS
 from staygrid.session import run_together
+from staygrid.sources.adapter import Adapter
 from staygrid.storage.location import Location
 from staygrid.storage.scratch import save_step
 from staygrid.storage.tables import finished_version, publish
@@ -43,10 +46,11 @@ def build_packages(data: TaskData, models: Models) -> Packages:
         for name, adapter in ADAPTERS.items()
     }
     statistics = {row.variable: (row.mean, row.std) for row in data.statistics().collect()}
+    merges = _merges_in_force(data.source)
 
     def preparation(observed: int) -> list[Stage]:
         return [
-            MeasuredCells(features=FEATURES),
+            MeasuredCells(features=FEATURES, bin_hours=config.bin_hours, merges=merges),
             OutlierMask(bounds=bounds, source=config.source),
             Standardiser(statistics=statistics),
             WindowAssembler(features=FEATURES, observed=observed, leading_gaps=config.leading_gaps),
@@ -58,6 +62,21 @@ def build_packages(data: TaskData, models: Models) -> Packages:
     }
 
 
+def _merges_in_force(source: Adapter) -> list[tuple[str, str]]:
+    """Where each merged variable ends. Both are among the 82, however many pairs lead there."""
+    if not source.config.variable_merges:
+        return []
+    ends = merge_targets(source.user_tables["variable_merges"])
+    measured = ends.where(one_of("variable", VARIABLES)).collect()
+    return sorted((row.variable, row.target) for row in measured)
+
+
+def package_baselines(data: TaskData, folder: Location) -> Location:
+    """Compile the data, fit the baselines that are missing, and save them all as packages."""
+    fit_missing(data.compile())
+    return save_packages(build_packages(data, load_models(data)), folder)
+
+
 def save_packages(packages: Packages, folder: Location) -> Location:
     """Save a new version of the packages. Its TASK/MODEL folders can be copied anywhere alone."""
 
@@ -93,10 +112,19 @@ def score_packages(packages: Packages, hourly: DataFrame, source: str) -> DataFr
     The scores are those of each package's own `transform`, but the stages that several packages
     begin with run once. So the wide rows are read once, however many packages there are.
     """
-    stages = {key: for_source(package, source).stages for key, package in packages.items()}
+    return _scores(packages, hourly, source, first_stage=0)
+
+
+def score_cells(packages: Packages, cells: DataFrame, source: str) -> DataFrame:
+    """`score_packages` for input that already has the sparse form which MeasuredCells gives."""
+    return _scores(packages, cells, source, first_stage=1)
+
+
+def _scores(packages: Packages, rows: DataFrame, source: str, first_stage: int) -> DataFrame:
+    stages = {key: for_source(own, source).stages[first_stage:] for key, own in packages.items()}
     return union_events(
-        rows.select(F.lit(task).alias("task"), F.lit(model).alias("model"), "stay_id", "score")
-        for (task, model), rows in _transform_all(hourly, stages).items()
+        scored.select(F.lit(task).alias("task"), F.lit(model).alias("model"), "stay_id", "score")
+        for (task, model), scored in _transform_all(rows, stages).items()
     )
 
 

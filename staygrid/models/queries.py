@@ -29,9 +29,10 @@ from staygrid.models.export import export_predictions
 from staygrid.models.fitted import load_model
 from staygrid.models.inspection import coefficient_table, rank_features
 from staygrid.models.logistic import Logistic
-from staygrid.models.package import build_packages, load_packages, save_packages, score_packages
+from staygrid.models.package import load_packages, package_baselines, score_packages
 from staygrid.models.pooled import TRAINING_SOURCES, pooled_study
 from staygrid.models.saved import fit_missing, load_models
+from staygrid.models.site import score_site
 from staygrid.models.training import N_FOLDS, TrainingSet, training_stays
 from staygrid.models.transfer import compile_both, cross_source_eval, transfer_study
 from staygrid.models.tuning import forest_search, logistic_search, tune, tuning_report
@@ -207,14 +208,11 @@ def portable_model_scores(
     The network works in a workspace of its own, which has nothing of the centre's.
     """
     home = Workspace.open(spark, data_dir)
-    shipped, site = home.output / "packages", home.output / "network_site"
-    away = Workspace.open(spark, data_dir, (site / "output").path, (site / "cache").path)
+    shipped, away = home.output / "packages", _network_site(home)
     raw = replace(config, source="network", exit_point="raw")
 
     def package() -> None:
-        centre = TaskData(home, tasks, replace(config, source="centre")).compile()
-        fit_missing(centre)
-        save_packages(build_packages(centre, load_models(centre)), shipped)
+        package_baselines(TaskData(home, tasks, replace(config, source="centre")), shipped)
 
     def label() -> DataFrame:
         extract(away, raw, keep_output=True)
@@ -223,3 +221,26 @@ def portable_model_scores(
     _, labels = run_together(spark, call, [package, label])
     scores = score_packages(load_packages(shipped), hourly_rows(away, raw), raw.source)
     return write_table(scores_by_stay(labels, scores, BASELINES), away.output / "package_scores")
+
+
+def site_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: Sequence[TaskSpec] = BENCHMARK_TASKS,
+    config: ExtractConfig = STANDARD,
+) -> DataFrame:
+    """Score every stay of the network's cohort with the centre's packages, from its source tables.
+
+    Unlike `portable_model_scores`, this needs no labels and builds no hourly table.
+    """
+    home = Workspace.open(spark, data_dir)
+    shipped, away = home.output / "packages", _network_site(home)
+    package_baselines(TaskData(home, tasks, replace(config, source="centre")), shipped)
+    scores = score_site(load_packages(shipped), away, replace(config, source="network"))
+    return write_table(scores, away.output / "site_scores")
+
+
+def _network_site(home: Workspace) -> Workspace:
+    """A workspace over the same tables that has none of the centre's stages or results."""
+    site = home.output / "network_site"
+    return replace(home, output=site / "output", cache=site / "cache")

@@ -20,7 +20,7 @@ from staygrid.operators.grid import cells_by_slot
 from staygrid.sources.tables import require_columns
 
 # Every hourly row leaves a cell of this name, by which the length of its stay is known.
-_ANY_ROW = "bin"
+ANY_ROW = "bin"
 
 # The suffix of a column with values, and that of the column which says where they are present.
 _PRESENCE = {"mean": "count", "last": "mask"}
@@ -50,14 +50,19 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class MeasuredCells(Stage):
-    """Wide hourly rows as the sparse (stay_id, bin, variable, mean, n) of their filled cells."""
+    """Wide hourly rows as the sparse (stay_id, bin, variable, mean, n) of their filled cells.
+
+    The rows cannot tell how they were binned and pooled, so the stage states what it expects.
+    """
 
     features = _param("features", "the columns that the rows must have")
+    bin_hours = _param("bin_hours", "the width of the rows' bins")
+    merges = _param("merges", "the (variable, merged_into) pairs that the rows are pooled by")
 
     def _transform(self, hourly: DataFrame) -> DataFrame:
         features = self.settings["features"]
         require_columns(hourly, ["stay_id", "bin", *features], "The model's input")
-        values = {_ANY_ROW: "0"}
+        values = {ANY_ROW: "0"}
         for variable, suffix in _parts(features):
             if suffix in _PRESENCE:
                 present = f"{variable}_{_PRESENCE[suffix]} > 0"
@@ -111,7 +116,7 @@ class WindowAssembler(Stage):
 
     def _transform(self, cells: DataFrame) -> DataFrame:
         parts, observed = _parts(self.settings["features"]), self.settings["observed"]
-        variables = list(dict.fromkeys([_ANY_ROW, *(variable for variable, _ in parts)]))
+        variables = list(dict.fromkeys([ANY_ROW, *(variable for variable, _ in parts)]))
         slots = ((variables.index(variable), suffix) for variable, suffix in parts)
         fill = impute if self.settings["leading_gaps"] == "stay_mean" else forward_fill
         own = ("own", "n_bins")

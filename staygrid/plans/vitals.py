@@ -54,7 +54,7 @@ def _matrix(
 ) -> DataFrame:
     """`series` says how the columns of each suffix are built; all others are presence masks."""
     if cultures is not None:
-        binned = binned.unionByName(_culture_cells(cultures))
+        binned = binned.unionByName(culture_cells(cultures))
     slots, blocks = [], []
     for names, suffixes in VITAL_BLOCKS:
         members = f"slice(cells, {len(slots) + 1}, {len(names)})"
@@ -65,7 +65,7 @@ def _matrix(
     return gathered.withColumn("matrix", F.concat(*blocks)).drop("cells")
 
 
-def _culture_cells(cultures: DataFrame) -> DataFrame:
+def culture_cells(cultures: DataFrame) -> DataFrame:
     """Cultures as binned values: one per known finding, and a 1 under the name of the site."""
     findings = unpivot_readings(cultures, ["stay_id", "bin"], CULTURE_FINDINGS)
     one_hot = cultures.selectExpr("stay_id", "bin", "site AS variable", "1 AS value")

@@ -7,6 +7,7 @@ import pytest
 
 from staygrid import ExtractConfig, Workspace
 from staygrid.__main__ import main
+from staygrid.catalog import all_queries
 from staygrid.centre.adapter import Centre
 from staygrid.operators.joins import fits_broadcast
 from staygrid.plans import extract as extraction
@@ -16,9 +17,11 @@ from staygrid.plans.panel import published_rows
 from staygrid.plans.stages import open_source
 from staygrid.plans.verification import StayMismatchError
 from staygrid.sources.named_tables import MissingTableError, NamedSources
+from staygrid.sources.queries import source_inventory
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.sources.tables import MissingColumnError, Sources
 from staygrid.storage.publishing import published_properties
+from staygrid.streaming.queries import stream_hourly_vitals
 from tests import ward
 from tests.support import tuples, write_sources
 
@@ -48,6 +51,33 @@ def test_partitioned_tables_give_the_results_of_files_and_are_pruned(
     assert re.search(r"hospstay_seq#\w+ = 1", filters)
 
 
+@pytest.mark.parametrize("query", ["centre_extra_readings", "stays_per_patient"])
+def test_ready_made_queries_run_on_named_tables(spark, names, ward_dir, tmp_path, query):
+    tables = [f"--table={table}={name}" for table, name in names.items()]
+    main(["run", query, *tables, "--save", str(tmp_path / "rows")])
+    expected = tuples(all_queries()[query](spark, ward_dir))
+    assert expected and tuples(spark.read.parquet(str(tmp_path / "rows"))) == expected
+
+
+def test_the_inventory_probes_named_tables(spark, names):
+    given = names | {"unit_lab": "ward.absent", "labevents": names["chartevents"]}
+    found = {probe: rest for probe, *rest in source_inventory(spark, given).collect()}
+    assert found["chartevents"] == ["YES", 10, ""]
+    assert found["labevents"] == ["NO", 0, "Column not found: hadm_id"]
+    assert found["unit_lab"] == found["microlab"] == ["NO", 0, "Table not found"]
+
+
+def test_a_live_table_follows_inserts_into_new_partitions(spark, names, ward_dir):
+    chart = spark.table(names["chartevents"])
+    first = f"itemid = {ward.PULSE} AND valuenum < 75"
+    chart.where(first).write.partitionBy("itemid").saveAsTable("ward.arriving")
+    arriving = names | {"chartevents": "ward.arriving"}
+    early = tuples(stream_hourly_vitals(spark, arriving))
+    chart.where(f"NOT ({first})").write.insertInto("ward.arriving")
+    whole = tuples(stream_hourly_vitals(spark, arriving))
+    assert early and early != whole == tuples(stream_hourly_vitals(spark, ward_dir))
+
+
 def test_a_table_is_broadcast_only_once_its_size_is_known(spark, names):
     sources = NamedSources(spark, names)
     assert not fits_broadcast(sources.table("icustay_detail"))

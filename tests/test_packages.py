@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from staygrid import ExtractConfig, Workspace
+from staygrid.__main__ import main
 from staygrid.config import MORTALITY_24H, SHOCK_2H
 from staygrid.layout import FEATURES
 from staygrid.models import queries
@@ -78,6 +79,20 @@ def test_packages_give_raw_rows_the_scores_of_the_compiled_vectors(scores, compi
         assert [row[2] for row in found] == pytest.approx([row[2] for row in own], abs=1e-9)
 
 
+def test_the_command_line_packages_models_and_scores_a_site_from_its_sources(
+    spark, messy_dir, scores, compiled, tmp_path, capsys
+):
+    shipped = ["--packages", str(tmp_path / "shipped")]
+    main(["package", messy_dir, *shipped, *(f"--task={task.name}" for task in TASKS)])
+    own = ["--output-dir", str(tmp_path / "output"), "--cache-dir", str(tmp_path / "cache")]
+    main(["score", messy_dir, *shipped, *own, "--source", "network"])
+    found = spark.read.parquet(capsys.readouterr().out.split()[-1])
+    assert found.count() == 2 * len(TASKS) * compiled[1].source.stays().count()
+    labelled = found.join(scores, ["task", "stay_id"])
+    gaps = labelled.selectExpr("count(*)", "max(abs(score - if(model = 'lr', lr_prob, rf_prob)))")
+    assert tuple(gaps.first()) == (2 * scores.count(), pytest.approx(0, abs=1e-9))
+
+
 def test_a_copied_package_scores_a_stay_without_python(scores, compiled, hourly, tmp_path, capsys):
     saved = finished_version(compiled[0].workspace.output / "packages").files
     shutil.copytree((saved / SHOCK_2H.name / "lr").path, tmp_path / "model")
