@@ -18,7 +18,7 @@ from staygrid.session import build_session
 from staygrid.sources.rule_files import RuleFiles
 from staygrid.sources.tables import Sources
 from staygrid.storage.location import Location
-from staygrid.storage.tables import latest_version
+from staygrid.storage.tables import latest_version, write_table
 from staygrid.workspace import WORKSPACE_SETTING, Workspace
 
 
