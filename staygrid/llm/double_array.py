@@ -2,6 +2,10 @@
 
 A state is a cell of two arrays. Its child under a byte is the cell BASE[state] + byte, provided
 that CHECK of that cell names the state. CHECK is thus also every state's parent.
+
+A level costs much the same for one key as for thousands. So where few keys are left, whole
+stretches without a fork are stored at once and the keys are walked singly, which keeps the time in
+proportion to the labels even if one key has most of them.
 """
 
 from collections.abc import Iterator
@@ -16,6 +20,11 @@ _ALPHABET = 256
 # How many free cells are tried at once for the first child of a state that has several.
 _TRIES = 64
 
+# How many labels, of all keys together, are searched for the next fork.
+_LOOKAHEAD = 4096
+
+_FEW_KEYS = 16
+
 
 class DoubleArrayTrie:
     """Keys come end to end in `labels`, with the `offsets` at which they start."""
@@ -25,22 +34,26 @@ class DoubleArrayTrie:
         self.check = np.full(1, NOWHERE, np.int32)
         # Lone children fill the gaps from the left. Siblings never look back at a crowded stretch.
         self._lone_from = self._siblings_from = ROOT + 1
-        states = np.full(len(offsets) - 1, ROOT)
-        for places in _levels(offsets):
-            states = states[: len(places)]
-            edges = np.unique(states * _ALPHABET + labels[places])
-            self._add_children(*np.divmod(edges, _ALPHABET))
-            states = self.base[states] + labels[places].astype(np.int64)
+        places, ends, states = offsets[:-1], offsets[1:], np.full(len(offsets) - 1, ROOT)
+        while (going := places < ends).any():
+            places, ends, states = places[going], ends[going], states[going]
+            span = np.clip(_LOOKAHEAD // len(places), 1, (ends - places).min())
+            states, n_stored = self._extend(states, labels[places[:, None] + np.arange(span)])
+            places += n_stored
 
     def walk(self, labels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The state after each label of each key; NOWHERE once the key has left the trie."""
-        reached = np.empty(len(labels), np.int32)
-        states = np.full(len(offsets) - 1, ROOT)
-        for places in _levels(offsets):
-            states = states[: len(places)]
+        reached = np.full(len(labels), NOWHERE, np.int32)
+        places, ends, states = offsets[:-1], offsets[1:], np.full(len(offsets) - 1, ROOT)
+        while (going := (places < ends) & (states != NOWHERE)).sum() > _FEW_KEYS:
+            places, ends, states = places[going], ends[going], states[going]
             cells = np.maximum(self.base[states] + labels[places], ROOT)
-            is_child = (self.check.take(cells, mode="clip") == states) & (states != NOWHERE)
+            is_child = self.check.take(cells, mode="clip") == states
             reached[places] = states = np.where(is_child, cells, NOWHERE)
+            places += 1
+        for place, end, state in zip(places[going], ends[going], states[going].tolist()):
+            rest = np.fromiter(self._follow(state, labels[place:end].tobytes()), np.int32)
+            reached[place : place + len(rest)] = rest
         return reached
 
     def ancestors(self, states: np.ndarray, steps: int) -> np.ndarray:
@@ -49,6 +62,28 @@ class DoubleArrayTrie:
             states = self.check[states]
         return states
 
+    def _follow(self, state: int, labels: bytes) -> Iterator[int]:
+        base, check = memoryview(self.base), memoryview(self.check)
+        for label in labels:
+            cell = base[state] + label
+            if not 0 <= cell < len(check) or check[cell] != state:
+                return
+            yield (state := cell)
+
+    def _extend(self, states: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, int]:
+        """Store each key's labels `ahead` up to the next fork, or else the fork itself.
+
+        Returns the states that the keys have reached, and by how many labels.
+        """
+        if ahead.shape[1] > 1:
+            tips, firsts, tip_of = np.unique(states, return_index=True, return_inverse=True)
+            forks = (ahead != ahead[firsts[tip_of]]).any(axis=0)
+            if length := np.append(forks, True).argmax():
+                return self._add_chains(tips, ahead[firsts, :length])[tip_of], length
+        labels = ahead[:, 0].astype(np.int64)
+        self._add_children(*np.divmod(np.unique(states * _ALPHABET + labels), _ALPHABET))
+        return self.base[states] + labels, 1
+
     def _add_children(self, parents: np.ndarray, labels: np.ndarray) -> None:
         """Find cells for distinct edges, which are sorted by parent and label."""
         _, firsts, counts = np.unique(parents, return_index=True, return_counts=True)
@@ -57,9 +92,15 @@ class DoubleArrayTrie:
             self.base[parents[first]] = base = self._room_for(siblings)
             self.check[base + siblings] = parents[first]
         if len(lone := firsts[counts == 1]):
-            cells = self._free_cells(self._lone_from, len(lone))
-            self.base[parents[lone]], self.check[cells] = cells - labels[lone], parents[lone]
-            self._lone_from = cells[-1] + 1
+            self._add_chains(parents[lone], labels[lone, None])
+
+    def _add_chains(self, tips: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Hang a row of labels under each tip as a line of lone children, and return their ends."""
+        cells = self._free_cells(self._lone_from, labels.size).reshape(labels.shape)
+        parents = np.column_stack([tips, cells[:, :-1]])
+        self.base[parents], self.check[cells] = cells - labels, parents
+        self._lone_from = cells[-1, -1] + 1
+        return cells[:, -1]
 
     def _room_for(self, siblings: np.ndarray) -> int:
         """A base under which the cells of all these labels are free."""
@@ -83,11 +124,3 @@ class DoubleArrayTrie:
             if len(free) >= count:
                 return start + free[:count]
             span *= 2
-
-
-def _levels(offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each depth, where the keys that reach it have their label there; longest keys first."""
-    lengths = np.diff(offsets)
-    starts = offsets[np.argsort(-lengths, kind="stable")]
-    for depth, n_keys in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
-        yield starts[:n_keys] + depth

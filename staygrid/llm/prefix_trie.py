@@ -1,9 +1,10 @@
 """The trie of all conversations' turns, which shows what a prefix cache or tree packing would save.
 
-A conversation is reduced to its path, the digests of its turns. Sorted paths are cut into shards of
-equal size, so a shard is a range of prefixes, and an opening or a whole conversation that a third
-of the corpus shares simply spans many shards. Each shard numbers its distinct turns, packs its
-paths into a double-array trie, and walks them through it to total up the nodes.
+A conversation is reduced to its path, the digests of its turns, before anything is shuffled. Sorted
+paths are cut into shards of equal size, so a shard is a range of prefixes, and an opening or a
+conversation that a third of the corpus shares simply spans many shards. Each shard numbers its
+distinct turns, packs its paths into a double-array trie, and walks them through it to total up the
+nodes.
 
 Only the nodes along a shard's two edges can also lie in another. A shard is told the last path
 before it, and counts nothing that it inherits from that path as new. Its totals for these upper
@@ -46,34 +47,46 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def gather_turns(rows: DataFrame, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
-    """One row per conversation with its `turns` in order: by turn, nulls first, then role and text.
+def paths_of_turns(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Each conversation's path from (conv_id, turn, role, text) rows, whose texts never travel.
 
-    A null role or text becomes empty, and a repeated row is a repeated turn.
+    Turns are ordered by number, nulls first, and ties by their digests. A null role or text is
+    empty, a text counts whole however long, and a repeated row is a repeated turn. Any conv_id of
+    `expected` that has no turns gets the empty path. Rows without a conv_id are left out, as are
+    other columns.
     """
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    digested = _digested(F.struct("role", "text"))
+    steps = turns.select("conv_id", F.struct("turn", digested.alias("said")).alias("step"))
+    if expected is not None:
+        steps = steps.unionByName(expected.select("conv_id"), allowMissingColumns=True)
+    gathered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return _paths(gathered, F.col("conv_id"), F.col("steps.said"))
 
 
-def build_prefix_trie(
-    conversations: DataFrame,
-    turns_per_shard: int = TURNS_PER_SHARD,
-    id_col: str = "conv_id",
-    turns_col: str = "turns",
-) -> PrefixTrie:
-    """The trie of conversations, each a row with an array of turns that have a role and a text.
+def paths_of_arrays(
+    conversations: DataFrame, id_col: str = "conv_id", turns_col: str = "turns"
+) -> DataFrame:
+    """The path of each row with an id and an array of turns that have a role and a text.
+
+    A null role, text or array is empty, and a text counts whole however long. Every row with an id
+    is a conversation, repeated or not. Rows without one are left out, as are other columns.
+    """
+    said = F.transform(F.coalesce(turns_col, F.array()), _digested)
+    return _paths(conversations, F.col(id_col), said)
+
+
+def build_prefix_trie(paths: DataFrame, turns_per_shard: int = TURNS_PER_SHARD) -> PrefixTrie:
+    """The trie of the conversations that `paths_of_turns` or `paths_of_arrays` has reduced.
 
     Every distinct sequence of first turns is a node, the empty one included, and the conversations
     that start with it are its members. A node saves the code points of its last text once for each
     member but one. Turns are compared by 128 bits of SHA-256. The shards never change the result.
 
-    A null role, text or array is empty, and a conversation without turns is a member of the root
-    alone. Texts count whole, however long. Every row with an id is a member, repeated or not, and
-    rows without one are left out. Other columns are ignored. No conversations give no nodes.
+    A conversation without turns is a member of the root alone. No conversations give no nodes.
     """
-    paths = save_step(_paths(conversations, F.col(id_col), F.col(turns_col)))
+    paths = save_step(paths)
     n_turns = paths.agg(F.sum(F.size("lengths") + 1)).first()[0] or 0
-    cores = conversations.sparkSession.sparkContext.defaultParallelism
+    cores = paths.sparkSession.sparkContext.defaultParallelism
     in_ranges = paths.repartitionByRange(max(n_turns // turns_per_shard, cores), "path", "conv_id")
     sharded = save_step(in_ranges.withColumn("shard", F.spark_partition_id()))
 
@@ -84,12 +97,12 @@ def build_prefix_trie(
     return _merge(save_step(shards.applyInArrow(_shard_nodes, _PARTS)))
 
 
-def prefix_report(conversations: DataFrame, **settings) -> DataFrame:
+def prefix_report(paths: DataFrame, **settings) -> DataFrame:
     """The nodes of `build_prefix_trie`, named by conv_id and depth alone, with ends_sha256.
 
     That is the digest of the ids that end at the node, in ascending order and joined by commas.
     """
-    nodes, ends = build_prefix_trie(conversations, **settings)
+    nodes, ends = build_prefix_trie(paths, **settings)
     in_order = ends.repartition("node_id").sortWithinPartitions(
         "node_id", F.array_min("conv_ids"), F.array_max("conv_ids")
     )
@@ -102,19 +115,18 @@ def prefix_report(conversations: DataFrame, **settings) -> DataFrame:
     )
 
 
-def _paths(conversations: DataFrame, conv_id: Column, turns: Column) -> DataFrame:
-    """Each conv_id with its `path`, and the `lengths` of its texts."""
+def _digested(turn: Column) -> Column:
+    role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
+    spelt = F.concat_ws(":", F.length(role), role, text)
+    digest = F.substring(F.sha2(spelt, 256), 1, 2 * _DIGEST_BYTES)
+    return F.struct(digest.alias("digest"), F.length(text).alias("length"))
 
-    def digest(turn: Column) -> Column:
-        role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-        spelt = F.concat_ws(":", F.length(role), role, text)
-        return F.substring(F.sha2(spelt, 256), 1, 2 * _DIGEST_BYTES)
 
-    turns = F.coalesce(turns, F.array())
-    return conversations.where(conv_id.isNotNull()).select(
-        conv_id.cast("long").alias("conv_id"),
-        F.unhex(F.array_join(F.transform(turns, digest), "")).alias("path"),
-        F.transform(turns, lambda turn: F.zeroifnull(F.length(turn["text"]))).alias("lengths"),
+def _paths(conversations: DataFrame, conv_id: Column, said: Column) -> DataFrame:
+    """Each conv_id with its `path`, and the `lengths` of its texts, from its digested turns."""
+    named = conversations.select(conv_id.cast("long").alias("conv_id"), said.alias("said"))
+    return named.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id", "unhex(array_join(said.digest, '')) AS path", "said.length AS lengths"
     )
 
 
@@ -208,7 +220,7 @@ def _shard_nodes(key: tuple[pa.Scalar], members: pa.Table, before: pa.Table) ->
             "depth": depths,
             "conv_id": least,
             "parent_conv_id": pa.array(least[parents], mask=depths == 0),
-            **dict(zip(_TOTALS, _totals(walks, depths, from_lists(members["lengths"])[0]))),
+            **dict(zip(_TOTALS, _totals(walks, from_lists(members["lengths"])[0]))),
             "conv_ids": to_lists(
                 ids[np.lexsort([ids, ends])], offsets_of(np.bincount(ends, minlength=n_nodes))
             ),
@@ -216,7 +228,7 @@ def _shard_nodes(key: tuple[pa.Scalar], members: pa.Table, before: pa.Table) ->
     )
 
 
-def _totals(walks: _Walks, depths: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+def _totals(walks: _Walks, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """What the shard adds to each node's _TOTALS. Every child but a node's first is a fork."""
     visits, offsets, parents, inherited, continued = walks
     nodes = np.arange(len(parents))
@@ -227,11 +239,16 @@ def _totals(walks: _Walks, depths: np.ndarray, lengths: np.ndarray) -> tuple[np.
 
     n_forks, saved = np.maximum(n_children - was_childless, 0), np.zeros_like(nodes)
     saved[visits] = (n_convs - is_new)[visits] * lengths
-    levels = np.split(np.argsort(depths), np.cumsum(np.bincount(depths))[:-1])
-    for level in reversed(levels[1:]):
-        for total in (n_forks, saved):
-            np.add.at(total, parents[level], total[level])
-    return n_convs, n_children, n_forks, saved
+    return n_convs, n_children, _over_subtrees(n_forks, parents), _over_subtrees(saved, parents)
+
+
+def _over_subtrees(values: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Each node's sum over its subtree. Every pass doubles the depth that the sums reach."""
+    sums, above = values.copy(), np.append(NOWHERE, parents[1:])
+    while len(nodes := np.flatnonzero(above != NOWHERE)):
+        np.add.at(sums, above[nodes], sums[nodes])
+        above[nodes] = above[above[nodes]]
+    return sums
 
 
 def _prefix_digests(path: bytes) -> Iterator[bytes]:

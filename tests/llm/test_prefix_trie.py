@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from staygrid.llm.arrays import offsets_of
 from staygrid.llm.double_array import NOWHERE, DoubleArrayTrie
-from staygrid.llm.prefix_trie import build_prefix_trie, gather_turns, prefix_report
+from staygrid.llm.prefix_trie import (
+    build_prefix_trie,
+    paths_of_arrays,
+    paths_of_turns,
+    prefix_report,
+)
 from tests.llm.conversations import TURNS, plain_trie
 from tests.support import frame, tuples
 
@@ -22,9 +27,14 @@ def packed(keys):
     return np.frombuffer(b"".join(keys), np.uint8), offsets_of([len(key) for key in keys])
 
 
-@given(KEYS, KEYS)
+def paths(spark, conversations):
+    return paths_of_arrays(frame(spark, CONVERSATIONS, conversations))
+
+
+@given(KEYS, KEYS, st.sampled_from([1, 20, 300]))
 @settings(deadline=None)
-def test_the_double_array_has_one_state_for_each_stored_prefix_and_no_other(stored, others):
+def test_the_double_array_has_one_state_for_each_stored_prefix_and_no_other(stored, others, copies):
+    stored, others = stored * copies, others * min(copies, 20)
     states = DoubleArrayTrie(*packed(stored)).walk(*packed(stored + others))
     prefixes = [key[: n + 1] for key in stored + others for n in range(len(key))]
     known = {key[: n + 1] for key in stored for n in range(len(key))}
@@ -44,15 +54,15 @@ def test_any_sharding_gives_the_plain_trie(spark, turns_per_shard):
     rng = random.Random(turns_per_shard)
     said = [("user", "Hi"), ("assistant", "Hi"), ("user", "😀 é"), ("use", "rHi"), ("user", "")]
     opening = [("system", "Be brief.")] * 3
-    paths = [rng.choices(said, k=rng.randint(0, 5)) for _ in range(200)]
-    paths += [opening + [("user", f"Question {n}")] * (n % 3) for n in range(450)]
-    conversations = list(zip(rng.sample(range(-50, 2000), len(paths)), paths))
-    rows = frame(spark, CONVERSATIONS, conversations)
+    talks = [rng.choices(said, k=rng.randint(0, 5)) for _ in range(200)]
+    talks += [opening + [("user", f"Question {n}")] * (n % 3) for n in range(450)]
+    conversations = list(zip(rng.sample(range(-50, 2000), len(talks)), talks))
+    rows = paths(spark, conversations)
     assert tuples(prefix_report(rows, turns_per_shard=turns_per_shard)) == plain_trie(conversations)
 
 
 def test_a_much_copied_conversation_is_spread_over_shards_and_is_still_one_node(spark):
-    copies = frame(spark, CONVERSATIONS, [(n, [("user", "Hello")]) for n in range(1000)])
+    copies = paths(spark, [(n, [("user", "Hello")]) for n in range(1000)])
     nodes, ends = build_prefix_trie(copies, turns_per_shard=100)
     root, leaf = nodes.orderBy("depth").collect()
     assert (leaf.parent_id, leaf.n_convs, root.saved_tokens) == (root.node_id, 1000, 999 * 5)
@@ -65,16 +75,35 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, []), (3, [None]), (4, [(None, "")]), (None, long), (5, long), (5, long)]
     clashing = frame(spark, CONVERSATIONS, rows).selectExpr("*", "1 AS path", "2 AS shard")
     plain = [(1, []), (2, []), (3, [("", "")]), (4, [("", "")]), (5, long), (5, long)]
-    assert tuples(prefix_report(clashing)) == plain_trie(plain)
+    assert tuples(prefix_report(paths_of_arrays(clashing))) == plain_trie(plain)
 
 
 def test_no_conversations_give_no_nodes_and_turnless_ones_the_root(spark):
-    assert prefix_report(frame(spark, CONVERSATIONS, [])).count() == 0
-    turnless = prefix_report(frame(spark, CONVERSATIONS, [(10, []), (9, [])]))
+    assert prefix_report(paths(spark, [])).count() == 0
+    turnless = prefix_report(paths(spark, [(10, []), (9, [])]))
     assert tuples(turnless) == [(9, 0, None, 2, 0, 1, 0, sha256(b"9,10").hexdigest())]
 
 
-def test_turns_are_gathered_with_nulls_first_and_ties_by_role_and_text(spark):
-    rows = [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, None), (1, 2, "user", "a")]
-    turns = [(None, "", ""), (2, "user", "a"), (2, "user", "a"), (2, "user", "b")]
-    assert tuples(gather_turns(frame(spark, TURNS, rows))) == [(1, turns)]
+def test_turns_are_ordered_with_nulls_first_and_ties_by_their_digests(spark):
+    tied = sorted("baca", key=lambda text: sha256(f"4:user:{text}".encode()).digest())
+    rows = [(1, 2, "user", text) for text in "baca"] + [(1, None, None, None), (None, 0, "u", "x")]
+    turns = frame(spark, TURNS, [*rows, (1, 10, "u", "y" * 10**6)]).selectExpr("*", "1 AS step")
+    found = paths_of_turns(turns, expected=frame(spark, "conv_id long", [(1,), (2,), (2,)]))
+    said = [("", ""), *(("user", text) for text in tied), ("u", "y" * 10**6)]
+    assert tuples(found) == tuples(paths(spark, [(1, said), (2, [])]))
+    assert paths_of_turns(turns.limit(0)).isEmpty()
+
+
+def test_conversations_that_hold_nearly_all_turns_fork_where_they_differ(spark):
+    length, fork = 100_000, 70_000
+    text = f"if(id % 2 = 1 AND id div 2 = {fork}, 'other', lpad(id div 2, 6, '0')) AS text"
+    turns = spark.range(2 * length).selectExpr("id % 2 conv_id", "id turn", "'user' role", text)
+    nodes = build_prefix_trie(paths_of_turns(turns)).nodes
+    assert nodes.count() == 1 + length + length - fork
+    marked = nodes.where("depth = 0 OR n_children <> 1")
+    assert tuples(marked, "depth", "conv_id", "n_children", "n_leaves", "saved_tokens") == [
+        (0, 0, 1, 2, 6 * fork),
+        (fork, 0, 2, 2, 6),
+        (length, 0, 0, 1, 0),
+        (length, 1, 0, 1, 0),
+    ]
