@@ -22,6 +22,9 @@ from staygrid.storage.sizes import stored_bytes
 
 BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 
+# With more keys than this, even the largest Bloom filter lets about half of all others through.
+MAX_FILTERED_KEYS = 80_000_000
+
 # The narrowest bucket of time has two to the power of this many hours.
 MIN_BUCKET_LEVEL = 6
 
@@ -51,10 +54,18 @@ def join_lookup(
     if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     if how in _FILTERING_JOINS:
-        rows = BloomFilter.of(table, *keys).keep(rows, *keys)
+        rows = _sift(rows, table, *keys)
     return _join_salted(rows, table, keys, how, source)
 
 
+def _sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """`rows` behind a Bloom filter sized for the wanted keys, or as they are if none would help."""
+    n_keys = wanted.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    if n_keys > MAX_FILTERED_KEYS:
+        return rows
+    return BloomFilter.of(wanted, *keys, n_keys=n_keys).keep(rows, *keys)
+
+
 def _join_salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, source: DataFrame | None
 ) -> DataFrame:
@@ -77,10 +88,13 @@ def join_binned(binned: DataFrame, stays: DataFrame, how: str = "inner") -> Data
 
 
 def screen(rows: DataFrame, stays: DataFrame, key: str = "stay_id") -> DataFrame:
-    """Drop all or nearly all rows whose key no stay has, without a shuffle."""
+    """Drop all or nearly all rows whose key no stay has, without a shuffle.
+
+    Beyond MAX_FILTERED_KEYS none is dropped, and all is left to the exact join that must follow.
+    """
     if fits_broadcast(stays):
         return rows.join(F.broadcast(stays.select(key)), key, "left_semi")
-    return BloomFilter.of(stays, key).keep(rows, key)
+    return _sift(rows, stays, key)
 
 
 def screen_groups(rows: DataFrame, stays: DataFrame, key: str, group: str) -> DataFrame:
@@ -88,9 +102,9 @@ def screen_groups(rows: DataFrame, stays: DataFrame, key: str, group: str) -> Da
 
     That takes a first pass over the two columns, which a small table is not worth.
     """
-    if fits_broadcast(rows):
+    if fits_broadcast(rows) or (screened := screen(rows, stays, key)) is rows:
         return rows
-    return BloomFilter.of(screen(rows, stays, key), group).keep(rows, group)
+    return BloomFilter.of(screened, group).keep(rows, group)
 
 
 def restrict_to_cohort(

@@ -10,7 +10,7 @@ from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
 from staygrid.operators import bloom, joins
 from staygrid.operators.bloom import BloomFilter
-from staygrid.operators.joins import events_in_stay, period_buckets
+from staygrid.operators.joins import events_in_stay, period_buckets, restrict_to_cohort
 from staygrid.sources.tables import Sources
 from tests.support import assert_same_rows, frame, tuples
 from tests.ward import at
@@ -48,6 +48,23 @@ def test_a_filter_of_a_known_number_of_keys_is_small_and_still_selective(spark):
     assert members.keep(spark.range(32_000, 232_000), "id").count() < 200
 
 
+@pytest.mark.parametrize("most_keys, sizes", [(10**6, [100]), (1000, [])])
+def test_a_cohorts_filter_fits_its_size_and_is_left_out_if_it_would_be_full(
+    spark, no_broadcasts, monkeypatch, most_keys, sizes
+):
+    used, keep = [], BloomFilter.keep
+
+    def note_and_keep(members, *given):
+        used.append(members.n_blocks)
+        return keep(members, *given)
+
+    monkeypatch.setattr(BloomFilter, "keep", note_and_keep)
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", most_keys)
+    events, cohort = (spark.range(0, 64_000, step).toDF("stay_id") for step in (1, 20))
+    assert tuples(restrict_to_cohort(events, cohort)) == tuples(cohort)
+    assert used == pytest.approx(sizes, rel=0.15)
+
+
 @pytest.mark.parametrize("adapter", [Centre, Network])
 def test_the_events_of_other_stays_are_dropped_before_the_first_shuffle(
     spark, messy_dir, no_broadcasts, monkeypatch, record_property, adapter
