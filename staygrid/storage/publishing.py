@@ -4,6 +4,7 @@ A name is an external table over one finished version. Publishing again only mov
 the files of the earlier version stay for those who are still reading them.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,15 +19,24 @@ def publish_tables(spark: SparkSession, versions: Mapping[str, Version], databas
     """Name the versions in a database, with the metrics of their writes as table properties.
 
     Only tables that were published this way are replaced. Any other stops all of it beforehand.
+    Listing partitions and measuring sizes is slow and may fail, so all tables are first made under
+    passing names. Until then the earlier ones stay, and only a drop and a rename part the two.
     """
     named = {f"{database}.{name}": version for name, version in versions.items()}
     for name in named:
         if spark.catalog.tableExists(name) and not published_properties(spark, name):
             raise FileExistsError(f"{name} exists and was not published by an extraction")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, version in named.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        _create(spark, name, version)
+    drafts = {name: f"{name}_draft_{secrets.token_hex(4)}" for name in named}
+    try:
+        for name, draft in drafts.items():
+            _create(spark, draft, named[name])
+        for name, draft in drafts.items():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    finally:
+        for draft in drafts.values():
+            spark.sql(f"DROP TABLE IF EXISTS {draft}")
 
 
 def published_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -48,3 +58,5 @@ def _create(spark: SparkSession, name: str, version: Version) -> None:
     spark.sql(f"CREATE TABLE {name} ({columns}) {' '.join(clauses)}", path=version.files.uri())
     if record["partition_by"]:
         spark.catalog.recoverPartitions(name)
+    # Without its size, a partitioned table counts as huge and is never broadcast.
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
