@@ -12,8 +12,9 @@ from staygrid.layout import SOURCES
 from staygrid.models.package import load_packages, package_baselines
 from staygrid.models.site import score_site
 from staygrid.operators.sampling import SPLITS
-from staygrid.plans.extract import Extract, extract, output_store
+from staygrid.plans.extract import extract, written_versions
 from staygrid.plans.stages import open_source, prefetch
+from staygrid.plans.verification import recount
 from staygrid.session import build_session
 from staygrid.sources.rule_files import RuleFiles
 from staygrid.sources.tables import Sources
@@ -73,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("data_dir", help="folder of the source tables")
     rules.add_argument("rules_dir", help="folder for the files")
     commands.add_parser("prefetch", parents=[staging], help="save a source's stages")
+    commands.add_parser("verify", parents=[settings], help="check that written tables are intact")
     package = commands.add_parser("package", parents=[settings], help="fit and pack the baselines")
     package.add_argument("--packages", required=True, help="folder for the packages")
     package.add_argument(
@@ -152,6 +154,8 @@ def _run_job(given: argparse.Namespace) -> None:
     workspace = Workspace.open(spark, tables, given.output_dir, given.cache_dir)
     if given.command == "prefetch":
         prefetch(open_source(workspace, config, given.force)).show(truncate=False)
+    elif given.command == "verify":
+        _verify(workspace, config)
     elif given.command == "package":
         data = TaskData(workspace, given.task or BENCHMARK_TASKS, config)
         print(f"packages: {package_baselines(data, Location(spark, given.packages)).path}")
@@ -162,9 +166,16 @@ def _run_job(given: argparse.Namespace) -> None:
         print(f"scores: {latest_version(folder).files.path}")
     else:
         extract(workspace, config, given.force, publish_to=given.publish_to)
-        folder = output_store(workspace, open_source(workspace, config)).folder
-        for name in Extract._fields:
-            print(f"{name}: {latest_version(folder / name).files.path}")
+        for name, version in written_versions(workspace, config).items():
+            print(f"{name}: {version.files.path}")
+
+
+def _verify(workspace: Workspace, config: ExtractConfig) -> None:
+    tables = recount(written_versions(workspace, config)).collect()
+    for table in tables:
+        print(f"{table.table_name}: {table.n_rows} rows, {table.rows_written} written")
+    if changed := [table.table_name for table in tables if not table.intact]:
+        raise SystemExit(f"Changed since they were written: {', '.join(changed)}")
 
 
 if __name__ == "__main__":

@@ -67,7 +67,7 @@ def extract(
         )
 
     tables = Extract(*run_together(workspace.spark, write, Extract._fields))
-    versions = {name: finished_version(output.folder / name) for name in Extract._fields}
+    versions = _versions_in(output)
     verify_written(versions)
     if publish_to:
         publish_tables(workspace.spark, versions, publish_to)
@@ -75,9 +75,22 @@ def extract(
 
 
 def read_extract(workspace: Workspace, config: ExtractConfig) -> Extract:
-    """The tables that an earlier `extract` wrote for these inputs and settings."""
-    folder = output_store(workspace, open_source(workspace, config)).folder
-    return Extract(*(finished_version(folder / name).table() for name in Extract._fields))
+    """The tables that an earlier `extract` wrote for these inputs and settings.
+
+    Tables that it refused, because they hold different stays, are refused here too.
+    """
+    versions = written_versions(workspace, config)
+    verify_written(versions)
+    return Extract(*(version.table() for version in versions.values()))
+
+
+def written_versions(workspace: Workspace, config: ExtractConfig) -> dict[str, Version]:
+    """The files and records of the three tables last written for these inputs and settings."""
+    return _versions_in(output_store(workspace, open_source(workspace, config)))
+
+
+def _versions_in(output: StageStore) -> dict[str, Version]:
+    return {name: finished_version(output.folder / name) for name in Extract._fields}
 
 
 def stage_source(workspace: Workspace, config: ExtractConfig, force: bool = False) -> Adapter:

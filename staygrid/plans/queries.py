@@ -8,11 +8,12 @@ from staygrid.config import LEAK_FREE, STANDARD, ExtractConfig
 from staygrid.layout import SOURCES
 from staygrid.operators.sets import union_tagged
 from staygrid.plans.audit import audit_extract
-from staygrid.plans.extract import extract, stage_source
+from staygrid.plans.extract import extract, stage_source, written_versions
 from staygrid.plans.panel import combine_sources, hourly_rows, pack_vitals
 from staygrid.plans.stages import open_source, prefetch
 from staygrid.plans.standard import default_extracts, default_source
 from staygrid.plans.statistics import statistics_for
+from staygrid.plans.verification import recount
 from staygrid.session import run_together
 from staygrid.storage.tables import write_table
 from staygrid.workspace import Workspace
@@ -132,3 +133,12 @@ def extract_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = default_extracts(Workspace.open(spark, data_dir), "raw")
     audits = {name: audit_extract(tables) for name, tables in extracts.items()}
     return union_tagged("source", audits)
+
+
+def extract_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the files of the six raw tables still hold the stays and bins that were written."""
+    workspace = Workspace.open(spark, data_dir)
+    default_extracts(workspace, "raw")
+    configs = {name: ExtractConfig(source=name, exit_point="raw") for name in SOURCES}
+    counts = {name: recount(written_versions(workspace, own)) for name, own in configs.items()}
+    return union_tagged("source", counts)

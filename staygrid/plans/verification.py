@@ -1,7 +1,8 @@
 """Making sure that an extraction's three tables hold the same stays, without reading them again.
 
 Counts and checksums are observed on the rows as they are written, and saved with each table. The
-tables are only read if these disagree, to name the stays at fault.
+tables are only read if these disagree, to name the stays at fault. The same record lets a reader
+find out later whether files were lost or repeated since, as can happen when a folder is copied.
 """
 
 from collections.abc import Mapping
@@ -9,12 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.sets import id_pool_diff
+from staygrid.operators.sets import id_pool_diff, union_tagged
 from staygrid.storage.tables import Version
 
 MAX_NAMED_STAYS = 20
 
-_COMPARED = ("n_stays", "stay_checksum", "bin_checksum")
+_COMPARED = ("n_stays", "stay_checksum", "bin_checksum", "grid_checksum")
+_SUM_OF_BINS = "(max_bin * (max_bin + 1L) div 2)"
 
 
 class StayMismatchError(ValueError):
@@ -22,13 +24,17 @@ class StayMismatchError(ValueError):
 
 
 def stay_metrics(hourly: bool) -> list[Column]:
-    """A table's n_rows and n_stays, a checksum of its stay ids, and one of their lengths."""
+    """A table's n_rows and n_stays, and checksums of its stay ids, their lengths and their bins."""
     is_first, n_bins = ("bin = 0", "1") if hourly else ("true", "(max_bin + 1)")
+    bin_sum = "bin" if hourly else _SUM_OF_BINS
+    # Never zero. Being small and of either sign, it lets billions of stays fit the sum.
+    weight = "bigint((hash(stay_id) >> 16) | 1)"
     return [
         F.expr("count(*) AS n_rows"),
         F.expr(f"count_if({is_first}) AS n_stays"),
         F.expr(f"nvl(bit_xor(if({is_first}, xxhash64(stay_id), 0)), 0) AS stay_checksum"),
         F.expr(f"nvl(sum(bigint(hash(stay_id)) * {n_bins}), 0) AS bin_checksum"),
+        F.expr(f"nvl(sum({weight} * {bin_sum}), 0) AS grid_checksum"),
     ]
 
 
@@ -39,6 +45,28 @@ def verify_written(versions: Mapping[str, Version]) -> None:
         tables = {name: version.table() for name, version in versions.items()}
         require_same_stays(tables)
         require_same_stays({name: _stays_with_bins(rows) for name, rows in tables.items()})
+        require_same_stays({name: _stays_with_bin_sums(rows) for name, rows in tables.items()})
+
+
+def recount(versions: Mapping[str, Version]) -> DataFrame:
+    """Each table's rows and stays as they are now and as written, and whether it is `intact`.
+
+    It is if every count and checksum is still the recorded one. Only the key columns are read, and
+    a task hands on a single row, so this costs far less than a scan. Other values are not checked.
+    """
+
+    def compared(version: Version) -> DataFrame:
+        rows, written = version.table(), version.record["metrics"]
+        unchanged = F.struct(*written) == F.struct(*(F.lit(v).alias(k) for k, v in written.items()))
+        return rows.agg(*stay_metrics(hourly="bin" in rows.columns)).select(
+            "n_rows",
+            "n_stays",
+            F.lit(written["n_rows"]).cast("long").alias("rows_written"),
+            F.lit(written["n_stays"]).cast("long").alias("stays_written"),
+            unchanged.alias("intact"),
+        )
+
+    return union_tagged("table_name", {name: compared(own) for name, own in versions.items()})
 
 
 def require_same_stays(tables: Mapping[str, DataFrame]) -> None:
@@ -52,5 +80,14 @@ def require_same_stays(tables: Mapping[str, DataFrame]) -> None:
 
 def _stays_with_bins(rows: DataFrame) -> DataFrame:
     bins = "count(*), min(bin)" if "bin" in rows.columns else "sum(max_bin + 1), 0"
-    described = F.expr(f"format_string('%d with %d bins from bin %d', stay_id, {bins}) AS text")
-    return rows.groupBy("stay_id").agg(described).selectExpr("text AS stay_id")
+    return _described(rows, "with %d bins from bin %d", bins)
+
+
+def _stays_with_bin_sums(rows: DataFrame) -> DataFrame:
+    total = "sum(bin)" if "bin" in rows.columns else f"sum({_SUM_OF_BINS})"
+    return _described(rows, "with bins that add up to %d", total)
+
+
+def _described(rows: DataFrame, pattern: str, figures: str) -> DataFrame:
+    text = F.expr(f"format_string('%d {pattern}', stay_id, {figures}) AS text")
+    return rows.groupBy("stay_id").agg(text).selectExpr("text AS stay_id")

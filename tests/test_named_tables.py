@@ -1,9 +1,13 @@
 """Extraction from and to the session's catalog, and the checks taken while writing."""
 
 import re
+import shutil
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from staygrid import ExtractConfig, Workspace
 from staygrid.__main__ import main
@@ -12,15 +16,17 @@ from staygrid.centre.adapter import Centre
 from staygrid.operators.joins import fits_broadcast
 from staygrid.plans import extract as extraction
 from staygrid.plans import verification
-from staygrid.plans.extract import Extract, extract
+from staygrid.plans.extract import Extract, extract, read_extract, written_versions
 from staygrid.plans.panel import published_rows
 from staygrid.plans.stages import open_source
-from staygrid.plans.verification import StayMismatchError
+from staygrid.plans.verification import StayMismatchError, recount, stay_metrics
 from staygrid.sources.named_tables import MissingTableError, NamedSources
 from staygrid.sources.queries import source_inventory
 from staygrid.sources.schemas import CLINICAL_TABLES
 from staygrid.sources.tables import MissingColumnError, Sources
-from staygrid.storage.publishing import published_properties
+from staygrid.storage.location import Location
+from staygrid.storage.publishing import publish_tables, published_properties
+from staygrid.storage.tables import finished_version, write_table
 from staygrid.streaming.queries import stream_hourly_vitals
 from tests import ward
 from tests.support import tuples, write_sources
@@ -144,6 +150,67 @@ def test_rows_lost_in_a_write_stop_the_run_and_name_their_stay(
     with pytest.raises(StayMismatchError, match=named):
         extract(workspace, RAW, publish_to="broken")
     assert not spark.catalog.databaseExists("broken")
+    with pytest.raises(StayMismatchError, match=named):
+        read_extract(workspace, RAW)
+
+
+def written(rows, folder, **layout):
+    folder = Location(rows.sparkSession, str(folder))
+    write_table(rows, folder, metrics=stay_metrics("bin" in rows.columns), **layout)
+    return finished_version(folder)
+
+
+def test_a_bin_written_in_place_of_another_is_found(spark, tmp_path):
+    static = spark.range(2).selectExpr("id AS stay_id", "3 AS max_bin")
+    hourly = spark.range(8).selectExpr("id div 4 AS stay_id", "int(if(id = 6, 1, id % 4)) AS bin")
+    versions = {"static": written(static, tmp_path / "a"), "vital": written(hourly, tmp_path / "b")}
+    with pytest.raises(StayMismatchError, match="1 with bins that add up to 5 is only in vital"):
+        verification.verify_written(versions)
+
+
+def test_a_recount_finds_files_that_were_lost_or_exchanged_in_a_copy(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 2).selectExpr("id div 4 AS stay_id", "int(id % 4) AS bin")
+    whole = written(rows, tmp_path / "whole")
+    shutil.copytree(whole.files.path, tmp_path / "part", ignore=shutil.ignore_patterns("*-00001-*"))
+    others = written(rows.selectExpr("stay_id + 1 AS stay_id", "bin"), tmp_path / "others")
+    copies = {
+        "whole": whole,
+        "part": replace(whole, files=Location(spark, str(tmp_path / "part"))),
+        "others": replace(whole, files=others.files),
+    }
+    assert tuples(recount(copies)) == [
+        ("others", 8, 2, 8, 2, False),
+        ("part", 4, 1, 8, 2, False),
+        ("whole", 8, 2, 8, 2, True),
+    ]
+
+
+def test_the_verify_command_names_a_table_with_a_repeated_file(ward_dir, ward_workspace, tmp_path):
+    cache = ward_workspace.cache.path
+    workspace = Workspace.open(ward_workspace.spark, ward_dir, str(tmp_path), cache)
+    given = [ward_dir, "--exit-point=raw", f"--output-dir={tmp_path}", f"--cache-dir={cache}"]
+    main(["extract", *given])
+    main(["verify", *given])
+    files = Path(written_versions(workspace, RAW)["vital"].files.path)
+    fullest = max(files.glob("*.parquet"), key=lambda file: file.stat().st_size)
+    shutil.copy(fullest, files / "again.parquet")
+    with pytest.raises(SystemExit, match="written: vital$"):
+        main(["verify", *given])
+
+
+def test_a_failed_publication_leaves_the_earlier_tables_with_their_sizes(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id AS stay_id", "0 AS max_bin", "string(id % 2) AS split")
+    old, new = (written(rows.limit(n), tmp_path, partition_by=["split"]) for n in (4, 6))
+    publish_tables(spark, {"first": old, "second": old}, "kept")
+    unreadable = replace(new, record=new.record | {"partition_by": ["absent"]})
+    with pytest.raises(AnalysisException, match="absent"):
+        publish_tables(spark, {"first": new, "second": unreadable}, "kept")
+    left = spark.catalog.listTables("kept", "first*|second*")
+    assert [table.name for table in left] == ["first", "second"]
+    assert spark.table("kept.first").count() == 4 and fits_broadcast(spark.table("kept.first"))
+    publish_tables(spark, {"first": new}, "kept")
+    assert spark.table("kept.first").where("split = '1'").count() == 3
+    assert old.table().count() == 4
 
 
 def test_a_result_counts_in_both_overlapping_stays_of_a_returning_patient(spark, tmp_path):
