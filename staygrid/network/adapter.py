@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.times import offset_bin
 from staygrid.network import cohort, readings, treatments
+from staygrid.network.diagnoses import listed_diagnoses
 from staygrid.operators.aggregates import as_tallies, count_twice, unpivot_readings
 from staygrid.operators.joins import restrict_to_cohort, screen
 from staygrid.operators.sets import narrowed_in_turn, union_events
@@ -57,8 +58,7 @@ class Network(Adapter):
         return cohort.disease_groups(*tables, self.rules)
 
     def diagnoses(self) -> DataFrame:
-        patients = treatments.by_stay(self.sources.table("unit_patient"))
-        return patients.selectExpr("stay_id", "explode(icd9codes) AS icd_code", "9 AS icd_version")
+        return listed_diagnoses(self.sources.table("unit_patient"))
 
     @stage
     def lab_results(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.layout import TREATMENTS
 from staygrid.network.adapter import Network
+from staygrid.network.diagnoses import comorbidity_codes
 from staygrid.operators.intervals import rasterize_intervals
 from staygrid.sources.named_tables import open_sources
 
@@ -18,6 +19,12 @@ def network_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     return Network(open_sources(spark, data_dir)).comorbidities()
 
 
+def network_comorbidity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's comorbidities by all of its codes, including those that the flags overlook."""
+    sources = open_sources(spark, data_dir)
+    return comorbidity_codes(sources.table("unit_patient"), sources.rules)
+
+
 def network_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with its comorbidity flags and hospital."""
     return Network(open_sources(spark, data_dir)).static()

@@ -66,6 +66,11 @@ class CodeIndex:
         return met.where(inside).drop("_stem", "_prefix")
 
 
+def without_dots(rows: DataFrame, *codes: str) -> DataFrame:
+    """The rows with these columns' codes undotted, since 428.0 and 4280 are one diagnosis."""
+    return rows.withColumns({code: F.translate(code, ".", "") for code in codes})
+
+
 def _entries(ranges: DataFrame) -> DataFrame:
     shared = "n < length(first_code) AND left(first_code, n) = left(last_code, n)"
     # Every code begins with the empty text, so a range from there holds them all.

@@ -12,7 +12,7 @@ from staygrid.config import ExtractConfig
 from staygrid.functions.constants import one_of
 from staygrid.operators.aggregates import bin_mean_count
 from staygrid.operators.cleaning import Bounds
-from staygrid.operators.code_index import RANGE_COLUMNS, CodeIndex
+from staygrid.operators.code_index import RANGE_COLUMNS, CodeIndex, without_dots
 from staygrid.operators.merges import PAIR_COLUMNS, pool_variables
 from staygrid.operators.sampling import split_stays
 from staygrid.operators.sets import union_events
@@ -199,8 +199,10 @@ class Adapter(ABC):
             listed = read_id_list(self.sources.spark, self.config.id_list).distinct()
             cohort = cohort.join(listed, "stay_id", "left_semi")
         if self.config.diagnosis_ranges:
-            index = CodeIndex.of_table(self.user_tables["diagnosis_ranges"], on=["icd_version"])
-            diagnosed = index.match_codes(self.diagnoses(), "icd_code").select(self.diagnosed_id)
+            ranges = without_dots(self.user_tables["diagnosis_ranges"], "first_code", "last_code")
+            index = CodeIndex.of_table(ranges, on=["icd_version"])
+            codes = without_dots(self.diagnoses(), "icd_code")
+            diagnosed = index.match_codes(codes, "icd_code").select(self.diagnosed_id)
             members = cohort.join(diagnosed.distinct(), self.diagnosed_id, "left_semi")
             cohort = members.select(cohort.columns)
         return cohort

@@ -13,12 +13,14 @@ from staygrid.centre.diagnoses import group_diagnoses
 from staygrid.config import SHOCK_2H
 from staygrid.layout import VITAL_COLUMNS
 from staygrid.models.transfer import compile_both
+from staygrid.network.diagnoses import comorbidity_codes
 from staygrid.operators import joins, merges
 from staygrid.operators.code_index import CodeIndex
 from staygrid.operators.merges import MergeError, merge_targets, pool_variables
 from staygrid.plans.extract import extract
 from staygrid.plans.stages import open_source
 from staygrid.sources.rule_files import RuleFileError, RuleFiles
+from staygrid.sources.rules import Rule, RuleBook
 from staygrid.sources.schemas import SCHEMAS, ddl
 from staygrid.storage.location import Location
 from tests import ward
@@ -197,7 +199,28 @@ def test_code_ranges_define_a_cohort_in_either_source(spark, tmp_path):
     admissions = [r | {"diagnoses": coded.get(r["hadm_id"])} for r in ward.TABLES["admissions"]]
     data_dir = write_sources(tmp_path / "data", ward.TABLES | {"admissions": admissions})
     (tmp_path / "ranges.csv").write_text("first_code,last_code,icd_version\n428,428,9\n")
-    for source, stay in (("centre", 3), ("network", 1)):
+    for source, stays in (("centre", [3]), ("network", [1, 3])):
         config = ExtractConfig(source, diagnosis_ranges=str(tmp_path / "ranges.csv"))
         cohort = open_source(Workspace.open(spark, data_dir), config).stays()
-        assert tuples(cohort, "stay_id") == [(stay,)]
+        assert tuples(cohort, "stay_id") == list(zip(stays))
+
+
+@pytest.mark.parametrize("code", ["7854", "785.4"])
+def test_a_later_code_of_a_record_selects_its_stay_with_or_without_dots(spark, tmp_path, code):
+    first = ward.TABLES["unit_patient"][0]
+    coded = {1: ["015.8, 785.42"], 2: ["785.4"], 3: ["785.5, 078.54", "", None]}
+    patients = [first | {"patientunitstayid": n, "icd9codes": codes} for n, codes in coded.items()]
+    data_dir = write_sources(tmp_path / "data", ward.TABLES | {"unit_patient": patients})
+    (tmp_path / "ranges.csv").write_text(f"first_code,last_code,icd_version\n{code},{code},9\n")
+    config = ExtractConfig("network", diagnosis_ranges=str(tmp_path / "ranges.csv"))
+    cohort = open_source(Workspace.open(spark, data_dir), config).stays()
+    assert tuples(cohort, "stay_id") == [(1,), (2,)]
+
+
+def test_a_comorbidity_is_found_by_a_later_code_and_counts_each_code_once(spark):
+    ranges = [("heart", "428", "428"), ("heart", "428.0", "428.9"), ("kidney", "585", "586")]
+    rules = RuleBook(Rule("comorbidity", name, code=low, code2=high) for name, low, high in ranges)
+    coded = {1: ["428.0, 585.1", "428.0", " ,428 ", None], 2: None, 3: [""]}
+    rows = [{"patientunitstayid": n, "icd9codes": codes} for n, codes in coded.items()]
+    found = comorbidity_codes(frame(spark, ddl(SCHEMAS["unit_patient"]), rows), rules)
+    assert tuples(found) == [(1, "heart", 3, 2), (1, "kidney", 1, 0)]
