@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from staygrid import Workspace
-from staygrid.evaluation import queries
+from staygrid.evaluation import bootstrap, queries
 from staygrid.evaluation.bootstrap import bootstrap_ci, draw_resamples, mean_roc_band, t_quantile
 from staygrid.evaluation.curves import ranking_metrics
 from staygrid.evaluation.predictions import to_cases
@@ -108,3 +108,14 @@ def test_the_four_threshold_files_can_be_read_back(spark, scored_dir):
     for name, expected in at_one_half.items():
         table = read_report(reports / f"{name}_by_threshold").set_index("task")
         assert table.shape == (1, 10) and table.loc[TASK, "0.50"] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("summary", [bootstrap_ci, mean_roc_band])
+def test_the_draws_from_many_cases_are_not_broadcast(spark, monkeypatch, capsys, summary):
+    cases = frame(spark, CASES, [("a", n, n % 2, n % 7 / 7) for n in range(60)])
+    expected = tuples(summary(draw_resamples(cases, ["task"], repeats=30, size=40)))
+    monkeypatch.setattr(bootstrap, "BROADCAST_CASES", 0)
+    resamples = draw_resamples(cases, ["task"], repeats=30, size=40)
+    resamples.counts.explain()
+    assert "SortMergeJoin [case_number" in capsys.readouterr().out
+    assert tuples(summary(resamples)) == [pytest.approx(row) for row in expected]
