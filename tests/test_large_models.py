@@ -1,11 +1,14 @@
 """Large models are sent only to the tasks that need them. The vectors are made up."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from staygrid.config import SHOCK_2H
 from staygrid.models import saved
 from staygrid.models.forest import Forest
+from staygrid.models.package import score_packages
 from staygrid.models.training import TrainingSet
 from staygrid.session import checkpoint
 from tests.support import frame, tuples
@@ -39,3 +42,13 @@ def test_each_saved_model_scores_in_a_job_of_its_own(vectors, forest, monkeypatc
     assert [rows.select("model").distinct().count() for rows in computed] == [1, 1]
     expected = tuples(forest.score(vectors), "stay_id", "score")
     assert tuples(cases, "stay_id", "score") == sorted(expected * 2)
+
+
+def test_the_scores_of_packages_no_longer_carry_their_models(vectors, forest, capsys):
+    packages = {(SHOCK_2H.name, name): PipelineModel(forest.stages()) for name in "ab"}
+    inputs = vectors.withColumn("features", array_to_vector("features"))
+    scores = score_packages(packages, inputs, "network")
+    scores.explain()
+    assert "UDF" not in capsys.readouterr().out
+    expected = tuples(forest.score(vectors), "stay_id", "score")
+    assert tuples(scores, "stay_id", "score") == sorted(expected * 2)
