@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ from staygrid.operators.dense import Series
 from staygrid.operators.grid import (
     cells_by_slot,
     count_buckets,
+    stack_bins,
     stay_matrices,
     time_grid,
 )
@@ -51,3 +53,12 @@ def test_rows_and_matrices_equal_the_series_of_sql(spark, monkeypatch):
 def test_a_bucket_of_the_longest_default_stays_is_sorted_in_under_a_gigabyte(spark):
     stays_per_bucket = 1_000_000 / count_buckets(spark.range(1_000_000))
     assert stays_per_bucket * 241 * 1500 < 1e9
+
+
+def test_scattered_hourly_rows_are_packed_before_they_are_shuffled(spark, capsys):
+    hourly = spark.range(600).selectExpr("id % 6 AS stay_id", "id DIV 6 AS bin", "id AS pulse")
+    stays = spark.range(6).selectExpr("id AS stay_id", "99 AS max_bin")
+    stacked = stack_bins(hourly.union(hourly).repartition(5), stays, ["pulse"], "matrix")
+    stacked.explain()
+    assert not re.search(r"collect_list\(row", capsys.readouterr().out)
+    assert tuples(stacked, "stay_id", "matrix") == [(n, [[*range(n, 600, 6)]]) for n in range(6)]
