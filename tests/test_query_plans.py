@@ -12,6 +12,7 @@ from staygrid.network.adapter import Network
 from staygrid.operators.sampling import balanced_resample
 from staygrid.profiling.stays import centre_summary
 from staygrid.sources.tables import Sources
+from staygrid.storage import sizes
 from tests.support import assert_matches_definition
 
 
@@ -94,3 +95,15 @@ def test_the_written_vital_rows_are_neither_shuffled_nor_sorted(
     plan = plan_of(all_queries()[name](spark, ward_dir))
     assert plan.count("Bucketed: true") == 2
     assert not re.search(r"(Exchange|Sort)\nInput .*so2_mean", plan)
+
+
+@pytest.mark.parametrize("adapter", [Centre, Network])
+def test_larger_tables_are_binned_in_more_tasks(spark, messy_dir, monkeypatch, plan_of, adapter):
+    def binned(bytes_per_task):
+        monkeypatch.setattr(sizes, "STORED_BYTES_PER_TASK", bytes_per_task)
+        bins = adapter(Sources(spark, messy_dir)).bins()
+        return bins, int(re.search(r"bin#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(bins))[1])
+
+    (bins, few), (_, many) = binned(2000), binned(500)
+    assert many == pytest.approx(4 * few, abs=4)
+    assert_matches_definition(bins, f"{adapter.name}_hourly_bins", messy_dir)
