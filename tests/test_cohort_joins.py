@@ -116,3 +116,20 @@ def test_stays_of_any_length_find_the_events_that_a_search_of_all_pairs_does(
     )
     placed.explain()
     assert ("_salt" in capsys.readouterr().out) == (spare_bytes < 0)
+
+
+def test_the_filter_of_a_cohorts_specimens_is_sized_by_their_number(
+    spark, no_broadcasts, monkeypatch
+):
+    blocks, keep = {}, BloomFilter.keep
+
+    def note_and_keep(members, rows, key):
+        blocks[key] = members.n_blocks
+        return keep(members, rows, key)
+
+    monkeypatch.setattr(BloomFilter, "keep", note_and_keep)
+    results = spark.range(64_000).selectExpr("id AS hadm_id", "id DIV 2 AS specimen_id")
+    cohort = spark.range(0, 64_000, 20).toDF("hadm_id")
+    kept = joins.screen_groups(results, cohort, "hadm_id", "specimen_id")
+    assert kept.where("specimen_id % 10 = 0").count() == 6400 and kept.count() < 7000
+    assert blocks["specimen_id"] == pytest.approx(3200 / bloom.KEYS_PER_BLOCK, rel=0.2)
