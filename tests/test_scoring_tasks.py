@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 
 from staygrid.models.forest import Forest
+from staygrid.models.package import score_packages
 from staygrid.models.training import TrainingSet
 from tests.support import frame, tuples
 from tests.test_models import LABELS, VALUES, VECTORS
@@ -40,3 +41,9 @@ def test_a_forest_scores_in_one_task_per_core(forest, scattered, cores, expected
     scores = forest.score(scattered)
     assert scores.rdd.getNumPartitions() == cores
     assert tuples(scores, "stay_id", "score") == expected
+
+
+def test_a_package_scores_in_one_task_per_core(forest, inputs, cores, expected):
+    scores = score_packages({("shock", "rf"): PipelineModel(forest.stages())}, inputs, "network")
+    assert len(scores.inputFiles()) <= cores
+    assert tuples(scores, "stay_id", "score") == expected
