@@ -5,7 +5,7 @@ Vital signs are tallied per chart time, since a late entry may change a reading
 Other readings each count alone, so they are tallied per bin, with no chart time.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from staygrid.operators.aggregates import bin_mean_count, tally_variables
 from staygrid.operators.joins import reduce_in_stay
 from staygrid.operators.sets import union_events
 from staygrid.storage.location import Location
+from staygrid.storage.scratch import save_step
 from staygrid.storage.tables import finished_version, publish
 
 LATE_AFTER_HOURS = 2
@@ -40,7 +41,8 @@ class HourlyBins:
 
     def start(self, chart_rows: DataFrame) -> None:
         """Write the table afresh, from the laboratory results and these chart rows."""
-        tallies = self._tally(chart_rows, self.centre.lab_panels(), self.centre.lab_readings())
+        labs, rules = self.centre.sources.table("labevents"), self.centre.rules
+        tallies = self._tally(chart_rows, readings.lab_results(labs, self._stays, rules))
 
         def write(files: Location) -> dict:
             tallies.write.parquet((files / "tallies").path)
@@ -59,7 +61,8 @@ class HourlyBins:
             self._tally(chart_rows).write.parquet((files / "tallies").path)
             deliveries = so_far["deliveries"] | {delivery: files.name}
             tallies = self._stored([so_far["start"], *deliveries.values()])
-            touched = self._stored([files.name]).select(*BIN_KEY).distinct()
+            # These keys compress so well that Spark would broadcast many millions of them.
+            touched = self._stored([files.name]).select(*BIN_KEY).distinct().hint("merge")
             changed = _bins(tallies.join(touched, list(BIN_KEY), "left_semi"))
             unchanged = self.read().join(touched, list(BIN_KEY), "left_anti")
             unchanged.unionByName(changed).write.parquet((files / "bins").path)
@@ -67,12 +70,18 @@ class HourlyBins:
 
         publish(self.folder, write)
 
+    @cached_property
+    def _stays(self) -> DataFrame:
+        """The cohort, selected once and not again in each join."""
+        ids = ("stay_id", *self.centre.other_ids)
+        return save_step(self.centre.stays().select(*ids, "icu_intime", "icu_outtime"))
+
     def _stored(self, versions: list[str]) -> DataFrame:
         paths = ((self.folder / version / "tallies").path for version in versions)
         return self.folder.spark.read.parquet(*paths)
 
     def _tally(self, chart_rows: DataFrame, *results: DataFrame) -> DataFrame:
-        stays, rules = self.centre.stays(), self.centre.rules
+        stays, rules = self._stays, self.centre.rules
         its_bin = readings.chart_bin(self.centre.config.bin_hours)
         entries = readings.chart_entries(chart_rows, rules.of_kind("vital"))
         tally = partial(tally_variables, variables=readings.VITAL_SIGNS)
