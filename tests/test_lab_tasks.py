@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staygrid.centre.adapter import Centre
 from staygrid.network.adapter import Network
 from staygrid.storage import sizes
 from tests.support import tuples
@@ -36,3 +37,16 @@ def test_more_network_results_are_resolved_in_more_tasks(ward_workspace, planned
     (rows, few), (_, many) = planned_with(results, share), planned_with(results, share / 4)
     assert tasks_by("chartoffset", many) == pytest.approx(4 * tasks_by("chartoffset", few), abs=4)
     assert expected and tuples(rows) == expected
+
+
+def test_more_centre_results_are_reduced_in_more_tasks_by_one_shuffle(ward_workspace, planned_with):
+    def results():
+        return Centre(ward_workspace.sources).lab_results()
+
+    expected = tuples(results())
+    size = sizes.stored_bytes(ward_workspace.sources.table("labevents"))
+    share = size / ward_workspace.spark.sparkContext.defaultParallelism
+    (rows, few), (_, many) = planned_with(results, share), planned_with(results, share / 4)
+    assert tasks_by("specimen_id", many) == pytest.approx(4 * tasks_by("specimen_id", few), abs=4)
+    assert few.count("hashpartitioning(specimen_id") == 1
+    assert expected and tuples(rows) == expected
